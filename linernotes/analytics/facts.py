@@ -27,18 +27,19 @@ def distinct_tombstones(tombstones: DataFrame) -> DataFrame:
     return tombstones.dropDuplicates(["review_tombstone_id", "review_url"])
 
 
-def _scored_tombstones(tables: Tables) -> DataFrame:
+def scored_tombstones(tables: Tables) -> DataFrame:
+    """One row per tombstone scored from 0 to 10."""
     return distinct_tombstones(tables["tombstones"].where(is_valid_score(F.col("score"))))
 
 
 def releases(tables: Tables) -> DataFrame:
-    """One row per tombstone scored from 0 to 10 whose review is dated, with that review's columns."""
-    return skew_join(_scored_tombstones(tables), dated_reviews(tables), "review_url")
+    """The scored tombstones whose review is dated, with that review's columns."""
+    return skew_join(scored_tombstones(tables), dated_reviews(tables), "review_url")
 
 
 def scored_reviews(tables: Tables) -> DataFrame:
     """One row per dated review with such a release. Its ``score`` is their mean."""
-    scores = _scored_tombstones(tables).groupBy("review_url").agg(F.avg("score").alias("score"))
+    scores = scored_tombstones(tables).groupBy("review_url").agg(F.avg("score").alias("score"))
     return dated_reviews(tables).join(scores, "review_url")
 
 

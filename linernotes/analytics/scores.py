@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linernotes.analytics.facts import distinct_tombstones, genre_tags, releases, score_in_tenths
+from linernotes.analytics.facts import distinct_tombstones, genre_tags, releases, score_in_tenths, scored_tombstones
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.operators.sequences import look_back, total
 from linernotes.operators.views import artist_group, run_sql
@@ -32,7 +32,8 @@ def yearly_summary(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def score_histogram(tables: Tables) -> DataFrame:
     """Releases per tenth of a point, for standard and other reviews, with how far each value stands out."""
-    scored = releases(tables).where("is_standard_review IS NOT NULL")
+    flags = tables["reviews"].select("review_url", "is_standard_review").dropna().distinct()
+    scored = skew_join(scored_tombstones(tables), flags, "review_url")
     ones = scored.select("is_standard_review", score_in_tenths().alias("score_tenths"), F.lit(1).alias("releases"))
     zeros = scored.sparkSession.range(202, numPartitions=1).selectExpr("id > 100", "int(id % 101)", "0")
     counts = ones.union(zeros).groupBy("is_standard_review", "score_tenths").agg(F.sum("releases").alias("release_count"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
+from linernotes.schemas import Table
 
 UNLINKED_ARTIST_PREFIX = "various-"
 
@@ -31,6 +32,11 @@ def tombstone_owner(review_tombstone_id: Column | str) -> Column:
     return F.when(F.rlike(review_tombstone_id, F.lit(position)), F.regexp_replace(review_tombstone_id, position, ""))
 
 
+def owner_url(table: Table) -> Column:
+    """The url of the review to which a row of a review-owned table belongs."""
+    return F.col("review_url") if "review_url" in table.columns else tombstone_owner("review_tombstone_id")
+
+
 def archive_key(url: Column | str) -> Column:
     """The name of a review in the archive. Urls that differ only in a final slash share it."""
     return F.btrim(F.replace(url, F.lit("/"), F.lit("__")), F.lit("_"))

@@ -32,6 +32,11 @@ def clean_paragraph(paragraph: Column) -> Column:
     return plain_text(strip_text(paragraph))
 
 
+def ordered_distinct(values: Column) -> Column:
+    """An array without its later repeats; the order of first appearance is kept."""
+    return F.array_distinct(values)
+
+
 def join_paragraphs(paragraphs: Column) -> Column:
     """A body from an array of stripped paragraphs, empty ones included."""
     return plain_text(F.array_join(paragraphs, PARAGRAPH_BREAK))

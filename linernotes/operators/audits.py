@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.keys import owner_url
 from linernotes.functions.markup import IS_CUT_OFF, STRAY_END_TAGS, UNCLOSED_ELEMENTS
 from linernotes.functions.text import PLAIN_CHARACTERS
 from linernotes.functions.times import moment
+from linernotes.operators.dedupe import latest_per_key
+from linernotes.operators.fields import extract_release_years, extract_score, raw_tombstones
 from linernotes.operators.partitioning import skew_join, spread
 from linernotes.operators.records import RECORD_COLUMNS, parse_pages
 from linernotes.operators.rules import is_old_release, is_valid_score
+from linernotes.operators.stacking import stack
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
-from linernotes.schemas import Tables
+from linernotes.schemas import REVIEW_OWNED_TABLES, REVIEW_PAGES, Tables
+
+_EXACT_TIMES = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 def _release_facts(tables: Tables) -> DataFrame:
@@ -111,6 +117,59 @@ def body_character_audit(reviews: DataFrame) -> DataFrame:
     return per_character.withColumn("should_be_cleaned", F.col("code_point").isin(*map(ord, PLAIN_CHARACTERS)))
 
 
+def unreadable_values(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The forms of date, score and year text that keep latest pages from loading, with digits as 9.
+
+    The commonest form is the one whose support would recover the most pages.
+    """
+    raw = F.col("raw")
+    texts = [
+        F.struct(F.lit("pub_date"), F.when(F.col("pub_date").isNull(), F.array(raw.pub_date))),
+        F.struct(F.lit("score"), F.filter(raw_tombstones(raw).score, lambda text: extract_score(text).isNull())),
+        F.struct(
+            F.lit("release_years"),
+            F.filter(raw_tombstones(raw).years, lambda text: F.exists(extract_release_years(text), F.isnull)),
+        ),
+    ]
+    pages = parse_pages(fetches, profile).select(*REVIEW_PAGES.key, F.array(*texts).alias("unread"))
+    values = (
+        latest_per_key(pages, ["url"], ["review_scrape_ts_utc"])
+        .selectExpr("url", "inline(unread) AS (field, texts)")
+        .selectExpr("url", "field", "explode(array_compact(texts)) AS text")
+    )
+    return values.groupBy("field", F.regexp_replace("text", "[0-9]", "9").alias("form")).agg(
+        F.count_distinct("url").alias("page_count"),
+        F.min("url").alias("example_url"),
+        F.min_by("text", F.struct("url", "text")).alias("example_text"),
+    )
+
+
+def stale_reviews(loaded: Tables, stored: Tables) -> DataFrame:
+    """Per stored review and table, how many rows a merge of freshly ``loaded`` tables would add and remove."""
+
+    def fingerprints(tables: Tables, is_stored: bool) -> DataFrame:
+        return stack(
+            tables[table.name].select(
+                owner_url(table).alias("review_url"),
+                F.lit(table.name).alias("table_name"),
+                F.expr(f"unhex(sha2(to_json(struct({', '.join(table.columns)}), {_EXACT_TIMES}), 256)) AS content"),
+                F.lit(is_stored).alias("is_stored"),
+            )
+            for table in REVIEW_OWNED_TABLES
+        )
+
+    in_both = loaded["reviews"].select("review_url").intersect(stored["reviews"].select("review_url"))
+    rows = skew_join(fingerprints(loaded, False).union(fingerprints(stored, True)), in_both, "review_url", "left_semi")
+    sides = rows.groupBy("review_url", "table_name", "content").agg(
+        F.expr("NOT bool_or(is_stored) AS is_added"), F.expr("bool_and(is_stored) AS is_removed")
+    )
+    return (
+        sides.where("is_added OR is_removed")
+        .groupBy("review_url", "table_name")
+        .agg(F.count_if("is_added").alias("added_rows"), F.count_if("is_removed").alias("removed_rows"))
+    )
+
+
 def recover_broken_pages(
     fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep: tuple[str, ...] = ()
 ) -> DataFrame:

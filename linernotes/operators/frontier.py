@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.keys import archive_key, review_fetch_url
 from linernotes.operators.dedupe import first_per_key, latest_per_key
+from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_pages
 from linernotes.operators.sequences import look_back, previous
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
@@ -41,6 +42,23 @@ def pending_urls(manifests: DataFrame, archived: DataFrame, profile: SiteProfile
     return listed.join(done, "archive_key", "left_anti").select("archive_key", "url", "page", "pos", "fetch_url")
 
 
+def retry_plan(flagged: DataFrame, max_attempts: int = 50, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """From ``flag_complete``, the urls whose latest fetch failed, and whether to try again or give up.
+
+    ``failed_attempts`` counts the fetches since the last complete one, if there ever was one.
+    """
+    successes = flagged.where("is_complete").groupBy("url").agg(F.max("review_scrape_ts_utc").alias("last_complete_ts"))
+    failures = skew_join(flagged.where("NOT is_complete").distinct(), successes, "url", "left")
+    streaks = (
+        failures.where("last_complete_ts IS NULL OR last_complete_ts < review_scrape_ts_utc")
+        .groupBy("url", "last_complete_ts")
+        .agg(F.max("review_scrape_ts_utc").alias("last_attempt_ts"), F.count("*").alias("failed_attempts"))
+    )
+    return streaks.withColumns(
+        {"should_retry": F.col("failed_attempts") < max_attempts, "fetch_url": review_fetch_url("url", profile)}
+    )
+
+
 def listing_gaps(manifests: DataFrame) -> DataFrame:
     """The maximal runs of page numbers, up to the highest one known, that list no review.
 

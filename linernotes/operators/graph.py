@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.partitioning import skew_join
+from linernotes.operators.stacking import stack
 from linernotes.sources import scratch
 
 SMALL_GROUP = 64
@@ -102,9 +103,9 @@ def hops_from(shared: DataFrame, sources: DataFrame) -> DataFrame:
             entered = skew_join(members, levels[-1].select("node"), "node").groupBy("group").agg(F.min("node").alias("via"))
             reached = skew_join(members, entered, "group").groupBy("node").agg(F.min("via").alias("via"))
             # Neighbours are at most one hop apart, so only the last two levels can be reached again.
-            known = reduce(DataFrame.union, levels[-2:]).select("node")
+            known = stack(levels[-2:]).select("node")
             levels.append(stage(reached.join(known, "node", "left_anti").selectExpr("node", f"{len(levels)} AS hops", "via")))
-        return scratch.stage(reduce(DataFrame.union, levels))
+        return scratch.stage(stack(levels))
 
 
 def page_rank(nodes: DataFrame, shared: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

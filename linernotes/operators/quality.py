@@ -7,14 +7,14 @@ skew and costs one narrow shuffle instead of a join per test.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.partitioning import skew_join
+from linernotes.operators.stacking import row_counts, stack
 from linernotes.schemas import WAREHOUSE_TABLES, Table, Tables
 
 
@@ -59,11 +59,6 @@ DATA_TESTS = (
 )
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The keys without nulls that occur more than once, with their ``row_count``."""
     counts = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("row_count"))
@@ -91,6 +86,19 @@ def failing_rows(relations: Tables, test: DataTest) -> DataFrame:
     return check_relationship(rows, test.column, relations[test.parent], test.column)
 
 
+def quality_failures(relations: Tables, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
+    """Per failed test, the ``culprit`` values: the value tested or, if that is null, the row's first column."""
+
+    def culprits(test: DataTest) -> DataFrame:
+        rows = failing_rows(relations, test)
+        culprit = rows.columns[0] if test.kind == "not_null" else test.column
+        copies = "row_count" if test.kind == "unique" else "1L"
+        return rows.selectExpr(repr(test.table), repr(test.column), repr(test.kind), culprit, copies)
+
+    line = ["table_name", "column_name", "test", "culprit"]
+    return stack(map(culprits, tests)).toDF(*line, "copies").groupBy(*line).agg(F.sum("copies").alias("row_count"))
+
+
 def _count_failures(rows: DataFrame, counts: dict[DataTest, str]) -> DataFrame:
     lines = ", ".join(
         f"struct('{test.table}' AS table_name, '{test.column}' AS column_name, '{test.kind}' AS test,"
@@ -106,15 +114,12 @@ def _null_failures(relations: Tables, table: str, tests: list[DataTest]) -> Data
 
 def _key_failures(relations: Tables, column: str, tests: list[DataTest]) -> DataFrame:
     names = sorted({name for test in tests for name in (test.table, test.parent) if name})
-    values = stack(
-        relations[name].selectExpr(f"{column} AS value", f"{number} AS source") for number, name in enumerate(names)
-    )
-    rows_per_value = [F.expr(f"count_if(source = {number}) AS {name}") for number, name in enumerate(names)]
+    per_value = row_counts(relations, column, **{name: name for name in names}).where(f"{column} IS NOT NULL")
     counts = {
         test: f"sum({test.table}) FILTER (WHERE {test.parent} = 0)" if test.parent else f"count_if({test.table} > 1)"
         for test in tests
     }
-    return _count_failures(values.where("value IS NOT NULL").groupBy("value").agg(*rows_per_value), counts)
+    return _count_failures(per_value, counts)
 
 
 def quality_report(relations: Tables, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:

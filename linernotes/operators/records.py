@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.errors import BadInputError
-from linernotes.functions.markup import TEXT, Reader, attribute, each, fields, first, has
-from linernotes.functions.text import WHITE_SPACE, join_paragraphs, strip_text
-from linernotes.functions.times import parse_iso_time
-from linernotes.operators import rules
+from linernotes.functions.markup import Reader, has
+from linernotes.operators import fields, rules
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.extract import scan_html
-from linernotes.profile import DEFAULT_PROFILE, Selectors, SiteProfile
+from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES
 
 RECORD_COLUMNS = (
@@ -35,83 +33,22 @@ RECORD_COLUMNS = (
     "tombstones",
 )
 
-PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
-FINAL_NUMBER = rf"(?:\A|{WHITE_SPACE})([0-9]{{1,9}}){WHITE_SPACE}*+\z"
-YEAR_BULLET = "•"
-
-
-def review_layout(selectors: Selectors) -> Reader:
-    """The raw strings of a review. A missing element gives null; an empty one, empty text."""
-    entries = each("li", TEXT)
-    tombstone = fields(
-        title=first(selectors.title, TEXT),
-        years=first(selectors.release_years, TEXT),
-        score=first(selectors.score, TEXT),
-        labels=first(selectors.label_list, entries),
-        badge=first(selectors.badge, TEXT),
-    )
-    credit = fields(name=TEXT, url=first("a", attribute("href")), is_linked=has("a"))
-    review = fields(
-        credits=first(selectors.artist_list, each("li", credit)),
-        authors=first(selectors.author_list, each(selectors.author, TEXT)),
-        genres=first(selectors.genre_list, entries),
-        pub_date=first(selectors.pub_date, attribute("datetime")),
-        abstract=first(selectors.abstract, TEXT),
-        paragraphs=first(selectors.body_section, first(selectors.body, each("p", TEXT, before="hr"))),
-        is_multi_album=has(selectors.multi_album_widget),
-        listed_tombstones=first(selectors.tombstone_list, each(selectors.tombstone, tombstone)),
-        first_tombstone=first(selectors.tombstone, tombstone),
-    )
-    return first(selectors.content, review)
-
-
-def parse_score(text: Column) -> Column:
-    """A plain decimal number, or null. A bare cast would also accept ``8.1d`` and ``NaN``."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-
-
-def parse_release_years(text: Column) -> Column:
-    """The distinct years in text such as ``• 1971 / March 3 2011``, or null if it is blank.
-
-    Missing text, or a piece that does not end in a number, shows as a null element.
-    """
-    listed = strip_text(F.replace(text, F.lit(YEAR_BULLET), F.lit("")))
-    years = F.transform(F.split(listed, "/"), lambda piece: F.regexp_extract(piece, FINAL_NUMBER, 1).try_cast("int"))
-    return F.when(text.isNull(), F.expr("array(int(NULL))")).when(listed != "", F.array_distinct(years))
-
-
-def parse_tombstone(raw: Column) -> Column:
-    """One release. Any badge that does not speak of a reissue means best new music."""
-    is_reissue = F.lower(raw.badge).contains("reissue")
-    return F.struct(
-        raw.title.alias("title"),
-        parse_release_years(raw.years).alias("release_years"),
-        parse_score(raw.score).alias("score"),
-        F.array_distinct(raw.labels).alias("labels"),
-        is_reissue.eqNullSafe(False).alias("best_new_music"),
-        is_reissue.eqNullSafe(True).alias("best_new_reissue"),
-    )
-
 
 @cache
 def _record_steps(profile: SiteProfile) -> tuple[dict[str, Column], ...]:
     """The columns to add to the scanned ``raw`` struct, each step building on those before it."""
     raw = F.col("raw")
-    artists = F.transform(raw.credits, lambda credit: F.struct(credit["name"].alias("name"), credit.url.alias("url")))
-    tombstones = F.when(raw.is_multi_album, raw.listed_tombstones).when(
-        raw.first_tombstone.isNotNull(), F.array(raw.first_tombstone)
-    )
     return (
         {
-            "pub_date": parse_iso_time(raw.pub_date),
+            "pub_date": fields.extract_pub_date(raw),
             "abstract": raw.abstract,
-            "page_body": join_paragraphs(raw.paragraphs),
-            "artists": F.array_distinct(artists),
-            "authors": F.array_distinct(raw.authors),
-            "genres": F.coalesce(F.array_distinct(raw.genres), F.array()),
-            "tombstones": F.transform(tombstones, parse_tombstone),
+            "page_body": fields.extract_body(raw),
+            "artists": fields.extract_artists(raw),
+            "authors": fields.extract_authors(raw),
+            "genres": fields.extract_genres(raw),
+            "tombstones": fields.extract_tombstones(raw),
             "has_content": raw.isNotNull(),
-            "has_bare_link": F.exists(raw.credits, lambda credit: credit.is_linked & credit.url.isNull()),
+            "has_bare_link": fields.has_bare_link(raw),
         },
         {"body": rules.body_with_overrides(profile), "is_sunday_review": rules.is_sunday_review(profile)},
         {"reason": rules.review_kind(), "broken_rules": rules.broken_rules(profile)},
@@ -128,20 +65,21 @@ def parse_pages(
 ) -> DataFrame:
     """One row per fetch: its key, the record's fields, ``is_complete``, ``is_sound`` and ``broken_rules``.
 
-    The fields of an unsound page hold whatever could be read. ``keep`` names further input columns
-    to carry along, and ``readers`` take more from each page in the same pass. Works on streams.
+    The fields of an unsound page hold whatever could be read, and ``raw`` the strings behind them.
+    ``keep`` names further input columns to carry along, and ``readers`` take more from each page in
+    the same pass. Works on streams.
     """
     selectors = profile.selectors
     pages = scan_html(
         fetches,
         [*REVIEW_PAGES.key, *keep],
-        raw=review_layout(selectors),
+        raw=fields.review_layout(selectors),
         is_loaded=has(selectors.fully_loaded),
         **readers,
     )
     for step in _record_steps(profile):
         pages = pages.withColumns(step)
-    return pages.drop("raw", "is_loaded", "has_content", "has_bare_link")
+    return pages.drop("is_loaded", "has_content", "has_bare_link", "abstract", "page_body")
 
 
 def parse_keeping_rejects(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -16,6 +16,37 @@ from linernotes.schemas import Tables
 
 TOMBSTONE_ORDER = ("picker_index", "review_tombstone_id")
 
+FLAT_COLUMNS = (
+    "review_url",
+    "is_standard_review",
+    "artist_count",
+    "artists",
+    "title",
+    "score",
+    "best_new_music",
+    "best_new_reissue",
+    "authors",
+    "genres",
+    "labels",
+    "pub_date",
+    "release_year",
+    "body",
+)
+STANDARD_FLAT_COLUMNS = (
+    "review_url",
+    "artist_count",
+    "artists",
+    "title",
+    "first_score AS score",
+    "first_best_new_music AS best_new_music",
+    "authors",
+    "genres",
+    "labels",
+    "pub_date",
+    "first_release_year AS release_year",
+    "body",
+)
+
 
 def _sorted_set(*columns: str) -> Column:
     return F.sort_array(F.collect_set(F.struct(*columns)))
@@ -94,31 +125,26 @@ def tombstone_group(tables: Tables) -> DataFrame:
     )
 
 
-def _with_groups(reviews: DataFrame, tables: Tables) -> DataFrame:
-    flat = reviews.dropDuplicates(["review_url"]).join(tombstone_group(tables), "review_url")
+def _all_groups(tables: Tables) -> DataFrame:
+    """One row per review url that has a release, with the folds of all child tables."""
+    groups = tombstone_group(tables)
     for group in (artist_group, author_group, genre_group, label_group, release_year_group):
-        flat = flat.join(group(tables), "review_url", "left")
-    return flat
+        groups = groups.join(group(tables), "review_url", "left")
+    return groups
+
+
+def _flat(reviews: DataFrame, groups: DataFrame) -> DataFrame:
+    return reviews.dropDuplicates(["review_url"]).join(groups, "review_url").selectExpr(*FLAT_COLUMNS)
+
+
+def _standard_flat(reviews: DataFrame, groups: DataFrame) -> DataFrame:
+    standard = reviews.where("is_standard_review").dropDuplicates(["review_url"])
+    return standard.join(groups, "review_url").selectExpr(*STANDARD_FLAT_COLUMNS)
 
 
 def reviews_flat(tables: Tables) -> DataFrame:
     """Every review that has a release, with all its lists, scores and badges as comma-joined text."""
-    return _with_groups(tables["reviews"], tables).selectExpr(
-        "review_url",
-        "is_standard_review",
-        "artist_count",
-        "artists",
-        "title",
-        "score",
-        "best_new_music",
-        "best_new_reissue",
-        "authors",
-        "genres",
-        "labels",
-        "pub_date",
-        "release_year",
-        "body",
-    )
+    return _flat(tables["reviews"], _all_groups(tables))
 
 
 def standard_reviews_flat(tables: Tables) -> DataFrame:
@@ -126,36 +152,22 @@ def standard_reviews_flat(tables: Tables) -> DataFrame:
 
     The typed values are the first ones of the review, so a wrongly flagged review cannot fail a cast.
     """
-    return _with_groups(tables["reviews"].where("is_standard_review"), tables).selectExpr(
-        "review_url",
-        "artist_count",
-        "artists",
-        "title",
-        "first_score AS score",
-        "first_best_new_music AS best_new_music",
-        "authors",
-        "genres",
-        "labels",
-        "pub_date",
-        "first_release_year AS release_year",
-        "body",
-    )
+    return _standard_flat(tables["reviews"], _all_groups(tables))
 
 
 def with_views(tables: Tables) -> dict[str, DataFrame]:
     """The tables and both views by name."""
-    return {**tables, "reviews_flat": reviews_flat(tables), "standard_reviews_flat": standard_reviews_flat(tables)}
+    reviews, groups = tables["reviews"], _all_groups(tables)
+    return {**tables, "reviews_flat": _flat(reviews, groups), "standard_reviews_flat": _standard_flat(reviews, groups)}
 
 
-def register_views(tables: Tables) -> dict[str, DataFrame]:
-    """Make the tables and both views available to SQL by name, and return them."""
-    relations = with_views(tables)
+def register_views(relations: Tables) -> None:
+    """Make the result of ``with_views`` available to SQL by name."""
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name)
-    return relations
 
 
 def run_sql(spark: SparkSession, tables: Tables, text: str, **parameters: object) -> DataFrame:
     """Run a user's SQL over the tables and views. ``:name`` in the text takes a value from ``parameters``."""
-    register_views(tables)
+    register_views(with_views(tables))
     return spark.sql(text, args=parameters or None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.concurrency import run_together
 from linernotes.errors import BadInputError
 from linernotes.functions.keys import archive_key
 from linernotes.operators.dedupe import first_per_key, latest_per_key
@@ -15,9 +16,9 @@ from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES, Table
 from linernotes.sources import archive
 from linernotes.sources.scratch import temporary_stage
-from linernotes.sources.versions import Version, run_together
+from linernotes.sources.versions import Version
 
-FETCH_QUARANTINE = Table("quarantine", REVIEW_PAGES.columns)
+FETCH_QUARANTINE = Table("quarantine", REVIEW_PAGES.columns, REVIEW_PAGES.key)
 DAMAGED_LINES = Table("damaged_lines", {"file_path": "string", "damaged_line": "string"})
 
 _FETCH = list(REVIEW_PAGES.key)
@@ -82,7 +83,7 @@ def archive_reviews(
         run_together(
             spark,
             lambda: archive.add_archives(draft, pages, append),
-            lambda: draft.write(FETCH_QUARANTINE, incomplete.dropDuplicates(_FETCH), replace=not append),
+            lambda: draft.write_new(FETCH_QUARANTINE, incomplete, replace=not append),
         )
     return draft.publish()
 

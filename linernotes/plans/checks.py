@@ -7,13 +7,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from linernotes.concurrency import run_together
 from linernotes.errors import DataQualityError
 from linernotes.operators.quality import check_constraints, quality_report
 from linernotes.operators.spot_checks import spot_check_failures
-from linernotes.operators.views import with_views
+from linernotes.operators.views import register_views, with_views
 from linernotes.schemas import Table, Tables
 from linernotes.sources.scratch import stage
-from linernotes.sources.versions import Draft, run_together
+from linernotes.sources.versions import Draft
 from linernotes.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def run_spot_checks(tables: Tables, checks: DataFrame) -> Verdict:
 
 
 def publish_if_clean(draft: Draft) -> Warehouse:
-    """Publish freshly written tables, with their test results, only if they pass every check."""
+    """Publish freshly written tables with their test results, and open them to SQL, if all checks pass."""
     written = Warehouse(draft)
     relations = with_views(written)
     violation, _ = run_together(
@@ -62,4 +63,6 @@ def publish_if_clean(draft: Draft) -> Warehouse:
     if failed := draft.read(TEST_RESULTS).where("NOT passed").first():
         raise DataQualityError(f"{failed.table_name}.{failed.column_name} fails its {failed.test} test")
     log.info("all constraints and data tests passed")
-    return Warehouse(draft.publish())
+    draft.publish()
+    register_views(relations)
+    return written

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from linernotes.concurrency import run_together
 from linernotes.errors import BadInputError
 from linernotes.operators.frontier import pending_urls
 from linernotes.operators.listings import (
@@ -17,9 +18,9 @@ from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import LISTING_PAGES, Table
 from linernotes.sources.manifests import add_manifests
 from linernotes.sources.scratch import temporary_stage
-from linernotes.sources.versions import Version, publish_table, run_together
+from linernotes.sources.versions import Version, publish_table
 
-LISTING_QUARANTINE = Table("quarantine", {**LISTING_PAGES.columns, "status": "string"})
+LISTING_QUARANTINE = Table("quarantine", {**LISTING_PAGES.columns, "status": "string"}, LISTING_PAGES.key)
 FETCH_LIST = Table(
     "fetch_list", {"archive_key": "string", "url": "string", "page": "bigint", "pos": "int", "fetch_url": "string"}
 )
@@ -56,7 +57,7 @@ def collect_manifests(
         run_together(
             spark,
             lambda: add_manifests(draft, select_page_range(taken, start, end), append),
-            lambda: draft.write(LISTING_QUARANTINE, unusable.distinct(), replace=not append),
+            lambda: draft.write_new(LISTING_QUARANTINE, unusable, replace=not append),
         )
     return draft.publish()
 

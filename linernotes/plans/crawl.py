@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.frontier import manifest_urls
-from linernotes.operators.views import register_views
+from linernotes.operators.stacking import row_counts
+from linernotes.operators.views import register_views, with_views
 from linernotes.plans.archiving import archive_reviews
 from linernotes.plans.collect import collect_manifests
 from linernotes.plans.load import build_warehouse
-from linernotes.plans.summaries import row_counts
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.archive import read_archives
 from linernotes.sources.manifests import read_manifests
@@ -49,7 +49,7 @@ def crawl_to_warehouse(
     if not is_finished(warehouse):
         return build_warehouse(read_archives(spark, archive), warehouse, strict=strict, profile=profile)
     finished = open_warehouse(spark, warehouse)
-    register_views(finished)
+    register_views(with_views(finished))
     return finished
 
 

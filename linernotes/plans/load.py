@@ -11,21 +11,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.concurrency import run_together
 from linernotes.errors import KeyConflictError
-from linernotes.functions.keys import tombstone_owner
+from linernotes.functions.keys import owner_url
 from linernotes.operators.normalize import normalize
 from linernotes.operators.partitioning import skew_join
-from linernotes.operators.quality import key_columns, stack
+from linernotes.operators.quality import key_columns
 from linernotes.operators.records import RECORD_COLUMNS, enforce_valid, latest_pages, sound_records
-from linernotes.operators.views import register_views
+from linernotes.operators.stacking import stack
 from linernotes.plans.checks import publish_if_clean
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
-from linernotes.schemas import ARTISTS, REVIEW_PAGES, WAREHOUSE_TABLES, Table, Tables
+from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEW_PAGES, Table, Tables
 from linernotes.sources.scratch import Stage, temporary_stage
-from linernotes.sources.versions import Draft, Version, run_together
+from linernotes.sources.versions import Draft, Version
 from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes
 
-PAGE_QUARANTINE = Table("quarantine", {**REVIEW_PAGES.columns, "broken_rules": "array<string>", "file_path": "string"})
+PAGE_QUARANTINE = Table(
+    "quarantine", {**REVIEW_PAGES.columns, "broken_rules": "array<string>", "file_path": "string"}, REVIEW_PAGES.key
+)
 OFFERED_KEYS = Table("offered_keys", {"table_name": "string", "offered_keys": "bigint"})
 
 LOADED_COLUMNS = (*PAGE_QUARANTINE.columns, "is_sound", *RECORD_COLUMNS[1:])
@@ -67,9 +70,7 @@ def build_warehouse(
             *table_writes(draft, normalize(sound_records(pages), profile), replace=True),
             lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound"), replace=True),
         )
-    warehouse = publish_if_clean(draft)
-    register_views(warehouse)
-    return warehouse
+    return publish_if_clean(draft)
 
 
 def _rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Tables:
@@ -81,19 +82,15 @@ def _rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> T
 
 def _conflicts(offered: Tables, stored: Tables) -> DataFrame:
     """Per url that offers an already stored key, the tables concerned, as ``broken_rules``."""
-    owned = [table for table in WAREHOUSE_TABLES if table is not ARTISTS]
 
     def keys(tables: Tables) -> DataFrame:
-        return stack(tables[table.name].selectExpr(*key_columns(table)) for table in owned).selectExpr(
-            "table_name", "key_1", "struct(key_2) AS rest"
-        )
+        return stack(
+            tables[table.name].select(F.expr(f"struct({', '.join(key_columns(table))})"), owner_url(table))
+            for table in REVIEW_OWNED_TABLES
+        ).toDF("key", "url")
 
-    taken = skew_join(keys(stored), keys(offered), ["table_name", "key_1", "rest"], "left_semi")
-    by_review = F.col("table_name").isin(*(table.name for table in owned if table.key[0] == "review_url"))
-    url = F.when(by_review, F.col("key_1")).otherwise(tombstone_owner("key_1"))
-    return taken.groupBy(url.alias("url")).agg(
-        F.expr("sort_array(collect_set('stored_in_' || table_name)) AS broken_rules")
-    )
+    taken = skew_join(keys(stored).select("key"), keys(offered), "key")
+    return taken.groupBy("url").agg(F.expr("sort_array(collect_set('stored_in_' || key.table_name)) AS broken_rules"))
 
 
 def append_warehouse(
@@ -120,7 +117,7 @@ def append_warehouse(
         run_together(
             spark,
             *table_writes(draft, _rows_to_add(accepted, stored, profile), replace=False),
-            lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound").unionByName(refused)),
+            lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound").unionByName(refused)),
             lambda: draft.write(
                 OFFERED_KEYS, sizes.groupBy("table_name").agg(F.count("*").alias("offered_keys")), replace=True
             ),
@@ -148,6 +145,6 @@ def merge_warehouse(
         run_together(
             spark,
             *upsert_writes(draft, stored, sound_records(pages), profile),
-            lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound")),
+            lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )
     return Warehouse(draft.publish())

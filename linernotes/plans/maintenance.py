@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.concurrency import run_together
 from linernotes.operators.partitioning import skew_join
-from linernotes.operators.quality import stack
+from linernotes.operators.stacking import stack, totals_per_table
 from linernotes.plans.checks import publish_if_clean
-from linernotes.plans.summaries import totals_per_table
 from linernotes.schemas import WAREHOUSE_TABLES, Table, Tables
 from linernotes.sources.scratch import temporary_stage
-from linernotes.sources.versions import Version, run_together
+from linernotes.sources.versions import Version
 from linernotes.sources.warehouse import Warehouse, open_warehouse, table_writes, write_warehouse
 
 REMOVED_ROWS = Table("removed_rows", {"table_name": "string", "fault": "string", "row": "string", "copies": "bigint"})
@@ -83,4 +83,4 @@ def repair_summary(repaired: Warehouse) -> DataFrame:
     )
     fates = kept.unionByName(repaired.version.read(REMOVED_ROWS).select(*kept.columns))
     counts = [f"if(fault = '{fate}', copies, 0) AS {fate}_rows" for fate in (*FAULTS, "kept")]
-    return totals_per_table(fates.selectExpr("table_name", "copies AS stored_rows", *counts), list(repaired))
+    return totals_per_table(fates.selectExpr("table_name", "copies AS stored_rows", *counts), repaired)

@@ -5,22 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.quality import stack
+from linernotes.operators.stacking import row_counts, stack, totals_per_table
 from linernotes.operators.views import with_views
 from linernotes.plans.load import OFFERED_KEYS, PAGE_QUARANTINE
-from linernotes.schemas import WAREHOUSE_TABLES, Tables
+from linernotes.schemas import REVIEWS, WAREHOUSE_TABLES
 from linernotes.sources.versions import RUN
 from linernotes.sources.warehouse import Warehouse
 
 
-def totals_per_table(counts: DataFrame, names: list[str]) -> DataFrame:
-    """Sum the count columns by ``table_name``, with a row of zeros for a table that has none."""
-    measures = [column for column in counts.columns if column != "table_name"]
-    every_table = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("table_name"))
-    sums = [F.expr(f"coalesce(sum({measure}), 0) AS {measure}") for measure in measures]
-    return counts.unionByName(every_table, allowMissingColumns=True).groupBy("table_name").agg(*sums)
-
-
 def build_summary(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct leading keys of each table, view and the quarantine, and null cells per table."""
     relations = {**with_views(warehouse), "quarantine": warehouse.version.read(PAGE_QUARANTINE)}
@@ -38,7 +30,7 @@ def build_summary(warehouse: Warehouse) -> DataFrame:
             F.sum("nulls").alias("null_cells"),
         )
     )
-    totals = totals_per_table(per_value.drop("value"), list(relations))
+    totals = totals_per_table(per_value.drop("value"), relations)
     return totals.withColumn("null_cells", F.when(F.col("table_name").isin(*warehouse), F.col("null_cells")))
 
 
@@ -54,20 +46,13 @@ def append_summary(before: Warehouse, after: Warehouse) -> DataFrame:
             after[table.name].selectExpr(name, "0", "0", "0", "1"),
         ]
     columns = ("table_name", "stored_rows", "offered_keys", "added_rows", "final_rows")
-    return totals_per_table(stack(part.toDF(*columns) for part in parts), list(after))
-
-
-def row_counts(tables: Tables, key: str, **counted: str) -> DataFrame:
-    """Per value of ``key``, one column of row counts for each named table, from a single shuffle."""
-    rows = stack(tables[name].selectExpr(key, f"{number} AS source") for number, name in enumerate(counted.values()))
-    counts = [F.expr(f"count_if(source = {number}) AS {column}") for number, column in enumerate(counted)]
-    return rows.groupBy(key).agg(*counts)
+    return totals_per_table(stack(parts).toDF(*columns), after)
 
 
 def merge_summary(before: Warehouse, after: Warehouse) -> DataFrame:
     """Per review after a merge: whether it was inserted, replaced or kept, and its rows in each table."""
     version = after.version
-    merged = version.read(WAREHOUSE_TABLES[0]).where(F.col(RUN) == version.number)
+    merged = version.read(REVIEWS).where(F.col(RUN) == version.number)
     per_review = row_counts(
         {**after, "before": before["reviews"], "merged": merged},
         "review_url",

@@ -12,7 +12,7 @@ from linernotes.plans import archiving, collect, crawl
 from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, REVIEWS
 from linernotes.sources.archive import read_archives
 from linernotes.sources.manifests import read_manifest_outcomes, read_manifests, write_manifests
-from linernotes.sources.scratch import new_path
+from linernotes.sources.scratch import new_path, stage
 from linernotes.sources.tables import read_table
 
 
@@ -69,6 +69,11 @@ def plan_review_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect.plan_review_fetches(manifests, fetched, new_path(spark, "fetch-list"))
 
 
+def fetch_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews whose latest fetch failed, with the number of attempts and whether to make another."""
+    return frontier.retry_plan(stage(extract.flag_complete(read_table(spark, data_dir, REVIEW_PAGES))))
+
+
 def archive_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the latest complete fetch of every listed review, and return the archive."""
     manifests, folder = read_manifests(spark, _manifest_folder(spark, data_dir)), new_path(spark, "archive")

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.concurrency import run_together
 from linernotes.operators import normalize, records
-from linernotes.operators.quality import stack
+from linernotes.operators.stacking import stack
 from linernotes.plans import insert, load, maintenance, summaries
 from linernotes.schemas import (
     ARTIST_REVIEW_MAP,
@@ -26,7 +27,7 @@ from linernotes.schemas import (
 from linernotes.sources.archive import read_archives, write_archives
 from linernotes.sources.scratch import new_path, temporary_stage
 from linernotes.sources.tables import read_table
-from linernotes.sources.versions import RUN, Version, publish_table, run_together
+from linernotes.sources.versions import RUN, Version, publish_table
 from linernotes.sources.warehouse import open_warehouse
 
 
@@ -125,6 +126,6 @@ def insert_conflict_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = open_warehouse(spark, data_dir)["reviews"].distinct()
     sound = records.sound_records(records.parse_pages(read_table(spark, data_dir, REVIEW_PAGES)))
     with temporary_stage(spark) as stage:
-        batch = stage(sound.select(*REVIEWS.columns, "review_scrape_ts_utc"))
+        batch = stage(sound.select(*REVIEWS.columns, "review_scrape_ts_utc").distinct())
         attempts = [partial(_insert_into_copy, stored, batch, policy) for policy in insert.POLICIES]
         return stack(run_together(spark, *attempts))

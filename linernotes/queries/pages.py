@@ -24,6 +24,11 @@ def validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.rule_violations(rejected)
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms of date, score and year text that keep pages from loading, and how many each keeps out."""
+    return audits.unreadable_values(read_table(spark, data_dir, REVIEW_PAGES))
+
+
 def classify_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell standard reviews from retrospectives, multi-album reviews and reissues, with the reason."""
     return records.classify_reviews(read_table(spark, data_dir, REVIEW_PAGES))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.operators import audits, quality, spot_checks, views
+from linernotes.operators import audits, normalize, quality, records, spot_checks, views
 from linernotes.plans import checks, maintenance
-from linernotes.schemas import SPOT_CHECKS
-from linernotes.sources.scratch import new_path
+from linernotes.schemas import REVIEW_PAGES, SPOT_CHECKS
+from linernotes.sources.scratch import new_path, stage
 from linernotes.sources.tables import read_table
 from linernotes.sources.warehouse import open_warehouse
 
@@ -37,6 +37,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_data_tests(open_warehouse(spark, data_dir)).details
 
 
+def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys behind each failed data test."""
+    return quality.quality_failures(views.with_views(open_warehouse(spark, data_dir)))
+
+
 def spot_check_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-written expectations that the stored bodies do not meet. The verdict is logged."""
     return checks.run_spot_checks(open_warehouse(spark, data_dir), read_table(spark, data_dir, SPOT_CHECKS)).details
@@ -63,6 +68,12 @@ def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.stored_rule_audit(open_warehouse(spark, data_dir))
 
 
+def stale_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reviews that differ from their latest page, and in which tables: a dry run of a merge."""
+    parsed = stage(records.parse_reviews(read_table(spark, data_dir, REVIEW_PAGES)))
+    return audits.stale_reviews(normalize.normalize(parsed), open_warehouse(spark, data_dir))
+
+
 def body_character_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual characters left in the bodies."""
     return audits.body_character_audit(open_warehouse(spark, data_dir)["reviews"])

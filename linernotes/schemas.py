@@ -152,3 +152,6 @@ WAREHOUSE_TABLES = (
     TOMBSTONE_RELEASE_YEAR_MAP,
 )
 """Parents come before their children. A child column has the name of its parent's key."""
+
+REVIEW_OWNED_TABLES = tuple(table for table in WAREHOUSE_TABLES if table is not ARTISTS)
+"""The tables in which every row belongs to one review, and goes when that review is replaced."""

@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -25,6 +25,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        return [match.getPath().toString() for match in self._fs.globStatus((self / pattern)._path)]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among this folder's entries matching a glob pattern."""
         matches = self._fs.globStatus((self / pattern)._path)

@@ -15,14 +15,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Any, TypeVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from linernotes.errors import ConcurrentWriteError
 from linernotes.schemas import Table
@@ -30,14 +27,6 @@ from linernotes.sources.files import Location
 
 RUN = "run"
 _LOOSE_FILES = "00000000"
-_T = TypeVar("_T")
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], _T]) -> list[_T]:
-    """Submit independent Spark actions at once, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
 
 
 def _superseded_keys(subject: str) -> Table:
@@ -71,6 +60,12 @@ class Version:
         """The number of runs whose subfolders make up a dataset."""
         return sum(run != _LOOSE_FILES for run in self.runs.get(dataset, ()))
 
+    def retired_folders(self) -> list[str]:
+        """The subfolders of earlier runs that this version does not use, for whoever frees the space."""
+        in_use = {run for runs in self.runs.values() for run in runs}
+        found = {path: path.rpartition("=")[2] for path in self.root.matches(f"*/{RUN}=*")}
+        return [path for path, run in found.items() if run not in in_use and int(run[:8]) <= self.number]
+
     def has(self, table: Table) -> bool:
         return table.name in self.runs or (self.root / f"{table.name}.parquet").exists()
 
@@ -128,6 +123,14 @@ class Draft(Version):
         declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         declared.write.parquet(self.path_for(table.name, replace))
 
+    def write_new(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
+        """Like ``write``, but once per key, and only for keys that the dataset will not otherwise hold."""
+        key = list(table.key)
+        rows = rows.dropDuplicates(key)
+        if self.has(table) and not replace:
+            rows = rows.join(self.read(table).select(*key).distinct(), key, "left_anti")
+        self.write(table, rows, replace)
+
     def supersede(self, subject: str, keys: DataFrame) -> None:
         """Retire the earlier rows of some keys at the cost of writing just those keys."""
         self.write(_superseded_keys(subject), keys.toDF("superseded_key"))

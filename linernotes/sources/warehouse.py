@@ -9,11 +9,11 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from linernotes.functions.keys import tombstone_owner
-from linernotes.schemas import WAREHOUSE_TABLES, Table, Tables
-from linernotes.sources.versions import RUN, Draft, Version, run_together
+from linernotes.concurrency import run_together
+from linernotes.functions.keys import owner_url
+from linernotes.schemas import REVIEW_OWNED_TABLES, WAREHOUSE_TABLES, Table, Tables
+from linernotes.sources.versions import RUN, Draft, Version
 
 REVIEW_SUBJECT = "reviews"
 _BY_NAME = {table.name: table for table in WAREHOUSE_TABLES}
@@ -22,10 +22,8 @@ _BY_NAME = {table.name: table for table in WAREHOUSE_TABLES}
 def current_rows(version: Version, table: Table) -> DataFrame:
     """A table without the rows of reviews that a later run has replaced."""
     rows = version.read(table)
-    if "review_url" in table.columns:
-        rows = version.without_superseded(rows, REVIEW_SUBJECT, F.col("review_url"))
-    elif "review_tombstone_id" in table.columns:
-        rows = version.without_superseded(rows, REVIEW_SUBJECT, tombstone_owner("review_tombstone_id"))
+    if table in REVIEW_OWNED_TABLES:
+        rows = version.without_superseded(rows, REVIEW_SUBJECT, owner_url(table))
     return rows.drop(RUN)
 
 

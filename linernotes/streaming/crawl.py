@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linernotes.concurrency import run_together
 from linernotes.functions.keys import archive_key
 from linernotes.functions.times import seconds_between
 from linernotes.operators.frontier import manifest_urls
@@ -14,13 +15,13 @@ from linernotes.operators.records import parse_pages
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, Table
 from linernotes.sources.scratch import Stage
-from linernotes.sources.versions import RUN, Draft, Version, run_together
+from linernotes.sources.versions import RUN, Draft, Version
 from linernotes.streaming.batches import BatchWriter, current_by_key, publish_batches, upsert
 
 SESSION_GAP_MINUTES = 30
 FETCH_DEADLINE_HOURS = 168
 
-FETCH_QUEUE = Table("fetch_queue", {"archive_key": "string", "url": "string"})
+FETCH_QUEUE = Table("fetch_queue", {"archive_key": "string", "url": "string"}, key=("archive_key",))
 FRONTIER = Table(
     "frontier",
     {**FETCH_QUEUE.columns, "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "manifest_count": "bigint"},
@@ -79,12 +80,8 @@ def start_frontier(manifests: DataFrame, reviews: DataFrame, out: str, *, every:
     stored_keys = reviews.select(archive_key("review_url").alias("archive_key")).distinct()
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        wanted = stage(batch).join(stored_keys, "archive_key", "left_anti")
-        run_together(
-            draft.spark,
-            lambda: draft.write(FETCH_QUEUE, wanted.where("is_new")),
-            lambda: upsert(draft, FRONTIER, wanted),
-        )
+        wanted = stage(batch.join(stored_keys, "archive_key", "left_anti"))
+        run_together(draft.spark, lambda: draft.write_new(FETCH_QUEUE, wanted), lambda: upsert(draft, FRONTIER, wanted))
 
     updated = (
         _listed_keys(manifests.dropDuplicates(list(PAGE_MANIFESTS.key)))
@@ -94,12 +91,9 @@ def start_frontier(manifests: DataFrame, reviews: DataFrame, out: str, *, every:
             F.min("seen").alias("first_seen"),
             F.max("seen").alias("last_seen"),
             F.count("*").alias("manifest_count"),
-            F.min(F.current_timestamp()).alias("first_batch_time"),
         )
     )
-    # In a stream the current time is that of the batch, and a replayed batch is given it again.
-    flagged = updated.withColumn("is_new", F.col("first_batch_time") == F.current_timestamp())
-    return publish_batches(flagged, out, write, "update", every)
+    return publish_batches(updated, out, write, "update", every)
 
 
 def frontier(spark: SparkSession, out: str) -> DataFrame:

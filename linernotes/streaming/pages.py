@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linernotes.concurrency import run_together
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.history import observed_scores, score_changes
 from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_keeping_rejects, parse_pages, sound_records
+from linernotes.operators.stacking import row_counts
 from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE, upsert_writes
-from linernotes.plans.summaries import row_counts
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import PARSED_FETCHES, REVIEW_PAGES, Table
 from linernotes.sources.scratch import Stage
-from linernotes.sources.versions import RUN, Draft, Version, run_together
+from linernotes.sources.versions import RUN, Draft, Version
 from linernotes.sources.warehouse import Warehouse
 from linernotes.streaming.batches import current_by_key, publish_batches, upsert
 
@@ -94,12 +95,11 @@ def start_warehouse_upsert(
             .join(loaded, "review_url", "left")
             .where("loaded_ts IS NULL OR loaded_ts < review_scrape_ts_utc")
         )
-        rejected = pages.where("NOT is_sound").dropDuplicates(_FETCH)
         run_together(
             draft.spark,
             *upsert_writes(draft, stored, newer, profile),
             lambda: upsert(draft, LOADED_FETCHES, newer),
-            lambda: draft.write(PAGE_QUARANTINE, rejected.join(stored.read(PAGE_QUARANTINE), _FETCH, "left_anti")),
+            lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )
 
     return publish_batches(fetches, out, write, every=every)
