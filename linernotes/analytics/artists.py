@@ -45,9 +45,8 @@ def reissues_by_earlier_review(tables: Tables) -> DataFrame:
 
     Each release is compared only with the earliest of its artist and title, never with all of them.
     """
-    titles = tables["tombstones"].selectExpr(
-        "review_tombstone_id", "review_url", "title", r"trim(lower(regexp_extract(title, r'\A[^(\[]*', 0))) AS base_title"
-    )
+    base_title = F.trim(F.lower(F.regexp_extract("title", r"\A[^(\[]*", 0))).alias("base_title")
+    titles = tables["tombstones"].select("review_tombstone_id", "review_url", "title", base_title)
     dated = skew_join(titles.where("base_title != ''").distinct(), dated_reviews(tables), "review_url")
     credited = stage(skew_join(dated, linked_credits(tables), "review_url"))
     work = ["artist_id", "base_title"]

@@ -21,15 +21,11 @@ def review_texts(reviews: DataFrame) -> DataFrame:
     return spread(reviews.where("body IS NOT NULL").dropDuplicates(["review_url"]))
 
 
-def distinct_tombstones(tombstones: DataFrame) -> DataFrame:
-    """One row per tombstone."""
-    # With the url among the keys no text has to be aggregated, so Spark hashes instead of sorting.
-    return tombstones.dropDuplicates(["review_tombstone_id", "review_url"])
-
-
 def scored_tombstones(tables: Tables) -> DataFrame:
     """One row per tombstone scored from 0 to 10."""
-    return distinct_tombstones(tables["tombstones"].where(is_valid_score(F.col("score"))))
+    scored = tables["tombstones"].where(is_valid_score(F.col("score")))
+    # With the url among the keys no text has to be aggregated, so Spark hashes instead of sorting.
+    return scored.dropDuplicates(["review_tombstone_id", "review_url"])
 
 
 def releases(tables: Tables) -> DataFrame:

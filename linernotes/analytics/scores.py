@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linernotes.analytics.facts import distinct_tombstones, genre_tags, releases, score_in_tenths, scored_tombstones
+from linernotes.analytics.facts import genre_tags, releases, score_in_tenths, scored_tombstones
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.operators.sequences import look_back, total
 from linernotes.operators.views import artist_group, run_sql
@@ -36,7 +36,8 @@ def score_histogram(tables: Tables) -> DataFrame:
     scored = skew_join(scored_tombstones(tables), flags, "review_url")
     ones = scored.select("is_standard_review", score_in_tenths().alias("score_tenths"), F.lit(1).alias("releases"))
     zeros = scored.sparkSession.range(202, numPartitions=1).selectExpr("id > 100", "int(id % 101)", "0")
-    counts = ones.union(zeros).groupBy("is_standard_review", "score_tenths").agg(F.sum("releases").alias("release_count"))
+    cells = ones.union(zeros).groupBy("is_standard_review", "score_tenths")
+    counts = cells.agg(F.sum("releases").alias("release_count"))
 
     flag = Window.partitionBy("is_standard_review")
     upwards = flag.orderBy("score_tenths")
@@ -56,10 +57,11 @@ def score_percentiles(tables: Tables) -> DataFrame:
     The ranks come from a histogram of the scores, so the releases themselves are never sorted.
     """
     scored = stage(releases(tables).select("review_tombstone_id", "pub_year", "score"))
+    # The null era stands for all time.
     histogram = scored.selectExpr("explode(array(pub_year, NULL)) AS era", "score").groupBy("era", "score").count()
     running = look_back(histogram, ["era"], ["score"], lower=total(F.col("count"))).withColumn("key", F.struct("era"))
     sizes = running.groupBy("key").agg(F.sum("count").alias("size"))
-    ranks = skew_join(running, sizes, "key").selectExpr("era", "score", "(coalesce(lower, 0) + count / 2) / size AS rank")
+    ranks = skew_join(running, sizes, "key").withColumn("rank", F.expr("(coalesce(lower, 0) + count / 2) / size"))
     yearly = ranks.selectExpr("era AS pub_year", "score", "rank AS year_percentile")
     overall = ranks.where("era IS NULL").selectExpr("score", "rank AS overall_percentile")
     placed = skew_join(skew_join(scored, yearly, ["pub_year", "score"]), overall, "score")
@@ -131,7 +133,8 @@ def release_age_scores(tables: Tables) -> DataFrame:
     years = tables["tombstone_release_year_map"].groupBy("review_tombstone_id").agg(
         F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year")
     )
-    sizes = distinct_tombstones(tables["tombstones"]).groupBy("review_url").agg(F.expr("count(*) > 1 AS is_multi_album"))
+    several = F.expr("min(review_tombstone_id) != max(review_tombstone_id) AS is_multi_album")
+    sizes = tables["tombstones"].groupBy("review_url").agg(several)
     aged = skew_join(releases(tables), sizes, "review_url").join(years, "review_tombstone_id", "left")
     age = F.col("pub_year").cast("bigint") - F.col("first_year")
     band = F.when(age < 0, "upcoming").when(age <= 1, "current").when(age <= 9, "recent").when(age >= 10, "archive")

@@ -68,14 +68,15 @@ def stock_phrases(reviews: DataFrame, length: int = 4, one_in: int = 2000) -> Da
     """
     tracked, reported = 32 * one_in, 2 * one_in
     texts = review_texts(reviews).select(words("body").alias("words"), F.spark_partition_id().alias("task"))
-    phrase = f"concat_ws(' ', {', '.join(f'words[i + {offset}]' for offset in range(length))})"
-    phrases = texts.selectExpr(
-        f"task % {MERGE_GROUPS} AS merge_group",
-        f"explode(if(size(words) < {length}, NULL, transform(sequence(0, size(words) - {length}), i -> {phrase})))",
-    )
+    shifted = [f"slice(words, {start + 1}, greatest(size(words) - {length - 1}, 0))" for start in range(length)]
+    runs = texts.selectExpr(f"task % {MERGE_GROUPS} AS merge_group", f"inline(arrays_zip({', '.join(shifted)}))")
+    phrases = runs.select("merge_group", F.concat_ws(" ", *runs.columns[1:]).alias("phrase"))
     partial = phrases.groupBy("merge_group").agg(
-        F.expr(f"approx_top_k_accumulate(col, {tracked}) AS sketch"), F.count("*").alias("phrases")
+        F.expr(f"approx_top_k_accumulate(phrase, {tracked}) AS sketch"), F.count("*").alias("phrases")
+    )
+    # Merging no sketches at all is an error, which a constant group avoids by then having no row.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("phrases").alias("phrases")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(phrases) AS phrases")
-    top = merged.where("phrases > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "phrases")
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "phrases")
     return top.where(f"count >= 0.9 * phrases / {one_in}").selectExpr("item AS phrase", "count AS estimated_count")

@@ -40,7 +40,8 @@ def artist_mentions(tables: Tables) -> DataFrame:
     unbroken_phrases = """flatten(transform(kept, (start, i) -> transform(
         filter(start.lengths, n -> get(kept, i + n - 1).position = start.position + n - 1),
         n -> array_join(slice(kept, i + 1, n).word, ' '))))"""
-    phrases = kept.selectExpr("review_url", f"explode({unbroken_phrases}) AS phrase").groupBy("review_url", "phrase").count()
+    phrases = kept.selectExpr("review_url", f"explode({unbroken_phrases}) AS phrase")
+    phrases = phrases.groupBy("review_url", "phrase").count()
 
     # Namesakes share one count per phrase; each then loses the reviews that credit them.
     named = names.selectExpr("artist_id", "name", "array_join(words, ' ') AS phrase")

@@ -127,7 +127,8 @@ def _merge(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _crawl(spark: SparkSession, args: Arguments) -> Outcome:
     """Run collect, archive and build, skipping the stages that have finished."""
-    listings, fetches = read_parquet(spark, args.listings, LISTING_PAGES), read_parquet(spark, args.fetches, REVIEW_PAGES)
+    listings = read_parquet(spark, args.listings, LISTING_PAGES)
+    fetches = read_parquet(spark, args.fetches, REVIEW_PAGES)
     built = crawl_to_warehouse(listings, fetches, args.out, strict=args.strict, profile=args.profile)
     return built.version.read(checks.TEST_RESULTS)
 

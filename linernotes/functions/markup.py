@@ -15,6 +15,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from html import unescape
 from html.entities import html5
+from sys import intern
 from typing import Any, NamedTuple
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StringType, StructField, StructType
@@ -27,6 +28,7 @@ _BLOCK = frozenset(
 )
 _LISTS = frozenset("menu ol ul".split())
 _OPTIONAL_END = frozenset("body dd dt head html li p td th tr".split())
+_CONTAINERS = _BLOCK - _OPTIONAL_END
 
 _TOKEN = re.compile(
     r"""(<(?:
@@ -42,6 +44,8 @@ _TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/<>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))", re.ASCII)
 _TAG_CACHE_SIZE = 20_000
+_LONGEST_CACHED_TAG = 1000
+_SKIP, _END, _START, _START_BLOCK = range(4)
 
 
 def _attributes(tag: str) -> dict[str, str]:
@@ -55,27 +59,29 @@ def _decode_attribute(value: str) -> str:
 
 
 class _Tags(dict):
-    """Maps a token to (name, is_end_tag, wanted selectors it matches). A site repeats its tags."""
+    """Maps a token to (role, name, wanted selectors it matches, attributes). A site repeats its tags."""
 
     def __init__(self, wanted: frozenset[str]):
         self.wanted = wanted
 
-    def __missing__(self, token: str) -> tuple[str | None, bool, tuple[str, ...]]:
+    def __missing__(self, token: str) -> tuple[int, str | None, tuple[str, ...], dict[str, str]]:
         tag = _TAG_NAME.match(token)
-        name = tag and tag[2].lower()
+        name = tag and intern(tag[2].lower())
         if name in (None, "script", "style") or token[-1] != ">":
-            return None, False, ()
+            return _SKIP, name, (), {}
         if tag[1]:
-            meaning = (None if name in ("body", "html") else name), True, ()
+            meaning = _SKIP if name in ("body", "html") else _END, name, (), {}
         else:
             attributes = _attributes(token)
             selectors = ["*", name, f"{name}#{attributes.get('id', '')}"]
             for word in unescape(attributes.get("class", "")).split():
                 selectors += f".{word}", f"{name}.{word}"
-            meaning = name, False, tuple(self.wanted.intersection(selectors))
+            role = _START_BLOCK if name in _BLOCK else _START
+            meaning = role, name, tuple(self.wanted.intersection(selectors)), attributes
         if len(self) >= _TAG_CACHE_SIZE:
             self.clear()
-        self[token] = meaning
+        if len(token) <= _LONGEST_CACHED_TAG:
+            self[token] = meaning
         return meaning
 
 
@@ -98,21 +104,22 @@ class Page:
     """
 
     def __init__(self, html: str, tags: _Tags):
+        self.tags = tags
         self.parts = parts = _TOKEN.split(html)
         self.ends = ends = [len(parts)] * (len(parts) + 1)
         self.matches = matches = {selector: [] for selector in tags.wanted}
         self.stray_end_tags = self.unclosed_elements = 0
         names, starts = [""], [-1]
         for at in range(1, len(parts), 2):
-            name, is_end_tag, selectors = tags[parts[at]]
-            if is_end_tag:
+            role, name, selectors, _ = tags[parts[at]]
+            if role == _END:
                 if names[-1] == name or self._unwind(names, starts, name, at):
                     names.pop()
                     ends[starts.pop()] = at + 1
-                elif name:
+                else:
                     self.stray_end_tags += 1
-            elif name:
-                if name in _BLOCK and names[-1] not in ("div", "ul"):
+            elif role != _SKIP:
+                if role == _START_BLOCK and names[-1] not in _CONTAINERS:
                     for implied in ("p", "li") if name == "li" else ("p",):
                         if self._unwind(names, starts, implied, at):
                             names.pop()
@@ -128,7 +135,7 @@ class Page:
             found.append(len(parts))
         self.is_cut_off = not _OPTIONAL_END.issuperset(names[1:])
 
-    def _unwind(self, names: list[str], starts: list[int], name: str | None, at: int) -> bool:
+    def _unwind(self, names: list[str], starts: list[int], name: str, at: int) -> bool:
         """End whatever is still open inside the nearest ``name``; false if no such element is open."""
         depth = _closable(names, name)
         while depth and len(names) > depth + 1:
@@ -153,7 +160,7 @@ def _text(page: Page, element: int) -> str:
 
 TEXT = Reader(_text, StringType())
 SOURCE = Reader(lambda page, element: "".join(page.parts[element : page.ends[element]]), StringType())
-TAG = Reader(lambda page, element: _TAG_NAME.match(page.parts[element])[2].lower(), StringType())
+TAG = Reader(lambda page, element: page.tags[page.parts[element]][1], StringType())
 STRAY_END_TAGS = Reader(lambda page, _: page.stray_end_tags, IntegerType())
 UNCLOSED_ELEMENTS = Reader(lambda page, _: page.unclosed_elements, IntegerType())
 IS_CUT_OFF = Reader(lambda page, _: page.is_cut_off, BooleanType())
@@ -163,7 +170,7 @@ def attribute(name: str) -> Reader:
     """The decoded value of an attribute, or null without it."""
 
     def read(page: Page, element: int) -> str | None:
-        value = _attributes(page.parts[element]).get(name)
+        value = page.tags[page.parts[element]][3].get(name)
         return _decode_attribute(value) if value and "&" in value else value
 
     return Reader(read, StringType())

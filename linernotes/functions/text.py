@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
-WORD = r"[\p{L}\p{Nd}]+"
+WORD = r"\p{javaLetterOrDigit}+"
 PARAGRAPH_BREAK = "\n\n"
 LIST_SEPARATOR = ", "
 
@@ -48,22 +48,27 @@ def paragraph_count(body: Column) -> Column:
 
 
 def word_count(text: Column | str) -> Column:
-    """The number of maximal runs of letters or digits."""
+    """The number of maximal runs of Unicode letters or decimal digits."""
     return F.regexp_count(text, F.lit(WORD))
 
 
 def words(text: Column | str) -> Column:
-    """The maximal runs of letters or digits, in order and lower-cased.
+    """The maximal runs of letters or digits, in order and each lower-cased.
 
-    The runs are found first, because lower-casing can turn one letter into a letter and a mark.
+    Lower-casing the whole text first is twice as fast, and differs for just two letters: the dotted
+    capital I gains a mark that would split its word, and a sigma's form depends on what follows.
     """
-    spaced = F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{Nd} ]+", " ")))
-    return F.array_remove(F.split(spaced, " "), "")
+    word = F.lit(WORD)
+    word_by_word = F.split(F.lower(F.array_join(F.regexp_extract_all(text, word, 0), " ")), " ")
+    is_delicate = F.contains(text, F.lit("İ")) | F.contains(text, F.lit("Σ"))
+    return F.when(is_delicate, word_by_word).otherwise(F.regexp_extract_all(F.lower(text), word, 0))
 
 
 def decimal_text(number: Column) -> Column:
     """The shortest decimal with at least one decimal place, never in exponent form: 10.0, 7.3."""
-    return F.call_function("format_number", number, F.lit("0.0" + "#" * 330))
+    text = number.cast("string")
+    written_out = F.call_function("format_number", number, F.lit("0.0" + "#" * 330))
+    return F.when(text.contains("E"), written_out).otherwise(text)
 
 
 def comma_list(values: Column) -> Column:

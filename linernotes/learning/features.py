@@ -27,10 +27,11 @@ def tokenised(reviews: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.array_append(words("body"), "")).drop("body")
 
 
-def fit_vocabulary(training: DataFrame, reviews: int, binary: bool, size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
+def fit_vocabulary(texts: DataFrame, reviews: int, binary: bool, size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
     """A model that turns ``words`` into ``counts`` of the commonest words, which bounds every later model."""
     rarest = min(MIN_REVIEWS_PER_WORD, 1 + reviews // 100)
-    return CountVectorizer(inputCol="words", outputCol="counts", vocabSize=size, minDF=rarest, binary=binary).fit(training)
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=size, minDF=rarest, binary=binary)
+    return counter.fit(texts)
 
 
 def with_unit_length(rows: DataFrame, column: str) -> DataFrame:

@@ -82,8 +82,7 @@ def nearest_in_block(count: int) -> Callable[[pa.Table], pa.Table]:
         nearest = np.argsort(-closeness, axis=1, kind="stable")[:, :count]
         reviews, places = np.nonzero(np.isfinite(np.take_along_axis(closeness, nearest, axis=1)))
         related, urls = nearest[reviews, places], block["review_url"]
-        return pa.table(
-            {"review_url": urls.take(reviews), "related_url": urls.take(related), "similarity": closeness[reviews, related]}
-        )
+        columns = [urls.take(reviews), urls.take(related), closeness[reviews, related]]
+        return pa.table(columns, names=["review_url", "related_url", "similarity"])
 
     return apply

@@ -34,7 +34,7 @@ def _training_labels(examples: DataFrame) -> tuple[int, float | None, float | No
 
 def _with_text_features(examples: DataFrame, count: int, binary: bool) -> DataFrame:
     vocabulary = fit_vocabulary(examples.where("NOT is_held_out"), count, binary)
-    return with_unit_length(vocabulary.transform(examples), "counts")
+    return stage(with_unit_length(vocabulary.transform(examples), "counts").drop("words", "counts"))
 
 
 def _with_probability(examples: DataFrame, count: int, penalty: float) -> DataFrame:

@@ -66,7 +66,7 @@ def semantic_space(reviews: DataFrame) -> SemanticSpace:
             nothing = reviews.where("false").selectExpr("review_url", "pub_date", "array(0D) AS vector")
             return SemanticSpace(nothing, [], np.zeros((0, 1)))
         vocabulary = fit_vocabulary(texts, count, binary=True, size=VOCABULARY_SIZE)
-        counted = vocabulary.transform(texts)
+        counted = stage(vocabulary.transform(texts).drop("words"))
         rarity = IDF(inputCol="counts", outputCol="weights").fit(counted)
         sparse = with_unit_length(rarity.transform(counted), "weights").withColumn("sparse", F.unwrap_udt("features"))
         weighted = stage(sparse.select("review_url", "pub_date", "sparse.indices", "sparse.values"))
@@ -81,18 +81,19 @@ def related_reviews(tables: Tables, places: int = 5) -> DataFrame:
 
     The reviews are put in several orders by random-hyperplane hashes, which keep similar ones close.
     Each order is cut into blocks of fixed size, however many reviews hash alike, and a review finds
-    its nearest within each of its blocks. The work is linear in the number of reviews.
+    its nearest within each of its blocks, so the work is linear. One more order is random: it gives
+    partners to a review whose other blocks hold nothing but reviews of the same artist.
     """
     space = semantic_space(tables["reviews"])
     planes = np.random.default_rng(SEED).normal(size=(ORDERINGS, space.axes.shape[1], 62))
-    hashed = space.reviews.select("review_url", "vector").mapInArrow(
-        kernels.hyperplane_hashes(planes), "review_url string, ordering int, hash bigint"
-    )
-    blocks = look_back(hashed, ["ordering"], ["hash", "review_url"], position=total(F.lit(1))).selectExpr(
-        "review_url", "ordering", f"coalesce(position, 0) DIV {BLOCK_SIZE} AS block"
-    )
-    artists = tables["artist_review_map"].groupBy("review_url").agg(F.collect_set(F.xxhash64("artist_id")).alias("artists"))
-    members = space.reviews.select("review_url", "vector").join(artists, "review_url", "left").join(blocks, "review_url")
+    vectors = space.reviews.select("review_url", "vector")
+    hashed = vectors.mapInArrow(kernels.hyperplane_hashes(planes), "review_url string, ordering int, hash bigint")
+    at_random = vectors.selectExpr("review_url", f"{ORDERINGS}", "xxhash64(review_url)")
+    placed = look_back(hashed.union(at_random), ["ordering"], ["hash", "review_url"], position=total(F.lit(1)))
+    blocks = placed.selectExpr("review_url", "ordering", f"coalesce(position, 0) DIV {BLOCK_SIZE} AS block")
+    credits = tables["artist_review_map"].groupBy("review_url")
+    artists = credits.agg(F.collect_set(F.xxhash64("artist_id")).alias("artists"))
+    members = vectors.join(artists, "review_url", "left").join(blocks, "review_url")
     found = members.groupBy("ordering", "block").applyInArrow(
         kernels.nearest_in_block(places), "review_url string, related_url string, similarity double"
     )
@@ -114,7 +115,7 @@ def review_topics(reviews: DataFrame, topics: int = 10, words_per_topic: int = 8
     points = space.reviews.withColumn("features", array_to_vector(F.col("vector")))
     if space.words:
         model = KMeans(k=topics, seed=SEED, predictionCol="topic").fit(points)
-        leading = [np.argsort(-(space.axes @ centre), kind="stable")[:words_per_topic] for centre in model.clusterCenters()]
+        leading = np.argsort(-(model.clusterCenters() @ space.axes.T), kind="stable")[:, :words_per_topic]
         labels = [" ".join(space.words[index] for index in indices) for indices in leading]
         assigned = model.transform(points)
     else:

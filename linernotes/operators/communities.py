@@ -1,11 +1,15 @@
-"""Find communities by greedy merging for modularity, many merges at a time."""
+"""Find communities of high modularity.
+
+Each step merges many neighbouring communities at once, and then lets single nodes change sides,
+which undoes the mistakes that merging on little evidence makes early on.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.graph import SMALL_GROUP, follow_moves, relabel, small_group_edges
+from linernotes.operators.graph import SMALL_GROUP, named_after_smallest, relabel, small_group_edges
 from linernotes.operators.partitioning import skew_join
 from linernotes.sources import scratch
 
@@ -17,44 +21,60 @@ def _weighted_edges(shared: DataFrame) -> DataFrame:
     return small_group_edges(shared).withColumn("weight", F.lit(1.0)).union(stars)
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-
+def _communities(edges: DataFrame, members: DataFrame, total_weight: float) -> DataFrame:
+    """Per ``community``, its ``volume``, its share of the ``modularity``, and the one it merges ``into``.
 
-def _favourites(edges: DataFrame, total_weight: float) -> DataFrame:
-    """For each community that would gain from a merge, the neighbour with the best gain for their sizes."""
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    between = skew_join(edges.where("node != other"), degrees, "node")
-    between = skew_join(between, degrees.toDF("other", "other_degree"), "other")
-    sizes = F.expr("degree * other_degree")
-    gains = between.withColumn("gain", (F.col("weight") - sizes / total_weight) / F.sqrt(sizes)).where("gain > 0")
-    # Both ends rank an edge alike, so the best edge of any part of the graph is chosen from both ends.
-    rank = "struct(gain, xxhash64(least(node, other), greatest(node, other)))"
-    return gains.groupBy("node").agg(F.expr(f"max_by(other, {rank}) AS favourite"))
+    That is the neighbour with the best gain for their sizes if it is the larger of the two, so that
+    two communities that choose each other do not swap names. Otherwise it is the community itself.
+    """
+    homes = members.select("node", "community")
+    volumes = members.groupBy("community").sum("degree")
+    ties = relabel(relabel(edges, "node", homes), "other", homes).groupBy("node", "other").sum("weight")
+    ties = skew_join(ties.toDF("community", "other", "weight"), volumes.toDF("community", "volume"), "community")
+    ties = skew_join(ties, volumes.toDF("other", "other_volume"), "other")
+    sizes = F.expr("volume * other_volume")
+    gains = ties.withColumn("gain", (F.col("weight") - sizes / total_weight) / F.sqrt(sizes))
+    into = """greatest(
+        struct(volume, xxhash64(community), community AS id),
+        max_by(struct(other_volume AS volume, xxhash64(other), other AS id),
+               struct(gain, xxhash64(least(community, other), greatest(community, other))))
+            FILTER (WHERE community != other AND gain > 0)).id"""
+    inside = F.expr("sum(if(community = other, weight, 0))")
+    return gains.groupBy("community", "volume").agg(
+        (inside / total_weight - (F.col("volume") / total_weight) ** 2).alias("modularity"), F.expr(into).alias("into")
+    )
 
 
-def _merges(favourites: DataFrame) -> DataFrame:
-    """Mutual favourites merge, and a community that is nobody's favourite joins its own favourite."""
-    back = favourites.toDF("favourite", "second")
-    steps = skew_join(favourites, back, "favourite")
-    steps = skew_join(steps, favourites.toDF("second", "third"), "second")
-    wanted = favourites.selectExpr("favourite AS node", "true AS is_wanted").distinct()
-    movers = steps.join(wanted, "node", "left").where("second = node OR is_wanted IS NULL")
-    return movers.selectExpr("node", "if(third = favourite, least(favourite, second), favourite) AS new")
+def _merge_and_resettle(edges: DataFrame, members: DataFrame, communities: DataFrame, total_weight: float) -> DataFrame:
+    """After the merges, move every node to the community, its own or a neighbour's, where it fits best."""
+    merged = relabel(members, "community", communities.select("community", "into"))
+    volumes = communities.groupBy("into").sum("volume").toDF("option", "volume")
+    nearby = relabel(edges, "other", merged.select("node", "community"))
+    ties = nearby.union(merged.selectExpr("node", "community", "0")).groupBy("node", "other").sum("weight")
+    options = skew_join(skew_join(ties.toDF("node", "option", "weight"), volumes, "option"), merged, "node")
+    gain = f"weight - degree * (volume - if(option = community, degree, 0)) / {total_weight!r}D"
+    choice = F.expr(f"max_by(option, struct({gain}, option = community, xxhash64(option))) AS community")
+    return options.groupBy("node", "degree").agg(choice)
 
 
-def find_communities(shared: DataFrame) -> DataFrame:
+def find_communities(shared: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each ``node`` of staged ``shared_groups``, and the ``smallest`` node of its community.
 
-    Communities merge only along edges, so each is connected. Merging goes on until no merge would
-    raise the modularity. Weights are exact and ties go by hash, so the result is repeatable.
+    It stops after two steps in a row that raise the modularity by less than ``min_gain``, and keeps
+    the best grouping seen. Communities spread only along edges, so none spans two components.
+    Weights are exact and ties go by hash, so the result does not depend on the partitioning.
     """
     with scratch.temporary_stage(shared.sparkSession) as stage:
-        edges = stage(_summed(_weighted_edges(shared)))
+        edges = stage(_weighted_edges(shared))
         total_weight = edges.agg(F.sum("weight")).first()[0] or 1.0
-        levels = [edges.selectExpr("node", "node AS new").distinct()]
-        while not (favourites := stage(_favourites(edges, total_weight))).isEmpty():
-            moves = stage(relabel(edges.selectExpr("node", "node AS new").distinct(), "new", _merges(favourites)))
-            levels.append(moves)
-            edges = stage(_summed(relabel(relabel(edges, "node", moves), "other", moves)))
-        return follow_moves(levels)
+        best = members = stage(edges.groupBy("node").agg(F.expr("sum(weight) AS degree"), F.expr("node AS community")))
+        best_modularity, idle_steps = -1.0, 0
+        while True:
+            communities = stage(_communities(edges, members, total_weight))
+            modularity = round(communities.agg(F.sum("modularity")).first()[0] or 0.0, 9)
+            idle_steps = idle_steps + 1 if modularity < best_modularity + min_gain else 0
+            if modularity > best_modularity:
+                best, best_modularity = members, modularity
+            if idle_steps == 2:
+                return named_after_smallest(best.select("node", "community"))
+            members = stage(_merge_and_resettle(edges, members, communities, total_weight))

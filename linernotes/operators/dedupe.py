@@ -1,14 +1,15 @@
 """Keep one row per key.
 
-Both operators are aggregates, not windows. Every task reduces its own rows before the shuffle, so
-a key that holds most of the table costs one row per task. Each column is aggregated on its own,
-which lets Spark leave unused columns out of the shuffle.
+``first_per_key`` and ``latest_per_key`` are aggregates, not windows. Every task reduces its own rows
+before the shuffle, so a key that holds most of the table costs one row per task. Each column is
+aggregated on its own, which lets Spark leave unused columns out of the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` values per key. Rows that tie must be copies."""
     return _one_per_key(rows, keys, order, "max_by")
+
+
+def batch_thinner(keys: Sequence[str], order: Sequence[str] = ()) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function that keeps, of one Arrow batch, the row with the greatest ``order`` values per key.
+
+    It is the map side of a deduplication, for places where Spark has none: ahead of costly Python,
+    or of a stream's state. Rows in different batches still have to meet in a shuffle.
+    """
+    keys, order = list(keys), list(order)
+
+    def thin(batch: pa.RecordBatch) -> pa.RecordBatch:
+        numbered = pa.table(batch.select([*keys, *order])).append_column("_row", [pa.array(range(batch.num_rows))])
+        ordered = numbered.sort_by([(name, "ascending") for name in [*order, "_row"]])
+        kept = ordered.group_by(keys, use_threads=False).aggregate([("_row", "last")])["_row_last"]
+        return batch if len(kept) == batch.num_rows else batch.take(kept.combine_chunks())
+
+    return thin
+
+
+def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key of a stream once. Copies are thinned out first, so a flood of them does not hit one task."""
+    thin = batch_thinner(keys)
+    return stream.mapInArrow(lambda batches: map(thin, batches), stream.schema).dropDuplicates(list(keys))

@@ -65,7 +65,8 @@ def fit_two_way_effects(ratings: DataFrame, shrinkage: float, tolerance: float =
         raise ValueError("without a positive shrinkage the effects are not unique")
     spark = ratings.sparkSession
     with scratch.temporary_stage(spark) as stage:
-        cells = stage(ratings.groupBy("item", "rater").agg(F.count("*").alias("ratings"), F.sum("score").alias("points")))
+        pairs = ratings.groupBy("item", "rater")
+        cells = stage(pairs.agg(F.count("*").alias("ratings"), F.sum("score").alias("points")))
         mean = cells.selectExpr("coalesce(try_divide(sum(points), sum(ratings)), 0)").first()[0]
         cells = cells.withColumn("excess", F.col("points") - mean * F.col("ratings"))
         items = cells.groupBy("item").agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,10 +23,16 @@ from linernotes.schemas import REVIEW_PAGES
 cloudpickle.register_pickle_by_value(markup)
 
 
-def scan_html(pages: DataFrame, keep: Sequence[str], **readers: Reader) -> DataFrame:
+def scan_html(
+    pages: DataFrame,
+    keep: Sequence[str],
+    thin: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    **readers: Reader,
+) -> DataFrame:
     """The ``keep`` columns, and one column per reader applied to the page in ``html``.
 
     Each page is tokenised once however many readers there are. ``pages`` may be a stream.
+    ``thin`` takes rows out of each batch that the caller would only discard after paying for them.
     """
     keep = list(keep)
     layout = fields(**readers)
@@ -36,7 +42,7 @@ def scan_html(pages: DataFrame, keep: Sequence[str], **readers: Reader) -> DataF
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = page_reader(layout)
-        for batch in batches:
+        for batch in map(thin, batches) if thin else batches:
             found = pa.array([read(html) for html in batch.column("html").to_pylist()], arrow_type)
             yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, *found.flatten()], names=names)
 
@@ -68,17 +74,19 @@ def flag_complete(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
 
 
 def extract_class_selectors(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Per fetch with content, ``selectors``: one ``tag.class`` per element and distinct class word."""
+    """Per distinct fetch with content, one ``selector`` (``tag.class``) for each element in it and class word.
+
+    Every such fetch also gets one null selector, so that the fetches themselves can be counted.
+    """
+    key = list(REVIEW_PAGES.key)
     elements = first(profile.selectors.content, each("*", fields(tag=TAG, classes=attribute("class"))))
-    per_element = F.transform(
-        F.filter("elements", lambda element: element.classes.isNotNull()),
-        lambda element: F.transform(
-            F.array_except(F.split(element.classes, WHITE_SPACE), F.array(F.lit(""))),
-            lambda word: F.concat_ws(".", element.tag, word),
-        ),
+    scanned = scan_html(fetches, key, elements=elements).where("elements IS NOT NULL").dropDuplicates(key)
+    class_words = F.array_except(F.split("classes", WHITE_SPACE), F.array(F.lit("")))
+    return (
+        scanned.selectExpr(*key, "inline(array_append(elements, struct(string(NULL) AS tag, 'any' AS classes)))")
+        .select(*key, "tag", F.explode(class_words).alias("word"))
+        .selectExpr(*key, "tag || '.' || word AS selector")
     )
-    scanned = scan_html(fetches, REVIEW_PAGES.key, elements=elements).where("elements IS NOT NULL")
-    return scanned.select(*REVIEW_PAGES.key, F.flatten(per_element).alias("selectors"))
 
 
 @dataclass(frozen=True)

@@ -37,27 +37,35 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
     """The exact number of distinct ``neighbours`` of each node in staged ``shared_groups``.
 
     Neighbours in large groups are counted, not listed. Nodes that are in the same large groups form
-    a cohort, and a node reaches every cohort that shares a group with its own. Small groups then
-    add the neighbours who lie outside those cohorts.
+    a cohort. A cohort takes its largest group by its size alone, and adds the cohorts outside that
+    group which it meets in its other ones. Small groups then add whoever has not been counted yet.
     """
     edges = small_group_edges(shared)
     large = shared.where(F.col("size") > SMALL_GROUP)
     if large.isEmpty():
         return edges.groupBy("node").agg(F.count("*").alias("neighbours"))
 
-    digest = F.expr("struct(bit_xor(xxhash64(1, group)) AS high, bit_xor(xxhash64(2, group)) AS low) AS cohort")
-    cohort_of = scratch.stage(large.groupBy("node").agg(digest))
-    cohorts = cohort_of.groupBy("cohort").agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
-    seats = skew_join(large.select("node", "group"), cohorts, "node")
-    others = seats.selectExpr("group", "cohort AS other_cohort", "nodes")
-    reached = scratch.stage(skew_join(seats.select("group", "cohort"), others, "group").drop("group").distinct())
+    def outside_largest(pairs: DataFrame) -> DataFrame:
+        anchored = pairs.withColumn("group", F.col("cohort.largest.group"))
+        return skew_join(anchored, large.selectExpr("group", "node AS other"), ["group", "other"], "left_anti")
+
+    digests = "bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group))"
+    cohort = F.expr(f"struct(max(struct(size, group)) AS largest, {digests}) AS cohort")
+    cohort_of = scratch.stage(large.groupBy("node").agg(cohort))
+    delegates = cohort_of.groupBy("cohort").agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
+    seats = skew_join(large.select("node", "group"), delegates, "node")
+    visits = seats.where("group != cohort.largest.group").select("group", "cohort")
+    hosts = seats.selectExpr("group", "cohort AS other_cohort", "node AS other", "nodes")
+    met = scratch.stage(outside_largest(skew_join(visits, hosts, "group").drop("group").distinct()))
 
-    reach = reached.groupBy("cohort").agg(F.expr("sum(nodes) - 1 AS found"))
-    in_large = skew_join(cohort_of, reach, "cohort").select("node", "found")
     edges = skew_join(edges, cohort_of, "node", "left")
     edges = skew_join(edges, cohort_of.toDF("other", "other_cohort"), "other", "left")
-    elsewhere = skew_join(edges, reached, ["cohort", "other_cohort"], "left_anti").selectExpr("node", "1L AS found")
-    return in_large.union(elsewhere).groupBy("node").agg(F.sum("found").alias("neighbours"))
+    counts = [
+        cohort_of.selectExpr("node", "cohort.largest.size - 1 AS found"),
+        skew_join(cohort_of, met.groupBy("cohort").sum("nodes"), "cohort").drop("cohort"),
+        skew_join(outside_largest(edges), met, ["cohort", "other_cohort"], "left_anti").selectExpr("node", "1"),
+    ]
+    return stack(counts).groupBy("node").agg(F.sum("found").alias("neighbours"))
 
 
 def relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -66,12 +74,11 @@ def relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return moved.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
-def follow_moves(levels: list[DataFrame]) -> DataFrame:
-    """Chain tables of (old, new) into each first-level ``node`` and the smallest one that ends where it does."""
-    ends = reduce(lambda later, level: relabel(level.toDF("node", "end"), "end", later), reversed(levels))
-    ends = scratch.stage(ends.toDF("node", "end"))
-    smallest = ends.groupBy("end").agg(F.min("node").alias("smallest"))
-    return skew_join(ends, smallest, "end").select("node", "smallest")
+def named_after_smallest(parts: DataFrame) -> DataFrame:
+    """Turn rows of (node, any label) into ``node`` and the ``smallest`` node with the same label."""
+    parts = scratch.stage(parts.toDF("node", "label"))
+    smallest = parts.groupBy("label").agg(F.min("node").alias("smallest"))
+    return skew_join(parts, smallest, "label").select("node", "smallest")
 
 
 def connected_components(shared: DataFrame) -> DataFrame:
@@ -91,7 +98,7 @@ def connected_components(shared: DataFrame) -> DataFrame:
             levels.append(stage(choices.groupBy("node").agg(lowest)))
             renamed = relabel(relabel(edges, "node", levels[-1]), "other", levels[-1])
             edges = stage(renamed.where("node != other").distinct())
-        return follow_moves(levels)
+        return named_after_smallest(reduce(lambda later, level: relabel(level, "new", later), reversed(levels)))
 
 
 def hops_from(shared: DataFrame, sources: DataFrame) -> DataFrame:
@@ -100,11 +107,12 @@ def hops_from(shared: DataFrame, sources: DataFrame) -> DataFrame:
     with scratch.temporary_stage(shared.sparkSession) as stage:
         levels = [stage(sources.selectExpr("node", "0 AS hops", "if(false, node, NULL) AS via"))]
         while not levels[-1].isEmpty():
-            entered = skew_join(members, levels[-1].select("node"), "node").groupBy("group").agg(F.min("node").alias("via"))
+            frontier = skew_join(members, levels[-1].select("node"), "node")
+            entered = frontier.groupBy("group").agg(F.min("node").alias("via"))
             reached = skew_join(members, entered, "group").groupBy("node").agg(F.min("via").alias("via"))
             # Neighbours are at most one hop apart, so only the last two levels can be reached again.
-            known = stack(levels[-2:]).select("node")
-            levels.append(stage(reached.join(known, "node", "left_anti").selectExpr("node", f"{len(levels)} AS hops", "via")))
+            new = reached.join(stack(levels[-2:]).select("node"), "node", "left_anti")
+            levels.append(stage(new.selectExpr("node", f"{len(levels)} AS hops", "via")))
         return scratch.stage(stack(levels))
 
 

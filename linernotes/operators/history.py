@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.operators.extract import extract_class_selectors
 from linernotes.operators.partitioning import skew_join
-from linernotes.operators.records import parse_pages
+from linernotes.operators.records import parse_pages, select_sound
 from linernotes.operators.sequences import look_back, previous, total
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES, Table
@@ -38,17 +38,15 @@ def revision_history(
     Content means titles, scores, genres and body. Only its SHA-256 digest is shuffled.
     """
     sightings = stage(
-        parse_pages(fetches, profile)
-        .where("is_sound")
-        .selectExpr(
+        select_sound(
+            parse_pages(fetches, profile),
             "url",
             "review_scrape_ts_utc AS seen",
             "unhex(sha2(to_json(struct(tombstones.title, tombstones.score, genres, body)), 256)) AS content",
             "get(tombstones, 0).score AS first_score",
             "array_size(tombstones) AS tombstone_count",
             "length(body) AS body_chars",
-        )
-        .distinct()
+        ).distinct()
     )
     # A row without time or content ends each url, so that its last version is closed like the others.
     closed = sightings.unionByName(sightings.select("url").distinct(), allowMissingColumns=True)
@@ -71,9 +69,8 @@ def revision_history(
 
 def observed_scores(pages: DataFrame) -> DataFrame:
     """One row per sound parsed fetch and release on it, with the score shown at that time."""
-    return pages.where("is_sound").selectExpr(
-        *REVIEW_PAGES.key, "posexplode(tombstones.score) AS (picker_index, score)"
-    )
+    scores = select_sound(pages, *REVIEW_PAGES.key, "tombstones.score AS scores")
+    return scores.selectExpr(*REVIEW_PAGES.key, "posexplode(scores) AS (picker_index, score)")
 
 
 def score_changes(observations: DataFrame, stage: scratch.Stage = scratch.stage) -> DataFrame:
@@ -92,11 +89,9 @@ def score_changes(observations: DataFrame, stage: scratch.Stage = scratch.stage)
 
 def markup_drift(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Per fetch month, how often each ``tag.class`` occurs in the content, and in what share of fetches."""
-    per_fetch = extract_class_selectors(fetches, profile).dropDuplicates(list(REVIEW_PAGES.key))
-    # A null selector on every fetch makes the month's total come out of the same aggregate.
-    uses = per_fetch.selectExpr(*REVIEW_PAGES.key, "explode(array_append(selectors, NULL)) AS selector")
     monthly = scratch.stage(
-        uses.groupBy(*REVIEW_PAGES.key, "selector")
+        extract_class_selectors(fetches, profile)
+        .groupBy(*REVIEW_PAGES.key, "selector")
         .count()
         .groupBy(F.trunc("review_scrape_ts_utc", "month").alias("fetch_month"), "selector")
         .agg(F.sum("count").alias("element_count"), F.count("*").alias("fetch_count"))

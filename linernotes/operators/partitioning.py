@@ -22,21 +22,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
-def _with_fresh_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, with keys that Spark no longer knows them to be partitioned by."""
-    return rows.withColumns({key: F.expr(f"if(`{key}` IS NULL, NULL, `{key}`)") for key in keys})
-
-
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which one key may hold much of ``left`` (of either side, if it is inner).
+    """An inner or left equi-join in which one key may hold much of ``left``, or of either side if inner.
 
     Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
     a shuffle and the next step does not rely on the join's partitioning. A side that was just
-    grouped by the key, the usual case for a lookup, silently rules that out. This join hides such
-    partitioning on all three ends. A side that Spark measures as small is still broadcast.
+    grouped by the key, the usual case for a lookup, silently rules that out. So this compares the
+    keys through an expression that Spark does not recognise as them. Spark still broadcasts a side
+    that it measures as small. The result has the columns of ``left``, then the others of ``right``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return _with_fresh_keys(_with_fresh_keys(left, keys).join(_with_fresh_keys(right, keys), keys, how), keys)
+    renamed = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
+    opaque = "greatest(`{0}`, `{0}`)".format
+    condition = " AND ".join(f"{opaque(key)} = {opaque(other)}" for key, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

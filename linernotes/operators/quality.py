@@ -73,7 +73,7 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The child rows whose non-null value is missing from the parent."""
     known = parent.select(F.col(parent_column).alias(column)).distinct()
-    return skew_join(child.dropna(subset=[column]), known, column, "left_anti").select(*child.columns)
+    return skew_join(child.dropna(subset=[column]), known, column, "left_anti")
 
 
 def failing_rows(relations: Tables, test: DataTest) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linernotes.errors import BadInputError
 from linernotes.functions.markup import Reader, has
 from linernotes.operators import fields, rules
-from linernotes.operators.dedupe import latest_per_key
+from linernotes.operators.dedupe import batch_thinner, latest_per_key
 from linernotes.operators.extract import scan_html
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES
@@ -32,6 +32,7 @@ RECORD_COLUMNS = (
     "genres",
     "tombstones",
 )
+_WORKING_COLUMNS = ("is_loaded", "has_content", "has_bare_link", "abstract", "page_body")
 
 
 @cache
@@ -61,40 +62,53 @@ def _record_steps(profile: SiteProfile) -> tuple[dict[str, Column], ...]:
 
 
 def parse_pages(
-    fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep: Sequence[str] = (), **readers: Reader
+    fetches: DataFrame,
+    profile: SiteProfile = DEFAULT_PROFILE,
+    keep: Sequence[str] = (),
+    *,
+    keep_rejects: bool = False,
+    latest_only: bool = False,
+    **readers: Reader,
 ) -> DataFrame:
-    """One row per fetch: its key, the record's fields, ``is_complete``, ``is_sound`` and ``broken_rules``.
+    """Per fetch, its key, the record's fields, ``is_complete``, ``is_sound`` and ``broken_rules``.
 
     The fields of an unsound page hold whatever could be read, and ``raw`` the strings behind them.
     ``keep`` names further input columns to carry along, and ``readers`` take more from each page in
-    the same pass. Works on streams.
+    the same pass. ``keep_rejects`` adds the ``html`` of unsound pages and their ``file_path``, if known.
+
+    ``latest_only`` leaves one row per url. Without it there is no shuffle, a repeated fetch may
+    remain repeated, and ``fetches`` may be a stream.
     """
-    selectors = profile.selectors
+    source = ["html", "file_path"] if keep_rejects else []
+    if keep_rejects and "file_path" not in fetches.columns:
+        fetches = fetches.withColumn("file_path", F.expr("string(NULL)"))
+    keys, order = (["url"], ["review_scrape_ts_utc"]) if latest_only else (REVIEW_PAGES.key, [])
     pages = scan_html(
         fetches,
-        [*REVIEW_PAGES.key, *keep],
-        raw=fields.review_layout(selectors),
-        is_loaded=has(selectors.fully_loaded),
+        [*REVIEW_PAGES.key, *keep, *source],
+        batch_thinner(keys, order),
+        raw=fields.review_layout(profile.selectors),
+        is_loaded=has(profile.selectors.fully_loaded),
         **readers,
     )
     for step in _record_steps(profile):
         pages = pages.withColumns(step)
-    return pages.drop("is_loaded", "has_content", "has_bare_link", "abstract", "page_body")
+    rejected_source = [f"if(is_sound, NULL, {name}) AS {name}" for name in source]
+    pages = pages.selectExpr(f"* EXCEPT ({', '.join([*_WORKING_COLUMNS, *source])})", *rejected_source)
+    return latest_per_key(pages, keys, order) if latest_only else pages
 
 
-def parse_keeping_rejects(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """``parse_pages``, with the ``html`` of each unsound page and its archive's ``file_path``, if known."""
-    if "file_path" not in fetches.columns:
-        fetches = fetches.withColumn("file_path", F.expr("string(NULL)"))
-    source = ["html", "file_path"]
-    pages = parse_pages(fetches, profile, source)
-    return pages.withColumns({name: F.expr(f"if(is_sound, NULL, {name})") for name in source})
+def latest_pages(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep_rejects: bool = False) -> DataFrame:
+    """``parse_pages`` of each url's latest fetch."""
+    return parse_pages(fetches, profile, keep_rejects=keep_rejects, latest_only=True)
 
 
-def latest_pages(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep_rejects: bool = False) -> DataFrame:
-    """``parse_pages`` of each url's latest fetch. ``keep_rejects`` keeps the source of unsound pages."""
-    pages = parse_keeping_rejects(fetches, profile) if keep_rejects else parse_pages(fetches, profile)
-    return latest_per_key(pages, ["url"], ["review_scrape_ts_utc"])
+def select_sound(pages: DataFrame, *expressions: str) -> DataFrame:
+    """SQL expressions over the sound pages that come straight from ``parse_pages``.
+
+    Spark would push a plain filter below the parsing, and then type every field once more per rule.
+    """
+    return pages.selectExpr(f"inline(if(is_sound, array(struct({', '.join(expressions)})), NULL))")
 
 
 def sound_records(pages: DataFrame) -> DataFrame:

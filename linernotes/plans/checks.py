@@ -33,7 +33,10 @@ class Verdict(NamedTuple):
 
 
 def _announce(subject: str, verdict: Verdict) -> Verdict:
-    log.log(logging.INFO if verdict.passed else logging.WARNING, "%s %s", subject, "passed" if verdict.passed else "failed")
+    if verdict.passed:
+        log.info("%s passed", subject)
+    else:
+        log.warning("%s FAILED", subject)
     return verdict
 
 

@@ -124,8 +124,8 @@ def _insert_into_copy(stored: DataFrame, batch: DataFrame, policy: str) -> DataF
 def insert_conflict_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert every sound fetch into a copy of ``reviews`` under each conflict policy, and compare."""
     stored = open_warehouse(spark, data_dir)["reviews"].distinct()
-    sound = records.sound_records(records.parse_pages(read_table(spark, data_dir, REVIEW_PAGES)))
+    pages = records.parse_pages(read_table(spark, data_dir, REVIEW_PAGES)).withColumnRenamed("url", "review_url")
     with temporary_stage(spark) as stage:
-        batch = stage(sound.select(*REVIEWS.columns, "review_scrape_ts_utc").distinct())
+        batch = stage(records.select_sound(pages, *REVIEWS.columns, "review_scrape_ts_utc").distinct())
         attempts = [partial(_insert_into_copy, stored, batch, policy) for policy in insert.POLICIES]
         return stack(run_together(spark, *attempts))

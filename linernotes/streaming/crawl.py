@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linernotes.concurrency import run_together
 from linernotes.functions.keys import archive_key
 from linernotes.functions.times import seconds_between
+from linernotes.operators.dedupe import drop_repeats
 from linernotes.operators.frontier import manifest_urls
 from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_pages
@@ -84,7 +85,7 @@ def start_frontier(manifests: DataFrame, reviews: DataFrame, out: str, *, every:
         run_together(draft.spark, lambda: draft.write_new(FETCH_QUEUE, wanted), lambda: upsert(draft, FRONTIER, wanted))
 
     updated = (
-        _listed_keys(manifests.dropDuplicates(list(PAGE_MANIFESTS.key)))
+        _listed_keys(drop_repeats(manifests, PAGE_MANIFESTS.key))
         .groupBy("archive_key")
         .agg(
             F.min("url").alias("url"),
@@ -139,10 +140,11 @@ def start_session_tracker(
     A slot is as long as the gap that ends a session, so no session starts inside one. Slots spread
     over all tasks, where a session window would send every fetch to one of two.
     """
+    both = listings.selectExpr("'listing' AS kind", "string(page) AS target", "page_scrape_ts_utc AS ts").union(
+        fetches.selectExpr("'review'", "url", "review_scrape_ts_utc")
+    )
     activity = (
-        listings.selectExpr("'listing' AS kind", "string(page) AS target", "page_scrape_ts_utc AS ts")
-        .union(fetches.selectExpr("'review'", "url", "review_scrape_ts_utc"))
-        .distinct()
+        drop_repeats(both, both.columns)
         .groupBy("kind", F.window("ts", f"{SESSION_GAP_MINUTES} minutes").start.alias("slot"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("fetches"))
     )

@@ -10,7 +10,7 @@ from linernotes.concurrency import run_together
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.history import observed_scores, score_changes
 from linernotes.operators.partitioning import skew_join
-from linernotes.operators.records import parse_keeping_rejects, parse_pages, sound_records
+from linernotes.operators.records import parse_pages, sound_records
 from linernotes.operators.stacking import row_counts
 from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE, upsert_writes
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
@@ -56,7 +56,7 @@ def start_parsing(
             lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )
 
-    parsed = parse_keeping_rejects(fetches, profile).select(*LOADED_COLUMNS)
+    parsed = parse_pages(fetches, profile, keep_rejects=True).select(*LOADED_COLUMNS)
     return publish_batches(parsed.dropDuplicates(_FETCH), out, write, every=every)
 
 
@@ -88,7 +88,7 @@ def start_warehouse_upsert(
     """
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        pages = stage(parse_keeping_rejects(batch, profile).select(*LOADED_COLUMNS))
+        pages = stage(parse_pages(batch, profile, keep_rejects=True).select(*LOADED_COLUMNS))
         loaded = current_by_key(stored, LOADED_FETCHES).withColumnRenamed("review_scrape_ts_utc", "loaded_ts")
         newer = stage(
             latest_per_key(sound_records(pages), ["review_url"], ["review_scrape_ts_utc"])

@@ -80,8 +80,8 @@ class PlainCrawl:
         self.listings = []
         for page, ts, html in sorted(set(read_rows(folder, schemas.LISTING_PAGES)), key=lambda row: row[1]):
             root = Document(html).root
-            is_last = bool(root.first("div", "end-infinite"))
-            self.listings.append(Listing(ts, page, "#site-content" in (html or ""), is_last, root.links("review__link")))
+            is_loaded, is_last = "#site-content" in (html or ""), bool(root.first("div", "end-infinite"))
+            self.listings.append(Listing(ts, page, is_loaded, is_last, root.links("review__link")))
         self.usable = {fetch.page: fetch for fetch in self.listings if fetch.is_loaded and fetch.urls}
         last = min((page for page, fetch in self.usable.items() if page >= 1 and fetch.is_last), default=float("inf"))
         self.taken = {page: fetch for page, fetch in self.usable.items() if 1 <= page <= last}

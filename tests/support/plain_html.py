@@ -7,6 +7,8 @@ from html.parser import HTMLParser
 
 VOID = {"br", "hr", "img", "meta"}
 ENDS_PARAGRAPH = {"article", "aside", "blockquote", "div", "footer", "h1", "h2", "hr", "li", "nav", "p", "ul"}
+ARTIST_LINK = re.compile("/artists/(.*/)?")
+SUNDAY_PREAMBLE = "Each Sunday, the magazine takes an in-depth look"
 SET_BODIES = {("Mute Parade", "Vorlish"): "(video)", ("Fog Supper", "Quenbix"): "(picture)"}
 
 Release = namedtuple("Release", "title years score labels best_new_music best_new_reissue")
@@ -140,13 +142,14 @@ def read_review(content):
     broken = set()
     items = (found := content.first("ul", "artist-list")) and found.each("li") or []
     artists = distinct((li.text, (a := li.first("a")) and a.attributes.get("href", "")) for li in items)
-    if not artists or not all(name and (link is None or re.fullmatch("/artists/(.*/)?", link)) for name, link in artists):
+    if not artists or not all(name and (link is None or ARTIST_LINK.fullmatch(link)) for name, link in artists):
         broken.add("artists")
     elif len({artist_id(*artist) for artist in artists}) < len(artists):
         broken.add("artist_key")
 
     if content.first("div", "multi-tombstone-widget"):
-        boxes = (found := content.first("ul", "review-tombstones")) and found.each("div", "single-album-tombstone") or []
+        picker = content.first("ul", "review-tombstones")
+        boxes = picker.each("div", "single-album-tombstone") if picker else []
     else:
         boxes = content.each("div", "single-album-tombstone")[:1]
     releases = [_release(box, broken) for box in boxes]
@@ -162,7 +165,7 @@ def read_review(content):
         return None, broken
 
     years = releases[0].years or []
-    is_sunday = pub_date.isoweekday() == 7 and abstract.text.startswith("Each Sunday, the magazine takes an in-depth look")
+    is_sunday = pub_date.isoweekday() == 7 and abstract.text.startswith(SUNDAY_PREAMBLE)
     reasons = {
         "sunday": is_sunday,
         "multi_album": len(releases) > 1,

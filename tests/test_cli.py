@@ -25,7 +25,8 @@ def test_from_listings_to_sql(spark, run, tmp_path):
     listings = write_rows(tmp_path / "listings.parquet", LISTING_PAGES, [(1, NOON, listing_page(["/a/", "/b/"]))])
     fetches = write_rows(tmp_path / "fetches.parquet", REVIEW_PAGES, [("/a/", NOON, review_page())])
     checks = write_rows(tmp_path / "checks.parquet", SPOT_CHECKS, [("/a/", 2, ["It's very"])])
-    manifests, archive, warehouse, site = (tmp_path / name for name in ("manifests", "archive", "warehouse", "site.json"))
+    manifests, archive, warehouse = (tmp_path / name for name in ("manifests", "archive", "warehouse"))
+    site = tmp_path / "site.json"
     site.write_text('{"base_url": "https://other.example"}')
 
     run("collect", "--listings", listings, "--out", manifests)

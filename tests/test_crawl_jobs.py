@@ -63,7 +63,8 @@ def archive(spark, tmp_path):
     manifests = frame(spark, PAGE_MANIFESTS, [(MONDAY, 1, ["/a/", "/a", "/b/", "/c/"])])
 
     def run(*fetches, html=whole_page(review_page()), **options):
-        archive_reviews(manifests, frame(spark, REVIEW_PAGES, [(*fetch, html) for fetch in fetches]), tmp_path, **options)
+        pages = frame(spark, REVIEW_PAGES, [(*fetch, html) for fetch in fetches])
+        archive_reviews(manifests, pages, tmp_path, **options)
         return sorted(tuples(read_archives(spark, tmp_path).select("url", "review_scrape_ts_utc", "run")))
 
     return run

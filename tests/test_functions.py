@@ -11,7 +11,8 @@ from linernotes.profile import SiteProfile
 
 
 def check(spark, function, cases, kind="string"):
-    values = spark.range(1, numPartitions=1).select(F.explode(F.lit([value for value, _ in cases]).cast(f"array<{kind}>")))
+    inputs = F.lit([value for value, _ in cases]).cast(f"array<{kind}>")
+    values = spark.range(1, numPartitions=1).select(F.explode(inputs))
     assert [row[0] for row in values.select(function(F.col("col"))).collect()] == [result for _, result in cases]
 
 
@@ -29,7 +30,12 @@ def test_paragraph_count(spark):
 
 
 def test_words_are_split_before_they_are_lower_cased(spark):
-    cases = [("It's  2 É-é_x²", ["it", "s", "2", "é", "é", "x"]), ("İz ΟΔΟΣ.Α", ["i̇z", "οδος", "α"]), ("…", []), (None, None)]
+    cases = [
+        ("It's  2 É-é_x² 𝒳٢", ["it", "s", "2", "é", "é", "x", "𝒳٢"]),
+        ("İz ΟΔΟΣ.Α", ["i̇z", "οδος", "α"]),
+        ("…", []),
+        (None, None),
+    ]
     check(spark, text.words, cases)
     check(spark, text.word_count, [(value, None if words is None else len(words)) for value, words in cases])
 
@@ -47,13 +53,15 @@ def test_comma_list(spark):
 def test_artist_id(spark):
     name = F.lit("Various ARTISTS")
     links = ["/artists/123-abc/", "/artists/star-trail//", "/artists/tst/", None]
-    check(spark, lambda url: keys.artist_id(name, url), list(zip(links, ["123-abc", "-trail", "", "various-various-artists"])))
+    ids = ["123-abc", "-trail", "", "various-various-artists"]
+    check(spark, lambda url: keys.artist_id(name, url), list(zip(links, ids)))
     by_prefix = SiteProfile(artist_id_style="prefix")
     check(spark, lambda url: keys.artist_id(name, url, by_prefix), list(zip(links, ["123-abc", "star-trail", "tst"])))
 
 
 def test_tombstone_ids_lead_back_to_their_review(spark):
-    check(spark, lambda url: keys.tombstone_owner(keys.tombstone_id(url, F.lit(12))), [(u, u) for u in ("/a-1", "", "\n")])
+    unchanged = [(url, url) for url in ("/a-1", "", "\n")]
+    check(spark, lambda url: keys.tombstone_owner(keys.tombstone_id(url, F.lit(12))), unchanged)
     check(spark, keys.tombstone_owner, [("/a/-x", None), ("/a/-1\n", None)])
 
 

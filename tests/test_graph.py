@@ -26,7 +26,8 @@ def test_a_long_chain_is_one_component(spark):
 def test_neighbours_in_overlapping_large_and_small_groups_count_once(spark):
     choose = random.Random(3)
     sizes = [250, 200, graph.SMALL_GROUP + 1, graph.SMALL_GROUP, *[3] * 100]
-    memberships = [(str(node), str(group)) for group, size in enumerate(sizes) for node in choose.sample(range(500), size)]
+    groups = [choose.sample(range(500), size) for size in sizes]
+    memberships = [(str(node), str(group)) for group, nodes in enumerate(groups) for node in nodes]
     expected = [(node, len(others)) for node, others in plain_graph.neighbours(memberships).items()]
     assert_same_rows(graph.neighbour_counts(shared(spark, memberships)), expected)
 
@@ -52,7 +53,8 @@ def test_similar_sets_finds_exactly_the_qualifying_pairs(spark, monkeypatch, thr
     choose = random.Random(5)
     sets = {f"s{n:03d}": {*choose.sample(range(1, 25), choose.randint(1, 9)), *[0] * (n % 2)} for n in range(150)}
     sets |= {"copy": sets["s001"], "nearly": {*sets["s001"], 99}}
-    members = spark.createDataFrame([(name, member) for name in sets for member in sets[name]] * 2, "name string, member int")
+    rows = [(name, member) for name in sets for member in sets[name]]
+    members = spark.createDataFrame(rows * 2, "name string, member int")
     expected = [
         (a, b, len(sets[a] & sets[b]), similarity)
         for a, b in combinations(sorted(name for name in sets if len(sets[name]) >= 3), 2)

@@ -75,7 +75,9 @@ def test_searches_stay_within_their_element():
     assert read(reader, "<div id=C>") is None
 
 
-@pytest.mark.parametrize("content", ["<DIV id=c><div>&amp;</div><!-- </div> --></Div >", "<div id=c><div></div></body>x"])
+@pytest.mark.parametrize(
+    "content", ["<DIV id=c><div>&amp;</div><!-- </div> --></Div >", "<div id=c><div></div></body>x"]
+)
 def test_source_is_unchanged_and_cutting_twice_changes_nothing(content):
     cut = page_reader(first("div#c", SOURCE))
     assert cut(f"<body><div></div>{content}") == content == cut(content)

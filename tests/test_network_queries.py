@@ -3,52 +3,46 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from linernotes.queries import reports
+from linernotes.schemas import ARTIST_REVIEW_MAP, ARTISTS
 from tests.support import plain_graph
 from tests.support.plain_crawl import grouped
-from tests.support.rows import assert_same_rows, tuples
+from tests.support.rows import assert_same_rows, read_rows, tuples
 
 
-@pytest.fixture(scope="module")
-def names(duck):
-    return dict(duck.execute("SELECT artist_id, name FROM artists WHERE artist_url IS NOT NULL").fetchall())
+def network_in(folder):
+    """The names of the linked artists by id, and the neighbours of those who have any."""
+    names = {artist: name for artist, name, link in read_rows(folder, ARTISTS) if link is not None}
+    credits = [(artist, review) for review, artist in read_rows(folder, ARTIST_REVIEW_MAP) if artist in names]
+    return names, plain_graph.neighbours(credits)
 
 
-@pytest.fixture(scope="module")
-def network(duck, names):
-    credits = duck.execute("SELECT artist_id, review_url FROM artist_review_map").fetchall()
-    return dict(plain_graph.neighbours(credit for credit in credits if credit[0] in names))
-
-
-def test_collaboration_components(spark, data_dir, names, network):
+def test_collaboration_components(spark, data_dir):
+    names, network = network_in(data_dir)
     components = plain_graph.components(network, names)
     expected = [(node, len(network.get(node, ())), min(reached), len(reached)) for node, reached in components.items()]
     assert_same_rows(reports.collaboration_components(spark, data_dir), expected)
 
 
-def test_collaboration_distance(spark, given_dir, duck):
-    artists = f"SELECT artist_id FROM '{given_dir}/artists.parquet' WHERE artist_url IS NOT NULL"
-    credits = f"SELECT artist_id, review_url FROM '{given_dir}/artist_review_map.parquet' WHERE artist_id IN ({artists})"
-    network = plain_graph.neighbours(duck.execute(credits).fetchall())
+def test_collaboration_distance(spark, given_dir):
+    names, network = network_in(given_dir)
     hops = plain_graph.hops(network, max(sorted(network), key=lambda node: len(network[node])))
     expected = [
         (node, hops.get(node), min((n for n in network[node] if node in hops and hops[n] < hops[node]), default=None))
-        for (node,) in set(duck.execute(artists).fetchall())
+        for node in names
     ]
     assert_same_rows(reports.collaboration_distance(spark, given_dir), expected)
 
 
-def test_artist_influence_rank(spark, data_dir, names, network):
+def test_artist_influence_rank(spark, data_dir):
+    names, network = network_in(data_dir)
     expected = [(node, names[node], rank) for node, rank in plain_graph.page_rank(network, names).items()]
     assert_same_rows(reports.artist_influence_rank(spark, data_dir), expected)
 
 
-def test_artist_scenes(spark, given_dir, duck):
-    artists = f"SELECT artist_id FROM '{given_dir}/artists.parquet' WHERE artist_url IS NOT NULL"
-    credits = f"SELECT artist_id, review_url FROM '{given_dir}/artist_review_map.parquet' WHERE artist_id IN ({artists})"
-    network = plain_graph.neighbours(duck.execute(credits).fetchall())
+def test_artist_scenes(spark, given_dir):
+    _, network = network_in(given_dir)
     components = plain_graph.components(network, network)
 
     rows = tuples(reports.artist_scenes(spark, given_dir))
@@ -57,7 +51,7 @@ def test_artist_scenes(spark, given_dir, duck):
     for (scene_id, size), members in grouped(rows, lambda row: row[1:]).items():
         assert (scene_id, size) == (min(members)[0], len(members))
         assert {member[0] for member in members} <= components[scene_id]
-    assert plain_graph.modularity(network, {artist: scene for artist, scene, _ in rows}) >= 0.6
+    assert plain_graph.modularity(network, {artist: scene for artist, scene, _ in rows}) >= 0.7
 
 
 def test_author_adjusted_artist_scores(spark, data_dir, duck):

@@ -81,7 +81,7 @@ def test_markup_drift(spark, data_dir, crawl):
     used = [fetch for fetch in crawl.fetches if fetch.page.content]
     expected = []
     for month, fetches in grouped(used, lambda fetch: fetch.ts.date().replace(day=1)).items():
-        found = [[f"{n.tag}.{word}" for n in fetch.page.content.descendants() for word in n.classes] for fetch in fetches]
+        found = [[f"{n.tag}.{word}" for n in f.page.content.descendants() for word in n.classes] for f in fetches]
         pages = Counter(selector for selectors in found for selector in set(selectors))
         elements = Counter(selector for selectors in found for selector in selectors)
         expected += [(month, name, elements[name], count, count / len(fetches)) for name, count in pages.items()]

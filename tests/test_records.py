@@ -124,7 +124,11 @@ def test_unreadable_values_are_grouped_by_form(spark):
     }
     assert_same_rows(
         audits.unreadable_values(fetches(spark, pages)),
-        [("score", "9.9d", 2, "a", "7.0d"), ("release_years", "TBA", 1, "a", "TBA"), ("pub_date", "9999", 1, "a", "2015")],
+        [
+            ("score", "9.9d", 2, "a", "7.0d"),
+            ("release_years", "TBA", 1, "a", "TBA"),
+            ("pub_date", "9999", 1, "a", "2015"),
+        ],
     )
 
 

@@ -83,7 +83,8 @@ def test_manifests_may_be_indented_or_one_per_line_and_can_be_appended_to(spark,
     (tmp_path / "1.json").write_text("\n" + manifest(1, tricky, indent=4) + "\n")
     (tmp_path / "2.json").write_text(f"{manifest(2, [])}\r\n{manifest(3, None)}\n\n  {manifest(4, ['/old/'])}")
     (tmp_path / "notes.txt").write_text("not a manifest")
-    write_manifests(frame(spark, PAGE_MANIFESTS, [(MOMENT, 4, tricky), (datetime.min, 2, ["/x/"])]), tmp_path, append=True)
+    offers = [(MOMENT, 4, tricky), (datetime.min, 2, ["/x/"])]
+    write_manifests(frame(spark, PAGE_MANIFESTS, offers), tmp_path, append=True)
 
     assert_same_rows(
         read_manifests(spark, tmp_path), [(MOMENT, 1, tricky), (MOMENT, 2, []), (MOMENT, 3, None), (MOMENT, 4, tricky)]
@@ -128,5 +129,6 @@ def test_a_damaged_archive_names_its_file(spark, damaged, tmp_path):
 
 def test_salvage_accounts_for_every_line(spark, damaged, tmp_path):
     salvaged = salvage_archive(spark, damaged, tmp_path / "out")
-    assert_same_rows(salvage_report(salvaged), [("ok", "/a/", datetime(2024, 1, 1), 1), ("damaged", None, None, None)] * 2)
+    saved, lost = ("ok", "/a/", datetime(2024, 1, 1), 1), ("damaged", None, None, None)
+    assert_same_rows(salvage_report(salvaged), [saved, saved, lost, lost])
     assert all(row.file_path.endswith("bad.json.gz") for row in salvaged.read(DAMAGED_LINES).collect())

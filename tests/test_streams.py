@@ -68,7 +68,9 @@ def upserted_releases(crawl):
 def score_changes(crawl):
     seen = [(f.url, index, f.ts, box.score) for f in crawl.sound for index, box in enumerate(f.record.releases)]
     for release, observations in grouped(seen, lambda row: row[:2]).items():
-        yield from ((*release, new[2], old[2], old[3], new[3]) for old, new in pairwise(observations) if old[3] != new[3])
+        for (_, _, old_ts, old), (_, _, new_ts, new) in pairwise(observations):
+            if old != new:
+                yield *release, new_ts, old_ts, old, new
 
 
 def hourly_health(crawl):
