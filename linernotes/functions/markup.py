@@ -20,8 +20,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, StringType, StructField, StructType
 
-# Element kinds of the HTML standard.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Element kinds of the HTML standard. A script or style is a single token here, so it has no end tag either.
+_VOID = frozenset("area base br col embed hr img input link meta param script source style track wbr".split())
 _BLOCK = frozenset(
     "address article aside blockquote dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul".split()
@@ -30,17 +30,18 @@ _LISTS = frozenset("menu ol ul".split())
 _OPTIONAL_END = frozenset("body dd dt head html li p td th tr".split())
 _CONTAINERS = _BLOCK - _OPTIONAL_END
 
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _TOKEN = re.compile(
-    r"""(<(?:
+    rf"""(<(?:
         !--(?:-?>|.*?(?:-->|\Z))
       | (?i:script)(?=[\s/>]).*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
       | (?i:style)(?=[\s/>]).*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-      | /?[A-Za-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+>?
+      | /?[A-Za-z]{_TAG_REST}>?
       | [!?/][^>]*+>?
     ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)", re.ASCII)
+_TAG = re.compile(rf"<(/?)([A-Za-z][^\s/>]*+){_TAG_REST}>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/<>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[A-Za-z0-9]++(?:;|(?!=)))", re.ASCII)
 _TAG_CACHE_SIZE = 20_000
@@ -64,15 +65,14 @@ class _Tags(dict):
     def __init__(self, wanted: frozenset[str]):
         self.wanted = wanted
 
-    def __missing__(self, token: str) -> tuple[int, str | None, tuple[str, ...], dict[str, str]]:
-        tag = _TAG_NAME.match(token)
-        name = tag and intern(tag[2].lower())
-        if name in (None, "script", "style") or token[-1] != ">":
-            return _SKIP, name, (), {}
+    def __missing__(self, token: str) -> tuple[int, str, tuple[str, ...], dict[str, str]]:
+        if not (tag := _TAG.match(token)):
+            return _SKIP, "", (), {}
+        name = intern(tag[2].lower())
         if tag[1]:
             meaning = _SKIP if name in ("body", "html") else _END, name, (), {}
         else:
-            attributes = _attributes(token)
+            attributes = _attributes(tag[0])
             selectors = ["*", name, f"{name}#{attributes.get('id', '')}"]
             for word in unescape(attributes.get("class", "")).split():
                 selectors += f".{word}", f"{name}.{word}"

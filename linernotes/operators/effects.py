@@ -54,7 +54,7 @@ def _solve_raters(
     raise LinerNotesError(f"the rater effects did not settle in {MAX_STEPS} steps")
 
 
-def fit_two_way_effects(ratings: DataFrame, shrinkage: float, tolerance: float = 1e-7) -> DataFrame:
+def fit_two_way_effects(ratings: DataFrame, shrinkage: float, tolerance: float = 1e-8) -> DataFrame:
     """Fit ``score = mean + item effect + rater effect``, penalising squared effects by ``shrinkage``.
 
     ``ratings`` has ``item``, ``rater`` and ``score``. Returns per item its ``observations``,

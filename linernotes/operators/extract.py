@@ -43,7 +43,9 @@ def scan_html(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = page_reader(layout)
         for batch in map(thin, batches) if thin else batches:
-            found = pa.array([read(html) for html in batch.column("html").to_pylist()], arrow_type)
+            # Decoded here, so that one page of invalid UTF-8 cannot fail the job.
+            encoded = batch.column("html").cast(pa.large_binary()).to_pylist()
+            found = pa.array([read(html and html.decode(errors="replace")) for html in encoded], arrow_type)
             yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, *found.flatten()], names=names)
 
     needed = pages.select(*dict.fromkeys([*keep, "html"]))

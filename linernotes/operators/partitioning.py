@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+SMALLEST_SHARE_BYTES = 128 * 1024
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -19,7 +20,8 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else rows
+    shares = min(cores, size // SMALLEST_SHARE_BYTES)
+    return rows.repartition(shares) if shares > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +40,19 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
 
 
+def keys_also_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The distinct keys of a batch that a stored table has too.
+
+    The batch is the side that is looked up, so a large table is only scanned while the batch is small.
+    """
+    return skew_join(stored.select(*on), batch.select(*on), on, "left_semi").distinct()
+
+
+def without_keys_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An anti-join that does not shuffle all of ``stored`` for a small batch. It reads the batch twice."""
+    return batch.join(keys_also_in(batch, stored, on), list(on), "left_anti")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 

@@ -11,7 +11,7 @@ from linernotes.functions.keys import archive_key
 from linernotes.operators.dedupe import first_per_key, latest_per_key
 from linernotes.operators.extract import extract_content
 from linernotes.operators.frontier import manifest_urls
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import keys_also_in, skew_join
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES, Table
 from linernotes.sources import archive
@@ -78,7 +78,7 @@ def archive_reviews(
             winners = latest_per_key(offers, ["archive_key"], _RECENCY)
         else:
             winners = stage(_newer_than_archived(offers, archived))
-            draft.supersede(archive.DATASET, winners.select("archive_key"))
+            draft.supersede(archive.DATASET, keys_also_in(winners, archived, ["archive_key"]))
         pages = cut.where("is_complete").dropDuplicates(_FETCH).join(winners.select(*_FETCH), _FETCH)
         run_together(
             spark,

@@ -6,8 +6,6 @@ Appends and merges write only their own rows, so their cost follows the batch an
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from linernotes.concurrency import run_together
 from linernotes.errors import KeyConflictError
 from linernotes.functions.keys import owner_url
 from linernotes.operators.normalize import normalize
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import skew_join, without_keys_in
 from linernotes.operators.quality import key_columns
 from linernotes.operators.records import RECORD_COLUMNS, enforce_valid, latest_pages, sound_records
 from linernotes.operators.stacking import stack
@@ -23,7 +21,7 @@ from linernotes.plans.checks import publish_if_clean
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEW_PAGES, Table, Tables
 from linernotes.sources.scratch import Stage, temporary_stage
-from linernotes.sources.versions import Draft, Version
+from linernotes.sources.versions import Version
 from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes
 
 PAGE_QUARANTINE = Table(
@@ -73,11 +71,10 @@ def build_warehouse(
     return publish_if_clean(draft)
 
 
-def _rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Tables:
-    """The rows of the records, except for artists that are stored already."""
+def rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Tables:
+    """The rows of staged records, except for artists that are stored already."""
     tables = normalize(records, profile)
-    known = stored.read(ARTISTS).select("artist_id").distinct()
-    return {**tables, "artists": tables["artists"].join(known, "artist_id", "left_anti")}
+    return {**tables, "artists": without_keys_in(tables["artists"], stored.read(ARTISTS), ARTISTS.key)}
 
 
 def _conflicts(offered: Tables, stored: Tables) -> DataFrame:
@@ -111,12 +108,12 @@ def append_warehouse(
         if strict and (page := conflicts.first()):
             raise KeyConflictError(f"page {page.url} is already {', '.join(page.broken_rules)}")
 
-        accepted = stage(sound_records(pages.join(conflicts, "url", "left_anti")))
+        accepted = sound_records(pages.join(conflicts, "url", "left_anti"))
         refused = pages.drop("broken_rules").join(conflicts, "url")
         sizes = stack(rows.selectExpr(f"'{name}' AS table_name") for name, rows in offered.items())
         run_together(
             spark,
-            *table_writes(draft, _rows_to_add(accepted, stored, profile), replace=False),
+            *table_writes(draft, rows_to_add(accepted, stored, profile), replace=False),
             lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound").unionByName(refused)),
             lambda: draft.write(
                 OFFERED_KEYS, sizes.groupBy("table_name").agg(F.count("*").alias("offered_keys")), replace=True
@@ -125,14 +122,6 @@ def append_warehouse(
     return Warehouse(draft.publish())
 
 
-def upsert_writes(draft: Draft, stored: Version, records: DataFrame, profile: SiteProfile) -> list[Callable[[], None]]:
-    """The writes that put staged records in place of all stored rows of their urls. Artists stay."""
-    return [
-        *table_writes(draft, _rows_to_add(records, stored, profile), replace=False),
-        lambda: draft.supersede(REVIEW_SUBJECT, records.select("review_url")),
-    ]
-
-
 def merge_warehouse(
     fetches: DataFrame, folder: str, *, strict: bool = False, profile: SiteProfile = DEFAULT_PROFILE
 ) -> Warehouse:
@@ -144,7 +133,8 @@ def merge_warehouse(
         pages = _staged_pages(fetches, stage, strict, profile)
         run_together(
             spark,
-            *upsert_writes(draft, stored, sound_records(pages), profile),
+            *table_writes(draft, rows_to_add(sound_records(pages), stored, profile), replace=False),
+            lambda: draft.supersede(REVIEW_SUBJECT, sound_records(pages).select("review_url")),
             lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )
     return Warehouse(draft.publish())

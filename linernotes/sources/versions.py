@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.errors import ConcurrentWriteError
+from linernotes.operators.partitioning import without_keys_in
 from linernotes.schemas import Table
 from linernotes.sources.files import Location
 
@@ -128,7 +129,7 @@ class Draft(Version):
         key = list(table.key)
         rows = rows.dropDuplicates(key)
         if self.has(table) and not replace:
-            rows = rows.join(self.read(table).select(*key).distinct(), key, "left_anti")
+            rows = without_keys_in(rows, self.read(table), key)
         self.write(table, rows, replace)
 
     def supersede(self, subject: str, keys: DataFrame) -> None:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linernotes.errors import LinerNotesError
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.schemas import Table
 from linernotes.sources.files import Location
@@ -46,7 +47,10 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         stored = Version.latest(spark, out)
-        if batch_id <= stored.notes.get("batch", -1):
+        published = stored.notes.get("batch", -1)
+        if batch_id < published:
+            raise LinerNotesError(f"{out} is at batch {published}, but its checkpoint is at batch {batch_id}")
+        if batch_id == published:
             # The stream's state advances only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

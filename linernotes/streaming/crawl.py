@@ -11,7 +11,7 @@ from linernotes.functions.keys import archive_key
 from linernotes.functions.times import seconds_between
 from linernotes.operators.dedupe import drop_repeats
 from linernotes.operators.frontier import manifest_urls
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import skew_join, without_keys_in
 from linernotes.operators.records import parse_pages
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, Table
@@ -78,10 +78,10 @@ def start_frontier(manifests: DataFrame, reviews: DataFrame, out: str, *, every:
 
     The dataset ``frontier`` follows when, and in how many manifests, each queued review was listed.
     """
-    stored_keys = reviews.select(archive_key("review_url").alias("archive_key")).distinct()
+    stored_keys = reviews.select(archive_key("review_url").alias("archive_key"))
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        wanted = stage(batch.join(stored_keys, "archive_key", "left_anti"))
+        wanted = stage(without_keys_in(stage(batch), stored_keys, FRONTIER.key))
         run_together(draft.spark, lambda: draft.write_new(FETCH_QUEUE, wanted), lambda: upsert(draft, FRONTIER, wanted))
 
     updated = (

@@ -9,15 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 from linernotes.concurrency import run_together
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.history import observed_scores, score_changes
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import keys_also_in, skew_join
 from linernotes.operators.records import parse_pages, sound_records
 from linernotes.operators.stacking import row_counts
-from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE, upsert_writes
+from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE, rows_to_add
 from linernotes.profile import DEFAULT_PROFILE, SiteProfile
-from linernotes.schemas import PARSED_FETCHES, REVIEW_PAGES, Table
+from linernotes.schemas import PARSED_FETCHES, REVIEW_PAGES, REVIEWS, Table
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import RUN, Draft, Version
-from linernotes.sources.warehouse import Warehouse
+from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes
 from linernotes.streaming.batches import current_by_key, publish_batches, upsert
 
 LOADED_FETCHES = Table(
@@ -89,15 +89,14 @@ def start_warehouse_upsert(
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
         pages = stage(parse_pages(batch, profile, keep_rejects=True).select(*LOADED_COLUMNS))
-        loaded = current_by_key(stored, LOADED_FETCHES).withColumnRenamed("review_scrape_ts_utc", "loaded_ts")
-        newer = stage(
-            latest_per_key(sound_records(pages), ["review_url"], ["review_scrape_ts_utc"])
-            .join(loaded, "review_url", "left")
-            .where("loaded_ts IS NULL OR loaded_ts < review_scrape_ts_utc")
-        )
+        latest = latest_per_key(sound_records(pages), ["review_url"], ["review_scrape_ts_utc"])
+        loaded = stored.read(LOADED_FETCHES).withColumnRenamed("review_scrape_ts_utc", "loaded_ts")
+        overtaken = loaded.join(latest.select(*LOADED_FETCHES.columns), "review_url")
+        newer = stage(latest.join(overtaken.where("loaded_ts >= review_scrape_ts_utc"), "review_url", "left_anti"))
         run_together(
             draft.spark,
-            *upsert_writes(draft, stored, newer, profile),
+            *table_writes(draft, rows_to_add(newer, stored, profile), replace=False),
+            lambda: draft.supersede(REVIEW_SUBJECT, keys_also_in(newer, stored.read(REVIEWS), REVIEWS.key)),
             lambda: upsert(draft, LOADED_FETCHES, newer),
             lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )

@@ -40,6 +40,12 @@ def test_paragraph_texts(html, texts):
     assert read(each("p", TEXT), html) == texts
 
 
+def test_a_script_is_an_element_without_content():
+    html = '<script class="ad">write("<b class=x>")</script><i>'
+    found = read(each("*", fields(tag=TAG, classes=attribute("class"), text=TEXT)), html)
+    assert found == [("script", "ad", ""), ("i", None, "")]
+
+
 def test_an_item_ends_at_the_next_one_of_its_own_list():
     html = "<ul><li>a<ul><li>b<li><i>c</ul>d<li>e</ul>f"
     assert read(each("li", TEXT), html) == ["abcd", "b", "c", "e"]

@@ -1,5 +1,6 @@
 """The queries over fetched pages against the same work done row by row in plain Python."""
 
+import re
 from collections import Counter
 from itertools import groupby
 from statistics import mean
@@ -10,7 +11,7 @@ from linernotes.schemas import WEB_PAGES
 from tests.support import plain_graph
 from tests.support.plain_crawl import grouped, owner
 from tests.support.plain_html import Document, artist_id
-from tests.support.rows import assert_same_rows, read_rows
+from tests.support.rows import assert_same_rows, read_rows, tuples
 
 
 def credits_of(crawl):
@@ -28,6 +29,14 @@ def test_validate_reviews(spark, data_dir, crawl):
     assert_same_rows(queries.validate_reviews(spark, data_dir), expected)
 
 
+def test_unreadable_values(spark, data_dir, crawl):
+    rows = tuples(queries.unreadable_values(spark, data_dir))
+    assert {row[0] for row in rows} == {"pub_date", "score", "release_years"}
+    for field, form, pages, url, text in rows:
+        assert field in crawl.latest[url].broken and re.sub("[0-9]", "9", text) == form
+        assert 0 < pages <= sum(field in fetch.broken for fetch in crawl.latest.values())
+
+
 def test_classify_reviews(spark, data_dir, crawl):
     expected = [(url, record.is_sunday, record.is_standard, record.reason) for url, record in crawl.records.items()]
     assert len({row[-1] for row in expected}) == 7

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from linernotes.operators import audits, normalize, records
 from linernotes.operators.extract import ArticleLayout, extract_articles
@@ -92,6 +93,11 @@ def test_badges_are_null_until_midnight_of_the_first_award(spark):
     )
 
 
+def test_invalid_utf8_is_replaced(spark):
+    corrupt = fetches(spark, {"x": review_page()}).withColumn("html", F.expr("replace(html, 'end', string(X'FF'))"))
+    assert records.parse_reviews(corrupt).first().body.endswith("The \ufffd.")
+
+
 def test_a_profile_adapts_the_parser_to_another_site(spark):
     profile = SiteProfile.from_json(
         """{"sunday_preamble": "A short", "selectors": {"score": "span.rating"},

@@ -1,5 +1,6 @@
 """Reports and models on tables that are empty, tiny or degenerate."""
 
+import random
 from datetime import datetime
 
 import pytest
@@ -91,3 +92,18 @@ def test_copies_of_one_text_by_one_artist_still_find_related_reviews(spark):
 
     assert len(related) == 5 * (len(copies) + len(others))
     assert not any(url.startswith("copy") and other.startswith("copy") for url, _, other, _ in related)
+
+
+def test_planted_themes_are_found_with_their_years(spark):
+    choose = random.Random(2)
+    themes = {2001: "riff fuzz amp solo drums".split(), 2002: "synth club kick rave loop".split()}
+    reviews = [
+        (f"{year}-{n}", datetime(year, 1, 1), 5.0, " ".join(["the", "record", *choose.sample(words, 4)]))
+        for year, words in themes.items()
+        for n in range(30)
+    ]
+    found = tuples(semantics.review_topics(reviewed(spark, *reviews)["reviews"], topics=2, words_per_topic=5))
+    assert_same_rows(
+        [(sorted(words.split()), *rest) for _, words, *rest in found],
+        [(sorted(words), year, 30, 1.0) for year, words in themes.items()],
+    )
