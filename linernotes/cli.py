@@ -9,9 +9,11 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linernotes.analytics.texts import search_reviews
 from linernotes.errors import LinerNotesError
+from linernotes.functions.keys import archive_key
 from linernotes.operators.records import rule_violations
 from linernotes.operators.spot_checks import lookup_body
 from linernotes.operators.views import run_sql
@@ -43,7 +45,7 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "published warehouse, or folder of <table>.parquet"},
     "--checks": {"required": True, "help": "Parquet with url, paragraphs and snippets"},
     "--data": {"required": True, "help": "folder of <table>.parquet, or a published warehouse"},
-    "--out": {"required": True, "help": "folder to publish to"},
+    "--out": {"required": True, "help": "output folder"},
     "--start": {"type": int, "default": 1, "help": "first listing page (default: 1)"},
     "--end": {"type": int, "help": "last listing page (default: where the listing ends)"},
     "--append": {"action": "store_true", "help": "add to the output instead of replacing it"},
@@ -154,6 +156,17 @@ def _compact(spark: SparkSession, args: Arguments) -> Outcome:
     maintenance.compact_warehouse(spark, args.warehouse)
 
 
+def _page(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show the archived html of one review."""
+    return read_archives(spark, args.archive).where(archive_key("url") == archive_key(F.lit(args.url)))
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show what the jobs on an output have set aside."""
+    folders = Version.latest(spark, args.out, must_exist=True).folders("quarantine")
+    return spark.read.parquet(*folders) if folders else None
+
+
 def _retired(spark: SparkSession, args: Arguments) -> Outcome:
     """List the subfolders of an output that are no longer in use."""
     print(*Version.latest(spark, args.out, must_exist=True).retired_folders(), sep="\n")
@@ -181,20 +194,28 @@ def _query(spark: SparkSession, args: Arguments) -> Outcome:
     return named_queries()[args.name](spark, args.data)
 
 
-def _stream_of_fetches(start: Callable) -> Callable[[SparkSession, Arguments], Outcome]:
+def _stream_of_fetches(start: Callable, result: Callable) -> Callable[[SparkSession, Arguments], Outcome]:
     def command(spark: SparkSession, args: Arguments) -> Outcome:
         fetches = read_stream(spark, args.fetches, REVIEW_PAGES)
         start(fetches, args.out, every=args.every, profile=args.profile).awaitTermination()
+        return result(spark, args.out)
 
     command.__doc__ = start.__doc__
     return command
 
 
+_stream_parse = _stream_of_fetches(page_streams.start_parsing, page_streams.parsing_outcomes)
+_stream_warehouse = _stream_of_fetches(page_streams.start_warehouse_upsert, page_streams.upserted_releases)
+_stream_scores = _stream_of_fetches(page_streams.start_score_watch, page_streams.watched_score_changes)
+_stream_health = _stream_of_fetches(crawl_streams.start_health_monitor, crawl_streams.hourly_health)
+
+
 def _stream_frontier(spark: SparkSession, args: Arguments) -> Outcome:
     """Queue each newly listed review once."""
     manifests = read_stream(spark, args.manifest_table, PAGE_MANIFESTS)
     reviews = open_warehouse(spark, args.warehouse)["reviews"]
     crawl_streams.start_frontier(manifests, reviews, args.out, every=args.every).awaitTermination()
+    return crawl_streams.fetch_queue(spark, args.out)
 
 
 def _stream_sessions(spark: SparkSession, args: Arguments) -> Outcome:
@@ -226,15 +247,17 @@ COMMANDS = {
     "spot-check": (_spot_check, "--warehouse --checks"),
     "repair": (_repair, "--warehouse --out"),
     "compact": (_compact, "--warehouse"),
+    "page": (_page, "--archive url"),
+    "quarantine": (_quarantine, "--out"),
     "retired": (_retired, "--out"),
     "sql": (_sql, "--warehouse text"),
     "lookup": (_lookup, "--warehouse url"),
     "search": (_search, "--warehouse words"),
     "query": (_query, "--data name"),
-    "stream-parse": (_stream_of_fetches(page_streams.start_parsing), "--fetches --out --every"),
-    "stream-warehouse": (_stream_of_fetches(page_streams.start_warehouse_upsert), "--fetches --out --every"),
-    "stream-scores": (_stream_of_fetches(page_streams.start_score_watch), "--fetches --out --every"),
-    "stream-health": (_stream_of_fetches(crawl_streams.start_health_monitor), "--fetches --out --every"),
+    "stream-parse": (_stream_parse, "--fetches --out --every"),
+    "stream-warehouse": (_stream_warehouse, "--fetches --out --every"),
+    "stream-scores": (_stream_scores, "--fetches --out --every"),
+    "stream-health": (_stream_health, "--fetches --out --every"),
     "stream-frontier": (_stream_frontier, "--manifest-table --warehouse --out --every"),
     "stream-sessions": (_stream_sessions, "--listings --fetches --out --every"),
     "stream-waits": (_stream_waits, "--manifest-table --fetches --out --every"),

@@ -11,7 +11,7 @@ PARAGRAPH_BREAK = "\n\n"
 LIST_SEPARATOR = ", "
 
 # Typographic characters in a body, and the plain characters stored in their place.
-PLAIN_CHARACTERS = {" ": " ", "‘": "'", "’": "'", "“": '"', "”": '"'}
+PLAIN_CHARACTERS = {"\u00a0": " ", "‘": "'", "’": "'", "“": '"', "”": '"'}
 
 
 def strip_text(text: Column) -> Column:

@@ -29,15 +29,19 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
 
     Adaptive execution splits a hot key over many tasks, but only if both sides come straight from
     a shuffle and the next step does not rely on the join's partitioning. A side that was just
-    grouped by the key, the usual case for a lookup, silently rules that out. So this compares the
-    keys through an expression that Spark does not recognise as them. Spark still broadcasts a side
-    that it measures as small. The result has the columns of ``left``, then the others of ``right``.
+    grouped by the key, the usual case for a lookup, silently rules that out. Joining on the keys'
+    hash as well gives the join a partitioning of its own. It also speeds up the sort, whose shortcut
+    looks at only eight bytes, the same in every url. A side measured as small is still broadcast.
+
+    The result has the columns of ``left``, then the other columns of ``right``.
     """
-    renamed = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
-    opaque = "greatest(`{0}`, `{0}`)".format
-    condition = " AND ".join(f"{opaque(key)} = {opaque(other)}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*renamed.values())
+    keys = [on] if isinstance(on, str) else list(on)
+    if any(left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString() for key in keys):
+        raise TypeError(f"the keys {keys} must have the same types on both sides, or their hashes will differ")
+    others = [f"_right_{key}" for key in keys]
+    equalities = [f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(others)})", *map("{} = {}".format, keys, others)]
+    joined = left.join(right.withColumnsRenamed(dict(zip(keys, others))), F.expr(" AND ".join(equalities)), how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*others)
 
 
 def keys_also_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parse review pages into typed, nested records and name the rules that each page breaks.
 
-Pages are parsed where they are read. Only afterwards is each url's latest fetch chosen, so html
-never enters a shuffle, and the shuffle carries just the fields that the caller goes on to use.
+Pages are parsed where they are read. Only afterwards is each url's latest fetch chosen, so the
+shuffle carries no html, just the fields that the caller goes on to use.
 A page that breaks no rule is *sound*.
 """
 

@@ -7,13 +7,14 @@ end up partitioned by review, the bodies move once, and Spark skips the folds th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.text import comma_list, decimal_text
 from linernotes.operators.partitioning import skew_join
 from linernotes.schemas import Tables
 
+_REVIEW = ["url_hash", "review_url"]
 TOMBSTONE_ORDER = ("picker_index", "review_tombstone_id")
 
 FLAT_COLUMNS = (
@@ -48,6 +49,15 @@ STANDARD_FLAT_COLUMNS = (
 )
 
 
+def _with_url_hash(rows: DataFrame) -> DataFrame:
+    """All urls start alike, so sorting them is far cheaper with their hash in front."""
+    return rows.selectExpr("xxhash64(review_url) AS url_hash", "*")
+
+
+def _by_review(rows: DataFrame) -> GroupedData:
+    return _with_url_hash(rows).groupBy(_REVIEW)
+
+
 def _sorted_set(*columns: str) -> Column:
     return F.sort_array(F.collect_set(F.struct(*columns)))
 
@@ -80,7 +90,7 @@ def review_release_years(tables: Tables) -> DataFrame:
 def artist_group(tables: Tables) -> DataFrame:
     """Per review, the number of its known artists and their sorted names."""
     found = _sorted_set("name", "artist_id")
-    per_review = review_artists(tables).groupBy("review_url")
+    per_review = _by_review(review_artists(tables))
     return per_review.agg(
         F.array_size(found).cast("bigint").alias("artist_count"), comma_list(found["name"]).alias("artists")
     )
@@ -89,32 +99,32 @@ def artist_group(tables: Tables) -> DataFrame:
 def author_group(tables: Tables) -> DataFrame:
     """Per review, its sorted authors."""
     authors = comma_list(F.sort_array(F.collect_set("author")))
-    return tables["author_review_map"].groupBy("review_url").agg(authors.alias("authors"))
+    return _by_review(tables["author_review_map"]).agg(authors.alias("authors"))
 
 
 def genre_group(tables: Tables) -> DataFrame:
     """Per review, its sorted genres."""
     genres = comma_list(F.sort_array(F.collect_set("genre")))
-    return tables["genre_review_map"].groupBy("review_url").agg(genres.alias("genres"))
+    return _by_review(tables["genre_review_map"]).agg(genres.alias("genres"))
 
 
 def label_group(tables: Tables) -> DataFrame:
     """Per review, the labels of one release after another. A shared label shows once per release."""
     labels = comma_list(_sorted_set(*TOMBSTONE_ORDER, "label").label)
-    return review_labels(tables).groupBy("review_url").agg(labels.alias("labels"))
+    return _by_review(review_labels(tables)).agg(labels.alias("labels"))
 
 
 def release_year_group(tables: Tables) -> DataFrame:
     """Per review, the years of one release after another, and the first of them as a number."""
     years = _sorted_set(*TOMBSTONE_ORDER, "release_year").release_year
-    per_review = review_release_years(tables).groupBy("review_url")
+    per_review = _by_review(review_release_years(tables))
     return per_review.agg(comma_list(years).alias("release_year"), _first_value(years).alias("first_release_year"))
 
 
 def tombstone_group(tables: Tables) -> DataFrame:
     """Per review, the titles, scores and badges of its releases, and the first score and badge typed."""
     releases = _sorted_set(*TOMBSTONE_ORDER, "title", "score", "best_new_music", "best_new_reissue")
-    per_review = tables["tombstones"].groupBy("review_url")
+    per_review = _by_review(tables["tombstones"])
     return per_review.agg(
         comma_list(releases.title).alias("title"),
         comma_list(F.transform(releases.score, decimal_text)).alias("score"),
@@ -129,17 +139,16 @@ def _all_groups(tables: Tables) -> DataFrame:
     """One row per review url that has a release, with the folds of all child tables."""
     groups = tombstone_group(tables)
     for group in (artist_group, author_group, genre_group, label_group, release_year_group):
-        groups = groups.join(group(tables), "review_url", "left")
+        groups = groups.join(group(tables), _REVIEW, "left")
     return groups
 
 
-def _flat(reviews: DataFrame, groups: DataFrame) -> DataFrame:
-    return reviews.dropDuplicates(["review_url"]).join(groups, "review_url").selectExpr(*FLAT_COLUMNS)
+def _flat(reviews: DataFrame, groups: DataFrame, columns: tuple[str, ...] = FLAT_COLUMNS) -> DataFrame:
+    return _with_url_hash(reviews).dropDuplicates(_REVIEW).join(groups, _REVIEW).selectExpr(*columns)
 
 
 def _standard_flat(reviews: DataFrame, groups: DataFrame) -> DataFrame:
-    standard = reviews.where("is_standard_review").dropDuplicates(["review_url"])
-    return standard.join(groups, "review_url").selectExpr(*STANDARD_FLAT_COLUMNS)
+    return _flat(reviews.where("is_standard_review"), groups, STANDARD_FLAT_COLUMNS)
 
 
 def reviews_flat(tables: Tables) -> DataFrame:

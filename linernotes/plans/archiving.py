@@ -56,15 +56,16 @@ def archive_reviews(
     spark = fetches.sparkSession
     before = Version.latest(spark, out)
     draft = before.draft()
-    archived = _keyed(archive.archived_pages(before).select(*_FETCH)) if append and before.root.exists() else None
     fetches = fetches.select(*REVIEW_PAGES.columns)
-    if new_only and archived is not None:
-        fetches = skew_join(_keyed(fetches), archived.select("archive_key").distinct(), "archive_key", "left_anti")
-
     with temporary_stage(spark) as stage:
+        archived = None
+        if append and before.root.exists():
+            archived = stage(_keyed(archive.archived_pages(before).select(*_FETCH)))
+            if new_only:
+                fetches = skew_join(_keyed(fetches), archived, "archive_key", "left_anti").drop("archive_key")
         cut, listed = run_together(
             spark,
-            lambda: stage(extract_content(fetches.drop("archive_key"), profile)),
+            lambda: stage(extract_content(fetches, profile)),
             lambda: stage(manifest_urls(manifests).select("url").distinct()),
         )
         incomplete = skew_join(cut.where("NOT is_complete"), listed, "url", "left_semi")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linernotes.errors import DataQualityError, KeyConflictError, KeyConflictWarning
 from linernotes.operators.dedupe import first_per_key
+from linernotes.operators.partitioning import keys_also_in
 from linernotes.schemas import Table
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version
@@ -52,7 +53,7 @@ def insert_rows(
     stored = Version.latest(spark, folder)
     with temporary_stage(spark) as stage:
         rows = stage(batch.select(*table.columns, F.struct(*order).alias("turn")))
-        taken = current_rows(stored, table).select(*key).distinct()
+        taken = keys_also_in(rows, current_rows(stored, table), key)
         free = first_per_key(rows, key, ["turn"]).join(taken, key, "left_anti")
         # With the turn in the join key, the rows of a much repeated key are spread over all tasks.
         marked = rows.join(free.select(*key, "turn", F.lit(True).alias("is_free")), [*key, "turn"], "left")

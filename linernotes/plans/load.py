@@ -1,7 +1,7 @@
 """Stage 3: load review pages into a warehouse, by rebuilding it, appending to it or merging into it.
 
 Every job parses the pages once, stages the records, and writes all tables from them side by side.
-Appends and merges write only their own rows, so their cost follows the batch and not the warehouse.
+Appends and merges write only their own rows, and read only the keys of the stored ones.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version
 from linernotes.sources.warehouse import Warehouse, open_warehouse, table_writes, write_warehouse
 
-REMOVED_ROWS = Table("removed_rows", {"table_name": "string", "fault": "string", "row": "string", "copies": "bigint"})
+REMOVED_ROWS = Table("quarantine", {"table_name": "string", "fault": "string", "row": "string", "copies": "bigint"})
 FAULTS = ("repeat", "incomplete", "orphan")
 
 
@@ -58,7 +58,7 @@ def repair_warehouse(spark: SparkSession, tables: Tables, out: str) -> Warehouse
     """Publish a copy without repeats, incomplete rows and orphans, once it has passed all tests.
 
     Parents are settled before their children, so the children of a removed row are removed too.
-    Every removed row is kept as JSON in the dataset ``removed_rows``, with its fault.
+    Every removed row is kept as JSON in the quarantine, with its fault.
     """
     draft = Version.latest(spark, out).draft()
     with temporary_stage(spark) as stage:

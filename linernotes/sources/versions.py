@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from functools import reduce
+from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,7 @@ class Version:
 
     @staticmethod
     def latest(spark: SparkSession, path: str, must_exist: bool = False) -> Version:
+        """The version that was published last."""
         root = Location(spark, path)
         if must_exist and not root.exists():
             raise FileNotFoundError(f"{path} does not exist")
@@ -57,9 +59,12 @@ class Version:
         """Start the next run from this version."""
         return Draft(self.root, self.number + 1, dict(self.runs), dict(self.notes))
 
+    def folders(self, dataset: str) -> list[str]:
+        """The subfolders that make up a dataset."""
+        return [f"{self.root.path}/{dataset}/{RUN}={run}" for run in self.runs.get(dataset, ()) if run != _LOOSE_FILES]
+
     def run_count(self, dataset: str) -> int:
-        """The number of runs whose subfolders make up a dataset."""
-        return sum(run != _LOOSE_FILES for run in self.runs.get(dataset, ()))
+        return len(self.folders(dataset))
 
     def retired_folders(self) -> list[str]:
         """The subfolders of earlier runs that this version does not use, for whoever frees the space."""
@@ -68,17 +73,26 @@ class Version:
         return [path for path, run in found.items() if run not in in_use and int(run[:8]) <= self.number]
 
     def has(self, table: Table) -> bool:
+        """Whether a Parquet dataset exists, be it empty."""
         return table.name in self.runs or (self.root / f"{table.name}.parquet").exists()
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a Parquet dataset, if any, with the number of the ``run`` that wrote each."""
-        loose = self.root / f"{table.name}.parquet" if self._has_loose_files(table.name) else None
-        return self._read(table.name, table.ddl, "parquet", {}, loose, list(table.columns))
+        load = partial(self._load, "parquet", table.ddl)
+        loose = None
+        if self._has_loose_files(table.name) and (path := self.root / f"{table.name}.parquet").exists():
+            loose = load([path.path])
+        return self._with_runs(table.name, load, loose, list(table.columns))
 
     def read_files(self, dataset: str, ddl: str, file_format: str, **options: str) -> DataFrame:
         """Like ``read`` for another format, and with each row's ``file_path``. The root may be one file."""
-        loose = self.root if self._has_loose_files(dataset) else None
-        return self._read(dataset, ddl, file_format, options, loose, ["*", "_metadata.file_path"])
+        load = partial(self._load, file_format, ddl, **options)
+        loose = None
+        if self._has_loose_files(dataset) and self.root.exists():
+            loose = load([self.root.path], recursiveFileLookup="true")
+            if (self.root / dataset).exists():
+                loose = loose.where(~F.col("_metadata.file_path").contains(f"/{dataset}/{RUN}="))
+        return self._with_runs(dataset, load, loose, ["*", "_metadata.file_path"])
 
     def without_superseded(self, rows: DataFrame, subject: str, key: Column) -> DataFrame:
         """Leave out the rows whose ``key`` a later run has superseded under that subject."""
@@ -91,23 +105,17 @@ class Version:
     def _has_loose_files(self, dataset: str) -> bool:
         return _LOOSE_FILES in self.runs.get(dataset, [_LOOSE_FILES])
 
-    def _read(
-        self, dataset: str, ddl: str, file_format: str, options: dict, loose: Location | None, columns: list[str]
-    ) -> DataFrame:
-        def load(paths: list[str], **more: str) -> DataFrame:
-            return self.spark.read.load(paths, file_format, ddl, **options, **more)
-
-        folder = f"{self.root.path}/{dataset}"
-        parts = []
-        if paths := [f"{folder}/{RUN}={run}" for run in self.runs.get(dataset, ()) if run != _LOOSE_FILES]:
-            written = load(paths, basePath=folder).selectExpr(*columns, f"int(left({RUN}, 8)) AS number")
-            parts.append(written.drop(RUN).withColumnRenamed("number", RUN))
-        if loose and loose.exists():
-            found = load([loose.path], recursiveFileLookup="true")
-            if loose is self.root and (self.root / dataset).exists():
-                found = found.where(~F.col("_metadata.file_path").contains(f"/{dataset}/{RUN}="))
-            parts.append(found.selectExpr(*columns, f"0 AS {RUN}"))
-        return reduce(DataFrame.union, parts) if parts else load([]).selectExpr(*columns, f"0 AS {RUN}")
+    def _load(self, file_format: str, ddl: str, paths: list[str], **options: str) -> DataFrame:
+        return self.spark.read.load(paths, file_format, ddl, **options)
+
+    def _with_runs(self, dataset: str, load: Callable, loose: DataFrame | None, columns: list[str]) -> DataFrame:
+        """Some columns of the loose rows and of the listed subfolders, whose names give the run."""
+        folders = self.folders(dataset)
+        if not folders:
+            return (load([]) if loose is None else loose).selectExpr(*columns, f"0 AS {RUN}")
+        listed = load(folders, basePath=f"{self.root.path}/{dataset}")
+        rows = listed.selectExpr(*columns, f"int(left({RUN}, 8)) AS number").drop(RUN).withColumnRenamed("number", RUN)
+        return rows if loose is None else rows.union(loose.selectExpr(*columns, "0"))
 
 
 class Draft(Version):
@@ -117,7 +125,7 @@ class Draft(Version):
         """A new subfolder for rows that add to the dataset, or that replace all its earlier rows."""
         run = f"{self.number:08d}-{uuid.uuid4().hex[:12]}"
         self.runs[dataset] = [run] if replace else [*self.runs.get(dataset, [_LOOSE_FILES]), run]
-        return f"{self.root.path}/{dataset}/{RUN}={run}"
+        return self.folders(dataset)[-1]
 
     def write(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
         """Write rows to a Parquet dataset, in its declared columns and types."""

@@ -6,8 +6,10 @@ import pytest
 
 from linernotes.cli import COMMANDS, main
 from linernotes.schemas import LISTING_PAGES, REVIEW_PAGES, SPOT_CHECKS
+from linernotes.sources.archive import write_archives
+from linernotes.sources.warehouse import open_warehouse
 from tests.support.pages import listing_page, review_page
-from tests.support.rows import tuples, write_rows
+from tests.support.rows import frame, tuples, write_rows
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -63,3 +65,28 @@ def test_queries_are_listed_with_their_purpose(run):
 def test_every_command_explains_itself(command):
     with pytest.raises(SystemExit, match="0"):
         main([command, "--help"])
+
+
+def test_looking_into_an_archive_and_its_rejects(spark, run, tmp_path):
+    archive, out = tmp_path / "archive", tmp_path / "out"
+    write_archives(frame(spark, REVIEW_PAGES, [("/a/", NOON, review_page()), ("/b/", NOON, "<h1>Busy</h1>")]), archive)
+
+    assert "content" in run("validate", "--archive", archive, "--out", out, status=1)
+    assert "Busy" in run("quarantine", "--out", out)
+    assert "First Light" in run("page", "--archive", archive, "/a")
+    assert "ok" in run("salvage", "--archive", archive, "--out", archive)
+    assert "run=00000001" in run("retired", "--out", archive)
+
+
+def test_keeping_a_streamed_warehouse(spark, run, tmp_path):
+    warehouse, archive = tmp_path / "warehouse", tmp_path / "archive"
+    write_rows(tmp_path / "arriving" / "1.parquet", REVIEW_PAGES, [("/a/", NOON, review_page())])
+    refetched = [(url, NOON, review_page(genres=["Dub"])) for url in ("/a/", "/b/")]
+    write_archives(frame(spark, REVIEW_PAGES, refetched), archive)
+
+    assert "/a/-0" in run("stream-warehouse", "--fetches", tmp_path / "arriving", "--out", warehouse)
+    for command in ("append", "merge"):
+        run(command, "--archive", archive, "--warehouse", warehouse)
+    run("compact", "--warehouse", warehouse)
+
+    assert sorted(tuples(open_warehouse(spark, warehouse)["genre_review_map"])) == [("/a/", "Dub"), ("/b/", "Dub")]

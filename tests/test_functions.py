@@ -18,7 +18,7 @@ def check(spark, function, cases, kind="string"):
 
 def test_strip_text_removes_exactly_what_python_calls_white_space(spark):
     spaces = "".join(filter(str.isspace, map(chr, range(sys.maxunicode))))
-    check(spark, text.strip_text, [(f"{spaces}a  b{spaces}", "a  b"), (spaces, ""), ("​a﻿", "​a﻿")])
+    check(spark, text.strip_text, [(f"{spaces}a  b{spaces}", "a  b"), (spaces, ""), ("\u200ba\ufeff", "\u200ba\ufeff")])
 
 
 def test_clean_paragraph(spark):
@@ -32,7 +32,7 @@ def test_paragraph_count(spark):
 def test_words_are_split_before_they_are_lower_cased(spark):
     cases = [
         ("It's  2 É-é_x² 𝒳٢", ["it", "s", "2", "é", "é", "x", "𝒳٢"]),
-        ("İz ΟΔΟΣ.Α", ["i̇z", "οδος", "α"]),
+        ("İz ΟΔΟΣ.Α", ["i\u0307z", "οδος", "α"]),
         ("…", []),
         (None, None),
     ]
@@ -85,7 +85,7 @@ def test_extract_release_years(spark):
         ("• ", None),
         ("•\xa01971 / 2011", [1971, 2011]),
         ("2011/2011", [2011]),
-        ("March 3 2011", [2011]),
+        ("March\u20033 2011", [2011]),
         ("2011/", [2011, None]),
         ("TBA", [None]),
         ("x2011", [None]),

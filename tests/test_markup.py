@@ -29,7 +29,7 @@ def read(reader, html):
         ('<p>a<script>x("</p><p>")</SCRIPT >b<style>p{}</style>', ["ab"]),
         ("<p>1 < 2 <3 &lt;p&gt; &amp;amp;</p>", ["1 < 2 <3 <p> &amp;"]),
         ("<p>&am<b>p;</b></p>", ["&amp;"]),
-        ("<p>\x1c&nbsp;a \n b　</p>", ["a \n b"]),
+        ("<p>\x1c&nbsp;a \n b\u3000</p>", ["a \n b"]),
         ('<p>a<a title="x > y">b</a></p>', ["ab"]),
         ('<p>a<a href="cut > off', ["a"]),
         ("<p>a<!-- cut <p>off", ["a"]),

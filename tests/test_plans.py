@@ -69,6 +69,11 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_split_it(spark, co
     assert "skew=true" in split_plan and "skew=true" not in plain_plan
 
 
+def test_join_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark):
     top = plan(top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3))
     assert re.search(r"WindowGroupLimit.*Partial", top.partition("Exchange")[2])

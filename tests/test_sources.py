@@ -99,7 +99,7 @@ def test_a_corrupt_manifest_names_its_file(spark, tmp_path, text):
 
 
 def test_an_archive_returns_exactly_what_was_written(spark, tmp_path):
-    rows = [("/a/", MOMENT, '<p class="x">\\\r\n \x00🎸</p>'), ("/b/", MOMENT, None), ("", MOMENT, "")]
+    rows = [("/a/", MOMENT, '<p class="x">\\\r\n\u2028\x00🎸</p>'), ("/b/", MOMENT, None), ("", MOMENT, "")]
     write_archives(frame(spark, REVIEW_PAGES, [("/replaced/", MOMENT, "x")]), tmp_path)
     write_archives(frame(spark, REVIEW_PAGES, rows[:1]), tmp_path)
     write_archives(frame(spark, REVIEW_PAGES, rows[1:]), tmp_path, append=True)

@@ -17,6 +17,11 @@ from tests.support.plain_crawl import grouped, tables_of
 from tests.support.rows import assert_same_rows, read_rows, write_rows
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+
+
 @pytest.fixture
 def run_roughly(spark, data_dir, tmp_path, monkeypatch):
     """Feed tables to a stream in two random, overlapping parts, and stop it just after its first publication."""
