@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.operators.partitioning import skew_join, spread
 from linernotes.operators.rules import is_valid_score
+from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import Tables
 
 
@@ -35,8 +36,13 @@ def releases(tables: Tables) -> DataFrame:
 
 def scored_reviews(tables: Tables) -> DataFrame:
     """One row per dated review with such a release. Its ``score`` is their mean."""
-    scores = scored_tombstones(tables).groupBy("review_url").agg(F.avg("score").alias("score"))
-    return dated_reviews(tables).join(scores, "review_url")
+    facts = stack_by_name(scored_tombstones(tables).select("review_url", "score"), tables["reviews"].drop("body"))
+    reviews = facts.groupBy("review_url").agg(
+        F.max("is_standard_review").alias("is_standard_review"),
+        F.max("pub_date").alias("pub_date"),
+        F.avg("score").alias("score"),
+    )
+    return reviews.dropna(subset=["pub_date", "score"]).withColumn("pub_year", F.year("pub_date"))
 
 
 def score_in_tenths() -> Column:

@@ -19,10 +19,10 @@ from linernotes.operators.spot_checks import lookup_body
 from linernotes.operators.views import run_sql
 from linernotes.plans import archiving, checks, collect, load, maintenance, summaries
 from linernotes.plans.crawl import crawl_to_warehouse
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.queries import crawl, loading, models, pages, reports, streams, warehouse
 from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, SPOT_CHECKS
 from linernotes.session import build_session
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.archive import archived_pages, read_archives
 from linernotes.sources.files import Location
 from linernotes.sources.manifests import read_manifests

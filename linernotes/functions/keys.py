@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import Table
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
 UNLINKED_ARTIST_PREFIX = "various-"
 

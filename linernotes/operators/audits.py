@@ -14,63 +14,69 @@ from linernotes.operators.fields import extract_release_years, extract_score, ra
 from linernotes.operators.partitioning import skew_join, spread
 from linernotes.operators.records import RECORD_COLUMNS, parse_pages
 from linernotes.operators.rules import is_old_release, is_valid_score
-from linernotes.operators.stacking import stack
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
+from linernotes.operators.stacking import stack, stack_by_name
 from linernotes.schemas import REVIEW_OWNED_TABLES, REVIEW_PAGES, Tables
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
 _EXACT_TIMES = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
-def _release_facts(tables: Tables) -> DataFrame:
-    releases = tables["tombstones"].drop("title").distinct()
-    return releases.groupBy("review_url").agg(
-        F.count("*").alias("releases"),
-        F.expr("min(picker_index) = 0 AND max(picker_index) = count(*) - 1 AS spans_positions"),
-        F.count_distinct("picker_index").alias("positions"),
+def _positions(tombstones: DataFrame) -> DataFrame:
+    """What is stored at each position of a review, in terms that repeated rows do not change."""
+    return tombstones.groupBy("review_url", "picker_index").agg(
+        F.expr("count(DISTINCT review_tombstone_id) > 1 AS shares_position"),
         F.bool_or(~is_valid_score(F.col("score"))).alias("has_bad_score"),
-        F.bool_or("best_new_reissue").alias("has_reissue_badge"),
-        F.count("best_new_music").alias("music_badges"),
-        F.count("best_new_reissue").alias("reissue_badges"),
+        F.expr("bool_or(best_new_music) AS music_badge"),
+        F.expr("bool_or(best_new_reissue) AS reissue_badge"),
+        F.expr("bool_or(best_new_music IS NULL) AS lacks_music_badge"),
+        F.expr("bool_or(best_new_reissue IS NULL) AS lacks_reissue_badge"),
     )
 
 
-def _year_facts(tables: Tables) -> DataFrame:
+def _review_facts(tables: Tables) -> DataFrame:
+    """Per stored review, the greatest value of every fact that any table holds about it."""
     owners = tables["tombstones"].select("review_tombstone_id", "review_url").distinct()
     years = skew_join(tables["tombstone_release_year_map"], owners, "review_tombstone_id")
-    return years.groupBy("review_url").agg(
-        F.min("release_year").alias("first_year"), F.max("release_year").alias("last_year")
+    facts = stack_by_name(
+        tables["reviews"].selectExpr("* EXCEPT (body)", "body = '' AS is_empty", "true AS is_stored"),
+        _positions(tables["tombstones"]),
+        years.select("review_url", "release_year"),
+        tables["artist_review_map"].selectExpr("review_url", "true AS has_artist"),
+        tables["author_review_map"].where("author IS NOT NULL").selectExpr("review_url", "true AS has_author"),
     )
+    per_review = facts.groupBy("review_url").agg(
+        *(F.max(fact).alias(fact) for fact in facts.columns if fact != "review_url"),
+        F.count("picker_index").alias("positions"),
+        F.min("picker_index").alias("first_position"),
+        F.min("release_year").alias("first_year"),
+    )
+    renamed = {"picker_index": "last_position", "release_year": "last_year"}
+    return per_review.where("is_stored").withColumnsRenamed(renamed)
 
 
 def stored_rule_audit(tables: Tables, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """One row per stored review and rule of the loader that its stored rows contradict."""
-    reviews = tables["reviews"].selectExpr("review_url", "is_standard_review", "pub_date", "body = '' AS is_empty")
-    credited = tables["artist_review_map"].groupBy("review_url").agg(F.count("*").alias("artists"))
-    written = tables["author_review_map"].groupBy("review_url").agg(F.count("author").alias("authors"))
-    facts = reviews.dropDuplicates(["review_url"])
-    for more in (_release_facts(tables), _year_facts(tables), credited, written):
-        facts = facts.join(more, "review_url", "left")
-
     pub_date = F.col("pub_date")
 
-    def is_out_of_era(badges: str, awarded_since: str) -> Column:
-        return F.col(badges) != (pub_date >= moment(awarded_since)).cast("int") * F.col("releases")
+    def is_out_of_era(badge: str, awarded_since: str) -> Column:
+        existed = pub_date >= moment(awarded_since)
+        return (existed & F.col(f"lacks_{badge}")) | (~existed & F.col(badge).isNotNull())
 
-    is_special = F.expr("releases > 1 OR has_reissue_badge OR first_year != last_year")
+    is_special = F.expr("positions > 1 OR shares_position OR reissue_badge OR first_year != last_year")
     rules = {
-        "no_tombstone": F.col("releases").isNull(),
-        "no_artist": F.col("artists").isNull(),
-        "no_author": F.expr("coalesce(authors, 0) = 0"),
+        "no_tombstone": F.col("positions") == 0,
+        "no_artist": F.col("has_artist").isNull(),
+        "no_author": F.col("has_author").isNull(),
         "empty_body": F.col("is_empty"),
         "early_date": pub_date < moment(profile.first_review_date),
         "score_range": F.col("has_bad_score"),
-        "picker_gap": F.expr("NOT spans_positions OR positions != releases"),
-        "badge_era": is_out_of_era("music_badges", profile.best_new_music_since)
-        | is_out_of_era("reissue_badges", profile.best_new_reissue_since),
+        "picker_gap": F.expr("shares_position OR first_position != 0 OR last_position != positions - 1"),
+        "badge_era": is_out_of_era("music_badge", profile.best_new_music_since)
+        | is_out_of_era("reissue_badge", profile.best_new_reissue_since),
         "not_standard": F.col("is_standard_review") & (is_special | is_old_release(F.col("first_year"), pub_date)),
     }
     broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
-    return facts.select("review_url", F.explode(broken).alias("rule")).where("rule IS NOT NULL")
+    return _review_facts(tables).select("review_url", F.explode(broken).alias("rule")).where("rule IS NOT NULL")
 
 
 def artist_id_collisions(credits: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from linernotes.functions import markup
 from linernotes.functions.markup import SOURCE, TAG, TEXT, Reader, attribute, each, fields, first, has
 from linernotes.functions.text import WHITE_SPACE, join_paragraphs
 from linernotes.operators.partitioning import spread
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
 # The helper travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.markup import TEXT, Reader, attribute, each, fields, first, has
 from linernotes.functions.text import WHITE_SPACE, join_paragraphs, ordered_distinct, strip_text
 from linernotes.functions.times import parse_iso_time
-from linernotes.profile import Selectors
+from linernotes.site_profile import Selectors
 
 PLAIN_DECIMAL = r"\A[0-9]+(\.[0-9]+)?\z"
 FINAL_NUMBER = rf"(?:\A|{WHITE_SPACE})([0-9]{{1,9}}){WHITE_SPACE}*+\z"

@@ -10,7 +10,8 @@ from linernotes.operators.dedupe import first_per_key, latest_per_key
 from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_pages
 from linernotes.operators.sequences import look_back, previous
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
+from linernotes.operators.stacking import stack_by_name
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
 
 def latest_manifests(manifests: DataFrame) -> DataFrame:
@@ -60,11 +61,12 @@ def retry_plan(flagged: DataFrame, max_attempts: int = 50, profile: SiteProfile
 
 
 def listing_gaps(manifests: DataFrame) -> DataFrame:
-    """The maximal runs of page numbers, up to the highest one known, that list no review.
+    """The maximal runs of page numbers, up to the highest one known, whose latest manifest lists nothing.
 
     Gaps are read off between neighbouring pages, so a gap of a billion pages costs one row.
     """
-    pages = manifests.where("page >= 1").selectExpr("page", "array_max(urls) IS NOT NULL AS is_covered")
+    flagged = manifests.where("page >= 1").selectExpr("* EXCEPT (urls)", "array_max(urls) IS NOT NULL AS is_covered")
+    pages = latest_manifests(flagged)
     edges = pages.where(F.col("is_covered") | (F.col("page") == pages.agg(F.max("page")).scalar()))
     spans = look_back(edges, [], ["page"], before=previous("page")).selectExpr(
         "coalesce(before.page, 0) + 1 AS start_page", "if(is_covered, page - 1, page) AS end_page"
@@ -78,7 +80,7 @@ def listing_drift(saved: DataFrame, crawled: DataFrame) -> DataFrame:
     def side(manifests: DataFrame, name: str) -> DataFrame:
         return manifests.selectExpr("explode(array_distinct(array_compact(urls))) AS url", f"page AS {name}")
 
-    sides = side(saved, "saved").unionByName(side(crawled, "crawled"), allowMissingColumns=True)
+    sides = stack_by_name(side(saved, "saved"), side(crawled, "crawled"))
     urls = sides.groupBy("url").agg(
         F.min("saved").alias("saved_page"),
         F.min("crawled").alias("crawled_page"),
@@ -97,7 +99,7 @@ def crawl_coverage(
     fetched = parse_pages(fetches, profile).select("url", "review_scrape_ts_utc", "is_sound").distinct()
     listed = manifest_urls(manifests).selectExpr("url", "true AS listed")
     stored = reviews.selectExpr("review_url AS url", "true AS stored")
-    sightings = fetched.unionByName(listed, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
+    sightings = stack_by_name(fetched, listed, stored)
     latest_is_sound = F.max_by("is_sound", "review_scrape_ts_utc")
     return sightings.groupBy("url").agg(
         (F.count("listed") > 0).alias("is_listed"),

@@ -2,7 +2,7 @@
 
 Two nodes are neighbours if they share a group. A group of k nodes stands for k * k edges, so the
 algorithms pass their values through the group instead, and their cost follows the memberships.
-Every iteration is staged in the shared folder, so a lost executor repeats at most one of them.
+Iterations are staged in the shared folder, so a lost executor costs only the last few of them.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from linernotes.sources import scratch
 SMALL_GROUP = 64
 """Only groups of up to this many nodes are ever spelled out as edges."""
 
+STEPS_PER_STAGE = 4
+
 
 def shared_groups(memberships: DataFrame) -> DataFrame:
     """The memberships of groups that have several nodes, with the group's ``size`` and smallest node, ``hub``."""
@@ -121,24 +123,28 @@ def page_rank(nodes: DataFrame, shared: DataFrame, steps: int = 20, damping: flo
 
     In a step each group pools what its nodes send along one edge, and each node takes the pools of
     its groups less its own part. Nodes without neighbours all have the same rank, a plain number.
+    Nodes and pools are numbered first, so the steps shuffle integers instead of names.
     """
     with scratch.temporary_stage(nodes.sparkSession) as stage:
-        degrees = stage(shared.groupBy("node").agg(F.expr("sum(size - 1) AS degree"), F.count("*").alias("groups")))
+        number = F.monotonically_increasing_id()
+        degrees = shared.groupBy("node").agg(F.expr("sum(size - 1) AS degree"), F.count("*").alias("groups"))
+        connected = stage(degrees.withColumn("id", number))
+        groups = stage(shared.where("node = hub").select("group", number.alias("pool")))
+        members = skew_join(skew_join(shared, connected, "node"), groups, "group")
         # A private pool, from which the node draws negatively, takes its own part out again.
-        pools = stage(
-            skew_join(shared, degrees, "node")
-            .selectExpr("node", "degree", "'g' || group AS pool", "1L AS draws")
-            .union(degrees.selectExpr("node", "degree", "'n' || node", "-groups"))
-        )
+        private = connected.selectExpr("id", "degree", "-1 - id AS pool", "-groups AS draws")
+        pools = stage(private.union(members.selectExpr("id", "degree", "pool", "1")))
+
         count = nodes.count() or 1
-        isolated = count - degrees.count()
+        isolated = count - connected.count()
         base = 1 / count
-        ranks = degrees.select("node", F.lit(base).alias("rank"))
+        ranks = connected.select("id", F.lit(base).alias("rank"))
         for step in range(1, steps + 1):
             base = (1 - damping + damping * isolated * base) / count
-            pooled = skew_join(pools, ranks, "node").groupBy("pool").agg(F.expr("sum(rank / degree) AS pooled"))
-            received = skew_join(pools, pooled, "pool").groupBy("node")
+            pooled = skew_join(pools, ranks, "id").groupBy("pool").agg(F.expr("sum(rank / degree) AS pooled"))
+            received = skew_join(pools, pooled, "pool").groupBy("id")
             ranks = received.agg((base + damping * F.expr("sum(draws * pooled)")).alias("rank"))
-            if step % 4 == 0:
+            if step % STEPS_PER_STAGE == 0:
                 ranks = stage(ranks)
-        return scratch.stage(nodes.join(ranks, "node", "left").fillna({"rank": base}))
+        named = connected.join(ranks, "id").select("node", "rank")
+        return scratch.stage(nodes.join(named, "node", "left").fillna({"rank": base}))

@@ -9,8 +9,8 @@ from linernotes.operators.extract import extract_class_selectors
 from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_pages, select_sound
 from linernotes.operators.sequences import look_back, previous, total
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES, Table
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources import scratch
 
 REVISIONS = Table(

@@ -11,8 +11,8 @@ from linernotes.functions.keys import listing_fetch_url
 from linernotes.functions.markup import attribute, each, has
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.extract import scan_html
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import LISTING_PAGES
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
 
 def scan_listings(listings: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep: Sequence[str] = ()) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from linernotes.functions.keys import artist_id, tombstone_id
 from linernotes.operators.dedupe import first_per_key
 from linernotes.operators.rules import mask_badge
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import ARTISTS, REVIEWS, TOMBSTONES
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
 
 def artist_credits(records: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -49,7 +49,7 @@ def keys_also_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> Data
 
     The batch is the side that is looked up, so a large table is only scanned while the batch is small.
     """
-    return skew_join(stored.select(*on), batch.select(*on), on, "left_semi").distinct()
+    return skew_join(stored.select(*on), batch.select(*on).distinct(), on, "left_semi").distinct()
 
 
 def without_keys_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -18,8 +18,8 @@ from linernotes.functions.markup import Reader, has
 from linernotes.operators import fields, rules
 from linernotes.operators.dedupe import batch_thinner, latest_per_key
 from linernotes.operators.extract import scan_html
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
 RECORD_COLUMNS = (
     "review_url",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.keys import artist_id
 from linernotes.functions.times import moment
-from linernotes.profile import SiteProfile
+from linernotes.site_profile import SiteProfile
 
 STANDARD_KINDS = ("no_year", "current")
 LOWEST_SCORE, HIGHEST_SCORE = 0, 10

@@ -1,8 +1,12 @@
-"""Count over many tables at once: stack their rows and aggregate, instead of joining their counts."""
+"""Bring many tables together by stacking their rows and aggregating.
+
+Unlike a join of per-table aggregates, that takes one shuffle and no sort, and no key is too hot for it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return stack(parts[:middle]).union(stack(parts[middle:])) if middle else parts[0]
 
 
+def stack_by_name(*parts: DataFrame) -> DataFrame:
+    """The rows of several DataFrames, with null in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
 def row_counts(tables: Tables, key: str, **counted: str) -> DataFrame:
     """Per value of ``key``, one column for each named table with its number of rows."""
     rows = stack(tables[name].selectExpr(key, f"{number} AS source") for number, name in enumerate(counted.values()))

@@ -12,8 +12,8 @@ from linernotes.operators.dedupe import first_per_key, latest_per_key
 from linernotes.operators.extract import extract_content
 from linernotes.operators.frontier import manifest_urls
 from linernotes.operators.partitioning import keys_also_in, skew_join
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import REVIEW_PAGES, Table
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources import archive
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version

@@ -14,8 +14,8 @@ from linernotes.operators.listings import (
     select_page_range,
     through_last_page,
 )
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import LISTING_PAGES, Table
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.manifests import add_manifests
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version, publish_table

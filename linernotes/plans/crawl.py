@@ -13,7 +13,7 @@ from linernotes.operators.views import register_views, with_views
 from linernotes.plans.archiving import archive_reviews
 from linernotes.plans.collect import collect_manifests
 from linernotes.plans.load import build_warehouse
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.archive import read_archives
 from linernotes.sources.manifests import read_manifests
 from linernotes.sources.versions import Version

@@ -18,8 +18,8 @@ from linernotes.operators.quality import key_columns
 from linernotes.operators.records import RECORD_COLUMNS, enforce_valid, latest_pages, sound_records
 from linernotes.operators.stacking import stack
 from linernotes.plans.checks import publish_if_clean
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEW_PAGES, Table, Tables
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage, temporary_stage
 from linernotes.sources.versions import Version
 from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes

@@ -48,7 +48,7 @@ def listing_fetch_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of listing pages that a follow-up crawl should fetch."""
-    return frontier.listing_gaps(_latest_manifests(spark, data_dir))
+    return frontier.listing_gaps(read_table(spark, data_dir, PAGE_MANIFESTS))
 
 
 def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:

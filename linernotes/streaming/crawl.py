@@ -13,8 +13,8 @@ from linernotes.operators.dedupe import drop_repeats
 from linernotes.operators.frontier import manifest_urls
 from linernotes.operators.partitioning import skew_join, without_keys_in
 from linernotes.operators.records import parse_pages
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, Table
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import RUN, Draft, Version
 from linernotes.streaming.batches import BatchWriter, current_by_key, publish_batches, upsert

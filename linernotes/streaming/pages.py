@@ -13,8 +13,8 @@ from linernotes.operators.partitioning import keys_also_in, skew_join
 from linernotes.operators.records import parse_pages, sound_records
 from linernotes.operators.stacking import row_counts
 from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE, rows_to_add
-from linernotes.profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.schemas import PARSED_FETCHES, REVIEW_PAGES, REVIEWS, Table
+from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import RUN, Draft, Version
 from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions import keys, text, times
 from linernotes.operators import fields
-from linernotes.profile import SiteProfile
+from linernotes.site_profile import SiteProfile
 
 
 def check(spark, function, cases, kind="string"):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from linernotes.operators import audits, normalize, records
 from linernotes.operators.extract import ArticleLayout, extract_articles
-from linernotes.profile import SiteProfile
 from linernotes.schemas import REVIEW_PAGES, WEB_PAGES
+from linernotes.site_profile import SiteProfile
 from tests.support.odd_rows import ODD_PAGES
 from tests.support.pages import release, review_page
 from tests.support.rows import assert_same_rows, frame, tuples
