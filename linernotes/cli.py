@@ -52,6 +52,7 @@ OPTIONS = {
     "--new-only": {"action": "store_true", "help": "skip reviews that are archived already"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "--every": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "name": {"help": "a query name, as listed by the command 'queries'"},
     "text": {"help": "Spark SQL over the eight tables and both views"},
     "url": {"help": "a review's path"},
@@ -196,7 +197,7 @@ def _query(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _stream_of_fetches(start: Callable, result: Callable) -> Callable[[SparkSession, Arguments], Outcome]:
     def command(spark: SparkSession, args: Arguments) -> Outcome:
-        fetches = read_stream(spark, args.fetches, REVIEW_PAGES)
+        fetches = read_stream(spark, args.fetches, REVIEW_PAGES, args.files_per_batch)
         start(fetches, args.out, every=args.every, profile=args.profile).awaitTermination()
         return result(spark, args.out)
 
@@ -212,7 +213,7 @@ _stream_health = _stream_of_fetches(crawl_streams.start_health_monitor, crawl_st
 
 def _stream_frontier(spark: SparkSession, args: Arguments) -> Outcome:
     """Queue each newly listed review once."""
-    manifests = read_stream(spark, args.manifest_table, PAGE_MANIFESTS)
+    manifests = read_stream(spark, args.manifest_table, PAGE_MANIFESTS, args.files_per_batch)
     reviews = open_warehouse(spark, args.warehouse)["reviews"]
     crawl_streams.start_frontier(manifests, reviews, args.out, every=args.every).awaitTermination()
     return crawl_streams.fetch_queue(spark, args.out)
@@ -220,15 +221,16 @@ def _stream_frontier(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _stream_sessions(spark: SparkSession, args: Arguments) -> Outcome:
     """Group arriving fetches into crawl sessions."""
-    listings, fetches = read_stream(spark, args.listings, LISTING_PAGES), read_stream(spark, args.fetches, REVIEW_PAGES)
+    listings = read_stream(spark, args.listings, LISTING_PAGES, args.files_per_batch)
+    fetches = read_stream(spark, args.fetches, REVIEW_PAGES, args.files_per_batch)
     crawl_streams.start_session_tracker(listings, fetches, args.out, every=args.every).awaitTermination()
     return crawl_streams.crawl_sessions(spark, args.out)
 
 
 def _stream_waits(spark: SparkSession, args: Arguments) -> Outcome:
     """Follow how long listed reviews wait for their fetch."""
-    manifests = read_stream(spark, args.manifest_table, PAGE_MANIFESTS)
-    fetches = read_stream(spark, args.fetches, REVIEW_PAGES)
+    manifests = read_stream(spark, args.manifest_table, PAGE_MANIFESTS, args.files_per_batch)
+    fetches = read_stream(spark, args.fetches, REVIEW_PAGES, args.files_per_batch)
     crawl_streams.start_wait_tracker(manifests, fetches, args.out, every=args.every).awaitTermination()
     return crawl_streams.fetch_waits(spark, args.out)
 
@@ -254,13 +256,13 @@ COMMANDS = {
     "lookup": (_lookup, "--warehouse url"),
     "search": (_search, "--warehouse words"),
     "query": (_query, "--data name"),
-    "stream-parse": (_stream_parse, "--fetches --out --every"),
-    "stream-warehouse": (_stream_warehouse, "--fetches --out --every"),
-    "stream-scores": (_stream_scores, "--fetches --out --every"),
-    "stream-health": (_stream_health, "--fetches --out --every"),
-    "stream-frontier": (_stream_frontier, "--manifest-table --warehouse --out --every"),
-    "stream-sessions": (_stream_sessions, "--listings --fetches --out --every"),
-    "stream-waits": (_stream_waits, "--manifest-table --fetches --out --every"),
+    "stream-parse": (_stream_parse, "--fetches --out --every --files-per-batch"),
+    "stream-warehouse": (_stream_warehouse, "--fetches --out --every --files-per-batch"),
+    "stream-scores": (_stream_scores, "--fetches --out --every --files-per-batch"),
+    "stream-health": (_stream_health, "--fetches --out --every --files-per-batch"),
+    "stream-frontier": (_stream_frontier, "--manifest-table --warehouse --out --every --files-per-batch"),
+    "stream-sessions": (_stream_sessions, "--listings --fetches --out --every --files-per-batch"),
+    "stream-waits": (_stream_waits, "--manifest-table --fetches --out --every --files-per-batch"),
 }
 
 

@@ -74,6 +74,12 @@ def extract_body(raw: Column) -> Column:
     return join_paragraphs(raw.paragraphs)
 
 
+def has_text(raw: Column) -> Column:
+    """Whether the body is not empty, or null without its section. This spares building a body just to check it."""
+    paragraphs = raw.paragraphs
+    return (F.array_size(paragraphs) > 1) | F.exists(paragraphs, lambda paragraph: paragraph != "")
+
+
 def extract_score(text: Column) -> Column:
     """A plain decimal number. A bare cast would also accept ``8.1d`` and ``NaN``."""
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))

@@ -32,7 +32,7 @@ RECORD_COLUMNS = (
     "genres",
     "tombstones",
 )
-_WORKING_COLUMNS = ("is_loaded", "has_content", "has_bare_link", "abstract", "page_body")
+_WORKING_COLUMNS = ("is_loaded", "has_content", "has_bare_link", "abstract", "has_text")
 
 
 @cache
@@ -43,7 +43,7 @@ def _record_steps(profile: SiteProfile) -> tuple[dict[str, Column], ...]:
         {
             "pub_date": fields.extract_pub_date(raw),
             "abstract": raw.abstract,
-            "page_body": fields.extract_body(raw),
+            "has_text": fields.has_text(raw),
             "artists": fields.extract_artists(raw),
             "authors": fields.extract_authors(raw),
             "genres": fields.extract_genres(raw),
@@ -51,7 +51,10 @@ def _record_steps(profile: SiteProfile) -> tuple[dict[str, Column], ...]:
             "has_content": raw.isNotNull(),
             "has_bare_link": fields.has_bare_link(raw),
         },
-        {"body": rules.body_with_overrides(profile), "is_sunday_review": rules.is_sunday_review(profile)},
+        {
+            "body": F.coalesce(rules.body_override(profile), fields.extract_body(raw)),
+            "is_sunday_review": rules.is_sunday_review(profile),
+        },
         {"reason": rules.review_kind(), "broken_rules": rules.broken_rules(profile)},
         {
             "is_standard_review": F.col("reason").isin(*rules.STANDARD_KINDS),

@@ -46,13 +46,13 @@ def review_kind() -> Column:
     )
 
 
-def body_with_overrides(profile: SiteProfile) -> Column:
-    """The page's body, or the set text if its first title and artist are those of a picture review."""
+def body_override(profile: SiteProfile) -> Column:
+    """The set body if the page's first title and artist are those of a picture review, else null."""
     title, artist = F.get("tombstones", 0).title, F.get("artists", 0)["name"]
     overrides = [
         F.when((title == review.title) & (artist == review.artist), review.body) for review in profile.picture_reviews
     ]
-    return F.coalesce(*overrides, "page_body")
+    return F.coalesce(*overrides, F.expr("string(NULL)"))
 
 
 def mask_badge(badge: Column, pub_date: Column, awarded_since: str) -> Column:
@@ -83,7 +83,7 @@ def requirements(profile: SiteProfile) -> dict[str, Column]:
         "authors": F.array_size("authors") > 0,
         "pub_date": F.col("pub_date") >= moment(profile.first_review_date),
         "abstract": F.col("abstract").isNotNull(),
-        "body": F.col("page_body").isNotNull() & (F.col("body") != ""),
+        "body": F.col("has_text") | (F.col("has_text").isNotNull() & body_override(profile).isNotNull()),
         "tombstones": F.array_size(releases) > 0,
         "title": F.forall(releases, lambda release: release.title != ""),
         "score": F.forall(releases, lambda release: is_valid_score(release.score)),

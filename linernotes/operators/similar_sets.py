@@ -14,25 +14,27 @@ _SLACK = 1e-9
 
 
 def _ranked_members(members: DataFrame, min_size: int) -> DataFrame:
-    """Each member with its set's ``size``, its own ``frequency``, and how many ``remain`` from it on."""
+    """Each member with its set's ``size``, and how many ``remain`` from it on when the rarest come first."""
     distinct = stage(members.distinct())
     sizes = distinct.groupBy("name").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     frequencies = distinct.groupBy("member").agg(F.count("*").alias("frequency"))
     # A member of one set only adds to that set's size and to no overlap.
     shareable = skew_join(skew_join(distinct, sizes, "name"), frequencies.where("frequency > 1"), "member")
     ranked = look_back(shareable, ["name"], [F.desc("frequency"), "member"], commoner=total(F.lit(1)))
-    return ranked.selectExpr("name", "member", "size", "frequency", "coalesce(commoner, 0) + 1 AS remain")
+    return ranked.selectExpr("name", "member", "size", "coalesce(commoner, 0) + 1 AS remain")
 
 
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose rarest common member leaves both sets enough members to reach the threshold."""
     of_both_sizes = threshold / (1 + threshold) - _SLACK
-    buckets = f"ceil(frequency / {SETS_PER_BUCKET})"
-    smaller = ranked.where(F.col("remain") >= F.col("size") * 2 * of_both_sizes).selectExpr(
-        "member", f"pmod(xxhash64(name), {buckets}) AS bucket", "struct(size, name) AS small", "remain AS small_remain"
+    as_smaller = ranked.where(F.col("remain") >= F.col("size") * 2 * of_both_sizes)
+    as_larger = ranked.where(F.col("remain") >= F.col("size") * (threshold - _SLACK))
+    buckets = as_smaller.groupBy("member").agg(F.ceil(F.count("*") / SETS_PER_BUCKET).alias("buckets"))
+    smaller = skew_join(as_smaller, buckets, "member").selectExpr(
+        "member", "pmod(xxhash64(name), buckets) AS bucket", "struct(size, name) AS small", "remain AS small_remain"
     )
-    larger = ranked.where(F.col("remain") >= F.col("size") * (threshold - _SLACK)).selectExpr(
-        "member", f"explode(sequence(0L, {buckets} - 1)) AS bucket", "struct(size, name) AS large", "remain"
+    larger = skew_join(as_larger, buckets, "member").selectExpr(
+        "member", "explode(sequence(0L, buckets - 1)) AS bucket", "struct(size, name) AS large", "remain"
     )
     needed = F.expr("small.size + large.size") * of_both_sizes
     met = smaller.join(larger, ["member", "bucket"]).where("small < large")

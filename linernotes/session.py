@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key over many tasks even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per genre and year make a few hundred groups. Beyond this many, Spark sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The streams drop no late row, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -26,7 +26,10 @@ BatchWriter = Callable[[DataFrame, Version, Draft, Stage], None]
 
 
 def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, or of one file, with a declared schema."""
+    """The rows of the Parquet files that arrive in a folder, or of one file, with a declared schema.
+
+    ``files_per_batch`` splits a backlog, so that a stop loses the work of no more than that many files.
+    """
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -28,6 +28,7 @@ def test_pages_are_parsed_once_and_only_the_needed_fields_are_shuffled(spark, da
     after_shuffle, before_shuffle = genres.split("Exchange")
     assert before_shuffle.count("MapInArrow") == 1 and "partial_max_by" in before_shuffle
     assert not re.search("html|body|tombstones|Python", after_shuffle)
+    assert "array_join" not in before_shuffle
 
 
 def test_selecting_sound_pages_does_not_repeat_the_parsing_expressions(spark, data_dir):

@@ -1,7 +1,9 @@
 """The streams end in the right tables when rows come shuffled and repeated, and a batch is replayed."""
 
+import os
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -13,6 +15,7 @@ from linernotes.sources.versions import Draft, Version
 from linernotes.sources.warehouse import open_warehouse
 from linernotes.streaming import batches, pages
 from linernotes.streaming import crawl as monitors
+from tests.support.pages import release, review_page
 from tests.support.plain_crawl import grouped, tables_of
 from tests.support.rows import assert_same_rows, read_rows, write_rows
 
@@ -72,10 +75,10 @@ def upserted_releases(crawl):
 
 def score_changes(crawl):
     seen = [(f.url, index, f.ts, box.score) for f in crawl.sound for index, box in enumerate(f.record.releases)]
-    for release, observations in grouped(seen, lambda row: row[:2]).items():
+    for key, observations in grouped(seen, lambda row: row[:2]).items():
         for (_, _, old_ts, old), (_, _, new_ts, new) in pairwise(observations):
             if old != new:
-                yield *release, new_ts, old_ts, old, new
+                yield *key, new_ts, old_ts, old, new
 
 
 def hourly_health(crawl):
@@ -122,3 +125,18 @@ def test_sessions_survive_late_fetches_and_compaction(spark, duck, run_roughly,
 def test_waits_follow_late_listings(spark, duck, run_roughly):
     out = run_roughly(monitors.start_wait_tracker, PAGE_MANIFESTS, REVIEW_PAGES)
     assert_same_rows(monitors.fetch_waits(spark, out), duck.sql(equivalent_sql("stream_listing_to_fetch")).fetchall())
+
+
+def test_a_late_fetch_cancels_a_reported_change_within_one_backlog(spark, tmp_path):
+    days = [datetime(2024, 1, day) for day in (1, 2, 3)]
+    for arrival, (day, score) in enumerate([(days[0], "7"), (days[2], "8"), (days[1], "8")]):
+        page = review_page([release(score=score)])
+        path = write_rows(tmp_path / "in" / f"{arrival}.parquet", REVIEW_PAGES, [("/a/", day, page)])
+        os.utime(path, (arrival + 1, arrival + 1))
+    out = str(tmp_path / "out")
+
+    arriving = batches.read_stream(spark, tmp_path / "in", REVIEW_PAGES, files_per_batch=2)
+    pages.start_score_watch(arriving, out).awaitTermination()
+
+    assert Version.latest(spark, out).number == 2
+    assert_same_rows(pages.watched_score_changes(spark, out), [("/a/", 0, days[1], days[0], 7.0, 8.0)])
