@@ -10,11 +10,13 @@ import pyarrow as pa
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word and weight of every entry in a batch of sparse vectors."""
+def _entries(batch: pa.RecordBatch, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, word and weight for the ``indices`` of the words that each review holds. Rows have length 1."""
     indices = batch.column("indices")
     rows = np.repeat(np.arange(batch.num_rows), indices.value_lengths().to_numpy())
-    return rows, indices.flatten().to_numpy(), batch.column("values").flatten().to_numpy()
+    words = indices.flatten().to_numpy().astype(np.intp)
+    lengths = np.sqrt(np.bincount(rows, rarity[words] ** 2, batch.num_rows))
+    return rows, words, rarity[words] / np.maximum(lengths, 1e-9)[rows]
 
 
 def _multiply(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
@@ -26,13 +28,13 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def moments(axes: np.ndarray) -> BatchMapper:
+def moments(rarity: np.ndarray, axes: np.ndarray) -> BatchMapper:
     """For a task's word vectors X, one row that holds the column sums of X and then X'X times ``axes``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(axes), 1 + axes.shape[1]))
         for batch in batches:
-            rows, words, weights = _entries(batch)
+            rows, words, weights = _entries(batch, rarity)
             placed = _multiply(rows, words, weights, axes, batch.num_rows)
             sums += _multiply(words, rows, weights, np.column_stack([np.ones(batch.num_rows), placed]), len(axes))
         yield pa.record_batch({"sums": [sums.T.ravel()]})
@@ -40,15 +42,15 @@ def moments(axes: np.ndarray) -> BatchMapper:
     return apply
 
 
-def embedding(mean: np.ndarray, axes: np.ndarray) -> BatchMapper:
-    """Replace each sparse word vector by its centred position along ``axes``, scaled to length 1."""
+def embedding(rarity: np.ndarray, mean: np.ndarray, axes: np.ndarray) -> BatchMapper:
+    """Replace each review's words by its centred position along ``axes``, scaled to length 1."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            placed = _multiply(*_entries(batch), axes, batch.num_rows) - mean @ axes
+            placed = _multiply(*_entries(batch, rarity), axes, batch.num_rows) - mean @ axes
             placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-9)
             vectors = pa.ListArray.from_arrays(np.arange(0, placed.size + 1, axes.shape[1]), placed.ravel())
-            yield batch.drop_columns(["indices", "values"]).append_column("vector", vectors)
+            yield batch.drop_columns(["indices"]).append_column("vector", vectors)
 
     return apply
 
@@ -67,21 +69,23 @@ def hyperplane_hashes(planes: np.ndarray) -> BatchMapper:
 
 
 def nearest_in_block(count: int) -> Callable[[pa.Table], pa.Table]:
-    """For each review of a block, its ``count`` nearest others that share none of its ``artists``."""
+    """For each review of a block, its ``count`` nearest others.
+
+    A row of the block is either a review with its ``vector``, or a list of ``urls`` not to be paired.
+    """
 
     def apply(block):
-        block = block.sort_by("review_url")
-        vectors, artists = _matrix(block["vector"].combine_chunks()), block["artists"].combine_chunks()
+        members = block.filter(block["review_url"].is_valid()).sort_by("review_url")
+        urls, vectors = members["review_url"], _matrix(members["vector"].combine_chunks())
         closeness = vectors @ vectors.T
         np.fill_diagonal(closeness, -np.inf)
-        owners, ids = artists.value_parent_indices().to_numpy(), artists.flatten().to_numpy()
-        distinct, uses = np.unique(ids, return_counts=True)
-        for artist in distinct[uses > 1]:
-            credited = owners[ids == artist]
-            closeness[np.ix_(credited, credited)] = -np.inf
-        nearest = np.argsort(-closeness, axis=1, kind="stable")[:, :count]
+        row_of = {url: row for row, url in enumerate(urls.to_pylist())}
+        for listed in block["urls"].drop_null().to_pylist():
+            rows = [row_of[url] for url in listed]
+            closeness[np.ix_(rows, rows)] = -np.inf
+        nearest = np.argpartition(-closeness, min(count, len(urls) - 1), axis=1)[:, :count]
         reviews, places = np.nonzero(np.isfinite(np.take_along_axis(closeness, nearest, axis=1)))
-        related, urls = nearest[reviews, places], block["review_url"]
+        related = nearest[reviews, places]
         columns = [urls.take(reviews), urls.take(related), closeness[reviews, related]]
         return pa.table(columns, names=["review_url", "related_url", "similarity"])
 

@@ -7,7 +7,6 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 
 from linernotes.analytics.facts import genre_sets
 from linernotes.learning import kernels
-from linernotes.learning.features import fit_vocabulary, tokenised, with_unit_length
+from linernotes.learning.features import fit_vocabulary, tokenised
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.operators.sequences import look_back, total
+from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import Tables
 from linernotes.sources import scratch
 
@@ -29,6 +29,7 @@ DIMENSIONS = 16
 POWER_STEPS = 4
 MERGE_GROUPS = 64
 ORDERINGS = 3
+HASH_BITS = 62
 BLOCK_SIZE = 256
 SEED = 20240101
 
@@ -41,14 +42,22 @@ class SemanticSpace(NamedTuple):
     axes: np.ndarray
 
 
-def _principal_axes(weighted: DataFrame, words: int, reviews: int) -> tuple[np.ndarray, np.ndarray]:
+def _rarity(held: DataFrame, words: int, reviews: int) -> np.ndarray:
+    """The inverse document frequency of each word of the vocabulary."""
+    holders = held.select(F.explode("indices").alias("word")).groupBy("word").count().toArrow()
+    counts = np.bincount(holders["word"].to_numpy(), holders["count"].to_numpy(), words)
+    return np.log((reviews + 1) / (counts + 1))
+
+
+def _principal_axes(held: DataFrame, rarity: np.ndarray, reviews: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean word vector and the leading axes of variation, by subspace iteration (Halko et al., 2011).
 
     A step is one pass over the reviews. Only a words-by-dimensions matrix, of bounded size, is kept.
     """
+    words = len(rarity)
     axes = np.random.default_rng(SEED).normal(size=(words, min(DIMENSIONS, words)))
     for _ in range(POWER_STEPS):
-        parts = weighted.select("indices", "values").mapInArrow(kernels.moments(axes), "sums array<double>")
+        parts = held.select("indices").mapInArrow(kernels.moments(rarity, axes), "sums array<double>")
         merged = parts.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
             Summarizer.sum(array_to_vector(F.col("sums"))).alias("sums")
         )
@@ -61,40 +70,52 @@ def _principal_axes(weighted: DataFrame, words: int, reviews: int) -> tuple[np.n
 def semantic_space(reviews: DataFrame) -> SemanticSpace:
     """Learn the space from the bodies alone, and place every review that has one."""
     with scratch.temporary_stage(reviews.sparkSession) as stage:
-        texts = stage(tokenised(reviews).select("review_url", "pub_date", "words"))
+        texts = stage(tokenised(reviews).selectExpr("review_url", "pub_date", "array_distinct(words) AS words"))
         if not (count := texts.count()):
             nothing = reviews.where("false").selectExpr("review_url", "pub_date", "array(0D) AS vector")
             return SemanticSpace(nothing, [], np.zeros((0, 1)))
         vocabulary = fit_vocabulary(texts, count, binary=True, size=VOCABULARY_SIZE)
-        counted = stage(vocabulary.transform(texts).drop("words"))
-        rarity = IDF(inputCol="counts", outputCol="weights").fit(counted)
-        sparse = with_unit_length(rarity.transform(counted), "weights").withColumn("sparse", F.unwrap_udt("features"))
-        weighted = stage(sparse.select("review_url", "pub_date", "sparse.indices", "sparse.values"))
         words = vocabulary.vocabulary
-        mean, axes = _principal_axes(weighted, len(words), count)
+        indices = F.unwrap_udt("counts").indices.alias("indices")
+        held = stage(vocabulary.transform(texts).select("review_url", "pub_date", indices))
+        rarity = _rarity(held, len(words), count)
+        mean, axes = _principal_axes(held, rarity, count)
         schema = "review_url string, pub_date timestamp_ntz, vector array<double>"
-        return SemanticSpace(scratch.stage(weighted.mapInArrow(kernels.embedding(mean, axes), schema)), words, axes)
+        return SemanticSpace(scratch.stage(held.mapInArrow(kernels.embedding(rarity, mean, axes), schema)), words, axes)
+
+
+def _blocks(space: SemanticSpace) -> DataFrame:
+    """Each review's ``block`` in each ``ordering``.
+
+    The reviews are put in several orders by random-hyperplane hashes, which keep similar ones close.
+    Each order is cut into blocks of fixed size, however many reviews hash alike. One more order is
+    random: it gives partners to a review whose other blocks hold only reviews of the same artist.
+    """
+    planes = np.random.default_rng(SEED).normal(size=(ORDERINGS, space.axes.shape[1], HASH_BITS))
+    hashed = space.reviews.mapInArrow(kernels.hyperplane_hashes(planes), "review_url string, ordering int, hash bigint")
+    at_random = space.reviews.selectExpr("review_url", f"{ORDERINGS}", "xxhash64(review_url)")
+    placed = look_back(hashed.union(at_random), ["ordering"], ["hash", "review_url"], position=total(F.lit(1)))
+    return placed.selectExpr("review_url", "ordering", f"coalesce(position, 0) DIV {BLOCK_SIZE} AS block")
 
 
 def related_reviews(tables: Tables, places: int = 5) -> DataFrame:
     """For each review, similar reviews that share no artist with it, by the cosine of their vectors.
 
-    The reviews are put in several orders by random-hyperplane hashes, which keep similar ones close.
-    Each order is cut into blocks of fixed size, however many reviews hash alike, and a review finds
-    its nearest within each of its blocks, so the work is linear. One more order is random: it gives
-    partners to a review whose other blocks hold nothing but reviews of the same artist.
+    A review is compared only within its few blocks, so the work is linear in the number of reviews.
     """
     space = semantic_space(tables["reviews"])
-    planes = np.random.default_rng(SEED).normal(size=(ORDERINGS, space.axes.shape[1], 62))
-    vectors = space.reviews.select("review_url", "vector")
-    hashed = vectors.mapInArrow(kernels.hyperplane_hashes(planes), "review_url string, ordering int, hash bigint")
-    at_random = vectors.selectExpr("review_url", f"{ORDERINGS}", "xxhash64(review_url)")
-    placed = look_back(hashed.union(at_random), ["ordering"], ["hash", "review_url"], position=total(F.lit(1)))
-    blocks = placed.selectExpr("review_url", "ordering", f"coalesce(position, 0) DIV {BLOCK_SIZE} AS block")
-    credits = tables["artist_review_map"].groupBy("review_url")
-    artists = credits.agg(F.collect_set(F.xxhash64("artist_id")).alias("artists"))
-    members = vectors.join(artists, "review_url", "left").join(blocks, "review_url")
-    found = members.groupBy("ordering", "block").applyInArrow(
+    blocks, block = _blocks(space), ["ordering", "block"]
+    members = skew_join(blocks, space.reviews.select("review_url", "vector"), "review_url")
+    same_artist = (
+        skew_join(tables["artist_review_map"], blocks, "review_url")
+        .groupBy(*block, "artist_id")
+        .agg(F.sort_array(F.collect_set("review_url")).alias("urls"))
+        .where("array_size(urls) > 1")
+        .drop("artist_id")
+        .distinct()
+    )
+    per_block = stack_by_name(members, same_artist).groupBy(*block)
+    found = per_block.applyInArrow(
         kernels.nearest_in_block(places), "review_url string, related_url string, similarity double"
     )
     pairs = found.groupBy("review_url", "related_url").agg(F.round(F.max("similarity"), 9).alias("similarity"))
@@ -114,7 +135,7 @@ def review_topics(reviews: DataFrame, topics: int = 10, words_per_topic: int = 8
     space = semantic_space(reviews)
     points = space.reviews.withColumn("features", array_to_vector(F.col("vector")))
     if space.words:
-        model = KMeans(k=topics, seed=SEED, predictionCol="topic").fit(points)
+        model = KMeans(k=topics, seed=SEED, solver="row", predictionCol="topic").fit(points)
         leading = np.argsort(-(model.clusterCenters() @ space.axes.T), kind="stable")[:, :words_per_topic]
         labels = [" ".join(space.words[index] for index in indices) for indices in leading]
         assigned = model.transform(points)

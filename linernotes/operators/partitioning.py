@@ -61,7 +61,8 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
     Spark applies a row-number limit in every task before the shuffle, so the task that ranks a
-    group receives at most ``count`` of its rows from each, however large the group is.
+    group receives at most ``count`` of its rows from each, however large the group is. The
+    hash in front of the keys only makes the sort cheaper.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)

@@ -71,7 +71,11 @@ def test_models_fall_back_when_there_is_nothing_to_learn(spark):
     assert tuples(predictions.predict_best_new_music(tables)) == [("b-0", False, 0.0)]
     assert tuples(predictions.fill_missing_genres(tables)) == [("b", "untagged", "Dub")]
     assert tuples(assignments.recommend_authors(tables)) == [("b", 1, "Ana")]
-    assert sum(row[3] for row in tuples(semantics.review_topics(tables["reviews"]))) == 2
+
+
+def test_a_single_review_is_a_single_theme(spark):
+    found = semantics.review_topics(reviewed(spark, ("a", TRAINS, 7.0, "a fine record"))["reviews"])
+    assert tuples(found.drop("top_words")) == [(0, 2015, 1, 1.0)]
 
 
 def test_held_out_reviews_fit_nothing(spark):
