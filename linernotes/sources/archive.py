@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.keys import archive_key
+from linernotes.operators.partitioning import spread
 from linernotes.schemas import REVIEW_PAGES
 from linernotes.sources.manifests import JSON_OPTIONS
 from linernotes.sources.versions import RUN, Draft, Version
@@ -27,7 +28,7 @@ def add_archives(draft: Draft, pages: DataFrame, append: bool) -> None:
 def write_archives(pages: DataFrame, folder: str, append: bool = False) -> None:
     """Publish pages, as they are, to an archive, in place of what it held unless appending."""
     draft = Version.latest(pages.sparkSession, folder).draft()
-    add_archives(draft, pages, append)
+    add_archives(draft, spread(pages), append)
     draft.publish()
 
 

@@ -67,6 +67,11 @@ def publish_batches(
     return timed.foreachBatch(publish).start()
 
 
+def is_fragmented(version: Version, table: Table) -> bool:
+    """Whether a table that every batch reads has so many runs that they should be folded into one."""
+    return version.run_count(table.name) > COMPACT_AFTER_RUNS
+
+
 def current_by_key(version: Version, table: Table) -> DataFrame:
     """A table maintained by ``upsert``: for each key, the row that was written last."""
     rows = version.read(table)
@@ -76,5 +81,5 @@ def current_by_key(version: Version, table: Table) -> DataFrame:
 def upsert(draft: Draft, table: Table, changed: DataFrame) -> None:
     """Write only the changed rows of a keyed table, and now and then fold its runs into one."""
     draft.write(table, changed)
-    if draft.run_count(table.name) > COMPACT_AFTER_RUNS:
+    if is_fragmented(draft, table):
         draft.write(table, current_by_key(draft, table), replace=True)

@@ -17,7 +17,7 @@ from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import RUN, Draft, Version
-from linernotes.streaming.batches import BatchWriter, current_by_key, publish_batches, upsert
+from linernotes.streaming.batches import BatchWriter, current_by_key, is_fragmented, publish_batches, upsert
 
 SESSION_GAP_MINUTES = 30
 FETCH_DEADLINE_HOURS = 168
@@ -178,8 +178,11 @@ def start_wait_tracker(
     that it mentions. A stream-to-stream join would pair every listing of a url with every fetch.
     """
 
+    def condensed(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy("url", "fetched_ts").agg(F.min("listed_ts").alias("listed_ts"))
+
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        draft.write(SIGHTINGS, batch.groupBy("url", "fetched_ts").agg(F.min("listed_ts").alias("listed_ts")))
+        draft.write(SIGHTINGS, condensed(batch))
         sightings = draft.read(SIGHTINGS)
         touched = sightings.where(F.col(RUN) == draft.number).select("url").distinct()
         listings = skew_join(sightings.where("listed_ts IS NOT NULL"), touched, "url", "left_semi")
@@ -189,6 +192,8 @@ def start_wait_tracker(
         )
         matches = listed.unionByName(in_time, allowMissingColumns=True).groupBy("url", "listed_ts")
         upsert(draft, FETCH_WAITS, matches.agg(F.min("fetched_ts").alias("fetched_ts")))
+        if is_fragmented(draft, SIGHTINGS):
+            draft.write(SIGHTINGS, condensed(sightings), replace=True)
 
     links = manifest_urls(manifests).selectExpr("url", "page_scrape_ts_utc AS listed_ts")
     pages = fetches.where("html != ''").selectExpr("url", "review_scrape_ts_utc AS fetched_ts")

@@ -18,7 +18,7 @@ from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import RUN, Draft, Version
 from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes
-from linernotes.streaming.batches import current_by_key, publish_batches, upsert
+from linernotes.streaming.batches import current_by_key, is_fragmented, publish_batches, upsert
 
 LOADED_FETCHES = Table(
     "loaded_fetches", {"review_url": "string", "review_scrape_ts_utc": "timestamp_ntz"}, key=("review_url",)
@@ -156,6 +156,10 @@ def start_score_watch(
         if stored.run_count(SCORE_CHANGES.name):
             outdated = skew_join(_current_changes(stored), touched, "url").where("changed_ts >= since")
             draft.supersede(SCORE_CHANGES.name, outdated.selectExpr(_CHANGE_KEY))
+        if is_fragmented(draft, OBSERVED_SCORES):
+            draft.write(OBSERVED_SCORES, observed.drop(RUN).distinct(), replace=True)
+            draft.write(SCORE_CHANGES, _current_changes(draft), replace=True)
+            draft.forget_superseded(SCORE_CHANGES.name)
 
     return publish_batches(fetches, out, write, every=every)
 

@@ -122,21 +122,31 @@ def test_sessions_survive_late_fetches_and_compaction(spark, duck, run_roughly,
     assert Version.latest(spark, out).run_count(monitors.ACTIVITY.name) == 1
 
 
-def test_waits_follow_late_listings(spark, duck, run_roughly):
+def test_waits_follow_late_listings(spark, duck, run_roughly, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_RUNS", 0)
     out = run_roughly(monitors.start_wait_tracker, PAGE_MANIFESTS, REVIEW_PAGES)
     assert_same_rows(monitors.fetch_waits(spark, out), duck.sql(equivalent_sql("stream_listing_to_fetch")).fetchall())
 
 
-def test_a_late_fetch_cancels_a_reported_change_within_one_backlog(spark, tmp_path):
-    days = [datetime(2024, 1, day) for day in (1, 2, 3)]
-    for arrival, (day, score) in enumerate([(days[0], "7"), (days[2], "8"), (days[1], "8")]):
+def test_a_late_fetch_cancels_a_reported_change_and_compaction_keeps_it_so(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "COMPACT_AFTER_RUNS", 1)
+    days = [datetime(2024, 1, day) for day in (1, 2, 3, 4)]
+    for arrival, (day, score) in enumerate([(0, "7"), (2, "8"), (1, "8"), (1, "8"), (3, "7")]):
         page = review_page([release(score=score)])
-        path = write_rows(tmp_path / "in" / f"{arrival}.parquet", REVIEW_PAGES, [("/a/", day, page)])
+        path = write_rows(tmp_path / "in" / f"{arrival}.parquet", REVIEW_PAGES, [("/a/", days[day], page)])
         os.utime(path, (arrival + 1, arrival + 1))
     out = str(tmp_path / "out")
 
     arriving = batches.read_stream(spark, tmp_path / "in", REVIEW_PAGES, files_per_batch=2)
     pages.start_score_watch(arriving, out).awaitTermination()
 
-    assert Version.latest(spark, out).number == 2
-    assert_same_rows(pages.watched_score_changes(spark, out), [("/a/", 0, days[1], days[0], 7.0, 8.0)])
+    assert Version.latest(spark, out).number == 3
+    expected = [("/a/", 0, days[1], days[0], 7.0, 8.0), ("/a/", 0, days[3], days[2], 8.0, 7.0)]
+    assert_same_rows(pages.watched_score_changes(spark, out), expected)
+
+
+def test_an_output_that_is_ahead_of_its_checkpoint_is_refused(spark, data_dir, tmp_path):
+    Version.latest(spark, tmp_path).draft().publish(batch=5)
+    arriving = batches.read_stream(spark, f"{data_dir}/review_pages.parquet", REVIEW_PAGES)
+    with pytest.raises(StreamingQueryException, match="at batch 5"):
+        pages.start_score_watch(arriving, str(tmp_path)).awaitTermination()
