@@ -40,6 +40,21 @@ def artist_career_steps(tables: Tables) -> DataFrame:
     )
 
 
+def _credited_repeats(releases: DataFrame, credits: DataFrame) -> DataFrame:
+    """Releases with those of their artists that could have the same ``base_title`` in another review.
+
+    Of the reviews with a title, the one with most artists is only probed for the artists of the
+    others. So a review with very many releases and artists never yields all their pairs.
+    """
+    sized = stage(skew_join(releases, credits.groupBy("review_url").count(), "review_url"))
+    largest = sized.groupBy("base_title").agg(F.expr("max_by(review_url, struct(count, review_url)) AS largest"))
+    smaller = skew_join(sized, largest, "base_title").where("review_url != largest")
+    listed = stage(skew_join(smaller, credits, "review_url"))
+    probes = listed.selectExpr("base_title", "artist_id", "largest AS review_url").distinct()
+    hits = skew_join(probes, credits, ["review_url", "artist_id"], "left_semi")
+    return listed.drop("largest").unionByName(skew_join(sized, hits, ["base_title", "review_url"]))
+
+
 def reissues_by_earlier_review(tables: Tables) -> DataFrame:
     """Releases in standard reviews whose artist and title, less any bracketed suffix, were reviewed before.
 
@@ -48,7 +63,7 @@ def reissues_by_earlier_review(tables: Tables) -> DataFrame:
     base_title = F.trim(F.lower(F.regexp_extract("title", r"\A[^(\[]*", 0))).alias("base_title")
     titles = tables["tombstones"].select("review_tombstone_id", "review_url", "title", base_title)
     dated = skew_join(titles.where("base_title != ''").distinct(), dated_reviews(tables), "review_url")
-    credited = stage(skew_join(dated, linked_credits(tables), "review_url"))
+    credited = stage(_credited_repeats(dated, stage(linked_credits(tables))))
     work = ["artist_id", "base_title"]
     originals = credited.groupBy(*work).agg(
         F.min(F.struct("pub_date", "review_tombstone_id")).alias("original"), F.max("pub_date").alias("last_reviewed")

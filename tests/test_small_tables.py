@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from linernotes.analytics import authors, labels, network, scores, sketches, texts
+from linernotes.analytics import artists, authors, labels, network, scores, sketches, texts
 from linernotes.learning import assignments, predictions, semantics
 from linernotes.operators.quality import quality_report
 from linernotes.operators.views import with_views
@@ -54,6 +54,18 @@ def test_labels_with_equal_means_share_a_rank(spark):
     assert_same_rows(ranks, [("D", 1), ("A", 2), ("B", 2), ("C", 4)])
 
 
+def test_a_reissue_is_found_in_a_huge_box_set_without_pairing_its_releases_and_artists(spark):
+    many = spark.range(100_000)
+    tables = reviewed(spark, ("old", TRAINS, 5.0, ""), ("box", HELD_OUT, 5.0, ""), artist_review_map=[("old", "7")])
+    additions = {
+        "artists": many.selectExpr("string(id)", "'Name'", "'/artists/x/'"),
+        "artist_review_map": many.selectExpr("'box'", "string(id)"),
+        "tombstones": many.selectExpr("'disc-' || id", "'box'", "int(id + 1)", "string(id)", "5D", "false", "false"),
+    }
+    tables |= {name: tables[name].union(rows) for name, rows in additions.items()}
+    assert tuples(artists.reissues_by_earlier_review(tables)) == [("box-0", "Title", "old-0", TRAINS, 4)]
+
+
 def test_a_search_needs_a_word(spark):
     with pytest.raises(ValueError, match="no word"):
         texts.search_reviews(warehouse_of(spark)["reviews"], ["?!"])
