@@ -15,6 +15,7 @@ SUNDAY = 6
 
 
 def is_valid_score(score: Column) -> Column:
+    """Whether a score is on the scale, both ends included. NaN is not."""
     return score.between(LOWEST_SCORE, HIGHEST_SCORE)
 
 

@@ -47,13 +47,20 @@ class Version:
 
     @staticmethod
     def latest(spark: SparkSession, path: str, must_exist: bool = False) -> Version:
-        """The version that was published last."""
+        """The version that was published last.
+
+        ``must_exist`` is for inputs. It refuses a missing folder, and one that holds nothing but an
+        unfinished first run, which would otherwise pass for an empty input.
+        """
         root = Location(spark, path)
+        log = root / "_versions"
+        if name := log.last_name("[0-9]*.json"):
+            return Version(root, **json.loads((log / name).read_text()))
         if must_exist and not root.exists():
             raise FileNotFoundError(f"{path} does not exist")
-        log = root / "_versions"
-        name = log.last_name("[0-9]*.json")
-        return Version(root, **json.loads((log / name).read_text())) if name else Version(root, 0, {}, {})
+        if must_exist and not root.last_name("?*.*") and root.last_name(f"*/{RUN}=*"):
+            raise FileNotFoundError(f"{path} holds only an unfinished run")
+        return Version(root, 0, {}, {})
 
     def draft(self) -> Draft:
         """Start the next run from this version."""

@@ -13,7 +13,7 @@ from linernotes.errors import BadInputError, ConcurrentWriteError, LinerNotesErr
 from linernotes.plans.archiving import DAMAGED_LINES, salvage_archive, salvage_report
 from linernotes.schemas import GENRE_REVIEW_MAP, PAGE_MANIFESTS, REVIEW_PAGES
 from linernotes.sources import scratch
-from linernotes.sources.archive import read_archives, write_archives
+from linernotes.sources.archive import add_archives, read_archives, write_archives
 from linernotes.sources.manifests import read_manifests, write_manifests
 from linernotes.sources.versions import Version, publish_table
 from linernotes.sources.warehouse import open_warehouse
@@ -69,6 +69,12 @@ def test_a_missing_folder_fails_at_once(spark, tmp_path, read):
         read(spark, tmp_path / "missing")
 
 
+def test_an_unfinished_first_run_is_not_taken_for_an_empty_input(spark, tmp_path):
+    add_archives(Version.latest(spark, tmp_path).draft(), frame(spark, REVIEW_PAGES, [("/a/", MOMENT, "x")]), False)
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        read_archives(spark, tmp_path)
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="reviews"):
         open_warehouse(spark, tmp_path)["reviews"]
