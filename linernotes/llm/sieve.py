@@ -1,0 +1,27 @@
+"""Keep rows that have no partner out of a join's shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linernotes.operators.partitioning import skew_join
+
+KEYS_PER_WORD = 4
+MAX_WORDS = 1 << 21
+"""The bound on the broadcast, in 64-bit words. A sieve for more keys only lets more rows through."""
+
+
+def sieved_join(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi ``skew_join`` for when few of the rows have a key of the staged table ``wanted``.
+
+    Those keys are first hashed into a bitmap, which stops most other rows where they are read.
+    """
+    words = min(1 + wanted.count() // KEYS_PER_WORD, MAX_WORDS)
+    digest = f"xxhash64({', '.join(on)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {words})", f"shiftleft(1L, int({digest} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bit}) AS sieve_bits"))
+    passed = rows.join(F.broadcast(bitmap), F.expr(f"{word} = sieve_word AND ({bit} & sieve_bits) != 0"), "left_semi")
+    return skew_join(passed, wanted, on, how)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import as_lists, bounds_of, list_bounds, owners, ranges, run_starts
 from linernotes.llm.batches import annotate, free_name
+from linernotes.llm.sieve import sieved_join
 from linernotes.llm.staging import workspace
 from linernotes.llm.suffix_tree import later_repeats
 from linernotes.llm.words import SPANS, Words, window_fingerprints
@@ -50,12 +51,13 @@ def _suspect_windows(texts: DataFrame, window: int, stage: scratch.Stage) -> Dat
         text = owners(bounds)
         runs = np.flatnonzero(run_starts(anchors, text))
         columns = [anchors[runs].view(np.int64), runs - bounds[text[runs]], np.diff(runs, append=len(starts))]
-        return [as_lists(np.searchsorted(runs, bounds), pa.StructArray.from_arrays(columns, ["anchor", "start", "length"]))]
+        anchored = pa.StructArray.from_arrays(columns, ["anchor", "start", "length"])
+        return [as_lists(np.searchsorted(runs, bounds), anchored)]
 
     found = annotate(texts, find_anchors, ["text"], "runs array<struct<anchor: long, start: int, length: int>>")
     runs = stage(found.drop("text")).select(*DOCUMENT, F.inline("runs"))
     shared = runs.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared")).where("is_shared")
-    suspects = skew_join(runs, stage(shared.select("anchor")), "anchor", "left_semi")
+    suspects = sieved_join(runs, stage(shared.select("anchor")), ["anchor"], "left_semi")
     return stage(suspects.groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "length")).alias("suspects")))
 
 
@@ -87,21 +89,23 @@ def repeated_windows(docs: DataFrame, window: int, max_group: int) -> DataFrame:
     content = ["head", "digest"]
 
     with workspace(docs.sparkSession) as stage:
-        suspected = skew_join(texts, _suspect_windows(texts, window, stage), DOCUMENT)
-        occurrences = stage(_spell_passages(suspected, window, symbol_words))
-        passages = occurrences.groupBy(*content, "windows").agg(
-            F.min("doc_id").alias("owner"), F.first("symbols").alias("symbols")
-        )
-        passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
+        with scratch.temporary_stage(docs.sparkSession) as stage_briefly:
+            suspected = sieved_join(texts, _suspect_windows(texts, window, stage_briefly), DOCUMENT)
+            found = stage_briefly(_spell_passages(suspected, window, symbol_words))
+            once = F.min("doc_id").alias("owner"), F.first("symbols").alias("symbols")
+            passages = found.groupBy(*content, "windows").agg(*once)
+            passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
+            occurrences = stage(found.drop("symbols").distinct())
+
         spelled = F.arrays_zip(*(column.alias(name) for name, column in symbols.items()))
         suffixes = passages.select("passage", "owner", F.posexplode(spelled).alias("offset", "suffix"))
-        later = later_repeats(suffixes.select("passage", "owner", "offset", "suffix.*"), list(symbols), max_group, stage)
+        later = later_repeats(suffixes.select("*", "suffix.*").drop("suffix"), list(symbols), max_group, stage)
         later = stage(later.groupBy("passage").agg(F.collect_list("offset").alias("offsets")))
 
         verdicts = passages.select(*content, "passage", "owner").join(later, "passage", "left")
-        judged = skew_join(occurrences.drop("symbols").distinct(), verdicts, content)
+        judged = skew_join(occurrences, verdicts, content)
         # Whoever is not the first to have a passage repeats all of it.
-        starts = F.expr("if(doc_id > owner, sequence(start, start + windows - 1), transform(offsets, at -> start + at))")
+        starts = F.expr("transform(if(doc_id > owner, sequence(0, windows - 1), offsets), at -> start + at)")
         repeating = judged.where("doc_id > owner OR offsets IS NOT NULL").groupBy(DOCUMENT)
         return scratch.stage(repeating.agg(F.flatten(F.collect_list(starts)).alias("repeats")))
 
@@ -143,5 +147,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, max_group: int = 2048) ->
     version, repeats, rest = (free_name(docs, name) for name in ("version", "repeats", "rest"))
     found = repeated_windows(docs, window, max_group).toDF("doc_id", version, repeats)
     marked = docs.withColumn(version, F.xxhash64("text")).join(found, ["doc_id", version], "left")
-    shortened = annotate(marked, cut, ["text", repeats], f"n_words long, n_removed long, removed_spans {SPANS}, {rest} string")
+    schema = f"n_words long, n_removed long, removed_spans {SPANS}, {rest} string"
+    shortened = annotate(marked, cut, ["text", repeats], schema)
     return shortened.withColumn("text", F.coalesce(rest, "text")).drop(version, repeats, rest)

@@ -43,9 +43,9 @@ def deep_nodes(roots: np.ndarray, symbols: Sequence[np.ndarray]) -> tuple[np.nda
 def later_repeats(suffixes: DataFrame, symbols: Sequence[str], max_group: int, stage: Stage) -> DataFrame:
     """``passage`` and ``offset`` of each suffix that lies under one deep node with a suffix of a smaller ``owner``.
 
-    The columns ``symbols`` spell each suffix down to full depth. No subtree built in a task has more
-    than ``max_group`` suffixes. A prefix that has more even at full depth is itself a deep node, and
-    the aggregation that found it has also found its smallest owner.
+    The columns ``symbols`` are hashes that spell each suffix down to full depth. No subtree built in a
+    task has more than ``max_group`` suffixes. A prefix that has more even at full depth is itself a deep
+    node, and the aggregation that found it has also found its smallest owner.
     """
 
     def read_subtrees(table: pa.Table) -> list[pa.ChunkedArray]:
@@ -59,7 +59,8 @@ def later_repeats(suffixes: DataFrame, symbols: Sequence[str], max_group: int, s
         prefix = list(symbols[:depth])
         nodes = pending.groupBy(prefix).agg(F.count("*").alias("size"), F.min("owner").alias("smallest"))
         crowded = stage(nodes.where(F.col("size") > max_group))
-        placed.append(skew_join(pending, crowded, prefix, "left_anti").withColumn("root", F.xxhash64(*prefix)))
+        root = F.xxhash64(*prefix) if depth > 1 else F.col(prefix[0])
+        placed.append(skew_join(pending, crowded, prefix, "left_anti").withColumn("root", root))
         pending = stage(skew_join(pending, crowded, prefix, "left_semi"))
         if pending.isEmpty():
             break
