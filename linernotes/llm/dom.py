@@ -30,6 +30,7 @@ FURNITURE_WORDS = frozenset(
     "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 TEXT, IS_PROSE, HEADLINE, ARTICLE, MAIN, HEADER, FURNITURE = (1 << bit for bit in range(7))
@@ -93,10 +94,16 @@ class Page(HTMLParser):
         self._looks: dict[tuple, int] = {}
         self._pieces: list[str] = []
         self._link_characters = self._links = 0
-        self.feed(html)
-        self.close()
+        self.feed(_ENDLESS_NUMBER.sub("&#xFFFD", html))
+        # What the parser still holds back is either the last text or a tag that the page's end cut off.
+        if not self.rawdata.startswith("<"):
+            self.close()
         self._end_text()
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as browsers do. The standard library raises on the kinds that it does not know."""
+        return self.parse_bogus_comment(start, report)
+
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             parent = self._stack[-1].node

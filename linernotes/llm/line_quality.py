@@ -27,7 +27,7 @@ BELIEFS = {
     "constant": 3.0,
     "length": 1.0,
     "ends_like_a_sentence": 0.5,
-    "symbols_per_word": -12.0,
+    "symbols_per_word": -16.0,
     "exclamations_per_word": -4.0,
     "capitals_per_character": -3.0,
     "digits_per_character": -2.0,

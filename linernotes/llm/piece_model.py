@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ class PieceModel:
         ranks = np.unique([-processor.get_score(at) for at in merges.values()], return_inverse=True)[1]
         self.pairs, self.no_pair = pa.array(list(merges), pa.int64()), len(merges)
         self.merged, self.ranks = np.array([*merges.values(), -1]), np.append(ranks, self.size)
-        neighbours = {symbols[left] << 32 | symbols[right] for piece in pieces for left, right in zip(piece, piece[1:])}
+        neighbours = {symbols[left] << 32 | symbols[right] for piece in pieces for left, right in pairwise(piece)}
         self.neighbours = pa.array(sorted(neighbours), pa.int64())
 
     def _symbol(self, character: str) -> int:
@@ -101,7 +102,7 @@ class PieceModel:
         symbols, ranks, merged, heap = symbols.tolist(), self.ranks.tolist(), self.merged.tolist(), []
         following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
         bounds = bounds_of(lengths).tolist()
-        for start, end in zip(bounds, bounds[1:]):
+        for start, end in pairwise(bounds):
             preceding[start] = following[end - 1] = -1
 
         def pair_at(at: int) -> int | None:
@@ -166,7 +167,11 @@ class PieceModel:
         """The text of each sequence of packed ids, without the space that encoding puts in front."""
         ids = np.frombuffer(b"".join(packed), ID_TYPE)
         bounds = bounds_of([len(each) // ID_TYPE.itemsize for each in packed])
-        spoken = np.append(np.flatnonzero(~self.is_control.take(ids)), len(ids))
+        is_control = self.is_control.take(ids)
+        spoken = np.append(np.flatnonzero(~is_control), len(ids))
         first = np.append(ids, self.end_id)[spoken[np.searchsorted(spoken, bounds[:-1])]]
-        surfaces = spell_out(self.surfaces, ids, bounds).to_pylist()
-        return [valid_text(text[skip:]) for text, skip in zip(surfaces, self.opens_word[first].tolist())]
+        # Bytes on either side of a control id do not join into a character.
+        cuts = np.union1d(bounds, np.flatnonzero(is_control))
+        parts = [valid_text(part) for part in spell_out(self.surfaces, ids, cuts).to_pylist()]
+        texts = ["".join(parts[start:end]) for start, end in pairwise(np.searchsorted(cuts, bounds))]
+        return [text[skip:] for text, skip in zip(texts, self.opens_word[first].tolist())]

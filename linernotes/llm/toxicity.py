@@ -26,8 +26,9 @@ EXCEPTIONS = (
 )
 FOLDS = 5
 STEM_LENGTHS = (3, 8)
-MIN_EVIDENCE = 12.0
-"""The likelihood-ratio statistic that a term needs. Chance alone gives that to about one term in 2,000."""
+MIN_WEIGHT = 0.05
+PRIOR_LOG_ODDS = -8.0
+"""That a term is abusive, before its counts are seen. Among so many terms, some fall into toxic texts by chance."""
 
 SMOOTHING_WORDS = 100
 """Added to every text's length, so that one doubtful word does not condemn a short text."""
@@ -38,8 +39,8 @@ class ToxicityModel(NamedTuple):
 
     terms: Mapping[str, float]
     exceptions: Sequence[str] = EXCEPTIONS
-    intercept: float = -5.0
-    slope: float = 7.0
+    intercept: float = -6.0
+    slope: float = 14.0
 
 
 def _fold(texts: list[bytes]) -> list[str]:
@@ -52,6 +53,11 @@ def _measure(matcher: Matcher, folded: str) -> tuple[int, float]:
     return hits, 100 * weight / (folded.count(" ") - 1 + SMOOTHING_WORDS)
 
 
+def _saturated(density: np.ndarray) -> np.ndarray:
+    """A density scaled from 0 to 1, so that a text which repeats one term endlessly cannot bend the curve."""
+    return density / (1 + density)
+
+
 def _count_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Promising terms, their uses by fold and label, and the uses of all words. A text uses a word at most once."""
     words = sample.selectExpr("2 * fold + int(label) AS cell", "array_distinct(split(trim(text), ' ')) AS words")
@@ -68,22 +74,22 @@ def _count_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], np.ndarr
 
 
 def _weigh_terms(terms: list[str], uses: np.ndarray, totals: np.ndarray) -> dict[str, float]:
-    """The terms that are clearly commoner in toxic texts, each weighted by how little of its use is innocent."""
+    """The terms that are clearly commoner in toxic texts, weighted by how surely and how purely they are so."""
     expected = uses.sum(axis=1, keepdims=True) * (totals + 1) / (totals + 1).sum()
-    evidence = 2 * np.sum(uses * np.log(np.maximum(uses, 1) / np.maximum(expected, 1e-9)), axis=1)
+    evidence = np.sum(uses * np.log(np.maximum(uses, 1) / np.maximum(expected, 1e-9)), axis=1)
     precision = (uses[:, 1] - expected[:, 1]) / (expected[:, 0] + 1)
-    chosen = np.flatnonzero((evidence >= MIN_EVIDENCE) & (precision >= 0.5))
-    return {terms[at]: float(precision[at] ** 2) for at in chosen}
+    weights = sigmoid(PRIOR_LOG_ODDS + evidence) * precision**2
+    return {terms[at]: float(weights[at]) for at in np.flatnonzero((weights >= MIN_WEIGHT) & (precision >= 0.5))}
 
 
 def _fit_curve(density: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> list[float]:
-    features = np.column_stack([np.ones(len(density)), np.sqrt(density)])
+    features = np.column_stack([np.ones(len(density)), _saturated(density)])
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds = features @ weights
         return np.sum(np.logaddexp(0, log_odds) - toxic * log_odds), (sigmoid(log_odds) - toxic) @ features
 
-    return most_probable(loss, prior, pull=0.5).tolist()
+    return most_probable(loss, prior, pull=0.2).tolist()
 
 
 def fit_toxicity_model(
@@ -134,6 +140,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(encoded: list[bytes]) -> list:
         hits, density = zip(*(_measure(matcher, folded) for folded in _fold(encoded)))
-        return [hits, density, sigmoid(intercept + slope * np.sqrt(density))]
+        return [hits, density, sigmoid(intercept + slope * _saturated(np.array(density)))]
 
     return annotate(docs, score, ["text"], "n_hits long, density double, score double")
