@@ -8,15 +8,18 @@ connected components. Texts are read a second time only to confirm links.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.arrays import as_binaries, as_lists, bounds_of
+from linernotes.concurrency import run_together
+from linernotes.llm.arrays import as_lists, bounds_of
 from linernotes.llm.batches import annotate, free_name
 from linernotes.llm.minhash import COORDINATES, match_threshold, shingle_sets, signatures
+from linernotes.llm.sieve import sieved_join
 from linernotes.llm.signature_join import confirmed_links, first_tiles, prefixes, remaining_tiles, seats_with_candidates
 from linernotes.llm.staging import workspace
 from linernotes.operators.graph import connected_components, relabel
@@ -41,15 +44,19 @@ def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
     return annotate(texts, sketch, ["text"], schema, SKETCH_SLICE_BYTES).drop("text")
 
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """``node`` and packed ``shingles`` for the given nodes, from the text of each one's first document."""
+def _index(texts: DataFrame, shingle_words: int, matches: int, stage: scratch.Stage) -> list[DataFrame]:
+    """The documents with the ``digest`` of their set, one ``node`` per distinct set, and the nodes' ``prefixes``.
 
-    def pack(encoded: list[bytes]) -> list:
-        shingles, bounds = shingle_sets(encoded, shingle_words)
-        return [as_binaries(bounds * shingles.itemsize, shingles)]
-
-    chosen = skew_join(texts, nodes.select("doc_id", "version", "node"), ["doc_id", "version"]).dropDuplicates(["node"])
-    return annotate(chosen, pack, ["text"], "shingles binary").select("node", "shingles")
+    The signatures are the bulk of the data and are removed as soon as these three are written.
+    """
+    with scratch.temporary_stage(texts.sparkSession) as stage_briefly:
+        sketches = _sketch(texts, shingle_words).withColumn("digest", F.expr("if(doc_id IS NULL, NULL, digest)"))
+        sketches = stage_briefly(sketches)
+        first = F.min(F.struct("doc_id", "version", "n_shingles", "signature")).alias("first")
+        nodes = sketches.where("digest IS NOT NULL").groupBy("digest").agg(first)
+        nodes = stage_briefly(nodes.select("digest", "first.*", F.monotonically_increasing_id().alias("node")))
+        kept = sketches.drop("signature"), nodes.drop("signature"), prefixes(nodes, matches, stage_briefly)
+        return run_together(texts.sparkSession, *(partial(stage, rows) for rows in kept))
 
 
 def _classify(docs: DataFrame, shingle_words: int, similarity: float, miss_rate: float, tile_size: int) -> DataFrame:
@@ -57,31 +64,29 @@ def _classify(docs: DataFrame, shingle_words: int, similarity: float, miss_rate:
     if not 0 < similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
     demands = match_threshold(similarity, miss_rate), Fraction(str(similarity))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary"))
 
     with workspace(docs.sparkSession) as stage:
-        sketches = stage(_sketch(texts, shingle_words).withColumn("digest", F.expr("if(doc_id IS NULL, NULL, digest)")))
-        first = F.min(F.struct("doc_id", "version", "n_shingles", "signature")).alias("first")
-        nodes = sketches.where("digest IS NOT NULL").groupBy("digest").agg(first)
-        nodes = stage(nodes.select("digest", "first.*", F.monotonically_increasing_id().alias("node")))
-        prefixed = stage(prefixes(nodes, demands[0], stage))
-        sets = stage(_full_sets(texts, stage(nodes.drop("signature").join(prefixed, "node", "left_semi")), shingle_words))
+        members, nodes, prefixed = _index(texts, shingle_words, demands[0], stage)
+        suspects = stage(nodes.join(prefixed, "node", "left_semi").select("doc_id", "version", "node"))
+        suspect_texts = sieved_join(texts, suspects, ["doc_id", "version"]).select("node", "text")
+        suspect_texts = stage(suspect_texts.dropDuplicates(["node"]))
 
         def merges(tiles: DataFrame) -> DataFrame:
             seats = stage(seats_with_candidates(tiles, *demands))
-            links = stage(confirmed_links(skew_join(seats, sets, "node"), *demands))
-            return links if links.isEmpty() else connected_components(links)
+            links = stage(confirmed_links(sieved_join(suspect_texts, seats, ["node"]), shingle_words, *demands))
+            return links if links.isEmpty() else stage(connected_components(links))
 
-        most = stage(merges(first_tiles(prefixed, tile_size)))
+        most = merges(first_tiles(prefixed, tile_size))
         crowded = prefixed.where(F.array_max("prefix") > tile_size).withColumn("label", F.col("node"))
         rest = merges(remaining_tiles(stage(relabel(crowded, "label", most)), tile_size, stage))
 
         labelled = nodes.select("digest", "doc_id", F.col("node").alias("label"))
         labelled = stage(relabel(relabel(labelled, "label", most), "label", rest))
         components = skew_join(labelled, labelled.groupBy("label").agg(F.min("doc_id").alias("smallest")), "label")
-        placed = skew_join(sketches, components.select("digest", "smallest"), "digest", "left")
-        placed = placed.select("doc_id", "version", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
-        return scratch.stage(placed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        placed = skew_join(members, components.select("digest", "smallest"), "digest", "left")
+        placed = placed.selectExpr("doc_id", "version", "n_shingles", "coalesce(smallest, doc_id) AS component_id")
+        return scratch.stage(placed.selectExpr("*", "doc_id <=> component_id AS kept"))
 
 
 def near_duplicates(

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import list_bounds, owners, ranges, run_starts
-from linernotes.llm.batches import map_groups
-from linernotes.llm.minhash import COORDINATES
+from linernotes.llm.batches import map_groups, text_slices
+from linernotes.llm.minhash import COORDINATES, shingle_sets
+from linernotes.llm.sieve import sieved_join
 from linernotes.operators.partitioning import skew_join
 from linernotes.sources.scratch import Stage
 
@@ -42,7 +43,7 @@ def prefixes(sets: DataFrame, matches: int, stage: Stage) -> DataFrame:
     sizes = F.count("*").alias("sets"), F.expr(f"sum(1 + n_shingles div {SHINGLES_PER_SEAT}) AS seats")
     lists = stage(postings.groupBy("token").agg(*sizes).where("sets > 1").drop("sets"))
     ordered = F.sort_array(F.collect_list(F.struct("seats", "token"))).alias("lists")
-    shared = skew_join(postings, lists, "token").groupBy("node", "n_shingles").agg(ordered)
+    shared = sieved_join(postings, lists, ["token"]).groupBy("node", "n_shingles").agg(ordered)
     prefix = f"slice(lists.seats, 1, size(lists) - {matches} + 1) AS prefix"
     return shared.where(F.size("lists") >= matches).selectExpr("node", "n_shingles", "lists.token AS tokens", prefix)
 
@@ -130,7 +131,7 @@ class _Tiles:
 
 
 def seats_with_candidates(tiles: DataFrame, matches: int, similarity: Fraction) -> DataFrame:
-    """The seats that have a candidate in their tile. Only these need their full sets."""
+    """The seats that have a candidate in their tile. Only these need their texts."""
 
     def screen(table: pa.Table) -> list[pa.ChunkedArray]:
         label, chosen = table["label"].to_numpy(), np.zeros(len(table), bool)
@@ -145,12 +146,13 @@ def seats_with_candidates(tiles: DataFrame, matches: int, similarity: Fraction)
     return map_groups(tiles, ["tile", "side"], screen, SEATS)
 
 
-def confirmed_links(tiles: DataFrame, matches: int, similarity: Fraction) -> DataFrame:
-    """Links (``node``, ``hub``) between labels, enough to connect all candidates whose ``shingles`` are similar."""
+def confirmed_links(tiles: DataFrame, shingle_words: int, matches: int, similarity: Fraction) -> DataFrame:
+    """Links (``node``, ``hub``) between labels, enough to connect all candidates whose ``text`` gives similar sets."""
 
     def confirm(table: pa.Table) -> list[np.ndarray]:
         labels, label = np.unique(table["label"].to_numpy(), return_inverse=True)
-        sets = [np.frombuffer(each.as_buffer(), np.uint64) for each in table["shingles"]]
+        sliced = (shingle_sets(texts, shingle_words) for _, texts in text_slices(table["text"]))
+        sets = [each for shingles, bounds in sliced for each in np.split(shingles, bounds[1:-1])]
         component, links = np.arange(len(labels)), []
 
         def apart(one, other):
