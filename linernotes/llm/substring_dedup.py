@@ -84,8 +84,7 @@ def repeated_windows(docs: DataFrame, window: int, max_group: int) -> DataFrame:
     """``doc_id``, ``version`` and ``repeats``, the first words of the windows that an earlier document has."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").dropna()
     symbol_words = -(-window // SYMBOLS_PER_WINDOW)
-    depths = [*range(0, window - symbol_words, symbol_words), window - symbol_words]
-    symbols = {f"symbol_{depth}": F.slice("symbols", depth + 1, F.col("windows")) for depth in depths}
+    steps = [*range(0, window - symbol_words, symbol_words), window - symbol_words]
     content = ["head", "digest"]
 
     with workspace(docs.sparkSession) as stage:
@@ -97,9 +96,7 @@ def repeated_windows(docs: DataFrame, window: int, max_group: int) -> DataFrame:
             passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
             occurrences = stage(found.drop("symbols").distinct())
 
-        spelled = F.arrays_zip(*(column.alias(name) for name, column in symbols.items()))
-        suffixes = passages.select("passage", "owner", F.posexplode(spelled).alias("offset", "suffix"))
-        later = later_repeats(suffixes.select("*", "suffix.*").drop("suffix"), list(symbols), max_group, stage)
+        later = later_repeats(passages, steps, max_group, stage)
         later = stage(later.groupBy("passage").agg(F.collect_list("offset").alias("offsets")))
 
         verdicts = passages.select(*content, "passage", "owner").join(later, "passage", "left")
@@ -130,7 +127,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, max_group: int = 2048) ->
     Words are separated by ASCII white space and compared as they are. Windows are judged on the input,
     not on what is left of it, and repeats within one document alone stay. The rest of a text keeps its
     layout. Rows also get ``n_words`` (before cutting), ``n_removed`` and ``removed_spans``, the maximal
-    repeats. ``max_group`` bounds the suffixes of one subtree and does not affect the result.
+    repeats. ``max_group`` sets the size of subtrees and does not affect the result.
 
     Null and empty texts, and those shorter than a window, stay as they are; long ones are read whole.
     A row with a null id is neither earlier nor later than any other. Rows with the same id do not count

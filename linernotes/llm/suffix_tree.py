@@ -1,8 +1,9 @@
 """A generalised suffix tree of bounded depth, too large for any one machine, built prefix by prefix.
 
-The top of the tree is a series of Spark aggregations: a prefix is lengthened by one symbol for as
-long as too many suffixes have it. The suffixes of each final prefix then meet in a task, which
-builds their subtree. A node at full depth stands for a string that all suffixes below it begin with.
+Suffixes are partitioned by prefixes of variable length: a prefix runs up to its first symbol that is
+not common in the corpus, so that only a memory-sized group of suffixes can have it. Each group meets
+in a task, which builds its subtree. A node at full depth stands for a string that all suffixes below
+it begin with.
 """
 
 from __future__ import annotations
@@ -11,15 +12,17 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.arrays import run_starts
+from linernotes.llm.arrays import as_lists, list_bounds, run_starts
 from linernotes.llm.batches import map_groups
-from linernotes.operators.partitioning import skew_join
-from linernotes.operators.stacking import stack
 from linernotes.sources.scratch import Stage
 
+MAX_COMMON = 1 << 20
+"""The bound on the common symbols and on the crowded nodes, both of which are sent to every task."""
+
 
 def deep_nodes(roots: np.ndarray, symbols: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Grow the subtrees under ``roots`` top-down, and return the internal nodes that reach full depth.
@@ -40,30 +43,54 @@ def deep_nodes(roots: np.ndarray, symbols: Sequence[np.ndarray]) -> tuple[np.nda
     return suffixes, np.flatnonzero(run_starts(node))
 
 
-def later_repeats(suffixes: DataFrame, symbols: Sequence[str], max_group: int, stage: Stage) -> DataFrame:
+def _with_prefix_lengths(passages: DataFrame, steps: Sequence[int], limit: int) -> DataFrame:
+    """Add ``leading``: for the suffix at each offset, how many common symbols it starts with."""
+    counts = passages.select(F.explode("symbols").alias("symbol")).groupBy("symbol").count()
+    common = counts.where(F.col("count") > limit).toArrow()["symbol"].combine_chunks()
+
+    def count_leading(symbols: pa.Array) -> pa.Array:
+        is_common = pc.is_in(symbols.flatten(), common).to_numpy(zero_copy_only=False)
+        so_far = np.logical_and.accumulate([np.roll(is_common, -step) for step in steps])
+        return as_lists(list_bounds(symbols), so_far.sum(axis=0, dtype=np.int8))
+
+    return passages.withColumn("leading", F.arrow_udf(count_leading, "array<tinyint>").asNondeterministic()("symbols"))
+
+
+def _suffixes(passages: DataFrame, steps: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """One row per suffix, with its symbols under the given names and the hash of its prefix as ``root``."""
+    columns = [F.slice("symbols", step + 1, F.col("windows")).alias(name) for step, name in zip(steps, names)]
+    spelled = F.arrays_zip(F.slice("leading", 1, F.col("windows")).alias("leading"), *columns)
+    root = F.when(F.col("leading") == 0, F.col(names[0]))
+    for leading in range(1, len(names) + 1):
+        root = root.when(F.col("leading") == leading, F.xxhash64(*names[: leading + 1]))
+    suffixes = passages.select("passage", "owner", F.posexplode(spelled).alias("offset", "suffix"))
+    return suffixes.select("passage", "owner", "offset", "suffix.*").withColumn("root", root)
+
+
+def later_repeats(passages: DataFrame, steps: Sequence[int], max_group: int, stage: Stage) -> DataFrame:
     """``passage`` and ``offset`` of each suffix that lies under one deep node with a suffix of a smaller ``owner``.
 
-    The columns ``symbols`` are hashes that spell each suffix down to full depth. No subtree built in a
-    task has more than ``max_group`` suffixes. A prefix that has more even at full depth is itself a deep
-    node, and the aggregation that found it has also found its smallest owner.
+    Each of the staged passages has a suffix at its first ``windows`` offsets, spelled by the ``symbols``
+    that lie ``steps`` further on. A symbol is common if it occurs more than ``max_group`` times, or, in
+    a corpus so large that this could make more than ``MAX_COMMON`` of them, correspondingly more often.
+
+    No prefix can part suffixes that are equal throughout. Where those are too many for a group, an
+    aggregation finds their smallest owner beforehand, and they take it along to different tasks.
     """
+    names = [f"symbol_{step}" for step in steps]
 
     def read_subtrees(table: pa.Table) -> list[pa.ChunkedArray]:
-        below, starts = deep_nodes(table["root"].to_numpy(), [table[name].to_numpy() for name in symbols])
-        owner = table["owner"].to_numpy()[below]
-        smallest = np.repeat(np.minimum.reduceat(owner, starts), np.diff(starts, append=len(below)))
-        return table.select(["passage", "offset"]).take(below[owner > smallest]).columns
-
-    pending, placed = suffixes, []
-    for depth in range(1, len(symbols) + 1):
-        prefix = list(symbols[:depth])
-        nodes = pending.groupBy(prefix).agg(F.count("*").alias("size"), F.min("owner").alias("smallest"))
-        crowded = stage(nodes.where(F.col("size") > max_group))
-        root = F.xxhash64(*prefix) if depth > 1 else F.col(prefix[0])
-        placed.append(skew_join(pending, crowded, prefix, "left_anti").withColumn("root", root))
-        pending = stage(skew_join(pending, crowded, prefix, "left_semi"))
-        if pending.isEmpty():
-            break
-    in_subtrees = map_groups(stack(placed), ["root"], read_subtrees, "passage long, offset int")
-    at_the_top = skew_join(pending, crowded, prefix).where("owner > smallest")
-    return in_subtrees.union(at_the_top.select("passage", "offset"))
+        below, starts = deep_nodes(table["root"].to_numpy(), [table[name].to_numpy() for name in names])
+        smallest = pc.coalesce(table["smallest"], table["owner"]).to_numpy().copy()
+        smallest[below] = np.repeat(np.minimum.reduceat(smallest[below], starts), np.diff(starts, append=len(below)))
+        return table.select(["passage", "offset"]).filter(table["owner"].to_numpy() > smallest).columns
+
+    limit = max(max_group, (passages.select(F.sum(F.col("windows") + steps[-1])).first()[0] or 0) // MAX_COMMON)
+    prefixed = _with_prefix_lengths(passages, steps, limit)
+    unparted = _suffixes(prefixed.where(F.array_max("leading") == len(steps)), steps, names)
+    nodes = unparted.where(F.col("leading") == len(steps)).groupBy("root")
+    nodes = nodes.agg(F.count("*").alias("size"), F.min("owner").alias("smallest"))
+    crowded = F.broadcast(stage(nodes.where(F.col("size") > limit).drop("size")))
+    suffixes = _suffixes(prefixed, steps, names).drop("leading").join(crowded, "root", "left")
+    salted = suffixes.withColumn("root", F.expr("if(smallest IS NULL, root, xxhash64(passage, offset))"))
+    return map_groups(salted, ["root"], read_subtrees, "passage long, offset int")
