@@ -60,6 +60,11 @@ def spell_out(table: pa.LargeBinaryArray, entries, bounds: np.ndarray) -> pa.Lar
     return as_binaries(np.frombuffer(offsets, np.int64, len(entries) + 1)[bounds], data or b"")
 
 
+def joined(table: pa.LargeBinaryArray) -> bytes:
+    """The bytes of all entries of a table."""
+    return spell_out(table, np.arange(len(table)), np.array([0, len(table)]))[0].as_py()
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 

@@ -31,6 +31,8 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[sli
     """The rows of each slice of a string or binary column, and their bytes. Null reads as empty."""
     for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
         yield rows, [text or b"" for text in texts[rows].cast(pa.large_binary()).to_pylist()]
+    # Workers are reused, and would otherwise keep their largest batch's memory while they idle.
+    pa.default_memory_pool().release_unused()
 
 
 def free_name(rows: DataFrame, name: str) -> str:

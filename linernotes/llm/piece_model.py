@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linernotes.llm.arrays import as_binaries, bounds_of, code_points, map_characters, spell_out
+from linernotes.llm.arrays import as_binaries, bounds_of, code_points, joined, map_characters, spell_out
 
 WORD_MARK = "▁"
 ID_TYPE = np.dtype("<u4")
@@ -129,8 +129,7 @@ class PieceModel:
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The packed ids of each word. A character that no piece covers becomes the ids of its bytes."""
         bounds = bounds_of(pc.utf8_length(words.cast(pa.large_string())).to_numpy())
-        joined = spell_out(words, np.arange(len(words)), np.array([0, len(words)]))[0].as_py().decode()
-        symbols = map_characters(code_points(joined), self._symbol).astype(np.int64)
+        symbols = map_characters(code_points(joined(words).decode()), self._symbol).astype(np.int64)
         # No merge crosses two characters that no piece has side by side. That keeps unspaced scripts short.
         opens = ~pc.is_in(np.roll(symbols, 1) << 32 | symbols, self.neighbours).to_numpy(zero_copy_only=False)
         opens[bounds[:-1]] = True

@@ -7,17 +7,39 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from linernotes.llm.arrays import as_binaries, spell_out
+from linernotes.llm.arrays import as_binaries, bounds_of, joined, spell_out
 from linernotes.llm.planes import ID_TYPE
 from linernotes.llm.words import Words
 
-MEMORY_BYTES = 96 << 20
-"""Words are remembered up to this size. The common ones come early; later ones are simply asked again."""
+REMEMBERED_WORDS = 1 << 20
+REMEMBERED_BYTES = 24 << 20
+"""The room for words, and again for their ids. The common ones come early; later ones are simply asked again."""
 
 WORDS_PER_CALL = 512
 _PROBE = " It's  a\tnaïve ́ test,\r\n\n12 345 'll ΟΔΟΣ\x0b.\x0c. "
 
 
+class _Shelf:
+    """Byte strings that are appended within a fixed space, and so never copied again."""
+
+    def __init__(self):
+        self._data, self._bounds = np.empty(REMEMBERED_BYTES, np.uint8), np.zeros(REMEMBERED_WORDS + 1, np.int64)
+        self._count = 0
+
+    def entries(self) -> pa.LargeBinaryArray:
+        return as_binaries(self._bounds[: self._count + 1], self._data)
+
+    def has_room(self, more: pa.LargeBinaryArray) -> bool:
+        has_places = self._count + len(more) <= REMEMBERED_WORDS
+        return has_places and self._bounds[self._count] + more.nbytes <= REMEMBERED_BYTES
+
+    def append(self, more: pa.LargeBinaryArray) -> None:
+        bounds = self._bounds[self._count] + bounds_of(pc.binary_length(more).to_numpy())
+        self._data[bounds[0] : bounds[-1]] = np.frombuffer(joined(more), np.uint8)
+        self._bounds[self._count : self._count + len(bounds)] = bounds
+        self._count += len(more)
+
+
 class TextEncoder:
     """Gives the ids that ``Tokenizer.encode(text, add_special_tokens=False)`` gives, never padded or truncated.
 
@@ -33,7 +55,7 @@ class TextEncoder:
         if self.by_word:
             # No word holds a line feed, so a token for it can mark the ends of the words in one call.
             self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._known_words, self._known_ids = _Shelf(), _Shelf()
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -48,16 +70,16 @@ class TextEncoder:
         return as_binaries(np.r_[0, np.flatnonzero(is_end) - np.arange(len(words))] * ID_TYPE.itemsize, ids[~is_end])
 
     def _encode_distinct(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        place = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        place = pc.index_in(self._known_words.entries(), words).fill_null(-1).to_numpy()
         known = np.flatnonzero(place >= 0)
         new = np.setdiff1d(np.arange(len(words)), place[known], assume_unique=True)
         new_words = words.take(new)
         new_ids = self._ask(new_words)
-        ids = pa.concat_arrays([self._known_ids.take(known), new_ids]).take(np.argsort(np.r_[place[known], new]))
-        if self._known_words.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return ids
+        if self._known_words.has_room(new_words) and self._known_ids.has_room(new_ids):
+            self._known_words.append(new_words)
+            self._known_ids.append(new_ids)
+        ids = pa.concat_arrays([self._known_ids.entries().take(known), new_ids])
+        return ids.take(np.argsort(np.r_[place[known], new]))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, packed as ``ID_TYPE``."""
