@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.partitioning import skew_join, spread
+from linernotes.operators.partitioning import skew_join
 from linernotes.operators.rules import is_valid_score
 from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import Tables
@@ -18,8 +18,8 @@ def dated_reviews(tables: Tables) -> DataFrame:
 
 
 def review_texts(reviews: DataFrame) -> DataFrame:
-    """One row per review that has a body, laid out for heavy work on the text."""
-    return spread(reviews.where("body IS NOT NULL").dropDuplicates(["review_url"]))
+    """One row per review that has a body."""
+    return reviews.where("body IS NOT NULL").dropDuplicates(["review_url"])
 
 
 def scored_tombstones(tables: Tables) -> DataFrame:

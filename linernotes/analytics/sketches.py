@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linernotes.analytics.facts import dated_reviews, genre_tags, review_texts
 from linernotes.functions.text import word_count, words
-from linernotes.operators.partitioning import skew_join, spread
+from linernotes.operators.partitioning import skew_join
 from linernotes.schemas import Table, Tables
 
 ARTIST_SKETCHES = Table(
@@ -50,7 +50,7 @@ def distinct_artists(sketches: DataFrame) -> DataFrame:
 
 def length_quantiles(reviews: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Per year, percentiles of the number of words in a body, each within 0.05% of its rank."""
-    bodies = spread(reviews.where("pub_date IS NOT NULL AND body IS NOT NULL"))
+    bodies = reviews.where("pub_date IS NOT NULL AND body IS NOT NULL")
     lengths = bodies.select("review_url", F.year("pub_date").alias("pub_year"), word_count("body").alias("length"))
     quantiles = F.percentile_approx("length", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     yearly = lengths.distinct().groupBy("pub_year").agg(F.count("*").alias("review_count"), quantiles.alias("lengths"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linernotes.analytics.facts import genre_sets, linked_artists, review_texts
 from linernotes.functions.text import words
-from linernotes.operators.partitioning import skew_join, spread, top_per_group
+from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.schemas import Tables
 from linernotes.sources.scratch import stage
 
@@ -102,7 +102,7 @@ def search_reviews(reviews: DataFrame, search_words: Sequence[str], places: int
     if not terms:
         raise ValueError("there is no word to search for")
 
-    bodies = spread(reviews.where("body IS NOT NULL").select("review_url", "body"))
+    bodies = reviews.where("body IS NOT NULL").select("review_url", "body")
     length = F.array_size("words")
     frequencies = {f"f{n}": length - F.array_size(F.array_remove("words", term)) for n, term in enumerate(terms)}
     counted = bodies.select("review_url", words("body").alias("words")).withColumns({"length": length, **frequencies})

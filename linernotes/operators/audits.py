@@ -11,7 +11,7 @@ from linernotes.functions.text import PLAIN_CHARACTERS
 from linernotes.functions.times import moment
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.fields import extract_release_years, extract_score, raw_tombstones
-from linernotes.operators.partitioning import skew_join, spread
+from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import RECORD_COLUMNS, parse_pages
 from linernotes.operators.rules import is_old_release, is_valid_score
 from linernotes.operators.stacking import stack, stack_by_name
@@ -106,7 +106,7 @@ def artist_id_collisions(credits: DataFrame) -> DataFrame:
 
 def body_character_audit(reviews: DataFrame) -> DataFrame:
     """Per character other than printable ASCII and line feeds, how often and where bodies hold it."""
-    unusual = spread(reviews.select("review_url", "body")).selectExpr(
+    unusual = reviews.select("review_url", "body").selectExpr(
         "review_url", r"explode(array(regexp_replace(body, r'[\n -~]+', ''))) AS characters"
     )
     found = (

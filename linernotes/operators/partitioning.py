@@ -7,21 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-SMALLEST_SHARE_BYTES = 128 * 1024
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of CPU-heavy work, if Spark would leave some cores idle.
-
-    That happens only to inputs of less than one file split per core. Larger ones are not shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    shares = min(cores, size // SMALLEST_SHARE_BYTES)
-    return rows.repartition(shares) if shares > 1 and size < cores * SMALLEST_SPLIT_BYTES else rows
+KEYS_PER_SIEVE_WORD = 4
+MAX_SIEVE_WORDS = 1 << 21
+"""The bound on a sieve's broadcast, in 64-bit words. A sieve for more keys only lets more rows through."""
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,6 +32,23 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined if how in ("left_semi", "left_anti") else joined.drop(*others)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that have a key of the staged table ``wanted``, and a few others, without shuffling any.
+
+    The keys are hashed into a bitmap of bounded size, which is sent to where the rows are read.
+    """
+    words = min(1 + wanted.count() // KEYS_PER_SIEVE_WORD, MAX_SIEVE_WORDS)
+    digest = f"xxhash64({', '.join(on)})"
+    word, bit = f"pmod(shiftright({digest}, 6), {words})", f"shiftleft(1L, int({digest} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bit}) AS sieve_bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = sieve_word AND ({bit} & sieve_bits) != 0"), "left_semi")
+
+
+def sieved_join(rows: DataFrame, wanted: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or semi ``skew_join`` that keeps most rows without a partner out of the shuffle."""
+    return skew_join(sieve(rows, wanted, on), wanted, on, how)
+
+
 def keys_also_in(batch: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The distinct keys of a batch that a stored table has too.
 

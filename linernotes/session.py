@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a hot join key over many tasks even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 4 MB leaves cores idle on small inputs, and gives a task only 32 single-review files.
+    "spark.sql.files.openCostInBytes": "64k",
+    # A megabyte of compressed pages is already a good part of a second of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Sketches per genre and year make a few hundred groups. Beyond this many, Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # The streams drop no late row, so their state outgrows the heap.
