@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from html import unescape
 from html.entities import html5
 from sys import intern
@@ -27,6 +28,8 @@ _BLOCK = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
 _LISTS = frozenset("menu ol ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FOREIGN = ("svg", "math")
 _OPTIONAL_END = frozenset("body dd dt head html li p td th tr".split())
 _CONTAINERS = _BLOCK - _OPTIONAL_END
 
@@ -85,17 +88,6 @@ class _Tags(dict):
         return meaning
 
 
-def _closable(open_names: list[str], name: str) -> int:
-    """The depth of the open element that an end of ``name`` would close, or 0 if there is none."""
-    walls = _LISTS if name == "li" else () if name in _BLOCK and name != "p" else _BLOCK
-    for depth in range(len(open_names) - 1, 0, -1):
-        if open_names[depth] == name:
-            return depth
-        if open_names[depth] in walls:
-            break
-    return 0
-
-
 class Page:
     """A page as alternating text and tokens. An element is the index of its start tag in ``parts``.
 
@@ -109,39 +101,52 @@ class Page:
         self.ends = ends = [len(parts)] * (len(parts) + 1)
         self.matches = matches = {selector: [] for selector in tags.wanted}
         self.stray_end_tags = self.unclosed_elements = 0
-        names, starts = [""], [-1]
+        # Each open element is (name, start, depth of the nearest block). Depths by name spare any search of them.
+        self._open = stack = [("", -1, 0)]
+        self._depths = depths = defaultdict(list)
         for at in range(1, len(parts), 2):
             role, name, selectors, _ = tags[parts[at]]
             if role == _END:
-                if names[-1] == name or self._unwind(names, starts, name, at):
-                    names.pop()
-                    ends[starts.pop()] = at + 1
-                else:
+                if stack[-1][0] == name:
+                    depths[name].pop()
+                    ends[stack.pop()[1]] = at + 1
+                elif not self._close(name, at, at + 1):
                     self.stray_end_tags += 1
             elif role != _SKIP:
-                if role == _START_BLOCK and names[-1] not in _CONTAINERS:
+                if role == _START_BLOCK and stack[-1][0] not in _CONTAINERS:
                     for implied in ("p", "li") if name == "li" else ("p",):
-                        if self._unwind(names, starts, implied, at):
-                            names.pop()
-                            ends[starts.pop()] = at
+                        self._close(implied, at, at)
+                elif name == "a" and depths["a"]:
+                    was_open = self._close("a", at, at)
+                    self.unclosed_elements += was_open
                 for selector in selectors:
                     matches[selector].append(at)
-                if name in _VOID:
+                if name in _VOID or parts[at][-2] == "/" and any(name == root or depths[root] for root in _FOREIGN):
                     ends[at] = at + 1
                 else:
-                    names.append(name)
-                    starts.append(at)
+                    depths[name].append(len(stack))
+                    stack.append((name, at, len(stack) if role == _START_BLOCK else stack[-1][2]))
         for found in matches.values():
             found.append(len(parts))
-        self.is_cut_off = not _OPTIONAL_END.issuperset(names[1:])
-
-    def _unwind(self, names: list[str], starts: list[int], name: str, at: int) -> bool:
-        """End whatever is still open inside the nearest ``name``; false if no such element is open."""
-        depth = _closable(names, name)
-        while depth and len(names) > depth + 1:
-            self.unclosed_elements += names.pop() not in _OPTIONAL_END
-            self.ends[starts.pop()] = at
-        return depth > 0
+        self.is_cut_off = any(name not in _OPTIONAL_END for name, _, _ in stack[1:])
+
+    def _innermost(self, names: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the names, or 0 if there is none."""
+        return max([found[-1] for name in names if (found := self._depths[name])], default=0)
+
+    def _close(self, name: str, at: int, end: int) -> bool:
+        """End the nearest ``name`` and whatever is still open inside it; false if none is within reach."""
+        stack = self._open
+        depth = self._innermost(_HEADINGS if name in _HEADINGS else (name,))
+        wall = self._innermost(_LISTS) if name == "li" else 0 if name in _BLOCK and name != "p" else stack[-1][2]
+        if not depth or depth < wall:
+            return False
+        while len(stack) > depth:
+            closed, start, _ = stack.pop()
+            self._depths[closed].pop()
+            self.ends[start] = end if len(stack) == depth else at
+            self.unclosed_elements += closed != name and closed not in _OPTIONAL_END
+        return True
 
 
 class Reader(NamedTuple):
@@ -212,6 +217,17 @@ def each(selector: str, inner: Reader, before: str | None = None) -> Reader:
     return Reader(read, ArrayType(inner.type), inner.selectors | {selector, before or selector})
 
 
+def source_or_page(selector: str, needs: str) -> Reader:
+    """The source of the first match, or of the whole page if that lacks it or a match of ``needs``."""
+
+    def read(page: Page, _: int) -> str:
+        start = page.matches[selector][0]
+        is_found = max(start, page.matches[needs][0]) < len(page.parts)
+        return "".join(page.parts[start : page.ends[start]] if is_found else page.parts)
+
+    return Reader(read, StringType(), frozenset({selector, needs}))
+
+
 def fields(**readers: Reader) -> Reader:
     """A struct of several readings of the same element."""
     reads = [reader.read for reader in readers.values()]

@@ -13,9 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from linernotes.functions import markup
-from linernotes.functions.markup import SOURCE, TAG, TEXT, Reader, attribute, each, fields, first, has
-from linernotes.functions.text import WHITE_SPACE, join_paragraphs
-from linernotes.operators.partitioning import spread
+from linernotes.functions.markup import TAG, TEXT, Reader, attribute, each, fields, first, has
+from linernotes.functions.text import PARAGRAPH_BREAK, WHITE_SPACE, clean_paragraph
 from linernotes.schemas import REVIEW_PAGES
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
@@ -50,7 +49,7 @@ def scan_html(
 
     needed = pages.select(*dict.fromkeys([*keep, "html"]))
     schema = StructType([*(needed.schema[name] for name in keep), *layout.type.fields])
-    return spread(needed).mapInArrow(scan, schema)
+    return needed.mapInArrow(scan, schema)
 
 
 def extract_content(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -60,10 +59,13 @@ def extract_content(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE)
     """
     selectors = profile.selectors
     scanned = scan_html(
-        fetches, fetches.columns, content=first(selectors.content, SOURCE), is_loaded=has(selectors.fully_loaded)
+        fetches,
+        [name for name in fetches.columns if name != "html"],
+        html=markup.source_or_page(selectors.content, selectors.fully_loaded),
+        has_content=has(selectors.content),
+        is_loaded=has(selectors.fully_loaded),
     )
-    flagged = scanned.withColumn("is_complete", F.expr("content IS NOT NULL AND is_loaded"))
-    return flagged.withColumn("html", F.expr("if(is_complete, content, html)")).drop("content", "is_loaded")
+    return scanned.selectExpr(*fetches.columns, "has_content AND is_loaded AS is_complete")
 
 
 def flag_complete(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -114,5 +116,5 @@ def extract_articles(pages: DataFrame, keep: Sequence[str], layout: ArticleLayou
         *keep,
         F.expr("coalesce(array_compact(links), array()) AS urls"),
         F.expr("coalesce(array_size(paragraphs), 0) AS paragraph_count"),
-        join_paragraphs(F.col("paragraphs")).alias("body"),
+        F.array_join(F.transform("paragraphs", clean_paragraph), PARAGRAPH_BREAK).alias("body"),
     )

@@ -1,5 +1,6 @@
 """The HTML helper on its own. The malformed markup here is made up for the tests."""
 
+import time
 from html import escape
 
 import pytest
@@ -95,12 +96,25 @@ def test_source_is_unchanged_and_cutting_twice_changes_nothing(content):
         ("<html><body><ul><li>a<li><p>b</ul><br></body></html>", (0, 0, False)),
         ("<b><i>x</b></i>", (1, 1, False)),
         ("<div><p>x", (0, 0, True)),
+        ("<div><svg><path/><g><circle r='1'/></g></svg><svg/></div>", (0, 0, False)),
+        ("<h1>x</h2><a>y<a>z</a>", (0, 2, False)),
     ],
 )
 def test_repairs_are_counted(html, repairs):
     assert read(fields(a=markup.STRAY_END_TAGS, b=markup.UNCLOSED_ELEMENTS, c=markup.IS_CUT_OFF), html) == repairs
 
 
+def test_any_heading_end_closes_a_heading_and_a_link_closes_an_open_link():
+    assert read(each("h1", TEXT), "<h1>Title</h2><span>8.1</span>") == ["Title"]
+    assert read(each("a", TEXT), "<a>Ana<a>Ben</a>") == ["Ana", "Ben"]
+
+
+def test_a_megabyte_of_stray_end_tags_takes_about_a_second():
+    started = time.process_time()
+    assert read(markup.STRAY_END_TAGS, "<b></i>" * 150_000) == 150_000
+    assert time.process_time() - started < 5
+
+
 def test_long_and_deep_pages_are_read_whole():
     html = "<div>" * 20_000 + "".join(f'<p><a href="/{n}">{n}' for n in range(30_000))
     assert read(each("p", TEXT), html) == [str(n) for n in range(30_000)]
