@@ -11,7 +11,7 @@ from linernotes.functions.keys import archive_key
 from linernotes.operators.dedupe import first_per_key, latest_per_key
 from linernotes.operators.extract import extract_content
 from linernotes.operators.frontier import manifest_urls
-from linernotes.operators.partitioning import keys_also_in, skew_join
+from linernotes.operators.partitioning import keys_also_in, sieve, skew_join
 from linernotes.schemas import REVIEW_PAGES, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources import archive
@@ -51,23 +51,21 @@ def archive_reviews(
     wins and archived reviews are not even parsed, so a stopped download can be resumed. Incomplete
     fetches of listed reviews go to the quarantine, or fail the job if ``strict``.
 
-    Winners are chosen on urls and times alone; the html is shuffled once, after it has been cut.
+    Fetches of unlisted urls are sieved out before parsing. Winners are chosen on urls and times alone;
+    the html is shuffled once, after it has been cut.
     """
     spark = fetches.sparkSession
     before = Version.latest(spark, out)
     draft = before.draft()
     fetches = fetches.select(*REVIEW_PAGES.columns)
     with temporary_stage(spark) as stage:
-        archived = None
+        listed, archived = manifest_urls(manifests).select("url").distinct(), None
         if append and before.root.exists():
-            archived = stage(_keyed(archive.archived_pages(before).select(*_FETCH)))
+            archived = stage(_keyed(archive.archived_keys(before)))
             if new_only:
-                fetches = skew_join(_keyed(fetches), archived, "archive_key", "left_anti").drop("archive_key")
-        cut, listed = run_together(
-            spark,
-            lambda: stage(extract_content(fetches, profile)),
-            lambda: stage(manifest_urls(manifests).select("url").distinct()),
-        )
+                listed = _keyed(listed).join(archived, "archive_key", "left_anti").select("url")
+        listed = stage(listed)
+        cut = stage(extract_content(sieve(fetches, listed, ["url"]), profile))
         incomplete = skew_join(cut.where("NOT is_complete"), listed, "url", "left_semi")
         if strict and (fetch := incomplete.select(*_FETCH).first()):
             raise BadInputError(f"the fetch of {fetch.url} at {fetch.review_scrape_ts_utc} is incomplete")
@@ -83,24 +81,25 @@ def archive_reviews(
         pages = cut.where("is_complete").dropDuplicates(_FETCH).join(winners.select(*_FETCH), _FETCH)
         run_together(
             spark,
-            lambda: archive.add_archives(draft, pages, append),
+            lambda: archive.add_archives(draft, pages, append, winners),
             lambda: draft.write_new(FETCH_QUARANTINE, incomplete, replace=not append),
         )
     return draft.publish()
 
 
 def salvage_archive(spark: SparkSession, path: str, out: str, *, strict: bool = False) -> Version:
-    """Copy the intact records of a damaged archive to ``out``, and list each damaged line with its file."""
-    lines = archive.archive_lines(Version.latest(spark, path, must_exist=True))
+    """Copy the intact records of a damaged archive to ``out``, and list each loss with its file."""
     draft = Version.latest(spark, out).draft()
-    damaged = lines.where("is_damaged")
-    if strict and (line := damaged.select("file_path").first()):
-        raise BadInputError(f"damaged archive record in {line.file_path}")
-    run_together(
-        spark,
-        lambda: archive.add_archives(draft, lines.where("NOT is_damaged"), append=False),
-        lambda: draft.write(DAMAGED_LINES, damaged, replace=True),
-    )
+    with temporary_stage(spark) as stage:
+        lines = stage(archive.salvaged_lines(Version.latest(spark, path, must_exist=True)))
+        damaged = lines.where("is_damaged")
+        if strict and (line := damaged.select("file_path").first()):
+            raise BadInputError(f"damaged archive record in {line.file_path}")
+        run_together(
+            spark,
+            lambda: archive.add_archives(draft, lines.where("NOT is_damaged"), append=False),
+            lambda: draft.write(DAMAGED_LINES, damaged, replace=True),
+        )
     return draft.publish()
 
 

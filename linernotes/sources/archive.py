@@ -2,63 +2,112 @@
 
 from __future__ import annotations
 
+import gzip
+import io
+import zlib
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.concurrency import run_together
 from linernotes.functions.keys import archive_key
-from linernotes.operators.partitioning import spread
-from linernotes.schemas import REVIEW_PAGES
-from linernotes.sources.manifests import JSON_OPTIONS
+from linernotes.schemas import REVIEW_PAGES, Table
+from linernotes.sources.manifests import JSON_OPTIONS, with_json_record
 from linernotes.sources.versions import RUN, Draft, Version
 
 DATASET = "archive"
+FILES = "*.json.gz"
+KEYS = Table("archived_keys", {name: REVIEW_PAGES.columns[name] for name in REVIEW_PAGES.key})
 
 # A gzip file cannot be split between tasks, so no file may grow large.
 RECORDS_PER_FILE = 20_000
+LINES_PER_BATCH = 500
 
 
-def add_archives(draft: Draft, pages: DataFrame, append: bool) -> None:
-    """Write pages to the archive as part of a run."""
+def add_archives(draft: Draft, pages: DataFrame, append: bool, keys: DataFrame | None = None) -> None:
+    """Write pages and the table of their keys as part of a run. ``keys`` may give those more cheaply than ``pages``."""
     if not append:
         draft.forget_superseded(DATASET)
     writer = pages.select(*REVIEW_PAGES.columns).write.options(**JSON_OPTIONS, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.json(draft.path_for(DATASET, replace=not append), compression="gzip")
+    run_together(
+        draft.spark,
+        lambda: writer.json(draft.path_for(DATASET, replace=not append), compression="gzip"),
+        lambda: draft.write(KEYS, pages if keys is None else keys, replace=not append),
+    )
 
 
 def write_archives(pages: DataFrame, folder: str, append: bool = False) -> None:
     """Publish pages, as they are, to an archive, in place of what it held unless appending."""
     draft = Version.latest(pages.sparkSession, folder).draft()
-    add_archives(draft, spread(pages), append)
+    add_archives(draft, pages, append)
     draft.publish()
 
 
-def archive_lines(version: Version) -> DataFrame:
-    """One row per line of the ``*.json.gz`` files, with its ``file_path`` and ``run``.
+def _whole_files(version: Version) -> DataFrame:
+    layout = "path string, modificationTime timestamp, length bigint, content binary"
+    return version.read_files(DATASET, layout, "binaryFile", pathGlobFilter=FILES).select("content", "file_path", RUN)
 
-    A line that is not a whole record has its text in ``damaged_line`` and no other values.
-    """
-    lines = version.read_files(
-        DATASET,
-        f"{REVIEW_PAGES.ddl}, damaged_line string",
-        "json",
-        pathGlobFilter="*.json.gz",
-        columnNameOfCorruptRecord="damaged_line",
-    )
-    intact = "damaged_line IS NULL AND url IS NOT NULL AND review_scrape_ts_utc IS NOT NULL"
-    records = lines.selectExpr(
-        *(f"if({intact}, {name}, NULL) AS {name}" for name in REVIEW_PAGES.columns),
-        f"NOT ({intact}) AS is_damaged",
-        f"if({intact}, NULL, coalesce(damaged_line, to_json(struct(url, review_scrape_ts_utc, html)))) AS damaged_line",
-        "file_path",
-        RUN,
-    )
+
+def _as_records(version: Version, lines: DataFrame) -> DataFrame:
+    """Parse rows of ``line``, ``file_path`` and ``run``. A null line stands for the lost end of a file."""
+    empty_files = version.silent_files(DATASET, _whole_files(version)).selectExpr("NULL", "file_path", "0")
+    parsed = with_json_record(lines.where(r"line IS NULL OR line RLIKE r'\S'").union(empty_files), "line", REVIEW_PAGES)
+    damage = "record IS NULL AS is_damaged", "if(record IS NULL, line, NULL) AS damaged_line"
+    records = parsed.selectExpr("record.*", *damage, "file_path", RUN)
     return version.without_superseded(records, DATASET, archive_key("url"))
 
 
+def salvaged_lines(version: Version) -> DataFrame:
+    """One row per line of the ``*.json.gz`` files, with its ``file_path`` and ``run``, whatever state they are in.
+
+    A line that is not exactly one whole record ``is_damaged``, and has only its text, as ``damaged_line``.
+    A file that is empty, cut off or not gzip gives its readable lines and one damaged row for the rest.
+    """
+
+    def readable_lines(content: bytes) -> Iterator[bytes | None]:
+        unfinished: list[bytes] = []
+        try:
+            with gzip.open(io.BytesIO(content)) as stream:
+                while chunk := stream.read1():
+                    *ended, rest = chunk.split(b"\n")
+                    for end in ended:
+                        yield b"".join([*unfinished, end])
+                        unfinished = []
+                    unfinished.append(rest)
+        except (EOFError, OSError, zlib.error):
+            # A last line that is cut off is itself the record of the loss. One that looks whole would hide it.
+            if b"".join(unfinished).rstrip()[-1:] in (b"", b"}"):
+                yield None
+        yield b"".join(unfinished)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, *origin in zip(*batch.columns):
+                lines = readable_lines(content.as_py())
+                while some := list(islice(lines, LINES_PER_BATCH)):
+                    columns = [pa.array(some, pa.binary()), *(pa.repeat(value, len(some)) for value in origin)]
+                    yield pa.record_batch(columns, names=batch.schema.names)
+
+    files = _whole_files(version)
+    lines = files.mapInArrow(unpack, f"content binary, file_path string, {RUN} int")
+    return _as_records(version, lines.selectExpr("make_valid_utf8(string(content)) AS line", "file_path", RUN))
+
+
 def archived_pages(version: Version) -> DataFrame:
-    """The records of an archive. A damaged line fails the job that meets it, naming the file."""
+    """The records of an archive. A damaged line or file fails the job that meets it, naming the file."""
+    lines = _as_records(version, version.read_files(DATASET, "line string", "text", pathGlobFilter=FILES))
     url = F.expr("if(is_damaged, raise_error('damaged archive record in ' || file_path), url)")
-    return archive_lines(version).withColumn("url", url).drop("is_damaged", "damaged_line")
+    return lines.withColumn("url", url).drop("is_damaged", "damaged_line")
+
+
+def archived_keys(version: Version) -> DataFrame:
+    """The url and fetch time of every record. Only files that another tool wrote are opened for that."""
+    listed = version.without_superseded(version.read(KEYS), DATASET, archive_key("url"))
+    others = archived_pages(version).where(~F.col(RUN).isin(version.run_numbers(KEYS.name)))
+    return listed.select(*KEYS.columns).union(others.select(*KEYS.columns))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()`` in one call to the JVM instead of one per file."""
+    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString(" ").split()
 
 
 class Location:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.dedupe import latest_per_key
-from linernotes.schemas import PAGE_MANIFESTS
+from linernotes.schemas import PAGE_MANIFESTS, Table
 from linernotes.sources.versions import RUN, Draft, Version
 
 DATASET = "manifests"
@@ -26,6 +26,20 @@ def write_manifests(manifests: DataFrame, folder: str, append: bool = False) ->
     draft.publish()
 
 
+def with_json_record(rows: DataFrame, text: str, table: Table) -> DataFrame:
+    """Add the ``record`` in a text column, or null unless that is exactly one JSON object with the table's key.
+
+    Spark's parser ignores whatever follows a first object. Inside a wrapper, anything after it is an error.
+    """
+    wrapped = F.concat(F.lit('{"record":'), F.col(text), F.lit(',"is_alone":true}'))
+    layout = f"record struct<{table.ddl}>, is_alone boolean, damage string"
+    parsed = F.from_json(wrapped, layout, {"columnNameOfCorruptRecord": "damage"})
+    is_whole = " AND ".join(["is_alone", "damage IS NULL", *(f"record.{name} IS NOT NULL" for name in table.key)])
+    # Unpacked by a generator, so that no later filter makes Spark parse the text again.
+    unpacked = rows.select("*", F.inline(F.array(parsed)))
+    return unpacked.selectExpr(*rows.columns, f"if({is_whole}, record, NULL) AS record")
+
+
 def _all_manifests(version: Version) -> DataFrame:
     """Every manifest in the ``*.json`` files, whether on one line or indented over several.
 
@@ -38,12 +52,12 @@ def _all_manifests(version: Version) -> DataFrame:
         "file_path",
         RUN,
     ).where(r"text RLIKE r'\S'")
-    manifest = F.from_json("text", f"{PAGE_MANIFESTS.ddl}, damage string", {"columnNameOfCorruptRecord": "damage"})
-    return texts.select(F.inline(F.array(manifest)), "file_path", RUN).selectExpr(
-        "page_scrape_ts_utc",
-        """if(damage IS NULL AND page IS NOT NULL AND page_scrape_ts_utc IS NOT NULL,
-              page, raise_error('corrupt manifest in ' || file_path)) AS page""",
-        "urls",
+    # A crawler that is stopped while it saves a manifest leaves an empty file.
+    texts = texts.union(version.silent_files(DATASET, texts).selectExpr("''", "file_path", "0"))
+    return with_json_record(texts, "text", PAGE_MANIFESTS).selectExpr(
+        "record.page_scrape_ts_utc",
+        "if(record IS NULL, raise_error('corrupt manifest in ' || file_path), record.page) AS page",
+        "record.urls",
         RUN,
     )
 
@@ -51,7 +65,7 @@ def _all_manifests(version: Version) -> DataFrame:
 def read_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """One manifest per page: the latest fetched, and of equally late ones the last written.
 
-    A missing folder fails at once. Corrupt JSON fails the job that meets it, naming the file.
+    A missing folder fails at once. An empty file or corrupt JSON fails the job that meets it, naming the file.
     """
     manifests = _all_manifests(Version.latest(spark, folder, must_exist=True))
     return latest_per_key(manifests, ["page"], ["page_scrape_ts_utc", RUN]).drop(RUN)

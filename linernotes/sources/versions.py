@@ -14,24 +14,27 @@ Files that another tool put straight into the root are read as run 0 until a job
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from functools import partial
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.errors import ConcurrentWriteError
 from linernotes.operators.partitioning import without_keys_in
 from linernotes.schemas import Table
-from linernotes.sources.files import Location
+from linernotes.sources.files import Location, input_files
 
 RUN = "run"
 _LOOSE_FILES = "00000000"
 
 
-def _superseded_keys(subject: str) -> Table:
+def superseded_keys(subject: str) -> Table:
+    """The dataset that holds the marks of ``Draft.supersede``."""
     return Table(f"superseded_{subject}", {"superseded_key": "string"})
 
 
@@ -73,6 +76,10 @@ class Version:
     def run_count(self, dataset: str) -> int:
         return len(self.folders(dataset))
 
+    def run_numbers(self, dataset: str) -> set[int]:
+        """The runs that wrote a dataset's subfolders."""
+        return {int(run[:8]) for run in self.runs.get(dataset, ()) if run != _LOOSE_FILES}
+
     def retired_folders(self) -> list[str]:
         """The subfolders of earlier runs that this version does not use, for whoever frees the space."""
         in_use = {run for runs in self.runs.values() for run in runs}
@@ -101,9 +108,20 @@ class Version:
                 loose = loose.where(~F.col("_metadata.file_path").contains(f"/{dataset}/{RUN}="))
         return self._with_runs(dataset, load, loose, ["*", "_metadata.file_path"])
 
+    def silent_files(self, dataset: str, rows: DataFrame) -> DataFrame:
+        """The ``file_path`` of each loose file that ``rows`` reads but has no row from. Spark skips empty files.
+
+        Spark's own part files are left out: one without a row is how it writes an empty result.
+        """
+        own = re.compile(rf"/{dataset}/{RUN}=|/part-\d+-[^/]*$")
+        loose = pa.array([path for path in input_files(rows) if not own.search(path)], pa.string())
+        listed = self.spark.createDataFrame(pa.table({"file_path": loose}))
+        comparable = F.regexp_replace("file_path", ":/+", ":/").alias("file_path")
+        return listed.select(comparable).subtract(rows.select(comparable)) if loose else listed.limit(0)
+
     def without_superseded(self, rows: DataFrame, subject: str, key: Column) -> DataFrame:
         """Leave out the rows whose ``key`` a later run has superseded under that subject."""
-        marks = _superseded_keys(subject)
+        marks = superseded_keys(subject)
         if not self.run_count(marks.name):
             return rows
         later = self.read(marks).withColumnRenamed(RUN, "superseded_by")
@@ -134,10 +152,16 @@ class Draft(Version):
         self.runs[dataset] = [run] if replace else [*self.runs.get(dataset, [_LOOSE_FILES]), run]
         return self.folders(dataset)[-1]
 
-    def write(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
+    def write(self, table: Table, rows: DataFrame, replace: bool = False, **options: str) -> None:
         """Write rows to a Parquet dataset, in its declared columns and types."""
         declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        declared.write.parquet(self.path_for(table.name, replace))
+        declared.write.options(**options).parquet(self.path_for(table.name, replace))
+
+    def take_back(self, table: Table, since: int) -> DataFrame:
+        """Stop listing a dataset's runs from a number on, and return their rows so that they can be written anew."""
+        rows = self.read(table).where(F.col(RUN) >= since)
+        self.runs[table.name] = [run for run in self.runs.get(table.name, [_LOOSE_FILES]) if int(run[:8]) < since]
+        return rows
 
     def write_new(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
         """Like ``write``, but once per key, and only for keys that the dataset will not otherwise hold."""
@@ -149,11 +173,11 @@ class Draft(Version):
 
     def supersede(self, subject: str, keys: DataFrame) -> None:
         """Retire the earlier rows of some keys at the cost of writing just those keys."""
-        self.write(_superseded_keys(subject), keys.toDF("superseded_key"))
+        self.write(superseded_keys(subject), keys.toDF("superseded_key"))
 
     def forget_superseded(self, subject: str) -> None:
         """Drop the marks of ``supersede`` once no row that they retire is listed any more."""
-        self.runs[_superseded_keys(subject).name] = []
+        self.runs[superseded_keys(subject).name] = []
 
     def publish(self, **notes: Any) -> Version:
         """Make this run the one that readers see. ``notes`` are kept for later runs."""

@@ -13,7 +13,7 @@ from linernotes.errors import BadInputError, ConcurrentWriteError, LinerNotesErr
 from linernotes.plans.archiving import DAMAGED_LINES, salvage_archive, salvage_report
 from linernotes.schemas import GENRE_REVIEW_MAP, PAGE_MANIFESTS, REVIEW_PAGES
 from linernotes.sources import scratch
-from linernotes.sources.archive import add_archives, read_archives, write_archives
+from linernotes.sources.archive import add_archives, archived_keys, read_archives, write_archives
 from linernotes.sources.manifests import read_manifests, write_manifests
 from linernotes.sources.versions import Version, publish_table
 from linernotes.sources.warehouse import open_warehouse
@@ -97,8 +97,13 @@ def test_manifests_may_be_indented_or_one_per_line_and_can_be_appended_to(spark,
     )
 
 
-@pytest.mark.parametrize("text", [manifest(1, ["/a/"])[:-1], manifest(1, []) + "\nrubbish", manifest("one", []), "{}"])
+FIRST, SECOND = manifest(1, ["/a/"]), manifest(2, [])
+ENDINGS = ["\nrubbish", " rubbish", SECOND, SECOND[:30], "}"]
+
+
+@pytest.mark.parametrize("text", ["", " \n", "{}", FIRST[:-1], manifest("one", []), *(FIRST + end for end in ENDINGS)])
 def test_a_corrupt_manifest_names_its_file(spark, tmp_path, text):
+    (tmp_path / "good é.json").write_text(SECOND)
     (tmp_path / "bad.json").write_text(text)
     with pytest.raises(PySparkException, match="bad.json"):
         read_manifests(spark, tmp_path).collect()
@@ -138,3 +143,43 @@ def test_salvage_accounts_for_every_line(spark, damaged, tmp_path):
     saved, lost = ("ok", "/a/", datetime(2024, 1, 1), 1), ("damaged", None, None, None)
     assert_same_rows(salvage_report(salvaged), [saved, saved, lost, lost])
     assert all(row.file_path.endswith("bad.json.gz") for row in salvaged.read(DAMAGED_LINES).collect())
+
+
+LINE = json.dumps({"url": "/a/", "review_scrape_ts_utc": "2024-01-01T00:00:00", "html": "x"}).encode()
+
+
+@pytest.mark.parametrize(
+    ("content", "saved"),
+    [
+        (gzip.compress(LINE + LINE + b"\n" + LINE), 1),
+        (gzip.compress(LINE + LINE[:30]), 0),
+        (gzip.compress(b"\n".join([LINE] * 3), compresslevel=0)[:-20], 2),
+        (gzip.compress(LINE)[:-4], 1),
+        (LINE, 0),
+        (b"", 0),
+    ],
+    ids=["two on a line", "trailing half", "cut in a line", "cut in the checksum", "not gzip", "empty"],
+)
+def test_each_kind_of_damage_fails_a_read_and_is_one_loss_in_a_salvage(spark, tmp_path, content, saved):
+    (folder := tmp_path / "archive").mkdir()
+    (folder / "good.json.gz").write_bytes(gzip.compress(LINE + b"\n\n"))
+    (folder / "bad.json.gz").write_bytes(content)
+    with pytest.raises(Exception, match="bad.json.gz"):
+        read_archives(spark, folder).collect()
+    salvaged = salvage_archive(spark, folder, tmp_path / "out")
+    assert read_archives(spark, tmp_path / "out").count() == 1 + saved
+    assert [row.file_path.endswith("bad.json.gz") for row in salvaged.read(DAMAGED_LINES).collect()] == [True]
+
+
+def test_an_empty_result_of_spark_is_no_corrupt_manifest(spark, tmp_path):
+    frame(spark, PAGE_MANIFESTS, []).write.json(str(tmp_path / "plain"))
+    write_manifests(frame(spark, PAGE_MANIFESTS, []), tmp_path / "published")
+    assert read_manifests(spark, tmp_path / "plain").union(read_manifests(spark, tmp_path / "published")).isEmpty()
+
+
+def test_the_keys_of_an_archive_are_known_without_opening_its_own_pages(spark, tmp_path):
+    (tmp_path / "loose.json.gz").write_bytes(gzip.compress(LINE))
+    write_archives(frame(spark, REVIEW_PAGES, [("/b/", MOMENT, "x")]), tmp_path, append=True)
+    for path in tmp_path.glob("archive/*/*.json.gz"):
+        path.write_bytes(b"unreadable")
+    assert_same_rows(archived_keys(Version.latest(spark, tmp_path)), [("/a/", datetime(2024, 1, 1)), ("/b/", MOMENT)])
