@@ -64,17 +64,22 @@ def label_rankings(tables: Tables, min_releases: int = 5) -> DataFrame:
 
 def artist_label_moves(tables: Tables) -> DataFrame:
     """How often linked artists went from one label to another between consecutive standard reviews."""
-    labels = _labelled_reviews(tables).groupBy("review_url").agg(F.sort_array(F.collect_set("label")).alias("labels"))
+    labels = stage(_labelled_reviews(tables).distinct())
     standard = dated_reviews(tables).where("is_standard_review").select("review_url", "pub_date")
-    careers = skew_join(linked_credits(tables), standard.join(labels, "review_url"), "review_url")
-    steps = look_back(careers, ["artist_id"], ["pub_date", "review_url"], before=previous("labels")).selectExpr(
-        "artist_id",
-        "pub_date",
-        "explode(array_except(before.labels, labels)) AS from_label",
-        "array_except(labels, before.labels) AS new_labels",
-    )
+    labelled = standard.join(labels.select("review_url").distinct(), "review_url")
+    careers = skew_join(linked_credits(tables), labelled, "review_url")
+    steps = look_back(careers, ["artist_id"], ["pub_date", "review_url"], before=previous("review_url"))
+    steps = steps.selectExpr("artist_id", "pub_date", "before.review_url AS from_url", "review_url AS to_url").dropna()
+    pairs = steps.select("from_url", "to_url").distinct()
+
+    def only_on(side: str, other: str) -> DataFrame:
+        label = f"{side}_label"
+        held = skew_join(pairs, labels.toDF(f"{side}_url", label), f"{side}_url")
+        return held.join(labels.toDF(f"{other}_url", label), [f"{other}_url", label], "left_anti")
+
+    moves = skew_join(only_on("from", "to"), only_on("to", "from"), pairs.columns)
     return (
-        steps.withColumn("to_label", F.explode("new_labels"))
+        skew_join(steps, moves, pairs.columns)
         .groupBy("from_label", "to_label")
         .agg(
             F.count("*").alias("move_count"),

@@ -1,7 +1,9 @@
-"""Find communities of high modularity.
+"""Find communities of high modularity, from how many members each community has in each group.
 
-Each step merges many neighbouring communities at once, and then lets single nodes change sides,
-which undoes the mistakes that merging on little evidence makes early on.
+Those counts give the exact modularity without listing any pair of nodes, whatever the size of the
+groups. Each step merges many neighbouring communities at once, and then lets single nodes change
+sides, which undoes the mistakes that merging on little evidence makes early on. The moves that a step
+weighs lead to the communities that pull hardest in the mover's groups.
 """
 
 from __future__ import annotations
@@ -9,72 +11,89 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.graph import SMALL_GROUP, named_after_smallest, relabel, small_group_edges
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.graph import named_after_smallest, relabel
+from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.sources import scratch
 
+NOMINEES = 3
+"""The communities that a group proposes in one step. All of its members count towards every figure."""
 
-def _weighted_edges(shared: DataFrame) -> DataFrame:
-    """Edges in both directions. A large group becomes a star that weighs as much as all its edges."""
-    spokes = shared.where((F.col("size") > SMALL_GROUP) & (F.col("node") != F.col("hub")))
-    stars = spokes.selectExpr("stack(2, node, hub, hub, node) AS (node, other)", "size / 2 AS weight")
-    return small_group_edges(shared).withColumn("weight", F.lit(1.0)).union(stars)
 
+def _line_ups(shared: DataFrame) -> DataFrame:
+    """The memberships, with groups of the very same nodes counted as one."""
+    digest = F.expr("xxhash64(bit_xor(xxhash64(1, node)), bit_xor(xxhash64(2, node))) AS line_up")
+    named = skew_join(shared, shared.groupBy("group").agg(digest), "group")
+    return named.selectExpr("node", "line_up AS group", "size").distinct()
 
-def _communities(edges: DataFrame, members: DataFrame, total_weight: float) -> DataFrame:
-    """Per ``community``, its ``volume``, its share of the ``modularity``, and the one it merges ``into``.
+
+def _factions(memberships: DataFrame, members: DataFrame) -> DataFrame:
+    """Per ``group`` and ``community``, the ``count`` of nodes in both, with the community's ``volume``."""
+    counts = skew_join(memberships, members, "node").groupBy("group", "size", "community").count()
+    return skew_join(counts, members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+
+
+def _nominees(factions: DataFrame, total_weight: float) -> DataFrame:
+    """Per group, the communities that a node of only this group would gain most by joining."""
+    pull = F.expr(f"count - (size - 1) * (volume / {total_weight!r}D)")
+    leading = top_per_group(factions, ["group"], [pull.desc(), F.xxhash64("community").desc()], NOMINEES)
+    return leading.selectExpr("group", "community AS other", "count AS other_count", "volume AS other_volume")
+
+
+def _modularity(factions: DataFrame, total_weight: float) -> float:
+    communities = factions.groupBy("community", "volume").agg(F.expr("sum(count * (count - 1D)) AS inside"))
+    shares = F.col("inside") / total_weight - (F.col("volume") / total_weight) ** 2
+    return round(communities.agg(F.sum(shares)).first()[0] or 0.0, 9)
+
+
+def _merges(factions: DataFrame, total_weight: float) -> DataFrame:
+    """Per ``community``, the one it merges ``into``.
 
     That is the neighbour with the best gain for their sizes if it is the larger of the two, so that
     two communities that choose each other do not swap names. Otherwise it is the community itself.
     """
-    homes = members.select("node", "community")
-    volumes = members.groupBy("community").sum("degree")
-    ties = relabel(relabel(edges, "node", homes), "other", homes).groupBy("node", "other").sum("weight")
-    ties = skew_join(ties.toDF("community", "other", "weight"), volumes.toDF("community", "volume"), "community")
-    ties = skew_join(ties, volumes.toDF("other", "other_volume"), "other")
+    met = skew_join(factions, _nominees(factions, total_weight), "group").where("community != other")
+    ties = met.groupBy("community", "volume", "other", "other_volume").agg(F.expr("sum(count * other_count) AS weight"))
     sizes = F.expr("volume * other_volume")
-    gains = ties.withColumn("gain", (F.col("weight") - sizes / total_weight) / F.sqrt(sizes))
+    gains = ties.withColumn("gain", (F.col("weight") - sizes / total_weight) / F.sqrt(sizes)).where("gain > 0")
     into = """greatest(
         struct(volume, xxhash64(community), community AS id),
-        max_by(struct(other_volume AS volume, xxhash64(other), other AS id),
-               struct(gain, xxhash64(least(community, other), greatest(community, other))))
-            FILTER (WHERE community != other AND gain > 0)).id"""
-    inside = F.expr("sum(if(community = other, weight, 0))")
-    return gains.groupBy("community", "volume").agg(
-        (inside / total_weight - (F.col("volume") / total_weight) ** 2).alias("modularity"), F.expr(into).alias("into")
-    )
-
-
-def _merge_and_resettle(edges: DataFrame, members: DataFrame, communities: DataFrame, total_weight: float) -> DataFrame:
-    """After the merges, move every node to the community, its own or a neighbour's, where it fits best."""
-    merged = relabel(members, "community", communities.select("community", "into"))
-    volumes = communities.groupBy("into").sum("volume").toDF("option", "volume")
-    nearby = relabel(edges, "other", merged.select("node", "community"))
-    ties = nearby.union(merged.selectExpr("node", "community", "0")).groupBy("node", "other").sum("weight")
-    options = skew_join(skew_join(ties.toDF("node", "option", "weight"), volumes, "option"), merged, "node")
-    gain = f"weight - degree * (volume - if(option = community, degree, 0)) / {total_weight!r}D"
-    choice = F.expr(f"max_by(option, struct({gain}, option = community, xxhash64(option))) AS community")
-    return options.groupBy("node", "degree").agg(choice)
+        max_by(struct(other_volume AS volume, xxhash64(other), other AS id), struct(gain, xxhash64(other)))).id"""
+    return gains.groupBy("community", "volume").agg(F.expr(into).alias("into")).drop("volume")
+
+
+def _resettle(memberships: DataFrame, members: DataFrame, factions: DataFrame, total_weight: float) -> DataFrame:
+    """Move every node to the community, its own or a proposed one, where it fits best."""
+    seated = skew_join(memberships.drop("size"), members, "node")
+    elsewhere = skew_join(seated, _nominees(factions, total_weight), "group").where("community != other")
+    at_home = skew_join(seated, factions, ["group", "community"])
+    options = elsewhere.union(at_home.selectExpr(*seated.columns, "community", "count - 1", "volume - degree"))
+    ties = options.groupBy(*members.columns, "other", "other_volume").agg(F.expr("sum(other_count) AS weight"))
+    gain = f"weight - degree * other_volume / {total_weight!r}D"
+    choice = F.expr(f"max_by(other, struct({gain}, other = community, xxhash64(other))) AS community")
+    return ties.groupBy("node", "degree").agg(choice)
 
 
 def find_communities(shared: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each ``node`` of staged ``shared_groups``, and the ``smallest`` node of its community.
 
-    It stops after two steps in a row that raise the modularity by less than ``min_gain``, and keeps
-    the best grouping seen. Communities spread only along edges, so none spans two components.
-    Weights are exact and ties go by hash, so the result does not depend on the partitioning.
+    Two nodes are tied once for each distinct line-up that has both. The search stops after two steps in
+    a row that raise the modularity by less than ``min_gain``, and keeps the best grouping seen.
+    Communities spread only through groups, so none spans two components. Weights are exact and ties
+    go by hash, so the result does not depend on the partitioning.
     """
     with scratch.temporary_stage(shared.sparkSession) as stage:
-        edges = stage(_weighted_edges(shared))
-        total_weight = edges.agg(F.sum("weight")).first()[0] or 1.0
-        best = members = stage(edges.groupBy("node").agg(F.expr("sum(weight) AS degree"), F.expr("node AS community")))
+        memberships = stage(_line_ups(shared))
+        alone = F.expr("sum(size - 1D) AS degree"), F.expr("node AS community")
+        best = members = stage(memberships.groupBy("node").agg(*alone))
+        total_weight = members.agg(F.sum("degree")).first()[0] or 1.0
         best_modularity, idle_steps = -1.0, 0
         while True:
-            communities = stage(_communities(edges, members, total_weight))
-            modularity = round(communities.agg(F.sum("modularity")).first()[0] or 0.0, 9)
+            factions = stage(_factions(memberships, members))
+            modularity = _modularity(factions, total_weight)
             idle_steps = idle_steps + 1 if modularity < best_modularity + min_gain else 0
             if modularity > best_modularity:
                 best, best_modularity = members, modularity
             if idle_steps == 2:
                 return named_after_smallest(best.select("node", "community"))
-            members = stage(_merge_and_resettle(edges, members, communities, total_weight))
+            merged = stage(relabel(members, "community", _merges(factions, total_weight)))
+            members = stage(_resettle(memberships, merged, stage(_factions(memberships, merged)), total_weight))

@@ -7,12 +7,14 @@ Iterations are staged in the shared folder, so a lost executor costs only the la
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.partitioning import skew_join
+from linernotes.operators.sequences import look_back, total
 from linernotes.operators.stacking import stack
 from linernotes.sources import scratch
 
@@ -38,36 +40,35 @@ def small_group_edges(shared: DataFrame) -> DataFrame:
 def neighbour_counts(shared: DataFrame) -> DataFrame:
     """The exact number of distinct ``neighbours`` of each node in staged ``shared_groups``.
 
-    Neighbours in large groups are counted, not listed. Nodes that are in the same large groups form
-    a cohort. A cohort takes its largest group by its size alone, and adds the cohorts outside that
-    group which it meets in its other ones. Small groups then add whoever has not been counted yet.
+    Neighbours in large groups are counted, not listed. Such a group is a bitmap over node numbers, in
+    buckets of 32,768. Nodes that are in the same large groups form a cohort, whose neighbours are the
+    union of those bitmaps. Small groups then add whoever is not in that union.
     """
     edges = small_group_edges(shared)
     large = shared.where(F.col("size") > SMALL_GROUP)
     if large.isEmpty():
         return edges.groupBy("node").agg(F.count("*").alias("neighbours"))
 
-    def outside_largest(pairs: DataFrame) -> DataFrame:
-        anchored = pairs.withColumn("group", F.col("cohort.largest.group"))
-        return skew_join(anchored, large.selectExpr("group", "node AS other"), ["group", "other"], "left_anti")
-
-    digests = "bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group))"
-    cohort = F.expr(f"struct(max(struct(size, group)) AS largest, {digests}) AS cohort")
-    cohort_of = scratch.stage(large.groupBy("node").agg(cohort))
-    delegates = cohort_of.groupBy("cohort").agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
-    seats = skew_join(large.select("node", "group"), delegates, "node")
-    visits = seats.where("group != cohort.largest.group").select("group", "cohort")
-    hosts = seats.selectExpr("group", "cohort AS other_cohort", "node AS other", "nodes")
-    met = scratch.stage(outside_largest(skew_join(visits, hosts, "group").drop("group").distinct()))
-
-    edges = skew_join(edges, cohort_of, "node", "left")
-    edges = skew_join(edges, cohort_of.toDF("other", "other_cohort"), "other", "left")
-    counts = [
-        cohort_of.selectExpr("node", "cohort.largest.size - 1 AS found"),
-        skew_join(cohort_of, met.groupBy("cohort").sum("nodes"), "cohort").drop("cohort"),
-        skew_join(outside_largest(edges), met, ["cohort", "other_cohort"], "left_anti").selectExpr("node", "1"),
-    ]
-    return stack(counts).groupBy("node").agg(F.sum("found").alias("neighbours"))
+    # Numbered by their largest group first, the nodes of a group fall into few buckets.
+    cohort = F.expr("struct(max(struct(size, group)), bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)))")
+    cohorts = large.groupBy("node").agg(cohort.alias("cohort"))
+    with scratch.temporary_stage(shared.sparkSession) as stage:
+        numbered = look_back(cohorts, [], ["cohort", "node"], stage, before=total(F.lit(1))).fillna({"before": 0})
+        place = "bitmap_bucket_number(before + 1) AS bucket", "bitmap_bit_position(before + 1) AS bit"
+        seats = stage(numbered.selectExpr("node", "cohort", *place))
+        bitmaps = skew_join(large, seats, "node").groupBy("group", "bucket")
+        bitmaps = bitmaps.agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+        visits = skew_join(large, seats.groupBy("cohort").agg(F.min("node").alias("node")), "node")
+        unions = skew_join(visits, bitmaps, "group").groupBy("cohort", "bucket")
+        unions = unions.agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+        sizes = unions.groupBy("cohort").agg(F.expr("sum(bitmap_count(bitmap)) - 1 AS found"))
+
+        edges = skew_join(edges, seats.select("node", "cohort"), "node", "left")
+        edges = skew_join(edges, seats.selectExpr("node AS other", "bucket", "bit"), "other", "left")
+        is_counted = "getbit(int(conv(hex(substr(bitmap, int(bit DIV 8) + 1, 1)), 16, 10)), int(bit % 8)) <=> 1"
+        further = skew_join(edges, unions, ["cohort", "bucket"], "left").where(f"NOT ({is_counted})")
+        counts = [skew_join(seats, sizes, "cohort").select("node", "found"), further.selectExpr("node", "1")]
+        return scratch.stage(stack(counts).groupBy("node").agg(F.sum("found").alias("neighbours")))
 
 
 def relabel(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -104,18 +105,24 @@ def connected_components(shared: DataFrame) -> DataFrame:
 
 
 def hops_from(shared: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search: per reachable ``node`` its ``hops``, and ``via``, its smallest nearer neighbour."""
-    members = shared.select("node", "group")
-    with scratch.temporary_stage(shared.sparkSession) as stage:
-        levels = [stage(sources.selectExpr("node", "0 AS hops", "if(false, node, NULL) AS via"))]
-        while not levels[-1].isEmpty():
-            frontier = skew_join(members, levels[-1].select("node"), "node")
-            entered = frontier.groupBy("group").agg(F.min("node").alias("via"))
-            reached = skew_join(members, entered, "group").groupBy("node").agg(F.min("via").alias("via"))
-            # Neighbours are at most one hop apart, so only the last two levels can be reached again.
-            new = reached.join(stack(levels[-2:]).select("node"), "node", "left_anti")
-            levels.append(stage(new.selectExpr("node", f"{len(levels)} AS hops", "via")))
-        return scratch.stage(stack(levels))
+    """Breadth-first search: per reachable ``node`` its ``hops``, and ``via``, its smallest nearer neighbour.
+
+    A group is entered once and then dropped, so each hop works only on the memberships that are left.
+    """
+    spark, folder = shared.sparkSession, scratch.new_path(shared.sparkSession, "hops")
+    waiting, reached = shared.select("node", "group"), sources.selectExpr("node", "if(false, node, NULL) AS via")
+    reader = spark.read.schema(reached.schema)
+    with scratch.temporary_stage(spark) as stage:
+        for hops in itertools.count():
+            reached.write.parquet(f"{folder}/hops={hops}")
+            frontier = reader.parquet(f"{folder}/hops={hops}").selectExpr("node", "true AS is_frontier")
+            if frontier.isEmpty():
+                return reader.parquet(folder).selectExpr("node", "int(hops)", "via")
+            marked = stage(skew_join(waiting, frontier, "node", "left"))
+            entered = marked.where("is_frontier").groupBy("group").agg(F.min("node").alias("via"))
+            others = stage(skew_join(marked.where("is_frontier IS NULL").drop("is_frontier"), entered, "group", "left"))
+            waiting = others.where("via IS NULL").drop("via")
+            reached = others.where("via IS NOT NULL").groupBy("node").agg(F.min("via").alias("via"))
 
 
 def page_rank(nodes: DataFrame, shared: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:

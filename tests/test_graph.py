@@ -8,6 +8,7 @@ import pytest
 from linernotes.operators import graph, similar_sets
 from linernotes.operators.communities import find_communities
 from linernotes.operators.effects import fit_two_way_effects
+from linernotes.sources import scratch
 from linernotes.sources.scratch import stage
 from tests.support import plain_graph
 from tests.support.rows import assert_same_rows, tuples
@@ -47,6 +48,30 @@ def test_communities_are_the_planted_ones_however_the_rows_are_partitioned(spark
     assert_same_rows(find_communities(shared(spark, cliques + bridges)), expected)
 
 
+@pytest.mark.parametrize(("size", "repeats"), [(64, 0), (65, 30), (5000, 0)])
+def test_groups_that_share_only_their_smallest_node_stay_apart_however_often_one_is_repeated(spark, size, repeats):
+    nodes = [(f"{group}-{node:04d}", str(group)) for group in range(10) for node in range(1, size)]
+    memberships = nodes + [("!hub", str(group)) for group in range(10)]
+    memberships += [(node, f"again-{copy}") for node, group in memberships if group == "0" for copy in range(repeats)]
+    found = dict(tuples(find_communities(shared(spark, memberships))))
+    assert len({(found[node], group) for node, group in nodes}) == len(set(found.values())) == 10
+
+
+def test_many_overlapping_large_groups_stage_only_a_few_rows_per_node(spark, monkeypatch):
+    choose, staged_rows = random.Random(8), []
+    groups = [set(choose.sample(range(2000), 500)) for _ in range(20)]
+    table = shared(spark, [(str(node), str(group)) for group, nodes in enumerate(groups) for node in nodes])
+
+    def counting(*arguments, write=scratch._write_and_read):
+        staged_rows.append((rows := write(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(scratch, "_write_and_read", counting)
+    met = {node: set().union(*(nodes for nodes in groups if node in nodes)) for node in set().union(*groups)}
+    assert_same_rows(graph.neighbour_counts(table), [(str(node), len(others) - 1) for node, others in met.items()])
+    assert sum(staged_rows) <= 3 * 2000
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_similar_sets_finds_exactly_the_qualifying_pairs(spark, monkeypatch, threshold):
     monkeypatch.setattr(similar_sets, "SETS_PER_BUCKET", 10)
