@@ -9,12 +9,11 @@ from linernotes.analytics.facts import bylines, dated_reviews, genre_tags
 from linernotes.learning.features import is_held_out
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.schemas import Tables
-from linernotes.sources.scratch import stage
+from linernotes.sources import scratch
 
 # How much each kind of cue counts. "site" is the same for all reviews and only fills empty places.
 CUE_WEIGHTS = {"genre": 2.0, "artist": 1.0, "year": 0.3, "site": 0.001}
 YEARS_APART = 5
-REGULARS_PER_CUE = 20
 PRIOR_REVIEWS = 2
 
 _CUE = ["kind", "value", "year"]
@@ -35,8 +34,8 @@ def _cues(tables: Tables) -> DataFrame:
     )
 
 
-def _regulars(training: DataFrame, authors: DataFrame, asked: DataFrame, count: int) -> DataFrame:
-    """The model: per cue that is asked about, its leading authors and the ``vote`` that each gets from it."""
+def _regulars(training: DataFrame, authors: DataFrame, asked: DataFrame, stage: scratch.Stage) -> DataFrame:
+    """The model: per cue that is asked about, all its authors and the ``vote`` that each gets from it."""
     written = skew_join(training, authors, "review_url").groupBy(*_CUE, "author").count()
     nearby = written.selectExpr("*", f"explode(sequence(-{YEARS_APART}, {YEARS_APART})) AS apart").withColumns(
         {"year": F.expr("year + apart"), "points": F.expr(f"count * ({YEARS_APART + 1} - abs(apart))")}
@@ -44,9 +43,9 @@ def _regulars(training: DataFrame, authors: DataFrame, asked: DataFrame, count:
     needed = skew_join(nearby, asked.select(*_CUE).distinct(), _CUE, "left_semi")
     points = stage(needed.groupBy(*_CUE, "author").agg(F.sum("points").alias("points")))
     totals = points.groupBy(*_CUE).agg((F.sum("points") + PRIOR_REVIEWS * (YEARS_APART + 1)).alias("total"))
-    leading = top_per_group(points, _CUE, [F.desc("points"), "author"], count).join(totals, _CUE)
     weight = F.map_from_arrays(F.lit(list(CUE_WEIGHTS)), F.lit(list(CUE_WEIGHTS.values())))[F.col("kind")]
-    return leading.select(*_CUE, "author", (weight * F.col("points") / F.col("total")).alias("vote"))
+    vote = (weight * F.col("points") / F.col("total")).alias("vote")
+    return skew_join(points, totals, _CUE).select(*_CUE, "author", vote)
 
 
 def recommend_authors(tables: Tables, places: int = 3) -> DataFrame:
@@ -54,10 +53,29 @@ def recommend_authors(tables: Tables, places: int = 3) -> DataFrame:
 
     Each cue, such as jazz in 2011, votes for its regulars in proportion to their share of its
     training reviews, nearer years counting more. A cue with few reviews has a weaker vote.
+
+    Reviews of the same genres and year are of one kind and share all votes but their artists'. Those
+    only add, so a review's best authors are among its kind's best and its artists' own.
     """
-    cues = stage(_cues(tables))
-    asked = cues.where("is_held_out")
-    regulars = _regulars(cues.where("NOT is_held_out"), bylines(tables), asked, max(REGULARS_PER_CUE, places))
-    votes = skew_join(asked, regulars, _CUE).groupBy("review_url", "author").agg(F.sum("vote").alias("votes"))
-    best = top_per_group(votes, ["review_url"], [F.round("votes", 12).desc(), "author"], places)
-    return best.select("review_url", "place", "author")
+    with scratch.temporary_stage(tables["reviews"].sparkSession) as stage:
+        cues = stage(_cues(tables))
+        asked = cues.where("is_held_out")
+        regulars = stage(_regulars(cues.where("NOT is_held_out"), bylines(tables), asked, stage))
+
+        def votes_of(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, regulars, _CUE).groupBy("review_url", "author").agg(F.sum("vote").alias("votes"))
+
+        general = asked.where("kind != 'artist'")
+        digest = F.expr("struct(bit_xor(xxhash64(1, kind, value, year)), bit_xor(xxhash64(2, kind, value, year)))")
+        kinds = stage(general.groupBy("review_url").agg(digest.alias("review_kind")))
+        examples = kinds.groupBy("review_kind").agg(F.min("review_url").alias("review_url"))
+        shared = skew_join(votes_of(skew_join(general, examples, "review_url", "left_semi")), kinds, "review_url")
+        shared = stage(shared.drop("review_url"))
+
+        order = [F.round("votes", 12).desc(), "author"]
+        favourites = skew_join(kinds, top_per_group(shared, ["review_kind"], order, places), "review_kind")
+        own = skew_join(votes_of(asked.where("kind = 'artist'")).withColumnRenamed("votes", "own"), kinds, "review_url")
+        own = skew_join(own, shared, ["review_kind", "author"]).selectExpr("review_url", "author", "votes + own")
+        candidates = favourites.select("review_url", "author", "votes").union(own).groupBy("review_url", "author")
+        best = top_per_group(candidates.agg(F.max("votes").alias("votes")), ["review_url"], order, places)
+        return scratch.stage(best.select("review_url", "place", "author"))

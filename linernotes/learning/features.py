@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.analytics.facts import review_texts
 from linernotes.functions.text import words
 
-VOCABULARY_SIZE = 2**16
-MIN_REVIEWS_PER_WORD = 3
+WORD_SLOTS = 2**16
 
 
 def is_held_out() -> Column:
@@ -21,17 +20,15 @@ def is_held_out() -> Column:
 def tokenised(reviews: DataFrame) -> DataFrame:
     """The reviews that have a non-empty body, with ``words`` in its place.
 
-    Every review also gets the empty word, so that no vocabulary and no vector is ever empty.
+    Every review also gets the empty word, so that no vector is ever empty.
     """
     texts = review_texts(reviews.where("body != ''"))
     return texts.withColumn("words", F.array_append(words("body"), "")).drop("body")
 
 
-def fit_vocabulary(texts: DataFrame, reviews: int, binary: bool, size: int = VOCABULARY_SIZE) -> CountVectorizerModel:
-    """A model that turns ``words`` into ``counts`` of the commonest words, which bounds every later model."""
-    rarest = min(MIN_REVIEWS_PER_WORD, 1 + reviews // 100)
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=size, minDF=rarest, binary=binary)
-    return counter.fit(texts)
+def with_word_counts(texts: DataFrame, binary: bool, slots: int = WORD_SLOTS) -> DataFrame:
+    """Add ``counts``, a vector into which every one of the ``words`` is hashed. Its size bounds every later model."""
+    return HashingTF(inputCol="words", outputCol="counts", numFeatures=slots, binary=binary).transform(texts)
 
 
 def with_unit_length(rows: DataFrame, column: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The matrix arithmetic that tasks apply to one Arrow batch or one block of reviews at a time."""
+"""The matrix arithmetic that tasks apply to one Arrow batch or one tile of reviews at a time."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+MATRIX_CELLS = 1 << 21
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -24,7 +27,7 @@ def _multiply(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense:
     return np.column_stack([np.bincount(rows, weights * column[columns], height) for column in dense.T])
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
+def matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
@@ -55,38 +58,85 @@ def embedding(rarity: np.ndarray, mean: np.ndarray, axes: np.ndarray) -> BatchMa
     return apply
 
 
-def hyperplane_hashes(planes: np.ndarray) -> BatchMapper:
-    """Per review and set of planes, a number whose bits say on which side of each plane its vector lies."""
+def _best_columns(closeness: np.ndarray, count: int) -> np.ndarray:
+    """Per row, the columns of its ``count`` greatest values, the greatest first."""
+    best = np.argpartition(-closeness, min(count, closeness.shape[1]) - 1, axis=1)[:, :count]
+    return np.take_along_axis(best, np.lexsort((best, -np.take_along_axis(closeness, best, axis=1))), axis=1)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ordering, normals in enumerate(planes):
-                hashes = (_matrix(batch.column("vector")) @ normals > 0) @ (1 << np.arange(normals.shape[1]))
-                orderings = np.full(batch.num_rows, ordering, np.int32)
-                yield pa.record_batch({"review_url": batch.column("review_url"), "ordering": orderings, "hash": hashes})
+
+def nearest_centres(centres: np.ndarray, count: int) -> Callable[[pa.Array], pa.Array]:
+    """For each vector, the numbers of its ``count`` nearest centres, the nearest first."""
+    rows = max(1, MATRIX_CELLS // len(centres))
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        parts = np.split(matrix(vectors), range(rows, len(vectors), rows))
+        nearest = np.concatenate([_best_columns((part @ centres.T).round(9), count) for part in parts])
+        return pa.ListArray.from_arrays(np.arange(0, nearest.size + 1, nearest.shape[1]), nearest.ravel())
+
+    return apply
+
+
+def hyperplane_hash(normals: np.ndarray) -> Callable[[pa.Array], pa.Array]:
+    """For each vector, a number whose bits say on which side of each plane it lies."""
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        return pa.array((matrix(vectors) @ normals > 0) @ (1 << np.arange(normals.shape[1])))
 
     return apply
 
 
-def nearest_in_block(count: int) -> Callable[[pa.Table], pa.Table]:
-    """For each review of a block, its ``count`` nearest others.
+def nearest_in_tile(count: int) -> Callable[[pa.Table], pa.Table]:
+    """For each review of a tile that ``asks``, the ``count`` nearest of those that do not.
 
-    A row of the block is either a review with its ``vector``, or a list of ``urls`` not to be paired.
+    A row of the tile is either a review with its ``vector``, or a list of ``urls`` not to be paired.
     """
 
-    def apply(block):
-        members = block.filter(block["review_url"].is_valid()).sort_by("review_url")
-        urls, vectors = members["review_url"], _matrix(members["vector"].combine_chunks())
-        closeness = vectors @ vectors.T
-        np.fill_diagonal(closeness, -np.inf)
-        row_of = {url: row for row, url in enumerate(urls.to_pylist())}
-        for listed in block["urls"].drop_null().to_pylist():
-            rows = [row_of[url] for url in listed]
-            closeness[np.ix_(rows, rows)] = -np.inf
-        nearest = np.argpartition(-closeness, min(count, len(urls) - 1), axis=1)[:, :count]
+    def apply(tile):
+        askers, members = (tile.filter(pc.equal(tile["asks"], asks)).sort_by("review_url") for asks in (True, False))
+        closeness = matrix(askers["vector"].combine_chunks()) @ matrix(members["vector"].combine_chunks()).T
+        closeness, urls = closeness.round(9), [side["review_url"] for side in (askers, members)]
+        row_of, column_of = ({url: at for at, url in enumerate(side.to_pylist())} for side in urls)
+        for url in row_of.keys() & column_of.keys():
+            closeness[row_of[url], column_of[url]] = -np.inf
+        for listed in tile["urls"].drop_null().to_pylist():
+            rows, columns = ([places[url] for url in listed if url in places] for places in (row_of, column_of))
+            closeness[np.ix_(rows, columns)] = -np.inf
+        nearest = _best_columns(closeness, count)
         reviews, places = np.nonzero(np.isfinite(np.take_along_axis(closeness, nearest, axis=1)))
         related = nearest[reviews, places]
-        columns = [urls.take(reviews), urls.take(related), closeness[reviews, related]]
+        columns = [urls[0].take(reviews), urls[1].take(related), closeness[reviews, related]]
         return pa.table(columns, names=["review_url", "related_url", "similarity"])
 
     return apply
+
+
+def _margins(weights: np.ndarray, indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each row's weighted features plus the last weight, and the row, slot and value of every entry."""
+    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
+    slots, entries = indices.flatten().to_numpy(), values.flatten().to_numpy()
+    return np.bincount(rows, entries * weights[slots], len(indices)) + weights[-1], rows, slots, entries
+
+
+def margins(weights: np.ndarray) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A linear model's output for rows of sparse features. The last weight is the intercept."""
+
+    def apply(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return pa.array(_margins(weights, indices, values)[0])
+
+    return apply
+
+
+def loss_and_gradient(weights: np.ndarray, logistic: bool) -> BatchMapper:
+    """A task's part of the gradient of the squared or logistic loss by ``slot``, and in one more slot of the loss."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(weights) + 1)
+        for batch in batches:
+            margin, rows, slots, entries = _margins(weights, batch.column("indices"), batch.column("values"))
+            label, softplus = batch.column("label").to_numpy(), np.logaddexp(0, margin)
+            error = (np.exp(margin - softplus) if logistic else margin) - label
+            sums += np.bincount(slots, entries * error[rows], len(sums))
+            sums[-2:] += error.sum(), np.sum(softplus - label * margin if logistic else error**2 / 2)
+        yield pa.record_batch({"slot": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    return apply

@@ -2,62 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.analytics.facts import genre_sets, releases, scored_reviews
-from linernotes.learning.features import fit_vocabulary, is_held_out, tokenised, with_unit_length
+from linernotes.learning.features import is_held_out, tokenised, with_unit_length, with_word_counts
+from linernotes.learning.linear import fit_linear
 from linernotes.operators.partitioning import skew_join
 from linernotes.operators.rules import HIGHEST_SCORE, LOWEST_SCORE
 from linernotes.schemas import Tables
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import Stage, stage, temporary_stage
 
 # Penalties on the squared weights, against the summed loss: they matter less as the data grows.
 SCORE_PENALTY = 0.5
 REISSUE_PENALTY = 0.2
 AWARD_PENALTY = 1.0
-SOLVER = {"maxIter": 50, "tol": 1e-4, "standardization": False}
+PRIOR_USES = 10
+"""Added to a word's counts, so that a rare word says little about a genre."""
 
 
 def _dated_texts(reviews: DataFrame) -> DataFrame:
     return tokenised(reviews.where("pub_date IS NOT NULL")).withColumn("is_held_out", is_held_out())
 
 
-def _training_labels(examples: DataFrame) -> tuple[int, float | None, float | None]:
-    """The number, mean and standard deviation of the training labels."""
-    return tuple(examples.where("NOT is_held_out").selectExpr("count(*)", "avg(label)", "stddev_pop(label)").first())
+def _training_labels(examples: DataFrame) -> tuple[float | None, float | None]:
+    """The mean and standard deviation of the training labels."""
+    return tuple(examples.where("NOT is_held_out").selectExpr("avg(label)", "stddev_pop(label)").first())
 
 
-def _with_text_features(examples: DataFrame, count: int, binary: bool) -> DataFrame:
-    vocabulary = fit_vocabulary(examples.where("NOT is_held_out"), count, binary)
-    return stage(with_unit_length(vocabulary.transform(examples), "counts").drop("words", "counts"))
+def _with_text_features(examples: DataFrame, binary: bool) -> DataFrame:
+    return with_unit_length(with_word_counts(examples, binary), "counts").drop("words", "counts")
 
 
-def _with_probability(examples: DataFrame, count: int, penalty: float) -> DataFrame:
-    model = LogisticRegression(regParam=penalty / count, **SOLVER).fit(examples.where("NOT is_held_out"))
-    return model.transform(examples).withColumn("probability", vector_to_array(F.col("probability"))[1])
+def _with_probability(examples: DataFrame, penalty: float) -> DataFrame:
+    """Add the ``probability`` of label 1, by logistic regression if the training labels differ at all."""
+    rate, deviation = _training_labels(examples)
+    if not deviation:
+        return examples.withColumn("probability", F.lit(0.5 if rate is None else rate))
+    training = examples.where("NOT is_held_out")
+    return examples.withColumn("probability", fit_linear(training, rate, penalty, logistic=True))
 
 
 def predict_score(tables: Tables) -> DataFrame:
     """Per held-out review, its score and the score that its wording suggests, by ridge regression."""
     scores = scored_reviews(tables).selectExpr("review_url", "score AS label")
-    examples = stage(_dated_texts(tables["reviews"]).join(scores, "review_url"))
-    count, mean, deviation = _training_labels(examples)
-    if deviation:
-        examples = _with_text_features(examples, count, binary=False)
-        regression = LinearRegression(regParam=SCORE_PENALTY * deviation / count, solver="l-bfgs", **SOLVER)
-        predicted = regression.fit(examples.where("NOT is_held_out")).transform(examples)
-    else:
-        predicted = examples.withColumn("prediction", F.lit(HIGHEST_SCORE / 2 if mean is None else mean))
-    return predicted.where("is_held_out").selectExpr(
-        "review_url",
-        "label AS score",
-        f"least(greatest(prediction, {LOWEST_SCORE}), {HIGHEST_SCORE}) AS predicted_score",
-    )
+    with temporary_stage(scores.sparkSession) as stage_briefly:
+        texts = _dated_texts(tables["reviews"]).join(scores, "review_url")
+        examples = stage_briefly(_with_text_features(texts, binary=False))
+        mean, deviation = _training_labels(examples)
+        if deviation:
+            prediction = fit_linear(examples.where("NOT is_held_out"), mean, SCORE_PENALTY, logistic=False)
+        else:
+            prediction = F.lit(HIGHEST_SCORE / 2 if mean is None else mean)
+        predicted = examples.withColumn("prediction", prediction)
+        in_range = f"least(greatest(prediction, {LOWEST_SCORE}), {HIGHEST_SCORE}) AS predicted_score"
+        return stage(predicted.where("is_held_out").selectExpr("review_url", "label AS score", in_range))
 
 
 def detect_hidden_reissues(reviews: DataFrame) -> DataFrame:
@@ -66,13 +66,11 @@ def detect_hidden_reissues(reviews: DataFrame) -> DataFrame:
     Standard reviews with a high value are likely reissues that the page's markup did not give away.
     """
     texts = _dated_texts(reviews.where("is_standard_review IS NOT NULL"))
-    examples = stage(texts.withColumn("label", F.expr("double(NOT is_standard_review)")))
-    count, rate, deviation = _training_labels(examples)
-    if deviation:
-        predicted = _with_probability(_with_text_features(examples, count, binary=True), count, REISSUE_PENALTY)
-    else:
-        predicted = examples.withColumn("probability", F.lit(0.5 if rate is None else rate))
-    return predicted.selectExpr("review_url", "is_standard_review", "is_held_out", "probability AS reissue_probability")
+    labelled = texts.withColumn("label", F.expr("double(NOT is_standard_review)"))
+    with temporary_stage(reviews.sparkSession) as stage_briefly:
+        predicted = _with_probability(stage_briefly(_with_text_features(labelled, binary=True)), REISSUE_PENALTY)
+        chance = F.col("probability").alias("reissue_probability")
+        return stage(predicted.select("review_url", "is_standard_review", "is_held_out", chance))
 
 
 def predict_best_new_music(tables: Tables) -> DataFrame:
@@ -86,7 +84,7 @@ def predict_best_new_music(tables: Tables) -> DataFrame:
         "decades": "(pub_year - 2010) / 10",
         "standard": "coalesce(double(is_standard_review), 0.5)",
     }
-    examples = stage(
+    examples = (
         skew_join(eligible, genre_sets(tables), "review_url", "left")
         .withColumn("is_held_out", is_held_out())
         .selectExpr(
@@ -98,31 +96,42 @@ def predict_best_new_music(tables: Tables) -> DataFrame:
             *(f"{value} AS {name}" for name, value in inputs.items()),
         )
     )
-    count, rate, deviation = _training_labels(examples)
-    if deviation:
-        hashed = HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=256).transform(examples)
-        assembled = VectorAssembler(inputCols=[*inputs, "genre_flags"], outputCol="features").transform(hashed)
-        predicted = _with_probability(assembled, count, AWARD_PENALTY)
-    else:
-        predicted = examples.withColumn("probability", F.lit(0.5 if rate is None else rate))
-    return predicted.where("is_held_out").select("review_tombstone_id", "best_new_music", "probability")
+    hashed = HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=256).transform(examples)
+    assembled = VectorAssembler(inputCols=[*inputs, "genre_flags"], outputCol="features").transform(hashed)
+    with temporary_stage(examples.sparkSession) as stage_briefly:
+        predicted = _with_probability(stage_briefly(assembled), AWARD_PENALTY)
+        return stage(predicted.where("is_held_out").select("review_tombstone_id", "best_new_music", "probability"))
+
+
+def _genre_evidence(training: DataFrame, stage_briefly: Stage) -> DataFrame:
+    """Per ``word`` and ``genre``: how much rarer than by chance the word is in all other genres, as a logarithm."""
+    tagged = training.select("words", F.explode("genres").alias("genre"))
+    uses = stage_briefly(tagged.select("genre", F.explode("words").alias("word")).groupBy("word", "genre").count())
+    sizes = uses.groupBy("genre").agg(F.sum("count").alias("size"))
+    shares = sizes.agg(F.expr("transform(collect_list(struct(genre, size)), g -> (g.genre, g.size / sum(size)))"))
+    words = uses.groupBy("word").agg(
+        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("genre", "count"))).alias("counts")
+    )
+    expected, found = "total * (1 - share)", "total - coalesce(counts[genre], 0)"
+    return (
+        words.withColumn("shares", shares.scalar())
+        .selectExpr("word", "total", "counts", "inline(shares) AS (genre, share)")
+        .selectExpr("word", "genre", f"ln(({expected} + {PRIOR_USES}) / ({found} + {PRIOR_USES})) AS evidence")
+    )
 
 
 def fill_missing_genres(tables: Tables) -> DataFrame:
     """A genre suggested by the wording, for ``untagged`` reviews and, as a yardstick, ``held_out`` ones.
 
     Complement naive Bayes needs one pass, and unlike the plain kind does not favour the large genres.
+    The model is a table with every word of the training reviews.
     """
     role = F.expr("CASE WHEN genres IS NULL THEN 'untagged' WHEN is_held_out THEN 'held_out' END")
     texts = _dated_texts(tables["reviews"]).join(genre_sets(tables), "review_url", "left")
-    examples = stage(texts.withColumn("role", role))
-    training, asked = examples.where("role IS NULL"), examples.where("role IS NOT NULL")
-    if not (count := training.count()):
-        return asked.selectExpr("review_url", "role", "string(NULL) AS predicted_genre")
-
-    vocabulary = fit_vocabulary(training, count, binary=True)
-    tagged = vocabulary.transform(training).withColumn("genre", F.explode("genres"))
-    genres = StringIndexer(inputCol="genre", outputCol="label").fit(tagged)
-    model = NaiveBayes(featuresCol="counts", modelType="complement").fit(genres.transform(tagged))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
-    return names.transform(model.transform(vocabulary.transform(asked))).select("review_url", "role", "predicted_genre")
+    with temporary_stage(texts.sparkSession) as stage_briefly:
+        examples = stage_briefly(texts.withColumns({"role": role, "words": F.array_distinct("words")}))
+        evidence = stage_briefly(_genre_evidence(examples.where("role IS NULL"), stage_briefly))
+        asked = examples.where("role IS NOT NULL").select("review_url", "role", F.explode("words").alias("word"))
+        weighed = skew_join(asked, evidence, "word", "left").groupBy("review_url", "role", "genre")
+        fits = weighed.agg(F.round(F.sum("evidence"), 9).alias("fit")).groupBy("review_url", "role")
+        return stage(fits.agg(F.max(F.struct("fit", "genre"))["genre"].alias("predicted_genre")))

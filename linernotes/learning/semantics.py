@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.analytics.facts import genre_sets
 from linernotes.learning import kernels
-from linernotes.learning.features import fit_vocabulary, tokenised
+from linernotes.learning.features import tokenised, with_word_counts
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.operators.sequences import look_back, total
 from linernotes.operators.stacking import stack_by_name
-from linernotes.schemas import Tables
+from linernotes.schemas import Table, Tables
 from linernotes.sources import scratch
+from linernotes.sources.versions import Version
 
-# The kernels travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(kernels)
-
-VOCABULARY_SIZE = 2**14
+WORD_SLOTS = 2**15
 DIMENSIONS = 16
 POWER_STEPS = 4
 MERGE_GROUPS = 64
-ORDERINGS = 3
-HASH_BITS = 62
-BLOCK_SIZE = 256
 SEED = 20240101
 
+REVIEWS_PER_CELL = 100
+MAX_CENTRES = 2**16
+"""The bound on what is sent to every task. Beyond it cells grow, and are cut into more blocks."""
+PROBES = 16
+HASH_BITS = 62
+BLOCK_SIZE = 512
 
-class SemanticSpace(NamedTuple):
-    """Reviews with a unit ``vector`` each, the vocabulary, and each word's direction in the space."""
+CANDIDATES_PER_TOPIC = 50
+MIN_TOPIC_GAIN = 1e-3
 
-    reviews: DataFrame
-    words: list[str]
-    axes: np.ndarray
+RELATED_REVIEWS = Table(
+    "related_reviews", {"review_url": "string", "place": "int", "related_url": "string", "similarity": "double"}
+)
+GENRE_AGREEMENT = Table("genre_agreement", {"pair_count": "bigint", "agreement": "double"})
 
 
 def _rarity(held: DataFrame, words: int, reviews: int) -> np.ndarray:
-    """The inverse document frequency of each word of the vocabulary."""
+    """The inverse document frequency of each slot that words are hashed to."""
     holders = held.select(F.explode("indices").alias("word")).groupBy("word").count().toArrow()
     counts = np.bincount(holders["word"].to_numpy(), holders["count"].to_numpy(), words)
     return np.log((reviews + 1) / (counts + 1))
@@ -67,60 +65,95 @@ def _principal_axes(held: DataFrame, rarity: np.ndarray, reviews: int) -> tuple[
     return mean, axes
 
 
-def semantic_space(reviews: DataFrame) -> SemanticSpace:
-    """Learn the space from the bodies alone, and place every review that has one."""
-    with scratch.temporary_stage(reviews.sparkSession) as stage:
-        texts = stage(tokenised(reviews).selectExpr("review_url", "pub_date", "array_distinct(words) AS words"))
-        if not (count := texts.count()):
-            nothing = reviews.where("false").selectExpr("review_url", "pub_date", "array(0D) AS vector")
-            return SemanticSpace(nothing, [], np.zeros((0, 1)))
-        vocabulary = fit_vocabulary(texts, count, binary=True, size=VOCABULARY_SIZE)
-        words = vocabulary.vocabulary
-        indices = F.unwrap_udt("counts").indices.alias("indices")
-        held = stage(vocabulary.transform(texts).select("review_url", "pub_date", indices))
-        rarity = _rarity(held, len(words), count)
+def semantic_space(reviews: DataFrame, stage: scratch.Stage = scratch.stage) -> DataFrame:
+    """The reviews that have a body, with its distinct ``words`` and a unit ``vector`` learned from the bodies alone."""
+    texts = tokenised(reviews).selectExpr("review_url", "pub_date", "array_distinct(words) AS words")
+    hashed = with_word_counts(texts, binary=True, slots=WORD_SLOTS)
+    with scratch.temporary_stage(reviews.sparkSession) as stage_briefly:
+        held = stage_briefly(hashed.select(*texts.columns, F.unwrap_udt("counts").indices.alias("indices")))
+        if not (count := held.count()):
+            return stage(held.drop("indices").withColumn("vector", F.array(F.lit(0.0))))
+        rarity = _rarity(held, WORD_SLOTS, count)
         mean, axes = _principal_axes(held, rarity, count)
-        schema = "review_url string, pub_date timestamp_ntz, vector array<double>"
-        return SemanticSpace(scratch.stage(held.mapInArrow(kernels.embedding(rarity, mean, axes), schema)), words, axes)
+        schema = "review_url string, pub_date timestamp_ntz, words array<string>, vector array<double>"
+        return stage(held.mapInArrow(kernels.embedding(rarity, mean, axes), schema))
 
 
-def _blocks(space: SemanticSpace) -> DataFrame:
-    """Each review's ``block`` in each ``ordering``.
+def _sample_vectors(space: DataFrame, count: int) -> np.ndarray:
+    """The vectors of the ``count`` reviews whose urls hash lowest, so the same ones on every run."""
+    draw = F.pmod(F.xxhash64("review_url"), F.lit(2**48))
+    likely = space.where(draw < (2 * count + 50) / space.count() * 2**48)
+    return kernels.matrix(likely.orderBy(draw).limit(count).select("vector").toArrow()["vector"].combine_chunks())
 
-    The reviews are put in several orders by random-hyperplane hashes, which keep similar ones close.
-    Each order is cut into blocks of fixed size, however many reviews hash alike. One more order is
-    random: it gives partners to a review whose other blocks hold only reviews of the same artist.
-    """
-    planes = np.random.default_rng(SEED).normal(size=(ORDERINGS, space.axes.shape[1], HASH_BITS))
-    hashed = space.reviews.mapInArrow(kernels.hyperplane_hashes(planes), "review_url string, ordering int, hash bigint")
-    at_random = space.reviews.selectExpr("review_url", f"{ORDERINGS}", "xxhash64(review_url)")
-    placed = look_back(hashed.union(at_random), ["ordering"], ["hash", "review_url"], position=total(F.lit(1)))
-    return placed.selectExpr("review_url", "ordering", f"coalesce(position, 0) DIV {BLOCK_SIZE} AS block")
 
+def _nearest(centres: np.ndarray, count: int) -> Column:
+    return F.arrow_udf(kernels.nearest_centres(centres, count), "array<bigint>").asNondeterministic()("vector")
 
-def related_reviews(tables: Tables, places: int = 5) -> DataFrame:
-    """For each review, similar reviews that share no artist with it, by the cosine of their vectors.
 
-    A review is compared only within its few blocks, so the work is linear in the number of reviews.
+def _recentre(space: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """One step of spherical k-means: the new centres, and the summed similarity of all reviews to theirs."""
+    assigned = space.select(_nearest(centres, 1)[0].alias("centre"), "vector").groupBy("centre")
+    sums = np.zeros_like(centres)
+    for centre, *summed in assigned.agg(*(F.sum(F.col("vector")[axis]) for axis in range(DIMENSIONS))).collect():
+        sums[centre] = summed
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.where(lengths > 1e-6, sums / np.maximum(lengths, 1e-6), centres), lengths.sum()
+
+
+def _tiles(space: DataFrame, stage: scratch.Stage) -> DataFrame:
+    """Who meets whom: per tile of ``cell``, ``block`` and ``turn``, the reviews that ask and those that do not.
+
+    A review lives in the cell of its nearest centre and asks in the ``PROBES`` nearest. A crowded cell is
+    ordered by a hash that keeps similar reviews close, and cut into blocks. A block's askers come in
+    turns, so no tile has more than ``BLOCK_SIZE`` of either. One more cell holds everybody in random
+    order: it gives partners to a review that is surrounded by reviews of the same artist.
     """
-    space = semantic_space(tables["reviews"])
-    blocks, block = _blocks(space), ["ordering", "block"]
-    members = skew_join(blocks, space.reviews.select("review_url", "vector"), "review_url")
-    same_artist = (
-        skew_join(tables["artist_review_map"], blocks, "review_url")
-        .groupBy(*block, "artist_id")
-        .agg(F.sort_array(F.collect_set("review_url")).alias("urls"))
-        .where("array_size(urls) > 1")
-        .drop("artist_id")
-        .distinct()
-    )
-    per_block = stack_by_name(members, same_artist).groupBy(*block)
-    found = per_block.applyInArrow(
-        kernels.nearest_in_block(places), "review_url string, related_url string, similarity double"
-    )
-    pairs = found.groupBy("review_url", "related_url").agg(F.round(F.max("similarity"), 9).alias("similarity"))
-    best = top_per_group(pairs, ["review_url"], [F.desc("similarity"), "related_url"], places)
-    return best.select("review_url", "place", "related_url", "similarity")
+    centres, _ = _recentre(space, _sample_vectors(space, min(1 + space.count() // REVIEWS_PER_CELL, MAX_CENTRES)))
+    normals = np.random.default_rng(SEED).normal(size=(DIMENSIONS, HASH_BITS))
+    side = F.arrow_udf(kernels.hyperplane_hash(normals), "bigint")("vector")
+    located = stage(space.select("review_url", _nearest(centres, PROBES).alias("cells"), side.alias("hash")))
+    visits = located.select("review_url", "hash", F.posexplode("cells").alias("rank", "cell"))
+    visits = visits.union(located.selectExpr("review_url", "xxhash64(review_url)", "0", "-1"))
+    counts = {"residents": total(F.expr("int(rank = 0)")), "visitors": total(F.lit(1))}
+    placed = look_back(visits, ["cell"], ["hash", "review_url"], stage, **counts).fillna(0)
+    cuts = f"greatest(residents - int(rank > 0), 0) DIV {BLOCK_SIZE} AS block", f"visitors DIV {BLOCK_SIZE} AS turn"
+    placed = stage(placed.selectExpr("review_url", "rank", "cell", *cuts))
+    block, residents = ["cell", "block"], placed.where("rank = 0").drop("rank", "turn")
+    askers = skew_join(placed.drop("rank"), residents.select(block).distinct(), block, "left_semi")
+    hosts = skew_join(residents, placed.select(*block, "turn").distinct(), block)
+    return askers.withColumn("asks", F.lit(True)).unionByName(hosts.withColumn("asks", F.lit(False)))
+
+
+def nearest_reviews(space: DataFrame, credits: DataFrame, places: int) -> DataFrame:
+    """For each review of a ``semantic_space``, the nearest by cosine among those that share no artist with it.
+
+    The search is approximate, and its work is linear in the number of reviews.
+    """
+    if space.isEmpty():
+        return space.sparkSession.createDataFrame([], RELATED_REVIEWS.ddl)
+    with scratch.temporary_stage(space.sparkSession) as stage:
+        seats, tile = stage(_tiles(space, stage)), ["cell", "block", "turn"]
+        same_artist = (
+            skew_join(credits, seats, "review_url")
+            .groupBy(*tile, "artist_id")
+            .agg(F.sort_array(F.collect_set("review_url")).alias("urls"))
+            .where("array_size(urls) > 1")
+            .drop("artist_id")
+            .distinct()
+        )
+        per_tile = stack_by_name(skew_join(seats, space.select("review_url", "vector"), "review_url"), same_artist)
+        found = per_tile.groupBy(*tile).applyInArrow(
+            kernels.nearest_in_tile(places), "review_url string, related_url string, similarity double"
+        )
+        pairs = found.groupBy("review_url", "related_url").agg(F.max("similarity").alias("similarity"))
+        best = top_per_group(pairs, ["review_url"], [F.desc("similarity"), "related_url"], places)
+        return scratch.stage(best.select(*RELATED_REVIEWS.columns))
+
+
+def related_reviews(tables: Tables, places: int = 5) -> DataFrame:
+    """For each review, reviews with similar texts that share no artist with it."""
+    with scratch.temporary_stage(tables["reviews"].sparkSession) as stage:
+        return nearest_reviews(semantic_space(tables["reviews"], stage), tables["artist_review_map"], places)
 
 
 def genre_agreement(related: DataFrame, tables: Tables) -> DataFrame:
@@ -130,22 +163,52 @@ def genre_agreement(related: DataFrame, tables: Tables) -> DataFrame:
     return tagged.selectExpr("count(*) AS pair_count", "avg(int(arrays_overlap(genres, related_genres))) AS agreement")
 
 
+def publish_related_reviews(tables: Tables, out: str) -> Version:
+    """Publish ``related_reviews`` together with their ``genre_agreement``, as two tables of those names."""
+    draft = Version.latest(tables["reviews"].sparkSession, out).draft()
+    related = related_reviews(tables)
+    draft.write(RELATED_REVIEWS, related, replace=True)
+    draft.write(GENRE_AGREEMENT, genre_agreement(related, tables), replace=True)
+    return draft.publish()
+
+
+def _topic_centres(space: DataFrame, topics: int) -> np.ndarray:
+    """Spherical k-means over all reviews, until a step gains next to nothing.
+
+    It starts from the sampled reviews that, one after another, bring the sample closest to a centre.
+    """
+    sample = _sample_vectors(space, topics * CANDIDATES_PER_TOPIC)
+    closeness, served, chosen = (sample @ sample.T).round(6), np.full(len(sample), -1.0), []
+    for _ in range(topics):
+        chosen.append(np.maximum(closeness, served).sum(axis=1).round(6).argmax())
+        served = np.maximum(served, closeness[chosen[-1]])
+    centres, fit, earlier_fit = sample[chosen], 0.0, -1.0
+    while fit - earlier_fit > MIN_TOPIC_GAIN * fit:
+        earlier_fit, (centres, fit) = fit, _recentre(space, centres)
+    return centres
+
+
+def _telling_words(assigned: DataFrame, count: int) -> DataFrame:
+    """Per topic, as ``top_words``, the words that are both common in it and commoner than elsewhere."""
+    held = assigned.selectExpr("topic", "explode(words) AS word").where("word != ''").groupBy("topic", "word").count()
+    overall = held.groupBy("word").agg((F.sum("count") / max(assigned.count(), 1)).alias("overall"))
+    sizes = assigned.groupBy("topic").agg(F.count("*").alias("size"))
+    shares = skew_join(skew_join(held, overall, "word"), sizes, "topic").withColumn("share", F.expr("count / size"))
+    leading = top_per_group(shares, ["topic"], [F.expr("share * ln(share / overall)").desc(), "word"], count)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
+
+
 def review_topics(reviews: DataFrame, topics: int = 10, words_per_topic: int = 8) -> DataFrame:
-    """Themes found by k-means in the semantic space: their telling words, and their share of each year."""
-    space = semantic_space(reviews)
-    points = space.reviews.withColumn("features", array_to_vector(F.col("vector")))
-    if space.words:
-        model = KMeans(k=topics, seed=SEED, solver="row", predictionCol="topic").fit(points)
-        leading = np.argsort(-(model.clusterCenters() @ space.axes.T), kind="stable")[:, :words_per_topic]
-        labels = [" ".join(space.words[index] for index in indices) for indices in leading]
-        assigned = model.transform(points)
-    else:
-        labels, assigned = [""], points.withColumn("topic", F.lit(0))
-    yearly = assigned.where("pub_date IS NOT NULL").groupBy("topic", F.year("pub_date").alias("pub_year")).count()
-    return yearly.select(
-        "topic",
-        F.get(F.lit(labels), F.col("topic")).alias("top_words"),
-        "pub_year",
-        F.col("count").alias("review_count"),
-        (F.col("count") / F.sum("count").over(Window.partitionBy("pub_year"))).alias("year_share"),
-    )
+    """Themes found by k-means in the semantic space: their telling words, and their share of each year.
+
+    Every random choice comes from the hash of a word or a url, so the same reviews give the same themes.
+    """
+    with scratch.temporary_stage(reviews.sparkSession) as stage:
+        space = semantic_space(reviews, stage)
+        topic = F.lit(0) if space.isEmpty() else _nearest(_topic_centres(space, topics), 1)[0].cast("int")
+        assigned = stage(space.select("pub_date", "words", topic.alias("topic")))
+        yearly = assigned.where("pub_date IS NOT NULL").groupBy("topic", F.year("pub_date").alias("pub_year")).count()
+        named = yearly.join(_telling_words(assigned, words_per_topic), "topic", "left").fillna("")
+        share = (F.col("count") / F.sum("count").over(Window.partitionBy("pub_year"))).alias("year_share")
+        return scratch.stage(named.select("topic", "top_words", "pub_year", F.expr("count AS review_count"), share))

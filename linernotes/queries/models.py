@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.learning import assignments, predictions, semantics
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import new_path
+from linernotes.sources.versions import RUN
 from linernotes.sources.warehouse import open_warehouse
 
-log = logging.getLogger(__name__)
-
 
 def predict_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score that each held-out review's wording suggests, to find scores at odds with the prose."""
@@ -39,12 +36,9 @@ def recommend_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five related reviews for every review. How often they share a genre is logged."""
-    tables = open_warehouse(spark, data_dir)
-    related = stage(semantics.related_reviews(tables))
-    pairs, agreement = semantics.genre_agreement(related, tables).first()
-    log.info("%.1f%% of %d related pairs with genres have one in common", 100 * (agreement or 0), pairs)
-    return related
+    """Five related reviews for every review, published with a table of how often they share a genre."""
+    published = semantics.publish_related_reviews(open_warehouse(spark, data_dir), new_path(spark, "related-reviews"))
+    return published.read(semantics.RELATED_REVIEWS).drop(RUN)
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,15 @@ def many_partitions(configure):
 
 
 @pytest.fixture(scope="session")
-def given_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale", "sf0.01"))
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def given_dir(request, data_root):
+    return str(data_root / request.config.getoption("--scale", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

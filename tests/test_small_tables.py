@@ -1,12 +1,13 @@
 """Reports and models on tables that are empty, tiny or degenerate."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from linernotes.analytics import artists, authors, labels, network, scores, sketches, texts
-from linernotes.learning import assignments, predictions, semantics
+from linernotes.analytics import artists, authors, genres, labels, network, scores, sketches, texts
+from linernotes.errors import LinerNotesError
+from linernotes.learning import assignments, linear, predictions, semantics
 from linernotes.operators.quality import quality_report
 from linernotes.operators.views import with_views
 from tests.support.rows import assert_same_rows, tuples, warehouse_of
@@ -99,6 +100,71 @@ def test_held_out_reviews_fit_nothing(spark):
     assert alone["c"] > 5.5
 
 
+def test_held_out_flags_and_genres_fit_nothing(spark):
+    def predicted(is_standard, genre, *others):
+        held_out = [("c", is_standard, HELD_OUT, "old dub"), *others]
+        tables = warehouse_of(
+            spark,
+            reviews=[("a", True, TRAINS, "new jazz"), ("b", False, TRAINS, "old dub"), *held_out],
+            genre_review_map=[("a", "Jazz"), ("b", "Dub"), *((url, genre) for url, *_ in held_out)],
+        )
+        chances = predictions.detect_hidden_reissues(tables["reviews"]).select("review_url", "reissue_probability")
+        return tuples(predictions.fill_missing_genres(tables).join(chances, "review_url").where("review_url = 'c'"))
+
+    alone = predicted(False, "Dub")
+    assert alone[0][2] == "Dub" and alone[0][3] > 0.5
+    assert_same_rows(predicted(True, "Jazz", *((url, True, HELD_OUT, "old dub again") for url in "def")), alone)
+
+
+def test_a_solver_that_does_not_converge_says_so(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_STEPS", 1)
+    with pytest.raises(LinerNotesError, match="did not converge"):
+        predictions.predict_score(reviewed(spark, ("a", TRAINS, 9.0, "a great one"), ("b", TRAINS, 2.0, "dull")))
+
+
+def test_score_cube_by_hand(spark):
+    reviews = ("a", TRAINS, 8.0, ""), ("b", datetime(2016, 1, 1), 5.0, "")
+    cube = scores.score_cube(reviewed(spark, *reviews, genre_review_map=[("a", "Dub"), ("a", "Jazz")]))
+    a, b = (1, 1, 8.0, 8.0, 8.0), (1, 1, 5.0, 5.0, 5.0)
+    by_both = [("year_genre", 2015, "Dub", *a), ("year_genre", 2015, "Jazz", *a), ("year_genre", 2016, None, *b)]
+    by_genre = [("genre", None, "Dub", *a), ("genre", None, "Jazz", *a), ("genre", None, None, *b)]
+    by_year = [("year", 2015, None, *a), ("year", 2016, None, *b)]
+    assert_same_rows(cube, [*by_both, *by_genre, *by_year, ("all", None, None, 2, 2, 6.5, 5.0, 8.0)])
+
+
+def test_monthly_genre_trend_by_hand(spark):
+    given = [("a", 1, 8.0), ("b", 2, 1.0), ("c", 3, 6.0)]
+    reviews = [(url, datetime(2015, month, 9), score, "") for url, month, score in given]
+    trend = genres.monthly_genre_trend(reviewed(spark, *reviews, genre_review_map=[("a", "Dub"), ("c", "Dub")]))
+    months = [(1, 1, 8.0, 1.0), (0, 1, 8.0, 1 / 2), (1, 2, 7.0, 2 / 3)]
+    assert_same_rows(trend, [("Dub", date(2015, month, 1), *figures) for month, figures in enumerate(months, 1)])
+
+
+def test_badge_rates_by_hand(spark):
+    releases = [(8.0, True), (8.0, False), (9.0, False), (9.5, None)]
+    tombstones = [(f"a-{at}", "a", at, "Title", score, won, None) for at, (score, won) in enumerate(releases)]
+    rates = scores.badge_rates(warehouse_of(spark, reviews=[("a", True, TRAINS, "")], tombstones=tombstones))
+    assert_same_rows(rates, [(2015, "best_new_music", 3, 1, 1 / 3, 8.0, 1)])
+
+
+def test_author_score_bias_by_hand(spark):
+    reviews = ("a", TRAINS, 9.0, ""), ("b", HELD_OUT, 7.0, ""), ("c", TRAINS, 2.0, "")
+    tables = reviewed(spark, *reviews, author_review_map=[("a", "Ana"), ("b", "Ana"), ("b", "Ben")])
+    expected = [("Ana", 2, 8.0, 8.0, TRAINS, HELD_OUT, 2.0), ("Ben", 1, 7.0, 7.0, HELD_OUT, HELD_OUT, 5.5)]
+    assert_same_rows(authors.author_score_bias(tables), expected)
+
+
+def test_artist_mentions_by_hand(spark):
+    tables = reviewed(
+        spark,
+        ("a", TRAINS, 5.0, "La la, LA! Like Olm, not like Olms."),
+        ("b", TRAINS, 5.0, "Olm again"),
+        artists=[("1", "La La", "/artists/1/"), ("2", "Olm", "/artists/2/"), ("3", "Like", None)],
+        artist_review_map=[("b", "2")],
+    )
+    assert_same_rows(texts.artist_mentions(tables), [("1", "La La", 1, 2), ("2", "Olm", 1, 1)])
+
+
 def test_copies_of_one_text_by_one_artist_still_find_related_reviews(spark):
     copies = [(f"copy-{n}", None, 5.0, "the same words again") for n in range(3 * semantics.BLOCK_SIZE)]
     others = [(f"other-{n}", None, 5.0, f"words{n % 7} unlike{n % 11} those{n % 13}") for n in range(2 * len(copies))]
