@@ -7,7 +7,7 @@ skew and costs one narrow shuffle instead of a join per test.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -86,54 +86,59 @@ def failing_rows(relations: Tables, test: DataTest) -> DataFrame:
     return check_relationship(rows, test.column, relations[test.parent], test.column)
 
 
-def quality_failures(relations: Tables, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
-    """Per failed test, the ``culprit`` values: the value tested or, if that is null, the row's first column."""
+class _Pass(NamedTuple):
+    """Rows that several tests are read from, and per test the SQL for how many rows each of them puts at fault."""
 
-    def culprits(test: DataTest) -> DataFrame:
-        rows = failing_rows(relations, test)
-        culprit = rows.columns[0] if test.kind == "not_null" else test.column
-        copies = "row_count" if test.kind == "unique" else "1L"
-        return rows.selectExpr(repr(test.table), repr(test.column), repr(test.kind), culprit, copies)
+    rows: DataFrame
+    faults: dict[DataTest, str]
 
-    line = ["table_name", "column_name", "test", "culprit"]
-    return stack(map(culprits, tests)).toDF(*line, "copies").groupBy(*line).agg(F.sum("copies").alias("row_count"))
 
+def _passes(relations: Tables, tests: Sequence[DataTest]) -> Iterator[_Pass]:
+    """One scan per table with null tests, and one stacked count per key column."""
+    null_tests: dict[str, list[DataTest]] = {}
+    key_tests: dict[str, list[DataTest]] = {}
+    for test in tests:
+        if test.kind == "not_null":
+            null_tests.setdefault(test.table, []).append(test)
+        else:
+            key_tests.setdefault(test.column, []).append(test)
+    for table, group in null_tests.items():
+        yield _Pass(relations[table], {test: f"bigint({test.column} IS NULL)" for test in group})
+    for column, group in key_tests.items():
+        names = sorted({name for test in group for name in (test.table, test.parent) if name})
+        per_value = row_counts(relations, column, **{name: name for name in names}).where(f"{column} IS NOT NULL")
+        fails = {test: f"{test.parent} = 0" if test.parent else f"{test.table} > 1" for test in group}
+        yield _Pass(per_value, {test: f"if({fails[test]}, {test.table}, 0)" for test in group})
 
-def _count_failures(rows: DataFrame, counts: dict[DataTest, str]) -> DataFrame:
-    lines = ", ".join(
-        f"struct('{test.table}' AS table_name, '{test.column}' AS column_name, '{test.kind}' AS test,"
-        f" coalesce({count}, 0) AS failures)"
-        for test, count in counts.items()
-    )
-    return rows.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
 
+def _line(test: DataTest, figure: str) -> str:
+    return f"struct('{test.table}' AS table_name, '{test.column}' AS column_name, '{test.kind}' AS test, {figure})"
 
-def _null_failures(relations: Tables, table: str, tests: list[DataTest]) -> DataFrame:
-    return _count_failures(relations[table], {test: f"count_if({test.column} IS NULL)" for test in tests})
 
+def quality_failures(relations: Tables, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
+    """Per failed test, the ``culprit`` values: the value tested or, if that is null, the row's first column."""
 
-def _key_failures(relations: Tables, column: str, tests: list[DataTest]) -> DataFrame:
-    names = sorted({name for test in tests for name in (test.table, test.parent) if name})
-    per_value = row_counts(relations, column, **{name: name for name in names}).where(f"{column} IS NOT NULL")
-    counts = {
-        test: f"sum({test.table}) FILTER (WHERE {test.parent} = 0)" if test.parent else f"count_if({test.table} > 1)"
-        for test in tests
-    }
-    return _count_failures(per_value, counts)
+    def culprits(rows: DataFrame, faults: dict[DataTest, str]) -> DataFrame:
+        lines = ", ".join(_line(test, f"{count} AS copies") for test, count in faults.items())
+        failing = rows.where(" OR ".join(f"{count} > 0" for count in faults.values()))
+        return failing.selectExpr(f"{rows.columns[0]} AS culprit", f"inline(array({lines}))").where("copies > 0")
+
+    found = stack(culprits(*each) for each in _passes(relations, tests))
+    return found.groupBy("table_name", "column_name", "test", "culprit").agg(F.sum("copies").alias("row_count"))
 
 
 def quality_report(relations: Tables, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
-    """One row per test with its number of ``failures``. ``relations`` holds the tables and the views."""
-    null_tests: dict[str, list[DataTest]] = {}
-    key_tests: dict[str, list[DataTest]] = {}
-    for test in tests:
-        if test.kind == "not_null":
-            null_tests.setdefault(test.table, []).append(test)
-        else:
-            key_tests.setdefault(test.column, []).append(test)
-    parts = [_null_failures(relations, table, group) for table, group in null_tests.items()]
-    parts += [_key_failures(relations, column, group) for column, group in key_tests.items()]
-    return stack(parts).withColumn("passed", F.col("failures") == 0)
+    """One row per test with its number of ``failures``. ``relations`` holds the tables and the views.
+
+    A repeated value is one failure of a ``unique`` test. The other tests count rows.
+    """
+
+    def totals(rows: DataFrame, faults: dict[DataTest, str]) -> DataFrame:
+        counts = {test: f"least({count}, 1)" if test.kind == "unique" else count for test, count in faults.items()}
+        lines = ", ".join(_line(test, f"coalesce(sum({count}), 0) AS failures") for test, count in counts.items())
+        return rows.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
+
+    return stack(totals(*each) for each in _passes(relations, tests)).withColumn("passed", F.col("failures") == 0)
 
 
 def key_columns(table: Table) -> list[str]:

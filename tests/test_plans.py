@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.operators import normalize, partitioning, records, spot_checks, views
+from linernotes.operators import normalize, partitioning, quality, records, spot_checks, views
 from linernotes.operators.listings import pages_between, scan_listings
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.schemas import LISTING_PAGES, REVIEW_PAGES
@@ -14,9 +14,8 @@ from linernotes.sources.warehouse import open_warehouse
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(configure, monkeypatch):
+def as_if_large(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
-    monkeypatch.setattr(partitioning, "SMALLEST_SPLIT_BYTES", 0)
 
 
 def plan(rows):
@@ -70,6 +69,25 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_split_it(spark, co
     assert "skew=true" in split_plan and "skew=true" not in plain_plan
 
 
+@pytest.mark.parametrize("report", [quality.quality_report, quality.quality_failures])
+def test_the_data_tests_share_their_scans(spark, data_dir, report):
+    assert plan(report(views.with_views(open_warehouse(spark, data_dir)))).count("FileScan") <= 21
+
+
+def test_the_rows_behind_a_test_agree_with_its_count(spark, data_dir):
+    tables = open_warehouse(spark, data_dir)
+    tests = [test for test in quality.DATA_TESTS if test.table == "tombstones"]
+    counts = {(row.column_name, row.test): row.failures for row in quality.quality_report(tables, tests).collect()}
+    assert counts == {(test.column, test.kind): quality.failing_rows(tables, test).count() for test in tests}
+
+
+def test_a_sieve_stops_most_rows_and_an_overfull_one_changes_no_result(spark, monkeypatch):
+    rows, wanted = spark.range(3000), spark.range(0, 9000, 7)
+    assert partitioning.sieve(rows, wanted, ["id"]).count() < 750
+    monkeypatch.setattr(partitioning, "MAX_SIEVE_WORDS", 2)
+    assert sorted(row.id for row in partitioning.sieved_join(rows, wanted, ["id"]).collect()) == list(range(0, 3000, 7))
+
+
 def test_join_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same types"):
         skew_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
