@@ -22,7 +22,7 @@ from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEW_PAGES, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage, temporary_stage
 from linernotes.sources.versions import Version
-from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes
+from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, current_rows, table_writes
 
 PAGE_QUARANTINE = Table(
     "quarantine", {**REVIEW_PAGES.columns, "broken_rules": "array<string>", "file_path": "string"}, REVIEW_PAGES.key
@@ -74,7 +74,7 @@ def build_warehouse(
 def rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Tables:
     """The rows of staged records, except for artists that are stored already."""
     tables = normalize(records, profile)
-    return {**tables, "artists": without_keys_in(tables["artists"], stored.read(ARTISTS), ARTISTS.key)}
+    return {**tables, "artists": without_keys_in(tables["artists"], current_rows(stored, ARTISTS), ARTISTS.key)}
 
 
 def _conflicts(offered: Tables, stored: Tables) -> DataFrame:

@@ -8,7 +8,7 @@ from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, Tabl
 from linernotes.sources.scratch import new_path
 from linernotes.sources.tables import table_path
 from linernotes.sources.warehouse import open_warehouse
-from linernotes.streaming import crawl, pages
+from linernotes.streaming import crawl, markup, pages, warehouse
 from linernotes.streaming.batches import read_stream
 
 
@@ -26,8 +26,8 @@ def stream_parse_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a warehouse at each url's latest sound page, and return its releases."""
     out = new_path(spark, "warehouse")
-    pages.start_warehouse_upsert(_arriving(spark, data_dir, REVIEW_PAGES), out).awaitTermination()
-    return pages.upserted_releases(spark, out)
+    warehouse.start_warehouse_upsert(_arriving(spark, data_dir, REVIEW_PAGES), out).awaitTermination()
+    return warehouse.upserted_releases(spark, out)
 
 
 def stream_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,13 @@ def stream_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.watched_score_changes(spark, out)
 
 
+def stream_markup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow by day how many pages have each required element, with an alert when that share drops."""
+    out = new_path(spark, "markup-watch")
+    markup.start_markup_watch(_arriving(spark, data_dir, REVIEW_PAGES), out).awaitTermination()
+    return markup.markup_shares(spark, out)
+
+
 def stream_url_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each newly listed review once, skipping those that the warehouse has."""
     out, reviews = new_path(spark, "frontier"), open_warehouse(spark, data_dir)["reviews"]

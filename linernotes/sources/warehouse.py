@@ -9,22 +9,27 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
 from linernotes.functions.keys import owner_url
-from linernotes.schemas import REVIEW_OWNED_TABLES, WAREHOUSE_TABLES, Table, Tables
+from linernotes.schemas import ARTISTS, WAREHOUSE_TABLES, Table, Tables
 from linernotes.sources.versions import RUN, Draft, Version
 
 REVIEW_SUBJECT = "reviews"
+ARTIST_SUBJECT = "artists"
 _BY_NAME = {table.name: table for table in WAREHOUSE_TABLES}
 
 
+def in_force(version: Version, table: Table, rows: DataFrame) -> DataFrame:
+    """Of some rows of a table, those whose review or artist no later run has replaced."""
+    subject, key = (ARTIST_SUBJECT, F.col("artist_id")) if table is ARTISTS else (REVIEW_SUBJECT, owner_url(table))
+    return version.without_superseded(rows, subject, key)
+
+
 def current_rows(version: Version, table: Table) -> DataFrame:
-    """A table without the rows of reviews that a later run has replaced."""
-    rows = version.read(table)
-    if table in REVIEW_OWNED_TABLES:
-        rows = version.without_superseded(rows, REVIEW_SUBJECT, owner_url(table))
-    return rows.drop(RUN)
+    """A table as readers see it."""
+    return in_force(version, table, version.read(table)).drop(RUN)
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -57,6 +62,7 @@ def table_writes(draft: Draft, tables: Tables, replace: bool) -> list[Callable[[
     """The eight writes that add to or replace a warehouse, for ``run_together``."""
     if replace:
         draft.forget_superseded(REVIEW_SUBJECT)
+        draft.forget_superseded(ARTIST_SUBJECT)
     return [partial(draft.write, table, tables[table.name], replace) for table in WAREHOUSE_TABLES]
 
 

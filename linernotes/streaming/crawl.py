@@ -11,21 +11,25 @@ from linernotes.functions.keys import archive_key
 from linernotes.functions.times import seconds_between
 from linernotes.operators.dedupe import drop_repeats
 from linernotes.operators.frontier import manifest_urls
-from linernotes.operators.partitioning import skew_join, without_keys_in
+from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_pages
+from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import RUN, Draft, Version
-from linernotes.streaming.batches import BatchWriter, current_by_key, is_fragmented, publish_batches, upsert
+from linernotes.streaming.batches import BatchWriter, publish_batches
+from linernotes.streaming.ledgers import current_by_key, look_up, unseen, upsert
 
 SESSION_GAP_MINUTES = 30
 FETCH_DEADLINE_HOURS = 168
 
-FETCH_QUEUE = Table("fetch_queue", {"archive_key": "string", "url": "string"}, key=("archive_key",))
+_LINK = {"archive_key": "string", "url": "string"}
+REVIEWED = Table("reviewed", {"archive_key": "string"}, key=("archive_key",))
+FETCH_QUEUE = Table("fetch_queue", {**_LINK, "queued_in": "int"}, key=("archive_key",))
 FRONTIER = Table(
     "frontier",
-    {**FETCH_QUEUE.columns, "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "manifest_count": "bigint"},
+    {**_LINK, "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "manifest_count": "bigint"},
     key=("archive_key",),
 )
 HOURLY_HEALTH = Table(
@@ -51,7 +55,9 @@ ACTIVITY = Table(
     },
     key=("kind", "slot"),
 )
-SIGHTINGS = Table("sightings", {"url": "string", "listed_ts": "timestamp_ntz", "fetched_ts": "timestamp_ntz"})
+SIGHTINGS = Table(
+    "sightings", {"url": "string", "listed_ts": "timestamp_ntz", "fetched_ts": "timestamp_ntz"}, ("url", "fetched_ts")
+)
 FETCH_WAITS = Table("fetch_waits", SIGHTINGS.columns, key=("url",))
 
 
@@ -77,12 +83,16 @@ def start_frontier(manifests: DataFrame, reviews: DataFrame, out: str, *, every:
     """Append each newly listed review to ``fetch_queue`` exactly once, unless ``reviews`` has it.
 
     The dataset ``frontier`` follows when, and in how many manifests, each queued review was listed.
+    The keys of ``reviews`` are read once per start, into a ledger.
     """
-    stored_keys = reviews.select(archive_key("review_url").alias("archive_key"))
+    unread = [reviews.select(archive_key("review_url").alias("archive_key")).distinct()]
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        wanted = stage(without_keys_in(stage(batch), stored_keys, FRONTIER.key))
-        run_together(draft.spark, lambda: draft.write_new(FETCH_QUEUE, wanted), lambda: upsert(draft, FRONTIER, wanted))
+        if unread:
+            upsert(draft, REVIEWED, unread.pop().join(stored.read(REVIEWED), "archive_key", "left_anti"))
+        wanted = stage(unseen(draft, REVIEWED, stage(batch)))
+        new = unseen(stored, FETCH_QUEUE, wanted).withColumn("queued_in", F.lit(draft.number))
+        run_together(draft.spark, lambda: upsert(draft, FETCH_QUEUE, new), lambda: upsert(draft, FRONTIER, wanted))
 
     updated = (
         _listed_keys(drop_repeats(manifests, PAGE_MANIFESTS.key))
@@ -103,8 +113,8 @@ def frontier(spark: SparkSession, out: str) -> DataFrame:
 
 
 def fetch_queue(spark: SparkSession, out: str) -> DataFrame:
-    """The queue itself. A fetcher takes the rows whose ``run`` is above the last one it has handled."""
-    return Version.latest(spark, out, must_exist=True).read(FETCH_QUEUE)
+    """The queue itself. A fetcher takes the rows whose ``queued_in`` is above the last one it has handled."""
+    return Version.latest(spark, out, must_exist=True).read(FETCH_QUEUE).drop(RUN)
 
 
 def start_health_monitor(
@@ -178,22 +188,18 @@ def start_wait_tracker(
     that it mentions. A stream-to-stream join would pair every listing of a url with every fetch.
     """
 
-    def condensed(sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy("url", "fetched_ts").agg(F.min("listed_ts").alias("listed_ts"))
-
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        draft.write(SIGHTINGS, condensed(batch))
-        sightings = draft.read(SIGHTINGS)
-        touched = sightings.where(F.col(RUN) == draft.number).select("url").distinct()
-        listings = skew_join(sightings.where("listed_ts IS NOT NULL"), touched, "url", "left_semi")
-        listed = stage(listings.groupBy("url").agg(F.min("listed_ts").alias("listed_ts")))
+        earliest = F.min("listed_ts").alias("listed_ts")
+        arrived = stage(batch.groupBy(*SIGHTINGS.key).agg(earliest).withColumn("is_new", F.lit(True)))
+        sightings = stack_by_name(arrived, look_up(stored, SIGHTINGS, arrived)).groupBy(*SIGHTINGS.key)
+        sightings = stage(sightings.agg(earliest, F.max("is_new").alias("is_new")))
+        upsert(draft, SIGHTINGS, sightings.where("is_new"))
+        listed = sightings.where("listed_ts IS NOT NULL").select("url", "listed_ts")
         in_time = skew_join(sightings.select("url", "fetched_ts"), listed, "url").where(
             f"fetched_ts BETWEEN listed_ts AND listed_ts + INTERVAL {FETCH_DEADLINE_HOURS} HOURS"
         )
         matches = listed.unionByName(in_time, allowMissingColumns=True).groupBy("url", "listed_ts")
         upsert(draft, FETCH_WAITS, matches.agg(F.min("fetched_ts").alias("fetched_ts")))
-        if is_fragmented(draft, SIGHTINGS):
-            draft.write(SIGHTINGS, condensed(sightings), replace=True)
 
     links = manifest_urls(manifests).selectExpr("url", "page_scrape_ts_utc AS listed_ts")
     pages = fetches.where("html != ''").selectExpr("url", "review_scrape_ts_utc AS fetched_ts")

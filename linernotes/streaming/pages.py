@@ -9,23 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from linernotes.concurrency import run_together
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.history import observed_scores, score_changes
-from linernotes.operators.partitioning import keys_also_in, skew_join
-from linernotes.operators.records import parse_pages, sound_records
-from linernotes.operators.stacking import row_counts
-from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE, rows_to_add
-from linernotes.schemas import PARSED_FETCHES, REVIEW_PAGES, REVIEWS, Table
+from linernotes.operators.partitioning import skew_join
+from linernotes.operators.records import parse_pages
+from linernotes.operators.stacking import stack_by_name
+from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE
+from linernotes.schemas import PARSED_FETCHES, REVIEW_PAGES, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
-from linernotes.sources.versions import RUN, Draft, Version
-from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, table_writes
-from linernotes.streaming.batches import current_by_key, is_fragmented, publish_batches, upsert
+from linernotes.sources.versions import Draft, Version
+from linernotes.streaming.batches import publish_batches
+from linernotes.streaming.ledgers import current_by_key, look_up, upsert
 
-LOADED_FETCHES = Table(
-    "loaded_fetches", {"review_url": "string", "review_scrape_ts_utc": "timestamp_ntz"}, key=("review_url",)
-)
 OBSERVED_SCORES = Table(
     "observed_scores",
     {"url": "string", "review_scrape_ts_utc": "timestamp_ntz", "picker_index": "int", "score": "double"},
+    key=("url", "picker_index", "review_scrape_ts_utc"),
 )
 SCORE_CHANGES = Table(
     "score_changes",
@@ -37,10 +35,10 @@ SCORE_CHANGES = Table(
         "old_score": "double",
         "new_score": "double",
     },
+    key=("url", "picker_index", "changed_ts"),
 )
 
 _FETCH = list(REVIEW_PAGES.key)
-_CHANGE_KEY = "concat_ws(' ', picker_index, changed_ts, url)"
 
 
 def start_parsing(
@@ -78,61 +76,6 @@ def parsing_outcomes(spark: SparkSession, out: str) -> DataFrame:
     return parsed.unionByName(rejected, allowMissingColumns=True)
 
 
-def start_warehouse_upsert(
-    fetches: DataFrame, out: str, *, every: str | None = None, profile: SiteProfile = DEFAULT_PROFILE
-) -> StreamingQuery:
-    """Keep a warehouse at each url's latest sound fetch. All eight tables change together per batch.
-
-    The dataset ``loaded_fetches`` remembers which fetch each review came from, so that an older
-    fetch arriving late replaces nothing.
-    """
-
-    def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        pages = stage(parse_pages(batch, profile, keep_rejects=True).select(*LOADED_COLUMNS))
-        latest = latest_per_key(sound_records(pages), ["review_url"], ["review_scrape_ts_utc"])
-        loaded = stored.read(LOADED_FETCHES).withColumnRenamed("review_scrape_ts_utc", "loaded_ts")
-        overtaken = loaded.join(latest.select(*LOADED_FETCHES.columns), "review_url")
-        newer = stage(latest.join(overtaken.where("loaded_ts >= review_scrape_ts_utc"), "review_url", "left_anti"))
-        run_together(
-            draft.spark,
-            *table_writes(draft, rows_to_add(newer, stored, profile), replace=False),
-            lambda: draft.supersede(REVIEW_SUBJECT, keys_also_in(newer, stored.read(REVIEWS), REVIEWS.key)),
-            lambda: upsert(draft, LOADED_FETCHES, newer),
-            lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
-        )
-
-    return publish_batches(fetches, out, write, every=every)
-
-
-def upserted_releases(spark: SparkSession, out: str) -> DataFrame:
-    """One row per release of a streamed warehouse: the fetch it came from and its rows in each map."""
-    version = Version.latest(spark, out, must_exist=True)
-    tables = Warehouse(version)
-    per_release = {"label_count": "tombstone_label_map", "year_count": "tombstone_release_year_map"}
-    per_review = {f"{subject}_count": f"{subject}_review_map" for subject in ("artist", "author", "genre")}
-    reviews = (
-        tables["reviews"]
-        .join(current_by_key(version, LOADED_FETCHES), "review_url", "left")
-        .join(row_counts(tables, "review_url", **per_review), "review_url", "left")
-    )
-    release_counts = row_counts(tables, "review_tombstone_id", **per_release)
-    releases = tables["tombstones"].join(release_counts, "review_tombstone_id", "left")
-    return skew_join(releases, reviews, "review_url").selectExpr(
-        "review_tombstone_id",
-        "review_url",
-        "review_scrape_ts_utc",
-        "is_standard_review",
-        "title",
-        "score",
-        "best_new_music",
-        *(f"coalesce({count}, 0) AS {count}" for count in (*per_release, *per_review)),
-    )
-
-
-def _current_changes(version: Version) -> DataFrame:
-    return version.without_superseded(version.read(SCORE_CHANGES), SCORE_CHANGES.name, F.expr(_CHANGE_KEY)).drop(RUN)
-
-
 def start_score_watch(
     fetches: DataFrame, out: str, *, every: str | None = None, profile: SiteProfile = DEFAULT_PROFILE
 ) -> StreamingQuery:
@@ -143,27 +86,23 @@ def start_score_watch(
     """
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        draft.write(OBSERVED_SCORES, observed_scores(parse_pages(batch, profile)).distinct())
-        observed = draft.read(OBSERVED_SCORES)
-        arrived = observed.where(F.col(RUN) == draft.number)
+        arrived = stage(observed_scores(parse_pages(batch, profile)).distinct())
+        upsert(draft, OBSERVED_SCORES, arrived)
         touched = stage(arrived.groupBy("url").agg(F.min("review_scrape_ts_utc").alias("since")))
         # Of the older observations, only each release's last one matters.
-        history = skew_join(observed.drop(RUN), touched, "url").withColumn(
+        history = skew_join(look_up(stored, OBSERVED_SCORES, touched).unionByName(arrived), touched, "url").withColumn(
             "moment", F.expr("if(review_scrape_ts_utc >= since, review_scrape_ts_utc, NULL)")
         )
         relevant = latest_per_key(history, ["url", "picker_index", "moment"], ["review_scrape_ts_utc"])
-        draft.write(SCORE_CHANGES, score_changes(relevant.select(*OBSERVED_SCORES.columns), stage))
-        if stored.run_count(SCORE_CHANGES.name):
-            outdated = skew_join(_current_changes(stored), touched, "url").where("changed_ts >= since")
-            draft.supersede(SCORE_CHANGES.name, outdated.selectExpr(_CHANGE_KEY))
-        if is_fragmented(draft, OBSERVED_SCORES):
-            draft.write(OBSERVED_SCORES, observed.drop(RUN).distinct(), replace=True)
-            draft.write(SCORE_CHANGES, _current_changes(draft), replace=True)
-            draft.forget_superseded(SCORE_CHANGES.name)
+        changes = score_changes(relevant.select(*OBSERVED_SCORES.columns), stage)
+        outdated = skew_join(look_up(stored, SCORE_CHANGES, touched), touched, "url").where("changed_ts >= since")
+        # A change is withdrawn by writing its key without scores.
+        withdrawn = outdated.select(*SCORE_CHANGES.key).join(changes, list(SCORE_CHANGES.key), "left_anti")
+        upsert(draft, SCORE_CHANGES, stack_by_name(changes, withdrawn))
 
     return publish_batches(fetches, out, write, every=every)
 
 
 def watched_score_changes(spark: SparkSession, out: str) -> DataFrame:
     """The table that ``start_score_watch`` maintains."""
-    return _current_changes(Version.latest(spark, out, must_exist=True))
+    return current_by_key(Version.latest(spark, out, must_exist=True), SCORE_CHANGES).where("new_score IS NOT NULL")

@@ -3,21 +3,22 @@
 import os
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linernotes.queries import equivalent_sql, streams
-from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES
+from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, Table
 from linernotes.sources.versions import Draft, Version
 from linernotes.sources.warehouse import open_warehouse
-from linernotes.streaming import batches, pages
+from linernotes.streaming import batches, ledgers, markup, pages, warehouse
 from linernotes.streaming import crawl as monitors
-from tests.support.pages import release, review_page
+from tests.support.pages import credit, release, review_page
 from tests.support.plain_crawl import grouped, tables_of
-from tests.support.rows import assert_same_rows, read_rows, write_rows
+from tests.support.plain_html import Document, read_review
+from tests.support.rows import assert_same_rows, read_rows, tuples, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -90,7 +91,7 @@ def hourly_health(crawl):
 
 PAGE_STREAMS = {
     "stream_parse_reviews": (pages.start_parsing, pages.parsing_outcomes, parsing_outcomes),
-    "stream_warehouse_upsert": (pages.start_warehouse_upsert, pages.upserted_releases, upserted_releases),
+    "stream_warehouse_upsert": (warehouse.start_warehouse_upsert, warehouse.upserted_releases, upserted_releases),
     "stream_score_changes": (pages.start_score_watch, pages.watched_score_changes, score_changes),
     "stream_fetch_health": (monitors.start_health_monitor, monitors.hourly_health, hourly_health),
 }
@@ -116,20 +117,20 @@ def test_frontier_queues_each_key_once(spark, data_dir, duck, run_roughly):
 
 
 def test_sessions_survive_late_fetches_and_compaction(spark, duck, run_roughly, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER_RUNS", 1)
+    monkeypatch.setattr(ledgers, "RUNS_PER_TIER", 2)
     out = run_roughly(monitors.start_session_tracker, LISTING_PAGES, REVIEW_PAGES)
     assert_same_rows(monitors.crawl_sessions(spark, out), duck.sql(equivalent_sql("stream_crawl_sessions")).fetchall())
     assert Version.latest(spark, out).run_count(monitors.ACTIVITY.name) == 1
 
 
 def test_waits_follow_late_listings(spark, duck, run_roughly, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER_RUNS", 0)
+    monkeypatch.setattr(ledgers, "RUNS_PER_TIER", 2)
     out = run_roughly(monitors.start_wait_tracker, PAGE_MANIFESTS, REVIEW_PAGES)
     assert_same_rows(monitors.fetch_waits(spark, out), duck.sql(equivalent_sql("stream_listing_to_fetch")).fetchall())
 
 
 def test_a_late_fetch_cancels_a_reported_change_and_compaction_keeps_it_so(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "COMPACT_AFTER_RUNS", 1)
+    monkeypatch.setattr(ledgers, "RUNS_PER_TIER", 2)
     days = [datetime(2024, 1, day) for day in (1, 2, 3, 4)]
     for arrival, (day, score) in enumerate([(0, "7"), (2, "8"), (1, "8"), (1, "8"), (3, "7")]):
         page = review_page([release(score=score)])
@@ -145,6 +146,69 @@ def test_a_late_fetch_cancels_a_reported_change_and_compaction_keeps_it_so(spark
     assert_same_rows(pages.watched_score_changes(spark, out), expected)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_all_eight_tables_equal_a_build_in_any_arrival_order(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(ledgers, "RUNS_PER_TIER", 2)
+
+    def fetch(url, day, **names):
+        artists = [credit(name, f"/artists/1-{key}/") for key, name in names.items()]
+        return url, datetime(2024, 1, day), review_page([release(labels=[f"Label {day}"])] * day, artists)
+
+    arrivals = [
+        [fetch("/a/", 1, x="Old Name", y="Gone", z="First"), fetch("/b/", 1, x="Alias", z="Second")],
+        [fetch("/a/", 2, x="New Name"), fetch("/c/", 1, w="Brief"), ("/bad/", datetime(2024, 1, 1), None)],
+        [fetch("/c/", 3, x="Third"), ("/bad/", datetime(2024, 1, 1), None)],
+    ]
+    out = str(tmp_path / "out")
+    for part in order:
+        write_rows(tmp_path / "in" / f"{part}.parquet", REVIEW_PAGES, arrivals[part])
+        warehouse.start_warehouse_upsert(
+            batches.read_stream(spark, tmp_path / "in", REVIEW_PAGES), out
+        ).awaitTermination()
+
+    latest = {url: read_review(Document(html).content)[0] for part in arrivals for url, _, html in part if html}
+    tables = open_warehouse(spark, out)
+    for name, expected in tables_of(latest).items():
+        assert_same_rows(tables[name], expected)
+    assert sorted(row.name for row in tables["artists"].collect()) == ["New Name", "Second"]
+    assert tables.version.read(warehouse.PAGE_QUARANTINE).count() == 1
+
+
+def test_after_forty_batches_a_ledger_has_few_folders_and_a_look_up_reads_little(spark, tmp_path):
+    table, size, folders = Table("ledger", {"name": "string", "batch": "int"}, ("name",)), 20_000, []
+    for batch in range(40):
+        draft = Version.latest(spark, tmp_path).draft()
+        names = spark.range(batch * size, (batch + 1) * size + 1, numPartitions=1)
+        ledgers.upsert(draft, table, names.selectExpr("string(id) AS name", f"{batch} AS batch"))
+        folders.append(draft.publish().run_count(table.name))
+    stored, wanted = Version.latest(spark, tmp_path), spark.createDataFrame([("5",), (str(size),)], "name string")
+
+    assert max(folders) == 11 and folders[-1] == 5
+    assert_same_rows(ledgers.look_up(stored, table, wanted), [("5", 0), (str(size), 1)])
+    near = ledgers.rows_near(stored, table, wanted)
+    near.collect()
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 0.05 * 40 * size
+
+
+def test_a_markup_alert_is_raised_beyond_one_percent_and_withdrawn_by_late_fetches(spark, tmp_path):
+    out = str(tmp_path / "out")
+
+    def deliver(name, rows):
+        write_rows(tmp_path / "in" / f"{name}.parquet", REVIEW_PAGES, rows)
+        markup.start_markup_watch(batches.read_stream(spark, tmp_path / "in", REVIEW_PAGES), out).awaitTermination()
+        return tuples(Version.latest(spark, out).read(markup.ALERTS).select("fetch_date", "selector"))
+
+    day = [(f"/{n}/", datetime(2024, 1, 29, 23), review_page([release(score="7" if n else None)])) for n in range(100)]
+    others = [("/a/", datetime(2024, 1, 1), review_page()), ("/a/", datetime(2024, 2, 27), day[0][2])]
+    assert deliver("first", [*others, *day[:99], ("/b/", day[0][1], "<p>Busy")]) == [(date(2024, 1, 29), "span.score")]
+    assert deliver("late", day[-2:]) == []
+    shares = markup.markup_shares(spark, out)
+    expected = [(1, 1, 1.0, None, False), (100, 99, 0.99, 1.0, False), (1, 0, 0.0, None, False)]
+    assert_same_rows(shares.where("selector = 'span.score'").drop("fetch_date", "selector"), expected)
+    assert shares.count() == 3 * 12
+
+
 def test_an_output_that_is_ahead_of_its_checkpoint_is_refused(spark, data_dir, tmp_path):
     Version.latest(spark, tmp_path).draft().publish(batch=5)
     arriving = batches.read_stream(spark, f"{data_dir}/review_pages.parquet", REVIEW_PAGES)
