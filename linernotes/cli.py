@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from linernotes.analytics.texts import search_reviews
 from linernotes.errors import LinerNotesError
 from linernotes.functions.keys import archive_key
+from linernotes.learning.semantics import GENRE_AGREEMENT, publish_related_reviews
+from linernotes.operators.profiles import describe_warehouse
 from linernotes.operators.records import rule_violations
 from linernotes.operators.spot_checks import lookup_body
 from linernotes.operators.views import run_sql
-from linernotes.plans import archiving, checks, collect, load, maintenance, summaries
+from linernotes.plans import archiving, checks, collect, export, load, maintenance, summaries
 from linernotes.plans.crawl import crawl_to_warehouse
 from linernotes.queries import crawl, loading, models, pages, reports, streams, warehouse
 from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, SPOT_CHECKS
 from linernotes.session import build_session
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
-from linernotes.sources.archive import archived_pages, read_archives
+from linernotes.sources.archive import archived_keys, read_archives
 from linernotes.sources.files import Location
 from linernotes.sources.manifests import read_manifests
 from linernotes.sources.tables import read_parquet
@@ -32,6 +34,8 @@ from linernotes.sources.warehouse import open_warehouse
 from linernotes.streaming import crawl as crawl_streams
 from linernotes.streaming import pages as page_streams
 from linernotes.streaming.batches import read_stream
+from linernotes.streaming.markup import markup_shares, start_markup_watch
+from linernotes.streaming.warehouse import start_warehouse_upsert, upserted_releases
 
 Arguments = argparse.Namespace
 Outcome = DataFrame | checks.Verdict | None
@@ -80,7 +84,7 @@ def _collect(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _plan(spark: SparkSession, args: Arguments) -> Outcome:
     """Write the list of reviews that are listed but not archived."""
-    archived = archived_pages(Version.latest(spark, args.archive))
+    archived = archived_keys(Version.latest(spark, args.archive))
     return collect.plan_review_fetches(read_manifests(spark, args.manifests), archived, args.out, profile=args.profile)
 
 
@@ -157,6 +161,16 @@ def _compact(spark: SparkSession, args: Arguments) -> Outcome:
     maintenance.compact_warehouse(spark, args.warehouse)
 
 
+def _describe(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show every column of a warehouse, with its meaning and how it is filled."""
+    return describe_warehouse(open_warehouse(spark, args.warehouse))
+
+
+def _export(spark: SparkSession, args: Arguments) -> Outcome:
+    """Publish the tables and views of a warehouse as CSV."""
+    return export.export_summary(export.export_dataset(open_warehouse(spark, args.warehouse), args.out))
+
+
 def _page(spark: SparkSession, args: Arguments) -> Outcome:
     """Show the archived html of one review."""
     return read_archives(spark, args.archive).where(archive_key("url") == archive_key(F.lit(args.url)))
@@ -188,6 +202,11 @@ def _search(spark: SparkSession, args: Arguments) -> Outcome:
     return search_reviews(open_warehouse(spark, args.warehouse)["reviews"], args.words)
 
 
+def _related(spark: SparkSession, args: Arguments) -> Outcome:
+    """Publish five related reviews for every review, and show how often they share a genre."""
+    return publish_related_reviews(open_warehouse(spark, args.warehouse), args.out).read(GENRE_AGREEMENT)
+
+
 def _query(spark: SparkSession, args: Arguments) -> Outcome:
     """Run a ready-made query."""
     if args.name not in named_queries():
@@ -206,7 +225,8 @@ def _stream_of_fetches(start: Callable, result: Callable) -> Callable[[SparkSess
 
 
 _stream_parse = _stream_of_fetches(page_streams.start_parsing, page_streams.parsing_outcomes)
-_stream_warehouse = _stream_of_fetches(page_streams.start_warehouse_upsert, page_streams.upserted_releases)
+_stream_warehouse = _stream_of_fetches(start_warehouse_upsert, upserted_releases)
+_stream_markup = _stream_of_fetches(start_markup_watch, markup_shares)
 _stream_scores = _stream_of_fetches(page_streams.start_score_watch, page_streams.watched_score_changes)
 _stream_health = _stream_of_fetches(crawl_streams.start_health_monitor, crawl_streams.hourly_health)
 
@@ -249,17 +269,21 @@ COMMANDS = {
     "spot-check": (_spot_check, "--warehouse --checks"),
     "repair": (_repair, "--warehouse --out"),
     "compact": (_compact, "--warehouse"),
+    "describe": (_describe, "--warehouse"),
+    "export": (_export, "--warehouse --out"),
     "page": (_page, "--archive url"),
     "quarantine": (_quarantine, "--out"),
     "retired": (_retired, "--out"),
     "sql": (_sql, "--warehouse text"),
     "lookup": (_lookup, "--warehouse url"),
     "search": (_search, "--warehouse words"),
+    "related": (_related, "--warehouse --out"),
     "query": (_query, "--data name"),
     "stream-parse": (_stream_parse, "--fetches --out --every --files-per-batch"),
     "stream-warehouse": (_stream_warehouse, "--fetches --out --every --files-per-batch"),
     "stream-scores": (_stream_scores, "--fetches --out --every --files-per-batch"),
     "stream-health": (_stream_health, "--fetches --out --every --files-per-batch"),
+    "stream-markup": (_stream_markup, "--fetches --out --every --files-per-batch"),
     "stream-frontier": (_stream_frontier, "--manifest-table --warehouse --out --every --files-per-batch"),
     "stream-sessions": (_stream_sessions, "--listings --fetches --out --every --files-per-batch"),
     "stream-waits": (_stream_waits, "--manifest-table --fetches --out --every --files-per-batch"),

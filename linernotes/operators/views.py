@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.descriptions import with_comments
 from linernotes.functions.text import comma_list, decimal_text
 from linernotes.operators.partitioning import skew_join
 from linernotes.schemas import Tables
@@ -171,9 +172,9 @@ def with_views(tables: Tables) -> dict[str, DataFrame]:
 
 
 def register_views(relations: Tables) -> None:
-    """Make the result of ``with_views`` available to SQL by name."""
+    """Make the result of ``with_views`` available to SQL by name, with a comment on every column."""
     for name, rows in relations.items():
-        rows.createOrReplaceTempView(name)
+        with_comments(name, rows).createOrReplaceTempView(name)
 
 
 def run_sql(spark: SparkSession, tables: Tables, text: str, **parameters: object) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 
 from linernotes.concurrency import run_together
 from linernotes.errors import DataQualityError
+from linernotes.operators.profiles import changed_rows
 from linernotes.operators.quality import check_constraints, quality_report
 from linernotes.operators.spot_checks import spot_check_failures
 from linernotes.operators.views import register_views, with_views
 from linernotes.schemas import Table, Tables
 from linernotes.sources.scratch import stage
-from linernotes.sources.versions import Draft
+from linernotes.sources.versions import Draft, Version
 from linernotes.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,7 @@ TEST_RESULTS = Table(
     "test_results",
     {"table_name": "string", "column_name": "string", "test": "string", "failures": "bigint", "passed": "boolean"},
 )
+COMPARISON = Table("comparison", {"table_name": "string", "rows_before": "bigint", "changed_rows": "bigint"})
 
 
 class Verdict(NamedTuple):
@@ -69,3 +71,11 @@ def publish_if_clean(draft: Draft) -> Warehouse:
     draft.publish()
     register_views(relations)
     return written
+
+
+def publish_if_unchanged(draft: Draft, before: Tables, after: Tables) -> Version:
+    """Publish a rewrite of some tables with the result of comparing all their rows, if none has changed."""
+    draft.write(COMPARISON, changed_rows(before, after), replace=True)
+    if changed := draft.read(COMPARISON).where("changed_rows > 0").first():
+        raise DataQualityError(f"{changed.changed_rows} rows of {changed.table_name} would be lost or gained")
+    return draft.publish()

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
 from linernotes.operators.partitioning import skew_join
+from linernotes.operators.profiles import cell_counts
+from linernotes.operators.rules import is_valid_score
 from linernotes.operators.stacking import stack, totals_per_table
-from linernotes.plans.checks import publish_if_clean
+from linernotes.plans.checks import COMPARISON, publish_if_clean, publish_if_unchanged
 from linernotes.schemas import WAREHOUSE_TABLES, Table, Tables
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version
@@ -26,11 +28,36 @@ def copy_warehouse(spark: SparkSession, tables: Tables, out: str) -> Warehouse:
 
 
 def compact_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """Rewrite the tables as one run each, which spares readers the runs and marks of past merges."""
+    """Rewrite the tables as one run each, which spares readers the runs and marks of past merges.
+
+    The result is published only if every row compares equal.
+    """
     warehouse = open_warehouse(spark, folder)
     draft = warehouse.version.draft()
     run_together(spark, *table_writes(draft, warehouse, replace=True))
-    return Warehouse(draft.publish())
+    return Warehouse(publish_if_unchanged(draft, warehouse, Warehouse(draft)))
+
+
+def compaction_summary(compacted: Warehouse) -> DataFrame:
+    """Per table, its rows before and after a compaction, what they hold now, and the runs that are left."""
+    runs = set().union(*(compacted.version.run_numbers(name) for name in compacted))
+    scored = compacted["tombstones"].where(is_valid_score(F.col("score")))
+    score_sums = scored.groupBy(F.lit("tombstones").alias("table_name")).agg(F.sum("score").alias("score_sum"))
+    return (
+        compacted.version.read(COMPARISON)
+        .join(cell_counts(compacted), "table_name")
+        .join(score_sums, "table_name", "left")
+        .selectExpr(
+            "table_name",
+            "rows_before",
+            "row_count AS rows_after",
+            "changed_rows",
+            "null_cells",
+            "text_chars",
+            "coalesce(score_sum, 0) AS score_sum",
+            f"{len(runs)} AS runs_after",
+        )
+    )
 
 
 def _classify(table: Table, rows: DataFrame, classified: Tables) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.functions.keys import owner_url
 from linernotes.operators.stacking import row_counts, stack, totals_per_table
 from linernotes.operators.views import with_views
 from linernotes.plans.load import OFFERED_KEYS, PAGE_QUARANTINE
-from linernotes.schemas import REVIEWS, WAREHOUSE_TABLES
+from linernotes.schemas import REVIEW_OWNED_TABLES, REVIEWS, WAREHOUSE_TABLES
+from linernotes.sources.review_files import file_name
 from linernotes.sources.versions import RUN
 from linernotes.sources.warehouse import Warehouse
 
@@ -34,6 +36,20 @@ def build_summary(warehouse: Warehouse) -> DataFrame:
     return totals.withColumn("null_cells", F.when(F.col("table_name").isin(*warehouse), F.col("null_cells")))
 
 
+def file_summary(archived: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Per single-review file of an archive, whether the warehouse has its review, and with how many rows."""
+    owned = stack(warehouse[table.name].select(owner_url(table).alias("url")) for table in REVIEW_OWNED_TABLES)
+    bodies = warehouse["reviews"].selectExpr("review_url AS url", "length(body) AS body_chars")
+    return archived.join(bodies.join(owned.groupBy("url").count(), "url"), "url", "left").select(
+        file_name("file_path").alias("file_name"),
+        "url",
+        "review_scrape_ts_utc",
+        F.isnotnull("count").alias("is_loaded"),
+        "body_chars",
+        F.expr("coalesce(count, 0) AS table_rows"),
+    )
+
+
 def append_summary(before: Warehouse, after: Warehouse) -> DataFrame:
     """Per table, the rows stored before an append, the keys offered, the rows added and the rows now."""
     version = after.version

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import cycle, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
+from linernotes.functions.times import moment
 from linernotes.operators import normalize, records
+from linernotes.operators.dedupe import latest_per_key
+from linernotes.operators.extract import extract_content
 from linernotes.operators.stacking import stack
 from linernotes.plans import insert, load, maintenance, summaries
 from linernotes.schemas import (
@@ -25,6 +29,7 @@ from linernotes.schemas import (
     Table,
 )
 from linernotes.sources.archive import read_archives, write_archives
+from linernotes.sources.review_files import write_review_files
 from linernotes.sources.scratch import new_path, temporary_stage
 from linernotes.sources.tables import read_table
 from linernotes.sources.versions import RUN, Version, publish_table
@@ -77,12 +82,20 @@ def load_tombstone_release_year_map(spark: SparkSession, data_dir: str) -> DataF
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the fetched pages, build a tested warehouse from the archive, and measure its tables."""
-    archive = new_path(spark, "archive")
-    write_archives(read_table(spark, data_dir, REVIEW_PAGES), archive)
+    """Archive each url's latest page, build a tested warehouse from the archive, and measure its tables."""
+    fetches, archive = read_table(spark, data_dir, REVIEW_PAGES), new_path(spark, "archive")
+    write_archives(latest_per_key(fetches, ["url"], ["review_scrape_ts_utc"]), archive)
     return summaries.build_summary(load.build_warehouse(read_archives(spark, archive), new_path(spark, "warehouse")))
 
 
+def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each review as a gzipped file of its own, build a warehouse from those, and account for every file."""
+    folder = new_path(spark, "review-files")
+    write_review_files(extract_content(read_table(spark, data_dir, REVIEW_PAGES)).where("is_complete"), folder)
+    archived = read_archives(spark, folder)
+    return summaries.file_summary(archived, load.build_warehouse(archived, new_path(spark, "warehouse")))
+
+
 def append_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fetched pages to a copy of the stored warehouse, and count what each table gained."""
     folder = new_path(spark, "warehouse")
@@ -97,6 +110,18 @@ def merge_refetched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.merge_summary(before, load.merge_warehouse(read_table(spark, data_dir, REVIEW_PAGES), folder))
 
 
+def compact_warehouse(
+    spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2024-02-01", "2024-03-01", "2024-04-01")
+) -> DataFrame:
+    """Append and merge the fetches of each period in turn into a copy of the warehouse, then fold it into one run."""
+    folder, fetches = new_path(spark, "warehouse"), read_table(spark, data_dir, REVIEW_PAGES)
+    maintenance.copy_warehouse(spark, open_warehouse(spark, data_dir), folder)
+    begun = [F.lit(True), *(F.col("review_scrape_ts_utc") >= moment(cut) for cut in cuts), F.lit(False)]
+    for (started, ended), job in zip(pairwise(begun), cycle([load.append_warehouse, load.merge_warehouse])):
+        job(fetches.where(started & ~ended), folder)
+    return maintenance.compaction_summary(maintenance.compact_warehouse(spark, folder))
+
+
 def _insert_into_copy(stored: DataFrame, batch: DataFrame, policy: str) -> DataFrame:
     spark = stored.sparkSession
     folder = new_path(spark, f"insert-{policy}")

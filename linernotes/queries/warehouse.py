@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.operators import audits, normalize, quality, records, spot_checks, views
-from linernotes.plans import checks, maintenance
+from linernotes.operators import audits, normalize, profiles, quality, records, spot_checks, views
+from linernotes.plans import checks, export, maintenance
 from linernotes.schemas import REVIEW_PAGES, SPOT_CHECKS
 from linernotes.sources.scratch import new_path, stage
 from linernotes.sources.tables import read_table
@@ -14,16 +14,28 @@ from linernotes.sources.warehouse import open_warehouse
 
 def reviews_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review with all its lists joined, also registered as the view ``reviews_flat``."""
-    views.reviews_flat(open_warehouse(spark, data_dir)).createOrReplaceTempView("reviews_flat")
+    views.register_views({"reviews_flat": views.reviews_flat(open_warehouse(spark, data_dir))})
     return spark.table("reviews_flat")
 
 
 def standard_reviews_flat(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per standard review, also registered as the view ``standard_reviews_flat``."""
-    views.standard_reviews_flat(open_warehouse(spark, data_dir)).createOrReplaceTempView("standard_reviews_flat")
+    views.register_views({"standard_reviews_flat": views.standard_reviews_flat(open_warehouse(spark, data_dir))})
     return spark.table("standard_reviews_flat")
 
 
+def describe_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the tables and views, with its meaning and how it is filled. ``DESCRIBE`` then agrees."""
+    tables = open_warehouse(spark, data_dir)
+    views.register_views(views.with_views(tables))
+    return profiles.describe_warehouse(tables)
+
+
+def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tables and views as CSV, and measure what is read back."""
+    return export.export_summary(export.export_dataset(open_warehouse(spark, data_dir), new_path(spark, "export")))
+
+
 def lookup_review_bodies(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """The stored bodies of the spot-checked urls, or of the one ``url`` given."""
     reviews = open_warehouse(spark, data_dir)["reviews"]
