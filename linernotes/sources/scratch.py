@@ -7,7 +7,7 @@ size on which to base its choice of join.
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -21,15 +21,18 @@ Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach.
+
+    Only a local session may do without the setting. It uses the folder that the environment variable
+    ``LINERNOTES_SCRATCH_DIR`` names, or else ``staging`` in Spark's own warehouse folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise LinerNotesError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linernotes-"))
-    return context.getCheckpointDir()
+    return os.environ.get("LINERNOTES_SCRATCH_DIR") or f"{spark.conf.get('spark.sql.warehouse.dir')}/staging"
 
 
 def new_path(spark: SparkSession, label: str) -> str:
