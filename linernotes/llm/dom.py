@@ -19,7 +19,14 @@ BLOCKS = PROSE | set(
     "section summary table tbody td tfoot th thead tr".split()
 )
 # The open elements that a start tag ends, besides a paragraph or heading, which any block ends.
-ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+ENDED_BY = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # What sites call the parts around an article, in tag names and in the words of class, id and role.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())

@@ -13,7 +13,8 @@ from linernotes.llm.arrays import bounds_of, code_points, map_characters
 # Lower-case Cyrillic, Greek and other characters that look like a Latin letter, in either case.
 HOMOGLYPHS = {
     "a": "аαɑ", "b": "вβ", "c": "сϲ", "d": "ԁ", "e": "еε", "g": "ɡ", "h": "нһη", "i": "іιıӏ", "j": "ј", "k": "кκ",
-    "m": "мμ", "n": "ո", "o": "оοօ", "p": "рρ", "s": "ѕ", "t": "тτ", "u": "υս", "v": "ν", "w": "ԝω", "x": "хχ", "y": "у",
+    "m": "мμ", "n": "ո", "o": "оοօ", "p": "рρ", "s": "ѕ", "t": "тτ", "u": "υս", "v": "ν", "w": "ԝω",
+    "x": "хχ", "y": "у",
 }
 # Digits written for letters. As 1 stands for both i and l, those two letters fold together.
 SUBSTITUTES = {"a": "4", "b": "8", "e": "3", "g": "9", "i": "1l", "o": "0", "s": "5", "t": "7"}
@@ -71,7 +72,7 @@ class Matcher:
         self.automaton.make_automaton()
 
     def weigh(self, folded: str) -> tuple[int, float]:
-        """The number and total weight of the hits in a folded text. Of terms that start together, the heaviest counts."""
+        """The number and weight of a folded text's hits. Of terms that start together, the heaviest counts."""
         matches = self.automaton.iter(folded) if len(self.automaton) else ()
         ordered = sorted((end - length, weight is not None, end, weight or 0.0) for end, (length, weight) in matches)
         hits: dict[int, float] = {}

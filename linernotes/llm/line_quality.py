@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.arrays import as_binaries, as_lists, bounds_of, count_between, list_bounds, owners, ranges, run_starts
+from linernotes.llm.arrays import (
+    as_binaries,
+    as_lists,
+    bounds_of,
+    count_between,
+    list_bounds,
+    owners,
+    ranges,
+    run_starts,
+)
 from linernotes.llm.batches import annotate
 from linernotes.llm.crf import Forest, Weights, fit, viterbi
 from linernotes.llm.fitting import bounded_sample, labelled_texts

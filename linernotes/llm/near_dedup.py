@@ -19,11 +19,10 @@ from linernotes.concurrency import run_together
 from linernotes.llm.arrays import as_lists, bounds_of
 from linernotes.llm.batches import annotate, free_name
 from linernotes.llm.minhash import COORDINATES, match_threshold, shingle_sets, signatures
-from linernotes.llm.sieve import sieved_join
 from linernotes.llm.signature_join import confirmed_links, first_tiles, prefixes, remaining_tiles, seats_with_candidates
 from linernotes.llm.staging import workspace
 from linernotes.operators.graph import connected_components, relabel
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import sieved_join, skew_join
 from linernotes.sources import scratch
 
 SKETCH_SLICE_BYTES = 1 << 18
@@ -35,8 +34,8 @@ def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
 
     def sketch(encoded: list[bytes]) -> list:
         shingles, bounds = shingle_sets(encoded, shingle_words)
-        sizes = np.diff(bounds)
-        digests = [blake2b(each, digest_size=16).digest() if len(each) else None for each in np.split(shingles, bounds[1:-1])]
+        sizes, sets = np.diff(bounds), np.split(shingles, bounds[1:-1])
+        digests = [blake2b(each, digest_size=16).digest() if len(each) else None for each in sets]
         tokens = signatures(shingles, bounds[:-1][sizes > 0])
         return [sizes, digests, as_lists(bounds_of(sizes > 0) * COORDINATES, tokens.ravel())]
 

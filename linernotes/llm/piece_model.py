@@ -42,7 +42,8 @@ class PieceModel:
         self.byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], ID_TYPE)
         self.is_control = np.array([processor.is_control(at) for at in ids])
         special = {int(at): bytes([byte]) for byte, at in enumerate(self.byte_ids)}
-        special |= {at: processor.decode([at]).encode() for at in ids if self.is_control[at] or processor.is_unknown(at)}
+        reserved = [at for at in ids if self.is_control[at] or processor.is_unknown(at)]
+        special |= {at: processor.decode([at]).encode() for at in reserved}
         self.surfaces = pa.array([special.get(at, spellings[at].encode()) for at in ids], pa.large_binary())
         self.opens_word = np.array([at not in special and spellings[at].startswith(" ") for at in ids])
 
@@ -134,7 +135,8 @@ class PieceModel:
         opens = ~pc.is_in(np.roll(symbols, 1) << 32 | symbols, self.neighbours).to_numpy(zero_copy_only=False)
         opens[bounds[:-1]] = True
         lengths = np.diff(np.flatnonzero(opens), append=len(opens))
-        for merge, chosen in ((self._merge_in_rounds, lengths <= LONG_WORD), (self._merge_from_heap, lengths > LONG_WORD)):
+        is_long = lengths > LONG_WORD
+        for merge, chosen in ((self._merge_in_rounds, ~is_long), (self._merge_from_heap, is_long)):
             if chosen.any():
                 places = np.repeat(chosen, lengths)
                 symbols[places] = merge(symbols[places], lengths[chosen])

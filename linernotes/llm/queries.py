@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word quotations of the benchmark, and of which items."""
-    found = find_contamination(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    found = find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
     items = "bigint(size(item_ids)) AS n_items", "sha2(array_join(item_ids, ','), 256) AS items_sha256"
     return found.selectExpr("doc_id", "n_words", "n_hit", *items, "contaminated")
 
@@ -95,7 +95,8 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Per document, the number and digest of its SentencePiece ids, and the digest of what they decode to."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = encode(read(spark, folder, "documents"), model, with_decoded=True)
-    return encoded.selectExpr("doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    digests = "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+    return encoded.selectExpr("doc_id", "n_tokens", *digests)
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:

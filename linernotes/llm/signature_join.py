@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from linernotes.llm.arrays import list_bounds, owners, ranges, run_starts
 from linernotes.llm.batches import map_groups, text_slices
 from linernotes.llm.minhash import COORDINATES, shingle_sets
-from linernotes.llm.sieve import sieved_join
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import sieved_join, skew_join
 from linernotes.sources.scratch import Stage
 
 SHINGLES_PER_SEAT = 16_384

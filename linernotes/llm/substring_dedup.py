@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import as_lists, bounds_of, list_bounds, owners, ranges, run_starts
 from linernotes.llm.batches import annotate, free_name
-from linernotes.llm.sieve import sieved_join
 from linernotes.llm.staging import workspace
 from linernotes.llm.suffix_tree import later_repeats
 from linernotes.llm.words import SPANS, Words, window_fingerprints
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import sieved_join, skew_join
 from linernotes.sources import scratch
 
 SYMBOLS_PER_WINDOW = 5

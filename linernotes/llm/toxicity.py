@@ -21,8 +21,8 @@ from linernotes.llm.staging import workspace
 
 # Everyday phrases in which a word that can be an insult is none.
 EXCEPTIONS = (
-    "circus clown", "clown fish", "dumb waiter", "garbage collection", "garbage collector", "idiot proof", "jerk chicken",
-    "knee jerk", "pathetic fallacy", "pond scum", "soap scum", "trash bag", "trash bin", "trash can",
+    "circus clown", "clown fish", "dumb waiter", "garbage collection", "garbage collector", "idiot proof",
+    "jerk chicken", "knee jerk", "pathetic fallacy", "pond scum", "soap scum", "trash bag", "trash bin", "trash can",
 )
 FOLDS = 5
 STEM_LENGTHS = (3, 8)
@@ -68,7 +68,8 @@ def _count_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], np.ndarr
     stems = [f"if(length(word) >= {size}, left(word, {size}) || '{STEM}', NULL)" for size in range(*STEM_LENGTHS)]
     terms = counted.selectExpr("cell", "count", f"explode(array(word, {', '.join(stems)})) AS term").dropna()
     by_cell = F.array(*(F.sum(F.expr(f"if(cell = {cell}, count, 0)")) for cell in range(2 * FOLDS)))
-    summed = terms.groupBy("term").agg(by_cell.alias("uses"), F.expr("sum(cell % 2 * count) AS toxic"), F.expr("sum(count) AS total"))
+    overall = F.expr("sum(cell % 2 * count) AS toxic"), F.expr("sum(count) AS total")
+    summed = terms.groupBy("term").agg(by_cell.alias("uses"), *overall)
     rows = summed.where("toxic >= 3 AND 3 * toxic >= total").orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
     return [row.term for row in rows], np.reshape([row.uses for row in rows], (-1, FOLDS, 2)), totals.reshape(FOLDS, 2)
 

@@ -115,7 +115,8 @@ def write_warc(
 
     payloads = _payloads(pages)
     eligible = payloads.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
-    copies = eligible.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.max("page_id").alias("last"))
+    first = F.min(F.struct("page_id", "url")).alias("original")
+    copies = eligible.groupBy("digest").agg(first, F.max("page_id").alias("last"))
     with workspace(pages.sparkSession) as stage:
         originals = stage(copies.where("original.page_id < last").drop("last"))
         records = skew_join(payloads, originals, "digest", "left")

@@ -27,7 +27,7 @@ ODD_DOCUMENTS = [
     (1003, " \t\r\n\x0b\x0c "),
     (1004, "one"),
     (1005, "x" * 30_000),
-    (1006, "naïve café ΟΔΟΣ İstanbul 漢字かな 🙂 \x00 é ▁mark\r\nline\r\nline\r\n\nline\n"),
+    (1006, "naïve\u00a0café ΟΔΟΣ İstanbul 漢字かな 🙂 \x00 e\u0301 ▁mark\r\nline\r\nline\r\n\nline\n"),
     (1007, "again " * 300),
     (-5, prose(70, "negative")),
     (1008, prose(90, "twice")),

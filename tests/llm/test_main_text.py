@@ -31,7 +31,9 @@ LAYOUTS = {
         "<div class=x6><p>{long}</div><div class=x6><p>{short}</div></div></div><div class=x7>{short}</div>"
     ),
     "table": "<table><tr><td colspan=2>{short}<tr><td>{links}<td>{h1}{body}<tr><td colspan=2>{short}</table>",
-    "wrapped in a form": "<form id=page><div class=nav>{links}</div><div>{h1}{body}</div><div class=foot>{short}</div></form>",
+    "wrapped in a form": (
+        "<form id=page><div class=nav>{links}</div><div>{h1}{body}</div><div class=foot>{short}</div></form>"
+    ),
 }
 
 
@@ -84,7 +86,9 @@ def test_odd_pages(spark, model):
     assert_same_rows(extracted, [(at, text, len(text), "theirs") for at, _, text in cases])
 
 
-SCRAPS = "< > / <! <![ ]> <!-- --> <? = ' x &# <p> </p> <h1> </h2> <a> <li> <td> <nav> <article> <script> <svg> <br/>".split()
+SCRAPS = (
+    "< > / <! <![ ]> <!-- --> <? = ' x &# <p> </p> <h1> </h2> <a> <li> <td> <nav> <article> <script> <svg> <br/>"
+).split()
 
 
 @given(st.lists(st.lists(st.sampled_from([*SCRAPS, " ", "9" * 5000])).map("".join), min_size=1))

@@ -25,7 +25,9 @@ CORPUS = [
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    docs = spark.createDataFrame(CORPUS, DOCUMENTS).selectExpr("*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars")
+    docs = spark.createDataFrame(CORPUS, DOCUMENTS).selectExpr(
+        "*", "string(NULL) AS lang", "bigint(length(text)) AS n_chars"
+    )
     docs.write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
     spark.createDataFrame([(1, QUESTION)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
@@ -35,7 +37,9 @@ def folder(spark, tmp_path_factory):
 def test_every_decision_takes_effect(spark, folder):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL), add_bos=True, add_eos=True)
     survivors = {at: library.encode(text) for at, text in [CORPUS[0], CORPUS[3], (5, prose(170, 5)), CORPUS[6]]}
-    assert_same_rows(corpus_pipeline.run(spark, folder), [(at, len(ids), plain.packed(ids)) for at, ids in survivors.items()])
+    assert_same_rows(
+        corpus_pipeline.run(spark, folder), [(at, len(ids), plain.packed(ids)) for at, ids in survivors.items()]
+    )
 
 
 def test_cutting_updates_the_length_and_drops_what_is_left_empty(spark, folder):
@@ -47,7 +51,9 @@ def test_cutting_updates_the_length_and_drops_what_is_left_empty(spark, folder):
 @pytest.mark.parametrize(("stage", "kept"), list(zip(corpus_pipeline.STAGES, [6, 13, 14, 14, 14])))
 def test_odd_rows_clashing_columns_and_empty_tables(spark, folder, stage, kept):
     _, step = stage
-    docs = with_clashing_columns(spark.createDataFrame(ODD_DOCUMENTS, DOCUMENTS), "kept", "n_words", "contaminated", "ids")
+    docs = with_clashing_columns(
+        spark.createDataFrame(ODD_DOCUMENTS, DOCUMENTS), "kept", "n_words", "contaminated", "ids"
+    )
     result = step(spark, docs, folder)
     rows = result.collect()
     assert len(rows) == kept

@@ -10,7 +10,9 @@ from linernotes.llm.sentence_pieces import decode, encode, load_piece_model, unp
 from tests.llm import plain
 from tests.llm.samples import DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "a", "aa", "the", "ing", "=", "====", "\n", "\t", "<s>", "<0x41>", "é", "的", "\x00"]
+FRAGMENTS = [
+    " ", "  ", " " * 17, "▁", "a", "aa", "the", "ing", "=", "====", "\n", "\t", "<s>", "<0x41>", "é", "的", "\x00"
+]
 TEXT = st.one_of(st.text(max_size=30), st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
 
 
@@ -50,7 +52,9 @@ def test_invalid_utf8(library, model):
 
 
 def test_odd_rows_and_very_long_words(spark, library, model):
-    docs = [*ODD_DOCUMENTS, LONG_DOCUMENT, (1, " " * 50_001), (2, "".join(prose(20_000, 2).lower().replace(".", "").split()))]
+    docs = [
+        *ODD_DOCUMENTS, LONG_DOCUMENT, (1, " " * 50_001), (2, "".join(prose(20_000, 2).lower().replace(".", "").split()))
+    ]
     table = with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS).coalesce(2), "ids", "decoded")
     rows = unpack_ids(decode(encode(table, model), model)).collect()
     assert len(rows) == len(docs)

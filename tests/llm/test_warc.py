@@ -38,12 +38,16 @@ def test_revisits_and_odd_rows(spark, tmp_path):
         (0, "https://a.example/0", huge, None),
         (10, "https://a.example/10", huge, 0),
     ]
-    pages = with_clashing_columns(spark.createDataFrame([case[:3] for case in cases], PAGES), "digest", "payload", "key")
+    pages = with_clashing_columns(
+        spark.createDataFrame([case[:3] for case in cases], PAGES), "digest", "payload", "key"
+    )
     write_warc(pages, str(tmp_path))
     expected = []
     for page_id, _, html, original in cases:
         payload, kind = (html or "").encode(), "response" if original is None else "revisit"
-        expected.append((page_id, kind, original, len(payload), plain.sha256(payload), payload if original is None else None))
+        expected.append(
+            (page_id, kind, original, len(payload), plain.sha256(payload), payload if original is None else None)
+        )
     records = read_warc(spark, str(tmp_path))
     assert_same_rows(records.drop("url"), expected)
     assert records.where("page_id = 7").first().url == "https://a.example/a%20b%0D%0AWARC-Type:%20%C3%A9"
@@ -60,7 +64,9 @@ def test_each_record_is_a_frame_that_the_leading_dictionary_opens(spark, archive
     assert records[7].startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert records[7].endswith(SITE[7][2].encode() + b"\r\n\r\n") and b"WARC-Date: 2024-05-06T07:08:09Z" in records[7]
     assert records[7].split(b"\r\n")[2].replace(b"Record-ID", b"Refers-To") in records[300]
-    assert 3 * sum(entry.length for entry in index) < sum(len(zstandard.compress(record)) for record in records.values())
+    assert 3 * sum(entry.length for entry in index) < sum(
+        len(zstandard.compress(record)) for record in records.values()
+    )
 
 
 def test_full_files_are_closed_and_unlisted_ones_ignored(spark, tmp_path):

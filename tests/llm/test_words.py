@@ -4,7 +4,6 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linernotes.llm import sieve
 from linernotes.llm.batches import annotate, map_groups, slices
 from linernotes.llm.fitting import bounded_sample
 from linernotes.llm.words import Words, window_fingerprints
@@ -58,9 +57,3 @@ def test_groups_stay_whole_across_arrow_batches(spark, configure):
 def test_a_sample_is_bounded_and_independent_of_the_partitioning(spark):
     samples = [tuples(bounded_sample(spark.range(5000, numPartitions=parts), 100)) for parts in (1, 7)]
     assert samples[0] == samples[1] and len(samples[0]) == 100
-
-
-def test_an_overfull_sieve_changes_no_result(spark, monkeypatch):
-    monkeypatch.setattr(sieve, "MAX_WORDS", 2)
-    joined = sieve.sieved_join(spark.range(3000), spark.range(0, 9000, 7), ["id"])
-    assert_same_rows(joined, [(key,) for key in range(0, 3000, 7)])
