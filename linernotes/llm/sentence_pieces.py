@@ -14,9 +14,6 @@ from linernotes.llm.arrays import as_lists, bounds_of
 from linernotes.llm.batches import annotate
 from linernotes.llm.piece_model import ID_TYPE, PieceModel
 
-ENCODE_SLICE_BYTES = 4 << 20
-"""Large, because the words of a slice are merged once however often they occur."""
-
 _PROBE = "  Ｗide ﬁne\tprint,  12 345 naïve\n\U0010fffd "
 
 
@@ -50,7 +47,7 @@ def encode(docs: DataFrame, model: PieceModel, with_decoded: bool = False) -> Da
         return [*columns, model.decode(packed)] if with_decoded else columns
 
     schema = "ids binary, n_tokens long" + (", decoded string" if with_decoded else "")
-    return annotate(docs, encode_slice, ["text"], schema, ENCODE_SLICE_BYTES)
+    return annotate(docs, encode_slice, ["text"], schema)
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
