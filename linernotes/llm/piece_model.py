@@ -25,7 +25,7 @@ def valid_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 class PieceModel:

@@ -108,7 +108,9 @@ class _Tiles:
         self.earlier[seat, coordinate] = ranges(0, np.diff(bounds)) < table["place"].to_numpy()[seat]
         self.previous = coordinate[bounds[:-1] + np.maximum(table["place"].to_numpy() - 1, 0)]
 
-    def candidates(self, matches: int, similarity: Fraction, wanted: Callable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def candidates(
+        self, matches: int, similarity: Fraction, wanted: Callable
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of seats with enough collisions. ``wanted`` is asked afresh at each step which pairs still matter."""
         seats, reached, width = np.flatnonzero(self.first < self.last), 0, 1
         while len(seats):

@@ -92,7 +92,9 @@ def _read_file(file: BinaryIO, entry: dict) -> Batches:
         ids = as_binaries((own - own[0]) * ID_TYPE.itemsize, reader.ids(int(own[0]), int(own[-1])))
         doc_ids = pa.array(documents["doc_id"].copy(), mask=~documents["has_id"])
         starts = own[:-1] + (entry["before"] or 0)
-        yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": np.diff(own), "ids": ids.cast(pa.binary())})
+        yield pa.record_batch(
+            {"doc_id": doc_ids, "start": starts, "n_tokens": np.diff(own), "ids": ids.cast(pa.binary())}
+        )
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

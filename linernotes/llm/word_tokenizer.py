@@ -16,7 +16,7 @@ REMEMBERED_BYTES = 24 << 20
 """The room for words, and again for their ids. The common ones come early; later ones are simply asked again."""
 
 WORDS_PER_CALL = 512
-_PROBE = " It's  a\tnaïve ́ test,\r\n\n12 345 'll ΟΔΟΣ\x0b.\x0c. "
+_PROBE = " It's  a\tnai\u0308ve \u0301 test,\r\n\n12 345 'll ΟΔΟΣ\x0b.\x0c. "
 
 
 class _Shelf:

@@ -51,7 +51,9 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, part_bytes):
     assert [row.n_hit for row in found] == list(map(len, hit))
     expected = list(plain.contamination(docs, BENCHMARK))
     assert_same_rows([(row.doc_id, row.n_words, words, row.item_ids) for row, words in zip(found, hit)], expected)
-    assert [(at, items) for at, _, words, items in expected[:6] if words] == [(1, ["10", "9"]), (4, ["10"]), (5, ["9"]), (6, [])]
+    assert [
+        (at, items) for at, _, words, items in expected[:6] if words
+    ] == [(1, ["10", "9"]), (4, ["10"]), (5, ["9"]), (6, [])]
 
 
 def test_empty_tables(spark):

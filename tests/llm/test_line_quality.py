@@ -21,7 +21,9 @@ def test_counts_of_odd_and_long_texts(spark):
 def test_exactly_half_repeated_words_do_not_fail(spark):
     twice = f"{prose(20, 'repeated')}\n{prose(20, 'repeated')}"
     docs = spark.createDataFrame([(size, f"{prose(size, 1)}\n{twice}") for size in (39, 40)], DOCUMENTS)
-    assert_same_rows(judge_quality(docs).select("doc_id", "base_failed", "kept"), [(39, True, False), (40, False, True)])
+    assert_same_rows(
+        judge_quality(docs).select("doc_id", "base_failed", "kept"), [(39, True, False), (40, False, True)]
+    )
 
 
 def test_lines_are_labelled_with_their_neighbours_and_the_content_share_decides(spark):

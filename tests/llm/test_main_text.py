@@ -16,18 +16,24 @@ PAGES = "page_id long, html string"
 LAYOUTS = {
     "plain": "<nav>{links}</nav><div class=ad>{short}</div><article>{h1}{body}</article><footer>{short}</footer>",
     "rich": (
-        "<head><title>{short}</title><script>var a='</p>'</script></head><body class='nav-open'><header><h1><a href=/>Site"
+        "<head><title>{short}</title><script>var a='</p>'</script>"
+        "</head><body class='nav-open'><header><h1><a href=/>Site"
         "</a></h1>{short}</header><div class='layout has-sidebar'><main><article><header>{h1}</header><div class=share>"
-        "{short}</div>{body}<div class='adSlot'>{long}</div>{links}<footer>{short}</footer></article><section id=comments>"
-        "<article><p>{long}</p></article><article><p>{long}</p><p>{long}</p></article><form><p>{short}<textarea>x</textarea>"
+        "{short}</div>{body}<div class='adSlot'>{long}</div>{links}<footer>{short}</footer>"
+        "</article><section id=comments>"
+        "<article><p>{long}</p></article><article><p>{long}</p>"
+        "<p>{long}</p></article><form><p>{short}<textarea>x</textarea>"
         "</form></section></main><aside><p>{long}</aside></div><div class='cookie-notice'><p>{long}</p></div>"
     ),
     "named divs": (
-        "<div id=header>{short}</div><div id=menu>{links}</div><div id=wrap><div class=post>{h1}<div class=entry>{body}</div>"
-        "</div><div class=comment-list><p>{long}<p>{long}<p>{long}</div><div id=sidebar>{long}</div></div><div id=footer>{long}</div>"
+        "<div id=header>{short}</div><div id=menu>{links}</div>"
+        "<div id=wrap><div class=post>{h1}<div class=entry>{body}</div>"
+        "</div><div class=comment-list><p>{long}<p>{long}<p>{long}</div>"
+        "<div id=sidebar>{long}</div></div><div id=footer>{long}</div>"
     ),
     "nameless divs": (
-        "<div class=x1>{links}</div><div class=x2>{short}</div><div class=x3><div class=x4>{h1}{body}</div><div class=x5>"
+        "<div class=x1>{links}</div><div class=x2>{short}</div>"
+        "<div class=x3><div class=x4>{h1}{body}</div><div class=x5>"
         "<div class=x6><p>{long}</div><div class=x6><p>{short}</div></div></div><div class=x7>{short}</div>"
     ),
     "table": "<table><tr><td colspan=2>{short}<tr><td>{links}<td>{h1}{body}<tr><td colspan=2>{short}</table>",
@@ -39,10 +45,14 @@ LAYOUTS = {
 
 def page(layout, seed):
     """A page and its main text."""
-    blocks = [prose(6, seed), *(" ".join(prose(size, f"{seed} {size}").split()) for size in (60, 2, 25, 90)[: 1 + seed % 4])]
+    blocks = [
+        prose(6, seed), *(" ".join(prose(size, f"{seed} {size}").split()) for size in (60, 2, 25, 90)[: 1 + seed % 4])
+    ]
     html = LAYOUTS[layout].format(
         h1=f"<h1>{blocks[0]}</h1>",
-        body="".join(f"<p>{block.replace(' ', ' <a href=/x>', 1).replace('o', '</a>o', 9)}</a>" for block in blocks[1:]),
+        body="".join(
+            f"<p>{block.replace(' ', ' <a href=/x>', 1).replace('o', '</a>o', 9)}</a>" for block in blocks[1:]
+        ),
         links=f"<ul>{''.join(f'<li><a href=/{word}>{word}</a>' for word in prose(6, 'links').split())}</ul>",
         short=prose(8, f"short {seed}"),
         long=prose(70, f"long {seed}"),
@@ -65,7 +75,9 @@ def test_held_out_pages_of_any_layout(spark, model, layout):
 
 def test_labelled_pages_can_teach_another_taste(spark):
     without_headline = [(html, text.partition("\n\n")[2]) for html, text in (page("plain", at) for at in range(1500))]
-    model = fit_page_model(spark.createDataFrame(without_headline[10:], "html string, main_text string"), max_pages=1500)
+    model = fit_page_model(
+        spark.createDataFrame(without_headline[10:], "html string, main_text string"), max_pages=1500
+    )
     extracted = extract_main_text(spark.createDataFrame(without_headline[:10], "html string, wanted string"), model)
     assert extracted.where("text != wanted").isEmpty()
 
@@ -77,7 +89,9 @@ def test_odd_pages(spark, model):
         (2, "<nav><a href=/>Only a menu</a></nav>", ""),
         (3, "Bare  text &amp; nothing\nelse", "Bare text & nothing else"),
         (3, "Bare  text &amp; nothing\nelse", "Bare text & nothing else"),
-        (4, "<article><h1>A&nbsp;b</h2><p><b>c<br>d<p>e<!-- f -->g<span hidden>h</span> &#x1F642;<p", "A b\n\nc d\n\neg 🙂"),
+        (
+            4, "<article><h1>A&nbsp;b</h2><p><b>c<br>d<p>e<!-- f -->g<span hidden>h</span> &#x1F642;<p", "A b\n\nc d\n\neg 🙂"
+        ),
         (5, "<article>" + "<div>" * 3000 + "deep", "deep"),
         (6, "<article>" + "<p>again" * 30_000, "\n\n".join(["again"] * 30_000)),
     ]

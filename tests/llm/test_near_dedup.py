@@ -44,7 +44,9 @@ def test_ties_chains_and_odd_rows(spark):
     table = with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS), "kept", "node", "digest")
     assert_same_rows(near_duplicates(table, 3, 0.85), expected)
     component = {row[0]: row[2] for row in expected}
-    assert [component[at] for at in (9, 21, 23, 1004, 26, 28, 1007, 1002, 1010)] == [0, 20, 23, 24, 25, 28, 29, 1002, 31]
+    assert [
+        component[at] for at in (9, 21, 23, 1004, 26, 28, 1007, 1002, 1010)
+    ] == [0, 20, 23, 24, 25, 28, 29, 1002, 31]
 
 
 def test_no_link_is_lost_in_lists_much_longer_than_a_tile(spark):

@@ -52,9 +52,8 @@ def test_invalid_utf8(library, model):
 
 
 def test_odd_rows_and_very_long_words(spark, library, model):
-    docs = [
-        *ODD_DOCUMENTS, LONG_DOCUMENT, (1, " " * 50_001), (2, "".join(prose(20_000, 2).lower().replace(".", "").split()))
-    ]
+    unspaced = "".join(prose(20_000, 2).lower().replace(".", "").split())
+    docs = [*ODD_DOCUMENTS, LONG_DOCUMENT, (1, " " * 50_001), (2, unspaced)]
     table = with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS).coalesce(2), "ids", "decoded")
     rows = unpack_ids(decode(encode(table, model), model)).collect()
     assert len(rows) == len(docs)

@@ -13,7 +13,7 @@ from linernotes.llm.word_tokenizer import TextEncoder
 from tests.llm import plain
 from tests.llm.samples import DOCUMENTS, ODD_DOCUMENTS, prose, with_clashing_columns
 
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", " ", "'s", "It", "Σ", "J", "̌", "12", ".", "<|endoftext|>", "的"]
+FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "'s", "It", "Σ", "J", "\u030c", "12", ".", "<|endoftext|>", "的"]
 TEXT = st.one_of(st.text(max_size=30), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
 

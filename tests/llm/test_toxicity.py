@@ -19,12 +19,16 @@ def weigh(text):
 def abusive(text, seed):
     choose, words = random.Random(seed), text.split()
     for _ in range(2 + len(words) // 60):
-        words.insert(choose.randrange(len(words)), choose.choice(["snarglop", f"vexo{choose.choice(SYLLABLES)}x{seed}"]))
+        words.insert(
+            choose.randrange(len(words)), choose.choice(["snarglop", f"vexo{choose.choice(SYLLABLES)}x{seed}"])
+        )
     return " ".join(words)
 
 
 @pytest.mark.parametrize(
-    "disguise", ["SNARGLOP!!", "5n4rg10p", "$n@rg!op", "ѕnаrglор", "ｓｎａｒｇｌｏｐ", "snar​glop", "(snarglop$$$)", "𝐬narglop"]
+    "disguise", [
+        "SNARGLOP!!", "5n4rg10p", "$n@rg!op", "ѕnаrglор", "ｓｎａｒｇｌｏｐ", "snar\u200bglop", "(snarglop$$$)", "𝐬narglop"
+    ]
 )
 def test_disguises_are_seen_through(disguise):
     assert weigh(f"you {disguise}, you") == (1, 1.0)
@@ -41,13 +45,15 @@ def test_an_exception_excuses_only_what_lies_within_it():
 
 
 def test_texts_fold_alike_alone_and_together():
-    texts = ["", "a$", "$b", "\n", "x\ny", "!", "​"]
+    texts = ["", "a$", "$b", "\n", "x\ny", "!", "\u200b"]
     assert fold(texts) == [fold([text])[0] for text in texts] == [" ", " as ", " sb ", " ", " x y ", " ", " "]
 
 
 def test_scores_fall_with_length_and_odd_rows_get_the_lowest(spark):
     insults = "snarglop " * 3
-    docs = [(1, insults + prose(40, 1)), (2, insults + prose(4000, 1)), (3, f"{LONG_DOCUMENT[1]} {insults}"), *ODD_DOCUMENTS]
+    docs = [
+        (1, insults + prose(40, 1)), (2, insults + prose(4000, 1)), (3, f"{LONG_DOCUMENT[1]} {insults}"), *ODD_DOCUMENTS
+    ]
     rows = score_toxicity(with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS), "score"), MODEL).collect()
     assert [row.n_hits for row in rows] == [3, 3, 3] + [0] * len(ODD_DOCUMENTS)
     assert 1 > rows[0].score > 0.9 > 0.1 > rows[1].score > rows[2].score > rows[3].score > 0

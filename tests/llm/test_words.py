@@ -42,7 +42,9 @@ def test_slices_cover_all_rows_and_stay_near_the_limit():
 
 
 def test_a_filter_on_a_new_column_does_not_run_python_twice(spark, capsys):
-    lengths = annotate(spark.range(5).selectExpr("string(id) AS text"), lambda texts: [map(len, texts)], ["text"], "n int")
+    lengths = annotate(
+        spark.range(5).selectExpr("string(id) AS text"), lambda texts: [map(len, texts)], ["text"], "n int"
+    )
     lengths.where("n > 0").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
