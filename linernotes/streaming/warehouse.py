@@ -28,7 +28,9 @@ LOADED_FETCHES = Table(
     {"review_url": "string", "review_scrape_ts_utc": "timestamp_ntz", "artists": PARSED_FETCHES.columns["artists"]},
     key=("review_url",),
 )
-REJECTED_FETCHES = Table("rejected_fetches", {"url": "string", "review_scrape_ts_utc": "timestamp_ntz"}, REVIEW_PAGES.key)
+REJECTED_FETCHES = Table(
+    "rejected_fetches", {"url": "string", "review_scrape_ts_utc": "timestamp_ntz"}, REVIEW_PAGES.key
+)
 # In both of these, a null name says that the credit or the artist is gone.
 CREDITS = Table("credits", {**ARTISTS.columns, "review_url": "string"}, key=("artist_id", "review_url"))
 NAMING_CREDITS = Table("naming_credits", CREDITS.columns, key=("artist_id",))
