@@ -90,7 +90,9 @@ def test_odd_pages(spark, model):
         (3, "Bare  text &amp; nothing\nelse", "Bare text & nothing else"),
         (3, "Bare  text &amp; nothing\nelse", "Bare text & nothing else"),
         (
-            4, "<article><h1>A&nbsp;b</h2><p><b>c<br>d<p>e<!-- f -->g<span hidden>h</span> &#x1F642;<p", "A b\n\nc d\n\neg 🙂"
+            4,
+            "<article><h1>A&nbsp;b</h2><p><b>c<br>d<p>e<!-- f -->g<span hidden>h</span> &#x1F642;<p",
+            "A b\n\nc d\n\neg 🙂",
         ),
         (5, "<article>" + "<div>" * 3000 + "deep", "deep"),
         (6, "<article>" + "<p>again" * 30_000, "\n\n".join(["again"] * 30_000)),
