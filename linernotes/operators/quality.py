@@ -7,19 +7,22 @@ skew and costs one narrow shuffle instead of a join per test.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.partitioning import skew_join
-from linernotes.operators.stacking import row_counts, stack
+from linernotes.operators.stacking import stack
 from linernotes.schemas import WAREHOUSE_TABLES, Table, Tables
 
 
 class DataTest(NamedTuple):
-    """``unique``, ``not_null``, or ``relationships`` to the column of that name in ``parent``."""
+    """``unique``, ``not_null``, or ``relationships`` to the column of that name in ``parent``.
+
+    A ``unique`` test may name two columns, separated by a comma.
+    """
 
     table: str
     column: str
@@ -57,6 +60,11 @@ DATA_TESTS = (
     DataTest("standard_reviews_flat", "review_url", "unique"),
     DataTest("standard_reviews_flat", "review_url", "relationships", "reviews"),
 )
+CONSTRAINT_TESTS = (
+    *(DataTest(table.name, ", ".join(table.key), "unique") for table in WAREHOUSE_TABLES),
+    *(DataTest(table.name, column, "not_null") for table in WAREHOUSE_TABLES for column in table.required),
+)
+"""The primary keys and required columns as tests. They all pass just when ``check_constraints`` finds nothing."""
 
 
 def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -86,29 +94,43 @@ def failing_rows(relations: Tables, test: DataTest) -> DataFrame:
     return check_relationship(rows, test.column, relations[test.parent], test.column)
 
 
-class _Pass(NamedTuple):
-    """Rows that several tests are read from, and per test the SQL for how many rows each of them puts at fault."""
+def _subject(test: DataTest) -> tuple[str, bool]:
+    """What a test counts: the values of a column, or its nulls. Tests with one subject share their counts."""
+    return test.column, test.kind == "not_null"
+
 
-    rows: DataFrame
-    faults: dict[DataTest, str]
+def _entry(number: int, column: str, of_nulls: bool, rows: DataFrame) -> str:
+    """SQL for what a row adds to the counts of a subject, or null. A null is counted under the row's first column."""
+    if of_nulls:
+        counted, first, second = f"{column} IS NULL", rows.columns[0], "NULL"
+    else:
+        key = column.split(",")
+        counted, (first, second) = " AND ".join(f"{name} IS NOT NULL" for name in key), (*key, "NULL")[:2]
+    return f"if({counted}, struct({number} AS subject, string({first}) AS key_1, string({second}) AS key_2), NULL)"
 
 
-def _passes(relations: Tables, tests: Sequence[DataTest]) -> Iterator[_Pass]:
-    """One scan per table with null tests, and one stacked count per key column."""
-    null_tests: dict[str, list[DataTest]] = {}
-    key_tests: dict[str, list[DataTest]] = {}
+def _tally(relations: Tables, tests: Sequence[DataTest]) -> tuple[DataFrame, dict[DataTest, str]]:
+    """Each relation's rows per subject and key, from one scan of it and one shuffle for all.
+
+    With them comes, per test, the SQL for how many rows such a line of counts puts at fault.
+    """
+    subjects = list(dict.fromkeys(map(_subject, tests)))
+    asked: dict[str, set[int]] = {}
     for test in tests:
-        if test.kind == "not_null":
-            null_tests.setdefault(test.table, []).append(test)
-        else:
-            key_tests.setdefault(test.column, []).append(test)
-    for table, group in null_tests.items():
-        yield _Pass(relations[table], {test: f"bigint({test.column} IS NULL)" for test in group})
-    for column, group in key_tests.items():
-        names = sorted({name for test in group for name in (test.table, test.parent) if name})
-        per_value = row_counts(relations, column, **{name: name for name in names}).where(f"{column} IS NOT NULL")
-        fails = {test: f"{test.parent} = 0" if test.parent else f"{test.table} > 1" for test in group}
-        yield _Pass(per_value, {test: f"if({fails[test]}, {test.table}, 0)" for test in group})
+        for name in filter(None, (test.table, test.parent)):
+            asked.setdefault(name, set()).add(subjects.index(_subject(test)))
+
+    def entries(source: int, name: str) -> DataFrame:
+        listed = ", ".join(_entry(number, *subjects[number], relations[name]) for number in sorted(asked[name]))
+        return relations[name].selectExpr(f"inline(array({listed}))", f"{source} AS source")
+
+    def faults(test: DataTest) -> str:
+        fails = {"not_null": "true", "unique": f"{test.table} > 1", "relationships": f"{test.parent} = 0"}[test.kind]
+        return f"if(subject = {subjects.index(_subject(test))} AND {fails}, {test.table}, 0)"
+
+    stacked = stack(entries(*each) for each in enumerate(asked)).where("subject IS NOT NULL")
+    counts = [F.expr(f"count_if(source = {source}) AS {name}") for source, name in enumerate(asked)]
+    return stacked.groupBy("subject", "key_1", "key_2").agg(*counts), {test: faults(test) for test in tests}
 
 
 def _line(test: DataTest, figure: str) -> str:
@@ -117,28 +139,26 @@ def _line(test: DataTest, figure: str) -> str:
 
 def quality_failures(relations: Tables, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
     """Per failed test, the ``culprit`` values: the value tested or, if that is null, the row's first column."""
-
-    def culprits(rows: DataFrame, faults: dict[DataTest, str]) -> DataFrame:
-        lines = ", ".join(_line(test, f"{count} AS copies") for test, count in faults.items())
-        failing = rows.where(" OR ".join(f"{count} > 0" for count in faults.values()))
-        return failing.selectExpr(f"{rows.columns[0]} AS culprit", f"inline(array({lines}))").where("copies > 0")
-
-    found = stack(culprits(*each) for each in _passes(relations, tests))
-    return found.groupBy("table_name", "column_name", "test", "culprit").agg(F.sum("copies").alias("row_count"))
+    counts, faults = _tally(relations, tests)
+    lines = ", ".join(_line(test, f"{count} AS row_count") for test, count in faults.items())
+    return (
+        counts.where(f"{' + '.join(faults.values())} > 0")
+        .selectExpr("coalesce(key_1 || ', ' || key_2, key_1) AS culprit", f"inline(array({lines}))")
+        .where("row_count > 0")
+        .select("table_name", "column_name", "test", "culprit", "row_count")
+    )
 
 
 def quality_report(relations: Tables, tests: Sequence[DataTest] = DATA_TESTS) -> DataFrame:
-    """One row per test with its number of ``failures``. ``relations`` holds the tables and the views.
+    """One row per distinct test, in order, with its ``failures``. ``relations`` holds the tables and the views.
 
     A repeated value is one failure of a ``unique`` test. The other tests count rows.
     """
-
-    def totals(rows: DataFrame, faults: dict[DataTest, str]) -> DataFrame:
-        counts = {test: f"least({count}, 1)" if test.kind == "unique" else count for test, count in faults.items()}
-        lines = ", ".join(_line(test, f"coalesce(sum({count}), 0) AS failures") for test, count in counts.items())
-        return rows.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
-
-    return stack(totals(*each) for each in _passes(relations, tests)).withColumn("passed", F.col("failures") == 0)
+    counts, faults = _tally(relations, tests)
+    failures = {test: f"least({count}, 1)" if test.kind == "unique" else count for test, count in faults.items()}
+    lines = ", ".join(_line(test, f"coalesce(sum({count}), 0) AS failures") for test, count in failures.items())
+    report = counts.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")
+    return report.withColumn("passed", F.col("failures") == 0)
 
 
 def key_columns(table: Table) -> list[str]:

@@ -3,6 +3,7 @@
 Each child table is folded to one row per review before it is joined, so no join multiplies rows.
 The folds collect sets, which absorbs rows stored twice without a shuffle of its own. All of them
 end up partitioned by review, the bodies move once, and Spark skips the folds that a query ignores.
+A warehouse that has passed its key checks is not searched for repeated rows at all.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from linernotes.descriptions import with_comments
 from linernotes.functions.text import comma_list, decimal_text
 from linernotes.operators.partitioning import skew_join
+from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import Tables
 
 _REVIEW = ["url_hash", "review_url"]
@@ -67,15 +69,20 @@ def _first_value(values: Column) -> Column:
     return F.get(F.array_compact(values), 0)
 
 
+def _once(tables: Tables, rows: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Rows from one of the tables without repeats. Only an opened warehouse can vouch that it has none."""
+    return rows if getattr(tables, "has_unique_keys", False) else rows.dropDuplicates(key)
+
+
 def review_artists(tables: Tables) -> DataFrame:
     """The rows of the artist map whose id is in ``artists``, with the stored name."""
-    names = tables["artists"].select("artist_id", "name").distinct()
+    names = _once(tables, tables["artists"].select("artist_id", "name"))
     return skew_join(tables["artist_review_map"], names, "artist_id")
 
 
-def _lifted_to_review(tables: Tables, map_name: str) -> DataFrame:
-    owners = tables["tombstones"].select("review_url", *TOMBSTONE_ORDER).distinct()
-    return skew_join(tables[map_name], owners, "review_tombstone_id")
+def _lifted_to_review(tables: Tables, *map_names: str) -> DataFrame:
+    owners = _once(tables, tables["tombstones"].select("review_url", *TOMBSTONE_ORDER))
+    return skew_join(stack_by_name(*(tables[name] for name in map_names)), owners, "review_tombstone_id")
 
 
 def review_labels(tables: Tables) -> DataFrame:
@@ -83,9 +90,9 @@ def review_labels(tables: Tables) -> DataFrame:
     return _lifted_to_review(tables, "tombstone_label_map")
 
 
-def review_release_years(tables: Tables) -> DataFrame:
-    """The rows of the year map, with the review and position of their release."""
-    return _lifted_to_review(tables, "tombstone_release_year_map")
+def review_labels_and_years(tables: Tables) -> DataFrame:
+    """The rows of the label map and of the year map, with the review and position of their release, by one join."""
+    return _lifted_to_review(tables, "tombstone_label_map", "tombstone_release_year_map")
 
 
 def artist_group(tables: Tables) -> DataFrame:
@@ -109,17 +116,17 @@ def genre_group(tables: Tables) -> DataFrame:
     return _by_review(tables["genre_review_map"]).agg(genres.alias("genres"))
 
 
-def label_group(tables: Tables) -> DataFrame:
-    """Per review, the labels of one release after another. A shared label shows once per release."""
-    labels = comma_list(_sorted_set(*TOMBSTONE_ORDER, "label").label)
-    return _by_review(review_labels(tables)).agg(labels.alias("labels"))
+def label_and_year_group(tables: Tables) -> DataFrame:
+    """Per review, the labels and the years of one release after another, and the first year as a number.
 
-
-def release_year_group(tables: Tables) -> DataFrame:
-    """Per review, the years of one release after another, and the first of them as a number."""
-    years = _sorted_set(*TOMBSTONE_ORDER, "release_year").release_year
-    per_review = _by_review(review_release_years(tables))
-    return per_review.agg(comma_list(years).alias("release_year"), _first_value(years).alias("first_release_year"))
+    A shared label or year shows once per release.
+    """
+    entries = _sorted_set(*TOMBSTONE_ORDER, "label", "release_year")
+    return _by_review(review_labels_and_years(tables)).agg(
+        comma_list(entries.label).alias("labels"),
+        comma_list(entries.release_year).alias("release_year"),
+        _first_value(entries.release_year).alias("first_release_year"),
+    )
 
 
 def tombstone_group(tables: Tables) -> DataFrame:
@@ -139,22 +146,27 @@ def tombstone_group(tables: Tables) -> DataFrame:
 def _all_groups(tables: Tables) -> DataFrame:
     """One row per review url that has a release, with the folds of all child tables."""
     groups = tombstone_group(tables)
-    for group in (artist_group, author_group, genre_group, label_group, release_year_group):
+    for group in (artist_group, author_group, genre_group, label_and_year_group):
         groups = groups.join(group(tables), _REVIEW, "left")
     return groups
 
 
-def _flat(reviews: DataFrame, groups: DataFrame, columns: tuple[str, ...] = FLAT_COLUMNS) -> DataFrame:
-    return _with_url_hash(reviews).dropDuplicates(_REVIEW).join(groups, _REVIEW).selectExpr(*columns)
+def _flat(tables: Tables, groups: DataFrame, wanted: str = "true") -> DataFrame:
+    reviews = _with_url_hash(tables["reviews"].where(wanted))
+    return _once(tables, reviews, _REVIEW).join(groups, _REVIEW)
+
+
+def _full_flat(tables: Tables, groups: DataFrame) -> DataFrame:
+    return _flat(tables, groups).select(*FLAT_COLUMNS)
 
 
-def _standard_flat(reviews: DataFrame, groups: DataFrame) -> DataFrame:
-    return _flat(reviews.where("is_standard_review"), groups, STANDARD_FLAT_COLUMNS)
+def _standard_flat(tables: Tables, groups: DataFrame) -> DataFrame:
+    return _flat(tables, groups, "is_standard_review").selectExpr(*STANDARD_FLAT_COLUMNS)
 
 
 def reviews_flat(tables: Tables) -> DataFrame:
     """Every review that has a release, with all its lists, scores and badges as comma-joined text."""
-    return _flat(tables["reviews"], _all_groups(tables))
+    return _full_flat(tables, _all_groups(tables))
 
 
 def standard_reviews_flat(tables: Tables) -> DataFrame:
@@ -162,13 +174,14 @@ def standard_reviews_flat(tables: Tables) -> DataFrame:
 
     The typed values are the first ones of the review, so a wrongly flagged review cannot fail a cast.
     """
-    return _standard_flat(tables["reviews"], _all_groups(tables))
+    return _standard_flat(tables, _all_groups(tables))
 
 
 def with_views(tables: Tables) -> dict[str, DataFrame]:
     """The tables and both views by name."""
-    reviews, groups = tables["reviews"], _all_groups(tables)
-    return {**tables, "reviews_flat": _flat(reviews, groups), "standard_reviews_flat": _standard_flat(reviews, groups)}
+    groups = _all_groups(tables)
+    views = {"reviews_flat": _full_flat(tables, groups), "standard_reviews_flat": _standard_flat(tables, groups)}
+    return {**tables, **views}
 
 
 def register_views(relations: Tables) -> None:

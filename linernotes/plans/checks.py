@@ -7,16 +7,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from linernotes.concurrency import run_together
 from linernotes.errors import DataQualityError
 from linernotes.operators.profiles import changed_rows
-from linernotes.operators.quality import check_constraints, quality_report
+from linernotes.operators.quality import CONSTRAINT_TESTS, DATA_TESTS, check_constraints, quality_report
 from linernotes.operators.spot_checks import spot_check_failures
 from linernotes.operators.views import register_views, with_views
 from linernotes.schemas import Table, Tables
 from linernotes.sources.scratch import stage
 from linernotes.sources.versions import Draft, Version
-from linernotes.sources.warehouse import Warehouse
+from linernotes.sources.warehouse import CHECKED_RUN, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,18 +54,20 @@ def run_spot_checks(tables: Tables, checks: DataFrame) -> Verdict:
 
 
 def publish_if_clean(draft: Draft) -> Warehouse:
-    """Publish freshly written tables with their test results, and open them to SQL, if all checks pass."""
+    """Publish freshly written tables with their test results, and open them to SQL, if all checks pass.
+
+    One pass answers both the data tests and the constraints. Only a failure takes another, to name a key.
+    """
+    # Readers see this note only if the checks pass, and the views are tested as those readers will get them.
+    draft.notes[CHECKED_RUN] = draft.number
     written = Warehouse(draft)
     relations = with_views(written)
-    violation, _ = run_together(
-        draft.spark,
-        lambda: check_constraints(written).first(),
-        lambda: draft.write(TEST_RESULTS, quality_report(relations), replace=True),
-    )
-    if violation:
-        raise DataQualityError(f"{violation.table_name} has a {violation.rule} at {violation.key_1}")
-    if failed := draft.read(TEST_RESULTS).where("NOT passed").first():
-        raise DataQualityError(f"{failed.table_name}.{failed.column_name} fails its {failed.test} test")
+    results = quality_report(relations, [*DATA_TESTS, *CONSTRAINT_TESTS]).toArrow()
+    if failed := [line for line in results.to_pylist() if not line["passed"]]:
+        if violation := check_constraints(written).first():
+            raise DataQualityError(f"{violation.table_name} has a {violation.rule} at {violation.key_1}")
+        raise DataQualityError("{table_name}.{column_name} fails its {test} test".format(**failed[0]))
+    draft.write(TEST_RESULTS, draft.spark.createDataFrame(results[: len(DATA_TESTS)]).coalesce(1), replace=True)
     log.info("all constraints and data tests passed")
     draft.publish()
     register_views(relations)

@@ -18,6 +18,7 @@ from linernotes.sources.versions import RUN, Draft, Version
 
 REVIEW_SUBJECT = "reviews"
 ARTIST_SUBJECT = "artists"
+CHECKED_RUN = "checked_run"
 _BY_NAME = {table.name: table for table in WAREHOUSE_TABLES}
 
 
@@ -39,6 +40,11 @@ class Warehouse(Mapping[str, DataFrame]):
         self.version = version
         self._opened: dict[str, DataFrame] = {}
 
+    @property
+    def has_unique_keys(self) -> bool:
+        """Whether this very version passed its key checks. A run that follows it does not inherit that."""
+        return self.version.notes.get(CHECKED_RUN) == self.version.number
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             if not self.version.has(_BY_NAME[name]):

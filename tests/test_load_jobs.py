@@ -5,11 +5,11 @@ from datetime import datetime
 import pytest
 
 from linernotes.errors import BadInputError, DataQualityError, KeyConflictError, KeyConflictWarning
-from linernotes.operators import normalize
+from linernotes.operators import normalize, quality, views
 from linernotes.operators.stacking import stack
-from linernotes.plans import load, maintenance
+from linernotes.plans import checks, load, maintenance
 from linernotes.plans.insert import insert_rows
-from linernotes.schemas import ARTISTS, REVIEW_PAGES, WAREHOUSE_TABLES
+from linernotes.schemas import ARTISTS, REVIEW_PAGES, REVIEWS, WAREHOUSE_TABLES
 from linernotes.sources.archive import read_archives, write_archives
 from linernotes.sources.versions import Version
 from linernotes.sources.warehouse import open_warehouse
@@ -65,6 +65,29 @@ def test_a_build_that_fails_its_checks_publishes_nothing(spark, stored, monkeypa
     assert_holds(spark, stored, rows_for(a=DOUBLE_ALBUM))
 
 
+def test_a_build_with_orphans_names_the_failed_test(spark, tmp_path, monkeypatch):
+    artists = normalize.artists_table
+    monkeypatch.setattr(normalize, "artists_table", lambda *given: artists(*given).where("false"))
+    with pytest.raises(DataQualityError, match="artist_review_map.artist_id fails its relationships test"):
+        load.build_warehouse(fetches(spark, b=review_page()), tmp_path)
+
+
+def test_views_trust_the_keys_of_the_checked_version_only(spark, tmp_path):
+    load.build_warehouse(fetches(spark, a=DOUBLE_ALBUM, b=review_page()), tmp_path)
+    built = open_warehouse(spark, tmp_path)
+    results = built.version.read(checks.TEST_RESULTS).select("table_name", "column_name", "test")
+    assert_same_rows(results, [test[:3] for test in quality.DATA_TESTS])
+
+    trusting, wary = views.reviews_flat(built), views.reviews_flat(dict(built))
+    assert_same_rows(trusting, wary)
+    assert built.has_unique_keys and not trusting.sameSemantics(wary)
+
+    draft = built.version.draft()
+    draft.write(REVIEWS, built["reviews"])
+    draft.publish()
+    assert_same_rows(views.reviews_flat(open_warehouse(spark, tmp_path)), wary)
+
+
 def test_a_build_from_nothing_replaces_all_tables_with_empty_ones(spark, stored):
     load.build_warehouse(fetches(spark), stored)
     assert_holds(spark, stored, {})

@@ -71,7 +71,27 @@ def test_a_hot_join_key_is_split_where_a_plain_join_would_not_split_it(spark, co
 
 @pytest.mark.parametrize("report", [quality.quality_report, quality.quality_failures])
 def test_the_data_tests_share_their_scans(spark, data_dir, report):
-    assert plan(report(views.with_views(open_warehouse(spark, data_dir)))).count("FileScan") <= 21
+    assert plan(report(views.with_views(open_warehouse(spark, data_dir)))).count("FileScan") <= 12
+
+
+def test_the_tests_and_constraints_of_all_tables_take_one_scan_each_and_one_shuffle(spark, data_dir):
+    tables = open_warehouse(spark, data_dir)
+    tests = [test for test in (*quality.DATA_TESTS, *quality.CONSTRAINT_TESTS) if test.table in tables]
+    checks = plan(quality.quality_report(tables, tests))
+    assert (checks.count("FileScan"), checks.count("Exchange hashpartitioning")) == (8, 1)
+
+
+def test_the_constraints_fail_as_tests_just_where_they_are_violated(spark, data_dir):
+    tables = open_warehouse(spark, data_dir)
+    failed = quality.quality_report(tables, quality.CONSTRAINT_TESTS).where("NOT passed")
+    failed = failed.selectExpr("table_name", "if(test = 'unique', 'duplicate_key', 'null_' || column_name)").collect()
+    violated = quality.check_constraints(tables).select("table_name", "rule").distinct().collect()
+    assert violated and sorted(map(tuple, failed)) == sorted(map(tuple, violated))
+
+
+def test_a_view_lifts_labels_and_years_in_one_join(spark, data_dir):
+    flat = plan(views.reviews_flat(open_warehouse(spark, data_dir)))
+    assert flat.count("/tombstones.parquet") == 2 and flat.count("Exchange") <= 12
 
 
 def test_the_rows_behind_a_test_agree_with_its_count(spark, data_dir):
