@@ -5,7 +5,8 @@ from __future__ import annotations
 import gzip
 import io
 import zlib
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Collection, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -25,6 +26,8 @@ KEYS = Table("archived_keys", {name: REVIEW_PAGES.columns[name] for name in REVI
 # A gzip file cannot be split between tasks, so no file may grow large.
 RECORDS_PER_FILE = 20_000
 LINES_PER_BATCH = 500
+TINY_FILE_BYTES = 16 << 10
+"""Spark's line reader copies the Hadoop settings under a lock for each file, which takes longer than reading this."""
 
 
 def add_archives(draft: Draft, pages: DataFrame, append: bool, keys: DataFrame | None = None) -> None:
@@ -48,29 +51,28 @@ def write_archives(pages: DataFrame, folder: str, append: bool = False) -> None:
 
 def _whole_files(version: Version) -> DataFrame:
     layout = "path string, modificationTime timestamp, length bigint, content binary"
-    return version.read_files(DATASET, layout, "binaryFile", pathGlobFilter=FILES).select("content", "file_path", RUN)
+    return version.read_files(DATASET, layout, "binaryFile", pathGlobFilter=FILES)
 
 
-def _as_records(version: Version, lines: DataFrame) -> DataFrame:
-    """Parse rows of ``line``, ``file_path`` and ``run``. A null line stands for the lost end of a file."""
-    empty_files = version.silent_files(DATASET, _whole_files(version)).selectExpr("NULL", "file_path", "0")
+def _as_records(version: Version, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Parse the ``line``, ``file_path`` and ``run`` rows of ``files``. A null line stands for a file's lost end."""
+    empty_files = version.silent_files(DATASET, files).selectExpr("NULL", "file_path", "0")
+    lines = lines.selectExpr("make_valid_utf8(line) AS line", "file_path", RUN)
     parsed = with_json_record(lines.where(r"line IS NULL OR line RLIKE r'\S'").union(empty_files), "line", REVIEW_PAGES)
     damage = "record IS NULL AS is_damaged", "if(record IS NULL, line, NULL) AS damaged_line"
     records = parsed.selectExpr("record.*", *damage, "file_path", RUN)
     return version.without_superseded(records, DATASET, archive_key("url"))
 
 
-def salvaged_lines(version: Version) -> DataFrame:
-    """One row per line of the ``*.json.gz`` files, with its ``file_path`` and ``run``, whatever state they are in.
-
-    A line that is not exactly one whole record ``is_damaged``, and has only its text, as ``damaged_line``.
-    A file that is empty, cut off or not gzip gives its readable lines and one damaged row for the rest.
-    """
+def _unpacked(files: DataFrame) -> DataFrame:
+    """The readable lines of whole gzip files, and a null line where a loss would otherwise not show."""
 
     def readable_lines(content: bytes) -> Iterator[bytes | None]:
         unfinished: list[bytes] = []
         try:
             with gzip.open(io.BytesIO(content)) as stream:
+                if stream.peek(len(BOM_UTF8)).startswith(BOM_UTF8):
+                    stream.read(len(BOM_UTF8))
                 while chunk := stream.read1():
                     *ended, rest = chunk.split(b"\n")
                     for end in ended:
@@ -85,20 +87,39 @@ def salvaged_lines(version: Version) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content, *origin in zip(*batch.columns):
-                lines = readable_lines(content.as_py())
-                while some := list(islice(lines, LINES_PER_BATCH)):
-                    columns = [pa.array(some, pa.binary()), *(pa.repeat(value, len(some)) for value in origin)]
-                    yield pa.record_batch(columns, names=batch.schema.names)
+            contents = enumerate(batch["content"])
+            numbered = ((row, line) for row, content in contents for line in readable_lines(content.as_py()))
+            while some := list(islice(numbered, LINES_PER_BATCH)):
+                rows, lines = zip(*some)
+                origins = batch.drop_columns("content").take(list(rows))
+                yield origins.add_column(0, "content", pa.array(lines, pa.binary()))
+
+    files = files.select("content", "file_path", RUN)
+    lines = files.mapInArrow(unpack, f"content binary, file_path string, {RUN} int")
+    return lines.selectExpr("string(content) AS line", "file_path", RUN)
 
+
+def salvaged_lines(version: Version) -> DataFrame:
+    """One row per line of the ``*.json.gz`` files, with its ``file_path`` and ``run``, whatever state they are in.
+
+    A line that is not exactly one whole record ``is_damaged``, and has only its text, as ``damaged_line``.
+    A file that is empty, cut off or not gzip gives its readable lines and one damaged row for the rest.
+    """
     files = _whole_files(version)
-    lines = files.mapInArrow(unpack, f"content binary, file_path string, {RUN} int")
-    return _as_records(version, lines.selectExpr("make_valid_utf8(string(content)) AS line", "file_path", RUN))
+    return _as_records(version, files, _unpacked(files))
 
 
-def archived_pages(version: Version) -> DataFrame:
-    """The records of an archive. A damaged line or file fails the job that meets it, naming the file."""
-    lines = _as_records(version, version.read_files(DATASET, "line string", "text", pathGlobFilter=FILES))
+def archived_pages(version: Version, except_runs: Collection[int] = ()) -> DataFrame:
+    """The records of an archive. A damaged line or file fails the job that meets it, naming the file.
+
+    Tiny files are unpacked many at a time and the others are streamed, with the same result.
+    The files of ``except_runs`` are not opened.
+    """
+    is_wanted, is_tiny = ~F.col(RUN).isin(list(except_runs)), F.col("file_size") <= TINY_FILE_BYTES
+    files = _whole_files(version).where(is_wanted)
+    text = version.read_files(DATASET, "line string", "text", pathGlobFilter=FILES, lineSep="\n")
+    streamed = text.where(is_wanted & ~is_tiny).drop("file_size")
+    lines = _as_records(version, files, streamed.union(_unpacked(files.where(is_tiny))))
     url = F.expr("if(is_damaged, raise_error('damaged archive record in ' || file_path), url)")
     return lines.withColumn("url", url).drop("is_damaged", "damaged_line")
 
@@ -106,7 +127,7 @@ def archived_pages(version: Version) -> DataFrame:
 def archived_keys(version: Version) -> DataFrame:
     """The url and fetch time of every record. Only files that another tool wrote are opened for that."""
     listed = version.without_superseded(version.read(KEYS), DATASET, archive_key("url"))
-    others = archived_pages(version).where(~F.col(RUN).isin(version.run_numbers(KEYS.name)))
+    others = archived_pages(version, except_runs=version.run_numbers(KEYS.name))
     return listed.select(*KEYS.columns).union(others.select(*KEYS.columns))
 
 

@@ -99,14 +99,14 @@ class Version:
         return self._with_runs(table.name, load, loose, list(table.columns))
 
     def read_files(self, dataset: str, ddl: str, file_format: str, **options: str) -> DataFrame:
-        """Like ``read`` for another format, and with each row's ``file_path``. The root may be one file."""
+        """Like ``read`` for another format, with each row's ``file_path`` and ``file_size``. The root may be one file."""
         load = partial(self._load, file_format, ddl, **options)
         loose = None
         if self._has_loose_files(dataset) and self.root.exists():
             loose = load([self.root.path], recursiveFileLookup="true")
             if (self.root / dataset).exists():
                 loose = loose.where(~F.col("_metadata.file_path").contains(f"/{dataset}/{RUN}="))
-        return self._with_runs(dataset, load, loose, ["*", "_metadata.file_path"])
+        return self._with_runs(dataset, load, loose, ["*", "_metadata.file_path", "_metadata.file_size"])
 
     def silent_files(self, dataset: str, rows: DataFrame) -> DataFrame:
         """The ``file_path`` of each loose file that ``rows`` reads but has no row from. Spark skips empty files.

@@ -148,6 +148,32 @@ def test_salvage_accounts_for_every_line(spark, damaged, tmp_path):
 LINE = json.dumps({"url": "/a/", "review_scrape_ts_utc": "2024-01-01T00:00:00", "html": "x"}).encode()
 
 
+@pytest.fixture(params=[0, 1 << 20], ids=["streamed", "unpacked"])
+def either_reader(request, monkeypatch):
+    monkeypatch.setattr("linernotes.sources.archive.TINY_FILE_BYTES", request.param)
+
+
+def test_both_readers_take_odd_but_whole_files_alike(spark, tmp_path, either_reader):
+    # Made up for the test: a byte order mark with Windows line ends, two gzip members, and a byte that is no UTF-8.
+    contents = {
+        "marked": gzip.compress(b"\xef\xbb\xbf" + LINE + b"\r\n\r\n"),
+        "joined": gzip.compress(LINE + b"\n") + gzip.compress(LINE.replace(b'"x"', b'"y"')),
+        "garbled": gzip.compress(LINE.replace(b'"x"', b'"\xff"')),
+    }
+    for name, content in contents.items():
+        (tmp_path / f"{name}.json.gz").write_bytes(content)
+    found = read_archives(spark, tmp_path).selectExpr(r"regexp_extract(file_path, r'(\w+)\.json')", "html")
+    assert_same_rows(found, [("marked", "x"), ("joined", "x"), ("joined", "y"), ("garbled", "\ufffd")])
+
+
+def test_files_on_both_sides_of_the_tiny_size_are_read_once(spark, tmp_path, monkeypatch):
+    for pages in (1, 600, 601):
+        (tmp_path / f"{pages}.json.gz").write_bytes(gzip.compress((LINE + b"\n") * pages, compresslevel=0))
+    monkeypatch.setattr("linernotes.sources.archive.TINY_FILE_BYTES", (tmp_path / "600.json.gz").stat().st_size)
+    per_file = read_archives(spark, tmp_path).groupBy("file_path").count()
+    assert_same_rows(per_file.select("count"), [(1,), (600,), (601,)])
+
+
 @pytest.mark.parametrize(
     ("content", "saved"),
     [
@@ -160,7 +186,7 @@ LINE = json.dumps({"url": "/a/", "review_scrape_ts_utc": "2024-01-01T00:00:00",
     ],
     ids=["two on a line", "trailing half", "cut in a line", "cut in the checksum", "not gzip", "empty"],
 )
-def test_each_kind_of_damage_fails_a_read_and_is_one_loss_in_a_salvage(spark, tmp_path, content, saved):
+def test_each_kind_of_damage_fails_a_read_and_is_one_loss_in_a_salvage(spark, tmp_path, either_reader, content, saved):
     (folder := tmp_path / "archive").mkdir()
     (folder / "good.json.gz").write_bytes(gzip.compress(LINE + b"\n\n"))
     (folder / "bad.json.gz").write_bytes(content)
