@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
 from linernotes.llm.arrays import as_lists, bounds_of
-from linernotes.llm.batches import annotate, free_name
+from linernotes.llm.batches import annotate
+from linernotes.llm.lookups import split_by_verdict
 from linernotes.llm.minhash import COORDINATES, match_threshold, shingle_sets, signatures
 from linernotes.llm.signature_join import confirmed_links, first_tiles, prefixes, remaining_tiles, seats_with_candidates
 from linernotes.llm.staging import workspace
@@ -110,9 +111,18 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss_rate: float = 1e-6, tile_size: int = 128
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns. Rows equal in id and text stay once."""
-    version = free_name(docs, "version")
-    dropped = _classify(docs, shingle_words, similarity, miss_rate, tile_size).where("NOT kept")
-    once = docs.withColumn(version, F.xxhash64("text")).dropDuplicates(["doc_id", version])
-    same = (once["doc_id"] == dropped["doc_id"]) & (once[version] == dropped["version"])
-    return once.join(dropped, same, "left_anti").drop(version)
+    """The rows that ``near_duplicates`` keeps, with all their columns. Rows equal in id and text stay once.
+
+    Repeated rows are counted on the verdicts, so only they are aggregated with their texts, and only
+    the rows that may have to go are joined.
+    """
+    verdicts = _classify(docs, shingle_words, similarity, miss_rate, tile_size)
+    counted = verdicts.groupBy("doc_id", "version", "kept").count()
+    surplus = scratch.stage(counted.where("NOT kept OR count > 1").drop("count"))
+    doubtful, safe = split_by_verdict(docs, surplus)
+    doubtful, surplus = doubtful.alias("doc"), surplus.alias("surplus")
+    same = F.expr("doc.doc_id <=> surplus.doc_id AND xxhash64(doc.text) = surplus.version")
+    singles, repeated = safe.union(doubtful.join(surplus, same, "left_anti")), surplus.where("kept")
+    if repeated.isEmpty():
+        return singles
+    return singles.union(doubtful.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

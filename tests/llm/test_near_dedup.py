@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from linernotes.llm.minhash import COORDINATES, match_threshold, shingle_sets, signatures
-from linernotes.llm.near_dedup import near_duplicates
+from linernotes.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tests.llm import plain
 from tests.llm.samples import DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, edited, prose, with_clashing_columns
 from tests.support.rows import assert_same_rows
@@ -61,5 +61,11 @@ def test_no_link_is_lost_in_lists_much_longer_than_a_tile(spark):
     assert_same_rows(near_duplicates(spark.createDataFrame(group + crowd, DOCUMENTS), 3, 0.85, tile_size=4), expected)
 
 
+def test_dropping_tells_apart_texts_of_one_id_and_keeps_a_repeated_row_once(spark):
+    docs = [(1, prose(80, 1)), (2, prose(80, 1)), (2, prose(80, 2)), (None, prose(80, 1)), (3, None)]
+    kept = drop_near_duplicates(spark.createDataFrame([*docs, docs[0], docs[1], docs[3]], DOCUMENTS))
+    assert_same_rows(kept, [docs[0], *docs[2:]])
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], DOCUMENTS)).collect() == []
