@@ -68,9 +68,8 @@ class _BenchmarkPart:
         """Add the hits of this part to those of the parts before it."""
         words = _words(texts)
         symbols = pc.index_in(words.to_arrow(), self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
-        offsets, lengths = (column.to_numpy() for column in earlier_spans.flatten().flatten())
-        earlier = words.bounds[owners(list_bounds(earlier_spans))] + offsets
-        hits = [(earlier, earlier + lengths, earlier[:0]), *(each.find(words, symbols) for each in self.by_length)]
+        earlier = *words.read_spans(earlier_spans), np.empty(0, np.int64)
+        hits = [earlier, *(each.find(words, symbols) for each in self.by_length)]
         starts, ends, pairs = map(np.concatenate, zip(*hits))
 
         pairs = np.unique(pairs)

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.arrays import as_lists, bounds_of, list_bounds, owners, ranges, run_starts
+from linernotes.llm.arrays import as_lists, bounds_of, owners, ranges, run_starts
 from linernotes.llm.batches import annotate, free_name
+from linernotes.llm.lookups import split_by_verdict
 from linernotes.llm.staging import workspace
 from linernotes.llm.suffix_tree import later_repeats
 from linernotes.llm.words import SPANS, Words, window_fingerprints
@@ -65,9 +66,7 @@ def _spell_passages(suspected: DataFrame, window: int, symbol_words: int) -> Dat
 
     def spell(encoded: list[bytes], suspects: pa.ListArray) -> list[pa.Array]:
         words = Words(encoded)
-        offsets, lengths = (column.to_numpy() for column in suspects.flatten().flatten())
-        starts = words.bounds[owners(list_bounds(suspects))] + offsets
-        starts, ends = words.merge_spans(starts, starts + lengths)
+        starts, ends = words.merge_spans(*words.read_spans(suspects))
         sizes = ends - starts + window - symbol_words
         symbols = window_fingerprints(words.fingerprints(), symbol_words)[ranges(starts, sizes)].view(np.int64)
         columns = [starts - words.bounds[words.text_of(starts)], ends - starts, as_lists(bounds_of(sizes), symbols)]
@@ -79,8 +78,19 @@ def _spell_passages(suspected: DataFrame, window: int, symbol_words: int) -> Dat
     return passages.withColumns({"head": F.col("symbols")[0], "digest": F.xxhash64("symbols")})
 
 
-def repeated_windows(docs: DataFrame, window: int, max_group: int) -> DataFrame:
-    """``doc_id``, ``version`` and ``repeats``, the first words of the windows that an earlier document has."""
+def _chain_windows(windows: DataFrame, window: int) -> DataFrame:
+    """Per ``passage``, the ``spans`` of words that its runs of windows at consecutive offsets cover."""
+    edges = F.collect_list("offset").alias("opening"), F.collect_list(F.col("offset") + 1).alias("closing")
+    starts, ends = (F.sort_array(F.array_except(*sides)) for sides in [("opening", "closing"), ("closing", "opening")])
+    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start, end - start + window - 1))
+    return windows.groupBy("passage").agg(*edges).select("passage", spans.cast(SPANS).alias("spans"))
+
+
+def repeated_spans(docs: DataFrame, window: int, max_group: int) -> DataFrame:
+    """``doc_id``, ``version`` and ``repeats``: a span of words for each run of windows that earlier documents have.
+
+    A repeat takes one span however long it is. Spans are in no order and may overlap.
+    """
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").dropna()
     symbol_words = -(-window // SYMBOLS_PER_WINDOW)
     steps = [*range(0, window - symbol_words, symbol_words), window - symbol_words]
@@ -95,15 +105,14 @@ def repeated_windows(docs: DataFrame, window: int, max_group: int) -> DataFrame:
             passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
             occurrences = stage(found.drop("symbols").distinct())
 
-        later = later_repeats(passages, steps, max_group, stage)
-        later = stage(later.groupBy("passage").agg(F.collect_list("offset").alias("offsets")))
-
+        later = stage(_chain_windows(later_repeats(passages, steps, max_group, stage), window))
         verdicts = passages.select(*content, "passage", "owner").join(later, "passage", "left")
         judged = skew_join(occurrences, verdicts, content)
         # Whoever is not the first to have a passage repeats all of it.
-        starts = F.expr("transform(if(doc_id > owner, sequence(0, windows - 1), offsets), at -> start + at)")
-        repeating = judged.where("doc_id > owner OR offsets IS NOT NULL").groupBy(DOCUMENT)
-        return scratch.stage(repeating.agg(F.flatten(F.collect_list(starts)).alias("repeats")))
+        whole = f"array(struct(start, windows + {window - 1} AS length))"
+        parts = "transform(spans, span -> struct(start + span.start AS start, span.length AS length))"
+        repeats = F.expr(f"flatten(collect_list(if(doc_id > owner, {whole}, {parts}))) AS repeats")
+        return scratch.stage(judged.where("doc_id > owner OR spans IS NOT NULL").groupBy(DOCUMENT).agg(repeats))
 
 
 def _without_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[str | None]:
@@ -136,13 +145,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, max_group: int = 2048) ->
 
     def cut(encoded: list[bytes], repeats: pa.ListArray) -> list:
         words = Words(encoded)
-        starts = words.bounds[owners(list_bounds(repeats))] + repeats.flatten().to_numpy()
-        spans = words.merge_spans(starts, starts + window)
+        spans = words.merge_spans(*words.read_spans(repeats))
         return [words.counts, *words.report_spans(*spans), _without_spans(words, *spans)]
 
     version, repeats, rest = (free_name(docs, name) for name in ("version", "repeats", "rest"))
-    found = repeated_windows(docs, window, max_group).toDF("doc_id", version, repeats)
-    marked = docs.withColumn(version, F.xxhash64("text")).join(found, ["doc_id", version], "left")
+    found = repeated_spans(docs, window, max_group)
+    doubtful, untouched = (part.withColumn(version, F.xxhash64("text")) for part in split_by_verdict(docs, found))
+    marked = doubtful.join(found.toDF("doc_id", version, repeats), ["doc_id", version], "left")
+    marked = untouched.withColumn(repeats, F.lit(None).cast(SPANS)).unionByName(marked)
     schema = f"n_words long, n_removed long, removed_spans {SPANS}, {rest} string"
     shortened = annotate(marked, cut, ["text", repeats], schema)
     return shortened.withColumn("text", F.coalesce(rest, "text")).drop(version, repeats, rest)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 import pyarrow as pa
 
-from linernotes.llm.arrays import as_binaries, as_lists, bounds_of, owners, ranges, run_starts
+from linernotes.llm.arrays import as_binaries, as_lists, bounds_of, list_bounds, owners, ranges, run_starts
 
 WHITE_SPACE = b" \t\n\v\f\r"
 SPANS = "array<struct<start: int, length: int>>"
@@ -84,6 +84,12 @@ class Words:
         counts = np.maximum(self.counts - size + 1, 0)
         return ranges(self.bounds[:-1], counts), bounds_of(counts)
 
+    def read_spans(self, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends, numbered through all texts, of a column of type ``SPANS``. Null has no spans."""
+        offsets, lengths = (column.to_numpy() for column in spans.flatten().flatten())
+        starts = self.bounds[owners(list_bounds(spans))] + offsets
+        return starts, starts + lengths
+
     def merge_spans(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Join the runs of words that overlap or touch within a text, and put them in order."""
         order = np.argsort(starts, kind="stable")
