@@ -104,9 +104,9 @@ def _tiles(space: DataFrame, stage: scratch.Stage) -> DataFrame:
     """Who meets whom: per tile of ``cell``, ``block`` and ``turn``, the reviews that ask and those that do not.
 
     A review lives in the cell of its nearest centre and asks in the ``PROBES`` nearest. A crowded cell is
-    ordered by a hash that keeps similar reviews close, and cut into blocks. A block's askers come in
-    turns, so no tile has more than ``BLOCK_SIZE`` of either. One more cell holds everybody in random
-    order: it gives partners to a review that is surrounded by reviews of the same artist.
+    ordered by a hash that keeps similar reviews close, and cut into blocks. Its askers come in turns,
+    and each turn meets every block, so no tile has more than ``BLOCK_SIZE`` of either. One more cell holds
+    everybody in random order: a block of it gives partners to a review surrounded by reviews of its artist.
     """
     centres, _ = _recentre(space, _sample_vectors(space, min(1 + space.count() // REVIEWS_PER_CELL, MAX_CENTRES)))
     normals = np.random.default_rng(SEED).normal(size=(DIMENSIONS, HASH_BITS))
@@ -118,9 +118,12 @@ def _tiles(space: DataFrame, stage: scratch.Stage) -> DataFrame:
     placed = look_back(visits, ["cell"], ["hash", "review_url"], stage, **counts).fillna(0)
     cuts = f"greatest(residents - int(rank > 0), 0) DIV {BLOCK_SIZE} AS block", f"visitors DIV {BLOCK_SIZE} AS turn"
     placed = stage(placed.selectExpr("review_url", "rank", "cell", *cuts))
-    block, residents = ["cell", "block"], placed.where("rank = 0").drop("rank", "turn")
-    askers = skew_join(placed.drop("rank"), residents.select(block).distinct(), block, "left_semi")
-    hosts = skew_join(residents, placed.select(*block, "turn").distinct(), block)
+    residents = placed.where("rank = 0").drop("rank", "turn")
+    blocks, turns = residents.select("cell", "block").distinct(), placed.select("cell", "turn").distinct()
+    tiles = skew_join(blocks.where("cell >= 0"), turns, "cell")
+    tiles = stage(tiles.union(blocks.where("cell < 0").selectExpr("*", "block AS turn")))
+    askers = skew_join(placed.drop("rank", "block"), tiles, ["cell", "turn"])
+    hosts = skew_join(residents, tiles, ["cell", "block"])
     return askers.withColumn("asks", F.lit(True)).unionByName(hosts.withColumn("asks", F.lit(False)))
 
 
