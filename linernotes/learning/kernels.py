@@ -1,4 +1,4 @@
-"""The matrix arithmetic that tasks apply to one Arrow batch or one tile of reviews at a time."""
+"""The matrix arithmetic that tasks apply to one Arrow batch or one shelf of reviews at a time."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 MATRIX_CELLS = 1 << 21
+SIMILARITY_STEPS = 1e9
+ANGLE_SLACK = 1e-6
+"""Widens a block's cone, so that rounding errors never rule out one of its reviews."""
+NO_MERIT = -(1 << 62)
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -85,27 +89,91 @@ def hyperplane_hash(normals: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     return apply
 
 
-def nearest_in_tile(count: int) -> Callable[[pa.Table], pa.Table]:
-    """For each review of a tile that ``asks``, the ``count`` nearest of those that do not.
-
-    A row of the tile is either a review with its ``vector``, or a list of ``urls`` not to be paired.
+def _ceilings(vectors: np.ndarray, lengths: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """For each vector, a similarity that none in the block exceeds: that to the edge of a cone around them."""
+    directions = block / np.maximum(np.linalg.norm(block, axis=1, keepdims=True), 1e-100)
+    axis = directions.sum(axis=0)
+    axis /= max(np.linalg.norm(axis), 1e-100)
+    spread = np.arccos(np.clip((directions @ axis).min(), -1, 1)) + ANGLE_SLACK
+    along = vectors @ axis
+    to_edge = along * np.cos(spread) + np.sqrt(np.maximum(lengths**2 - along**2, 0)) * np.sin(spread)
+    return np.where(along >= lengths * np.cos(spread), lengths, np.maximum(to_edge, 0))
+
+
+def _share_an_artist(ours: pa.Array, theirs: pa.Array) -> np.ndarray:
+    """For each of our lists of artists and each of theirs, whether they overlap."""
+    names = pc.unique(theirs.flatten())
+    rows, columns = (pc.list_parent_indices(side).to_numpy() for side in (ours, theirs))
+    left, right = (pc.index_in(side.flatten(), names).fill_null(-1).to_numpy() for side in (ours, theirs))
+    shared = np.zeros((len(ours), len(theirs)), bool)
+    for artist in np.unique(left[left >= 0]):
+        shared[np.ix_(rows[left == artist], columns[right == artist])] = True
+    return shared
+
+
+def _search(
+    askers: pa.StructArray, hosts: pa.StructArray, count: int, to_beat: pa.StructArray | None = None
+) -> tuple[np.ndarray, pa.StructArray]:
+    """Each asker's ``count`` nearest hosts, but for itself, its artists' reviews and those behind its ``to_beat``.
+
+    Gives the askers' row numbers, and for each a ``related_url`` with its ``similarity``, the nearest first.
+    A pair's merit is one integer that orders by rounded similarity and then by url. So of many blocks
+    of equal vectors, the bound rules out all after those that fill an asker's places.
     """
+    urls = [askers.field("review_url"), hosts.field("review_url")]
+    unbeaten = pa.nulls(len(askers), urls[0].type), pa.nulls(len(askers), pa.float64())
+    rivals, bars = unbeaten if to_beat is None else to_beat.flatten()
+    ranks = pc.rank(pa.concat_arrays([*urls, rivals]), "descending", tiebreaker="dense").to_numpy().astype(np.int64)
+    asker_ranks, host_ranks, rival_ranks = np.split(ranks, [len(askers), len(askers) + len(hosts)])
+    base = len(ranks) + 1
+
+    def merit(similarity: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        return np.rint(similarity * SIMILARITY_STEPS).astype(np.int64) * base + rank
+
+    asking, hosting, blocks = matrix(askers.field("vector")), matrix(hosts.field("vector")), hosts.field("block")
+    lengths, by_block = np.linalg.norm(asking, axis=1), np.argsort(blocks.to_numpy())
+    floors = np.where(np.asarray(rivals.is_valid()), merit(bars.fill_null(0).to_numpy(), rival_ranks), NO_MERIT)
+    best = np.full((len(askers), count), NO_MERIT)
+    for members in np.split(by_block, np.flatnonzero(np.diff(blocks.to_numpy()[by_block])) + 1):
+        block, block_ranks = hosting[members], host_ranks[members]
+        rows = np.flatnonzero(merit(_ceilings(asking, lengths, block), block_ranks.max()) > floors)
+        closeness = block @ asking.take(rows, axis=0).T
+        gains = merit(closeness.max(axis=0), block_ranks.max()) > floors[rows]
+        if gains.any():
+            rows, merits = rows[gains], merit(closeness.T[gains], block_ranks)
+            barred = _share_an_artist(askers.field("artists").take(rows), hosts.field("artists").take(members))
+            merits[barred | (asker_ranks[rows, None] == block_ranks) | (merits <= floors[rows, None])] = NO_MERIT
+            best[rows] = -np.sort(-np.hstack([best[rows], merits]), axis=1)[:, :count]
+            floors[rows] = np.maximum(floors[rows], best[rows, -1])
+    rows, places = np.nonzero(best > NO_MERIT)
+    steps, found_ranks = np.divmod(best[rows, places], base)
+    host_of_rank = np.zeros(base, np.intp)
+    host_of_rank[host_ranks] = np.arange(len(hosts))
+    found = [urls[1].take(host_of_rank[found_ranks]), pa.array(steps / SIMILARITY_STEPS)]
+    return rows, pa.StructArray.from_arrays(found, ["related_url", "similarity"])
+
+
+def nearest_on_own_shelf(count: int) -> Callable[[pa.Table], pa.Table]:
+    """Add to each review of a shelf the list of its ``count`` ``nearest`` there."""
+
+    def apply(shelf):
+        reviews = shelf.to_struct_array().combine_chunks()
+        rows, found = _search(reviews, reviews, count)
+        bounds = np.searchsorted(rows, np.arange(len(reviews) + 1))
+        return shelf.append_column("nearest", pa.ListArray.from_arrays(bounds, found))
+
+    return apply
+
 
-    def apply(tile):
-        askers, members = (tile.filter(pc.equal(tile["asks"], asks)).sort_by("review_url") for asks in (True, False))
-        closeness = matrix(askers["vector"].combine_chunks()) @ matrix(members["vector"].combine_chunks()).T
-        closeness, urls = closeness.round(9), [side["review_url"] for side in (askers, members)]
-        row_of, column_of = ({url: at for at, url in enumerate(side.to_pylist())} for side in urls)
-        for url in row_of.keys() & column_of.keys():
-            closeness[row_of[url], column_of[url]] = -np.inf
-        for listed in tile["urls"].drop_null().to_pylist():
-            rows, columns = ([places[url] for url in listed if url in places] for places in (row_of, column_of))
-            closeness[np.ix_(rows, columns)] = -np.inf
-        nearest = _best_columns(closeness, count)
-        reviews, places = np.nonzero(np.isfinite(np.take_along_axis(closeness, nearest, axis=1)))
-        related = nearest[reviews, places]
-        columns = [urls[0].take(reviews), urls[1].take(related), closeness[reviews, related]]
-        return pa.table(columns, names=["review_url", "related_url", "similarity"])
+def nearer_on_other_shelves(count: int) -> BatchMapper:
+    """For each pair of shelves, up to ``count`` of the ``hosts`` that outdo what one of the ``askers`` has so far."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for askers, hosts in zip(batch.column("askers"), batch.column("hosts")):
+                rows, found = _search(askers.values, hosts.values, count, askers.values.field("to_beat"))
+                columns = [askers.values.field("review_url").take(rows), *found.flatten()]
+                yield pa.record_batch(columns, names=["review_url", "related_url", "similarity"])
 
     return apply
 

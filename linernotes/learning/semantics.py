@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -13,7 +15,6 @@ from linernotes.learning import kernels
 from linernotes.learning.features import tokenised, with_word_counts
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.operators.sequences import look_back, total
-from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import Table, Tables
 from linernotes.sources import scratch
 from linernotes.sources.versions import Version
@@ -27,9 +28,11 @@ SEED = 20240101
 REVIEWS_PER_CELL = 100
 MAX_CENTRES = 2**16
 """The bound on what is sent to every task. Beyond it cells grow, and are cut into more blocks."""
-PROBES = 16
 HASH_BITS = 62
 BLOCK_SIZE = 512
+SHELF_SIZE = 8192
+SHELVES_PER_TASK = 8
+"""These sizes only divide the work of the search. Its result does not depend on them."""
 
 CANDIDATES_PER_TOPIC = 50
 MIN_TOPIC_GAIN = 1e-3
@@ -100,56 +103,47 @@ def _recentre(space: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]
     return np.where(lengths > 1e-6, sums / np.maximum(lengths, 1e-6), centres), lengths.sum()
 
 
-def _tiles(space: DataFrame, stage: scratch.Stage) -> DataFrame:
-    """Who meets whom: per tile of ``cell``, ``block`` and ``turn``, the reviews that ask and those that do not.
+def _seated(space: DataFrame, credits: DataFrame, shelf_size: int, stage: scratch.Stage) -> DataFrame:
+    """Each review's ``vector`` and ``artists``, with its ``shelf`` and its ``block`` of similar reviews.
 
-    A review lives in the cell of its nearest centre and asks in the ``PROBES`` nearest. A crowded cell is
-    ordered by a hash that keeps similar reviews close, and cut into blocks. Its askers come in turns,
-    and each turn meets every block, so no tile has more than ``BLOCK_SIZE`` of either. One more cell holds
-    everybody in random order: a block of it gives partners to a review surrounded by reviews of its artist.
+    Reviews are lined up by the cell of their nearest centre, and then by a hash that keeps similar ones
+    close. The line is cut into equal shelves. A block ends with its cell, or at a multiple of ``BLOCK_SIZE``.
     """
     centres, _ = _recentre(space, _sample_vectors(space, min(1 + space.count() // REVIEWS_PER_CELL, MAX_CENTRES)))
     normals = np.random.default_rng(SEED).normal(size=(DIMENSIONS, HASH_BITS))
     side = F.arrow_udf(kernels.hyperplane_hash(normals), "bigint")("vector")
-    located = stage(space.select("review_url", _nearest(centres, PROBES).alias("cells"), side.alias("hash")))
-    visits = located.select("review_url", "hash", F.posexplode("cells").alias("rank", "cell"))
-    visits = visits.union(located.selectExpr("review_url", "xxhash64(review_url)", "0", "-1"))
-    counts = {"residents": total(F.expr("int(rank = 0)")), "visitors": total(F.lit(1))}
-    placed = look_back(visits, ["cell"], ["hash", "review_url"], stage, **counts).fillna(0)
-    cuts = f"greatest(residents - int(rank > 0), 0) DIV {BLOCK_SIZE} AS block", f"visitors DIV {BLOCK_SIZE} AS turn"
-    placed = stage(placed.selectExpr("review_url", "rank", "cell", *cuts))
-    residents = placed.where("rank = 0").drop("rank", "turn")
-    blocks, turns = residents.select("cell", "block").distinct(), placed.select("cell", "turn").distinct()
-    tiles = skew_join(blocks.where("cell >= 0"), turns, "cell")
-    tiles = stage(tiles.union(blocks.where("cell < 0").selectExpr("*", "block AS turn")))
-    askers = skew_join(placed.drop("rank", "block"), tiles, ["cell", "turn"])
-    hosts = skew_join(residents, tiles, ["cell", "block"])
-    return askers.withColumn("asks", F.lit(True)).unionByName(hosts.withColumn("asks", F.lit(False)))
+    located = stage(space.select("review_url", "vector", _nearest(centres, 1)[0].alias("cell"), side.alias("hash")))
+    lined_up = look_back(located, [], ["cell", "hash", "review_url"], stage, seat=total(F.lit(1))).fillna(0)
+    cuts = f"seat DIV {shelf_size} AS shelf", f"cell + seat DIV {BLOCK_SIZE} AS block"
+    artists = credits.groupBy("review_url").agg(F.collect_set("artist_id").alias("artists"))
+    return skew_join(lined_up.selectExpr("review_url", "vector", *cuts), artists, "review_url", "left")
 
 
 def nearest_reviews(space: DataFrame, credits: DataFrame, places: int) -> DataFrame:
     """For each review of a ``semantic_space``, the nearest by cosine among those that share no artist with it.
 
-    The search is approximate, and its work is linear in the number of reviews.
+    The search is exact, and of equally near reviews the smaller url comes first. A review first finds its
+    nearest on its own shelf. On all other shelves it then meets every block that a bound on the angle does
+    not rule out. The less the reviews cluster, the closer the arithmetic comes to that of all pairs.
     """
-    if space.isEmpty():
-        return space.sparkSession.createDataFrame([], RELATED_REVIEWS.ddl)
-    with scratch.temporary_stage(space.sparkSession) as stage:
-        seats, tile = stage(_tiles(space, stage)), ["cell", "block", "turn"]
-        same_artist = (
-            skew_join(credits, seats, "review_url")
-            .groupBy(*tile, "artist_id")
-            .agg(F.sort_array(F.collect_set("review_url")).alias("urls"))
-            .where("array_size(urls) > 1")
-            .drop("artist_id")
-            .distinct()
-        )
-        per_tile = stack_by_name(skew_join(seats, space.select("review_url", "vector"), "review_url"), same_artist)
-        found = per_tile.groupBy(*tile).applyInArrow(
-            kernels.nearest_in_tile(places), "review_url string, related_url string, similarity double"
-        )
-        pairs = found.groupBy("review_url", "related_url").agg(F.max("similarity").alias("similarity"))
-        best = top_per_group(pairs, ["review_url"], [F.desc("similarity"), "related_url"], places)
+    spark = space.sparkSession
+    if not (count := space.count()):
+        return spark.createDataFrame([], RELATED_REVIEWS.ddl)
+    cores = spark.sparkContext.defaultParallelism
+    with scratch.temporary_stage(spark) as stage:
+        seated = _seated(space, credits, min(SHELF_SIZE, math.ceil(count / cores)), stage)
+        nearest = F.lit(None).cast("array<struct<related_url string, similarity double>>")
+        schema = seated.withColumn("nearest", nearest).schema
+        settled = stage(seated.groupBy("shelf").applyInArrow(kernels.nearest_on_own_shelf(places), schema))
+        at_home = settled.selectExpr("review_url", "inline(nearest)")
+
+        review = f"struct(review_url, vector, artists, block, get(nearest, {places - 1}) AS to_beat)"
+        shelves = settled.groupBy("shelf").agg(F.expr(f"collect_list({review}) AS askers"))
+        shelves = shelves.repartition(1 + max(count // (SHELF_SIZE * SHELVES_PER_TASK), math.isqrt(cores)))
+        # Pairs of shelves go straight to the kernel, so they are neither shuffled nor written.
+        pairs = shelves.join(shelves.toDF("other", "hosts").hint("shuffle_replicate_nl"), F.expr("shelf != other"))
+        elsewhere = pairs.mapInArrow(kernels.nearer_on_other_shelves(places), at_home.schema)
+        best = top_per_group(at_home.union(elsewhere), ["review_url"], [F.desc("similarity"), "related_url"], places)
         return scratch.stage(best.select(*RELATED_REVIEWS.columns))
 
 

@@ -41,3 +41,21 @@ def assert_finds_the_nearest(spark, vectors, reviews_by_artist=()):
 def test_every_block_of_a_crowded_cell_is_searched(spark, monkeypatch):
     monkeypatch.setattr(semantics, "MAX_CENTRES", 2)
     assert_finds_the_nearest(spark, scattered(8 * semantics.BLOCK_SIZE))
+
+
+def test_the_nearest_are_found_however_many_cells_lie_closer(spark, monkeypatch):
+    monkeypatch.setattr(semantics, "REVIEWS_PER_CELL", 10)
+    assert_finds_the_nearest(spark, scattered(5000))
+
+
+def test_copies_zero_vectors_and_an_artist_who_fills_a_whole_region(spark):
+    themes = scattered(6, seed=2)
+    clustered = unit(np.repeat(themes, 400, axis=0) + 0.3 * scattered(2400))
+    copies = np.repeat(themes[:1], 3 * semantics.BLOCK_SIZE, axis=0)
+    vectors = np.vstack([clustered, copies, np.zeros((9, semantics.DIMENSIONS))])
+    artists = [{*range(400), *range(2400, 3000)}, set(range(400, 1200)), set(range(0, len(vectors), 3))]
+    assert_finds_the_nearest(spark, vectors, artists)
+
+
+def test_the_only_reviews_of_other_artists_are_found_by_everybody(spark):
+    assert_finds_the_nearest(spark, scattered(3000), [set(range(3, 3000))])
