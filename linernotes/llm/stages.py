@@ -54,9 +54,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the packed SentencePiece ``ids`` of every row. A null text counts as empty."""
+    """``doc_id``, ``n_tokens``, the packed SentencePiece ``ids`` and the digest of what they decode to, for every row.
+
+    A null text counts as empty.
+    """
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return encode(docs, model).select("doc_id", "n_tokens", "ids")
+    encoded = encode(docs, model, with_decoded=True)
+    return encoded.selectExpr("doc_id", "n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 def run_steps(spark: SparkSession, folder: str, steps: Sequence[Step]) -> DataFrame:

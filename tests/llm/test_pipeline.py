@@ -1,5 +1,7 @@
 """The stages one by one and together, on a small corpus with one planted case for each."""
 
+from hashlib import sha256
+
 import pytest
 import sentencepiece
 
@@ -34,12 +36,22 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 def test_every_decision_takes_effect(spark, folder):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL), add_bos=True, add_eos=True)
     survivors = {at: library.encode(text) for at, text in [CORPUS[0], CORPUS[3], (5, prose(170, 5)), CORPUS[6]]}
-    assert_same_rows(
-        corpus_pipeline.run(spark, folder), [(at, len(ids), plain.packed(ids)) for at, ids in survivors.items()]
-    )
+    expected = [(at, len(ids), plain.packed(ids), digest(library.decode(ids))) for at, ids in survivors.items()]
+    assert_same_rows(corpus_pipeline.run(spark, folder), expected)
+
+
+def test_the_last_stage_decodes_its_ids(spark, folder):
+    # The tokenizer's own mark for a space decodes as a space, so a digest of the input would not do.
+    docs = spark.createDataFrame([(1, "naïve  words"), (2, "one\u2581two"), (3, None)], DOCUMENTS)
+    decoded = stages.encode_documents(spark, docs, folder).select("doc_id", "decoded_sha256")
+    assert_same_rows(decoded, [(1, digest("naïve  words")), (2, digest("one two")), (3, digest(""))])
 
 
 def test_cutting_updates_the_length_and_drops_what_is_left_empty(spark, folder):
