@@ -16,7 +16,7 @@ from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.sources import scratch
 
 NOMINEES = 3
-"""The communities that a group proposes in one step. All of its members count towards every figure."""
+"""The communities that a group proposes in one step. A proposed move is weighed over all shared groups."""
 
 
 def _line_ups(shared: DataFrame) -> DataFrame:
@@ -36,7 +36,20 @@ def _nominees(factions: DataFrame, total_weight: float) -> DataFrame:
     """Per group, the communities that a node of only this group would gain most by joining."""
     pull = F.expr(f"count - (size - 1) * (volume / {total_weight!r}D)")
     leading = top_per_group(factions, ["group"], [pull.desc(), F.xxhash64("community").desc()], NOMINEES)
-    return leading.selectExpr("group", "community AS other", "count AS other_count", "volume AS other_volume")
+    return leading.selectExpr("group", "community AS other", "volume AS other_volume")
+
+
+def _weighed(moves: DataFrame, mover: str, seats: DataFrame, factions: DataFrame) -> DataFrame:
+    """Add to staged moves the ``weight`` of the tie between mover and ``other``, over all groups that have both.
+
+    ``seats`` has the mover's ``count`` of nodes per ``group``. Only the groups of the side with the smaller
+    volume are gone through, so that a hub's are not listed once for each of its neighbours.
+    """
+    ours = seats.select("group", mover, "count")
+    theirs = factions.selectExpr("group", "community AS other", "count AS other_count")
+    by_ours = skew_join(skew_join(moves.where("volume <= other_volume"), ours, mover), theirs, ["group", "other"])
+    by_theirs = skew_join(skew_join(moves.where("volume > other_volume"), theirs, "other"), ours, ["group", mover])
+    return by_ours.unionByName(by_theirs).groupBy(*moves.columns).agg(F.expr("sum(count * other_count) AS weight"))
 
 
 def _modularity(factions: DataFrame, total_weight: float) -> float:
@@ -45,14 +58,15 @@ def _modularity(factions: DataFrame, total_weight: float) -> float:
     return round(communities.agg(F.sum(shares)).first()[0] or 0.0, 9)
 
 
-def _merges(factions: DataFrame, total_weight: float) -> DataFrame:
+def _merges(factions: DataFrame, total_weight: float, stage: scratch.Stage = scratch.stage) -> DataFrame:
     """Per ``community``, the one it merges ``into``.
 
     That is the neighbour with the best gain for their sizes if it is the larger of the two, so that
     two communities that choose each other do not swap names. Otherwise it is the community itself.
     """
     met = skew_join(factions, _nominees(factions, total_weight), "group").where("community != other")
-    ties = met.groupBy("community", "volume", "other", "other_volume").agg(F.expr("sum(count * other_count) AS weight"))
+    moves = stage(met.select("community", "volume", "other", "other_volume").distinct())
+    ties = _weighed(moves, "community", factions, factions)
     sizes = F.expr("volume * other_volume")
     gains = ties.withColumn("gain", (F.col("weight") - sizes / total_weight) / F.sqrt(sizes)).where("gain > 0")
     into = """greatest(
@@ -61,13 +75,24 @@ def _merges(factions: DataFrame, total_weight: float) -> DataFrame:
     return gains.groupBy("community", "volume").agg(F.expr(into).alias("into")).drop("volume")
 
 
-def _resettle(memberships: DataFrame, members: DataFrame, factions: DataFrame, total_weight: float) -> DataFrame:
+def _resettle(
+    memberships: DataFrame,
+    members: DataFrame,
+    factions: DataFrame,
+    total_weight: float,
+    stage: scratch.Stage = scratch.stage,
+) -> DataFrame:
     """Move every node to the community, its own or a proposed one, where it fits best."""
     seated = skew_join(memberships.drop("size"), members, "node")
-    elsewhere = skew_join(seated, _nominees(factions, total_weight), "group").where("community != other")
-    at_home = skew_join(seated, factions, ["group", "community"])
-    options = elsewhere.union(at_home.selectExpr(*seated.columns, "community", "count - 1", "volume - degree"))
-    ties = options.groupBy(*members.columns, "other", "other_volume").agg(F.expr("sum(other_count) AS weight"))
+    met = skew_join(seated, _nominees(factions, total_weight), "group").where("community != other")
+    moves = stage(met.selectExpr("node", "community", "degree AS volume", "other", "other_volume").distinct())
+    elsewhere = _weighed(moves, "node", memberships.withColumn("count", F.lit(1)), factions)
+    at_home = (
+        skew_join(seated, factions, ["group", "community"])
+        .groupBy(*members.columns, F.expr("community AS other"), F.expr("volume - degree AS other_volume"))
+        .agg(F.expr("sum(count - 1) AS weight"))
+    )
+    ties = elsewhere.withColumnRenamed("volume", "degree").unionByName(at_home)
     gain = f"weight - degree * other_volume / {total_weight!r}D"
     choice = F.expr(f"max_by(other, struct({gain}, other = community, xxhash64(other))) AS community")
     return ties.groupBy("node", "degree").agg(choice)
@@ -95,5 +120,5 @@ def find_communities(shared: DataFrame, min_gain: float = 0.01) -> DataFrame:
                 best, best_modularity = members, modularity
             if idle_steps == 2:
                 return named_after_smallest(best.select("node", "community"))
-            merged = stage(relabel(members, "community", _merges(factions, total_weight)))
-            members = stage(_resettle(memberships, merged, stage(_factions(memberships, merged)), total_weight))
+            merged = stage(relabel(members, "community", _merges(factions, total_weight, stage)))
+            members = stage(_resettle(memberships, merged, stage(_factions(memberships, merged)), total_weight, stage))

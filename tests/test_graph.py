@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from linernotes.operators import graph, similar_sets
+from linernotes.operators import communities, graph, similar_sets
 from linernotes.operators.communities import find_communities
 from linernotes.operators.effects import fit_two_way_effects
 from linernotes.sources import scratch
@@ -57,6 +57,23 @@ def test_groups_that_share_only_their_smallest_node_stay_apart_however_often_one
     assert len({(found[node], group) for node, group in nodes}) == len(set(found.values())) == 10
 
 
+@pytest.mark.parametrize("degree", [10.0, 30.0])
+def test_a_move_is_weighed_also_in_the_groups_that_did_not_propose_it(spark, degree):
+    # The mover meets "steady" in five groups, of which only the first proposes it, and each rival twice in one.
+    rows = [(str(group), "mover", 1, degree) for group in range(5)]
+    rows += [(str(group), "steady", 1, 20.0) for group in range(5)]
+    rows += [(str(group), f"rival-{group}-{n}", 2, 40.0) for group in range(1, 5) for n in range(communities.NOMINEES)]
+    factions = spark.createDataFrame(rows, "group string, community string, count long, volume double")
+    factions = stage(factions.selectExpr("*", "sum(count) OVER (PARTITION BY group) AS size"))
+    memberships = factions.where("community = 'mover'").selectExpr("community AS node", "group", "size")
+    members = spark.createDataFrame([("mover", degree, "mover")], "node string, degree double, community string")
+
+    merged_into = dict(tuples(communities._merges(factions, 1e5)))["mover"]
+    ((_, _, moved_to),) = tuples(communities._resettle(memberships, members, factions, 1e5))
+
+    assert (merged_into, moved_to) == ("steady" if degree < 20 else "mover", "steady")
+
+
 def test_many_overlapping_large_groups_stage_only_a_few_rows_per_node(spark, monkeypatch):
     choose, staged_rows = random.Random(8), []
     groups = [set(choose.sample(range(2000), 500)) for _ in range(20)]
