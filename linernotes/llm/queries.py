@@ -14,22 +14,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.errors import LinerNotesError
+from linernotes.llm.curriculum import dealt_schedules, mix_sources
 from linernotes.llm.decontamination import find_contamination
 from linernotes.llm.language_id import fit_identifier, identify_language
 from linernotes.llm.line_quality import fit_line_model, judge_quality
 from linernotes.llm.main_text import extract_main_text, fit_page_model, self_labelled_pages
 from linernotes.llm.near_dedup import near_duplicates
 from linernotes.llm.sentence_pieces import encode, load_piece_model
+from linernotes.llm.source_divergence import audit_sources
 from linernotes.llm.substring_dedup import remove_repeats
 from linernotes.llm.token_files import read_tokens, write_tokens
 from linernotes.llm.toxicity import fit_toxicity_model, score_toxicity
 from linernotes.llm.warc import read_warc, write_warc
+from linernotes.llm.words import single_spaced
 from linernotes.sources import scratch
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 TOXIC_SCORE = 0.3
+# Training starts with all sources alike and shifts steadily, so that their mean weights are 1, 2 and 3.
+RISING_SCHEDULES = ((1, 1), (1, 3), (1, 5))
 
 
 def equivalent_sql(name: str) -> str:
@@ -71,9 +76,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the words lost to fifty-word repeats of earlier documents, and a digest of the words left."""
-    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     shortened = remove_repeats(read(spark, folder, "documents"), window=50)
-    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return shortened.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +128,14 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document, where 85% of three-word shingles in common make a link."""
     return near_duplicates(read(spark, folder, "documents"), shingle_words=3, similarity=0.85)
+
+
+def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix as large as the corpus takes of each document, and when, if none is used more than three times."""
+    docs = read(spark, folder, "documents")
+    return mix_sources(docs, dealt_schedules(docs, RISING_SCHEDULES), share=1.0, max_epochs=3).documents
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language and source, the distance to every other source, and the fifty terms that it overuses most."""
+    return audit_sources(read(spark, folder, "documents"), min_docs=30, smoothing=5, top_terms=50)

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import as_binaries, as_lists, bounds_of, list_bounds, owners, ranges, run_starts
 
@@ -16,6 +18,11 @@ SPANS = "array<struct<start: int, length: int>>"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text joined by one space each. Null has none."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = values ^ (values >> 30)

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import operator
 import re
 import struct
 from collections import Counter
@@ -122,3 +123,63 @@ class KneserNey:
 
     def cross_entropy(self, text):
         return -sum(math.log2(self.probability(gram)) for gram in self.grams(text)) / len(self.grams(text))
+
+
+def runs(sequence, min_repeats=4, min_length=6):
+    """Every (start, length, period), by trying each period at each place."""
+    found = {}
+    for period in range(1, len(sequence) // min_repeats + 1):
+        repeats = bytes(map(operator.eq, sequence, sequence[period:]))
+        for match in re.finditer(b"\x01{%d,}" % period, repeats):
+            found.setdefault((match.start(), len(match[0]) + period), period)
+    wanted = [(*place, period) for place, period in found.items() if place[1] >= max(min_length, min_repeats * period)]
+    return sorted(wanted, key=lambda run: (run[0], run[2]))
+
+
+def run_report(sequence):
+    found = runs(sequence)
+    dropped = {at for start, length, period in found for at in range(start + period, start + length)}
+    best = max(found, key=lambda run: Fraction(run[1], run[2]), default=None)
+    return (
+        len(found),
+        *((*best, 1000 * best[1] // best[2]) if best else [None] * 4),
+        sha256("".join("%d,%d,%d\n" % run for run in found)),
+        sha256(" ".join(word for at, word in enumerate(sequence) if at not in dropped)),
+        len(sequence),
+        len(dropped),
+    )
+
+
+def targets(sizes, weights, share=1, max_epochs=3):
+    """Share the words by weight, stop the sources that are above their limit, and share again."""
+    settled, budget = {source: 0 for source in sizes if not weights.get(source)}, share * sum(sizes.values())
+    while len(settled) < len(sizes):
+        rest = [source for source in sizes if source not in settled]
+        level = Fraction(budget - sum(settled.values())) / sum(Fraction(weights[source]) for source in rest)
+        offers = {source: level * Fraction(weights[source]) for source in rest}
+        above = {source: max_epochs * sizes[source] for source in rest if offers[source] > max_epochs * sizes[source]}
+        settled |= above or offers
+    return settled
+
+
+def source_divergences(rows, min_docs=30, smoothing=5, top_terms=50):
+    """The audit of (lang, source, text) rows."""
+    pattern = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+    rows = [(lang or "", source or "", re.findall(pattern, lower(text))) for lang, source, text in rows]
+    for lang in {row[0] for row in rows}:
+        docs = [row[1:] for row in rows if row[0] == lang]
+        kept = [term for term, n in Counter(term for _, terms in docs for term in set(terms)).items() if n >= min_docs]
+
+        def shares(wanted):
+            counts = Counter(term for source, terms in docs if wanted in (source, None) for term in terms)
+            total = sum(counts[term] + smoothing for term in kept)
+            return {term: 1 + 10**9 * (counts[term] + smoothing) // total for term in kept}, counts
+
+        (usual, _), by_source = shares(None), {source: shares(source) for source in {source for source, _ in docs}}
+        for source, (own, counts) in by_source.items():
+            others = {other: theirs for other, (theirs, _) in by_source.items() if other != source}
+            pairs = {other: sum(abs(own[term] - theirs[term]) for term in kept) for other, theirs in others.items()}
+            terms = {term: own[term] - usual[term] for term in kept if counts[term] and own[term] > usual[term]}
+            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
+                ranked = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))[:limit]
+                yield from ((lang, source, part, *entry, rank) for rank, entry in enumerate(ranked, 1))
