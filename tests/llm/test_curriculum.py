@@ -11,7 +11,14 @@ from tests.llm.samples import LONG_DOCUMENT, ODD_DOCUMENTS, with_clashing_column
 from tests.support.rows import assert_same_rows, tuples
 
 ROWS = "doc_id long, source string, text string"
-SCHEDULES = {"hot": [4.0, 0.0], "late": [0.0, 0.0, 6.0, 2.0], "tiny": [3.0], None: [1.0, 2.0], "blank": [5.0], "gone": [9.0]}
+SCHEDULES = {
+    "hot": [4.0, 0.0],
+    "late": [0.0, 0.0, 6.0, 2.0],
+    "tiny": [3.0],
+    None: [1.0, 2.0],
+    "blank": [5.0],
+    "gone": [9.0],
+}
 
 
 def area(weights, until=1.0):

@@ -20,12 +20,14 @@ def rows():
     terms = ["The", "the", "Été", "été", "a1b", "don't", "漢字", "\U0001f642", "～", *"bcdefghijklmnop"]
 
     def text(source):
-        return " ".join(choose.choices(terms, [1 + (at * source) % 7 for at in range(len(terms))], k=choose.randint(0, 12)))
+        weights = [1 + (at * source) % 7 for at in range(len(terms))]
+        return " ".join(choose.choices(terms, weights, k=choose.randint(0, 12)))
 
     sources = choose.choices(range(9), [8, *[1] * 8], k=500)
     usual = [(choose.choice(["en", "de", None, ""]), f"site {source}", text(source)) for source in sources]
     twins = [("en", source, "b b c c") for source in ("\U0001f642", "～", "Z", None, "")]
-    silent = [("en", "mute", None), ("en", "digits", "1 2 3"), ("rare", "x", "once"), ("rare", "y", ""), ("alone", "x", "b")]
+    silent = [("en", "mute", None), ("en", "digits", "1 2 3")]
+    silent += [("rare", "x", "once"), ("rare", "y", ""), ("alone", "x", "b")]
     return [*usual, *twins, *silent, *(("en", "odd", text) for _, text in [*ODD_DOCUMENTS, LONG_DOCUMENT])]
 
 
@@ -34,13 +36,15 @@ def test_the_audit_equals_brute_force(spark, configure, many_partitions, rows, b
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7" if bounds else "10000"})
     docs = with_clashing_columns(spark.createDataFrame(rows, ROWS), "term", "cells", "value", "rank")
     audit = audit_sources(docs, min_docs=8, top_terms=4, **bounds)
-    assert audit.schema.simpleString() == "struct<lang:string,source:string,part:string,item:string,value:bigint,rank:int>"
+    assert audit.columns == ["lang", "source", "part", "item", "value", "rank"]
+    assert [kind for _, kind in audit.dtypes] == [*["string"] * 4, "bigint", "int"]
     assert_same_rows(audit, plain.source_divergences(rows, min_docs=8, top_terms=4))
 
 
 def test_a_term_needs_documents_not_occurrences_and_spills_add_up(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    docs = spark.createDataFrame([("en", "a", "often " * 99), *(("en", source, "Wide, wide") for source in "aabbc")], ROWS)
+    given = [("en", "a", "often " * 99), *(("en", source, "Wide, wide") for source in "aabbc")]
+    docs = spark.createDataFrame(given, ROWS)
     stripes = {bytes(row.term): (row.n_docs, dict(row.cells)) for row in term_stripes(docs, 5, spill_bytes=1).collect()}
     assert stripes == {b"": (6, Counter("aaabbc")), b"wide": (5, {"a": 4, "b": 4, "c": 2})}
 
