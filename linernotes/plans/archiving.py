@@ -19,7 +19,9 @@ from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version
 
 FETCH_QUARANTINE = Table("quarantine", REVIEW_PAGES.columns, REVIEW_PAGES.key)
-DAMAGED_LINES = Table("damaged_lines", {"file_path": "string", "damaged_line": "string"})
+DAMAGED_LINES = Table(
+    "damaged_lines", {"file_path": "string", "line_number": "bigint", "loss": "string", "damaged_line": "string"}
+)
 
 _FETCH = list(REVIEW_PAGES.key)
 _RECENCY = ["review_scrape_ts_utc", "url"]
@@ -88,16 +90,16 @@ def archive_reviews(
 
 
 def salvage_archive(spark: SparkSession, path: str, out: str, *, strict: bool = False) -> Version:
-    """Copy the intact records of a damaged archive to ``out``, and list each loss with its file."""
+    """Copy the intact records of a damaged archive to ``out``, and list each loss with its file, line and cause."""
     draft = Version.latest(spark, out).draft()
     with temporary_stage(spark) as stage:
         lines = stage(archive.salvaged_lines(Version.latest(spark, path, must_exist=True)))
-        damaged = lines.where("is_damaged")
+        damaged = lines.where("loss IS NOT NULL")
         if strict and (line := damaged.select("file_path").first()):
             raise BadInputError(f"damaged archive record in {line.file_path}")
         run_together(
             spark,
-            lambda: archive.add_archives(draft, lines.where("NOT is_damaged"), append=False),
+            lambda: archive.add_archives(draft, lines.where("loss IS NULL"), append=False),
             lambda: draft.write(DAMAGED_LINES, damaged, replace=True),
         )
     return draft.publish()

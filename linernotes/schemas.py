@@ -33,6 +33,10 @@ class Table:
     def required(self) -> list[str]:
         return [name for name in self.columns if name not in self.optional]
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Just the declared columns of some rows, in their declared order and types."""
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+
 
 LISTING_PAGES = Table(
     "listing_pages",
@@ -155,3 +159,11 @@ WAREHOUSE_TABLES = (
 
 REVIEW_OWNED_TABLES = tuple(table for table in WAREHOUSE_TABLES if table is not ARTISTS)
 """The tables in which every row belongs to one review, and goes when that review is replaced."""
+
+
+def warehouse_table(name: str) -> Table:
+    """The one of the eight tables that has a name."""
+    by_name = {table.name: table for table in WAREHOUSE_TABLES}
+    if name not in by_name:
+        raise ValueError(f"there is no table {name!r}; there are {', '.join(by_name)}")
+    return by_name[name]

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import gzip
 import io
-import zlib
-from codecs import BOM_UTF8
-from collections.abc import Collection, Iterator
-from itertools import islice
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +11,18 @@ from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
 from linernotes.functions.keys import archive_key
+from linernotes.operators.stacking import stack
 from linernotes.schemas import REVIEW_PAGES, Table
+from linernotes.sources.gzip_lines import LINES, can_stream, file_lines, line_batches, read_gzip_lines
 from linernotes.sources.manifests import JSON_OPTIONS, with_json_record
-from linernotes.sources.versions import RUN, Draft, Version
+from linernotes.sources.versions import RUN, Draft, Version, run_of
 
 DATASET = "archive"
-FILES = "*.json.gz"
+SUFFIX = ".json.gz"
 KEYS = Table("archived_keys", {name: REVIEW_PAGES.columns[name] for name in REVIEW_PAGES.key})
 
 # A gzip file cannot be split between tasks, so no file may grow large.
 RECORDS_PER_FILE = 20_000
-LINES_PER_BATCH = 500
-TINY_FILE_BYTES = 16 << 10
-"""Spark's line reader copies the Hadoop settings under a lock for each file, which takes longer than reading this."""
 
 
 def add_archives(draft: Draft, pages: DataFrame, append: bool, keys: DataFrame | None = None) -> None:
@@ -49,79 +44,61 @@ def write_archives(pages: DataFrame, folder: str, append: bool = False) -> None:
     draft.publish()
 
 
-def _whole_files(version: Version) -> DataFrame:
-    layout = "path string, modificationTime timestamp, length bigint, content binary"
-    return version.read_files(DATASET, layout, "binaryFile", pathGlobFilter=FILES)
-
-
-def _as_records(version: Version, files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Parse the ``line``, ``file_path`` and ``run`` rows of ``files``. A null line stands for a file's lost end."""
-    empty_files = version.silent_files(DATASET, files).selectExpr("NULL", "file_path", "0")
-    lines = lines.selectExpr("make_valid_utf8(line) AS line", "file_path", RUN)
-    parsed = with_json_record(lines.where(r"line IS NULL OR line RLIKE r'\S'").union(empty_files), "line", REVIEW_PAGES)
-    damage = "record IS NULL AS is_damaged", "if(record IS NULL, line, NULL) AS damaged_line"
-    records = parsed.selectExpr("record.*", *damage, "file_path", RUN)
-    return version.without_superseded(records, DATASET, archive_key("url"))
-
-
-def _unpacked(files: DataFrame) -> DataFrame:
-    """The readable lines of whole gzip files, and a null line where a loss would otherwise not show."""
-
-    def readable_lines(content: bytes) -> Iterator[bytes | None]:
-        unfinished: list[bytes] = []
-        try:
-            with gzip.open(io.BytesIO(content)) as stream:
-                if stream.peek(len(BOM_UTF8)).startswith(BOM_UTF8):
-                    stream.read(len(BOM_UTF8))
-                while chunk := stream.read1():
-                    *ended, rest = chunk.split(b"\n")
-                    for end in ended:
-                        yield b"".join([*unfinished, end])
-                        unfinished = []
-                    unfinished.append(rest)
-        except (EOFError, OSError, zlib.error):
-            # A last line that is cut off is itself the record of the loss. One that looks whole would hide it.
-            if b"".join(unfinished).rstrip()[-1:] in (b"", b"}"):
-                yield None
-        yield b"".join(unfinished)
+def _lines_of_whole_files(version: Version, paths: Sequence[str]) -> DataFrame:
+    """What ``read_gzip_lines`` gives, on a file system that only Hadoop can reach. A task holds one file at a time."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = enumerate(batch["content"])
-            numbered = ((row, line) for row, content in contents for line in readable_lines(content.as_py()))
-            while some := list(islice(numbered, LINES_PER_BATCH)):
-                rows, lines = zip(*some)
-                origins = batch.drop_columns("content").take(list(rows))
-                yield origins.add_column(0, "content", pa.array(lines, pa.binary()))
-
-    files = files.select("content", "file_path", RUN)
-    lines = files.mapInArrow(unpack, f"content binary, file_path string, {RUN} int")
-    return lines.selectExpr("string(content) AS line", "file_path", RUN)
+        files = ((path.as_py(), content.as_py()) for batch in batches for path, content in zip(*batch.columns))
+        return line_batches(line for path, data in files for line in file_lines(io.BytesIO(data), len(data), path))
+
+    def files_in(path: str) -> DataFrame:
+        files = version.spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+        files = files.select("_metadata.file_path", "content")
+        return files.where(run_of("file_path") == 0) if path == version.root.path else files
+
+    files = stack(map(files_in, paths))
+    return files.union(version.silent_files(DATASET, files).selectExpr("*", "X''")).mapInArrow(unpack, LINES)
+
+
+def _careful_lines(version: Version, paths: Sequence[str]) -> DataFrame:
+    if can_stream(version.root):
+        return read_gzip_lines(version.spark, paths, SUFFIX)
+    return _lines_of_whole_files(version, paths)
+
+
+def _records(version: Version, trusted: Sequence[str], doubtful: Sequence[str]) -> DataFrame:
+    """Parse the lines of some runs and of the loose files. Spark's own reader takes the runs that are ``trusted``."""
+    text = version.spark.read.load(list(trusted), "text", "line string", pathGlobFilter=f"*{SUFFIX}", lineSep="\n")
+    lines = text.selectExpr("line", "bigint(NULL) AS line_number", "string(NULL) AS loss", "_metadata.file_path")
+    if version.has_loose_files(DATASET) and version.root.exists():
+        doubtful = [*doubtful, version.root.path]
+    if doubtful:
+        lines = lines.union(_careful_lines(version, doubtful).withColumn("line", F.expr("string(line)")))
+    lines = lines.withColumn("line", F.make_valid_utf8("line")).where(r"loss IS NOT NULL OR line RLIKE r'\S'")
+    reason = F.expr("coalesce(loss, if(record IS NULL, 'not one whole record', NULL))")
+    parsed = with_json_record(lines, "line", REVIEW_PAGES).withColumn("loss", reason)
+    damaged_line = F.expr("if(loss IS NULL, NULL, line) AS damaged_line")
+    records = parsed.select("record.*", "loss", "line_number", damaged_line, "file_path", run_of("file_path"))
+    return version.without_superseded(records, DATASET, archive_key("url"))
 
 
 def salvaged_lines(version: Version) -> DataFrame:
-    """One row per line of the ``*.json.gz`` files, with its ``file_path`` and ``run``, whatever state they are in.
+    """One row per line of the ``*.json.gz`` files, whatever their state, with ``file_path`` and ``line_number``.
 
-    A line that is not exactly one whole record ``is_damaged``, and has only its text, as ``damaged_line``.
-    A file that is empty, cut off or not gzip gives its readable lines and one damaged row for the rest.
+    A line that is not exactly one whole record has a ``loss`` that says why, and its text as ``damaged_line``.
+    A file that is empty, cut off or corrupt gives its readable lines and one such row for the rest.
     """
-    files = _whole_files(version)
-    return _as_records(version, files, _unpacked(files))
+    return _records(version, [], version.folders(DATASET))
 
 
 def archived_pages(version: Version, except_runs: Collection[int] = ()) -> DataFrame:
     """The records of an archive. A damaged line or file fails the job that meets it, naming the file.
 
-    Tiny files are unpacked many at a time and the others are streamed, with the same result.
     The files of ``except_runs`` are not opened.
     """
-    is_wanted, is_tiny = ~F.col(RUN).isin(list(except_runs)), F.col("file_size") <= TINY_FILE_BYTES
-    files = _whole_files(version).where(is_wanted)
-    text = version.read_files(DATASET, "line string", "text", pathGlobFilter=FILES, lineSep="\n")
-    streamed = text.where(is_wanted & ~is_tiny).drop("file_size")
-    lines = _as_records(version, files, streamed.union(_unpacked(files.where(is_tiny))))
-    url = F.expr("if(is_damaged, raise_error('damaged archive record in ' || file_path), url)")
-    return lines.withColumn("url", url).drop("is_damaged", "damaged_line")
+    runs = [folder for folder in version.folders(DATASET) if int(folder.rpartition("=")[2][:8]) not in except_runs]
+    url = F.expr("if(loss IS NULL, url, raise_error('damaged archive record in ' || file_path || ': ' || loss))")
+    return _records(version, runs, []).withColumn("url", url).drop("loss", "line_number", "damaged_line")
 
 
 def archived_keys(version: Version) -> DataFrame:

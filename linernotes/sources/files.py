@@ -28,6 +28,10 @@ class Location:
         """The full address, with the file system and working directory that Spark would assume."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def qualified(self) -> str:
+        """Like ``uri``, but not escaped, as SQL and the options of readers and writers take it."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

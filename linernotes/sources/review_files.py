@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 import gzip
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -20,6 +19,7 @@ from linernotes.functions.keys import archive_key
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.schemas import REVIEW_PAGES, Table
 from linernotes.sources.files import Location
+from linernotes.sources.gzip_lines import arrow_address
 from linernotes.sources.manifests import JSON_OPTIONS
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import publish_table
@@ -36,13 +36,13 @@ def file_name(file_path: Column | str) -> Column:
 def write_review_files(pages: DataFrame, folder: str) -> None:
     """Save the latest of the pages with each archive key as ``<key>.json.gz`` in a new folder.
 
-    A page goes to the folder's quarantine if no file that Spark can read may have its name: one that
-    is too long, starts with a dot, or holds a colon or a zero byte. A repeated task writes the same files again.
+    A page goes to the folder's quarantine if no file may have its name, because that is too long
+    or holds a zero byte. A repeated task writes the same files again.
     """
     location = Location(pages.sparkSession, folder)
     if location.exists():
         raise LinerNotesError(f"{folder} exists already")
-    uri = re.sub("^s3[an]:", "s3:", location.uri())
+    uri = arrow_address(location)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
@@ -56,7 +56,7 @@ def write_review_files(pages: DataFrame, folder: str) -> None:
             yield batch.select(["file_name"])
 
     named = pages.withColumn("file_name", F.concat(archive_key("url"), F.lit(".json.gz")))
-    is_possible = (F.octet_length("file_name") <= MAX_NAME_BYTES) & ~F.col("file_name").rlike(r"\A\.|[:\x00]")
+    is_possible = (F.octet_length("file_name") <= MAX_NAME_BYTES) & ~F.col("file_name").contains("\0")
     record = F.to_json(F.struct(*REVIEW_PAGES.columns), JSON_OPTIONS).cast("binary").alias("record")
     with temporary_stage(pages.sparkSession) as stage:
         latest = stage(latest_per_key(named, ["file_name"], ["review_scrape_ts_utc", "url"]))

@@ -21,6 +21,7 @@ from functools import partial
 from typing import Any
 
 import pyarrow as pa
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,19 @@ def superseded_keys(subject: str) -> Table:
     return Table(f"superseded_{subject}", {"superseded_key": "string"})
 
 
+def _is_unfinished(root: Location) -> bool:
+    try:
+        return not root.last_name("?*.*") and bool(root.last_name(f"*/{RUN}=*"))
+    except IllegalArgumentException:
+        # Hadoop cannot match a name with a colon, and only a loose file has one.
+        return False
+
+
+def run_of(file_path: str) -> Column:
+    """The ``run`` that wrote the file named in a column."""
+    return F.expr(rf"int('0' || regexp_extract({file_path}, r'/{RUN}=(\d+)-[^/]*/[^/]*$', 1)) AS {RUN}")
+
+
 class Version:
     """The datasets of an output folder as one run left them. Number 0 precedes the first run."""
 
@@ -61,7 +75,7 @@ class Version:
             return Version(root, **json.loads((log / name).read_text()))
         if must_exist and not root.exists():
             raise FileNotFoundError(f"{path} does not exist")
-        if must_exist and not root.last_name("?*.*") and root.last_name(f"*/{RUN}=*"):
+        if must_exist and _is_unfinished(root):
             raise FileNotFoundError(f"{path} holds only an unfinished run")
         return Version(root, 0, {}, {})
 
@@ -92,21 +106,21 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """The rows of a Parquet dataset, if any, with the number of the ``run`` that wrote each."""
-        load = partial(self._load, "parquet", table.ddl)
+        load = partial(self._load, "parquet", f"{table.ddl}, {RUN} string")
         loose = None
-        if self._has_loose_files(table.name) and (path := self.root / f"{table.name}.parquet").exists():
+        if self.has_loose_files(table.name) and (path := self.root / f"{table.name}.parquet").exists():
             loose = load([path.path])
         return self._with_runs(table.name, load, loose, list(table.columns))
 
     def read_files(self, dataset: str, ddl: str, file_format: str, **options: str) -> DataFrame:
-        """Like ``read`` for another format, with each row's ``file_path`` and ``file_size``. The root may be one file."""
+        """Like ``read`` for another format, with each row's ``file_path``. The root may be one file."""
         load = partial(self._load, file_format, ddl, **options)
         loose = None
-        if self._has_loose_files(dataset) and self.root.exists():
+        if self.has_loose_files(dataset) and self.root.exists():
             loose = load([self.root.path], recursiveFileLookup="true")
             if (self.root / dataset).exists():
                 loose = loose.where(~F.col("_metadata.file_path").contains(f"/{dataset}/{RUN}="))
-        return self._with_runs(dataset, load, loose, ["*", "_metadata.file_path", "_metadata.file_size"])
+        return self._with_runs(dataset, load, loose, ["*", "_metadata.file_path"])
 
     def silent_files(self, dataset: str, rows: DataFrame) -> DataFrame:
         """The ``file_path`` of each loose file that ``rows`` reads but has no row from. Spark skips empty files.
@@ -127,7 +141,8 @@ class Version:
         later = self.read(marks).withColumnRenamed(RUN, "superseded_by")
         return rows.join(later, (key == F.col("superseded_key")) & (F.col(RUN) < F.col("superseded_by")), "left_anti")
 
-    def _has_loose_files(self, dataset: str) -> bool:
+    def has_loose_files(self, dataset: str) -> bool:
+        """Whether files in the root, if there are any, still count for a dataset."""
         return _LOOSE_FILES in self.runs.get(dataset, [_LOOSE_FILES])
 
     def _load(self, file_format: str, ddl: str, paths: list[str], **options: str) -> DataFrame:
@@ -146,16 +161,15 @@ class Version:
 class Draft(Version):
     """A run in progress. It can be read, and so tested, before anybody else sees it."""
 
-    def path_for(self, dataset: str, replace: bool = False) -> str:
+    def path_for(self, dataset: str, replace: bool = False, suffix: str = "") -> str:
         """A new subfolder for rows that add to the dataset, or that replace all its earlier rows."""
-        run = f"{self.number:08d}-{uuid.uuid4().hex[:12]}"
+        run = f"{self.number:08d}-{uuid.uuid4().hex[:12]}{suffix}"
         self.runs[dataset] = [run] if replace else [*self.runs.get(dataset, [_LOOSE_FILES]), run]
         return self.folders(dataset)[-1]
 
-    def write(self, table: Table, rows: DataFrame, replace: bool = False, **options: str) -> None:
+    def write(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
         """Write rows to a Parquet dataset, in its declared columns and types."""
-        declared = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        declared.write.options(**options).parquet(self.path_for(table.name, replace))
+        table.conform(rows).write.parquet(self.path_for(table.name, replace))
 
     def take_back(self, table: Table, since: int) -> DataFrame:
         """Stop listing a dataset's runs from a number on, and return their rows so that they can be written anew."""

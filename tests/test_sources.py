@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import tracemalloc
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,9 @@ from linernotes.plans.archiving import DAMAGED_LINES, salvage_archive, salvage_r
 from linernotes.schemas import GENRE_REVIEW_MAP, PAGE_MANIFESTS, REVIEW_PAGES
 from linernotes.sources import scratch
 from linernotes.sources.archive import add_archives, archived_keys, read_archives, write_archives
+from linernotes.sources.gzip_lines import GzipLineReader
 from linernotes.sources.manifests import read_manifests, write_manifests
+from linernotes.sources.review_files import file_name
 from linernotes.sources.versions import Version, publish_table
 from linernotes.sources.warehouse import open_warehouse
 from tests.support.rows import assert_same_rows, frame, tuples, write_rows
@@ -148,9 +151,9 @@ def test_salvage_accounts_for_every_line(spark, damaged, tmp_path):
 LINE = json.dumps({"url": "/a/", "review_scrape_ts_utc": "2024-01-01T00:00:00", "html": "x"}).encode()
 
 
-@pytest.fixture(params=[0, 1 << 20], ids=["streamed", "unpacked"])
+@pytest.fixture(params=[True, False], ids=["through Arrow", "through Hadoop"])
 def either_reader(request, monkeypatch):
-    monkeypatch.setattr("linernotes.sources.archive.TINY_FILE_BYTES", request.param)
+    monkeypatch.setattr("linernotes.sources.archive.can_stream", lambda location: request.param)
 
 
 def test_both_readers_take_odd_but_whole_files_alike(spark, tmp_path, either_reader):
@@ -166,12 +169,43 @@ def test_both_readers_take_odd_but_whole_files_alike(spark, tmp_path, either_rea
     assert_same_rows(found, [("marked", "x"), ("joined", "x"), ("joined", "y"), ("garbled", "\ufffd")])
 
 
-def test_files_on_both_sides_of_the_tiny_size_are_read_once(spark, tmp_path, monkeypatch):
-    for pages in (1, 600, 601):
-        (tmp_path / f"{pages}.json.gz").write_bytes(gzip.compress((LINE + b"\n") * pages, compresslevel=0))
-    monkeypatch.setattr("linernotes.sources.archive.TINY_FILE_BYTES", (tmp_path / "600.json.gz").stat().st_size)
-    per_file = read_archives(spark, tmp_path).groupBy("file_path").count()
-    assert_same_rows(per_file.select("count"), [(1,), (600,), (601,)])
+def test_a_large_cut_off_file_is_salvaged_in_little_memory_with_each_loss_listed(spark, tmp_path, configure):
+    page = LINE.replace(b'"x"', b'"%b"' % (b"x" * 8000))
+    (folder := tmp_path / "archive").mkdir()
+    whole = gzip.compress(b"\n".join([page, b"rubbish", *[page] * 7999]), compresslevel=0)
+    (folder / "large.json.gz").write_bytes(whole[:-100])
+    (folder / "empty.json.gz").touch()
+    (folder / "plain.json.gz").write_bytes(page)
+
+    reader = GzipLineReader([folder.as_uri()], ".json.gz", cores=1)
+    tracemalloc.start()
+    sizes = [batch.nbytes for task in reader.partitions() for batch in reader.read(task)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) > len(whole) > 8 * (peak + max(sizes))
+
+    configure({"spark.sql.sources.binaryFile.maxLength": "1"})
+    losses = salvage_archive(spark, folder, tmp_path / "out").read(DAMAGED_LINES)
+    assert read_archives(spark, tmp_path / "out").count() == 7999
+    assert_same_rows(
+        losses.select(file_name("file_path"), "line_number", "loss", losses.damaged_line.substr(1, 7)),
+        [
+            ("large.json.gz", 2, "not one whole record", "rubbish"),
+            ("large.json.gz", 8001, "cut off", '{"url":'),
+            ("empty.json.gz", 1, "empty file", None),
+            ("plain.json.gz", 1, "corrupt or not gzip", None),
+        ],
+    )
+
+
+def test_every_loose_file_is_read_once_whatever_its_name_and_hidden_folders_are_not(spark, tmp_path):
+    names = [*map(str, range(40)), "https:__x", ".dot", "deep/er/é %20+"]
+    for name in (*names, "_temporary/part"):
+        (path := tmp_path / f"{name}.json.gz").parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(LINE))
+    found = read_archives(spark, tmp_path).select(file_name("file_path"))
+    assert_same_rows(found, [(f"{Path(name).name}.json.gz",) for name in names])
+    assert len(GzipLineReader([tmp_path.as_uri()], ".json.gz", cores=4).partitions()) == 4
 
 
 @pytest.mark.parametrize(
