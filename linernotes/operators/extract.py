@@ -52,6 +52,31 @@ def scan_html(
     return needed.mapInArrow(scan, schema)
 
 
+def annotate_html(
+    pages: DataFrame, thin_by: Sequence[str], thin: Callable[[pa.RecordBatch], pa.RecordBatch], **readers: Reader
+) -> DataFrame:
+    """``scan_html`` for callers that keep ``html``. The rows wait in the JVM, and only what was read comes back.
+
+    ``thin`` sees just the columns ``thin_by``.
+    """
+    layout = fields(**readers)
+    arrow_type = to_arrow_type(layout.type)
+    page_reader = markup.page_reader
+
+    def scan(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        read = page_reader(layout)
+        for encoded, *others in batches:
+            found = [None] * len(encoded)
+            kept = thin(pa.record_batch([*others, pa.array(range(len(found)))], names=[*thin_by, "place"]))["place"]
+            for place, html in zip(kept.to_pylist(), encoded.take(kept).to_pylist()):
+                found[place] = read(html and html.decode(errors="replace"))
+            yield pa.array(found, arrow_type)
+
+    # Marked so that the optimiser does not evaluate it once for the filter and again for the result.
+    found = F.arrow_udf(scan, layout.type).asNondeterministic()(F.col("html").cast("binary"), *thin_by)
+    return pages.withColumn("_found", found).where("_found IS NOT NULL").select(*pages.columns, "_found.*")
+
+
 def extract_content(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Cut review fetches down to the source of their content element, and flag ``is_complete``.
 

@@ -17,7 +17,7 @@ from linernotes.errors import BadInputError
 from linernotes.functions.markup import Reader, has
 from linernotes.operators import fields, rules
 from linernotes.operators.dedupe import batch_thinner, latest_per_key
-from linernotes.operators.extract import scan_html
+from linernotes.operators.extract import annotate_html, scan_html
 from linernotes.schemas import REVIEW_PAGES
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 
@@ -70,7 +70,7 @@ def parse_pages(
     keep: Sequence[str] = (),
     *,
     keep_rejects: bool = False,
-    latest_only: bool = False,
+    skip_outdated: bool = False,
     **readers: Reader,
 ) -> DataFrame:
     """Per fetch, its key, the record's fields, ``is_complete``, ``is_sound`` and ``broken_rules``.
@@ -79,31 +79,29 @@ def parse_pages(
     ``keep`` names further input columns to carry along, and ``readers`` take more from each page in
     the same pass. ``keep_rejects`` adds the ``html`` of unsound pages and their ``file_path``, if known.
 
-    ``latest_only`` leaves one row per url. Without it there is no shuffle, a repeated fetch may
-    remain repeated, and ``fetches`` may be a stream.
+    There is no shuffle, so a repeated fetch may remain repeated, and ``fetches`` may be a stream.
+    ``skip_outdated`` spares the parsing of a fetch if a later one of its url happens to be read with it.
     """
+    thin = batch_thinner(["url"], ["review_scrape_ts_utc"]) if skip_outdated else batch_thinner(REVIEW_PAGES.key)
+    selectors = profile.selectors
+    readers = {"raw": fields.review_layout(selectors), "is_loaded": has(selectors.fully_loaded), **readers}
     source = ["html", "file_path"] if keep_rejects else []
     if keep_rejects and "file_path" not in fetches.columns:
         fetches = fetches.withColumn("file_path", F.expr("string(NULL)"))
-    keys, order = (["url"], ["review_scrape_ts_utc"]) if latest_only else (REVIEW_PAGES.key, [])
-    pages = scan_html(
-        fetches,
-        [*REVIEW_PAGES.key, *keep, *source],
-        batch_thinner(keys, order),
-        raw=fields.review_layout(profile.selectors),
-        is_loaded=has(profile.selectors.fully_loaded),
-        **readers,
-    )
+    if keep_rejects:
+        pages = annotate_html(fetches.select(*REVIEW_PAGES.key, *keep, *source), REVIEW_PAGES.key, thin, **readers)
+    else:
+        pages = scan_html(fetches, [*REVIEW_PAGES.key, *keep], thin, **readers)
     for step in _record_steps(profile):
         pages = pages.withColumns(step)
     rejected_source = [f"if(is_sound, NULL, {name}) AS {name}" for name in source]
-    pages = pages.selectExpr(f"* EXCEPT ({', '.join([*_WORKING_COLUMNS, *source])})", *rejected_source)
-    return latest_per_key(pages, keys, order) if latest_only else pages
+    return pages.selectExpr(f"* EXCEPT ({', '.join([*_WORKING_COLUMNS, *source])})", *rejected_source)
 
 
 def latest_pages(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, keep_rejects: bool = False) -> DataFrame:
     """``parse_pages`` of each url's latest fetch."""
-    return parse_pages(fetches, profile, keep_rejects=keep_rejects, latest_only=True)
+    pages = parse_pages(fetches, profile, keep_rejects=keep_rejects, skip_outdated=True)
+    return latest_per_key(pages, ["url"], ["review_scrape_ts_utc"])
 
 
 def select_sound(pages: DataFrame, *expressions: str) -> DataFrame:

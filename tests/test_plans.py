@@ -11,6 +11,7 @@ from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.schemas import LISTING_PAGES, REVIEW_PAGES
 from linernotes.sources.tables import read_table
 from linernotes.sources.warehouse import open_warehouse
+from tests.support.rows import assert_same_rows
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +31,14 @@ def test_pages_are_parsed_once_and_only_the_needed_fields_are_shuffled(spark, da
     assert "array_join" not in before_shuffle
 
 
+def test_no_html_comes_back_from_python_when_rejected_pages_are_kept(spark, data_dir, crawl):
+    pages = records.parse_pages(read_table(spark, data_dir, REVIEW_PAGES), keep_rejects=True)
+    (python,) = re.findall(r"ArrowEvalPython .*|MapInArrow .*", plan(pages))
+    assert re.search(r"\], \[pythonUDF0#\d+\]", python)
+    expected = [(fetch.url, fetch.ts, None if fetch.record else fetch.html) for fetch in crawl.fetches]
+    assert_same_rows(pages.select(*REVIEW_PAGES.columns).distinct(), expected)
+
+
 def test_selecting_sound_pages_does_not_repeat_the_parsing_expressions(spark, data_dir):
     pages = records.parse_pages(read_table(spark, data_dir, REVIEW_PAGES))
     assert plan(records.select_sound(pages, "url", "tombstones")).count("regexp_extract") == 1
