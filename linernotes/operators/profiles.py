@@ -12,11 +12,12 @@ from linernotes.operators.quality import DATA_TESTS
 from linernotes.operators.stacking import stack, totals_per_table
 from linernotes.operators.views import with_views
 from linernotes.schemas import WAREHOUSE_TABLES, Tables
+from linernotes.sources import scratch
 
 
-def distinct_with_views(tables: Tables) -> dict[str, DataFrame]:
+def distinct_with_views(tables: Tables, stage: scratch.Stage | None = None) -> dict[str, DataFrame]:
     """The distinct rows of each table, and both views."""
-    return {name: rows.distinct() if name in tables else rows for name, rows in with_views(tables).items()}
+    return {name: rows.distinct() if name in tables else rows for name, rows in with_views(tables, stage).items()}
 
 
 def cell_counts(tables: Tables) -> DataFrame:
@@ -75,4 +76,4 @@ def describe_warehouse(tables: Tables) -> DataFrame:
         ]
         return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
-    return stack(columns_of(name, rows) for name, rows in distinct_with_views(tables).items())
+    return stack(columns_of(name, rows) for name, rows in distinct_with_views(tables, scratch.stage).items())

@@ -3,11 +3,14 @@
 Each child table is folded to one row per review before it is joined, so no join multiplies rows.
 The folds collect sets, which absorbs rows stored twice without a shuffle of its own. All of them
 end up partitioned by review, the bodies move once, and Spark skips the folds that a query ignores.
-A warehouse that has passed its key checks is not searched for repeated rows at all.
+A warehouse that has passed its key checks is not searched for repeated rows at all. In one that is
+stored in buckets, the bodies, releases, authors and genres do not move: the other folds come to them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,6 @@ from linernotes.operators.partitioning import skew_join
 from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import Tables
 
-_REVIEW = ["url_hash", "review_url"]
 TOMBSTONE_ORDER = ("picker_index", "review_tombstone_id")
 
 FLAT_COLUMNS = (
@@ -52,13 +54,26 @@ STANDARD_FLAT_COLUMNS = (
 )
 
 
+def _buckets(tables: Tables) -> int:
+    return getattr(tables, "buckets", 0)
+
+
+def _review_key(tables: Tables) -> list[str]:
+    """All urls start alike, so sorting them is far cheaper with their hash in front. Buckets go by the url alone."""
+    return ["review_url"] if _buckets(tables) else ["url_hash", "review_url"]
+
+
 def _with_url_hash(rows: DataFrame) -> DataFrame:
-    """All urls start alike, so sorting them is far cheaper with their hash in front."""
     return rows.selectExpr("xxhash64(review_url) AS url_hash", "*")
 
 
-def _by_review(rows: DataFrame) -> GroupedData:
-    return _with_url_hash(rows).groupBy(_REVIEW)
+def _by_review(tables: Tables, rows: DataFrame) -> GroupedData:
+    return _with_url_hash(rows).groupBy(_review_key(tables))
+
+
+def _to_buckets(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Left to itself, Spark would give joined rows its usual number of partitions, and move the bodies to those."""
+    return rows.repartition(_buckets(tables), "review_url") if _buckets(tables) else rows
 
 
 def _sorted_set(*columns: str) -> Column:
@@ -98,7 +113,7 @@ def review_labels_and_years(tables: Tables) -> DataFrame:
 def artist_group(tables: Tables) -> DataFrame:
     """Per review, the number of its known artists and their sorted names."""
     found = _sorted_set("name", "artist_id")
-    per_review = _by_review(review_artists(tables))
+    per_review = _by_review(tables, _to_buckets(tables, review_artists(tables)))
     return per_review.agg(
         F.array_size(found).cast("bigint").alias("artist_count"), comma_list(found["name"]).alias("artists")
     )
@@ -107,13 +122,13 @@ def artist_group(tables: Tables) -> DataFrame:
 def author_group(tables: Tables) -> DataFrame:
     """Per review, its sorted authors."""
     authors = comma_list(F.sort_array(F.collect_set("author")))
-    return _by_review(tables["author_review_map"]).agg(authors.alias("authors"))
+    return _by_review(tables, tables["author_review_map"]).agg(authors.alias("authors"))
 
 
 def genre_group(tables: Tables) -> DataFrame:
     """Per review, its sorted genres."""
     genres = comma_list(F.sort_array(F.collect_set("genre")))
-    return _by_review(tables["genre_review_map"]).agg(genres.alias("genres"))
+    return _by_review(tables, tables["genre_review_map"]).agg(genres.alias("genres"))
 
 
 def label_and_year_group(tables: Tables) -> DataFrame:
@@ -122,7 +137,7 @@ def label_and_year_group(tables: Tables) -> DataFrame:
     A shared label or year shows once per release.
     """
     entries = _sorted_set(*TOMBSTONE_ORDER, "label", "release_year")
-    return _by_review(review_labels_and_years(tables)).agg(
+    return _by_review(tables, _to_buckets(tables, review_labels_and_years(tables))).agg(
         comma_list(entries.label).alias("labels"),
         comma_list(entries.release_year).alias("release_year"),
         _first_value(entries.release_year).alias("first_release_year"),
@@ -132,7 +147,7 @@ def label_and_year_group(tables: Tables) -> DataFrame:
 def tombstone_group(tables: Tables) -> DataFrame:
     """Per review, the titles, scores and badges of its releases, and the first score and badge typed."""
     releases = _sorted_set(*TOMBSTONE_ORDER, "title", "score", "best_new_music", "best_new_reissue")
-    per_review = _by_review(tables["tombstones"])
+    per_review = _by_review(tables, tables["tombstones"])
     return per_review.agg(
         comma_list(releases.title).alias("title"),
         comma_list(F.transform(releases.score, decimal_text)).alias("score"),
@@ -147,13 +162,13 @@ def _all_groups(tables: Tables) -> DataFrame:
     """One row per review url that has a release, with the folds of all child tables."""
     groups = tombstone_group(tables)
     for group in (artist_group, author_group, genre_group, label_and_year_group):
-        groups = groups.join(group(tables), _REVIEW, "left")
+        groups = groups.join(group(tables), _review_key(tables), "left")
     return groups
 
 
 def _flat(tables: Tables, groups: DataFrame, wanted: str = "true") -> DataFrame:
     reviews = _with_url_hash(tables["reviews"].where(wanted))
-    return _once(tables, reviews, _REVIEW).join(groups, _REVIEW)
+    return _once(tables, reviews, _review_key(tables)).join(groups, _review_key(tables))
 
 
 def _full_flat(tables: Tables, groups: DataFrame) -> DataFrame:
@@ -177,9 +192,9 @@ def standard_reviews_flat(tables: Tables) -> DataFrame:
     return _standard_flat(tables, _all_groups(tables))
 
 
-def with_views(tables: Tables) -> dict[str, DataFrame]:
-    """The tables and both views by name."""
-    groups = _all_groups(tables)
+def with_views(tables: Tables, stage: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The tables and both views by name. With ``stage``, the child tables are folded once for both."""
+    groups = stage(_all_groups(tables)) if stage else _all_groups(tables)
     views = {"reviews_flat": _full_flat(tables, groups), "standard_reviews_flat": _standard_flat(tables, groups)}
     return {**tables, **views}
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from linernotes.errors import DataQualityError, KeyConflictError, KeyConflictWarning
 from linernotes.operators.dedupe import first_per_key
+from linernotes.operators.lookups import key_filter
 from linernotes.operators.partitioning import keys_also_in
 from linernotes.schemas import Table
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version
-from linernotes.sources.warehouse import current_rows
+from linernotes.sources.warehouse import add_rows, current_rows, publish_warehouse
 
 POLICIES = ("raise", "ignore", "warn")
 
@@ -53,7 +54,7 @@ def insert_rows(
     stored = Version.latest(spark, folder)
     with temporary_stage(spark) as stage:
         rows = stage(batch.select(*table.columns, F.struct(*order).alias("turn")))
-        taken = keys_also_in(rows, current_rows(stored, table), key)
+        taken = keys_also_in(rows, current_rows(stored, table).where(key_filter(rows, key[0])), key)
         free = first_per_key(rows, key, ["turn"]).join(taken, key, "left_anti")
         # With the turn in the join key, the rows of a much repeated key are spread over all tasks.
         marked = rows.join(free.select(*key, "turn", F.lit(True).alias("is_free")), [*key, "turn"], "left")
@@ -78,6 +79,6 @@ def insert_rows(
             warnings.warn(f"{complaint}; stopping before the first", KeyConflictWarning, stacklevel=2)
             free = free.where(F.col("turn") < facts.select("first_conflict").scalar())
         draft = stored.draft()
-        draft.write(table, free)
-    draft.publish()
+        add_rows(draft, table, free)
+    publish_warehouse(draft)
     return counts

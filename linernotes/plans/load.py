@@ -1,7 +1,7 @@
 """Stage 3: load review pages into a warehouse, by rebuilding it, appending to it or merging into it.
 
 Every job parses the pages once, stages the records, and writes all tables from them side by side.
-Appends and merges write only their own rows, and read only the keys of the stored ones.
+Appends and merges write only their own rows, and a small one looks its keys up instead of reading all stored ones.
 """
 
 from __future__ import annotations
@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from linernotes.concurrency import run_together
 from linernotes.errors import KeyConflictError
 from linernotes.functions.keys import owner_url
+from linernotes.operators.dedupe import latest_per_key
+from linernotes.operators.lookups import key_filter
 from linernotes.operators.normalize import normalize
 from linernotes.operators.partitioning import skew_join, without_keys_in
 from linernotes.operators.quality import key_columns
-from linernotes.operators.records import RECORD_COLUMNS, enforce_valid, latest_pages, sound_records
+from linernotes.operators.records import RECORD_COLUMNS, enforce_valid, latest_pages, parse_pages, sound_records
 from linernotes.operators.stacking import stack
 from linernotes.plans.checks import publish_if_clean
-from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEW_PAGES, Table, Tables
+from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEW_PAGES, REVIEWS, TOMBSTONES, Table, Tables
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage, temporary_stage
 from linernotes.sources.versions import Version
-from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, current_rows, table_writes
+from linernotes.sources.warehouse import REVIEW_SUBJECT, Warehouse, current_rows, publish_warehouse, table_writes
 
 PAGE_QUARANTINE = Table(
     "quarantine", {**REVIEW_PAGES.columns, "broken_rules": "array<string>", "file_path": "string"}, REVIEW_PAGES.key
@@ -32,11 +34,18 @@ OFFERED_KEYS = Table("offered_keys", {"table_name": "string", "offered_keys": "b
 LOADED_COLUMNS = (*PAGE_QUARANTINE.columns, "is_sound", *RECORD_COLUMNS[1:])
 
 
-def _staged_pages(fetches: DataFrame, stage: Stage, strict: bool, profile: SiteProfile) -> DataFrame:
-    pages = stage(latest_pages(fetches, profile, keep_rejects=True).select(*LOADED_COLUMNS))
+def _staged_pages(fetches: DataFrame, stage: Stage, strict: bool, profile: SiteProfile) -> tuple[DataFrame, int]:
+    """Each url's latest page, parsed, and their number. Those are chosen on urls and times alone."""
+    parsed = parse_pages(fetches, profile, keep_rejects=True, skip_outdated=True)
+    pages = stage(parsed.select(*LOADED_COLUMNS, F.monotonically_increasing_id().alias("row")))
+    fetched, urls = pages.agg(F.count("*"), F.count_distinct("url")).first()
+    if urls < fetched:
+        keys = pages.select(*REVIEW_PAGES.key, "row")
+        outdated = keys.join(latest_per_key(keys, ["url"], ["review_scrape_ts_utc", "row"]), "row", "left_anti")
+        pages = stage(pages.join(stage(outdated.select("row")), "row", "left_anti"))
     if strict:
         enforce_valid(pages)
-    return pages
+    return pages, urls
 
 
 def validate_pages(
@@ -62,10 +71,10 @@ def build_warehouse(
     spark = fetches.sparkSession
     draft = Version.latest(spark, out).draft()
     with temporary_stage(spark) as stage:
-        pages = _staged_pages(fetches, stage, strict, profile)
+        pages, count = _staged_pages(fetches, stage, strict, profile)
         run_together(
             spark,
-            *table_writes(draft, normalize(sound_records(pages), profile), replace=True),
+            *table_writes(draft, normalize(sound_records(pages), profile), True, count),
             lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound"), replace=True),
         )
     return publish_if_clean(draft)
@@ -74,10 +83,11 @@ def build_warehouse(
 def rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Tables:
     """The rows of staged records, except for artists that are stored already."""
     tables = normalize(records, profile)
-    return {**tables, "artists": without_keys_in(tables["artists"], current_rows(stored, ARTISTS), ARTISTS.key)}
+    known = current_rows(stored, ARTISTS).where(key_filter(tables["artist_review_map"], "artist_id"))
+    return {**tables, "artists": without_keys_in(tables["artists"], known, ARTISTS.key)}
 
 
-def _conflicts(offered: Tables, stored: Tables) -> DataFrame:
+def key_conflicts(offered: Tables, stored: Tables) -> DataFrame:
     """Per url that offers an already stored key, the tables concerned, as ``broken_rules``."""
 
     def keys(tables: Tables) -> DataFrame:
@@ -86,7 +96,9 @@ def _conflicts(offered: Tables, stored: Tables) -> DataFrame:
             for table in REVIEW_OWNED_TABLES
         ).toDF("key", "url")
 
-    taken = skew_join(keys(stored).select("key"), keys(offered), "key")
+    filters = {table.key[0]: key_filter(offered[table.name], table.key[0]) for table in (REVIEWS, TOMBSTONES)}
+    near = {table.name: stored[table.name].where(filters[table.key[0]]) for table in REVIEW_OWNED_TABLES}
+    taken = skew_join(keys(near).select("key"), keys(offered), "key")
     return taken.groupBy("url").agg(F.expr("sort_array(collect_set('stored_in_' || key.table_name)) AS broken_rules"))
 
 
@@ -102,9 +114,9 @@ def append_warehouse(
     stored = Version.latest(spark, folder, must_exist=True)
     draft = stored.draft()
     with temporary_stage(spark) as stage:
-        pages = _staged_pages(fetches, stage, strict, profile)
+        pages, count = _staged_pages(fetches, stage, strict, profile)
         offered = normalize(sound_records(pages), profile)
-        conflicts = stage(_conflicts(offered, Warehouse(stored)))
+        conflicts = stage(key_conflicts(offered, Warehouse(stored)))
         if strict and (page := conflicts.first()):
             raise KeyConflictError(f"page {page.url} is already {', '.join(page.broken_rules)}")
 
@@ -113,13 +125,13 @@ def append_warehouse(
         sizes = stack(rows.selectExpr(f"'{name}' AS table_name") for name, rows in offered.items())
         run_together(
             spark,
-            *table_writes(draft, rows_to_add(accepted, stored, profile), replace=False),
+            *table_writes(draft, rows_to_add(accepted, stored, profile), False, count),
             lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound").unionByName(refused)),
             lambda: draft.write(
                 OFFERED_KEYS, sizes.groupBy("table_name").agg(F.count("*").alias("offered_keys")), replace=True
             ),
         )
-    return Warehouse(draft.publish())
+    return Warehouse(publish_warehouse(draft))
 
 
 def merge_warehouse(
@@ -130,11 +142,11 @@ def merge_warehouse(
     stored = Version.latest(spark, folder, must_exist=True)
     draft = stored.draft()
     with temporary_stage(spark) as stage:
-        pages = _staged_pages(fetches, stage, strict, profile)
+        pages, count = _staged_pages(fetches, stage, strict, profile)
         run_together(
             spark,
-            *table_writes(draft, rows_to_add(sound_records(pages), stored, profile), replace=False),
+            *table_writes(draft, rows_to_add(sound_records(pages), stored, profile), False, count),
             lambda: draft.supersede(REVIEW_SUBJECT, sound_records(pages).select("review_url")),
             lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )
-    return Warehouse(draft.publish())
+    return Warehouse(publish_warehouse(draft))

@@ -16,25 +16,29 @@ from linernotes.plans.checks import COMPARISON, publish_if_clean, publish_if_unc
 from linernotes.schemas import WAREHOUSE_TABLES, Table, Tables
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version
-from linernotes.sources.warehouse import Warehouse, open_warehouse, table_writes, write_warehouse
+from linernotes.sources.warehouse import Warehouse, fold_runs, open_warehouse, table_writes, write_warehouse
 
 REMOVED_ROWS = Table("quarantine", {"table_name": "string", "fault": "string", "row": "string", "copies": "bigint"})
 FAULTS = ("repeat", "incomplete", "orphan")
 
 
 def copy_warehouse(spark: SparkSession, tables: Tables, out: str) -> Warehouse:
-    """Publish the distinct rows of the tables as a warehouse of their own."""
-    return write_warehouse(spark, {name: rows.distinct() for name, rows in tables.items()}, out)
+    """Publish the distinct rows of the tables as a warehouse of their own, laid out for joins and look-ups.
+
+    Orphans and rows with nulls are copied like all others.
+    """
+    distinct = {name: rows.distinct() for name, rows in tables.items()}
+    return write_warehouse(spark, distinct, out, tables["reviews"].count())
 
 
 def compact_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Rewrite the tables as one run each, which spares readers the runs and marks of past merges.
 
-    The result is published only if every row compares equal.
+    The number of buckets is chosen anew. The result is published only if every row compares equal.
     """
     warehouse = open_warehouse(spark, folder)
     draft = warehouse.version.draft()
-    run_together(spark, *table_writes(draft, warehouse, replace=True))
+    fold_runs(draft)
     return Warehouse(publish_if_unchanged(draft, warehouse, Warehouse(draft)))
 
 
@@ -97,9 +101,8 @@ def repair_warehouse(spark: SparkSession, tables: Tables, out: str) -> Warehouse
 
         kept = {name: rows.where("fault IS NULL") for name, rows in classified.items()}
         removed = stack(_removed(table, classified[table.name]) for table in WAREHOUSE_TABLES)
-        run_together(
-            spark, *table_writes(draft, kept, replace=True), lambda: draft.write(REMOVED_ROWS, removed, replace=True)
-        )
+        writes = table_writes(draft, kept, True, classified["reviews"].count())
+        run_together(spark, *writes, lambda: draft.write(REMOVED_ROWS, removed, replace=True))
     return publish_if_clean(draft)
 
 

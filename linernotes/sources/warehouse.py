@@ -1,4 +1,4 @@
-"""Open and write the eight warehouse tables.
+"""Open, write and publish the eight warehouse tables.
 
 A warehouse is a folder that jobs have published to, or a plain folder of ``<table>.parquet``.
 """
@@ -7,30 +7,68 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
 from linernotes.functions.keys import owner_url
-from linernotes.schemas import ARTISTS, WAREHOUSE_TABLES, Table, Tables
-from linernotes.sources.versions import RUN, Draft, Version
+from linernotes.operators.dedupe import first_per_key
+from linernotes.schemas import ARTISTS, REVIEWS, WAREHOUSE_TABLES, Table, Tables, warehouse_table
+from linernotes.sources import layout
+from linernotes.sources.catalog import Names
+from linernotes.sources.versions import RUN, Draft, Version, run_of, superseded_keys
 
 REVIEW_SUBJECT = "reviews"
-ARTIST_SUBJECT = "artists"
-CHECKED_RUN = "checked_run"
-_BY_NAME = {table.name: table for table in WAREHOUSE_TABLES}
+CHECKED_RUN, WRITTEN_REVIEWS, NAMESPACES = "checked_run", "written_reviews", "namespaces"
+
+CREDITS = Table("credits", {**ARTISTS.columns, "review_url": "string"}, key=("artist_id", "review_url"))
+"""What a stream writes in place of ``artists``. A credit goes with its review, which renames or removes the artist."""
+
+_CATALOGUED_ARTISTS = Table("catalogued_artists", ARTISTS.columns, ARTISTS.key)
+
+
+def _buckets(version: Version, table: Table) -> int:
+    """The number of buckets that all subfolders of a table have at the end of their names, or else 0."""
+    counts = {run.partition("_")[2] for run in version.runs.get(table.name, ())}
+    return int(counts.pop() or 0) if len(counts) == 1 else 0
+
+
+def _files(version: Version, table: Table) -> layout.Files:
+    paths = [folder.removeprefix(f"{version.root.path}/") for folder in version.folders(table.name)]
+    if version.has_loose_files(table.name):
+        paths.append(f"{table.name}.parquet")
+    return layout.Files(f"{version.root.qualified()}/{{{','.join(paths)}}}", _buckets(version, table))
 
 
 def in_force(version: Version, table: Table, rows: DataFrame) -> DataFrame:
-    """Of some rows of a table, those whose review or artist no later run has replaced."""
-    subject, key = (ARTIST_SUBJECT, F.col("artist_id")) if table is ARTISTS else (REVIEW_SUBJECT, owner_url(table))
-    return version.without_superseded(rows, subject, key)
+    """Of some rows of a table, those whose review no later run has replaced."""
+    return rows if table is ARTISTS else version.without_superseded(rows, REVIEW_SUBJECT, owner_url(table))
+
+
+def _stored_rows(version: Version, table: Table) -> DataFrame:
+    if _buckets(version, table):
+        rows = layout.read_bucketed(version.spark, table, _files(version, table))
+        rows = rows.select("*", run_of("_metadata.file_path"))
+    else:
+        rows = version.read(table)
+    return in_force(version, table, rows).drop(RUN)
+
+
+def stored_tables(version: Version) -> dict[str, DataFrame]:
+    """What a rewrite has to carry over: the rows in force of the eight tables, and of ``credits`` if there are any."""
+    tables = (*WAREHOUSE_TABLES, CREDITS) if version.run_count(CREDITS.name) else WAREHOUSE_TABLES
+    return {table.name: _stored_rows(version, table) for table in tables}
 
 
 def current_rows(version: Version, table: Table) -> DataFrame:
-    """A table as readers see it."""
-    return in_force(version, table, version.read(table)).drop(RUN)
+    """A table as readers see it. An artist without a stored row is named by the credit with the smallest url."""
+    rows = _stored_rows(version, table)
+    if table is not ARTISTS or not version.run_count(CREDITS.name):
+        return rows
+    rivals = rows.withColumn("review_url", F.lit(None)).union(_stored_rows(version, CREDITS))
+    return first_per_key(rivals, ARTISTS.key, ["review_url"]).drop("review_url")
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -45,18 +83,29 @@ class Warehouse(Mapping[str, DataFrame]):
         """Whether this very version passed its key checks. A run that follows it does not inherit that."""
         return self.version.notes.get(CHECKED_RUN) == self.version.number
 
+    @property
+    def buckets(self) -> int:
+        """The number of buckets in which the reviews are stored, or 0."""
+        return _buckets(self.version, REVIEWS)
+
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(name)
         if name not in self._opened:
-            if not self.version.has(_BY_NAME[name]):
+            table = warehouse_table(name)
+            if not (self.version.has(table) or (table is ARTISTS and self.version.has(CREDITS))):
                 raise FileNotFoundError(f"{self.version.root.path} has no table {name}")
-            self._opened[name] = current_rows(self.version, _BY_NAME[name])
+            self._opened[name] = current_rows(self.version, table)
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in list(self)
+
     def __iter__(self) -> Iterator[str]:
-        return iter(_BY_NAME)
+        return (table.name for table in WAREHOUSE_TABLES)
 
     def __len__(self) -> int:
-        return len(_BY_NAME)
+        return len(WAREHOUSE_TABLES)
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -64,16 +113,78 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(Version.latest(spark, folder, must_exist=True))
 
 
-def table_writes(draft: Draft, tables: Tables, replace: bool) -> list[Callable[[], None]]:
-    """The eight writes that add to or replace a warehouse, for ``run_together``."""
-    if replace:
-        draft.forget_superseded(REVIEW_SUBJECT)
-        draft.forget_superseded(ARTIST_SUBJECT)
-    return [partial(draft.write, table, tables[table.name], replace) for table in WAREHOUSE_TABLES]
+def _write(draft: Draft, table: Table, rows: DataFrame, replace: bool, buckets: int) -> None:
+    layout.write_keyed(rows, table, draft.path_for(table.name, replace, f"_{buckets}" if buckets else ""), buckets)
 
 
-def write_warehouse(spark: SparkSession, tables: Tables, folder: str) -> Warehouse:
-    """Publish eight tables together, in place of those that the folder held."""
+def add_rows(draft: Draft, table: Table, rows: DataFrame) -> None:
+    """Add rows to one table, in the layout that it has."""
+    _write(draft, table, rows, False, _buckets(draft, table))
+
+
+def table_writes(draft: Draft, tables: Tables, replace: bool, reviews: int) -> list[Callable[[], None]]:
+    """The writes that add to or replace a warehouse, for ``run_together``. They hold about that many ``reviews``.
+
+    Replacing chooses the number of buckets. Additions keep to it, unless the warehouse has grown so
+    much that it is better read without buckets until it is next compacted.
+    """
+    if replace:
+        draft.forget_superseded(REVIEW_SUBJECT)
+        for derived in (CREDITS, _CATALOGUED_ARTISTS):
+            draft.runs.pop(derived.name, None)
+        buckets = layout.bucket_count(draft.spark, reviews)
+    else:
+        reviews += draft.notes.get(WRITTEN_REVIEWS, 0)
+        buckets = 0 if layout.has_outgrown(_buckets(draft, REVIEWS), reviews) else _buckets(draft, REVIEWS)
+    draft.notes[WRITTEN_REVIEWS] = reviews
+    given = [table for table in (*WAREHOUSE_TABLES, CREDITS) if table.name in tables]
+    return [partial(_write, draft, table, tables[table.name], replace, buckets) for table in given]
+
+
+def fold_runs(draft: Draft) -> None:
+    """Rewrite each table as one run, without the rows that have been replaced."""
+    tables = stored_tables(draft)
+    run_together(draft.spark, *table_writes(draft, tables, True, tables["reviews"].count()))
+
+
+def make_plain(draft: Draft) -> None:
+    """See to it that every table is just its files. A catalog can neither skip replaced rows nor derive artists."""
+    if draft.run_count(superseded_keys(REVIEW_SUBJECT).name):
+        fold_runs(draft)
+    if draft.run_count(CREDITS.name):
+        _write(draft, _CATALOGUED_ARTISTS, current_rows(draft, ARTISTS), True, _buckets(draft, REVIEWS))
+
+
+def plain_files(version: Version) -> dict[str, layout.Files]:
+    """The files of each table, once ``make_plain`` has been applied."""
+    files = {table.name: _files(version, table) for table in WAREHOUSE_TABLES}
+    return {**files, "artists": _files(version, _CATALOGUED_ARTISTS)} if version.run_count(CREDITS.name) else files
+
+
+def catalog_names(version: Version) -> list[Names]:
+    """The namespaces of this session's catalog that show the warehouse."""
+    recorded = (Names(version.root, namespace) for namespace in version.notes.get(NAMESPACES, ()))
+    return [names for names in recorded if names.are_ours()]
+
+
+def publish_warehouse(draft: Draft, **notes: Any) -> Version:
+    """Publish a run, and then let the catalog show it. If that is interrupted, all names go back to the run before."""
+    followers = catalog_names(draft)
+    if not followers:
+        return draft.publish(**notes)
+    make_plain(draft)
+    before, published = Version.latest(draft.spark, draft.root.path), draft.publish(**notes)
+    for names in followers:
+        try:
+            names.point_at(plain_files(published))
+        except BaseException:
+            names.point_at(plain_files(before))
+            raise
+    return published
+
+
+def write_warehouse(spark: SparkSession, tables: Tables, folder: str, reviews: int) -> Warehouse:
+    """Publish eight tables with about that many ``reviews`` together, in place of those that the folder held."""
     draft = Version.latest(spark, folder).draft()
-    run_together(spark, *table_writes(draft, tables, replace=True))
-    return Warehouse(draft.publish())
+    run_together(spark, *table_writes(draft, tables, True, reviews))
+    return Warehouse(publish_warehouse(draft))

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving shows up any step that mistakes a zoneless time for an instant.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
