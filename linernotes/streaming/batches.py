@@ -1,7 +1,7 @@
 """What the streaming jobs share: reading arriving files, and publishing each batch exactly once.
 
 None of the jobs sets a watermark. A crawler can deliver a fetch weeks late and it must still count,
-so state is kept for good, and kept small: keys and totals, never pages.
+so state is kept for good, and kept small: keys, times and totals, never pages.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from linernotes.schemas import Table
 from linernotes.sources.files import Location
 from linernotes.sources.scratch import Stage, temporary_stage
 from linernotes.sources.versions import Draft, Version
+from linernotes.sources.warehouse import publish_warehouse
 
 BatchWriter = Callable[[DataFrame, Version, Draft, Stage], None]
 """Takes a batch, the output as published so far, the run to write to, and a way to stage rows."""
@@ -57,7 +58,7 @@ def publish_batches(
         draft = stored.draft()
         with temporary_stage(spark) as stage:
             write(batch, stored, draft, stage)
-        draft.publish(batch=batch_id)
+        publish_warehouse(draft, batch=batch_id)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out}/_checkpoint")
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -11,15 +11,17 @@ from linernotes.functions.keys import archive_key
 from linernotes.functions.times import seconds_between
 from linernotes.operators.dedupe import drop_repeats
 from linernotes.operators.frontier import manifest_urls
-from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_pages
 from linernotes.operators.stacking import stack_by_name
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
+from linernotes.sources.files import Location
 from linernotes.sources.scratch import Stage
+from linernotes.sources.tables import read_parquet
 from linernotes.sources.versions import RUN, Draft, Version
-from linernotes.streaming.batches import BatchWriter, publish_batches
-from linernotes.streaming.ledgers import current_by_key, look_up, unseen, upsert
+from linernotes.streaming.batches import BatchWriter, publish_batches, read_stream
+from linernotes.streaming.ledgers import current_by_key, fold_tier, upsert
+from linernotes.streaming.timelines import best_offers, first_answers
 
 SESSION_GAP_MINUTES = 30
 FETCH_DEADLINE_HOURS = 168
@@ -55,10 +57,7 @@ ACTIVITY = Table(
     },
     key=("kind", "slot"),
 )
-SIGHTINGS = Table(
-    "sightings", {"url": "string", "listed_ts": "timestamp_ntz", "fetched_ts": "timestamp_ntz"}, ("url", "fetched_ts")
-)
-FETCH_WAITS = Table("fetch_waits", SIGHTINGS.columns, key=("url",))
+WAIT_OFFERS = Table("wait_offers", {"url": "string", "requested_ts": "timestamp_ntz", "answered_ts": "timestamp_ntz"})
 
 
 def _upserting(table: Table) -> BatchWriter:
@@ -79,32 +78,43 @@ def _listed_keys(manifests: DataFrame) -> DataFrame:
     )
 
 
+def _reviewed_keys(reviews: DataFrame, out: str) -> DataFrame:
+    """A stream with each key of ``reviews`` once, over all starts, so that they enter the state like any other row."""
+    spark, folder = reviews.sparkSession, f"{out}/{REVIEWED.name}"
+    keys = reviews.select(archive_key("review_url").alias("archive_key")).distinct()
+    if Location(spark, folder).exists():
+        keys = keys.join(read_parquet(spark, folder, REVIEWED), "archive_key", "left_anti")
+    keys.write.parquet(folder, mode="append")
+    return read_stream(spark, folder, REVIEWED)
+
+
 def start_frontier(manifests: DataFrame, reviews: DataFrame, out: str, *, every: str | None = None) -> StreamingQuery:
     """Append each newly listed review to ``fetch_queue`` exactly once, unless ``reviews`` has it.
 
     The dataset ``frontier`` follows when, and in how many manifests, each queued review was listed.
-    The keys of ``reviews`` are read once per start, into a ledger.
+    ``reviews`` is read once per start. From then on, a batch asks only the state of its own keys.
     """
-    unread = [reviews.select(archive_key("review_url").alias("archive_key")).distinct()]
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        if unread:
-            upsert(draft, REVIEWED, unread.pop().join(stored.read(REVIEWED), "archive_key", "left_anti"))
-        wanted = stage(unseen(draft, REVIEWED, stage(batch)))
-        new = unseen(stored, FETCH_QUEUE, wanted).withColumn("queued_in", F.lit(draft.number))
+        wanted = stage(batch)
+        new = wanted.where("is_new").withColumn("queued_in", F.lit(draft.number))
         run_together(draft.spark, lambda: upsert(draft, FETCH_QUEUE, new), lambda: upsert(draft, FRONTIER, wanted))
 
+    # In a stream this is the batch's own time, which the checkpoint keeps for a replay. It only tells batches apart.
+    listed = _listed_keys(drop_repeats(manifests, PAGE_MANIFESTS.key)).withColumn("batch", F.current_timestamp())
     updated = (
-        _listed_keys(drop_repeats(manifests, PAGE_MANIFESTS.key))
+        stack_by_name(listed, _reviewed_keys(reviews, out))
         .groupBy("archive_key")
         .agg(
             F.min("url").alias("url"),
             F.min("seen").alias("first_seen"),
             F.max("seen").alias("last_seen"),
-            F.count("*").alias("manifest_count"),
+            F.count("url").alias("manifest_count"),
+            F.expr("bool_or(url IS NULL) AS is_reviewed"),
+            F.expr("min(batch) = max(batch) AS is_new"),
         )
     )
-    return publish_batches(updated, out, write, "update", every)
+    return publish_batches(updated.where("NOT is_reviewed"), out, write, "update", every)
 
 
 def frontier(spark: SparkSession, out: str) -> DataFrame:
@@ -184,29 +194,23 @@ def start_wait_tracker(
 ) -> StreamingQuery:
     """Match each url's first listing with its first non-empty fetch in the week from then.
 
-    A late manifest can move the week, so fetch times are kept, and a batch settles again the urls
-    that it mentions. A stream-to-stream join would pair every listing of a url with every fetch.
+    A late manifest can move the week, so the state keeps the times of earlier fetches too. A
+    stream-to-stream join would pair every listing of a url with every fetch.
     """
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        earliest = F.min("listed_ts").alias("listed_ts")
-        arrived = stage(batch.groupBy(*SIGHTINGS.key).agg(earliest).withColumn("is_new", F.lit(True)))
-        sightings = stack_by_name(arrived, look_up(stored, SIGHTINGS, arrived)).groupBy(*SIGHTINGS.key)
-        sightings = stage(sightings.agg(earliest, F.max("is_new").alias("is_new")))
-        upsert(draft, SIGHTINGS, sightings.where("is_new"))
-        listed = sightings.where("listed_ts IS NOT NULL").select("url", "listed_ts")
-        in_time = skew_join(sightings.select("url", "fetched_ts"), listed, "url").where(
-            f"fetched_ts BETWEEN listed_ts AND listed_ts + INTERVAL {FETCH_DEADLINE_HOURS} HOURS"
-        )
-        matches = listed.unionByName(in_time, allowMissingColumns=True).groupBy("url", "listed_ts")
-        upsert(draft, FETCH_WAITS, matches.agg(F.min("fetched_ts").alias("fetched_ts")))
+        draft.write(WAIT_OFFERS, best_offers(batch, ["url"]))
+        fold_tier(draft, WAIT_OFFERS, lambda offers: best_offers(offers, ["url"]))
 
-    links = manifest_urls(manifests).selectExpr("url", "page_scrape_ts_utc AS listed_ts")
-    pages = fetches.where("html != ''").selectExpr("url", "review_scrape_ts_utc AS fetched_ts")
-    return publish_batches(links.unionByName(pages, allowMissingColumns=True), out, write, every=every)
+    links = manifest_urls(manifests).selectExpr("url", "page_scrape_ts_utc AS ts", "true AS is_listing")
+    pages = fetches.where("html != ''").selectExpr("url", "review_scrape_ts_utc", "false")
+    return publish_batches(first_answers(links.union(pages), ["url"], "ts", "is_listing"), out, write, every=every)
 
 
 def fetch_waits(spark: SparkSession, out: str) -> DataFrame:
     """Per listed url, how long it waited for its fetch, or that it was missed."""
+    matches = best_offers(Version.latest(spark, out, must_exist=True).read(WAIT_OFFERS), ["url"])
+    in_time = f"answered_ts <= requested_ts + INTERVAL {FETCH_DEADLINE_HOURS} HOURS"
+    waits = matches.selectExpr("url", "requested_ts AS listed_ts", f"if({in_time}, answered_ts, NULL) AS fetched_ts")
     wait = F.floor(seconds_between(F.col("listed_ts"), F.col("fetched_ts"))).cast("bigint")
-    return _current(spark, out, FETCH_WAITS).withColumns({"wait_seconds": wait, "is_missed": F.isnull("fetched_ts")})
+    return waits.withColumns({"wait_seconds": wait, "is_missed": F.isnull("fetched_ts")})

@@ -1,81 +1,48 @@
-"""Tables that a stream keeps for itself, in which a batch pays for the keys it touches and not for the history.
+"""The tables that streams write: plain Parquet, to which each batch adds the rows that it has changed.
 
-Each row carries a ``bucket``, the hash of its first column, and each file is sorted by it. A look-up
-names its buckets in a filter, so Parquet skips the pages of all others. Runs are folded in tiers:
-every eighth run folds the last eight, every 64th the last 64, and so on. So the number of folders,
-and of times that a row is rewritten, grows only with the logarithm of the number of batches.
+No batch looks anything up in them; what a stream remembers is in Spark's state store. To keep the folders
+few, every eighth run folds the last eight, every 64th the last 64, and so on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from linernotes.operators.dedupe import latest_per_key
-from linernotes.operators.partitioning import skew_join
 from linernotes.schemas import Table
 from linernotes.sources.versions import RUN, Draft, Version
 
 RUNS_PER_TIER = 8
-BUCKETS = 2**14
-SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
-
-
-def _bucket(table: Table) -> Column:
-    return F.pmod(F.hash(next(iter(table.columns))), F.lit(BUCKETS))
-
-
-def _stored(table: Table) -> Table:
-    return replace(table, columns={**table.columns, "bucket": "int"})
 
 
 def _latest(rows: DataFrame, table: Table) -> DataFrame:
     return latest_per_key(rows, table.key, [RUN]).select(*table.columns)
 
 
-def fold_tier(draft: Draft, table: Table, tidy: Callable[[DataFrame], DataFrame] | None = None, **options: str) -> None:
+def fold_tier(
+    draft: Draft,
+    table: Table,
+    tidy: Callable[[DataFrame], DataFrame] | None = None,
+    write: Callable[[Draft, Table, DataFrame], None] = Draft.write,
+) -> None:
     """If this run completes a tier, rewrite that tier's runs of a table as one. ``tidy`` drops outdated rows."""
     span = 1
     while draft.number % (span * RUNS_PER_TIER) == 0:
         span *= RUNS_PER_TIER
     if span > 1:
         rows = draft.take_back(table, since=draft.number - span + 1)
-        draft.write(table, tidy(rows) if tidy else rows, **options)
+        write(draft, table, tidy(rows) if tidy else rows)
 
 
 def upsert(draft: Draft, table: Table, changed: DataFrame) -> None:
-    """Write only the changed rows of a ledger, one per key."""
-
-    def by_bucket(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", _bucket(table)).sortWithinPartitions("bucket")
-
-    draft.write(_stored(table), by_bucket(changed), **SMALL_PAGES)
-    fold_tier(draft, _stored(table), lambda rows: by_bucket(_latest(rows, table)), **SMALL_PAGES)
+    """Write only the changed rows of a table, one per key."""
+    draft.write(table, changed)
+    fold_tier(draft, table, lambda rows: _latest(rows, table))
 
 
 def current_by_key(version: Version, table: Table) -> DataFrame:
-    """A whole ledger: for each key, the row that was written last."""
+    """A whole table: for each key, the row that was written last."""
     rows = version.read(table)
     return _latest(rows, table) if version.run_count(table.name) > 1 else rows.drop(RUN)
-
-
-def rows_near(version: Version, table: Table, wanted: DataFrame) -> DataFrame:
-    """All rows ever written to the buckets of the staged rows ``wanted``."""
-    buckets = wanted.select(_bucket(table)).distinct().collect() if version.run_count(table.name) else []
-    listed = ", ".join(str(bucket) for (bucket,) in buckets)
-    return version.read(_stored(table)).where(f"bucket IN ({listed})" if buckets else "false")
-
-
-def look_up(version: Version, table: Table, wanted: DataFrame) -> DataFrame:
-    """The current rows whose first column has a value that the staged rows ``wanted`` have too."""
-    first = next(iter(table.columns))
-    found = skew_join(rows_near(version, table, wanted), wanted.select(first).distinct(), first, "left_semi")
-    return _latest(found, table)
-
-
-def unseen(version: Version, table: Table, rows: DataFrame) -> DataFrame:
-    """Those of the staged rows whose key the ledger lacks."""
-    return rows.join(look_up(version, table, rows), list(table.key), "left_anti")

@@ -3,39 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.concurrency import run_together
-from linernotes.operators.dedupe import latest_per_key
-from linernotes.operators.history import observed_scores, score_changes
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.history import observed_scores
 from linernotes.operators.records import parse_pages
-from linernotes.operators.stacking import stack_by_name
 from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE
 from linernotes.schemas import PARSED_FETCHES, REVIEW_PAGES, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import Draft, Version
 from linernotes.streaming.batches import publish_batches
-from linernotes.streaming.ledgers import current_by_key, look_up, upsert
+from linernotes.streaming.ledgers import current_by_key, upsert
+from linernotes.streaming.timelines import value_changes
 
-OBSERVED_SCORES = Table(
-    "observed_scores",
-    {"url": "string", "review_scrape_ts_utc": "timestamp_ntz", "picker_index": "int", "score": "double"},
-    key=("url", "picker_index", "review_scrape_ts_utc"),
-)
 SCORE_CHANGES = Table(
     "score_changes",
     {
         "url": "string",
         "picker_index": "int",
+        "span": "string",
         "changed_ts": "timestamp_ntz",
         "previous_ts": "timestamp_ntz",
         "old_score": "double",
         "new_score": "double",
     },
-    key=("url", "picker_index", "changed_ts"),
+    key=("url", "picker_index", "span", "changed_ts"),
 )
 
 _FETCH = list(REVIEW_PAGES.key)
@@ -81,28 +74,18 @@ def start_score_watch(
 ) -> StreamingQuery:
     """Keep a table of the times that a published score was changed.
 
-    A late fetch can add, alter or cancel the changes after it. So for each url in a batch, the
-    changes from its earliest new fetch on are worked out again and take the place of those stored.
+    A late fetch can add, alter or cancel the changes next to it, and a batch writes just those corrections.
     """
+    observed = observed_scores(parse_pages(fetches, profile))
+    changes = value_changes(observed, ["url", "picker_index"], "review_scrape_ts_utc", "score")
 
     def write(batch: DataFrame, stored: Version, draft: Draft, stage: Stage) -> None:
-        arrived = stage(observed_scores(parse_pages(batch, profile)).distinct())
-        upsert(draft, OBSERVED_SCORES, arrived)
-        touched = stage(arrived.groupBy("url").agg(F.min("review_scrape_ts_utc").alias("since")))
-        # Of the older observations, only each release's last one matters.
-        history = skew_join(look_up(stored, OBSERVED_SCORES, touched).unionByName(arrived), touched, "url").withColumn(
-            "moment", F.expr("if(review_scrape_ts_utc >= since, review_scrape_ts_utc, NULL)")
-        )
-        relevant = latest_per_key(history, ["url", "picker_index", "moment"], ["review_scrape_ts_utc"])
-        changes = score_changes(relevant.select(*OBSERVED_SCORES.columns), stage)
-        outdated = skew_join(look_up(stored, SCORE_CHANGES, touched), touched, "url").where("changed_ts >= since")
-        # A change is withdrawn by writing its key without scores.
-        withdrawn = outdated.select(*SCORE_CHANGES.key).join(changes, list(SCORE_CHANGES.key), "left_anti")
-        upsert(draft, SCORE_CHANGES, stack_by_name(changes, withdrawn))
+        upsert(draft, SCORE_CHANGES, batch.withColumnsRenamed({"old_value": "old_score", "new_value": "new_score"}))
 
-    return publish_batches(fetches, out, write, every=every)
+    return publish_batches(changes, out, write, every=every)
 
 
 def watched_score_changes(spark: SparkSession, out: str) -> DataFrame:
     """The table that ``start_score_watch`` maintains."""
-    return current_by_key(Version.latest(spark, out, must_exist=True), SCORE_CHANGES).where("new_score IS NOT NULL")
+    changes = current_by_key(Version.latest(spark, out, must_exist=True), SCORE_CHANGES)
+    return changes.where("new_score IS NOT NULL").drop("span")

@@ -9,77 +9,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linernotes.concurrency import run_together
-from linernotes.operators.dedupe import first_per_key, latest_per_key
 from linernotes.operators.normalize import artist_credits, normalize
 from linernotes.operators.partitioning import skew_join
 from linernotes.operators.records import parse_pages, sound_records
-from linernotes.operators.stacking import row_counts, stack_by_name
+from linernotes.operators.stacking import row_counts
 from linernotes.plans.load import LOADED_COLUMNS, PAGE_QUARANTINE
-from linernotes.schemas import ARTISTS, PARSED_FETCHES, REVIEW_PAGES, REVIEWS, WAREHOUSE_TABLES, Table
+from linernotes.schemas import REVIEW_OWNED_TABLES, REVIEWS, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import Draft, Version, superseded_keys
-from linernotes.sources.warehouse import ARTIST_SUBJECT, REVIEW_SUBJECT, Warehouse, in_force, table_writes
+from linernotes.sources.warehouse import CREDITS, REVIEW_SUBJECT, Warehouse, add_rows, in_force, table_writes
 from linernotes.streaming.batches import publish_batches
-from linernotes.streaming.ledgers import current_by_key, fold_tier, look_up, unseen, upsert
+from linernotes.streaming.ledgers import current_by_key, fold_tier, upsert
+from linernotes.streaming.state import newer_per_key
 
 LOADED_FETCHES = Table(
-    "loaded_fetches",
-    {"review_url": "string", "review_scrape_ts_utc": "timestamp_ntz", "artists": PARSED_FETCHES.columns["artists"]},
-    key=("review_url",),
+    "loaded_fetches", {"review_url": "string", "review_scrape_ts_utc": "timestamp_ntz"}, key=("review_url",)
 )
-REJECTED_FETCHES = Table(
-    "rejected_fetches", {"url": "string", "review_scrape_ts_utc": "timestamp_ntz"}, REVIEW_PAGES.key
-)
-# In both of these, a null name says that the credit or the artist is gone.
-CREDITS = Table("credits", {**ARTISTS.columns, "review_url": "string"}, key=("artist_id", "review_url"))
-NAMING_CREDITS = Table("naming_credits", CREDITS.columns, key=("artist_id",))
-
 
-def _rename_artists(stored: Version, draft: Draft, changes: DataFrame, stage: Stage) -> DataFrame:
-    """For each artist whose credits change, the credit that now names them, the one with the smallest review url.
 
-    An artist's other credits are looked at only if the one that named them is itself among the changes.
-    """
-    naming = look_up(stored, NAMING_CREDITS, changes).where("name IS NOT NULL")
-    if stored.has(ARTISTS) and not stored.has(NAMING_CREDITS):
-        # Artists from before the stream stay as they are, as in a merge: no review url sorts before the empty one.
-        naming = Warehouse(stored)["artists"].distinct().withColumn("review_url", F.lit(""))
-    naming = stage(naming)
-    upsert(draft, CREDITS, changes)
-    shaken = naming.join(changes, list(CREDITS.key), "left_semi")
-    standing = naming.join(changes, list(CREDITS.key), "left_anti")
-    rivals = stack_by_name(standing, changes, look_up(draft, CREDITS, shaken)).withColumn("is_gone", F.isnull("name"))
-    return stage(first_per_key(rivals, ["artist_id"], ["is_gone", "review_url"]))
+def _news(fetches: DataFrame, profile: SiteProfile) -> DataFrame:
+    """The sound pages that are newer than all before them of their url, and each unsound fetch once."""
+    pages = parse_pages(fetches, profile, keep_rejects=True).select(*LOADED_COLUMNS)
+    # As bytes, so that the quarantine gets even a page of invalid UTF-8 as it came.
+    keyed = pages.withColumns(
+        {"html": F.expr("binary(html)"), "rejected_ts": F.expr("if(is_sound, NULL, review_scrape_ts_utc)")}
+    )
+    return newer_per_key(keyed, ["url", "rejected_ts"], "review_scrape_ts_utc")
 
 
 def _apply_batch(batch: DataFrame, stored: Version, draft: Draft, stage: Stage, profile: SiteProfile) -> None:
-    pages = stage(parse_pages(batch, profile, keep_rejects=True).select(*LOADED_COLUMNS))
-    loaded = stage(look_up(stored, LOADED_FETCHES, sound_records(pages)))
-    latest = latest_per_key(sound_records(pages), ["review_url"], ["review_scrape_ts_utc"])
-    compared = latest.join(loaded.selectExpr("review_url", "review_scrape_ts_utc AS loaded_ts"), "review_url", "left")
-    newer = stage(compared.where("loaded_ts IS NULL OR loaded_ts < review_scrape_ts_utc"))
-    rejected = unseen(stored, REJECTED_FETCHES, pages.where("NOT is_sound")).dropDuplicates(list(REVIEW_PAGES.key))
-
-    credited = artist_credits(newer, profile)
-    before = artist_credits(loaded.join(newer, "review_url", "left_semi"), profile).select(*CREDITS.key)
-    changes = stage(stack_by_name(credited, before.join(credited, list(CREDITS.key), "left_anti")))
-    artists = _rename_artists(stored, draft, changes, stage)
-    tables = {**normalize(newer, profile), "artists": artists.where("name IS NOT NULL")}
-    retired = {REVIEW_SUBJECT: newer.select("review_url"), ARTIST_SUBJECT: artists.select("artist_id")}
+    pages = stage(batch)
+    newer = sound_records(pages)
+    tables = {**normalize(newer, profile), CREDITS.name: artist_credits(newer, profile)}
+    del tables["artists"]
+    writes = table_writes(draft, tables, False, newer.count())
+    if stored.has(REVIEWS):
+        writes.append(partial(draft.supersede, REVIEW_SUBJECT, newer.select("review_url")))
     run_together(
         draft.spark,
-        *table_writes(draft, tables, replace=False),
-        *(partial(draft.supersede, subject, keys) for subject, keys in retired.items() if stored.has(REVIEWS)),
-        lambda: draft.write(PAGE_QUARANTINE, rejected),
-        lambda: upsert(draft, REJECTED_FETCHES, rejected),
+        *writes,
+        lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         lambda: upsert(draft, LOADED_FETCHES, newer),
-        lambda: upsert(draft, NAMING_CREDITS, artists),
     )
     # The tables come first, because folding the marks makes them all as new as this run.
-    for table in WAREHOUSE_TABLES:
-        fold_tier(draft, table, partial(in_force, draft, table))
-    for table in (PAGE_QUARANTINE, *map(superseded_keys, retired)):
+    for table in (*REVIEW_OWNED_TABLES, CREDITS):
+        fold_tier(draft, table, partial(in_force, draft, table), add_rows)
+    for table in (PAGE_QUARANTINE, superseded_keys(REVIEW_SUBJECT)):
         fold_tier(draft, table)
 
 
@@ -90,8 +66,9 @@ def start_warehouse_upsert(
 
     In whatever order pages arrive, the tables equal a build from those fetches. An older fetch that
     comes late replaces nothing, and an artist is renamed or removed when their credits change.
+    The state holds one time per url, and a batch reads nothing of the warehouse.
     """
-    return publish_batches(fetches, out, partial(_apply_batch, profile=profile), every=every)
+    return publish_batches(_news(fetches, profile), out, partial(_apply_batch, profile=profile), every=every)
 
 
 def upserted_releases(spark: SparkSession, out: str) -> DataFrame:

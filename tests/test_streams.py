@@ -9,6 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linernotes.plans.maintenance import compact_warehouse
 from linernotes.queries import equivalent_sql, streams
 from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, Table
 from linernotes.sources.versions import Draft, Version
@@ -165,6 +166,8 @@ def test_all_eight_tables_equal_a_build_in_any_arrival_order(spark, tmp_path, mo
         warehouse.start_warehouse_upsert(
             batches.read_stream(spark, tmp_path / "in", REVIEW_PAGES), out
         ).awaitTermination()
+        if part == 0:
+            compact_warehouse(spark, out)
 
     latest = {url: read_review(Document(html).content)[0] for part in arrivals for url, _, html in part if html}
     tables = open_warehouse(spark, out)
@@ -174,21 +177,16 @@ def test_all_eight_tables_equal_a_build_in_any_arrival_order(spark, tmp_path, mo
     assert tables.version.read(warehouse.PAGE_QUARANTINE).count() == 1
 
 
-def test_after_forty_batches_a_ledger_has_few_folders_and_a_look_up_reads_little(spark, tmp_path):
-    table, size, folders = Table("ledger", {"name": "string", "batch": "int"}, ("name",)), 20_000, []
-    for batch in range(40):
+def test_runs_are_folded_in_tiers_and_the_last_row_of_a_key_wins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledgers, "RUNS_PER_TIER", 3)
+    table, folders = Table("ledger", {"name": "bigint", "batch": "int"}, ("name",)), []
+    for batch in range(10):
         draft = Version.latest(spark, tmp_path).draft()
-        names = spark.range(batch * size, (batch + 1) * size + 1, numPartitions=1)
-        ledgers.upsert(draft, table, names.selectExpr("string(id) AS name", f"{batch} AS batch"))
+        ledgers.upsert(draft, table, spark.range(batch, batch + 2, 1, 1).selectExpr("id AS name", f"{batch} AS batch"))
         folders.append(draft.publish().run_count(table.name))
-    stored, wanted = Version.latest(spark, tmp_path), spark.createDataFrame([("5",), (str(size),)], "name string")
-
-    assert max(folders) == 11 and folders[-1] == 5
-    assert_same_rows(ledgers.look_up(stored, table, wanted), [("5", 0), (str(size), 1)])
-    near = ledgers.rows_near(stored, table, wanted)
-    near.collect()
-    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() < 0.05 * 40 * size
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    current = ledgers.current_by_key(Version.latest(spark, tmp_path), table)
+    assert_same_rows(current, [(n, min(n, 9)) for n in range(11)])
 
 
 def test_a_markup_alert_is_raised_beyond_one_percent_and_withdrawn_by_late_fetches(spark, tmp_path):
