@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import cycle, pairwise
@@ -15,7 +16,7 @@ from linernotes.operators import normalize, records
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.extract import extract_content
 from linernotes.operators.stacking import stack
-from linernotes.plans import insert, load, maintenance, summaries
+from linernotes.plans import cataloguing, insert, load, maintenance, summaries
 from linernotes.schemas import (
     ARTIST_REVIEW_MAP,
     ARTISTS,
@@ -103,6 +104,21 @@ def append_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.append_summary(before, load.append_warehouse(read_table(spark, data_dir, REVIEW_PAGES), folder))
 
 
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a copy of the warehouse in the catalog, then append to it, and show what new sessions see each time."""
+    folder, namespace = new_path(spark, "warehouse"), f"reviews_{uuid.uuid4().hex}"
+
+    def seen_by_a_new_session(stage: str) -> DataFrame:
+        summary = cataloguing.catalog_summary(spark.newSession(), namespace)
+        return spark.createDataFrame(summary.toArrow()).selectExpr(f"'{stage}' AS stage", "*")
+
+    maintenance.copy_warehouse(spark, open_warehouse(spark, data_dir), folder)
+    cataloguing.publish_catalog(spark, folder, namespace)
+    published = seen_by_a_new_session("published")
+    load.append_warehouse(read_table(spark, data_dir, REVIEW_PAGES), folder)
+    return published.union(seen_by_a_new_session("appended"))
+
+
 def merge_refetched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the fetched pages into a copy of the stored warehouse, and show what became of each review."""
     folder = new_path(spark, "warehouse")

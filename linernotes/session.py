@@ -21,6 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise a session that has read a catalog table misses later loads until it runs REFRESH TABLE.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # One load generates more classes than the default cache holds, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
