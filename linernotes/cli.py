@@ -15,11 +15,12 @@ from linernotes.analytics.texts import search_reviews
 from linernotes.errors import LinerNotesError
 from linernotes.functions.keys import archive_key
 from linernotes.learning.semantics import GENRE_AGREEMENT, publish_related_reviews
+from linernotes.operators.lookups import complete_reviews, find_rows
 from linernotes.operators.profiles import describe_warehouse
 from linernotes.operators.records import rule_violations
 from linernotes.operators.spot_checks import lookup_body
 from linernotes.operators.views import run_sql
-from linernotes.plans import archiving, checks, collect, export, load, maintenance, summaries
+from linernotes.plans import archiving, cataloguing, checks, collect, export, load, maintenance, summaries, withdrawal
 from linernotes.plans.crawl import crawl_to_warehouse
 from linernotes.queries import crawl, loading, models, pages, reports, streams, warehouse
 from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, SPOT_CHECKS
@@ -50,6 +51,8 @@ OPTIONS = {
     "--checks": {"required": True, "help": "Parquet with url, paragraphs and snippets"},
     "--data": {"required": True, "help": "folder of <table>.parquet, or a published warehouse"},
     "--out": {"required": True, "help": "output folder"},
+    "--namespace": {"required": True, "help": "the catalog's database to publish in, created if need be"},
+    "--urls": {"required": True, "help": "text file, or folder of them, with one review path per line"},
     "--start": {"type": int, "default": 1, "help": "first listing page (default: 1)"},
     "--end": {"type": int, "help": "last listing page (default: where the listing ends)"},
     "--append": {"action": "store_true", "help": "add to the output instead of replacing it"},
@@ -60,6 +63,10 @@ OPTIONS = {
     "name": {"help": "a query name, as listed by the command 'queries'"},
     "text": {"help": "Spark SQL over the eight tables and both views"},
     "url": {"help": "a review's path"},
+    "urls": {"nargs": "+", "help": "paths of reviews"},
+    "table": {"help": "one of the eight tables"},
+    "keys": {"nargs": "+", "help": "values of the table's first column"},
+    "test": {"help": "table.column.kind, such as tombstones.review_url.relationships"},
     "words": {"nargs": "+"},
 }
 
@@ -145,6 +152,11 @@ def _test(spark: SparkSession, args: Arguments) -> Outcome:
     return checks.run_data_tests(open_warehouse(spark, args.warehouse))
 
 
+def _failures(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show the rows that fail one data test or constraint."""
+    return checks.run_one_test(open_warehouse(spark, args.warehouse), args.test)
+
+
 def _spot_check(spark: SparkSession, args: Arguments) -> Outcome:
     """Compare stored bodies with hand-written expectations."""
     return checks.run_spot_checks(open_warehouse(spark, args.warehouse), read_parquet(spark, args.checks, SPOT_CHECKS))
@@ -156,6 +168,23 @@ def _repair(spark: SparkSession, args: Arguments) -> Outcome:
     return maintenance.repair_summary(repaired)
 
 
+def _copy(spark: SparkSession, args: Arguments) -> Outcome:
+    """Copy the distinct rows of any eight tables into a warehouse that is laid out for joins and look-ups."""
+    maintenance.copy_warehouse(spark, open_warehouse(spark, args.warehouse), args.out)
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> Outcome:
+    """Write an archive and a warehouse that hold nothing of some reviews."""
+    urls = spark.read.text(args.urls).toDF("url").where("url != ''")
+    return withdrawal.withdrawal_summary(withdrawal.withdraw_reviews(urls, args.archive, args.warehouse, args.out))
+
+
+def _publish(spark: SparkSession, args: Arguments) -> Outcome:
+    """Publish the tables and views of a warehouse in Spark's catalog, which then follows every load."""
+    cataloguing.publish_catalog(spark, args.warehouse, args.namespace)
+    return spark.sql(f"SHOW TABLES IN {args.namespace}").where("NOT isTemporary")
+
+
 def _compact(spark: SparkSession, args: Arguments) -> Outcome:
     """Fold the runs of past appends and merges into one."""
     maintenance.compact_warehouse(spark, args.warehouse)
@@ -197,6 +226,17 @@ def _lookup(spark: SparkSession, args: Arguments) -> Outcome:
     return lookup_body(open_warehouse(spark, args.warehouse)["reviews"], args.url)
 
 
+def _find(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show the rows of a table that have some keys."""
+    return find_rows(open_warehouse(spark, args.warehouse), args.table, args.keys)
+
+
+def _review(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show reviews with their artists, authors, genres and releases."""
+    wanted = spark.range(1).select(F.explode(F.lit(args.urls)).alias("url"))
+    return complete_reviews(open_warehouse(spark, args.warehouse), wanted)
+
+
 def _search(spark: SparkSession, args: Arguments) -> Outcome:
     """Find the reviews that best match some words."""
     return search_reviews(open_warehouse(spark, args.warehouse)["reviews"], args.words)
@@ -266,8 +306,12 @@ COMMANDS = {
     "merge": (_merge, "--archive --warehouse --strict"),
     "crawl": (_crawl, "--listings --fetches --out --strict"),
     "test": (_test, "--warehouse"),
+    "failures": (_failures, "--warehouse test"),
     "spot-check": (_spot_check, "--warehouse --checks"),
     "repair": (_repair, "--warehouse --out"),
+    "copy": (_copy, "--warehouse --out"),
+    "withdraw": (_withdraw, "--urls --archive --warehouse --out"),
+    "publish": (_publish, "--warehouse --namespace"),
     "compact": (_compact, "--warehouse"),
     "describe": (_describe, "--warehouse"),
     "export": (_export, "--warehouse --out"),
@@ -276,6 +320,8 @@ COMMANDS = {
     "retired": (_retired, "--out"),
     "sql": (_sql, "--warehouse text"),
     "lookup": (_lookup, "--warehouse url"),
+    "find": (_find, "--warehouse table keys"),
+    "review": (_review, "--warehouse urls"),
     "search": (_search, "--warehouse words"),
     "related": (_related, "--warehouse --out"),
     "query": (_query, "--data name"),

@@ -29,6 +29,10 @@ class DataTest(NamedTuple):
     kind: str
     parent: str | None = None
 
+    @property
+    def name(self) -> str:
+        return f"{self.table}.{self.column.replace(', ', '+')}.{self.kind}"
+
 
 DATA_TESTS = (
     DataTest("reviews", "review_url", "unique"),
@@ -67,6 +71,14 @@ CONSTRAINT_TESTS = (
 """The primary keys and required columns as tests. They all pass just when ``check_constraints`` finds nothing."""
 
 
+def named_test(name: str) -> DataTest:
+    """The data test or constraint with a name."""
+    by_name = {test.name: test for test in (*DATA_TESTS, *CONSTRAINT_TESTS)}
+    if name not in by_name:
+        raise ValueError(f"there is no test {name!r}; there are {', '.join(sorted(by_name))}")
+    return by_name[name]
+
+
 def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The keys without nulls that occur more than once, with their ``row_count``."""
     counts = rows.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("row_count"))
@@ -85,10 +97,10 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_
 
 
 def failing_rows(relations: Tables, test: DataTest) -> DataFrame:
-    """The rows behind one line of ``quality_report``."""
+    """The rows behind one line of ``quality_report``: whole rows, or for ``unique`` each key with its count."""
     rows = relations[test.table]
     if test.kind == "unique":
-        return check_unique(rows, [test.column])
+        return check_unique(rows, test.column.split(", "))
     if test.kind == "not_null":
         return check_not_null(rows, test.column)
     return check_relationship(rows, test.column, relations[test.parent], test.column)

@@ -6,16 +6,26 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linernotes.errors import DataQualityError
 from linernotes.operators.profiles import changed_rows
-from linernotes.operators.quality import CONSTRAINT_TESTS, DATA_TESTS, check_constraints, quality_report
+from linernotes.operators.quality import (
+    CONSTRAINT_TESTS,
+    DATA_TESTS,
+    check_constraints,
+    failing_rows,
+    named_test,
+    quality_report,
+)
 from linernotes.operators.spot_checks import spot_check_failures
+from linernotes.operators.stacking import stack
 from linernotes.operators.views import register_views, with_views
 from linernotes.schemas import Table, Tables
+from linernotes.sources.manifests import JSON_OPTIONS
 from linernotes.sources.scratch import stage
 from linernotes.sources.versions import Draft, Version
-from linernotes.sources.warehouse import CHECKED_RUN, Warehouse
+from linernotes.sources.warehouse import CHECKED_RUN, Warehouse, publish_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +57,25 @@ def run_data_tests(tables: Tables) -> Verdict:
     return _announce("data tests", Verdict(report.where("NOT passed").isEmpty(), report))
 
 
+def run_one_test(tables: Tables, name: str) -> Verdict:
+    """Run the data test or constraint with a name such as ``tombstones.score.not_null``. The details are its rows."""
+    test = named_test(name)
+    failures = stage(failing_rows(tables if test.table in tables else with_views(tables), test))
+    return _announce(name, Verdict(failures.isEmpty(), failures))
+
+
+def all_failing_rows(tables: Tables) -> DataFrame:
+    """What ``run_one_test`` gives for every data test, as its ``test_name`` and each ``row`` in JSON.
+
+    The tests are first counted together, so only those that fail cost a scan of their own.
+    """
+    relations = with_views(tables)
+    failed = [test for test, line in zip(DATA_TESTS, quality_report(relations).collect()) if not line.passed]
+    as_json = F.to_json(F.struct("*"), JSON_OPTIONS)
+    parts = [failing_rows(relations, test).select(F.lit(test.name), as_json) for test in failed]
+    return stack([relations["reviews"].limit(0).selectExpr("'' AS test_name", "'' AS row"), *parts])
+
+
 def run_spot_checks(tables: Tables, checks: DataFrame) -> Verdict:
     """Run hand-written checks on the stored bodies. The details are the failures."""
     failures = stage(spot_check_failures(tables["reviews"], checks))
@@ -69,7 +98,7 @@ def publish_if_clean(draft: Draft) -> Warehouse:
         raise DataQualityError("{table_name}.{column_name} fails its {test} test".format(**failed[0]))
     draft.write(TEST_RESULTS, draft.spark.createDataFrame(results[: len(DATA_TESTS)]).coalesce(1), replace=True)
     log.info("all constraints and data tests passed")
-    draft.publish()
+    publish_warehouse(draft)
     register_views(relations)
     return written
 
@@ -79,4 +108,4 @@ def publish_if_unchanged(draft: Draft, before: Tables, after: Tables) -> Version
     draft.write(COMPARISON, changed_rows(before, after), replace=True)
     if changed := draft.read(COMPARISON).where("changed_rows > 0").first():
         raise DataQualityError(f"{changed.changed_rows} rows of {changed.table_name} would be lost or gained")
-    return draft.publish()
+    return publish_warehouse(draft)

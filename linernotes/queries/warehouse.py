@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.operators import audits, normalize, profiles, quality, records, spot_checks, views
-from linernotes.plans import checks, export, maintenance
+from linernotes.operators import audits, lookups, normalize, profiles, quality, records, spot_checks, views
+from linernotes.plans import checks, export, maintenance, withdrawal
 from linernotes.schemas import REVIEW_PAGES, SPOT_CHECKS
+from linernotes.sources.archive import write_archives
 from linernotes.sources.scratch import new_path, stage
 from linernotes.sources.tables import read_table
 from linernotes.sources.warehouse import open_warehouse
@@ -44,6 +45,12 @@ def lookup_review_bodies(spark: SparkSession, data_dir: str, url: str | None = N
     return spot_checks.lookup_bodies(reviews, read_table(spark, data_dir, SPOT_CHECKS))
 
 
+def keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the tables into a warehouse that can be searched by key, and fetch the spot-checked reviews whole."""
+    keyed = maintenance.copy_warehouse(spark, open_warehouse(spark, data_dir), new_path(spark, "warehouse"))
+    return lookups.complete_reviews(keyed, read_table(spark, data_dir, SPOT_CHECKS))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 data tests over the tables and views. The overall verdict is logged."""
     return checks.run_data_tests(open_warehouse(spark, data_dir)).details
@@ -54,6 +61,11 @@ def quality_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_failures(views.with_views(open_warehouse(spark, data_dir)))
 
 
+def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rows that fail each data test, as JSON, for whoever has to mend them."""
+    return checks.all_failing_rows(open_warehouse(spark, data_dir))
+
+
 def spot_check_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-written expectations that the stored bodies do not meet. The verdict is logged."""
     return checks.run_spot_checks(open_warehouse(spark, data_dir), read_table(spark, data_dir, SPOT_CHECKS)).details
@@ -95,3 +107,12 @@ def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a copy of the warehouse that passes all tests, and account for every stored row."""
     repaired = maintenance.repair_warehouse(spark, open_warehouse(spark, data_dir), new_path(spark, "repaired"))
     return maintenance.repair_summary(repaired)
+
+
+def withdraw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the spot-checked reviews from copies of the archive and the warehouse, and measure what is left."""
+    archive, folder = new_path(spark, "archive"), new_path(spark, "warehouse")
+    write_archives(read_table(spark, data_dir, REVIEW_PAGES).dropDuplicates(list(REVIEW_PAGES.key)), archive)
+    maintenance.copy_warehouse(spark, open_warehouse(spark, data_dir), folder)
+    urls, out = read_table(spark, data_dir, SPOT_CHECKS), new_path(spark, "withdrawal")
+    return withdrawal.withdrawal_summary(withdrawal.withdraw_reviews(urls, archive, folder, out))

@@ -9,7 +9,7 @@ from linernotes.schemas import LISTING_PAGES, REVIEW_PAGES, SPOT_CHECKS
 from linernotes.sources.archive import write_archives
 from linernotes.sources.warehouse import open_warehouse
 from tests.support.pages import listing_page, review_page
-from tests.support.rows import frame, tuples, write_rows
+from tests.support.rows import assert_same_rows, frame, tuples, write_rows
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -42,6 +42,9 @@ def test_from_listings_to_sql(spark, run, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [("Olm", "8.4")]
     assert "The end." in run("lookup", "--warehouse", warehouse, "/a/")
     assert "false" in run("lookup", "--warehouse", warehouse, "' OR '1' = '1")
+    assert "First Light" in run("find", "--warehouse", warehouse, "tombstones", "/a/-0", "/b/-0")
+    assert "Olm Tapes" in run("review", "--warehouse", warehouse, "/a/", "/b/")
+    assert "standard_reviews_flat" in run("publish", "--warehouse", warehouse, "--namespace", "from_the_command_line")
     assert "/a/" in run("search", "--warehouse", warehouse, "GOOD!")
     assert "Ana Reed" in run("query", "--data", warehouse, "author_score_bias")
 
@@ -52,6 +55,16 @@ def test_failed_checks_give_status_one(run, data_dir):
     assert "missing_review" in run("spot-check", "--warehouse", data_dir, "--checks", checks, status=1)
 
 
+def test_the_rows_that_fail_one_named_test(run, spark, data_dir, duck, tmp_path):
+    saved = str(tmp_path / "rows")
+    run("failures", "--warehouse", data_dir, "tombstones.review_url.relationships", "--save", saved, status=1)
+    orphans = duck.sql("SELECT * FROM tombstones ANTI JOIN reviews USING (review_url)").fetchall()
+    assert_same_rows(spark.read.parquet(saved), orphans)
+    assert "row_count" in run("failures", "--warehouse", data_dir, "genre_review_map.review_url+genre.unique", status=1)
+    run("failures", "--warehouse", data_dir, "reviews_flat.review_url.unique")
+    assert "reviews.body.not_null" in run("failures", "--warehouse", data_dir, "nonsense", status=2)
+
+
 def test_a_refused_job_gives_status_two(run, tmp_path):
     assert "does not exist" in run("build", "--archive", tmp_path / "missing", "--out", tmp_path, status=2)
     assert "no query" in run("query", "--data", tmp_path, "nonsense", status=2)

@@ -13,7 +13,8 @@ from linernotes.queries import equivalent_sql, loading, warehouse
 from linernotes.schemas import REVIEW_PAGES, WAREHOUSE_TABLES
 from linernotes.sources.versions import Version
 from tests.support.pages import release, review_page, whole_page
-from tests.support.rows import assert_same_rows, warehouse_of, write_rows
+from tests.support.plain_crawl import grouped
+from tests.support.rows import assert_same_rows, tuples, warehouse_of, write_rows
 
 MOMENT = datetime(2024, 3, 10, 2, 30, 0, 120001)
 AWKWARD = [None, "", " a, b ", '"', '""', '\\"', "\\", "\\N", "a\r\nb\rc\n", "#", "\x00🎸", "\ufeff"]
@@ -33,6 +34,15 @@ def test_describe_warehouse(spark, data_dir, duck):
         assert [(row.row_count, row.null_count, row.distinct_count) for row in own] == expected
 
 
+def test_the_failing_rows_of_all_tests(spark, data_dir, duck):
+    found = grouped(tuples(warehouse.failing_rows(spark, data_dir)), lambda row: row[0])
+    report = duck.sql(equivalent_sql("quality_report")).fetchall()
+    failures = {".".join(line[:3]): line[3] for line in report if line[3]}
+    assert {name: len(rows) for name, rows in found.items()} == failures
+    nameless = [json.loads(row) for _, row in found["artists.name.not_null"]]
+    assert_same_rows(nameless, duck.sql("SELECT * FROM artists WHERE name IS NULL").fetchall())
+
+
 def test_awkward_values_survive_an_export_for_any_reader(spark, tmp_path):
     reviews = [(f"/{at:02}/", None, MOMENT, body) for at, body in enumerate(AWKWARD)]
     published = export.export_dataset(warehouse_of(spark, reviews=reviews * 2), tmp_path)
@@ -87,12 +97,15 @@ def test_every_review_file_is_accounted_for(spark, tmp_path):
     loadable = [
         ("/a", MOMENT, page), ("/a/", MOMENT, page), ("/a/", datetime.max, None), ("/é [1]/?x=*+%20", MOMENT, page)
     ]
-    unnameable = [(url, MOMENT, page) for url in ("/" + "é" * 200, "/a\x00/", "/", "https://other.example/")]
+    unnameable = [(url, MOMENT, page) for url in ("/" + "é" * 200, "/a\x00/")]
+    loadable += [(url, MOMENT, page) for url in ("/", "https://other.example/")]
     fetches = [*loadable, *unnameable, ("/unsound/", MOMENT, review_page(date=None))]
     write_rows(tmp_path / "review_pages.parquet", REVIEW_PAGES, fetches)
     expected = [
         ("a.json.gz", "/a/", MOMENT, True, body_chars, 7),
         ("é [1]__?x=*+%20.json.gz", "/é [1]/?x=*+%20", MOMENT, True, body_chars, 7),
+        (".json.gz", "/", MOMENT, True, body_chars, 7),
+        ("https:____other.example.json.gz", "https://other.example/", MOMENT, True, body_chars, 7),
         ("unsound.json.gz", "/unsound/", MOMENT, False, None, 0),
     ]
     assert_same_rows(loading.load_review_files(spark, str(tmp_path)), expected)
