@@ -40,11 +40,15 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-TEXT, IS_PROSE, HEADLINE, ARTICLE, MAIN, HEADER, FURNITURE = (1 << bit for bit in range(7))
+TEXT, IS_PROSE, HEADING, HEADLINE, EXHIBIT, CELL, ARTICLE, MAIN, SECTION, HEADER = (1 << bit for bit in range(10))
+FURNITURE_TAG, FURNITURE_NAME, LEADING_FURNITURE_NAME, HAS_CLASS, HAS_ID = (1 << bit for bit in range(10, 15))
 _TAG_MARKS = {
     **dict.fromkeys(PROSE, IS_PROSE),
-    **dict.fromkeys(FURNITURE_TAGS, FURNITURE),
-    **{"h1": IS_PROSE | HEADLINE, "article": ARTICLE, "main": MAIN, "header": HEADER},
+    **dict.fromkeys(HEADINGS, IS_PROSE | HEADING),
+    **dict.fromkeys(("blockquote", "figure", "pre"), IS_PROSE | EXHIBIT),
+    **dict.fromkeys(FURNITURE_TAGS, FURNITURE_TAG),
+    **{"h1": IS_PROSE | HEADING | HEADLINE, "table": EXHIBIT, "tr": CELL, "td": CELL, "th": CELL},
+    **{"article": ARTICLE, "main": MAIN, "section": SECTION, "header": HEADER},
 }
 
 
@@ -72,10 +76,13 @@ class _Open(NamedTuple):
 
 def _attribute_marks(attributes: dict[str, str | None]) -> int:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = [word.lower() for word in _NAME_WORD.findall(names)]
     is_article = attributes.get("role") == "article" or attributes.get("itemprop") == "articleBody"
     return (
-        FURNITURE * (not FURNITURE_WORDS.isdisjoint(words))
+        FURNITURE_NAME * (not FURNITURE_WORDS.isdisjoint(words))
+        | LEADING_FURNITURE_NAME * (not FURNITURE_WORDS.isdisjoint(words[:1]))
+        | HAS_CLASS * bool(attributes.get("class") or attributes.get("role"))
+        | HAS_ID * bool(attributes.get("id"))
         | HEADER * ("header" in words)
         | ARTICLE * is_article
         | MAIN * (attributes.get("role") == "main")

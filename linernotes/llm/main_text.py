@@ -1,171 +1,280 @@
 """Extract the article from web pages with a graphical model over their DOM trees.
 
-Every block element and every run of text is either content or boilerplate. Each has evidence of its
-own, and a potential ties it to its parent. Sum-product message passing gives every node's marginal,
-so a short paragraph is carried by the article around it and a long advert is sunk by its container.
+Every block element and every run of text has features of its own: what it is called, where it stands, and
+how dense its text is. ``tree_model`` turns those into potentials between parents and children, and passes
+messages up and down. So a short paragraph is carried by the article around it, and a long advert is sunk
+by its container. No name decides anything by rule.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linernotes.llm import dom, tree_model
 from linernotes.llm.arrays import bounds_of, owners
 from linernotes.llm.batches import annotate
-from linernotes.llm.crf import Forest, Weights, fit, sum_product
-from linernotes.llm.dom import ARTICLE, FURNITURE, HEADER, HEADLINE, IS_PROSE, MAIN, TEXT, Node, Page
+from linernotes.llm.crf import Forest
 from linernotes.llm.fitting import bounded_sample
+from linernotes.llm.typesetting import Typesetter
 
 BLOCK_SEPARATOR = "\n\n"
 
-# What each feature of a node is believed to say before any label is seen. Positive speaks for content.
+# Each feature, with where training starts for its weights in the potentials ``stays``, ``passes`` and ``opens``.
 BELIEFS = {
-    "constant": -2.0,
-    "in_furniture": -14.0,
-    "in_landmark": 4.0,
-    "outside_landmark": -4.0,
-    "in_densest_prose": 4.0,
-    "follows_headline": 1.5,
-    "is_headline": 4.0,
-    "length": 1.0,
-    "link_share": -3.0,
-    "in_link_list": -9.0,
+    "constant": (4, 0, 0),
+    "is_box": (-1, 0, 0),
+    "is_page": (0, 0, 0),
+    "furniture_tag": (-5, -2, -2),
+    "furniture_name": (-2, -1, -1),
+    "furniture_name_leads": (-2, -1, -1),
+    "header": (-2, -1, -1),
+    "article": (0, 1, 2),
+    "main": (0, 2, 1),
+    "has_class": (0, 0, 0),
+    "has_id": (0, 0, 0),
+    "link_share": (-1, 0, -2),
+    "is_link_list": (-5, 0, -2),
+    "holds_headline": (2, 1, 2),
+    "starts_with_headline": (0, 0, 0),
+    "starts_with_heading": (0, 0, 0),
+    "is_only_headings": (0, 0, 0),
+    "is_headline": (0, 0, 0),
+    "is_exhibit": (0, 0, 0),
+    "is_cell": (0, 0, 0),
+    "is_plain_twin": (0, 0, 0),
+    "has_paragraphs": (0, 0, 0),
+    "has_heading": (0, 0, 0),
+    "has_bare_text": (0, 0, 0),
+    "holds_thread": (0, 0, 0),
+    "has_twins": (0, 0, 0),
+    "is_chapter": (0, 0, 0),
+    "is_named_chapter": (0, 0, 0),
+    "is_named_heading": (0, 0, 0),
+    "is_named_thread": (0, 0, 0),
+    "is_named_paragraph": (0, 0, 0),
+    "is_own_header": (2, 0, 0),
+    "is_site_header": (-10, 0, 0),
+    "is_titled_landmark": (0, 0, 0),
+    "holds_titled_landmark": (0, 0, 0),
+    "interrupts": (0, 0, 0),
+    "follows_heading": (0, 0, 0),
+    "precedes_headline": (0, 0, 0),
+    "is_first": (0, 0, 0),
+    "is_last": (0, 0, 0),
+    "is_wrapper": (0, 0, 0),
+    "block_length": (0, 0, 0),
+    "share_of_parent": (0, 0, 0),
 }
-PRIOR = Weights(tuple(BELIEFS.values()), leave=-1.0, enter=-1.0)
-PRIOR_PULL = 50.0
+# What the upward messages say a node would keep if it were content. Only ``passes`` and ``opens`` can use that.
+KEPT_BELIEFS = {"kept_length": (0, 0, 1), "kept_share": (0, 0, 2), "kept_purity": (0, 0, 2)}
+PRIOR_PULL = 0.3
+_NAMES = [*BELIEFS, *KEPT_BELIEFS]
+_NAMING = ["furniture_tag", "furniture_name", "furniture_name_leads", "header", "article", "main"]
+
+
+class PageModel(NamedTuple):
+    """The weights of the three potentials, in the order of ``BELIEFS`` and then of ``KEPT_BELIEFS``."""
+
+    stays: tuple[float, ...]
+    passes: tuple[float, ...]
+    opens: tuple[float, ...]
+
+
+_STAYS, _PASSES, _OPENS = zip(*(BELIEFS | KEPT_BELIEFS).values())
+PRIOR = PageModel(_STAYS[: len(BELIEFS)], _PASSES, _OPENS)
 
 
 class Pages:
     """The trees of several pages as one forest, with what is known of each node."""
 
     def __init__(self, sources: list[bytes]):
-        pages = [Page(source.decode("utf-8-sig", "replace")) for source in sources]
+        pages = [dom.Page(source.decode("utf-8-sig", "replace")) for source in sources]
         self.bounds = bounds_of([len(page.nodes) for page in pages])
         self.texts = [page.texts.get(number) for page in pages for number in range(len(page.nodes))]
         self.page = owners(self.bounds)
         self.root = self.bounds[self.page]
-        table = np.array([node for page in pages for node in page.nodes], np.int64).reshape(-1, len(Node._fields))
-        self.nodes = Node(*table.T)
+        table = np.array([node for page in pages for node in page.nodes], np.int64).reshape(-1, len(dom.Node._fields))
+        self.nodes = dom.Node(*table.T)
         self.forest = Forest(np.where(self.nodes.depth > 0, self.nodes.parent + self.root, -1), self.nodes.depth)
         self.characters = self.forest.subtree_sums(self.nodes.characters)
+        self.parent = np.maximum(self.forest.parent, self.root)
+        self.is_box = ~self._marked(dom.TEXT | dom.IS_PROSE) & ((self.characters > 0) | (self.nodes.depth == 0))
+        self.plain = self.nodes.characters - self.nodes.link_characters
 
     def _marked(self, marks: int) -> np.ndarray:
         return self.nodes.marks & marks > 0
 
-    def _first(self, flags: np.ndarray) -> np.ndarray:
-        """Of the flagged nodes, each page's first."""
-        seen = bounds_of(flags)
-        return flags & (seen[:-1] == seen[self.root])
-
-    def _on_page(self, flags: np.ndarray) -> np.ndarray:
-        """All nodes of the pages that have a flagged node."""
-        return (np.diff(bounds_of(flags)[self.bounds]) > 0)[self.page]
-
-    def declared(self) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes that the markup itself places in furniture, and those it places in the article."""
-        forest = self.forest
-        in_any_landmark = forest.within(self._marked(ARTICLE | MAIN))
-        # A wrapper may be named after furniture, as in "has-sidebar". It holds the page's heart and most of its text.
-        hearts = self._marked(MAIN) | self._marked(HEADLINE)
-        hearts |= self._first(self._marked(ARTICLE) & ~self._marked(FURNITURE)) & ~self._on_page(hearts)
-        wraps = (forest.subtree_sums(hearts) > 0) & (2 * self.characters > self.characters[self.root])
-        wraps |= forest.subtree_sums(self._marked(HEADLINE) & in_any_landmark) > 0
-        furniture = forest.within((self._marked(FURNITURE) | self._marked(HEADER) & ~in_any_landmark) & ~wraps)
-        articles = self._marked(ARTICLE) & ~furniture
-        return furniture, forest.within(np.where(self._on_page(articles), articles, self._marked(MAIN) & ~furniture))
-
-    def _densest_prose(self, usable: np.ndarray, favoured: np.ndarray) -> np.ndarray:
-        """Each page's container with the most running text of its own, and its siblings of the same look."""
-        parent, nodes = self.forest.parent, np.arange(len(self.page))
-        container, transparent = nodes.copy(), self._marked(TEXT | IS_PROSE)
-        for level in self.forest.levels:
-            container[level] = np.where(transparent[level], container[parent[level]], level)
-        plain = (self.nodes.characters - self.nodes.link_characters) * usable
-        prose = np.bincount(container, plain * (1 + 3 * favoured), len(nodes))
-        best = np.flatnonzero(self._first(prose == np.maximum.reduceat(prose, self.bounds[:-1])[self.page]))[self.page]
-        chosen = (prose > 0) & (parent == parent[best]) & (self.nodes.look == self.nodes.look[best])
-        # Text that lies directly in the body does not make everything else in the body content.
-        return np.where(best == self.root, chosen[container], self.forest.within(chosen))
-
-    def features(self, furniture: np.ndarray, landmark: np.ndarray) -> np.ndarray:
-        """One row per node, given what the markup declares. Nodes without any text have no evidence."""
-        forest = self.forest
-        link_share = forest.subtree_sums(self.nodes.link_characters) / np.maximum(self.characters, 1)
-        mostly_links = link_share > 0.7
-        link_list = forest.within(mostly_links & (forest.subtree_sums(self.nodes.links) > 1)) & mostly_links
-        outside = self._on_page(landmark) & ~landmark
-        usable = ~furniture & ~outside
-        headline = self._first(self._marked(HEADLINE) & usable & ~mostly_links)
-        section = np.zeros(len(headline), bool)
-        section[forest.parent[headline]] = True
-        passed = bounds_of(headline)
-        follows = forest.within(section & (self.nodes.depth > 0)) & (section | (passed[1:] > passed[self.root]))
+    def _children(self, flags: np.ndarray) -> np.ndarray:
+        """For each node, how many of its children have text and are flagged."""
+        return np.bincount(self.parent, flags & (self.characters > 0) & (self.nodes.depth > 0), len(flags))
+
+    def _twins(self, flags: np.ndarray) -> np.ndarray:
+        """The flagged nodes that have a flagged sibling of the same look."""
+        _, kind = np.unique(self.parent << 32 | self.nodes.look, return_inverse=True)
+        return flags & (np.bincount(kind, flags)[kind] > 1)
+
+    def features(self) -> np.ndarray:
+        """One row per node. A name counts only for the element that bears it."""
+        forest, marked, box, parent = self.forest, self._marked, self.is_box, self.parent
+        size, leaves = np.maximum(self.characters, 1), np.flatnonzero(marked(dom.TEXT))
+        first_leaf = bounds_of(marked(dom.TEXT))[:-1]
+        end_leaf = first_leaf + forest.subtree_sums(marked(dom.TEXT)).astype(np.int64)
+
+        def leaves_before(flags: np.ndarray) -> np.ndarray:
+            return bounds_of(flags[leaves] & (self.plain[leaves] > 0))
+
+        headings, headlines, exhibits = (
+            leaves_before(forest.within(marked(kind))) for kind in (dom.HEADING, dom.HEADLINE, dom.EXHIBIT)
+        )
+        second_leaf = np.minimum(first_leaf + 1, end_leaf)
+        previous_leaf = np.maximum(first_leaf - 1, first_leaf[parent])
+        starts_with_heading = box & (headings[second_leaf] > headings[first_leaf])
+        link_share = forest.subtree_sums(self.nodes.link_characters) / size
+        is_paragraph = ~box & ~marked(dom.HEADING) & (link_share < 0.5)
+        has_twins, is_chapter = self._twins(box), self._twins(starts_with_heading) | self._twins(marked(dom.SECTION))
+        has_paragraphs, holds_thread = self._children(is_paragraph) > 0, self._children(has_twins & ~is_chapter) > 0
+        is_named, is_landmark = marked(dom.FURNITURE_NAME), marked(dom.ARTICLE | dom.MAIN)
+        is_titled = is_landmark & starts_with_heading
+        holds_titled = forest.subtree_sums(is_titled) > is_titled
         features = {
-            "constant": np.ones(len(headline)),
-            "in_furniture": furniture,
-            "in_landmark": landmark,
-            "outside_landmark": outside & (forest.subtree_sums(landmark) == 0),
-            "in_densest_prose": self._densest_prose(usable, follows),
-            "follows_headline": follows,
-            "is_headline": forest.within(headline),
-            "length": np.minimum(np.log1p(self.characters) / 6, 1),
-            "link_share": link_share,
-            "in_link_list": link_list,
+            "constant": np.ones(len(box)),
+            "is_box": box,
+            "is_page": self.nodes.depth == 0,
+            "furniture_tag": marked(dom.FURNITURE_TAG),
+            "furniture_name": is_named,
+            "furniture_name_leads": marked(dom.LEADING_FURNITURE_NAME),
+            "header": marked(dom.HEADER),
+            "article": marked(dom.ARTICLE),
+            "main": marked(dom.MAIN),
+            "has_class": box & marked(dom.HAS_CLASS),
+            "has_id": box & marked(dom.HAS_ID),
+            "link_share": link_share * box,
+            "is_link_list": (link_share > 0.7) & (forest.subtree_sums(self.nodes.links) > 1),
+            "holds_headline": box & (headlines[end_leaf] > headlines[first_leaf]),
+            "starts_with_headline": box & (headlines[second_leaf] > headlines[first_leaf]),
+            "starts_with_heading": starts_with_heading,
+            "is_only_headings": box & (headings[end_leaf] - headings[first_leaf] == end_leaf - first_leaf),
+            "is_headline": marked(dom.HEADLINE),
+            "is_exhibit": box & (exhibits[end_leaf] - exhibits[first_leaf] == end_leaf - first_leaf),
+            "is_cell": marked(dom.CELL),
+            "is_plain_twin": has_twins & ~marked(dom.CELL | dom.HAS_ID | dom.ARTICLE) & ~is_named,
+            "has_paragraphs": box & has_paragraphs,
+            "has_heading": box & (self._children(marked(dom.HEADING)) > 0),
+            "has_bare_text": box & (self._children(marked(dom.TEXT)) > 0),
+            "holds_thread": holds_thread,
+            "has_twins": has_twins,
+            "is_chapter": is_chapter,
+            "is_named_chapter": is_chapter & is_named,
+            "is_named_heading": marked(dom.HEADING) & is_named,
+            "is_named_thread": holds_thread & is_named,
+            "is_named_paragraph": is_paragraph & is_named,
+            "is_own_header": marked(dom.HEADER) & is_landmark[parent],
+            "is_site_header": marked(dom.HEADER) & (~is_landmark & holds_titled)[parent],
+            "is_titled_landmark": is_titled,
+            "holds_titled_landmark": holds_titled,
+            "interrupts": box & has_paragraphs[parent] & marked(dom.HAS_CLASS | dom.HAS_ID) & ~is_chapter,
+            "follows_heading": box & (headings[first_leaf] > headings[previous_leaf]),
+            "precedes_headline": box & (headlines[end_leaf[parent]] > headlines[end_leaf]),
+            "is_first": box & (first_leaf == first_leaf[parent]),
+            "is_last": box & (end_leaf == end_leaf[parent]),
+            "is_wrapper": box & (self._children(box) == 1) & (self._children(~box) == 0),
+            "block_length": box * np.log(size / np.maximum(end_leaf - first_leaf, 1)).clip(max=6) / 3,
+            "share_of_parent": box * self.characters / size[parent],
         }
-        return np.column_stack([features[name] for name in BELIEFS]) * (self.characters > 0)[:, None]
+        return np.column_stack([features[name] for name in BELIEFS])
+
+    def boxes(self, features: np.ndarray, stays: np.ndarray) -> tuple[np.ndarray, Forest, np.ndarray]:
+        """The nodes at or above a container, their forest, and their features for ``passes`` and for ``opens``."""
+        chosen = np.flatnonzero(self.forest.subtree_sums(self.is_box) > 0)
+        parent = np.where(self.nodes.depth[chosen] > 0, np.searchsorted(chosen, self.parent[chosen]), -1)
+        kept = tree_model.kept_sums(self.forest, stays, self.plain)
+        most = np.maximum.reduceat(kept, self.bounds[:-1])[self.page]
+        learnt = {
+            "kept_length": np.log1p(kept).clip(max=8) / 3,
+            "kept_share": kept / np.maximum(most, 1),
+            "kept_purity": kept / np.maximum(self.characters, 1),
+        }
+        columns = np.column_stack([features, *(learnt[name] for name in KEPT_BELIEFS)])[chosen]
+        # A mere wrapper says nothing but its name about the way to the article, however many are nested.
+        is_silent = columns[:, [_NAMES.index("is_wrapper")]] * ~np.isin(_NAMES, _NAMING)
+        return chosen, Forest(parent, self.nodes.depth[chosen]), np.stack([columns * (1 - is_silent), columns])
+
+    def content(self, model: PageModel) -> np.ndarray:
+        """Each node's marginal probability of being content."""
+        features = self.features()
+        stays, opened = tree_model.potentials(features, model.stays), np.zeros(len(features))
+        chosen, forest, known = self.boxes(features, stays)
+        opened[chosen] = tree_model.locate(forest, *tree_model.potentials(known, model[1:])).opened
+        return tree_model.content_marginals(self.forest, opened, stays)
 
     def joined(self, chosen: np.ndarray) -> list[str]:
         """Per page, the chosen runs of text in page order."""
-        leaves = np.flatnonzero(chosen & self._marked(TEXT))
+        leaves = np.flatnonzero(chosen & self._marked(dom.TEXT))
         by_page = np.split(leaves, np.searchsorted(leaves, self.bounds[1:-1]))
         return [BLOCK_SEPARATOR.join([self.texts[leaf] for leaf in own.tolist()]) for own in by_page]
 
 
-def _small_pages(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
-    return bounded_sample(pages.dropna().where(F.octet_length("html") <= max_page_bytes), max_pages)
+def train(sources: list[bytes], main_texts: list[str]) -> PageModel:
+    """Fit the potentials. An article opens at the innermost container of its blocks, and reaches down to them."""
+    trees, blocks = Pages(sources), [set(text.split(BLOCK_SEPARATOR)) for text in main_texts]
+    listed = trees.forest.subtree_sums(np.array([text in blocks[page] for text, page in zip(trees.texts, trees.page)]))
+    holds_all = (listed > 0) & (listed == listed[trees.root]) & trees.is_box
+    enclosing = trees.forest.subtree_sums(holds_all)
+    opened, passed = holds_all & (enclosing == 1), enclosing > holds_all
+    content = trees.forest.within(opened) & (listed > 0)
+
+    features, shown = trees.features(), content[trees.parent] & (trees.nodes.depth > 0)
+    stays = tree_model.fit_staying(features[shown], content[shown], np.array(PRIOR.stays), PRIOR_PULL)
+    chosen, forest, known = trees.boxes(features, tree_model.potentials(features, stays))
+    located = tree_model.fit_locating(forest, known, passed[chosen], opened[chosen], np.array(PRIOR[1:]), PRIOR_PULL)
+    return PageModel(*(tuple(weights.tolist()) for weights in (stays, *located)))
 
 
-def self_labelled_pages(pages: DataFrame, max_pages: int = 400, max_page_bytes: int = 200_000) -> DataFrame:
-    """Training pages that need no annotator: ``html`` and ``main_text`` of a sample of pages that mark their article.
+def typeset_pages(pages: DataFrame, count: int = 2500, max_sources: int = 100) -> DataFrame:
+    """About ``count`` training pages that need no annotator, as ``html`` and ``main_text``.
 
-    The label is the text within ``article`` or ``main`` and outside elements named as furniture.
+    Their words come from the ``html`` of at most ``max_sources`` pages of any size, and their layouts from
+    ``typesetting``. Without any words there are no pages.
     """
+    sample = bounded_sample(pages.selectExpr("binary(html)").dropna(), max_sources)
+    copies = -(-count // max(sample.count(), 1))
 
-    def read_markup(sources: list[bytes]) -> list[list[str]]:
-        trees = Pages(sources)
-        furniture, landmark = trees.declared()
-        return [trees.joined(landmark & ~furniture)]
+    def typeset(sources: list[bytes], seeds: pa.Array) -> list[list]:
+        made = []
+        for source, seed in zip(sources, seeds.to_pylist()):
+            words = " ".join(dom.Page(source.decode("utf-8-sig", "replace")).texts.values()).split()
+            layouts = [Typesetter(words, seed + copy) for copy in range(copies if words else 0)]
+            made.append([(page.html, BLOCK_SEPARATOR.join(page.blocks)) for page in layouts])
+        return [made]
 
-    sample = _small_pages(pages.selectExpr("string(html)"), max_pages, max_page_bytes)
-    return annotate(sample, read_markup, ["html"], "main_text string").where("main_text != ''")
+    schema = "made array<struct<html: string, main_text: string>>"
+    return annotate(sample, typeset, ["html", F.xxhash64("html")], schema).select(F.inline("made"))
 
 
-def fit_page_model(labelled: DataFrame, max_pages: int = 400, max_page_bytes: int = 200_000) -> Weights:
-    """Train on at most ``max_pages`` rows of ``html`` and ``main_text``, each of at most ``max_page_bytes``.
+def fit_page_model(labelled: DataFrame, max_pages: int = 3000, max_bytes: int = 16 << 20) -> PageModel:
+    """Train on a random sample of rows of ``html`` and ``main_text``, whose blocks an empty line separates.
 
-    A run of text is content if it is a block of ``main_text``, and an element if most of its text is.
-    Each page is shown twice, the second time without the names that give its parts away, so that the
-    model also learns to read pages that name nothing. Rows with a null are ignored and copies count
-    once. With nothing left, the result is ``PRIOR``.
+    The sample ends at ``max_pages`` rows, or with the row that takes its html beyond ``max_bytes``. So a page
+    of any size can be in it. Rows with a null are ignored and copies count once. With nothing left, the
+    result is ``PRIOR``.
     """
-    rows = _small_pages(labelled.selectExpr("binary(html)", "main_text"), max_pages, max_page_bytes).collect() * 2
-    if not rows:
-        return PRIOR
-    trees = Pages([bytes(row.html) for row in rows])
-    blocks = [set(row.main_text.split(BLOCK_SEPARATOR)) for row in rows]
-    listed = np.array([text in blocks[page] for text, page in zip(trees.texts, trees.page)])
-    content = 2 * trees.forest.subtree_sums(trees.nodes.characters * listed) > trees.characters
-    named = trees.page < len(rows) // 2
-    furniture, landmark = trees.declared()
-    return fit(trees.forest, trees.features(furniture & named, landmark & named), content, PRIOR, PRIOR_PULL)
-
-
-def extract_main_text(pages: DataFrame, model: Weights = PRIOR, min_probability: float = 0.5) -> DataFrame:
+    sample = bounded_sample(labelled.selectExpr("binary(html)", "main_text").dropna(), max_pages)
+    so_far = F.sum(F.length("html")).over(Window.orderBy(F.sha2("html", 256), "main_text"))
+    rows = sample.withColumn("before", so_far - F.length("html")).where(F.col("before") < max_bytes).collect()
+    return train([bytes(row.html) for row in rows], [row.main_text for row in rows]) if rows else PRIOR
+
+
+def extract_main_text(pages: DataFrame, model: PageModel = PRIOR, min_probability: float = 0.5) -> DataFrame:
     """Add to each row the ``text`` of the article in its whole ``html``, and ``n_chars``, without a shuffle.
 
     The text is the blocks whose marginal reaches ``min_probability``, in page order, joined by an empty
-    line. Character references are decoded, and white space within a block becomes one space.
+    line. Character references are decoded, and white space within a block becomes one space. A marginal
+    that ties with the threshold counts. Equally dense articles side by side are taken as parts of one.
 
     Null or empty html, or a page without an article, gives an empty text. Pages of any length and
     depth are read whole, and broken markup is mended. Pages are judged one by one, so repeated rows get
@@ -175,8 +284,7 @@ def extract_main_text(pages: DataFrame, model: Weights = PRIOR, min_probability:
 
     def extract(sources: list[bytes]) -> list[list]:
         trees = Pages(sources)
-        evidence = trees.features(*trees.declared()) @ model.features
-        texts = trees.joined(sum_product(trees.forest, evidence, model.leave, model.enter).content >= min_probability)
+        texts = trees.joined(trees.content(model) >= min_probability)
         return [texts, [len(text) for text in texts]]
 
     return annotate(pages, extract, ["html"], "text string, n_chars long")

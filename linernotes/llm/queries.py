@@ -18,7 +18,7 @@ from linernotes.llm.curriculum import dealt_schedules, mix_sources
 from linernotes.llm.decontamination import find_contamination
 from linernotes.llm.language_id import fit_identifier, identify_language
 from linernotes.llm.line_quality import fit_line_model, judge_quality
-from linernotes.llm.main_text import extract_main_text, fit_page_model, self_labelled_pages
+from linernotes.llm.main_text import extract_main_text, fit_page_model, typeset_pages
 from linernotes.llm.near_dedup import near_duplicates
 from linernotes.llm.sentence_pieces import encode, load_piece_model
 from linernotes.llm.source_divergence import audit_sources
@@ -81,10 +81,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of every page, by a model trained on pages that mark their own article."""
+    """The main text of every page, by a model trained on their words set into random layouts."""
     pages = read(spark, folder, "pages")
     with scratch.temporary_stage(spark) as stage:
-        model = fit_page_model(stage(self_labelled_pages(pages)))
+        model = fit_page_model(stage(typeset_pages(pages)))
     return extract_main_text(pages, model).select("page_id", "url", "text", "n_chars")
 
 

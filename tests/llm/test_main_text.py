@@ -1,14 +1,19 @@
-"""Extraction from made-up pages, in layouts that the model has and has not been trained on."""
+"""Extraction from made-up pages, in hand-written layouts that the model has never been trained on."""
 
 import time
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from linernotes.llm import main_text, tree_model
+from linernotes.llm.crf import Forest
 from linernotes.llm.dom import Page
-from linernotes.llm.main_text import PRIOR, Pages, extract_main_text, fit_page_model, self_labelled_pages
+from linernotes.llm.fitting import sigmoid
+from linernotes.llm.main_text import PRIOR, Pages, extract_main_text, fit_page_model, typeset_pages
+from linernotes.llm.typesetting import Typesetter
 from tests.llm.samples import prose, with_clashing_columns
 from tests.support.rows import assert_same_rows
 
@@ -40,6 +45,19 @@ LAYOUTS = {
     "wrapped in a form": (
         "<form id=page><div class=nav>{links}</div><div>{h1}{body}</div><div class=foot>{short}</div></form>"
     ),
+    "an article named like furniture": (
+        "<header><h1>Site</h1><nav>{links}</nav></header>"
+        "<article class='post category-social'>{h2}{body}</article><footer>{short}</footer>"
+    ),
+    "sections named like furniture": "<nav>{links}</nav><article>{h1}{sections}</article><footer>{short}</footer>",
+    "the only article is a teaser": (
+        "<nav>{links}</nav><main><div>{h1}{body}</div></main>"
+        "<div><article><h3><a href=/next>Next</a></h3><p>{short}</p></article></div><footer>{short}</footer>"
+    ),
+    "foreign names": (
+        "<nav>{links}</nav><article>{h1}{body}<div class=werbung>{short}</div>"
+        "<div id=kommentare><h3>Kommentare</h3><p>{long}</p></div></article><footer>{short}</footer>"
+    ),
 }
 
 
@@ -48,7 +66,12 @@ def page(layout, seed):
     blocks = [
         prose(6, seed), *(" ".join(prose(size, f"{seed} {size}").split()) for size in (60, 2, 25, 90)[: 1 + seed % 4])
     ]
+    names = "related-work", "side-effects", "discussion"
+    sections = {name: " ".join(prose(40, f"{seed} {name}").split()) for name in names}
     html = LAYOUTS[layout].format(
+        h2=f"<h2>{blocks[0]}</h2>",
+        sections=f"<p>{blocks[1]}</p>"
+        + "".join(f"<section id={name}><h2>{name}</h2><p>{text}</p></section>" for name, text in sections.items()),
         h1=f"<h1>{blocks[0]}</h1>",
         body="".join(
             f"<p>{block.replace(' ', ' <a href=/x>', 1).replace('o', '</a>o', 9)}</a>" for block in blocks[1:]
@@ -57,13 +80,15 @@ def page(layout, seed):
         short=prose(8, f"short {seed}"),
         long=prose(70, f"long {seed}"),
     )
+    if "{sections}" in LAYOUTS[layout]:
+        blocks[2:] = [block for section in sections.items() for block in section]
     return html, "\n\n".join(blocks)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     pages = spark.createDataFrame([(at, page("plain", at)[0]) for at in range(100, 400)] + [(None, None)], PAGES)
-    return fit_page_model(self_labelled_pages(pages))
+    return fit_page_model(typeset_pages(pages))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -73,6 +98,44 @@ def test_held_out_pages_of_any_layout(spark, model, layout):
     assert_same_rows(extracted.select("page_id", "text", "n_chars"), [(at, text, len(text)) for at, _, text in pages])
 
 
+def test_most_random_layouts_come_out_whole_and_none_without_the_potential_that_carries_content(model):
+    made = [Typesetter(prose(3000, "held out").split(), seed) for seed in range(400)]
+    trees = Pages([page.html.encode() for page in made if page.blocks])
+
+    def share_right(weights):
+        texts = trees.joined(trees.content(weights) > 0.5)
+        return np.mean(np.array(texts) == ["\n\n".join(page.blocks) for page in made if page.blocks])
+
+    assert share_right(model) >= 0.75 > 0.6 > share_right(PRIOR)
+    assert share_right(model._replace(stays=np.zeros(len(model.stays)))) == 0
+
+
+def test_the_marginals_equal_an_enumeration_of_all_labellings():
+    parent, depth = np.array([-1, 0, 1, 1, 0, 4, 5]), np.array([0, 1, 2, 2, 1, 2, 3])
+    stays, passes, opens = np.random.default_rng(7).normal(size=(3, len(parent)))
+    weights = {}
+    for content in product([False, True], repeat=len(parent)):
+        is_below = [above >= 0 and content[above] for above in parent]
+        tops = [node for node, own in enumerate(content) if own and not is_below[node]]
+        weight = np.prod(sigmoid(np.where(content, stays, -stays))[is_below]) * (len(tops) < 2)
+        for node in tops:
+            weight *= np.exp(opens[node])
+            while (node := parent[node]) >= 0:
+                weight *= np.exp(passes[node])
+        weights[content] = weight
+    located = tree_model.locate(forest := Forest(parent, depth), passes, opens)
+    assert located.log_normaliser == pytest.approx(np.log(sum(weights.values())))
+    expected = np.average(list(weights), axis=0, weights=list(weights.values()))
+    assert tree_model.content_marginals(forest, located.opened, stays) == pytest.approx(expected)
+
+
+def test_the_training_sample_is_bounded_in_bytes_and_takes_pages_of_any_size(spark, monkeypatch):
+    large = spark.createDataFrame([(f"<p>{at} " + "word " * 60_000, "") for at in range(5)], ["html", "main_text"])
+    monkeypatch.setattr(main_text, "train", lambda sources, _: len(sources))
+    assert [fit_page_model(large, max_bytes=limit) for limit in (1, 700_000, 1 << 24)] == [1, 3, 5]
+    assert typeset_pages(large, count=10).count() == 10
+
+
 def test_labelled_pages_can_teach_another_taste(spark):
     without_headline = [(html, text.partition("\n\n")[2]) for html, text in (page("plain", at) for at in range(1500))]
     model = fit_page_model(
@@ -94,6 +157,7 @@ def test_odd_pages(spark, model):
             "<article><h1>A&nbsp;b</h2><p><b>c<br>d<p>e<!-- f -->g<span hidden>h</span> &#x1F642;<p",
             "A b\n\nc d\n\neg 🙂",
         ),
+        (7, f"<article><h2>Twin</h2><p>{prose(17, 7)}</article>" * 2, "\n\n".join(["Twin", prose(17, 7)] * 2)),
         (5, "<article>" + "<div>" * 3000 + "deep", "deep"),
         (6, "<article>" + "<p>again" * 30_000, "\n\n".join(["again"] * 30_000)),
     ]
@@ -111,7 +175,7 @@ SCRAPS = (
 @settings(deadline=None, max_examples=300)
 def test_no_scraps_of_markup_break_the_features(pages):
     trees = Pages([html.encode() for html in pages])
-    assert np.isfinite(trees.features(*trees.declared())).all()
+    assert np.isfinite(trees.content(PRIOR)).all()
 
 
 def test_stray_end_tags_take_linear_time():
@@ -122,5 +186,5 @@ def test_stray_end_tags_take_linear_time():
 
 def test_an_empty_table(spark):
     nothing = spark.createDataFrame([], PAGES)
-    assert fit_page_model(self_labelled_pages(nothing)) == PRIOR
+    assert fit_page_model(typeset_pages(nothing)) == PRIOR
     assert extract_main_text(nothing).collect() == []
