@@ -1,7 +1,7 @@
 """Find passages of evaluation benchmarks in training documents.
 
 The benchmark travels to the documents, which are searched where they are read and never shuffled.
-A benchmark too large for a task is split into parts, and the documents pass each part in turn.
+A benchmark too large for a task is split into parts, and the documents are read once for each.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import as_lists, list_bounds, owners, ranges
-from linernotes.llm.batches import ROW_BYTES, annotate
+from linernotes.llm.batches import ROW_BYTES, annotate, slices
 from linernotes.llm.staging import in_passes
 from linernotes.llm.words import SPANS, Words
 from linernotes.llm.wu_manber import WuManber
 from linernotes.operators.sequences import look_back, total
 
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+PAIRS_PER_STEP = 1 << 20
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -45,7 +46,11 @@ class _Windows:
         found = np.unique(texts[whole] << 32 | windows[whole])
         first = self.item_bounds[found & _LOW_HALF]
         sizes = self.item_bounds[(found & _LOW_HALF) + 1] - first
-        pairs = np.repeat(found >> 32, sizes) << 32 | self.items[ranges(first, sizes)]
+        # In steps, because templated items share many windows, each of which names them all again.
+        pairs = found[:0]
+        for step in slices(sizes, PAIRS_PER_STEP):
+            items = self.items[ranges(first[step], sizes[step])]
+            pairs = np.union1d(pairs, np.repeat(found[step] >> 32, sizes[step]) << 32 | items)
         return starts[whole], starts[whole] + self.matcher.length, pairs
 
 
@@ -106,7 +111,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         schema = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>"
         return annotate(rows, part.search, ["text", "hit_spans", "item_ids"], schema)
 
-    unsearched = docs.withColumns({"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    searched = in_passes(unsearched, parts, search_part)
+    nothing_yet = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
+    searched = in_passes(docs, parts, search_part, nothing_yet, lambda some, more: F.concat(some, more))
     item_ids = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
     return searched.withColumns({"item_ids": item_ids, "contaminated": F.col("n_hit") > 0})

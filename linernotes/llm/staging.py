@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from linernotes.llm.batches import free_name
+from linernotes.operators.partitioning import skew_join
+from linernotes.operators.stacking import stack
 from linernotes.sources import scratch
 
 _Part = TypeVar("_Part")
@@ -30,12 +36,34 @@ def workspace(spark: SparkSession) -> Iterator[scratch.Stage]:
         spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
-def in_passes(rows: DataFrame, parts: Sequence[_Part], apply: Callable[[DataFrame, _Part], DataFrame]) -> DataFrame:
-    """Apply the parts of a model in turn, staging the rows in between so that a task holds one part only."""
-    rows = apply(rows, parts[0])
-    if len(parts) == 1:
-        return rows
+def in_passes(
+    rows: DataFrame,
+    parts: Sequence[_Part],
+    apply: Callable[[DataFrame, _Part], DataFrame],
+    totals: Mapping[str, Column],
+    add: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Apply a model to ``text`` part by part, so that a task holds one part only.
+
+    ``apply`` adds a part's findings to the columns ``totals``, which start from the given values, and ``add``
+    sums two such values. The rows are read again for every part. Only findings are staged, under the digest
+    of their text, and they are joined to the rows once, ahead of the last part.
+    """
+    *earlier, last = parts
+    if not earlier:
+        return apply(rows.withColumns(totals), last)
+    key, digest = free_name(rows, "digest"), F.unhex(F.sha2(F.col("text").cast("binary"), 256))
+    has_found = reduce(or_, (F.col(name) != start for name, start in totals.items()))
+
+    def findings(number: int, part: _Part) -> DataFrame:
+        found = apply(rows.select("text").withColumns(totals), part).where(has_found)
+        return found.select(digest.alias(key), F.lit(number).alias("part"), *totals).dropDuplicates([key])
+
+    def summed(name: str) -> Column:
+        return F.aggregate(F.sort_array(F.collect_list(F.struct("part", name)))[name], totals[name], add).alias(name)
+
     with scratch.temporary_stage(rows.sparkSession) as stage:
-        for part in parts[1:-1]:
-            rows = apply(stage(rows), part)
-        return apply(scratch.stage(rows), parts[-1])
+        found = stack(stage(findings(*numbered)) for numbered in enumerate(earlier))
+        so_far = scratch.stage(found.groupBy(key).agg(*map(summed, totals)))
+    joined = skew_join(rows.drop(*totals).withColumn(key, digest), so_far, key, "left").drop(key)
+    return apply(joined.withColumns({name: F.coalesce(name, start) for name, start in totals.items()}), last)

@@ -11,6 +11,13 @@ LANE = 128
 """The text is cut into lanes of this many positions, whose cursors advance together in one numpy step."""
 
 
+def _hash_before(symbols: np.ndarray, ends: np.ndarray, count: int, bits: int) -> np.ndarray:
+    hashes = np.zeros(len(ends), np.uint64)
+    for back in range(1, count + 1):
+        hashes = (hashes + symbols[ends - back].astype(np.uint64)) * 0x9E3779B97F4A7C15
+    return (hashes >> (64 - bits)).view(np.int64)
+
+
 class WuManber:
     """The shift table and the buckets for ``patterns``, a matrix with one pattern per row."""
 
@@ -30,14 +37,12 @@ class WuManber:
 
     def _block_hash(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The table slot of the block just before each of ``ends``."""
-        hashes = np.zeros(len(ends), np.uint64)
-        for back in range(1, self.block + 1):
-            hashes = (hashes + symbols[ends - back].astype(np.uint64)) * 0x9E3779B97F4A7C15
-        return (hashes >> (64 - self.bits)).view(np.int64)
+        return _hash_before(symbols, ends, self.block, self.bits)
 
     def _bucket_key(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Buckets go by the last block. The first block subdivides those of common endings."""
-        return self._block_hash(symbols, ends) << self.bits | self._block_hash(symbols, ends - self.length + self.block)
+        """Buckets go by the last block. Each is sorted by a hash of the whole pattern, as thousands may end alike."""
+        rest = 63 - self.bits
+        return self._block_hash(symbols, ends) << rest | _hash_before(symbols, ends, self.length, rest)
 
     def _stops(self, symbols: np.ndarray) -> np.ndarray:
         """The positions at which the shift table cannot rule out that a pattern ends."""

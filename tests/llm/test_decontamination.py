@@ -1,8 +1,13 @@
+import tracemalloc
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linernotes.llm.decontamination import find_contamination
+from linernotes.llm.decontamination import _BenchmarkPart, find_contamination
 from linernotes.llm.wu_manber import WuManber
+from linernotes.sources import scratch
 from tests.llm import plain
 from tests.llm.samples import DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, prose, with_clashing_columns
 from tests.support.rows import assert_same_rows
@@ -56,6 +61,36 @@ def test_hits_equal_brute_force_in_one_pass_or_several(spark, part_bytes):
     ] == [(1, ["10", "9"]), (4, ["10"]), (5, ["9"]), (6, [])]
 
 
+def test_a_dump_of_a_templated_benchmark_is_searched_in_little_memory():
+    items = [(at, f"please work out number n{at} now and give the answer") for at in range(50_000)]
+    dump = "\n".join(f"Question {at}: {text}" for at, text in items)
+    table = pa.table({"item_id": [str(at) for at, _ in items], "text": [text.encode() for _, text in items]})
+    no_spans = pa.array([[]], pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32()})))
+    tracemalloc.start()
+    n_words, n_hit, _, ids = _BenchmarkPart(table, 10).search([dump.encode()], no_spans, pa.array([[]]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 300e6 and (n_words[0], n_hit[0]) == (12 * len(items), 10 * len(items))
+    assert ids[0].as_py() == table["item_id"].to_pylist()
+
+
+def test_ten_parts_stage_less_than_the_input(spark, monkeypatch):
+    def size(rows):
+        return sum(Path(name.removeprefix("file://")).stat().st_size for name in rows.inputFiles())
+
+    def measuring(*arguments, write=scratch._write_and_read):
+        staged.append(size(rows := write(*arguments)))
+        return rows
+
+    items = [(at, prose(15, f"item {at}")) for at in range(10)]
+    texts = [(at, f"{prose(800, at)} {items[at % 10][1]}") for at in range(200)]
+    docs, staged = scratch.stage(spark.createDataFrame(texts, DOCUMENTS).coalesce(1)), []
+    monkeypatch.setattr(scratch, "_write_and_read", measuring)
+    found = find_contamination(docs, spark.createDataFrame(items, ITEMS), part_bytes=1)
+    assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(at, 15, [str(at % 10)]) for at in range(200)])
+    assert len(staged) >= 10 and sum(staged) < size(docs) / 4
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame(QUOTING, DOCUMENTS), spark.createDataFrame(BENCHMARK, ITEMS)
     assert [row.n_hit for row in find_contamination(docs, items.limit(0)).collect()] == [0] * len(QUOTING)
