@@ -31,6 +31,12 @@ def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[distinct], bounds_of(distinct)[bounds]
 
 
+def spelled_shingles(text: bytes, size: int) -> set[tuple[bytes, ...]]:
+    """The same set by its very words. Fingerprints only propose links, since texts can be crafted to share them."""
+    words = text.lower().split()
+    return set(zip(*(words[skipped:] for skipped in range(min(size, len(words))))))
+
+
 def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One row of *tokens* for each non-empty set. A token is a least hash with its coordinate in the low bits."""
     least, hashed = np.empty((COORDINATES, len(starts)), np.uint64), np.empty_like(shingles)

@@ -1,7 +1,7 @@
 """Group documents whose sets of word shingles are nearly the same.
 
-Documents with equal sets are first collapsed into one node. An inverted join on the nodes' MinHash
-signatures (``signature_join``) proposes links, the full sets confirm them, and the groups are the
+Documents with equal words are first collapsed into one node. An inverted join on the nodes' MinHash
+signatures (``signature_join``) proposes links, the shingles themselves confirm them, and the groups are the
 connected components. Texts are read a second time only to confirm links.
 """
 
@@ -19,7 +19,7 @@ from linernotes.concurrency import run_together
 from linernotes.llm.arrays import as_lists, bounds_of
 from linernotes.llm.batches import annotate
 from linernotes.llm.lookups import split_by_verdict
-from linernotes.llm.minhash import COORDINATES, match_threshold, shingle_sets, signatures
+from linernotes.llm.minhash import COORDINATES, match_threshold, shingle_sets, signatures, spelled_shingles
 from linernotes.llm.signature_join import confirmed_links, first_tiles, prefixes, remaining_tiles, seats_with_candidates
 from linernotes.llm.staging import workspace
 from linernotes.operators.graph import connected_components, relabel
@@ -31,12 +31,13 @@ SKETCH_SLICE_BYTES = 1 << 18
 
 
 def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace ``text`` by the size, ``digest`` and ``signature`` of its set. An empty set has no digest."""
+    """Replace ``text`` by the size and ``signature`` of its set, and the ``digest`` of its words if it has any."""
 
     def sketch(encoded: list[bytes]) -> list:
         shingles, bounds = shingle_sets(encoded, shingle_words)
-        sizes, sets = np.diff(bounds), np.split(shingles, bounds[1:-1])
-        digests = [blake2b(each, digest_size=16).digest() if len(each) else None for each in sets]
+        sizes = np.array([len(spelled_shingles(text, shingle_words)) for text in encoded])
+        wordings = (b" ".join(text.lower().split()) for text in encoded)
+        digests = [blake2b(wording, digest_size=16).digest() if wording else None for wording in wordings]
         tokens = signatures(shingles, bounds[:-1][sizes > 0])
         return [sizes, digests, as_lists(bounds_of(sizes > 0) * COORDINATES, tokens.ravel())]
 
@@ -45,7 +46,7 @@ def _sketch(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _index(texts: DataFrame, shingle_words: int, matches: int, stage: scratch.Stage) -> list[DataFrame]:
-    """The documents with the ``digest`` of their set, one ``node`` per distinct set, and the nodes' ``prefixes``.
+    """The documents with the ``digest`` of their words, one ``node`` per digest, and the nodes' ``prefixes``.
 
     The signatures are the bulk of the data and are removed as soon as these three are written.
     """

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import list_bounds, owners, ranges, run_starts
 from linernotes.llm.batches import map_groups, text_slices
-from linernotes.llm.minhash import COORDINATES, shingle_sets
+from linernotes.llm.minhash import COORDINATES, shingle_sets, spelled_shingles
 from linernotes.operators.partitioning import sieved_join, skew_join
 from linernotes.sources.scratch import Stage
 
@@ -159,9 +159,17 @@ def confirmed_links(tiles: DataFrame, shingle_words: int, matches: int, similari
         def apart(one, other):
             return component[label[one]] != component[label[other]]
 
+        def is_linked(one: int, other: int) -> bool:
+            ours, theirs = sets[one], sets[other]
+            common = int(np.count_nonzero(theirs.take(theirs.searchsorted(ours), mode="clip") == ours))
+            if not _reaches(common, len(ours) + len(theirs), similarity):
+                return False
+            ours, theirs = (spelled_shingles(table["text"][seat].as_py(), shingle_words) for seat in (one, other))
+            return _reaches(len(ours & theirs), len(ours) + len(theirs), similarity)
+
         for ones, others in _Tiles(table).candidates(matches, similarity, apart):
             for one, other in zip(ones.tolist(), others.tolist()):
-                if apart(one, other) and _is_similar(sets[one], sets[other], similarity):
+                if apart(one, other) and is_linked(one, other):
                     component[component == component[label[one]]] = component[label[other]]
                     links.append((label[one], label[other]))
         return list(labels[np.array(links, np.int64).reshape(-1, 2).T])
@@ -169,6 +177,5 @@ def confirmed_links(tiles: DataFrame, shingle_words: int, matches: int, similari
     return map_groups(tiles, ["tile", "side"], confirm, "node long, hub long")
 
 
-def _is_similar(one: np.ndarray, other: np.ndarray, similarity: Fraction) -> bool:
-    common = int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
-    return common * similarity.denominator >= (len(one) + len(other) - common) * similarity.numerator
+def _reaches(common: int, both_sizes: int, similarity: Fraction) -> bool:
+    return common * similarity.denominator >= (both_sizes - common) * similarity.numerator

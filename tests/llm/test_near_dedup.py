@@ -22,6 +22,15 @@ def test_coordinates_agree_like_independent_draws():
     assert COORDINATES / 2 < match_threshold(0.8, 1e-6) <= agreements.min()
 
 
+def test_words_that_share_a_fingerprint_stay_apart(spark):
+    # Two words crafted for the test.
+    one, other = "bkfpnil", "97vf{#^:"
+    assert len(set(shingle_sets([one.encode(), other.encode()], 3)[0])) == 1
+    docs = [(1, one), (2, other), (3, f"{one} a b {other} a b"), (4, one.upper())]
+    found = near_duplicates(spark.createDataFrame(docs, DOCUMENTS), shingle_words=3)
+    assert_same_rows(found, [(1, 1, 1, True), (2, 1, 2, True), (3, 4, 3, True), (4, 1, 1, False)])
+
+
 def test_ties_chains_and_odd_rows(spark):
     docs = [
         *((at, numbered(5 * (9 - at), 5 * (9 - at) + 100)) for at in range(10)),
