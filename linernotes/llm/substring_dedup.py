@@ -6,7 +6,7 @@ and none of them can lose a repeat:
 
 - Equal windows have the same *anchor*, the lowest-hashed phrase within them. A suffix whose anchor no
   other document has cannot be a repeat and stays out. There is one anchor to some sixteen words.
-- The suffixes that remain form passages. Equal passages enter once, for their smallest document.
+- The suffixes that remain form passages. Equal passages enter once, with their first and last document.
 - One symbol of the tree is the 64-bit fingerprint of a fifth of a window, so a suffix takes 40 bytes.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.arrays import as_lists, bounds_of, owners, ranges, run_starts
@@ -79,11 +79,15 @@ def _spell_passages(suspected: DataFrame, window: int, symbol_words: int) -> Dat
 
 
 def _chain_windows(windows: DataFrame, window: int) -> DataFrame:
-    """Per ``passage``, the ``spans`` of words that its runs of windows at consecutive offsets cover."""
-    edges = F.collect_list("offset").alias("opening"), F.collect_list(F.col("offset") + 1).alias("closing")
-    starts, ends = (F.sort_array(F.array_except(*sides)) for sides in [("opening", "closing"), ("closing", "opening")])
-    spans = F.zip_with(starts, ends, lambda start, end: F.struct(start, end - start + window - 1))
-    return windows.groupBy("passage").agg(*edges).select("passage", spans.cast(SPANS).alias("spans"))
+    """Per ``passage``, the spans that runs of consecutive windows cover, ``for_owner`` and ``for_others``."""
+
+    def spans(offset: Column) -> Column:
+        opening, closing = F.collect_list(offset), F.collect_list(offset + 1)
+        starts, ends = F.sort_array(F.array_except(opening, closing)), F.sort_array(F.array_except(closing, opening))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start, end - start + window - 1)).cast(SPANS)
+
+    for_owner = spans(F.when(F.col("for_all"), F.col("offset"))).alias("for_owner")
+    return windows.groupBy("passage").agg(for_owner, spans(F.col("offset")).alias("for_others"))
 
 
 def repeated_spans(docs: DataFrame, window: int, max_group: int) -> DataFrame:
@@ -100,19 +104,16 @@ def repeated_spans(docs: DataFrame, window: int, max_group: int) -> DataFrame:
         with scratch.temporary_stage(docs.sparkSession) as stage_briefly:
             suspected = sieved_join(texts, _suspect_windows(texts, window, stage_briefly), DOCUMENT)
             found = stage_briefly(_spell_passages(suspected, window, symbol_words))
-            once = F.min("doc_id").alias("owner"), F.first("symbols").alias("symbols")
-            passages = found.groupBy(*content, "windows").agg(*once)
+            owned = F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_owner")
+            passages = found.groupBy(*content, "windows").agg(*owned, F.first("symbols").alias("symbols"))
             passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))
             occurrences = stage(found.drop("symbols").distinct())
 
         later = stage(_chain_windows(later_repeats(passages, steps, max_group, stage), window))
-        verdicts = passages.select(*content, "passage", "owner").join(later, "passage", "left")
-        judged = skew_join(occurrences, verdicts, content)
-        # Whoever is not the first to have a passage repeats all of it.
-        whole = f"array(struct(start, windows + {window - 1} AS length))"
-        parts = "transform(spans, span -> struct(start + span.start AS start, span.length AS length))"
-        repeats = F.expr(f"flatten(collect_list(if(doc_id > owner, {whole}, {parts}))) AS repeats")
-        return scratch.stage(judged.where("doc_id > owner OR spans IS NOT NULL").groupBy(DOCUMENT).agg(repeats))
+        judged = skew_join(occurrences, passages.select(*content, "passage", "owner").join(later, "passage"), content)
+        judged = judged.selectExpr("*", "if(doc_id = owner, for_owner, for_others) AS spans").where("size(spans) > 0")
+        placed = "transform(spans, span -> struct(start + span.start AS start, span.length AS length))"
+        return scratch.stage(judged.groupBy(DOCUMENT).agg(F.expr(f"flatten(collect_list({placed})) AS repeats")))
 
 
 def _without_spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[str | None]:

@@ -63,12 +63,15 @@ def _suffixes(passages: DataFrame, steps: Sequence[int], names: Sequence[str]) -
     root = F.when(F.col("leading") == 0, F.col(names[0]))
     for leading in range(1, len(names) + 1):
         root = root.when(F.col("leading") == leading, F.xxhash64(*names[: leading + 1]))
-    suffixes = passages.select("passage", "owner", F.posexplode(spelled).alias("offset", "suffix"))
-    return suffixes.select("passage", "owner", "offset", "suffix.*").withColumn("root", root)
+    suffixes = passages.select("passage", "owner", "last_owner", F.posexplode(spelled).alias("offset", "suffix"))
+    return suffixes.select("passage", "owner", "last_owner", "offset", "suffix.*").withColumn("root", root)
 
 
 def later_repeats(passages: DataFrame, steps: Sequence[int], max_group: int, stage: Stage) -> DataFrame:
-    """``passage`` and ``offset`` of each suffix that lies under one deep node with a suffix of a smaller ``owner``.
+    """``passage`` and ``offset`` of each suffix that has a leaf under one deep node with a leaf of a smaller document.
+
+    A suffix has a leaf for every document with its passage, from ``owner`` to ``last_owner``. So it is a repeat
+    for all but the owner if the node has any smaller leaf than the last, and ``for_all`` if one below the first.
 
     Each of the staged passages has a suffix at its first ``windows`` offsets, spelled by the ``symbols``
     that lie ``steps`` further on. A symbol is common if it occurs more than ``max_group`` times, or, in
@@ -83,7 +86,8 @@ def later_repeats(passages: DataFrame, steps: Sequence[int], max_group: int, sta
         below, starts = deep_nodes(table["root"].to_numpy(), [table[name].to_numpy() for name in names])
         smallest = pc.coalesce(table["smallest"], table["owner"]).to_numpy().copy()
         smallest[below] = np.repeat(np.minimum.reduceat(smallest[below], starts), np.diff(starts, append=len(below)))
-        return table.select(["passage", "offset"]).filter(table["owner"].to_numpy() > smallest).columns
+        verdicts = table.select(["passage", "offset"]).append_column("for_all", pc.greater(table["owner"], smallest))
+        return verdicts.filter(table["last_owner"].to_numpy() > smallest).columns
 
     limit = max(max_group, (passages.select(F.sum(F.col("windows") + steps[-1])).first()[0] or 0) // MAX_COMMON)
     prefixed = _with_prefix_lengths(passages, steps, limit)
@@ -93,4 +97,4 @@ def later_repeats(passages: DataFrame, steps: Sequence[int], max_group: int, sta
     crowded = F.broadcast(stage(nodes.where(F.col("size") > limit).drop("size")))
     suffixes = _suffixes(prefixed, steps, names).drop("leading").join(crowded, "root", "left")
     salted = suffixes.withColumn("root", F.expr("if(smallest IS NULL, root, xxhash64(passage, offset))"))
-    return map_groups(salted, ["root"], read_subtrees, "passage long, offset int")
+    return map_groups(salted, ["root"], read_subtrees, "passage long, offset int, for_all boolean")
