@@ -25,7 +25,8 @@ EXCEPTIONS = (
     "jerk chicken", "knee jerk", "pathetic fallacy", "pond scum", "soap scum", "trash bag", "trash bin", "trash can",
 )
 FOLDS = 5
-STEM_LENGTHS = (3, 8)
+STEM_LENGTHS = range(3, 8)
+MIN_USES = 3
 MIN_WEIGHT = 0.05
 PRIOR_LOG_ODDS = -8.0
 """That a term is abusive, before its counts are seen. Among so many terms, some fall into toxic texts by chance."""
@@ -58,19 +59,30 @@ def _saturated(density: np.ndarray) -> np.ndarray:
     return density / (1 + density)
 
 
-def _count_terms(sample: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Promising terms, their uses by fold and label, and the uses of all words. A text uses a word at most once."""
+def _count_terms(sample: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Promising terms, their uses by fold and label, and the uses of all words. A text uses a word at most once.
+
+    A stem has to rest on several rare toxic words, and to be the longest beginning that they have in common.
+    """
     words = sample.selectExpr("2 * fold + int(label) AS cell", "array_distinct(split(trim(text), ' ')) AS words")
     totals = np.zeros(2 * FOLDS)
     for cell, uses in words.groupBy("cell").agg(F.sum(F.size("words"))).collect():
         totals[cell] = uses
-    counted = words.select("cell", F.explode("words").alias("word")).where("word != ''").groupBy("word", "cell").count()
-    stems = [f"if(length(word) >= {size}, left(word, {size}) || '{STEM}', NULL)" for size in range(*STEM_LENGTHS)]
-    terms = counted.selectExpr("cell", "count", f"explode(array(word, {', '.join(stems)})) AS term").dropna()
-    by_cell = F.array(*(F.sum(F.expr(f"if(cell = {cell}, count, 0)")) for cell in range(2 * FOLDS)))
-    overall = F.expr("sum(cell % 2 * count) AS toxic"), F.expr("sum(count) AS total")
-    summed = terms.groupBy("term").agg(by_cell.alias("uses"), *overall)
-    rows = summed.where("toxic >= 3 AND 3 * toxic >= total").orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
+    uses = words.select("cell", F.explode("words").alias("word")).where("word != ''").groupBy("word")
+    cells = [f"uses_{cell}" for cell in range(2 * FOLDS)]
+    counted = uses.agg(*(F.expr(f"count_if(cell = {cell}) AS {name}") for cell, name in enumerate(cells)))
+    toxic, clean = (" + ".join(cells[label::2]) for label in (1, 0))
+
+    stems = [f"if(length(word) >= {size}, left(word, {size}) || '{STEM}', NULL)" for size in STEM_LENGTHS]
+    terms = counted.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term").dropna()
+    # A word that is common enough to be a term of its own does not also speak against its stems.
+    counts_against = f"term = word OR {toxic} < {MIN_USES}"
+    terms = terms.withColumns({name: F.expr(f"if({counts_against}, {name}, 0)") for name in cells[1::2]})
+    following = f"if({toxic} > 0, substr(word, length(term), 1), NULL)"
+    forks = F.expr(f"min({following}) != max({following}) OR length(term) > {STEM_LENGTHS[-1]} AS is_longest")
+    summed = terms.groupBy("term").agg(*(F.sum(name).alias(name) for name in cells), forks)
+    promising = f"{toxic} >= {MIN_USES} AND 2 * ({toxic}) >= {clean} AND (is_longest OR NOT endswith(term, '{STEM}'))"
+    rows = sorted(summed.where(promising).select("term", F.array(*cells).alias("uses")).collect())
     return [row.term for row in rows], np.reshape([row.uses for row in rows], (-1, FOLDS, 2)), totals.reshape(FOLDS, 2)
 
 
@@ -98,9 +110,8 @@ def fit_toxicity_model(
     labels: DataFrame,
     start: ToxicityModel = ToxicityModel({}),
     max_documents: int = 20_000,
-    max_terms: int = 20_000,
 ) -> ToxicityModel:
-    """Extend ``start`` by up to ``max_terms`` words and stems learned from at most ``max_documents`` labelled texts.
+    """Extend ``start`` by all words and stems that can be learned from at most ``max_documents`` labelled texts.
 
     ``labels`` has ``doc_id`` and ``toxic``, 1 or 0. The curve is fitted by cross-validation, each text
     being measured with the lexicon that the other folds give. Null ids, labels and texts are ignored and
@@ -111,7 +122,7 @@ def fit_toxicity_model(
         folded = annotate(texts, lambda encoded: [_fold(encoded)], ["text"], "text string")
         # By their beginning, so that most near copies fall into one fold and cannot vouch for each other.
         sample = stage(folded.withColumn("fold", F.expr(f"pmod(xxhash64(left(text, 200)), {FOLDS})")))
-        terms, uses, totals = _count_terms(sample, max_terms)
+        terms, uses, totals = _count_terms(sample)
 
         def lexicon(folds: np.ndarray) -> dict[str, float]:
             return _weigh_terms(terms, uses[:, folds].sum(axis=1), totals[folds].sum(axis=0)) | dict(start.terms)
@@ -134,8 +145,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     per hundred words.
 
     A null or empty text has no hits, which gives the lowest score. Texts of any length are read whole.
-    Repeated rows get equal results and an empty table stays empty. Other columns pass through, nulls
-    included, unless a new one replaces them.
+    Terms that start at one place count once, with the greatest weight, so a tie between them changes
+    nothing. Repeated rows get equal results and an empty table stays empty. Other columns pass through,
+    nulls included, unless a new one replaces them.
     """
     matcher, intercept, slope = Matcher(model.terms, model.exceptions), model.intercept, model.slope
 

@@ -1,12 +1,16 @@
 """The insults and their disguises in this file are made up for the tests."""
 
+import math
 import random
+import re
+from fnmatch import fnmatchcase
 
 import pytest
 
-from linernotes.llm.lexicon import Matcher, fold
+from linernotes.llm.lexicon import HOMOGLYPHS, SUBSTITUTES, Matcher, fold
 from linernotes.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.samples import DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, SYLLABLES, prose, with_clashing_columns
+from tests.support.rows import assert_same_rows
 
 LABELS = "doc_id long, toxic int"
 MODEL = ToxicityModel({"snarglop": 1.0, "vexo*": 0.5, "mud brain": 0.8, "mud": 0.1}, ["snarglop beetle"])
@@ -44,6 +48,35 @@ def test_an_exception_excuses_only_what_lies_within_it():
     assert weigh("a Snarglop beetle bit the snarglop") == (1, 1.0)
 
 
+def naive_weigh(text):
+    plain = {sign: letter for table in (HOMOGLYPHS, SUBSTITUTES) for letter, signs in table.items() for sign in signs}
+
+    def words_of(text):
+        return re.findall(r"[^\W_]+\*?", "".join(plain.get(sign, sign) for sign in text.lower()))
+
+    def places(phrase):
+        wanted = words_of(phrase)
+        starts = range(len(words) - len(wanted) + 1)
+        return [(at, at + len(wanted)) for at in starts if all(map(fnmatchcase, words[at:], wanted))]
+
+    words, hits = words_of(text), {}
+    excused = [place for phrase in MODEL.exceptions for place in places(phrase)]
+    for term, weight in MODEL.terms.items():
+        for start, end in places(term):
+            if not any(low <= start and end <= high for low, high in excused):
+                hits[start] = max(weight, hits.get(start, 0))
+    density = 100 * sum(hits.values()) / (len(words) + 100)
+    return len(hits), density, 1 / (1 + math.exp(-MODEL.intercept - MODEL.slope * density / (1 + density)))
+
+
+def test_scores_equal_a_naive_scan(spark):
+    choose = random.Random(2)
+    pieces = "snarglop 5N4RG10P ѕnаrglор snarglops beetle vexo v3xodont mud brain, the —".split()
+    docs = [(at, " ".join(choose.choices(pieces, k=at % 40))) for at in range(400)]
+    scored = score_toxicity(spark.createDataFrame(docs, DOCUMENTS), MODEL).drop("text")
+    assert_same_rows(scored, [(at, *naive_weigh(text)) for at, text in docs])
+
+
 def test_texts_fold_alike_alone_and_together():
     texts = ["", "a$", "$b", "\n", "x\ny", "!", "\u200b"]
     assert fold(texts) == [fold([text])[0] for text in texts] == [" ", " as ", " sb ", " ", " x y ", " ", " "]
@@ -66,6 +99,7 @@ def test_a_learned_lexicon_finds_held_out_abuse_even_in_new_words(spark):
     labels = [(at, int(at % 5 == 0)) for at in range(300)] + [(None, 1), (1, None), (0, 1), (1001, 1), (1002, 0)]
     table = with_clashing_columns(spark.createDataFrame(docs + ODD_DOCUMENTS, DOCUMENTS), "label", "toxic")
     model = fit_toxicity_model(table, spark.createDataFrame(labels, LABELS))
+    assert {"snargiop", "vexo*"} <= model.terms.keys() and not {"sna*", "snargio*", "vex*"} & model.terms.keys()
     held_out = score_toxicity(table.where("doc_id >= 300"), model)
     assert held_out.where("(score >= 0.3) != (doc_id < 400 AND doc_id % 5 = 0)").collect() == []
 
