@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 from linernotes.operators.partitioning import KEYS_PER_SIEVE_WORD, MAX_SIEVE_WORDS
 
 
-def split_by_verdict(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of ``docs`` that the staged ``verdicts`` may concern, and all others, which they surely do not.
+def split_by_hash(rows: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be in ``wanted``, a staged table of one column, and all others, whose hash is not.
 
-    A verdict names a ``doc_id``, which may be null, and the hash of a text as ``version``. Those keys are
-    hashed into a bitmap of at most ``MAX_SIEVE_WORDS`` words, which is sent to where the documents are
-    read. Neither part takes a shuffle, and only the first has to be joined. Once the verdicts are too many
+    The hashes go into a bitmap of at most ``MAX_SIEVE_WORDS`` words, which is sent to where the rows are
+    read. Neither part takes a shuffle, and only the first has to be joined. Once the hashes are too many
     for the bitmap, the first part grows towards all rows.
     """
-    words = min(1 + verdicts.count() // KEYS_PER_SIEVE_WORD, MAX_SIEVE_WORDS)
-    places = verdicts.selectExpr(f"pmod(xxhash64(doc_id, version), {64 * words}) AS place")
+    words = min(1 + wanted.count() // KEYS_PER_SIEVE_WORD, MAX_SIEVE_WORDS)
+    places = wanted.toDF("hashed").selectExpr(f"pmod(hashed, {64 * words}) AS place")
     bits = F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits")
     bitmap = places.groupBy(F.expr("place div 64 AS word")).agg(bits)
 
-    place = F.pmod(F.xxhash64(docs["doc_id"], F.xxhash64(docs["text"])), F.lit(64 * words))
+    place = F.pmod(hashed, F.lit(64 * words))
     is_marked = (F.shiftright(place, 6) == bitmap["word"]) & (F.getbit(bitmap["bits"], (place % 64).cast("int")) == 1)
-    concerned, others = (docs.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))
+    concerned, others = (rows.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))
     return concerned, others
+
+
+def split_by_verdict(docs: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_by_hash`` for verdicts that name a ``doc_id``, which may be null, and a text's hash as ``version``."""
+    hashed = F.xxhash64(docs["doc_id"], F.xxhash64(docs["text"]))
+    return split_by_hash(docs, hashed, verdicts.select(F.xxhash64("doc_id", "version")))

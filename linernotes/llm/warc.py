@@ -2,7 +2,7 @@
 
 Each record is compressed by itself, so it can be fetched by its offset in the index. What records
 have in common, their headers and the sites' templates, is in a Zstandard dictionary at the start of
-every file. A payload that several pages have is stored once.
+every file. A payload that several pages have is stored once, and only such pages are shuffled.
 """
 
 from __future__ import annotations
@@ -21,10 +21,12 @@ from pyspark.sql.types import StructType
 
 from linernotes.llm.batches import ROW_BYTES, SLICE_BYTES, text_slices
 from linernotes.llm.fitting import bounded_sample
+from linernotes.llm.lookups import split_by_hash
 from linernotes.llm.staging import workspace
 from linernotes.llm.task_files import Batches, DataFolder, read_dataset, read_index, write_dataset
 from linernotes.llm.warc_format import as_dictionary, build_record, dictionary_frame, read_records
 from linernotes.operators.partitioning import skew_join
+from linernotes.operators.stacking import stack_by_name
 
 INDEX = "page_id long, url string, file string, offset long, length long"
 RECORDS = (
@@ -119,7 +121,9 @@ def write_warc(
     copies = eligible.groupBy("digest").agg(first, F.max("page_id").alias("last"))
     with workspace(pages.sparkSession) as stage:
         originals = stage(copies.where("original.page_id < last").drop("last"))
-        records = skew_join(payloads, originals, "digest", "left")
+        hashes = originals.select(F.xxhash64("digest"))
+        doubtful, unique = split_by_hash(payloads, F.xxhash64(payloads["digest"]), hashes)
+        records = stack_by_name(skew_join(doubtful, originals, "digest", "left"), unique)
         records = records.withColumn("original", F.expr("if(original.page_id < page_id, original, NULL)"))
         write_dataset(records, path, lambda batches, folder: _in_batches(write_files(batches, folder), index), INDEX)
 

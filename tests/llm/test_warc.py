@@ -23,6 +23,17 @@ def archive(spark, tmp_path_factory):
     return path
 
 
+def test_records_equal_a_plain_version_when_nothing_is_broadcast(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages, first, expected = [(at, None, "x" * (at * at % 401)) for at in range(300)], {}, []
+    for page_id, _, html in pages:
+        is_revisit = len(html) >= 100 and first.setdefault(html, page_id) < page_id
+        kind = ("revisit", first[html]) if is_revisit else ("response", None)
+        expected.append((page_id, *kind, len(html), plain.sha256(html)))
+    write_warc(spark.createDataFrame(pages[::-1], PAGES), str(tmp_path))
+    assert_same_rows(read_warc(spark, str(tmp_path)).drop("url", "payload"), expected)
+
+
 def test_revisits_and_odd_rows(spark, tmp_path):
     large, small, huge = "é" * 50, "x" * 99, "WARC/1.1\r\n\r\n" + prose(300_000, 1)
     cases = [
