@@ -150,6 +150,7 @@ def judge_quality(
     - ``kept``, if it has not failed and its content share reaches ``min_content_share``.
 
     A null, empty or blank text counts 0 throughout and fails. A text of any length is read whole.
+    In a tie, a line is content, and a count or share that equals its limit passes.
     Rows are judged one by one, so repeated rows get equal results and an empty table stays empty.
     Other columns pass through, nulls included, unless a new column of the same name replaces them.
     """

@@ -9,7 +9,7 @@ import corpus_pipeline
 from linernotes.llm import stages
 from linernotes.llm.queries import PIECE_MODEL, tokenizer_file
 from tests.llm import plain
-from tests.llm.samples import DOCUMENTS, ODD_DOCUMENTS, edited, prose, with_clashing_columns
+from tests.llm.samples import DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, edited, prose, with_clashing_columns
 from tests.support.rows import assert_same_rows
 
 PASSAGE, QUESTION = prose(68, "passage"), prose(17, "question")
@@ -60,11 +60,11 @@ def test_cutting_updates_the_length_and_drops_what_is_left_empty(spark, folder):
     assert_same_rows(shortened, [(4, len(CORPUS[3][1])), (5, len(prose(170, 5)))])
 
 
-@pytest.mark.parametrize(("stage", "kept"), list(zip(corpus_pipeline.STAGES, [6, 13, 14, 14, 14])))
+@pytest.mark.parametrize(("stage", "kept"), list(zip(corpus_pipeline.STAGES, [7, 14, 15, 15, 15])))
 def test_odd_rows_clashing_columns_and_empty_tables(spark, folder, stage, kept):
     _, step = stage
     docs = with_clashing_columns(
-        spark.createDataFrame(ODD_DOCUMENTS, DOCUMENTS), "kept", "n_words", "contaminated", "ids"
+        spark.createDataFrame([*ODD_DOCUMENTS, LONG_DOCUMENT], DOCUMENTS), "kept", "n_words", "contaminated", "ids"
     )
     result = step(spark, docs, folder)
     rows = result.collect()
