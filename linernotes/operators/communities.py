@@ -1,9 +1,11 @@
 """Find communities of high modularity, from how many members each community has in each group.
 
-Those counts give the exact modularity without listing any pair of nodes, whatever the size of the
-groups. Each step merges many neighbouring communities at once, and then lets single nodes change
-sides, which undoes the mistakes that merging on little evidence makes early on. The moves that a step
-weighs lead to the communities that pull hardest in the mover's groups.
+Small groups become their distinct pairs, so that a pair counts once however often it has met. Large ones
+are never spelled out: the counts give the modularity without listing any of their pairs.
+
+Each step merges many neighbouring communities at once, and then lets single nodes change sides, which undoes
+the mistakes that merging on little evidence makes early on. While that gains much, a large group proposes only
+the communities that pull hardest in it. The search ends only after a step that has weighed every neighbour.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.graph import named_after_smallest, relabel
+from linernotes.operators.graph import SMALL_GROUP, named_after_smallest, relabel, small_group_edges
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.sources import scratch
 
@@ -26,16 +28,32 @@ def _line_ups(shared: DataFrame) -> DataFrame:
     return named.selectExpr("node", "line_up AS group", "size").distinct()
 
 
+def _ties(shared: DataFrame, stage: scratch.Stage) -> DataFrame:
+    """The line-ups of the large groups, and a group of two for every other pair of neighbours."""
+    large = stage(_line_ups(shared.where(F.col("size") > SMALL_GROUP)))
+    edges = small_group_edges(shared)
+    if not large.isEmpty():
+        # A pair goes through the line-ups of whichever node has fewer.
+        seats = large.groupBy("node").count()
+        seated = skew_join(skew_join(edges, seats, "node"), seats.toDF("other", "other_count"), "other")
+        visits = skew_join(seated.where("count <= other_count"), large, "node")
+        tied = skew_join(visits, large.selectExpr("node AS other", "group"), ["other", "group"], "left_semi")
+        edges = edges.subtract(tied.selectExpr("least(node, other)", "greatest(node, other)"))
+    pairs = edges.where("node < other").selectExpr("explode(array(node, other))", "xxhash64(node, other)", "2")
+    return large.union(pairs)
+
+
 def _factions(memberships: DataFrame, members: DataFrame) -> DataFrame:
     """Per ``group`` and ``community``, the ``count`` of nodes in both, with the community's ``volume``."""
     counts = skew_join(memberships, members, "node").groupBy("group", "size", "community").count()
     return skew_join(counts, members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
 
 
-def _nominees(factions: DataFrame, total_weight: float) -> DataFrame:
-    """Per group, the communities that a node of only this group would gain most by joining."""
+def _nominees(factions: DataFrame, total_weight: float, is_thorough: bool) -> DataFrame:
+    """Per group, the communities that a node of only this group would gain most by joining, or else all."""
     pull = F.expr(f"count - (size - 1) * (volume / {total_weight!r}D)")
-    leading = top_per_group(factions, ["group"], [pull.desc(), F.xxhash64("community").desc()], NOMINEES)
+    order = [pull.desc(), F.xxhash64("community").desc()]
+    leading = factions if is_thorough else top_per_group(factions, ["group"], order, NOMINEES)
     return leading.selectExpr("group", "community AS other", "volume AS other_volume")
 
 
@@ -58,13 +76,15 @@ def _modularity(factions: DataFrame, total_weight: float) -> float:
     return round(communities.agg(F.sum(shares)).first()[0] or 0.0, 9)
 
 
-def _merges(factions: DataFrame, total_weight: float, stage: scratch.Stage = scratch.stage) -> DataFrame:
+def _merges(
+    factions: DataFrame, total_weight: float, stage: scratch.Stage = scratch.stage, is_thorough: bool = False
+) -> DataFrame:
     """Per ``community``, the one it merges ``into``.
 
     That is the neighbour with the best gain for their sizes if it is the larger of the two, so that
     two communities that choose each other do not swap names. Otherwise it is the community itself.
     """
-    met = skew_join(factions, _nominees(factions, total_weight), "group").where("community != other")
+    met = skew_join(factions, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
     moves = stage(met.select("community", "volume", "other", "other_volume").distinct())
     ties = _weighed(moves, "community", factions, factions)
     sizes = F.expr("volume * other_volume")
@@ -81,10 +101,11 @@ def _resettle(
     factions: DataFrame,
     total_weight: float,
     stage: scratch.Stage = scratch.stage,
+    is_thorough: bool = False,
 ) -> DataFrame:
     """Move every node to the community, its own or a proposed one, where it fits best."""
     seated = skew_join(memberships.drop("size"), members, "node")
-    met = skew_join(seated, _nominees(factions, total_weight), "group").where("community != other")
+    met = skew_join(seated, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
     moves = stage(met.selectExpr("node", "community", "degree AS volume", "other", "other_volume").distinct())
     elsewhere = _weighed(moves, "node", memberships.withColumn("count", F.lit(1)), factions)
     at_home = (
@@ -101,13 +122,13 @@ def _resettle(
 def find_communities(shared: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each ``node`` of staged ``shared_groups``, and the ``smallest`` node of its community.
 
-    Two nodes are tied once for each distinct line-up that has both. The search stops after two steps in
-    a row that raise the modularity by less than ``min_gain``, and keeps the best grouping seen.
-    Communities spread only through groups, so none spans two components. Weights are exact and ties
-    go by hash, so the result does not depend on the partitioning.
+    Two neighbours are tied once, except that different line-ups of over ``SMALL_GROUP`` nodes each tie
+    their own. The search stops after two steps in a row that raise the modularity by less than ``min_gain``,
+    and keeps the best grouping seen. Communities spread only through groups, so none spans two components.
+    Weights are exact and ties go by hash, so the result does not depend on the partitioning.
     """
     with scratch.temporary_stage(shared.sparkSession) as stage:
-        memberships = stage(_line_ups(shared))
+        memberships = stage(_ties(shared, stage))
         alone = F.expr("sum(size - 1D) AS degree"), F.expr("node AS community")
         best = members = stage(memberships.groupBy("node").agg(*alone))
         total_weight = members.agg(F.sum("degree")).first()[0] or 1.0
@@ -120,5 +141,6 @@ def find_communities(shared: DataFrame, min_gain: float = 0.01) -> DataFrame:
                 best, best_modularity = members, modularity
             if idle_steps == 2:
                 return named_after_smallest(best.select("node", "community"))
-            merged = stage(relabel(members, "community", _merges(factions, total_weight, stage)))
-            members = stage(_resettle(memberships, merged, stage(_factions(memberships, merged)), total_weight, stage))
+            merged = stage(relabel(members, "community", _merges(factions, total_weight, stage, idle_steps > 0)))
+            factions = stage(_factions(memberships, merged))
+            members = stage(_resettle(memberships, merged, factions, total_weight, stage, idle_steps > 0))

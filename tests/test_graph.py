@@ -1,6 +1,7 @@
 """The graph and set algorithms on awkward shapes, against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -57,6 +58,22 @@ def test_groups_that_share_only_their_smallest_node_stay_apart_however_often_one
     assert len({(found[node], group) for node, group in nodes}) == len(set(found.values())) == 10
 
 
+def test_a_pair_counts_once_however_many_line_ups_it_has_played_in(spark):
+    groups = [[f"{band}-{seat}" for seat in range(24)] for band in range(8)]
+    groups += [[f"{band}-{seat}" for band in trio] for seat in range(24) for trio in combinations(range(8), 3)]
+    memberships = [(node, str(number)) for number, nodes in enumerate(groups) for node in nodes]
+    found = dict(tuples(find_communities(shared(spark, memberships))))
+    joins = {pair for nodes in groups for pair in combinations(nodes, 2)}
+    inside = sum(found[one] == found[other] for one, other in joins) / len(joins)
+    assert inside - sum((size / len(found)) ** 2 for size in Counter(found.values()).values()) >= 0.5
+
+
+def test_a_pair_from_a_large_group_is_not_tied_again_by_a_small_one(spark):
+    memberships = [(str(node), "large") for node in range(graph.SMALL_GROUP + 1)] + [(node, "small") for node in "12x"]
+    pairs = communities._ties(shared(spark, memberships), stage).where("size = 2").select("node")
+    assert_same_rows(pairs, zip("12xx"))
+
+
 @pytest.mark.parametrize("degree", [10.0, 30.0])
 def test_a_move_is_weighed_also_in_the_groups_that_did_not_propose_it(spark, degree):
     # The mover meets "steady" in five groups, of which only the first proposes it, and each rival twice in one.
