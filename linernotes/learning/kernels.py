@@ -13,6 +13,7 @@ SIMILARITY_STEPS = 1e9
 ANGLE_SLACK = 1e-6
 """Widens a block's cone, so that rounding errors never rule out one of its reviews."""
 NO_MERIT = -(1 << 62)
+PAIRS = "review_url string, related_url string, similarity double"
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -80,6 +81,17 @@ def nearest_centres(centres: np.ndarray, count: int) -> Callable[[pa.Array], pa.
     return apply
 
 
+def further_shelves(shelves: np.ndarray, centres: np.ndarray, seen: int, reach: int) -> Callable[[pa.Array], pa.Array]:
+    """For each vector, its ``reach`` nearest shelves without the first ``seen``."""
+    nearest = nearest_centres(centres, reach)
+
+    def apply(vectors: pa.Array) -> pa.Array:
+        chosen = shelves[matrix(nearest(vectors))[:, seen:]]
+        return pa.ListArray.from_arrays(np.arange(0, chosen.size + 1, chosen.shape[1]), chosen.ravel())
+
+    return apply
+
+
 def hyperplane_hash(normals: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     """For each vector, a number whose bits say on which side of each plane it lies."""
 
@@ -153,27 +165,25 @@ def _search(
     return rows, pa.StructArray.from_arrays(found, ["related_url", "similarity"])
 
 
-def nearest_on_own_shelf(count: int) -> Callable[[pa.Table], pa.Table]:
-    """Add to each review of a shelf the list of its ``count`` ``nearest`` there."""
+def _pairs(askers: pa.StructArray, hosts: pa.StructArray, count: int) -> pa.RecordBatch:
+    rows, found = _search(askers, hosts, count, askers.field("to_beat") if "to_beat" in askers.type.names else None)
+    columns = [askers.field("review_url").take(rows), *found.flatten()]
+    return pa.record_batch(columns, names=["review_url", "related_url", "similarity"])
 
-    def apply(shelf):
-        reviews = shelf.to_struct_array().combine_chunks()
-        rows, found = _search(reviews, reviews, count)
-        bounds = np.searchsorted(rows, np.arange(len(reviews) + 1))
-        return shelf.append_column("nearest", pa.ListArray.from_arrays(bounds, found))
 
-    return apply
+def nearest_to(askers: pa.Table, count: int) -> BatchMapper:
+    """``PAIRS`` of each of a few reviews with its ``count`` nearest in every batch."""
+    reviews = askers.to_struct_array().combine_chunks()
+    return lambda batches: (_pairs(reviews, batch.to_struct_array(), count) for batch in batches if len(batch))
 
 
-def nearer_on_other_shelves(count: int) -> BatchMapper:
-    """For each pair of shelves, up to ``count`` of the ``hosts`` that outdo what one of the ``askers`` has so far."""
+def nearer_on_shelf(count: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """``PAIRS`` of each asker with up to ``count`` reviews of a shelf that outdo its ``to_beat``, if it has one."""
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for askers, hosts in zip(batch.column("askers"), batch.column("hosts")):
-                rows, found = _search(askers.values, hosts.values, count, askers.values.field("to_beat"))
-                columns = [askers.values.field("review_url").take(rows), *found.flatten()]
-                yield pa.record_batch(columns, names=["review_url", "related_url", "similarity"])
+    def apply(askers, hosts):
+        if not len(askers):
+            return pa.table({})
+        return pa.table(_pairs(*(side.to_struct_array().combine_chunks() for side in (askers, hosts)), count))
 
     return apply
 

@@ -27,12 +27,13 @@ SEED = 20240101
 
 REVIEWS_PER_CELL = 100
 MAX_CENTRES = 2**16
-"""The bound on what is sent to every task. Beyond it cells grow, and are cut into more blocks."""
+"""The bound on what is sent to every task. Beyond it cells grow, and are cut into more shelves."""
 HASH_BITS = 62
 BLOCK_SIZE = 512
 SHELF_SIZE = 8192
-SHELVES_PER_TASK = 8
-"""These sizes only divide the work of the search. Its result does not depend on them."""
+TRIAL_REVIEWS = 500
+"""The reviews whose nearest are found by brute force, to learn how far the search has to look."""
+RELATED_RECALL = 0.96
 
 CANDIDATES_PER_TOPIC = 50
 MIN_TOPIC_GAIN = 1e-3
@@ -103,54 +104,95 @@ def _recentre(space: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]
     return np.where(lengths > 1e-6, sums / np.maximum(lengths, 1e-6), centres), lengths.sum()
 
 
-def _seated(space: DataFrame, credits: DataFrame, shelf_size: int, stage: scratch.Stage) -> DataFrame:
+def _shelved(space: DataFrame, credits: DataFrame, count: int, stage: scratch.Stage) -> DataFrame:
     """Each review's ``vector`` and ``artists``, with its ``shelf`` and its ``block`` of similar reviews.
 
-    Reviews are lined up by the cell of their nearest centre, and then by a hash that keeps similar ones
-    close. The line is cut into equal shelves. A block ends with its cell, or at a multiple of ``BLOCK_SIZE``.
+    The reviews nearest to one centre are lined up by a hash that keeps similar ones close, and cut into
+    shelves. However crowded some centres are, there are at most twice ``MAX_CENTRES`` shelves.
     """
-    centres, _ = _recentre(space, _sample_vectors(space, min(1 + space.count() // REVIEWS_PER_CELL, MAX_CENTRES)))
+    cells = min(1 + count // REVIEWS_PER_CELL, math.isqrt(count), MAX_CENTRES)
+    centres, _ = _recentre(space, _sample_vectors(space, cells))
     normals = np.random.default_rng(SEED).normal(size=(DIMENSIONS, HASH_BITS))
     side = F.arrow_udf(kernels.hyperplane_hash(normals), "bigint")("vector")
     located = stage(space.select("review_url", "vector", _nearest(centres, 1)[0].alias("cell"), side.alias("hash")))
-    lined_up = look_back(located, [], ["cell", "hash", "review_url"], stage, seat=total(F.lit(1))).fillna(0)
-    cuts = f"seat DIV {shelf_size} AS shelf", f"cell + seat DIV {BLOCK_SIZE} AS block"
+    lined_up = look_back(located, ["cell"], ["hash", "review_url"], stage, seat=total(F.lit(1))).fillna(0)
+    shelf = f"seat DIV {max(SHELF_SIZE, 1 + count // MAX_CENTRES)} * {MAX_CENTRES} + cell AS shelf"
     artists = credits.groupBy("review_url").agg(F.collect_set("artist_id").alias("artists"))
-    return skew_join(lined_up.selectExpr("review_url", "vector", *cuts), artists, "review_url", "left")
+    cut = lined_up.selectExpr("review_url", "vector", shelf, f"seat DIV {BLOCK_SIZE} AS block")
+    return stage(skew_join(cut, artists, "review_url", "left"))
 
 
-def nearest_reviews(space: DataFrame, credits: DataFrame, places: int) -> DataFrame:
+def _shelf_centres(shelved: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shelves in order, and the direction of each one's mean vector."""
+    sums = [F.sum(F.col("vector")[axis].cast("decimal(15, 14)")).cast("double") for axis in range(DIMENSIONS)]
+    shelves, centres = map(np.array, zip(*sorted(shelved.groupBy("shelf").agg(F.array(*sums)).collect())))
+    return shelves, centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+
+
+def _best(pairs: DataFrame, places: int) -> DataFrame:
+    return top_per_group(pairs, ["review_url"], [F.desc("similarity"), "related_url"], places)
+
+
+def _probes_needed(shelved: DataFrame, shelves: np.ndarray, centres: np.ndarray, places: int, recall: float) -> int:
+    """How many of its nearest shelves a review must search, for a sample to find that share of its true nearest."""
+    if recall >= 1:
+        return len(shelves)
+    trial = shelved.orderBy(F.xxhash64(F.lit(SEED), "review_url")).limit(TRIAL_REVIEWS).toArrow()
+    truth = _best(shelved.mapInArrow(kernels.nearest_to(trial, places), kernels.PAIRS), places)
+    homes = shelved.selectExpr("review_url AS related_url", "shelf").join(F.broadcast(truth), "related_url")
+    vectors = dict(zip(trial["review_url"].to_pylist(), kernels.matrix(trial["vector"].combine_chunks())))
+    depths = []
+    for url, shelf in homes.select("review_url", "shelf").collect():
+        closeness, home = (centres @ vectors[url]).round(9), shelves.searchsorted(shelf)
+        depths.append(np.sum(closeness > closeness[home]) + np.sum(closeness[: home + 1] == closeness[home]))
+    return int(np.quantile(depths or [1], recall, method="higher"))
+
+
+def _visit(askers: DataFrame, wanted: Column, shelved: DataFrame, places: int, stage: scratch.Stage) -> DataFrame:
+    """What the askers find on their ``wanted`` shelves. A shelf in great demand takes them in several turns."""
+    visits = stage(askers.withColumn("shelf", wanted)).withColumn("shelf", F.explode("shelf"))
+    turns = F.broadcast(visits.groupBy("shelf").agg(F.expr(f"1 + count(*) DIV {SHELF_SIZE} AS turns")))
+    guests = visits.join(turns, "shelf").withColumn("turn", F.expr("pmod(xxhash64(review_url), turns)"))
+    hosts = shelved.join(turns, "shelf").withColumn("turn", F.expr("explode(sequence(0, turns - 1))"))
+    # Naming the columns anew lets the planner tell apart the two sides, which come from one table.
+    meetings = guests.groupBy("shelf", "turn").cogroup(hosts.toDF(*hosts.columns).groupBy("shelf", "turn"))
+    return meetings.applyInArrow(kernels.nearer_on_shelf(places), kernels.PAIRS)
+
+
+def nearest_reviews(space: DataFrame, credits: DataFrame, places: int, recall: float = 1.0) -> DataFrame:
     """For each review of a ``semantic_space``, the nearest by cosine among those that share no artist with it.
 
-    The search is exact, and of equally near reviews the smaller url comes first. A review first finds its
-    nearest on its own shelf. On all other shelves it then meets every block that a bound on the angle does
-    not rule out. The less the reviews cluster, the closer the arithmetic comes to that of all pairs.
+    Every review searches the shelves whose centres are nearest to it, as many as a trial against brute force
+    shows are needed for the ``recall``. One that still lacks places then tries twice as many, until it has
+    seen all. A recall of 1 means all shelves for everybody: that is exact, with ties going to the smaller
+    url, but its cost grows with the square of the reviews.
     """
     spark = space.sparkSession
+    best = spark.createDataFrame([], RELATED_REVIEWS.ddl)
     if not (count := space.count()):
-        return spark.createDataFrame([], RELATED_REVIEWS.ddl)
-    cores = spark.sparkContext.defaultParallelism
+        return best
     with scratch.temporary_stage(spark) as stage:
-        seated = _seated(space, credits, min(SHELF_SIZE, math.ceil(count / cores)), stage)
-        nearest = F.lit(None).cast("array<struct<related_url string, similarity double>>")
-        schema = seated.withColumn("nearest", nearest).schema
-        settled = stage(seated.groupBy("shelf").applyInArrow(kernels.nearest_on_own_shelf(places), schema))
-        at_home = settled.selectExpr("review_url", "inline(nearest)")
-
-        review = f"struct(review_url, vector, artists, block, get(nearest, {places - 1}) AS to_beat)"
-        shelves = settled.groupBy("shelf").agg(F.expr(f"collect_list({review}) AS askers"))
-        shelves = shelves.repartition(1 + max(count // (SHELF_SIZE * SHELVES_PER_TASK), math.isqrt(cores)))
-        # Pairs of shelves go straight to the kernel, so they are neither shuffled nor written.
-        pairs = shelves.join(shelves.toDF("other", "hosts").hint("shuffle_replicate_nl"), F.expr("shelf != other"))
-        elsewhere = pairs.mapInArrow(kernels.nearer_on_other_shelves(places), at_home.schema)
-        best = top_per_group(at_home.union(elsewhere), ["review_url"], [F.desc("similarity"), "related_url"], places)
+        shelved = _shelved(space, credits, count, stage)
+        shelves, centres = _shelf_centres(shelved)
+        probes = _probes_needed(shelved, shelves, centres, places, recall)
+        # The nearest shelf goes first, and what it gives spares most of the work on the others.
+        askers, seen, reach = shelved, 0, 1
+        while seen < len(shelves) and not askers.isEmpty():
+            wanted = F.arrow_udf(kernels.further_shelves(shelves, centres, seen, reach), "array<bigint>")("vector")
+            found = _visit(askers, wanted, shelved, places, stage)
+            best = stage(_best(found.unionByName(best.drop("place")) if seen else found, places))
+            last = best.where(F.col("place") == places)
+            bars = last.selectExpr("review_url", "struct(related_url, similarity) AS to_beat")
+            askers = shelved.join(bars, "review_url", "left" if reach < probes else "left_anti")
+            seen, reach = reach, max(probes, 2 * reach)
         return scratch.stage(best.select(*RELATED_REVIEWS.columns))
 
 
 def related_reviews(tables: Tables, places: int = 5) -> DataFrame:
     """For each review, reviews with similar texts that share no artist with it."""
     with scratch.temporary_stage(tables["reviews"].sparkSession) as stage:
-        return nearest_reviews(semantic_space(tables["reviews"], stage), tables["artist_review_map"], places)
+        space = semantic_space(tables["reviews"], stage)
+        return nearest_reviews(space, tables["artist_review_map"], places, RELATED_RECALL)
 
 
 def genre_agreement(related: DataFrame, tables: Tables) -> DataFrame:

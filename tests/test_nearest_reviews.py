@@ -1,8 +1,10 @@
 """The search for the nearest reviews on made-up vectors, against brute force."""
 
 import numpy as np
+import pyarrow as pa
 
 from linernotes.learning import semantics
+from linernotes.sources import scratch
 from linernotes.sources.scratch import stage
 from tests.support.rows import tuples
 
@@ -59,3 +61,29 @@ def test_copies_zero_vectors_and_an_artist_who_fills_a_whole_region(spark):
 
 def test_the_only_reviews_of_other_artists_are_found_by_everybody(spark):
     assert_finds_the_nearest(spark, scattered(3000), [set(range(3, 3000))])
+
+
+def test_a_measured_recall_takes_few_shelves_and_no_cartesian_product_even_with_many_copies(spark, monkeypatch):
+    def watching(spark, rows, path, write=scratch._write_and_read):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(spark, rows, path)
+
+    def counting(shelved, shelves, *rest, needed=semantics._probes_needed):
+        shares.append((probes := needed(shelved, shelves, *rest)) / len(shelves))
+        return probes
+
+    plans, shares, themes = [], [], scattered(10, seed=2)
+    clustered = unit(np.tile(themes, (2000, 1)) + 0.7 * scattered(20_000))
+    vectors = np.vstack([clustered, np.repeat(scattered(1, seed=3), 10_000, axis=0)])
+    urls = [f"{review:06d}" for review in range(len(vectors))]
+    space = stage(spark.createDataFrame(pa.table({"review_url": urls, "vector": vectors.tolist()})))
+    monkeypatch.setattr(scratch, "_write_and_read", watching)
+    monkeypatch.setattr(semantics, "_probes_needed", counting)
+    monkeypatch.setattr(semantics, "SHELF_SIZE", 1000)
+    credits = spark.createDataFrame([], "review_url string, artist_id string")
+
+    found = tuples(semantics.nearest_reviews(space, credits, 5, semantics.RELATED_RECALL))
+
+    expected = {row[::2] for row, _ in zip(brute_force(vectors, ()), range(2500))}
+    assert len(found) == 5 * len(vectors) and len(expected & {row[::2] for row in found}) >= 0.9 * len(expected)
+    assert shares[0] < 0.2 and not any("Cartesian" in plan or "NestedLoop" in plan for plan in plans)
