@@ -7,7 +7,7 @@ frequent a term or large a source, it reaches the merge as one row per spill.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from linernotes.llm.arrays import as_lists, owners
+from linernotes.llm.arrays import as_lists, owners, run_starts
 from linernotes.llm.batches import text_slices
 from linernotes.llm.words import Words
 
@@ -23,60 +23,76 @@ STRIPE = "lang string, term binary, n_docs bigint, cells array<struct<source: st
 NOT_IN_TERMS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 STRIPES_PER_BATCH = 4096
 
-_CELL = ["lang", "term", "source"]
+_CELL, _COUNTS = ["lang", "term", "source"], ["n_docs", "count"]
 
 
-def _summed(cells: pa.Table) -> pa.Table:
-    """One row per language, term and source, by hashing."""
-    sums = cells.group_by(_CELL, use_threads=False).aggregate([("n_docs", "sum"), ("count", "sum")])
-    return sums.rename_columns([*_CELL, "n_docs", "count"])
+def _codes(cells: pa.Table, name: str) -> np.ndarray:
+    return cells[name].chunk(0).indices.to_numpy().astype(np.int64)
+
+
+def _stripe_keys(cells: pa.Table) -> np.ndarray:
+    return _codes(cells, "lang") << 32 | _codes(cells, "term")
+
+
+def _summed(parts: Sequence[pa.Table]) -> pa.Table:
+    """One cell per language, term and source, those of a stripe together.
+
+    The three are dictionary columns. Hashing brings the parts' dictionaries together and numbers the stripes,
+    so the cells themselves are added up as plain integers.
+    """
+    cells = pa.concat_tables(parts).unify_dictionaries().combine_chunks()
+    stripes = pa.array(_stripe_keys(cells)).dictionary_encode().indices.to_numpy().astype(np.int64)
+    keys = stripes << 32 | _codes(cells, "source")
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    sums = [np.add.reduceat(cells[name].to_numpy()[order], firsts) for name in _COUNTS]
+    return pa.table([*cells.select(_CELL).take(order[firsts]).columns, *sums], [*_CELL, *_COUNTS])
 
 
 def _cells_of_texts(texts: list[bytes], groups: pa.RecordBatch) -> pa.Table:
-    """The cells of some documents. Each also counts once under the empty term, so no group goes unnoticed."""
+    """A cell per document and term. Each document also counts once under the empty term, so no group goes unnoticed."""
     words = Words([text.lower() for text in texts], NOT_IN_TERMS)
     spelled = words.to_arrow().dictionary_encode()
-    terms = pa.concat_arrays([spelled.dictionary, pa.array([b""], pa.large_binary())])
+    terms = pa.concat_arrays([spelled.dictionary.cast(pa.binary()), pa.array([b""])])
     occurrences = owners(words.bounds) * len(terms) + spelled.indices.to_numpy()
     markers = np.arange(1, len(texts) + 1) * len(terms) - 1
     pairs, counts = np.unique(np.concatenate([occurrences, markers]), return_counts=True)
     documents, term_numbers = np.divmod(pairs, len(terms))
-    langs, sources = (groups[name].dictionary_encode() for name in ("lang", "source"))
-    numbered = [langs.indices.take(documents), term_numbers, sources.indices.take(documents)]
-    cells = _summed(pa.table([*numbered, np.ones_like(counts), counts], [*_CELL, "n_docs", "count"]))
-    for at, names in enumerate([langs.dictionary, terms, sources.dictionary]):
-        cells = cells.set_column(at, _CELL[at], names.take(cells[at]))
-    return cells
+    langs, sources = (groups[name].dictionary_encode().take(documents) for name in ("lang", "source"))
+    named = [langs, pa.DictionaryArray.from_arrays(term_numbers.astype(np.int32), terms), sources]
+    return pa.table([*named, np.ones_like(counts), counts], [*_CELL, *_COUNTS])
 
 
 def _cells_of_stripes(stripes: pa.RecordBatch) -> pa.Table:
     """The cells of stripes. The first cell of each carries the stripe's whole number of documents."""
-    parents, (sources, counts) = pc.list_parent_indices(stripes["cells"]), stripes["cells"].flatten().flatten()
-    owning = parents.to_numpy()
-    n_docs = np.where(np.diff(owning, prepend=-1) > 0, stripes["n_docs"].to_numpy()[owning], 0)
-    terms = stripes["term"].cast(pa.large_binary()).take(parents)
-    return pa.table([stripes["lang"].take(parents), terms, sources, n_docs, counts], [*_CELL, "n_docs", "count"])
-
-
-def _as_stripes(cells: pa.Table) -> pa.RecordBatch:
-    """Gather summed cells by language and term."""
-    langs, terms = (cells[name].combine_chunks().dictionary_encode() for name in ("lang", "term"))
-    keys = langs.indices.to_numpy().astype(np.int64) * len(terms.dictionary) + terms.indices.to_numpy()
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    heads = cells.select(["lang", "term"]).take(order[firsts])
-    entries = cells.select(["source", "count"]).take(order).to_struct_array().combine_chunks()
-    n_docs = np.add.reduceat(cells["n_docs"].to_numpy()[order], firsts)
-    columns = heads["lang"].combine_chunks(), heads["term"].combine_chunks().cast(pa.binary()), n_docs
-    lists = as_lists(np.append(firsts, len(keys)), entries)
-    return pa.record_batch([*columns, lists], ["lang", "term", "n_docs", "cells"])
+    owning = pc.list_parent_indices(stripes["cells"]).to_numpy()
+    sources, counts = stripes["cells"].flatten().flatten()
+    langs, terms = (stripes[name].dictionary_encode().take(owning) for name in ("lang", "term"))
+    n_docs = stripes["n_docs"].to_numpy()[owning] * run_starts(owning)
+    return pa.table([langs, terms, sources.dictionary_encode(), n_docs, counts], [*_CELL, *_COUNTS])
+
+
+def _as_stripes(parts: Sequence[pa.Table]) -> pa.RecordBatch:
+    """Sum cells, and gather them by language and term."""
+    cells = _summed(parts)
+    firsts = np.flatnonzero(run_starts(_stripe_keys(cells)))
+    langs, terms, sources, n_docs, counts = (column.chunk(0) for column in cells.columns)
+    entries = pa.StructArray.from_arrays([sources.dictionary_decode(), counts], ["source", "count"])
+    return pa.record_batch(
+        {
+            "lang": langs.take(firsts).dictionary_decode(),
+            "term": terms.take(firsts).dictionary_decode(),
+            "n_docs": np.add.reduceat(n_docs.to_numpy(), firsts),
+            "cells": as_lists(np.append(firsts, len(cells)), entries),
+        }
+    )
 
 
 def _fold(batches: Iterator[pa.RecordBatch], spill_bytes: int) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
 
     def spill() -> list[pa.RecordBatch]:
-        stripes = _as_stripes(_summed(pa.concat_tables(held)) if len(held) > 1 else held[0])
+        stripes = _as_stripes(held)
         held.clear()
         return pa.table(stripes).to_batches(STRIPES_PER_BATCH)
 
@@ -84,7 +100,7 @@ def _fold(batches: Iterator[pa.RecordBatch], spill_bytes: int) -> Iterator[pa.Re
         for rows, texts in text_slices(batch["text"]):
             held.append(_cells_of_texts(texts, batch[rows]))
             if sum(cells.nbytes for cells in held) > spill_bytes:
-                held[:] = [_summed(pa.concat_tables(held))]
+                held[:] = [_summed(held)]
                 if 2 * held[0].nbytes > spill_bytes:
                     yield from spill()
     if held:
@@ -99,7 +115,7 @@ def _merge(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.Reco
 
     carried: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        merged = _as_stripes(_summed(pa.concat_tables(map(_cells_of_stripes, [*carried, batch]))))
+        merged = _as_stripes([_cells_of_stripes(stripes) for stripes in (*carried, batch)])
         goes_on = pc.and_(*(pc.equal(merged[name], batch[name][-1]) for name in ("lang", "term")))
         carried = [merged.filter(goes_on)]
         yield kept(merged.filter(pc.invert(goes_on)))
