@@ -50,6 +50,13 @@ def find_rows(tables: Tables, name: str, keys: Sequence[str]) -> DataFrame:
     return tables[name].where(column.isin(list(keys)))
 
 
+def reviews_near(tables: Tables, wanted: DataFrame) -> DataFrame:
+    """At least the reviews with a ``url`` of ``wanted``, and no others if the files can be searched for those."""
+    if not getattr(tables, "is_searchable", False):
+        return tables["reviews"]
+    return tables["reviews"].where(key_filter(wanted.selectExpr("url AS review_url"), "review_url"))
+
+
 def rows_with_keys(tables: Tables, wanted: DataFrame, column: str, *names: str) -> list[DataFrame]:
     """Of each named table, the rows that share their value in a column with the staged rows ``wanted``."""
     listed, keys = key_filter(wanted, column), wanted.select(column).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.errors import DataQualityError
+from linernotes.operators.lookups import reviews_near
 from linernotes.operators.profiles import changed_rows
 from linernotes.operators.quality import (
     CONSTRAINT_TESTS,
@@ -78,7 +79,7 @@ def all_failing_rows(tables: Tables) -> DataFrame:
 
 def run_spot_checks(tables: Tables, checks: DataFrame) -> Verdict:
     """Run hand-written checks on the stored bodies. The details are the failures."""
-    failures = stage(spot_check_failures(tables["reviews"], checks))
+    failures = stage(spot_check_failures(reviews_near(tables, checks), checks))
     return _announce("spot checks", Verdict(failures.isEmpty(), failures))
 
 

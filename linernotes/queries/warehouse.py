@@ -39,10 +39,11 @@ def export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_review_bodies(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """The stored bodies of the spot-checked urls, or of the one ``url`` given."""
-    reviews = open_warehouse(spark, data_dir)["reviews"]
+    tables = open_warehouse(spark, data_dir)
     if url is not None:
-        return spot_checks.lookup_body(reviews, url)
-    return spot_checks.lookup_bodies(reviews, read_table(spark, data_dir, SPOT_CHECKS))
+        return spot_checks.lookup_body(tables["reviews"], url)
+    wanted = read_table(spark, data_dir, SPOT_CHECKS)
+    return spot_checks.lookup_bodies(lookups.reviews_near(tables, wanted), wanted)
 
 
 def keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

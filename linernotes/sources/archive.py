@@ -15,7 +15,7 @@ from linernotes.operators.stacking import stack
 from linernotes.schemas import REVIEW_PAGES, Table
 from linernotes.sources.gzip_lines import LINES, can_stream, file_lines, line_batches, read_gzip_lines
 from linernotes.sources.manifests import JSON_OPTIONS, with_json_record
-from linernotes.sources.versions import RUN, Draft, Version, run_of
+from linernotes.sources.versions import Draft, Version, run_of
 
 DATASET = "archive"
 SUFFIX = ".json.gz"

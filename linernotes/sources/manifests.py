@@ -52,8 +52,9 @@ def _all_manifests(version: Version) -> DataFrame:
         "file_path",
         RUN,
     ).where(r"text RLIKE r'\S'")
-    # A crawler that is stopped while it saves a manifest leaves an empty file.
-    texts = texts.union(version.silent_files(DATASET, texts).selectExpr("''", "file_path", "0"))
+    if version.has_loose_files(DATASET):
+        # A crawler that is stopped while it saves a manifest leaves an empty file.
+        texts = texts.union(version.silent_files(DATASET, texts).selectExpr("''", "file_path", "0"))
     return with_json_record(texts, "text", PAGE_MANIFESTS).selectExpr(
         "record.page_scrape_ts_utc",
         "if(record IS NULL, raise_error('corrupt manifest in ' || file_path), record.page) AS page",

@@ -83,6 +83,11 @@ class Warehouse(Mapping[str, DataFrame]):
         """Whether this very version passed its key checks. A run that follows it does not inherit that."""
         return self.version.notes.get(CHECKED_RUN) == self.version.number
 
+    @property
+    def is_searchable(self) -> bool:
+        """Whether jobs have written the reviews, or some of them, so that a filter on keys spares reading."""
+        return self.version.run_count(REVIEWS.name) > 0
+
     @property
     def buckets(self) -> int:
         """The number of buckets in which the reviews are stored, or 0."""
@@ -117,9 +122,9 @@ def _write(draft: Draft, table: Table, rows: DataFrame, replace: bool, buckets:
     layout.write_keyed(rows, table, draft.path_for(table.name, replace, f"_{buckets}" if buckets else ""), buckets)
 
 
-def add_rows(draft: Draft, table: Table, rows: DataFrame) -> None:
-    """Add rows to one table, in the layout that it has."""
-    _write(draft, table, rows, False, _buckets(draft, table))
+def add_rows(draft: Draft, table: Table, rows: DataFrame, buckets: int | None = None) -> None:
+    """Add rows to one table, by default in the buckets that it has."""
+    _write(draft, table, rows, False, _buckets(draft, table) if buckets is None else buckets)
 
 
 def table_writes(draft: Draft, tables: Tables, replace: bool, reviews: int) -> list[Callable[[], None]]:

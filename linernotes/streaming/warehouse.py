@@ -52,9 +52,10 @@ def _apply_batch(batch: DataFrame, stored: Version, draft: Draft, stage: Stage,
         lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         lambda: upsert(draft, LOADED_FETCHES, newer),
     )
+    in_buckets = partial(add_rows, buckets=Warehouse(draft).buckets)
     # The tables come first, because folding the marks makes them all as new as this run.
     for table in (*REVIEW_OWNED_TABLES, CREDITS):
-        fold_tier(draft, table, partial(in_force, draft, table), add_rows)
+        fold_tier(draft, table, partial(in_force, draft, table), in_buckets)
     for table in (PAGE_QUARANTINE, superseded_keys(REVIEW_SUBJECT)):
         fold_tier(draft, table)
 

@@ -97,6 +97,14 @@ def test_one_body_among_fifty_row_groups_takes_one_page(large):
     assert rows_scanned(found) <= layout.ROWS_PER_PAGE and tuples(found) == [("/r/123456/", True, "text 123456")]
 
 
+def test_spot_checks_read_only_the_pages_of_their_reviews(spark, large):
+    checks = frame(spark, SPOT_CHECKS, [("/r/8/", 1, ["text 8"]), ("/r/9/", 1, []), ("/r/300000/", 1, ["other"])])
+    failures = spot_checks.spot_check_failures(lookups.reviews_near(large, checks), checks)
+    assert rows_scanned(failures) <= ROWS_PER_GROUP
+    expected = [("/r/9/", "missing_review"), ("/r/300000/", "missing_snippet")]
+    assert_same_rows(failures.select("url", "problem"), expected)
+
+
 @pytest.mark.parametrize("table", WAREHOUSE_TABLES, ids=lambda table: table.name)
 def test_every_table_reads_a_page_for_a_stored_key_and_none_for_an_absent_one(large, table):
     key = {"review_url": "/r/{}/", "review_tombstone_id": "/r/{}/-0", "artist_id": "{}-act"}[table.key[0]].format
@@ -111,6 +119,7 @@ def test_a_longer_list_of_keys_takes_a_row_group_each_at_most(large):
 
 
 def test_a_small_append_checks_its_keys_without_reading_the_stored_ones(spark, large):
+    # One of the 41 reviews is stored, so each table may read the one row group of its fifty that has it.
     arriving = fetches(spark, 5000, *range(1, 2 * REVIEWS, 10_000))
     with temporary_stage(spark) as stage:
         records = stage(parse_reviews(arriving))
@@ -118,7 +127,7 @@ def test_a_small_append_checks_its_keys_without_reading_the_stored_ones(spark, l
         assert rows_scanned(conflicts) <= 7 * ROWS_PER_GROUP
         assert [row.url for row in conflicts.collect()] == ["/r/5000/"]
         new_artists = load.rows_to_add(records, large.version, load.DEFAULT_PROFILE)["artists"]
-        assert rows_scanned(new_artists) <= layout.ROWS_PER_PAGE and new_artists.count() == 40
+        assert rows_scanned(new_artists) <= ROWS_PER_GROUP and new_artists.count() == 40
 
     appended = load.append_warehouse(arriving, large.version.root.path)
     found = lookups.find_rows(appended, "artists", ["10001-act", "5000-act"])

@@ -174,7 +174,7 @@ def test_all_eight_tables_equal_a_build_in_any_arrival_order(spark, tmp_path, mo
     for name, expected in tables_of(latest).items():
         assert_same_rows(tables[name], expected)
     assert sorted(row.name for row in tables["artists"].collect()) == ["New Name", "Second"]
-    assert tables.version.read(warehouse.PAGE_QUARANTINE).count() == 1
+    assert tables.version.read(warehouse.PAGE_QUARANTINE).count() == 1 and tables.buckets == 1
 
 
 def test_runs_are_folded_in_tiers_and_the_last_row_of_a_key_wins(spark, tmp_path, monkeypatch):
