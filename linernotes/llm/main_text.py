@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.llm import dom, tree_model
+from linernotes.llm import dom
 from linernotes.llm.arrays import bounds_of, owners
 from linernotes.llm.batches import annotate
 from linernotes.llm.crf import Forest
 from linernotes.llm.fitting import bounded_sample
+from linernotes.llm.tree_model import content_marginals, fit_locating, fit_staying, kept_sums, locate, potentials
 from linernotes.llm.typesetting import Typesetter
 
 BLOCK_SEPARATOR = "\n\n"
@@ -192,7 +193,7 @@ class Pages:
         """The nodes at or above a container, their forest, and their features for ``passes`` and for ``opens``."""
         chosen = np.flatnonzero(self.forest.subtree_sums(self.is_box) > 0)
         parent = np.where(self.nodes.depth[chosen] > 0, np.searchsorted(chosen, self.parent[chosen]), -1)
-        kept = tree_model.kept_sums(self.forest, stays, self.plain)
+        kept = kept_sums(self.forest, stays, self.plain)
         most = np.maximum.reduceat(kept, self.bounds[:-1])[self.page]
         learnt = {
             "kept_length": np.log1p(kept).clip(max=8) / 3,
@@ -207,10 +208,10 @@ class Pages:
     def content(self, model: PageModel) -> np.ndarray:
         """Each node's marginal probability of being content."""
         features = self.features()
-        stays, opened = tree_model.potentials(features, model.stays), np.zeros(len(features))
+        stays, opened = potentials(features, model.stays), np.zeros(len(features))
         chosen, forest, known = self.boxes(features, stays)
-        opened[chosen] = tree_model.locate(forest, *tree_model.potentials(known, model[1:])).opened
-        return tree_model.content_marginals(self.forest, opened, stays)
+        opened[chosen] = locate(forest, *potentials(known, model[1:])).opened
+        return content_marginals(self.forest, opened, stays)
 
     def joined(self, chosen: np.ndarray) -> list[str]:
         """Per page, the chosen runs of text in page order."""
@@ -229,9 +230,9 @@ def train(sources: list[bytes], main_texts: list[str]) -> PageModel:
     content = trees.forest.within(opened) & (listed > 0)
 
     features, shown = trees.features(), content[trees.parent] & (trees.nodes.depth > 0)
-    stays = tree_model.fit_staying(features[shown], content[shown], np.array(PRIOR.stays), PRIOR_PULL)
-    chosen, forest, known = trees.boxes(features, tree_model.potentials(features, stays))
-    located = tree_model.fit_locating(forest, known, passed[chosen], opened[chosen], np.array(PRIOR[1:]), PRIOR_PULL)
+    stays = fit_staying(features[shown], content[shown], np.array(PRIOR.stays), PRIOR_PULL)
+    chosen, forest, known = trees.boxes(features, potentials(features, stays))
+    located = fit_locating(forest, known, passed[chosen], opened[chosen], np.array(PRIOR[1:]), PRIOR_PULL)
     return PageModel(*(tuple(weights.tolist()) for weights in (stays, *located)))
 
 

@@ -1,5 +1,7 @@
 """Extraction from made-up pages, in hand-written layouts that the model has never been trained on."""
 
+import subprocess
+import sys
 import time
 from itertools import product
 
@@ -7,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from linernotes.llm import main_text, tree_model
 from linernotes.llm.crf import Forest
@@ -184,6 +187,11 @@ def test_stray_end_tags_take_linear_time():
     assert time.process_time() - started < 10
 
 
+def test_the_code_of_the_tasks_loads_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['linernotes'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps([Pages, Typesetter]), check=True)
+
+
 def test_an_empty_table(spark):
     nothing = spark.createDataFrame([], PAGES)
     assert fit_page_model(typeset_pages(nothing)) == PRIOR
