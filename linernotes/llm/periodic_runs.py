@@ -68,7 +68,7 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_length: int = 6) -> Dat
     period, and keeps the white space before every word that stays.
 
     A null text has no words and stays null in ``collapsed``; an empty one stays empty. A long text is searched
-    whole, with about 200 bytes of memory per word. Repeated rows each get the same result, and an empty table
+    whole, with 200 to 700 bytes of memory per word. Repeated rows each get the same result, and an empty table
     gives an empty one. Columns with the four names are replaced, and all others pass through.
     """
     if min_repeats < 2:

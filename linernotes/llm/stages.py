@@ -1,9 +1,9 @@
 """The steps from raw documents to token ids, each a function of a session, documents and a data folder.
 
 All but the last return the columns they were given, so they can be left out or put in another order.
-Each treats nulls, empty and long texts, repeated rows and empty tables as its operator does. A tie with a
-threshold counts as reaching it, and of equal texts or passages the one with the smallest id stays. Columns
-that happen to be named like an operator's results come through unchanged.
+Each treats nulls, empty and long texts, repeated rows and empty tables as its operator does. In a tie, a
+document at a quality limit stays, a pair at the similarity is linked, and of equal texts or passages the
+smallest id wins. Columns that happen to be named like an operator's results come through unchanged.
 """
 
 from __future__ import annotations
