@@ -17,8 +17,8 @@ def publish_catalog(spark: SparkSession, folder: str, namespace: str) -> None:
     with a metastore. The warehouse remembers the namespace, so every later job on it that sees this
     catalog updates the names once its run is published. Publishing again replaces just these ten.
 
-    An append still writes only its own rows. A merge or a stream's batch now rewrites the tables,
-    because a catalog table has no way to leave out the rows that they replace.
+    An append still writes only its own rows. A catalog table has no way to leave out replaced rows, so
+    a merge or a stream's batch now rewrites each table from the first run in which it replaces one.
     """
     warehouse = open_warehouse(spark, folder)
     names, draft = Names(warehouse.version.root, namespace), warehouse.version.draft()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linernotes.concurrency import run_together
 from linernotes.functions.keys import owner_url
 from linernotes.operators.dedupe import first_per_key
-from linernotes.schemas import ARTISTS, REVIEWS, WAREHOUSE_TABLES, Table, Tables, warehouse_table
+from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEWS, WAREHOUSE_TABLES, Table, Tables, warehouse_table
 from linernotes.sources import layout
 from linernotes.sources.catalog import Names
 from linernotes.sources.versions import RUN, Draft, Version, run_of, superseded_keys
@@ -152,10 +152,21 @@ def fold_runs(draft: Draft) -> None:
     run_together(draft.spark, *table_writes(draft, tables, True, tables["reviews"].count()))
 
 
+def _drop_replaced_rows(draft: Draft, table: Table, marks: DataFrame, buckets: int) -> None:
+    """Rewrite a table from its first run that holds a replaced row, if any does. Earlier runs stay as they are."""
+    is_replaced = (owner_url(table) == F.col("marked_url")) & (F.col(RUN) < F.col("marked_in"))
+    (since,) = draft.read(table).join(marks, is_replaced, "left_semi").agg(F.min(RUN)).first()
+    if since is not None:
+        add_rows(draft, table, in_force(draft, table, draft.take_back(table, since)), buckets)
+
+
 def make_plain(draft: Draft) -> None:
     """See to it that every table is just its files. A catalog can neither skip replaced rows nor derive artists."""
     if draft.run_count(superseded_keys(REVIEW_SUBJECT).name):
-        fold_runs(draft)
+        marks = draft.read(superseded_keys(REVIEW_SUBJECT)).toDF("marked_url", "marked_in")
+        tables, buckets = filter(draft.has, (*REVIEW_OWNED_TABLES, CREDITS)), _buckets(draft, REVIEWS)
+        run_together(draft.spark, *(partial(_drop_replaced_rows, draft, table, marks, buckets) for table in tables))
+        draft.forget_superseded(REVIEW_SUBJECT)
     if draft.run_count(CREDITS.name):
         _write(draft, _CATALOGUED_ARTISTS, current_rows(draft, ARTISTS), True, _buckets(draft, REVIEWS))
 

@@ -81,8 +81,10 @@ def test_appends_merges_and_rebuilds_show_without_a_further_command(spark, publi
 
     load.append_warehouse(frame(spark, REVIEW_PAGES, [fetch("/b/", "2.0")]), published)
     assert ask(scores) == [("/a/", 1.0), ("/b/", 2.0)] and open_session.table(f"{namespace}.reviews").count() == 2
-    load.merge_warehouse(frame(spark, REVIEW_PAGES, [fetch("/a/", "3.0")]), published)
-    assert ask("SELECT review_url, score FROM tombstones") == [("/a/", 3.0), ("/b/", 2.0)]
+    merged = load.merge_warehouse(frame(spark, REVIEW_PAGES, [fetch("/b/", "2.5")]), published)
+    assert ask(scores) == [("/a/", 1.0), ("/b/", 2.5)] and merged.version.run_numbers("reviews") == {1, 4}
+    merged = load.merge_warehouse(frame(spark, REVIEW_PAGES, [fetch("/a/", "3.0")]), published)
+    assert ask("SELECT review_url, score FROM tombstones") == [("/a/", 3.0), ("/b/", 2.5)] and merged.buckets == 1
     monkeypatch.setattr(layout, "REVIEWS_PER_BUCKET", 1)
     load.build_warehouse(frame(spark, REVIEW_PAGES, [fetch("/c/", "4.0"), fetch("/d/", "5.0")]), published)
     assert ask(scores) == [("/c/", 4.0), ("/d/", 5.0)] and ask(f"{scores} WHERE review_url = '/d/'") == [("/d/", 5.0)]
