@@ -24,7 +24,7 @@ from linernotes.llm.arrays import (
 from linernotes.llm.batches import annotate
 from linernotes.llm.crf import Forest, Weights, fit, viterbi
 from linernotes.llm.fitting import bounded_sample, labelled_texts
-from linernotes.llm.words import Words, mix, window_fingerprints
+from linernotes.llm.words import Words
 from linernotes.sources import scratch
 
 SYMBOLS = b"#*$%&|<>"
@@ -49,13 +49,20 @@ PRIOR_PULL = 5.0
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
 
+def _numbered(values: pa.Array) -> np.ndarray:
+    """One number per distinct value, in order of first appearance."""
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def _repeated_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Flags on the words in windows that their text has more than once, and in all but the first of those."""
+    """Flags on the words in windows that their text has more than once, and in all but the first of those.
+
+    The windows of a text start as one kind, which each of their words splits further by its very bytes.
+    """
     starts, bounds = words.windows(REPEAT_WORDS)
-    salt = np.repeat(mix(np.arange(len(words.counts), dtype=np.uint64)), np.diff(bounds))
-    keys = window_fingerprints(words.fingerprints(), REPEAT_WORDS)[starts] + salt
-    # A dictionary numbers its values in order of first appearance.
-    kind = pa.array(keys).dictionary_encode().indices.to_numpy()
+    spelling, kind = _numbered(words.to_arrow()), owners(bounds)
+    for offset in range(REPEAT_WORDS):
+        kind = _numbered(pa.array(kind << 32 | spelling[starts + offset]))
     repeated, later = np.zeros((2, len(words.starts)), bool)
     repeated[starts[np.bincount(kind)[kind] > 1, None] + np.arange(REPEAT_WORDS)] = True
     later[starts[~run_starts(np.maximum.accumulate(kind)), None] + np.arange(REPEAT_WORDS)] = True
@@ -78,7 +85,7 @@ class Lines:
         def bytes_among(members) -> np.ndarray:
             return count_between(words.flag_bytes(members), cuts)[filled]
 
-        kind = as_binaries(cuts, words.data).dictionary_encode().indices.to_numpy()[filled]
+        kind = _numbered(as_binaries(cuts, words.data))[filled]
         is_duplicate = np.ones(len(filled), np.int64)
         is_duplicate[np.unique(text << 32 | kind, return_index=True)[1]] = 0
         n_words = np.diff(word_cuts)[filled]

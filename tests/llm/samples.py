@@ -3,6 +3,8 @@
 import random
 
 DOCUMENTS = "doc_id long, text string"
+# Made up for the tests: two words whose fingerprints are equal under the key 0.
+COLLIDING_WORDS = ("bkfpnil", "97vf{#^:")
 SYLLABLES = "ba do fen gri hu ka lor mi nes pa qui ro sul ta ve wom".split()
 
 

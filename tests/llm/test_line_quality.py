@@ -1,6 +1,11 @@
+import math
+import random
+import re
+from itertools import pairwise, product
+
 from linernotes.llm.line_quality import PRIOR, fit_line_model, judge_quality
 from tests.llm import plain
-from tests.llm.samples import DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, prose, with_clashing_columns
+from tests.llm.samples import COLLIDING_WORDS, DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, prose, with_clashing_columns
 from tests.support.rows import assert_same_rows, tuples
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -11,6 +16,64 @@ def menu(words, seed):
     return prose(words, seed).replace(" ", " | ")
 
 
+def lines_with_evidence(text, model):
+    """The number, the count of words and the weighted features of each line that has a word."""
+    words, lines = plain.words(text), text.split("\n")
+    windows = list(zip(words, words[1:], words[2:]))
+    said_before = {at + step for at, window in enumerate(windows) if window in windows[:at] for step in range(3)}
+    start = 0
+    for number, line in enumerate(lines):
+        if own := plain.words(line):
+            size, characters = len(own), len("".join(own)) + 4
+            features = [
+                1,
+                min(math.log2(size) / 6, 1),
+                own[-1].endswith((".", "?")) / 4,
+                min(len(re.findall("[#*$%&|<>]", line)) / size, 1),
+                min(line.count("!") / size, 1),
+                len(re.findall("[A-Z]", line)) / characters,
+                len(re.findall("[0-9]", line)) / characters,
+                len(said_before.intersection(range(start, start + size))) / size,
+                line in lines[:number],
+            ]
+            yield number, size, sum(value * weight for value, weight in zip(features, model.features, strict=True))
+            start += size
+
+
+def verdict_by_trying_all_labellings(text, model):
+    lines = list(lines_with_evidence(text, model))
+    changes = {(True, False): model.leave, (False, True): model.enter}
+
+    def score(labels):
+        evidence = sum(line[2] for line, is_content in zip(lines, labels) if is_content)
+        return evidence + sum(changes.get(pair, 0) for pair in pairwise(labels))
+
+    best = max(product([True, False], repeat=len(lines)), key=score)
+    share = sum(line[1] for line, is_content in zip(lines, best) if is_content) / max(len(plain.words(text)), 1)
+    boilerplate = [line[0] for line, is_content in zip(lines, best) if not is_content]
+    return boilerplate, share, share >= 0.5 and not plain.quality_counts(text)[-1]
+
+
+def test_verdicts_equal_those_of_trying_all_labellings(spark):
+    choose = random.Random(5)
+    styles = [prose, prose, menu, lambda *given: prose(*given).upper() + " 2024!!", lambda *given: " "]
+
+    def line():
+        return choose.choice(styles)(choose.choice([2, 9, 30]), choose.randrange(12))
+
+    docs = [(at, "\n".join(line() for _ in range(choose.randint(1, 10)))) for at in range(200)]
+    expected = [(at, *verdict_by_trying_all_labellings(text, PRIOR)) for at, text in docs]
+    judged = judge_quality(spark.createDataFrame(docs, DOCUMENTS))
+    assert_same_rows(judged.select("doc_id", "boilerplate_lines", "content_share", "kept"), expected)
+    assert judged.select("base_failed", "kept").distinct().count() == 3
+
+
+def test_words_with_equal_fingerprints_are_no_repeat(spark):
+    first, second = COLLIDING_WORDS
+    docs = spark.createDataFrame([(1, f"a {first} b a {second} b"), (2, f"a {first} b a {first} b")], DOCUMENTS)
+    assert_same_rows(judge_quality(docs).select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])
+
+
 def test_counts_of_odd_and_long_texts(spark):
     docs = [*ODD_DOCUMENTS, LONG_DOCUMENT, (1, "a b c d a b c <x> 100%"), (2, prose(49, 2)), (3, prose(50, 3))]
     judged = judge_quality(with_clashing_columns(spark.createDataFrame(docs, DOCUMENTS), "kept", "N_WORDS"))
