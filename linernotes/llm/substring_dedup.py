@@ -8,10 +8,15 @@ and none of them can lose a repeat:
   other document has cannot be a repeat and stays out. There is one anchor to some sixteen words.
 - The suffixes that remain form passages. Equal passages enter once, with their first and last document.
 - One symbol of the tree is the 64-bit fingerprint of a fifth of a window, so a suffix takes 40 bytes.
+
+Fingerprints depend on a key that every call draws anew, so no text can be prepared to pass for another.
+The key is fixed before the first task starts, and a task that is run again gives the same rows.
 """
 
 from __future__ import annotations
 
+import secrets
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,14 +45,14 @@ def _sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
-def _suspect_windows(texts: DataFrame, window: int, stage: scratch.Stage) -> DataFrame:
+def _suspect_windows(texts: DataFrame, window: int, key: int, stage: scratch.Stage) -> DataFrame:
     """Per document, the ``suspects``: runs of windows whose anchor also occurs in another document."""
     phrase = max(1, 2 * window // 5)
 
     def find_anchors(encoded: list[bytes]) -> list[pa.Array]:
         words = Words(encoded)
         starts, bounds = words.windows(window)
-        anchors = _sliding_minimum(window_fingerprints(words.fingerprints(), phrase), window - phrase + 1)[starts]
+        anchors = _sliding_minimum(window_fingerprints(words.fingerprints(key), phrase), window - phrase + 1)[starts]
         text = owners(bounds)
         runs = np.flatnonzero(run_starts(anchors, text))
         columns = [anchors[runs].view(np.int64), runs - bounds[text[runs]], np.diff(runs, append=len(starts))]
@@ -61,14 +66,14 @@ def _suspect_windows(texts: DataFrame, window: int, stage: scratch.Stage) -> Dat
     return stage(suspects.groupBy(DOCUMENT).agg(F.collect_set(F.struct("start", "length")).alias("suspects")))
 
 
-def _spell_passages(suspected: DataFrame, window: int, symbol_words: int) -> DataFrame:
+def _spell_passages(suspected: DataFrame, window: int, symbol_words: int, key: int) -> DataFrame:
     """One row per maximal run of suspect windows: its ``start``, and the ``symbols`` that begin at each word."""
 
     def spell(encoded: list[bytes], suspects: pa.ListArray) -> list[pa.Array]:
         words = Words(encoded)
         starts, ends = words.merge_spans(*words.read_spans(suspects))
         sizes = ends - starts + window - symbol_words
-        symbols = window_fingerprints(words.fingerprints(), symbol_words)[ranges(starts, sizes)].view(np.int64)
+        symbols = window_fingerprints(words.fingerprints(key), symbol_words)[ranges(starts, sizes)].view(np.int64)
         columns = [starts - words.bounds[words.text_of(starts)], ends - starts, as_lists(bounds_of(sizes), symbols)]
         passages = pa.StructArray.from_arrays(columns, ["start", "windows", "symbols"])
         return [as_lists(np.searchsorted(starts, words.bounds), passages)]
@@ -98,12 +103,12 @@ def repeated_spans(docs: DataFrame, window: int, max_group: int) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").dropna()
     symbol_words = -(-window // SYMBOLS_PER_WINDOW)
     steps = [*range(0, window - symbol_words, symbol_words), window - symbol_words]
-    content = ["head", "digest"]
+    content, key = ["head", "digest"], secrets.randbits(64)
 
     with workspace(docs.sparkSession) as stage:
         with scratch.temporary_stage(docs.sparkSession) as stage_briefly:
-            suspected = sieved_join(texts, _suspect_windows(texts, window, stage_briefly), DOCUMENT)
-            found = stage_briefly(_spell_passages(suspected, window, symbol_words))
+            suspected = sieved_join(texts, _suspect_windows(texts, window, key, stage_briefly), DOCUMENT)
+            found = stage_briefly(_spell_passages(suspected, window, symbol_words, key))
             owned = F.min("doc_id").alias("owner"), F.max("doc_id").alias("last_owner")
             passages = found.groupBy(*content, "windows").agg(*owned, F.first("symbols").alias("symbols"))
             passages = stage(passages.withColumn("passage", F.monotonically_increasing_id()))

@@ -74,16 +74,16 @@ class Words:
     def to_arrow(self) -> pa.LargeBinaryArray:
         return as_binaries(bounds_of(self.ends - self.starts), self.data.translate(None, self.separators))
 
-    def fingerprints(self) -> np.ndarray:
-        """A 64-bit hash of each whole word, read eight bytes at a time."""
+    def fingerprints(self, key: int = 0) -> np.ndarray:
+        """A 64-bit hash of each whole word, read eight bytes at a time. Whoever knows ``key`` can make two collide."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         lengths = self.ends - self.starts
-        prints = mix(eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip")) + lengths.view(np.uint64)
+        prints = mix((eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip")) ^ key) + lengths.view(np.uint64)
         longer = np.flatnonzero(lengths > 8)
         further = (lengths[longer] - 1) >> 3
         word, skipped = np.repeat(longer, further), 8 * ranges(1, further)
         parts = eights[self.starts[word] + skipped] & _LOW_BYTES.take(lengths[word] - skipped, mode="clip")
-        np.add.at(prints, word, mix(mix(parts) + skipped.view(np.uint64)))
+        np.add.at(prints, word, mix(mix(parts ^ key) + skipped.view(np.uint64)))
         return prints
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
