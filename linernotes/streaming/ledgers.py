@@ -21,6 +21,14 @@ def _latest(rows: DataFrame, table: Table) -> DataFrame:
     return latest_per_key(rows, table.key, [RUN]).select(*table.columns)
 
 
+def completed_span(draft: Draft) -> int:
+    """The number of runs in the largest tier that this run completes, or 1."""
+    span = 1
+    while draft.number % (span * RUNS_PER_TIER) == 0:
+        span *= RUNS_PER_TIER
+    return span
+
+
 def fold_tier(
     draft: Draft,
     table: Table,
@@ -28,10 +36,7 @@ def fold_tier(
     write: Callable[[Draft, Table, DataFrame], None] = Draft.write,
 ) -> None:
     """If this run completes a tier, rewrite that tier's runs of a table as one. ``tidy`` drops outdated rows."""
-    span = 1
-    while draft.number % (span * RUNS_PER_TIER) == 0:
-        span *= RUNS_PER_TIER
-    if span > 1:
+    if (span := completed_span(draft)) > 1:
         rows = draft.take_back(table, since=draft.number - span + 1)
         write(draft, table, tidy(rows) if tidy else rows)
 

@@ -18,9 +18,9 @@ from linernotes.schemas import REVIEW_OWNED_TABLES, REVIEWS, Table
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage
 from linernotes.sources.versions import Draft, Version, superseded_keys
-from linernotes.sources.warehouse import CREDITS, REVIEW_SUBJECT, Warehouse, add_rows, in_force, table_writes
+from linernotes.sources.warehouse import CREDITS, REVIEW_SUBJECT, Warehouse, add_rows, fold_runs, in_force, table_writes
 from linernotes.streaming.batches import publish_batches
-from linernotes.streaming.ledgers import current_by_key, fold_tier, upsert
+from linernotes.streaming.ledgers import completed_span, current_by_key, fold_tier, upsert
 from linernotes.streaming.state import newer_per_key
 
 LOADED_FETCHES = Table(
@@ -38,13 +38,26 @@ def _news(fetches: DataFrame, profile: SiteProfile) -> DataFrame:
     return newer_per_key(keyed, ["url", "rejected_ts"], "review_scrape_ts_utc")
 
 
+def _fold_tables(draft: Draft) -> None:
+    """Fold the tier that this run completes. One that holds all runs also sizes the buckets anew and ends the marks."""
+    if 1 < draft.number == completed_span(draft):
+        fold_runs(draft)
+        return
+    in_buckets = partial(add_rows, buckets=Warehouse(draft).buckets)
+    # The tables come first, because folding the marks makes them all as new as this run.
+    for table in (*REVIEW_OWNED_TABLES, CREDITS):
+        fold_tier(draft, table, partial(in_force, draft, table), in_buckets)
+    fold_tier(draft, superseded_keys(REVIEW_SUBJECT))
+
+
 def _apply_batch(batch: DataFrame, stored: Version, draft: Draft, stage: Stage, profile: SiteProfile) -> None:
     pages = stage(batch)
     newer = sound_records(pages)
     tables = {**normalize(newer, profile), CREDITS.name: artist_credits(newer, profile)}
     del tables["artists"]
-    writes = table_writes(draft, tables, False, newer.count())
-    if stored.has(REVIEWS):
+    is_first = not stored.has(REVIEWS)
+    writes = table_writes(draft, tables, is_first, newer.count())
+    if not is_first:
         writes.append(partial(draft.supersede, REVIEW_SUBJECT, newer.select("review_url")))
     run_together(
         draft.spark,
@@ -52,12 +65,8 @@ def _apply_batch(batch: DataFrame, stored: Version, draft: Draft, stage: Stage,
         lambda: draft.write(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         lambda: upsert(draft, LOADED_FETCHES, newer),
     )
-    in_buckets = partial(add_rows, buckets=Warehouse(draft).buckets)
-    # The tables come first, because folding the marks makes them all as new as this run.
-    for table in (*REVIEW_OWNED_TABLES, CREDITS):
-        fold_tier(draft, table, partial(in_force, draft, table), in_buckets)
-    for table in (PAGE_QUARANTINE, superseded_keys(REVIEW_SUBJECT)):
-        fold_tier(draft, table)
+    _fold_tables(draft)
+    fold_tier(draft, PAGE_QUARANTINE)
 
 
 def start_warehouse_upsert(
@@ -67,7 +76,8 @@ def start_warehouse_upsert(
 
     In whatever order pages arrive, the tables equal a build from those fetches. An older fetch that
     comes late replaces nothing, and an artist is renamed or removed when their credits change.
-    The state holds one time per url, and a batch reads nothing of the warehouse.
+    The state holds one time per url, and a batch reads nothing of the warehouse. The tables are in
+    buckets from the first batch on, like those of a build.
     """
     return publish_batches(_news(fetches, profile), out, partial(_apply_batch, profile=profile), every=every)
 
