@@ -23,7 +23,7 @@ from linernotes.operators.views import run_sql
 from linernotes.plans import archiving, cataloguing, checks, collect, export, load, maintenance, summaries, withdrawal
 from linernotes.plans.crawl import crawl_to_warehouse
 from linernotes.queries import crawl, loading, models, pages, reports, streams, warehouse
-from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, SPOT_CHECKS
+from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, SPOT_CHECKS, Tables
 from linernotes.session import build_session
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.archive import archived_keys, read_archives
@@ -58,6 +58,8 @@ OPTIONS = {
     "--append": {"action": "store_true", "help": "add to the output instead of replacing it"},
     "--new-only": {"action": "store_true", "help": "skip reviews that are archived already"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
+    "--tested": {"action": "store_true", "help": "publish only if the loaded rows pass all data tests"},
+    "--last": {"type": int, "metavar": "RUNS", "help": "test only what this many of the latest runs touched"},
     "--every": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "name": {"help": "a query name, as listed by the command 'queries'"},
@@ -130,13 +132,16 @@ def _build(spark: SparkSession, args: Arguments) -> Outcome:
 def _append(spark: SparkSession, args: Arguments) -> Outcome:
     """Add the new reviews of an archive to a warehouse."""
     before, archived = open_warehouse(spark, args.warehouse), read_archives(spark, args.archive)
-    after = load.append_warehouse(archived, args.warehouse, strict=args.strict, profile=args.profile)
+    after = load.append_warehouse(
+        archived, args.warehouse, strict=args.strict, tested=args.tested, profile=args.profile
+    )
     return summaries.append_summary(before, after)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> Outcome:
     """Upsert the reviews of an archive into a warehouse."""
-    load.merge_warehouse(read_archives(spark, args.archive), args.warehouse, strict=args.strict, profile=args.profile)
+    archived = read_archives(spark, args.archive)
+    load.merge_warehouse(archived, args.warehouse, strict=args.strict, tested=args.tested, profile=args.profile)
 
 
 def _crawl(spark: SparkSession, args: Arguments) -> Outcome:
@@ -147,14 +152,19 @@ def _crawl(spark: SparkSession, args: Arguments) -> Outcome:
     return built.version.read(checks.TEST_RESULTS)
 
 
+def _tables_to_test(spark: SparkSession, args: Arguments) -> Tables:
+    whole = open_warehouse(spark, args.warehouse)
+    return whole if args.last is None else checks.touched_lately(whole, args.last)
+
+
 def _test(spark: SparkSession, args: Arguments) -> Outcome:
     """Run the data tests on a warehouse."""
-    return checks.run_data_tests(open_warehouse(spark, args.warehouse))
+    return checks.run_data_tests(_tables_to_test(spark, args))
 
 
 def _failures(spark: SparkSession, args: Arguments) -> Outcome:
     """Show the rows that fail one data test or constraint."""
-    return checks.run_one_test(open_warehouse(spark, args.warehouse), args.test)
+    return checks.run_one_test(_tables_to_test(spark, args), args.test)
 
 
 def _spot_check(spark: SparkSession, args: Arguments) -> Outcome:
@@ -302,11 +312,11 @@ COMMANDS = {
     "salvage": (_salvage, "--archive --out --strict"),
     "validate": (_validate, "--archive --out --strict"),
     "build": (_build, "--archive --out --strict"),
-    "append": (_append, "--archive --warehouse --strict"),
-    "merge": (_merge, "--archive --warehouse --strict"),
+    "append": (_append, "--archive --warehouse --strict --tested"),
+    "merge": (_merge, "--archive --warehouse --strict --tested"),
     "crawl": (_crawl, "--listings --fetches --out --strict"),
-    "test": (_test, "--warehouse"),
-    "failures": (_failures, "--warehouse test"),
+    "test": (_test, "--warehouse --last"),
+    "failures": (_failures, "--warehouse --last test"),
     "spot-check": (_spot_check, "--warehouse --checks"),
     "repair": (_repair, "--warehouse --out"),
     "copy": (_copy, "--warehouse --out"),

@@ -2,22 +2,25 @@
 
 A join has to read the whole table. A few keys are therefore also listed in a filter, which reaches the
 files: only their buckets are opened, and only the row groups and pages that may hold them are read.
+More keys than can be listed make a sieve, so that the table is at least not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.operators.partitioning import skew_join
-from linernotes.operators.stacking import stack_by_name
-from linernotes.schemas import ARTISTS, REVIEWS, TOMBSTONES, Table, Tables, warehouse_table
+from linernotes.concurrency import run_together
+from linernotes.operators.partitioning import sieve, skew_join
+from linernotes.operators.stacking import stack, stack_by_name
+from linernotes.schemas import ARTISTS, REVIEWS, TOMBSTONES, WAREHOUSE_TABLES, Table, Tables, warehouse_table
 from linernotes.sources import scratch
 
 MAX_LISTED_KEYS = 1_000
-"""The bound on the keys that are collected for a filter. More are found by the join alone, with the same result."""
+"""The bound on the keys that are collected for a filter. More go through a sieve, with the same result."""
 
 _RELEASE = {name: kind for name, kind in TOMBSTONES.columns.items() if name != "review_url"}
 _RELEASE_DDL = ", ".join([*map(" ".join, _RELEASE.items()), "labels array<string>", "release_years array<int>"])
@@ -36,12 +39,14 @@ COMPLETE_REVIEWS = Table(
 )
 
 
-def key_filter(wanted: DataFrame, column: str) -> Column:
-    """A condition that holds for at least the values that the staged rows ``wanted`` have in a column."""
+def key_filter(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps at least the rows with a value that the staged rows ``wanted`` have in a column."""
     keys = [key for (key,) in wanted.select(column).distinct().take(MAX_LISTED_KEYS + 1)]
     # Bytes that are no UTF-8 have become U+FFFD on the way here, and would match nothing.
-    is_usable = len(keys) <= MAX_LISTED_KEYS and not any("\ufffd" in str(key) for key in keys)
-    return F.col(column).isin(keys) if is_usable else F.lit(True)
+    if len(keys) > MAX_LISTED_KEYS or any("\ufffd" in str(key) for key in keys):
+        return partial(sieve, wanted=wanted, on=[column])
+    is_listed = F.col(column).isin(keys)
+    return lambda rows: rows.where(is_listed)
 
 
 def find_rows(tables: Tables, name: str, keys: Sequence[str]) -> DataFrame:
@@ -51,16 +56,33 @@ def find_rows(tables: Tables, name: str, keys: Sequence[str]) -> DataFrame:
 
 
 def reviews_near(tables: Tables, wanted: DataFrame) -> DataFrame:
-    """At least the reviews with a ``url`` of ``wanted``, and no others if the files can be searched for those."""
+    """At least the reviews with a ``url`` of ``wanted``, and few others if the files can be searched for those."""
     if not getattr(tables, "is_searchable", False):
         return tables["reviews"]
-    return tables["reviews"].where(key_filter(wanted.selectExpr("url AS review_url"), "review_url"))
+    return tables["reviews"].transform(key_filter(wanted.selectExpr("url AS review_url"), "review_url"))
 
 
 def rows_with_keys(tables: Tables, wanted: DataFrame, column: str, *names: str) -> list[DataFrame]:
     """Of each named table, the rows that share their value in a column with the staged rows ``wanted``."""
-    listed, keys = key_filter(wanted, column), wanted.select(column).distinct()
-    return [skew_join(tables[name].where(listed), keys, column, "left_semi") for name in names]
+    narrow, keys = key_filter(wanted, column), wanted.select(column).distinct()
+    return [skew_join(narrow(tables[name]), keys, column, "left_semi") for name in names]
+
+
+def excerpt(tables: Tables, chosen: Tables, stage: scratch.Stage = scratch.stage) -> dict[str, DataFrame]:
+    """Some ``chosen`` rows of the eight tables, with the rows that share their keys and all that those refer to.
+
+    A row repeats a key or lacks a parent in the excerpt just when it does so in the whole tables.
+    Children are looked up before their parents, so each table is searched once.
+    """
+    spark, found = tables["reviews"].sparkSession, dict(chosen)
+    for parent in (TOMBSTONES, REVIEWS, ARTISTS):
+        (column,) = parent.key
+        keys = stage(stack(rows.select(column) for rows in found.values() if column in rows.columns).distinct())
+        names = [table.name for table in WAREHOUSE_TABLES if table.key[0] == column]
+        keyless = [chosen[name].where(F.isnull(column)) for name in names]
+        parts = map(DataFrame.unionByName, rows_with_keys(tables, keys.dropna(), column, *names), keyless)
+        found.update(zip(names, run_together(spark, *(partial(stage, rows) for rows in parts))))
+    return found
 
 
 def _credited_artists(tables: Tables, credits: DataFrame) -> DataFrame:

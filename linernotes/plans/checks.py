@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.errors import DataQualityError
-from linernotes.operators.lookups import reviews_near
+from linernotes.operators.lookups import excerpt, reviews_near
 from linernotes.operators.profiles import changed_rows
 from linernotes.operators.quality import (
     CONSTRAINT_TESTS,
@@ -20,13 +21,13 @@ from linernotes.operators.quality import (
     quality_report,
 )
 from linernotes.operators.spot_checks import spot_check_failures
-from linernotes.operators.stacking import stack
+from linernotes.operators.stacking import stack, totals_per_table
 from linernotes.operators.views import register_views, with_views
 from linernotes.schemas import Table, Tables
 from linernotes.sources.manifests import JSON_OPTIONS
-from linernotes.sources.scratch import stage
+from linernotes.sources.scratch import Stage, stage, temporary_stage
 from linernotes.sources.versions import Draft, Version
-from linernotes.sources.warehouse import CHECKED_RUN, Warehouse, publish_warehouse
+from linernotes.sources.warehouse import CHECKED_RUN, Warehouse, keep_checked, publish_warehouse, written_lately
 
 log = logging.getLogger(__name__)
 
@@ -65,6 +66,23 @@ def run_one_test(tables: Tables, name: str) -> Verdict:
     return _announce(name, Verdict(failures.isEmpty(), failures))
 
 
+def touched_lately(warehouse: Warehouse, runs: int = 1, stage: Stage = stage) -> Tables:
+    """Eight tables on which any test can run in place of the whole warehouse, to judge its last few runs.
+
+    They hold what those runs wrote, the stored rows with the same keys, and the parents of both. Those are
+    looked up, so testing a small load does not scan a large warehouse.
+    """
+    return excerpt(warehouse, written_lately(warehouse.version, runs), stage)
+
+
+def load_quality_report(warehouse: Warehouse, runs: int = 1) -> DataFrame:
+    """The data tests on what the last few runs touched, each with the ``tested_rows`` of its table or view."""
+    touched = touched_lately(warehouse, runs)
+    relations = with_views(touched)
+    ones = stack(rows.selectExpr(f"'{name}' AS table_name", "1 AS tested_rows") for name, rows in relations.items())
+    return run_data_tests(touched).details.join(totals_per_table(ones, relations), "table_name")
+
+
 def all_failing_rows(tables: Tables) -> DataFrame:
     """What ``run_one_test`` gives for every data test, as its ``test_name`` and each ``row`` in JSON.
 
@@ -83,27 +101,45 @@ def run_spot_checks(tables: Tables, checks: DataFrame) -> Verdict:
     return _announce("spot checks", Verdict(failures.isEmpty(), failures))
 
 
-def publish_if_clean(draft: Draft) -> Warehouse:
-    """Publish freshly written tables with their test results, and open them to SQL, if all checks pass.
+def _require_clean(relations: Tables) -> pa.Table:
+    """The results of the data tests, if those and the constraints all pass.
 
-    One pass answers both the data tests and the constraints. Only a failure takes another, to name a key.
+    One pass answers both. Only a failure takes another, to name a key.
     """
-    # Readers see this note only if the checks pass, and the views are tested as those readers will get them.
-    draft.notes[CHECKED_RUN] = draft.number
-    written = Warehouse(draft)
-    relations = with_views(written)
     results = quality_report(relations, [*DATA_TESTS, *CONSTRAINT_TESTS]).toArrow()
     if failed := [line for line in results.to_pylist() if not line["passed"]]:
-        if violation := check_constraints(written).first():
+        if violation := check_constraints(relations).first():
             raise DataQualityError(f"{violation.table_name} has a {violation.rule} at {violation.key_1}")
         raise DataQualityError("{table_name}.{column_name} fails its {test} test".format(**failed[0]))
-    draft.write(TEST_RESULTS, draft.spark.createDataFrame(results[: len(DATA_TESTS)]).coalesce(1), replace=True)
+    return results[: len(DATA_TESTS)]
+
+
+def publish_if_clean(draft: Draft) -> Warehouse:
+    """Publish freshly written tables with their test results, and open them to SQL, if all checks pass."""
+    # Readers see this note only if the checks pass, and the views are tested as those readers will get them.
+    draft.notes[CHECKED_RUN] = draft.number
+    written = Warehouse(draft)
+    relations = with_views(written)
+    draft.write(TEST_RESULTS, draft.spark.createDataFrame(_require_clean(relations)).coalesce(1), replace=True)
     log.info("all constraints and data tests passed")
     publish_warehouse(draft)
     register_views(relations)
     return written
 
 
+def publish_if_load_is_clean(draft: Draft) -> Warehouse:
+    """Publish an append or a merge if all that it touches passes the data tests and constraints.
+
+    That includes the stored artists whom it credits. Faults elsewhere do not hold it up. A checked warehouse
+    stays checked, so its views go on skipping the search for repeated rows.
+    """
+    with temporary_stage(draft.spark) as stage_briefly:
+        _require_clean(with_views(touched_lately(Warehouse(draft), stage=stage_briefly)))
+    log.info("the loaded rows passed all constraints and data tests")
+    keep_checked(draft)
+    return Warehouse(publish_warehouse(draft))
+
+
 def publish_if_unchanged(draft: Draft, before: Tables, after: Tables) -> Version:
     """Publish a rewrite of some tables with the result of comparing all their rows, if none has changed."""
     draft.write(COMPARISON, changed_rows(before, after), replace=True)

@@ -54,7 +54,7 @@ def insert_rows(
     stored = Version.latest(spark, folder)
     with temporary_stage(spark) as stage:
         rows = stage(batch.select(*table.columns, F.struct(*order).alias("turn")))
-        taken = keys_also_in(rows, current_rows(stored, table).where(key_filter(rows, key[0])), key)
+        taken = keys_also_in(rows, current_rows(stored, table).transform(key_filter(rows, key[0])), key)
         free = first_per_key(rows, key, ["turn"]).join(taken, key, "left_anti")
         # With the turn in the join key, the rows of a much repeated key are spread over all tasks.
         marked = rows.join(free.select(*key, "turn", F.lit(True).alias("is_free")), [*key, "turn"], "left")

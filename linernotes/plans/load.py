@@ -19,7 +19,7 @@ from linernotes.operators.partitioning import skew_join, without_keys_in
 from linernotes.operators.quality import key_columns
 from linernotes.operators.records import RECORD_COLUMNS, enforce_valid, latest_pages, parse_pages, sound_records
 from linernotes.operators.stacking import stack
-from linernotes.plans.checks import publish_if_clean
+from linernotes.plans.checks import publish_if_clean, publish_if_load_is_clean
 from linernotes.schemas import ARTISTS, REVIEW_OWNED_TABLES, REVIEW_PAGES, REVIEWS, TOMBSTONES, Table, Tables
 from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 from linernotes.sources.scratch import Stage, temporary_stage
@@ -83,7 +83,7 @@ def build_warehouse(
 def rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Tables:
     """The rows of staged records, except for artists that are stored already."""
     tables = normalize(records, profile)
-    known = current_rows(stored, ARTISTS).where(key_filter(tables["artist_review_map"], "artist_id"))
+    known = current_rows(stored, ARTISTS).transform(key_filter(tables["artist_review_map"], "artist_id"))
     return {**tables, "artists": without_keys_in(tables["artists"], known, ARTISTS.key)}
 
 
@@ -97,18 +97,24 @@ def key_conflicts(offered: Tables, stored: Tables) -> DataFrame:
         ).toDF("key", "url")
 
     filters = {table.key[0]: key_filter(offered[table.name], table.key[0]) for table in (REVIEWS, TOMBSTONES)}
-    near = {table.name: stored[table.name].where(filters[table.key[0]]) for table in REVIEW_OWNED_TABLES}
+    near = {table.name: stored[table.name].transform(filters[table.key[0]]) for table in REVIEW_OWNED_TABLES}
     taken = skew_join(keys(near).select("key"), keys(offered), "key")
     return taken.groupBy("url").agg(F.expr("sort_array(collect_set('stored_in_' || key.table_name)) AS broken_rules"))
 
 
 def append_warehouse(
-    fetches: DataFrame, folder: str, *, strict: bool = False, profile: SiteProfile = DEFAULT_PROFILE
+    fetches: DataFrame,
+    folder: str,
+    *,
+    strict: bool = False,
+    tested: bool = False,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> Warehouse:
     """Add new reviews to an existing warehouse, changing no stored row.
 
     A page is refused whole if any of its keys, other than an artist's, is already stored. Refused
     and unsound pages go to the quarantine, or fail the job before any write if ``strict``.
+    If ``tested``, nothing is published unless the rows that the load touches pass all data tests.
     """
     spark = fetches.sparkSession
     stored = Version.latest(spark, folder, must_exist=True)
@@ -131,13 +137,21 @@ def append_warehouse(
                 OFFERED_KEYS, sizes.groupBy("table_name").agg(F.count("*").alias("offered_keys")), replace=True
             ),
         )
-    return Warehouse(publish_warehouse(draft))
+    return publish_if_load_is_clean(draft) if tested else Warehouse(publish_warehouse(draft))
 
 
 def merge_warehouse(
-    fetches: DataFrame, folder: str, *, strict: bool = False, profile: SiteProfile = DEFAULT_PROFILE
+    fetches: DataFrame,
+    folder: str,
+    *,
+    strict: bool = False,
+    tested: bool = False,
+    profile: SiteProfile = DEFAULT_PROFILE,
 ) -> Warehouse:
-    """Upsert pages into an existing warehouse: a known review is replaced with all its dependent rows."""
+    """Upsert pages into an existing warehouse: a known review is replaced with all its dependent rows.
+
+    ``strict`` refuses unsound pages and ``tested`` a load that fails a data test, as in ``append_warehouse``.
+    """
     spark = fetches.sparkSession
     stored = Version.latest(spark, folder, must_exist=True)
     draft = stored.draft()
@@ -149,4 +163,4 @@ def merge_warehouse(
             lambda: draft.supersede(REVIEW_SUBJECT, sound_records(pages).select("review_url")),
             lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )
-    return Warehouse(publish_warehouse(draft))
+    return publish_if_load_is_clean(draft) if tested else Warehouse(publish_warehouse(draft))

@@ -16,7 +16,7 @@ from linernotes.operators import normalize, records
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.extract import extract_content
 from linernotes.operators.stacking import stack
-from linernotes.plans import cataloguing, insert, load, maintenance, summaries
+from linernotes.plans import cataloguing, checks, insert, load, maintenance, summaries
 from linernotes.schemas import (
     ARTIST_REVIEW_MAP,
     ARTISTS,
@@ -126,6 +126,13 @@ def merge_refetched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.merge_summary(before, load.merge_warehouse(read_table(spark, data_dir, REVIEW_PAGES), folder))
 
 
+def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the fetched pages into a copy of the stored warehouse, and run the data tests on just what that touched."""
+    folder = new_path(spark, "warehouse")
+    maintenance.copy_warehouse(spark, open_warehouse(spark, data_dir), folder)
+    return checks.load_quality_report(load.merge_warehouse(read_table(spark, data_dir, REVIEW_PAGES), folder))
+
+
 def compact_warehouse(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2024-02-01", "2024-03-01", "2024-04-01")
 ) -> DataFrame:

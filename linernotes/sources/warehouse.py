@@ -62,6 +62,16 @@ def stored_tables(version: Version) -> dict[str, DataFrame]:
     return {table.name: _stored_rows(version, table) for table in tables}
 
 
+def written_lately(version: Version, runs: int) -> dict[str, DataFrame]:
+    """The rows in force that the last few runs wrote to each table. No file of an earlier run is opened."""
+    if runs < 1:
+        raise ValueError("the number of runs must be at least 1")
+    is_late = F.col(RUN) > version.number - runs
+    return {
+        table.name: in_force(version, table, version.read(table).where(is_late)).drop(RUN) for table in WAREHOUSE_TABLES
+    }
+
+
 def current_rows(version: Version, table: Table) -> DataFrame:
     """A table as readers see it. An artist without a stored row is named by the credit with the smallest url."""
     rows = _stored_rows(version, table)
@@ -80,7 +90,7 @@ class Warehouse(Mapping[str, DataFrame]):
 
     @property
     def has_unique_keys(self) -> bool:
-        """Whether this very version passed its key checks. A run that follows it does not inherit that."""
+        """Whether this very version is known to pass its key checks. A run inherits that only by ``keep_checked``."""
         return self.version.notes.get(CHECKED_RUN) == self.version.number
 
     @property
@@ -118,6 +128,12 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(Version.latest(spark, folder, must_exist=True))
 
 
+def keep_checked(draft: Draft) -> None:
+    """Let a run that is shown to repeat no key count as checked, if the version before it does."""
+    if draft.notes.get(CHECKED_RUN) == draft.number - 1:
+        draft.notes[CHECKED_RUN] = draft.number
+
+
 def _write(draft: Draft, table: Table, rows: DataFrame, replace: bool, buckets: int) -> None:
     layout.write_keyed(rows, table, draft.path_for(table.name, replace, f"_{buckets}" if buckets else ""), buckets)
 

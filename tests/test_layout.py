@@ -10,12 +10,16 @@ from linernotes.operators import lookups, spot_checks, views
 from linernotes.operators.normalize import normalize
 from linernotes.operators.records import parse_reviews
 from linernotes.plans import load, maintenance
+from linernotes.plans.checks import touched_lately
 from linernotes.queries import equivalent_sql
 from linernotes.schemas import REVIEW_PAGES, SPOT_CHECKS, WAREHOUSE_TABLES
 from linernotes.sources import layout
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.tables import read_table
 from linernotes.sources.warehouse import open_warehouse, write_warehouse
+from linernotes.streaming import ledgers
+from linernotes.streaming.batches import read_stream
+from linernotes.streaming.warehouse import start_warehouse_upsert
 from tests.support.pages import credit, review_page
 from tests.support.plans import rows_scanned, shuffles_above
 from tests.support.rows import assert_same_rows, frame, tuples, warehouse_of
@@ -135,6 +139,42 @@ def test_a_small_append_checks_its_keys_without_reading_the_stored_ones(spark, l
     assert_same_rows(found.select("name"), [("New",), ("text 5000",)])
 
 
+def test_the_rows_that_a_small_load_touched_are_found_without_a_scan(spark, large):
+    appended, scanned = load.append_warehouse(fetches(spark, 7, 200_007), large.version.root.path), []
+    with temporary_stage(spark) as stage:
+
+        def counting(rows):
+            scanned.append(rows_scanned(rows))
+            return stage(rows)
+
+        touched = touched_lately(appended, stage=counting)
+        assert {name: rows.count() for name, rows in touched.items()} == dict.fromkeys(large, 2)
+    assert sum(scanned) < layout.ROWS_PER_PAGE
+
+
+def test_too_many_keys_to_list_still_keep_the_table_out_of_the_shuffle(spark, large):
+    wanted = spark.range(0, 2 * REVIEWS, 100).selectExpr("'/r/' || id || '/' AS review_url")
+    near = large["reviews"].transform(lookups.key_filter(wanted, "review_url"))
+    assert shuffles_above(near, "reviews") == [0]
+    assert wanted.subtract(near.select("review_url")).isEmpty()
+    assert lookups.MAX_LISTED_KEYS < wanted.count() <= near.count() < REVIEWS / 10
+
+
+def test_a_stream_writes_buckets_and_sizes_them_anew_when_it_folds_all_runs(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(layout, "REVIEWS_PER_BUCKET", 2)
+    monkeypatch.setattr(ledgers, "RUNS_PER_TIER", 2)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    arriving, out = str(tmp_path / "arriving"), str(tmp_path / "out")
+    for numbers, buckets in [(range(3), 2), (range(2, 7), 4), (range(6, 8), 4)]:
+        time = f"timestamp_ntz '2024-02-0{numbers.stop}' AS review_scrape_ts_utc"
+        fetches(spark, *numbers).selectExpr("url", time, "html").write.parquet(arriving, mode="append")
+        start_warehouse_upsert(read_stream(spark, arriving, REVIEW_PAGES), out).awaitTermination()
+        streamed = open_warehouse(spark, out)
+        flat = views.reviews_flat(streamed)
+        assert streamed.buckets == buckets and shuffles_above(flat, "reviews") == [0]
+    assert_same_rows(flat.select("review_url", "artists"), [(f"/r/{n}/", "New") for n in range(8)])
+
+
 def test_keys_are_values_and_compare_exactly(spark, tmp_path):
     keys = ["' OR '1' = '1", "%", "a\\", "${spark.master}", "", "/A/", "/a", "🎸"]
     stored = write_warehouse(spark, warehouse_of(spark, artists=[(key, None, None) for key in keys]), tmp_path, 0)
