@@ -1,7 +1,7 @@
 """Find communities of high modularity, from how many members each community has in each group.
 
 Small groups become their distinct pairs, so that a pair counts once however often it has met. Large ones
-are never spelled out: the counts give the modularity without listing any of their pairs.
+are never spelled out: the counts give the modularity, less what ``overlaps`` finds them to count again.
 
 Each step merges many neighbouring communities at once, and then lets single nodes change sides, which undoes
 the mistakes that merging on little evidence makes early on. While that gains much, a large group proposes only
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.graph import SMALL_GROUP, named_after_smallest, relabel, small_group_edges
+from linernotes.operators.overlaps import bitmaps, counted_again, regular_seats, repeats_at_home
 from linernotes.operators.partitioning import skew_join, top_per_group
 from linernotes.sources import scratch
 
@@ -57,27 +58,56 @@ def _nominees(factions: DataFrame, total_weight: float, is_thorough: bool) -> Da
     return leading.selectExpr("group", "community AS other", "volume AS other_volume")
 
 
-def _weighed(moves: DataFrame, mover: str, seats: DataFrame, factions: DataFrame) -> DataFrame:
-    """Add to staged moves the ``weight`` of the tie between mover and ``other``, over all groups that have both.
+def _meetings(moves: DataFrame, mover: str, ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Each staged move with the rows that ``ours`` has of its mover and ``theirs`` of its ``other`` in one group.
 
-    ``seats`` has the mover's ``count`` of nodes per ``group``. Only the groups of the side with the smaller
-    volume are gone through, so that a hub's are not listed once for each of its neighbours.
+    Only the groups of the side with the smaller volume are gone through, so that a hub's are not listed once
+    for each of its neighbours.
     """
-    ours = seats.select("group", mover, "count")
-    theirs = factions.selectExpr("group", "community AS other", "count AS other_count")
     by_ours = skew_join(skew_join(moves.where("volume <= other_volume"), ours, mover), theirs, ["group", "other"])
     by_theirs = skew_join(skew_join(moves.where("volume > other_volume"), theirs, "other"), ours, ["group", mover])
-    return by_ours.unionByName(by_theirs).groupBy(*moves.columns).agg(F.expr("sum(count * other_count) AS weight"))
+    return by_ours.unionByName(by_theirs)
+
 
+def _weighed(
+    moves: DataFrame, mover: str, seats: DataFrame, factions: DataFrame, regulars: DataFrame | None
+) -> DataFrame:
+    """Add to staged moves their ``weight``: the distinct pairs of neighbours between mover and ``other``.
 
-def _modularity(factions: DataFrame, total_weight: float) -> float:
+    ``seats`` has the mover's ``count`` of nodes per ``group``.
+    """
+    theirs = factions.selectExpr("group", "community AS other", "count AS other_count")
+    met = _meetings(moves, mover, seats.select("group", mover, "count"), theirs)
+    ties = met.selectExpr(*moves.columns, "count * other_count AS weight")
+    if regulars is not None:
+        cohorts = regulars.groupBy("group", mover, "cohort").count()
+        met = _meetings(moves, mover, cohorts, bitmaps(regulars).withColumnRenamed("community", "other"))
+        repeats = counted_again(met, [*moves.columns, "cohort", "count"])
+        ties = ties.union(repeats.selectExpr(*moves.columns, "-count * again"))
+    return ties.groupBy(*moves.columns).agg(F.sum("weight").alias("weight"))
+
+
+def _less_repeats(nodes: DataFrame, column: str, regulars: DataFrame | None) -> DataFrame:
+    """Turn a column with each node's ties within its community, summed over its groups, into its distinct ones."""
+    if regulars is None:
+        return nodes
+    counted = skew_join(nodes, repeats_at_home(regulars), "node", "left")
+    return counted.withColumn(column, F.expr(f"{column} - coalesce(again, 0)")).drop("again")
+
+
+def _modularity(factions: DataFrame, total_weight: float, regulars: DataFrame | None) -> float:
+    again = 0 if regulars is None else repeats_at_home(regulars).agg(F.sum("again")).first()[0]
     communities = factions.groupBy("community", "volume").agg(F.expr("sum(count * (count - 1D)) AS inside"))
     shares = F.col("inside") / total_weight - (F.col("volume") / total_weight) ** 2
-    return round(communities.agg(F.sum(shares)).first()[0] or 0.0, 9)
+    return round((communities.agg(F.sum(shares)).first()[0] or 0.0) - again / total_weight, 9)
 
 
 def _merges(
-    factions: DataFrame, total_weight: float, stage: scratch.Stage = scratch.stage, is_thorough: bool = False
+    factions: DataFrame,
+    total_weight: float,
+    stage: scratch.Stage = scratch.stage,
+    is_thorough: bool = False,
+    regulars: DataFrame | None = None,
 ) -> DataFrame:
     """Per ``community``, the one it merges ``into``.
 
@@ -86,7 +116,7 @@ def _merges(
     """
     met = skew_join(factions, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
     moves = stage(met.select("community", "volume", "other", "other_volume").distinct())
-    ties = _weighed(moves, "community", factions, factions)
+    ties = _weighed(moves, "community", factions, factions, regulars)
     sizes = F.expr("volume * other_volume")
     gains = ties.withColumn("gain", (F.col("weight") - sizes / total_weight) / F.sqrt(sizes)).where("gain > 0")
     into = """greatest(
@@ -102,18 +132,19 @@ def _resettle(
     total_weight: float,
     stage: scratch.Stage = scratch.stage,
     is_thorough: bool = False,
+    regulars: DataFrame | None = None,
 ) -> DataFrame:
     """Move every node to the community, its own or a proposed one, where it fits best."""
     seated = skew_join(memberships.drop("size"), members, "node")
     met = skew_join(seated, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
     moves = stage(met.selectExpr("node", "community", "degree AS volume", "other", "other_volume").distinct())
-    elsewhere = _weighed(moves, "node", memberships.withColumn("count", F.lit(1)), factions)
+    elsewhere = _weighed(moves, "node", memberships.withColumn("count", F.lit(1)), factions, regulars)
     at_home = (
         skew_join(seated, factions, ["group", "community"])
         .groupBy(*members.columns, F.expr("community AS other"), F.expr("volume - degree AS other_volume"))
         .agg(F.expr("sum(count - 1) AS weight"))
     )
-    ties = elsewhere.withColumnRenamed("volume", "degree").unionByName(at_home)
+    ties = elsewhere.withColumnRenamed("volume", "degree").unionByName(_less_repeats(at_home, "weight", regulars))
     gain = f"weight - degree * other_volume / {total_weight!r}D"
     choice = F.expr(f"max_by(other, struct({gain}, other = community, xxhash64(other))) AS community")
     return ties.groupBy("node", "degree").agg(choice)
@@ -122,25 +153,33 @@ def _resettle(
 def find_communities(shared: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each ``node`` of staged ``shared_groups``, and the ``smallest`` node of its community.
 
-    Two neighbours are tied once, except that different line-ups of over ``SMALL_GROUP`` nodes each tie
-    their own. The search stops after two steps in a row that raise the modularity by less than ``min_gain``,
+    Two neighbours are tied once, however many groups they share and however large those are.
+    The search stops after two steps in a row that raise the modularity by less than ``min_gain``,
     and keeps the best grouping seen. Communities spread only through groups, so none spans two components.
     Weights are exact and ties go by hash, so the result does not depend on the partitioning.
     """
     with scratch.temporary_stage(shared.sparkSession) as stage:
         memberships = stage(_ties(shared, stage))
+        seats = regular_seats(memberships.where(F.col("size") > SMALL_GROUP), stage)
+
+        def tally(grouping: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+            placed = None if seats is None else stage(skew_join(seats, grouping.select("node", "community"), "node"))
+            return stage(_factions(memberships, grouping)), placed
+
+        together = None if seats is None else seats.withColumn("community", F.lit(0))
         alone = F.expr("sum(size - 1D) AS degree"), F.expr("node AS community")
-        best = members = stage(memberships.groupBy("node").agg(*alone))
+        best = members = stage(_less_repeats(memberships.groupBy("node").agg(*alone), "degree", together))
         total_weight = members.agg(F.sum("degree")).first()[0] or 1.0
         best_modularity, idle_steps = -1.0, 0
         while True:
-            factions = stage(_factions(memberships, members))
-            modularity = _modularity(factions, total_weight)
+            factions, regulars = tally(members)
+            modularity = _modularity(factions, total_weight, regulars)
             idle_steps = idle_steps + 1 if modularity < best_modularity + min_gain else 0
             if modularity > best_modularity:
                 best, best_modularity = members, modularity
             if idle_steps == 2:
                 return named_after_smallest(best.select("node", "community"))
-            merged = stage(relabel(members, "community", _merges(factions, total_weight, stage, idle_steps > 0)))
-            factions = stage(_factions(memberships, merged))
-            members = stage(_resettle(memberships, merged, factions, total_weight, stage, idle_steps > 0))
+            merges = _merges(factions, total_weight, stage, idle_steps > 0, regulars)
+            merged = stage(relabel(members, "community", merges))
+            factions, regulars = tally(merged)
+            members = stage(_resettle(memberships, merged, factions, total_weight, stage, idle_steps > 0, regulars))

@@ -37,6 +37,16 @@ def small_group_edges(shared: DataFrame) -> DataFrame:
     return line_ups.selectExpr("node", "explode(array_remove(nodes, node)) AS other").distinct()
 
 
+def numbered_cohorts(memberships: DataFrame, stage: scratch.Stage) -> DataFrame:
+    """Each ``node`` with its ``cohort``, shared by the nodes of the very same groups, and how many come ``before`` it.
+
+    Numbered by their largest group first, the nodes of a group fall into few stretches of a bitmap.
+    """
+    cohort = F.expr("struct(max(struct(size, group)), bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)))")
+    cohorts = memberships.groupBy("node").agg(cohort.alias("cohort"))
+    return look_back(cohorts, [], ["cohort", "node"], stage, before=total(F.lit(1))).fillna({"before": 0})
+
+
 def neighbour_counts(shared: DataFrame) -> DataFrame:
     """The exact number of distinct ``neighbours`` of each node in staged ``shared_groups``.
 
@@ -49,11 +59,8 @@ def neighbour_counts(shared: DataFrame) -> DataFrame:
     if large.isEmpty():
         return edges.groupBy("node").agg(F.count("*").alias("neighbours"))
 
-    # Numbered by their largest group first, the nodes of a group fall into few buckets.
-    cohort = F.expr("struct(max(struct(size, group)), bit_xor(xxhash64(1, group)), bit_xor(xxhash64(2, group)))")
-    cohorts = large.groupBy("node").agg(cohort.alias("cohort"))
     with scratch.temporary_stage(shared.sparkSession) as stage:
-        numbered = look_back(cohorts, [], ["cohort", "node"], stage, before=total(F.lit(1))).fillna({"before": 0})
+        numbered = numbered_cohorts(large, stage)
         place = "bitmap_bucket_number(before + 1) AS bucket", "bitmap_bit_position(before + 1) AS bit"
         seats = stage(numbered.selectExpr("node", "cohort", *place))
         bitmaps = skew_join(large, seats, "node").groupBy("group", "bucket")

@@ -9,6 +9,7 @@ import pytest
 from linernotes.operators import communities, graph, similar_sets
 from linernotes.operators.communities import find_communities
 from linernotes.operators.effects import fit_two_way_effects
+from linernotes.operators.overlaps import regular_seats
 from linernotes.sources import scratch
 from linernotes.sources.scratch import stage
 from tests.support import plain_graph
@@ -68,6 +69,36 @@ def test_a_pair_counts_once_however_many_line_ups_it_has_played_in(spark):
     assert inside - sum((size / len(found)) ** 2 for size in Counter(found.values()).values()) >= 0.5
 
 
+def test_a_pair_counts_once_however_many_large_line_ups_it_has_played_in(spark):
+    # Nine nodes of each band tour together fifteen times, each time without another one of them.
+    groups = [[f"{band}-{seat}" for seat in range(225)] for band in range(8)]
+    tours = [[f"{band}-{seat}" for band in range(8) for seat in range(tour, 225, 25)] for tour in range(25)]
+    groups += [tour[:absent] + tour[absent + 1 :] for tour in tours for absent in range(15)]
+    memberships = [(node, str(number)) for number, nodes in enumerate(groups) for node in nodes]
+    found = dict(tuples(find_communities(shared(spark, memberships))))
+    assert plain_graph.modularity(plain_graph.neighbours(memberships), found) >= 0.5
+
+
+def test_ties_and_modularity_of_overlapping_large_groups_equal_those_of_their_distinct_pairs(spark):
+    choose = random.Random(3)
+    pairs = [(str(node), str(group)) for group in range(12) for node in choose.sample(range(300), (90, 5)[group % 2])]
+    neighbours = plain_graph.neighbours(pairs)
+    community_of = {node: int(node) % 7 for node in neighbours}
+    rows = [(node, float(len(others)), community_of[node]) for node, others in neighbours.items()]
+    members = stage(spark.createDataFrame(rows, "node string, degree double, community int"))
+    memberships = stage(communities._ties(shared(spark, pairs), stage))
+    regulars = stage(regular_seats(memberships.where("size > 2"), stage).join(members, "node"))
+    factions = stage(communities._factions(memberships, members))
+
+    modularity = communities._modularity(factions, sum(row[1] for row in rows), regulars)
+    assert modularity == pytest.approx(plain_graph.modularity(neighbours, community_of))
+    ties = Counter((community_of[node], community_of[other]) for node in neighbours for other in neighbours[node])
+    moves = [(one, one, other, other) for one, other in ties if one != other]
+    table = spark.createDataFrame(moves, "community int, volume int, other int, other_volume int")
+    weighed = communities._weighed(table, "community", factions, factions, regulars)
+    assert_same_rows(weighed, [(*move, ties[move[1:3]]) for move in moves])
+
+
 def test_a_pair_from_a_large_group_is_not_tied_again_by_a_small_one(spark):
     memberships = [(str(node), "large") for node in range(graph.SMALL_GROUP + 1)] + [(node, "small") for node in "12x"]
     pairs = communities._ties(shared(spark, memberships), stage).where("size = 2").select("node")
