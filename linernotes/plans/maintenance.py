@@ -16,7 +16,14 @@ from linernotes.plans.checks import COMPARISON, publish_if_clean, publish_if_unc
 from linernotes.schemas import WAREHOUSE_TABLES, Table, Tables
 from linernotes.sources.scratch import temporary_stage
 from linernotes.sources.versions import Version
-from linernotes.sources.warehouse import Warehouse, fold_runs, keep_checked, open_warehouse, table_writes, write_warehouse
+from linernotes.sources.warehouse import (
+    Warehouse,
+    fold_runs,
+    keep_checked,
+    open_warehouse,
+    table_writes,
+    write_warehouse,
+)
 
 REMOVED_ROWS = Table("quarantine", {"table_name": "string", "fault": "string", "row": "string", "copies": "bigint"})
 FAULTS = ("repeat", "incomplete", "orphan")
