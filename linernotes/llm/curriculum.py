@@ -5,8 +5,9 @@ In between, the weight changes linearly. The integral of the whole schedule deci
 source contributes, and the integral up to a moment how many of those are due by then. Inverting that
 demand gives every document a position, and a range sort on the positions interleaves the sources.
 
-Only ids and sizes are shuffled. All running totals are taken over range slices, so neither a source that
-holds most of the corpus nor millions of small sources end up in one task.
+Planning the order shuffles only ids and sizes. All running totals are taken over range slices, so neither a
+source that holds most of the corpus nor millions of small sources end up in one task. ``training_texts``
+then brings the texts themselves into that order.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from linernotes.sources import scratch
 
 # Never null, so it can be joined on. It sorts by code point, with the null source last.
 _SOURCE_KEY = "coalesce('+' || source, '-') AS source_key"
+_VERSION = "xxhash64(doc_id, text) AS version"
+_WORD = r"r'[^\x20\x09-\x0D]+'"
 
 
 class Curriculum(NamedTuple):
@@ -31,6 +34,7 @@ class Curriculum(NamedTuple):
     ``sources`` has each source's ``source_size``, mean ``weight`` and ``target``, in words.
     ``draws`` is the training order, with one row per use of a document: its ``turn`` and the ``start`` of
     its words, both from 0, its ``position`` from 0 to 1, ``doc_id``, ``source``, ``epoch`` and ``n_words``.
+    Its ``version``, a hash of the id and the text, tells apart different texts that were given the same id.
     ``documents`` has one row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words
     ``taken``, ``n_draws``, and the ``first_position`` and ``first_turn``, which are null without a draw.
     """
@@ -110,7 +114,7 @@ def _draws(placed: DataFrame, seed: int) -> DataFrame:
         .withColumn("due", F.expr("earlier + epoch * source_size"))
         .withColumn("n_words", F.expr(f"least(size, {quota} - due)"))
         .withColumn("position", _moment_of((F.col("due") + chance * F.col("n_words")) / F.expr(quota)))
-        .select("position", "source", "due", "row", "doc_id", "epoch", "n_words")
+        .select("position", "source", "due", "row", "doc_id", "epoch", "n_words", "version")
     )
 
 
@@ -132,14 +136,14 @@ def mix_sources(
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
-    size = r"bigint(coalesce(regexp_count(text, r'[^\x20\x09-\x0D]+'), 0)) AS size"
-    measured = docs.selectExpr("doc_id", "string(source) AS source", size, "monotonically_increasing_id() AS row")
+    size, row = f"bigint(coalesce(regexp_count(text, {_WORD}), 0)) AS size", "monotonically_increasing_id() AS row"
+    measured = docs.selectExpr("doc_id", _VERSION, "string(source) AS source", size, row)
     with scratch.temporary_stage(docs.sparkSession) as stage:
         sized = stage(measured).selectExpr("*", _SOURCE_KEY)
         sizes = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
         scheduled = stage(sizes.join(_integrated(schedules), "source_key", "left").fillna(0, ["weight"]))
         sources = scratch.stage(_with_targets(scheduled, share, max_epochs, stage))
-        shuffled = [F.expr(f"xxhash64({seed}L, doc_id)"), "doc_id", "size", "row"]
+        shuffled = [F.expr(f"xxhash64({seed}L, doc_id)"), "doc_id", "size", "version", "row"]
         queued = look_back(sized.drop("source"), ["source_key"], shuffled, earlier=total(F.col("size")))
 
     placed = skew_join(queued.fillna(0, ["earlier"]), sources, "source_key")
@@ -155,6 +159,40 @@ def mix_sources(
     documents = placed.select("row", "doc_id", "size", "source_size", "target").join(usage, "row", "left")
     return Curriculum(
         sources.selectExpr("source", "source_size", "double(weight) AS weight", "target"),
-        draws.select("turn", "start", "position", "doc_id", "source", "epoch", "n_words"),
+        draws.select("turn", "start", "position", "doc_id", "source", "epoch", "n_words", "version"),
         documents.drop("row").fillna(0, ["taken", "n_draws"]),
     )
+
+
+def training_texts(docs: DataFrame, draws: DataFrame) -> DataFrame:
+    """The ``draws`` of a mix of ``docs``, each with its ``text``, range-sorted so that files are written in order.
+
+    Pass only the draws from some ``turn`` on to resume a training run. A draw of fewer words than its document
+    has ends after the last of them; all other texts are unchanged, however long. A document has few draws, and
+    copies of a row are joined once, so no source and no group of copies is hot.
+
+    Rows with a null or repeated id each find their own text, null and empty texts have no draws, and turns
+    never tie. Without draws the result is empty. Only ``doc_id`` and ``text`` of ``docs`` are read.
+    """
+    key = "struct(doc_id, version) AS document"
+    texts = docs.selectExpr("doc_id", _VERSION, "text").selectExpr(key, "text").dropDuplicates(["document"])
+    spaced_words = rf"regexp_extract_all(text, r'\G[\x20\x09-\x0D]*+' || {_WORD}, 0)"
+    cut = f"if(n_words < regexp_count(text, {_WORD}), array_join(slice({spaced_words}, 1, int(n_words)), ''), text)"
+    drawn = skew_join(draws.selectExpr("*", key), texts, "document").drop("document")
+    return drawn.withColumn("text", F.expr(cut)).orderBy("turn")
+
+
+def phase_shares(draws: DataFrame, phases: int = 10) -> DataFrame:
+    """What a mix really serves: per ``phase`` of training and ``source``, its ``n_words`` and their ``share``.
+
+    Phases are numbered from 0 and hold equally many words, the last one possibly fewer. A long draw counts in
+    each phase for the words that fall into it. A source, null included, has no row where it has no word.
+    """
+    if phases < 1:
+        raise ValueError("there must be at least one phase")
+    words = draws.agg(F.sum("n_words")).first()[0] or 1
+    span = f"{-(-words // phases)}L"
+    crossed = draws.selectExpr("*", f"explode(sequence(start div {span}, (start + n_words - 1) div {span})) AS phase")
+    within = f"least(start + n_words, (phase + 1) * {span}) - greatest(start, phase * {span})"
+    served = crossed.groupBy("phase", "source").agg(F.expr(f"sum({within}) AS n_words"))
+    return served.withColumn("share", F.expr(f"n_words / least({span}, {words}L - phase * {span})"))
