@@ -2,6 +2,7 @@
 
 Stuck generators, spam and broken templates leave such runs, and a model trained on them learns to loop.
 Every text is searched where it is read, so nothing is shuffled and no source or group of copies is hot.
+A text is first cut wherever no run can cross, so a suffix array grows with its longest loop, not its length.
 """
 
 from __future__ import annotations
@@ -14,29 +15,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm import suffix_array
-from linernotes.llm.arrays import as_lists, owners
-from linernotes.llm.batches import annotate
-from linernotes.llm.words import Words, single_spaced
+from linernotes.llm.arrays import as_lists, bounds_of, owners, ranges
+from linernotes.llm.batches import annotate, slices
+from linernotes.llm.words import Words, mix, single_spaced, window_fingerprints
 
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
+ARRAY_WORDS = 1 << 18
+"""The words in one suffix array, exceeded by one stretch at most. It does not affect the result."""
 
-def _word_runs(words: Words) -> np.ndarray:
-    """Start, length and period of every run, with the words numbered through all texts.
 
-    Words are told apart by their bytes, not by a hash. Each text has an alphabet of its own, and marks that
-    occur only once stand between the texts, so no match crosses a text's end or is spent on its copies.
+def _repetitive_stretches(words: Words, min_repeats: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of stretches, none across a text's end, that between them hold every run whole.
+
+    Any two neighbours within a run recur in each of its other periods but the last. So a text can be cut
+    between all neighbours that it has less often. They are counted by a hash, whose collisions only spare cuts.
     """
-    texts, spellings = owners(words.bounds), words.to_arrow().dictionary_encode()
-    marks = words.bounds + np.arange(len(words.bounds))
+    texts = owners(words.bounds)
+    pairs = mix(window_fingerprints(words.fingerprints(), 2) + texts[1:].astype(np.uint64))
+    cells = (pairs % (2 * len(pairs) + 1)).astype(np.int64)
+    recurs = (np.bincount(cells)[cells] >= min_repeats - 1) & (texts[1:] == texts[:-1])
+    edges = np.flatnonzero(np.diff(recurs, prepend=False, append=False))
+    starts, lengths = edges[0::2], edges[1::2] - edges[0::2] + 1
+    return starts[lengths >= min_length], lengths[lengths >= min_length]
+
+
+def _runs_within(spelled: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Start, length and period of every run in some stretches of the given words.
+
+    Words are told apart by their bytes, not by a hash. Each stretch has an alphabet of its own, and marks that
+    occur only once stand between them, so no match crosses a stretch's end or is spent on its copies.
+    """
+    places, bounds = ranges(starts, lengths), bounds_of(lengths)
+    stretches, spellings = owners(bounds), spelled.take(places).dictionary_encode()
+    marks = bounds + np.arange(len(bounds))
     symbols = np.empty(marks[-1] + 1, np.int64)
     symbols[marks] = -1 - np.arange(len(marks))
-    symbols[np.arange(len(texts)) + texts + 1] = texts * len(spellings.dictionary) + spellings.indices.to_numpy()
+    symbols[ranges(marks[:-1] + 1, lengths)] = stretches * len(spellings.dictionary) + spellings.indices.to_numpy()
     found = suffix_array.runs(symbols)
-    found[0] -= np.searchsorted(marks, found[0])
+    found[0] = places[found[0] - np.searchsorted(marks, found[0])]
     return found
 
 
+def _word_runs(words: Words, min_repeats: int, min_length: int) -> np.ndarray:
+    """Start, length and period of the runs that count, in order, with the words numbered through all texts."""
+    starts, lengths = _repetitive_stretches(words, min_repeats, min_length)
+    spelled = words.to_arrow()
+    found = [_runs_within(spelled, starts[part], lengths[part]) for part in slices(lengths, ARRAY_WORDS)]
+    every = np.concatenate([np.empty((3, 0), np.int64), *found], axis=1)
+    return every[:, every[1] >= np.maximum(min_length, min_repeats * every[2])]
+
+
 def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[bytes | None]:
     """Each text without the given spans and the white space before them, or None if it has no span."""
     texts: list[bytes | None] = [None] * len(words.counts)
@@ -50,8 +79,7 @@ def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[bytes |
 
 def _search(texts: list[bytes], min_repeats: int, min_length: int) -> tuple:
     words = Words(texts)
-    every = _word_runs(words)
-    starts, lengths, periods = every[:, every[1] >= np.maximum(min_length, min_repeats * every[2])]
+    starts, lengths, periods = _word_runs(words, min_repeats, min_length)
     offsets = starts - words.bounds[words.text_of(starts)]
     fields = pa.StructArray.from_arrays([offsets, lengths, periods], ["start", "length", "period"])
     dropped = words.merge_spans(starts + periods, starts + lengths)
@@ -68,8 +96,8 @@ def find_runs(docs: DataFrame, min_repeats: int = 4, min_length: int = 6) -> Dat
     period, and keeps the white space before every word that stays.
 
     A null text has no words and stays null in ``collapsed``; an empty one stays empty. A long text is searched
-    whole, with 200 to 700 bytes of memory per word. Repeated rows each get the same result, and an empty table
-    gives an empty one. Columns with the four names are replaced, and all others pass through.
+    whole; its longest repetitive stretch takes up to 700 bytes of memory per word. Repeated rows each get the same
+    result, and an empty table gives an empty one. Columns with the four names are replaced, and others pass through.
     """
     if min_repeats < 2:
         raise ValueError("a run holds its period at least twice")

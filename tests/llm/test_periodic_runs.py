@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linernotes.llm import suffix_array
+from linernotes.llm import periodic_runs, suffix_array
 from linernotes.llm.periodic_runs import find_runs, run_report
+from linernotes.llm.words import Words
 from tests.llm import plain
 from tests.llm.samples import DOCUMENTS, LONG_DOCUMENT, ODD_DOCUMENTS, with_clashing_columns
 from tests.support.rows import assert_same_rows, tuples
@@ -51,6 +52,28 @@ def test_a_very_long_run_is_one_run(root):
     assert suffix_array.runs(marked(sequence)).T.tolist() == [[1, len(sequence), len(root)]]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(REPETITIVE, max_size=4), st.integers(2, 5), st.integers(0, 8), st.sampled_from([1, 1 << 18]))
+def test_cutting_texts_into_stretches_loses_and_shortens_no_run(texts, min_repeats, min_length, array_words):
+    words = Words([" ".join(map(str, text)).encode() for text in texts])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(periodic_runs, "ARRAY_WORDS", array_words)
+        found = periodic_runs._word_runs(words, min_repeats, min_length)
+    assert found.T.tolist() == [
+        [first + start, length, period]
+        for first, text in zip(words.bounds, texts)
+        for start, length, period in plain.runs(text, min_repeats=min_repeats, min_length=min_length)
+    ]
+
+
+def test_a_long_text_takes_small_suffix_arrays_and_every_run_comes_from_them(monkeypatch):
+    words, sizes = Words([" ".join(f"w{at} " + f"a{at} b{at} " * 25 for at in range(20_000)).encode()]), []
+    assert periodic_runs._word_runs(words, 4, 6).T.tolist() == [[51 * at + 1, 50, 2] for at in range(20_000)]
+    monkeypatch.setattr(suffix_array, "branching_squares", lambda array: sizes.append(len(array.order)) or [])
+    assert periodic_runs._word_runs(words, 4, 6).size == 0
+    assert max(sizes) <= periodic_runs.ARRAY_WORDS < words.counts[0] / 3
+
+
 def test_the_report_equals_brute_force_on_odd_rows(spark):
     choose = random.Random(3)
 
