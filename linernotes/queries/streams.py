@@ -8,7 +8,7 @@ from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, Tabl
 from linernotes.sources.scratch import new_path
 from linernotes.sources.tables import table_path
 from linernotes.sources.warehouse import open_warehouse
-from linernotes.streaming import crawl, markup, pages, warehouse
+from linernotes.streaming import backlog, crawl, markup, pages, warehouse
 from linernotes.streaming.batches import read_stream
 
 
@@ -72,3 +72,10 @@ def stream_listing_to_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     manifests, fetches = _arriving(spark, data_dir, PAGE_MANIFESTS), _arriving(spark, data_dir, REVIEW_PAGES)
     crawl.start_wait_tracker(manifests, fetches, out).awaitTermination()
     return crawl.fetch_waits(spark, out)
+
+
+def stream_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow every listed review until it is fetched, given up or no longer listed."""
+    out = new_path(spark, "backlog")
+    backlog.run_backlog(_arriving(spark, data_dir, PAGE_MANIFESTS), _arriving(spark, data_dir, REVIEW_PAGES), out)
+    return backlog.fetch_backlog(spark, out)

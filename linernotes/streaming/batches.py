@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linernotes.errors import LinerNotesError
 from linernotes.schemas import Table
@@ -36,6 +36,11 @@ def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: i
     return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", source.path) if source.is_file() else source.path)
 
 
+def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    """Let a stream start a batch every so often, or else work off what has arrived and stop."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 def publish_batches(
     rows: DataFrame, out: str, write: BatchWriter, output_mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
@@ -61,5 +66,4 @@ def publish_batches(
         publish_warehouse(draft, batch=batch_id)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{out}/_checkpoint")
-    timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.foreachBatch(publish).start()
+    return triggered(writer, every).foreachBatch(publish).start()

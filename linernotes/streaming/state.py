@@ -82,7 +82,21 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], values: Sequence[str], f
 
 def _emit_if_newer(before: Items, arrived: Items) -> tuple[Items, Items]:
     ((time, row),) = arrived
-    return ([[time]], [[row]]) if [[time]] > before else (before, [])
+    return ([[time]], [[row, "1"]]) if [[time]] > before else (before, [])
+
+
+def _replace_if_newer(before: Items, arrived: Items) -> tuple[Items, Items]:
+    ((time, row),) = arrived
+    if before and time <= before[0][0]:
+        return before, []
+    return arrived, [*([displaced, "-1"] for _, displaced in before), [row, "1"]]
+
+
+def _fold_latest_rows(stream: DataFrame, keys: Sequence[str], time: str, advance: Callable) -> DataFrame:
+    packed = stream.select(*keys, time, F.to_json(F.struct("*"), _LOSSLESS).alias("_row"))
+    fold = Fold(lambda items: [max(items)], advance)
+    emitted = fold_by_key(packed, keys, [time, "_row"], fold, "_row string, change int")
+    return emitted.select(F.inline(F.array(F.from_json("_row", stream.schema, _LOSSLESS))), "change")
 
 
 def newer_per_key(stream: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -90,6 +104,13 @@ def newer_per_key(stream: DataFrame, keys: Sequence[str], time: str) -> DataFram
 
     Only the time is remembered. Rows that are equal in key and time must be copies, and the time is never null.
     """
-    packed = stream.select(*keys, time, F.to_json(F.struct("*"), _LOSSLESS).alias("_row"))
-    newer = fold_by_key(packed, keys, [time, "_row"], Fold(lambda items: [max(items)], _emit_if_newer), "_row string")
-    return newer.select(F.inline(F.array(F.from_json("_row", stream.schema, _LOSSLESS))))
+    return _fold_latest_rows(stream, keys, time, _emit_if_newer).drop("change")
+
+
+def replacements_per_key(stream: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """``latest_per_key`` as changes: each newer row with a ``change`` of 1, and the row that it displaces with -1.
+
+    Any sum that is weighted by ``change`` therefore equals that sum over the latest rows, in whatever order
+    they came. The whole latest row is remembered. Rows that are equal in key and time must be copies.
+    """
+    return _fold_latest_rows(stream, keys, time, _replace_if_newer)
