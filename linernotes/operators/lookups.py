@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linernotes.concurrency import run_together
 from linernotes.operators.partitioning import sieve, skew_join
 from linernotes.operators.stacking import stack, stack_by_name
+from linernotes.operators.views import reviews_flat
 from linernotes.schemas import ARTISTS, REVIEWS, TOMBSTONES, WAREHOUSE_TABLES, Table, Tables, warehouse_table
 from linernotes.sources import scratch
 
@@ -85,6 +86,33 @@ def excerpt(tables: Tables, chosen: Tables, stage: scratch.Stage = scratch.stage
     return found
 
 
+def review_rows(tables: Tables, urls: DataFrame, stage: scratch.Stage = scratch.stage) -> dict[str, DataFrame]:
+    """The eight tables cut down to what each staged ``review_url`` leads to. Any view or report can run on them."""
+
+    def found_by(column: str, wanted: DataFrame, *names: str) -> dict[str, DataFrame]:
+        return dict(zip(names, rows_with_keys(tables, wanted, column, *names)))
+
+    def with_referred(name: str, column: str, *names: str) -> dict[str, DataFrame]:
+        rows = stage(owned[name])
+        return {name: rows, **found_by(column, rows, *names)}
+
+    owned = found_by("review_url", urls, *(table.name for table in WAREHOUSE_TABLES if "review_url" in table.columns))
+    artists, releases = run_together(
+        urls.sparkSession,
+        lambda: with_referred("artist_review_map", "artist_id", "artists"),
+        lambda: with_referred("tombstones", "review_tombstone_id", "tombstone_label_map", "tombstone_release_year_map"),
+    )
+    return owned | artists | releases
+
+
+def flat_reviews(tables: Tables, wanted: DataFrame, stage: scratch.Stage = scratch.stage) -> DataFrame:
+    """The rows of ``reviews_flat`` with a ``url`` of ``wanted``.
+
+    A filter on the view itself would still read all artists, labels and years, which have no url to filter by.
+    """
+    return reviews_flat(review_rows(tables, stage(wanted.selectExpr("url AS review_url").distinct()), stage))
+
+
 def _credited_artists(tables: Tables, credits: DataFrame) -> DataFrame:
     (artists,) = rows_with_keys(tables, credits, "artist_id", "artists")
     named = skew_join(credits, artists.distinct(), "artist_id", "left")

@@ -192,6 +192,17 @@ def standard_reviews_flat(tables: Tables) -> DataFrame:
     return _standard_flat(tables, _all_groups(tables))
 
 
+def flat_with_typed_values(tables: Tables) -> DataFrame:
+    """The rows of ``reviews_flat`` with each review's first score, badge and year, from which both views follow."""
+    return _flat(tables, _all_groups(tables)).drop("url_hash")
+
+
+def views_of_flat(rows: DataFrame) -> dict[str, DataFrame]:
+    """Both views by name, from stored rows of ``flat_with_typed_values``."""
+    standard = rows.where("is_standard_review").selectExpr(*STANDARD_FLAT_COLUMNS)
+    return {"reviews_flat": rows.select(*FLAT_COLUMNS), "standard_reviews_flat": standard}
+
+
 def with_views(tables: Tables, stage: Callable[[DataFrame], DataFrame] | None = None) -> dict[str, DataFrame]:
     """The tables and both views by name. With ``stage``, the child tables are folded once for both."""
     groups = stage(_all_groups(tables)) if stage else _all_groups(tables)

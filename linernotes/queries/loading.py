@@ -16,7 +16,7 @@ from linernotes.operators import normalize, records
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.extract import extract_content
 from linernotes.operators.stacking import stack
-from linernotes.plans import cataloguing, checks, insert, load, maintenance, summaries
+from linernotes.plans import cataloguing, checks, flattening, insert, load, maintenance, summaries
 from linernotes.schemas import (
     ARTIST_REVIEW_MAP,
     ARTISTS,
@@ -133,6 +133,16 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.load_quality_report(load.merge_warehouse(read_table(spark, data_dir, REVIEW_PAGES), folder))
 
 
+def refresh_flat_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the flat views of a copy of the warehouse, refresh them after a merge, and mark each changed row."""
+    folder, out = new_path(spark, "warehouse"), new_path(spark, "flat")
+    maintenance.copy_warehouse(spark, open_warehouse(spark, data_dir), folder)
+    filled = flattening.refresh_flat_views(spark, folder, out)
+    load.merge_warehouse(read_table(spark, data_dir, REVIEW_PAGES), folder)
+    changes = flattening.flat_changes(flattening.refresh_flat_views(spark, folder, out), filled.number)
+    return flattening.stored_views(spark, out)["reviews_flat"].join(changes.drop(RUN), "review_url", "left")
+
+
 def compact_warehouse(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2024-02-01", "2024-03-01", "2024-04-01")
 ) -> DataFrame:

@@ -52,6 +52,11 @@ def keyed_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.complete_reviews(keyed, read_table(spark, data_dir, SPOT_CHECKS))
 
 
+def lookup_flat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat rows of the spot-checked reviews, folded from just the rows that their keys lead to."""
+    return lookups.flat_reviews(open_warehouse(spark, data_dir), read_table(spark, data_dir, SPOT_CHECKS))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 data tests over the tables and views. The overall verdict is logged."""
     return checks.run_data_tests(open_warehouse(spark, data_dir)).details

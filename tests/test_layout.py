@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linernotes.operators import lookups, spot_checks, views
+from linernotes.operators.changes import affected_reviews
 from linernotes.operators.normalize import normalize
 from linernotes.operators.records import parse_reviews
 from linernotes.plans import load, maintenance
@@ -152,6 +153,22 @@ def test_the_rows_that_a_small_load_touched_are_found_without_a_scan(spark, larg
     assert sum(scanned) < layout.ROWS_PER_PAGE
 
 
+def test_a_flat_row_takes_a_page_of_each_table(spark, large):
+    wanted, scanned = frame(spark, SPOT_CHECKS, [("/r/88/", 1, []), ("/r/89/", 1, [])]), []
+    with temporary_stage(spark) as stage:
+        found = lookups.flat_reviews(large, wanted, lambda rows: scanned.append(rows_scanned(rows)) or stage(rows))
+        assert sum(scanned) + rows_scanned(found) <= len(large) * layout.ROWS_PER_PAGE
+        assert tuples(found.select("review_url", "artists", "labels")) == [("/r/88/", "text 88", "text 88")]
+
+
+def test_the_reviews_that_a_merge_affects_are_found_without_a_scan(spark, large):
+    before, scanned = open_warehouse(spark, large.version.root.path), []
+    merged = load.merge_warehouse(fetches(spark, 600), large.version.root.path)
+    with temporary_stage(spark) as stage:
+        urls = affected_reviews(before, merged, lambda rows: scanned.append(rows_scanned(rows)) or stage(rows))
+        assert tuples(urls) == [("/r/600/",)] and sum(scanned) < 2 * layout.ROWS_PER_PAGE
+
+
 def test_too_many_keys_to_list_still_keep_the_table_out_of_the_shuffle(spark, large):
     wanted = spark.range(0, 2 * REVIEWS, 100).selectExpr("'/r/' || id || '/' AS review_url")
     near = large["reviews"].transform(lookups.key_filter(wanted, "review_url"))
