@@ -15,13 +15,14 @@ from linernotes.analytics.texts import search_reviews
 from linernotes.errors import LinerNotesError
 from linernotes.functions.keys import archive_key
 from linernotes.learning.semantics import GENRE_AGREEMENT, publish_related_reviews
-from linernotes.operators.lookups import complete_reviews, find_rows
+from linernotes.operators.lookups import complete_reviews, find_rows, flat_reviews
 from linernotes.operators.profiles import describe_warehouse
 from linernotes.operators.records import rule_violations
 from linernotes.operators.spot_checks import lookup_body
-from linernotes.operators.views import run_sql
+from linernotes.operators.views import register_views, run_sql
 from linernotes.plans import archiving, cataloguing, checks, collect, export, load, maintenance, summaries, withdrawal
 from linernotes.plans.crawl import crawl_to_warehouse
+from linernotes.plans.flattening import flat_changes, refresh_flat_views, stored_views
 from linernotes.queries import crawl, loading, models, pages, reports, streams, warehouse
 from linernotes.schemas import LISTING_PAGES, PAGE_MANIFESTS, REVIEW_PAGES, SPOT_CHECKS, Tables
 from linernotes.session import build_session
@@ -34,6 +35,7 @@ from linernotes.sources.versions import Version
 from linernotes.sources.warehouse import open_warehouse
 from linernotes.streaming import crawl as crawl_streams
 from linernotes.streaming import pages as page_streams
+from linernotes.streaming.backlog import fetch_backlog, run_backlog
 from linernotes.streaming.batches import read_stream
 from linernotes.streaming.markup import markup_shares, start_markup_watch
 from linernotes.streaming.warehouse import start_warehouse_upsert, upserted_releases
@@ -48,6 +50,7 @@ OPTIONS = {
     "--manifest-table": {"required": True, "help": "Parquet with page, page_scrape_ts_utc and urls"},
     "--archive": {"required": True, "help": "folder of *.json.gz pages, or one such file"},
     "--warehouse": {"required": True, "help": "published warehouse, or folder of <table>.parquet"},
+    "--flat": {"required": True, "help": "folder that the command 'flatten' has written"},
     "--checks": {"required": True, "help": "Parquet with url, paragraphs and snippets"},
     "--data": {"required": True, "help": "folder of <table>.parquet, or a published warehouse"},
     "--out": {"required": True, "help": "output folder"},
@@ -60,6 +63,7 @@ OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "--tested": {"action": "store_true", "help": "publish only if the loaded rows pass all data tests"},
     "--last": {"type": int, "metavar": "RUNS", "help": "test only what this many of the latest runs touched"},
+    "--max-attempts": {"type": int, "default": 50, "help": "give a review up after this many failures (default: 50)"},
     "--every": {"help": "keep running, with a batch every so often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     "name": {"help": "a query name, as listed by the command 'queries'"},
@@ -200,6 +204,12 @@ def _compact(spark: SparkSession, args: Arguments) -> Outcome:
     maintenance.compact_warehouse(spark, args.warehouse)
 
 
+def _flatten(spark: SparkSession, args: Arguments) -> Outcome:
+    """Store the flat views of a warehouse, or bring them up to date and show which rows have changed."""
+    before = Version.latest(spark, args.out)
+    return flat_changes(refresh_flat_views(spark, args.warehouse, args.out), before.number)
+
+
 def _describe(spark: SparkSession, args: Arguments) -> Outcome:
     """Show every column of a warehouse, with its meaning and how it is filled."""
     return describe_warehouse(open_warehouse(spark, args.warehouse))
@@ -231,6 +241,12 @@ def _sql(spark: SparkSession, args: Arguments) -> Outcome:
     return run_sql(spark, open_warehouse(spark, args.warehouse), args.text)
 
 
+def _flat_sql(spark: SparkSession, args: Arguments) -> Outcome:
+    """Run SQL over the stored flat views."""
+    register_views(stored_views(spark, args.flat))
+    return spark.sql(args.text)
+
+
 def _lookup(spark: SparkSession, args: Arguments) -> Outcome:
     """Show the stored body of one review."""
     return lookup_body(open_warehouse(spark, args.warehouse)["reviews"], args.url)
@@ -241,10 +257,18 @@ def _find(spark: SparkSession, args: Arguments) -> Outcome:
     return find_rows(open_warehouse(spark, args.warehouse), args.table, args.keys)
 
 
+def _wanted_urls(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.range(1).select(F.explode(F.lit(args.urls)).alias("url"))
+
+
 def _review(spark: SparkSession, args: Arguments) -> Outcome:
     """Show reviews with their artists, authors, genres and releases."""
-    wanted = spark.range(1).select(F.explode(F.lit(args.urls)).alias("url"))
-    return complete_reviews(open_warehouse(spark, args.warehouse), wanted)
+    return complete_reviews(open_warehouse(spark, args.warehouse), _wanted_urls(spark, args))
+
+
+def _flat_review(spark: SparkSession, args: Arguments) -> Outcome:
+    """Show the flat rows of some reviews."""
+    return flat_reviews(open_warehouse(spark, args.warehouse), _wanted_urls(spark, args))
 
 
 def _search(spark: SparkSession, args: Arguments) -> Outcome:
@@ -289,6 +313,14 @@ def _stream_frontier(spark: SparkSession, args: Arguments) -> Outcome:
     return crawl_streams.fetch_queue(spark, args.out)
 
 
+def _stream_backlog(spark: SparkSession, args: Arguments) -> Outcome:
+    """Keep the list of reviews that are listed and still to be fetched."""
+    manifests = read_stream(spark, args.manifest_table, PAGE_MANIFESTS, args.files_per_batch)
+    fetches = read_stream(spark, args.fetches, REVIEW_PAGES, args.files_per_batch)
+    run_backlog(manifests, fetches, args.out, every=args.every, profile=args.profile)
+    return fetch_backlog(spark, args.out, args.max_attempts, args.profile).where("status IN ('new', 'retry')")
+
+
 def _stream_sessions(spark: SparkSession, args: Arguments) -> Outcome:
     """Group arriving fetches into crawl sessions."""
     listings = read_stream(spark, args.listings, LISTING_PAGES, args.files_per_batch)
@@ -323,15 +355,18 @@ COMMANDS = {
     "withdraw": (_withdraw, "--urls --archive --warehouse --out"),
     "publish": (_publish, "--warehouse --namespace"),
     "compact": (_compact, "--warehouse"),
+    "flatten": (_flatten, "--warehouse --out"),
     "describe": (_describe, "--warehouse"),
     "export": (_export, "--warehouse --out"),
     "page": (_page, "--archive url"),
     "quarantine": (_quarantine, "--out"),
     "retired": (_retired, "--out"),
     "sql": (_sql, "--warehouse text"),
+    "flat-sql": (_flat_sql, "--flat text"),
     "lookup": (_lookup, "--warehouse url"),
     "find": (_find, "--warehouse table keys"),
     "review": (_review, "--warehouse urls"),
+    "flat-review": (_flat_review, "--warehouse urls"),
     "search": (_search, "--warehouse words"),
     "related": (_related, "--warehouse --out"),
     "query": (_query, "--data name"),
@@ -341,6 +376,7 @@ COMMANDS = {
     "stream-health": (_stream_health, "--fetches --out --every --files-per-batch"),
     "stream-markup": (_stream_markup, "--fetches --out --every --files-per-batch"),
     "stream-frontier": (_stream_frontier, "--manifest-table --warehouse --out --every --files-per-batch"),
+    "stream-backlog": (_stream_backlog, "--manifest-table --fetches --out --max-attempts --every --files-per-batch"),
     "stream-sessions": (_stream_sessions, "--listings --fetches --out --every --files-per-batch"),
     "stream-waits": (_stream_waits, "--manifest-table --fetches --out --every --files-per-batch"),
 }
