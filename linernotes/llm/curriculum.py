@@ -144,9 +144,10 @@ def mix_sources(
         scheduled = stage(sizes.join(_integrated(schedules), "source_key", "left").fillna(0, ["weight"]))
         sources = scratch.stage(_with_targets(scheduled, share, max_epochs, stage))
         shuffled = [F.expr(f"xxhash64({seed}L, doc_id)"), "doc_id", "size", "version", "row"]
-        queued = look_back(sized.drop("source"), ["source_key"], shuffled, earlier=total(F.col("size")))
+        queued = look_back(sized.drop("source"), ["source_key"], shuffled, stage, earlier=total(F.col("size")))
+        # A range sort reads its input once more for each sample that it takes, and would repeat these joins.
+        placed = scratch.stage(skew_join(queued.fillna(0, ["earlier"]), sources, "source_key"))
 
-    placed = skew_join(queued.fillna(0, ["earlier"]), sources, "source_key")
     in_order = ["position", "source", "due"]
     draws = look_back(_draws(placed, seed), [], in_order, turn=total(F.lit(1)), start=total(F.col("n_words")))
     draws = draws.fillna(0, ["turn", "start"])
