@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linernotes.analytics.facts import bylines, dated_reviews, genre_tags
 from linernotes.learning.features import is_held_out
-from linernotes.operators.partitioning import skew_join, top_per_group
+from linernotes.operators.partitioning import shuffled_join, skew_join, top_per_group
+from linernotes.operators.stacking import stack
 from linernotes.schemas import Tables
 from linernotes.sources import scratch
 
@@ -16,6 +17,10 @@ CUE_WEIGHTS = {"genre": 2.0, "artist": 1.0, "year": 0.3, "site": 0.001}
 YEARS_APART = 5
 PRIOR_REVIEWS = 2
 
+# These two divide the work of the search and have no effect on its result.
+FEW_REGULARS = 16
+DEEPENING = 4
+
 _CUE = ["kind", "value", "year"]
 
 
@@ -35,17 +40,52 @@ def _cues(tables: Tables) -> DataFrame:
 
 
 def _regulars(training: DataFrame, authors: DataFrame, asked: DataFrame, stage: scratch.Stage) -> DataFrame:
-    """The model: per cue that is asked about, all its authors and the ``vote`` that each gets from it."""
+    """The model: per cue that is asked about, all its authors, their ``headcount`` and the ``vote`` that each gets."""
     written = skew_join(training, authors, "review_url").groupBy(*_CUE, "author").count()
     nearby = written.selectExpr("*", f"explode(sequence(-{YEARS_APART}, {YEARS_APART})) AS apart").withColumns(
         {"year": F.expr("year + apart"), "points": F.expr(f"count * ({YEARS_APART + 1} - abs(apart))")}
     )
     needed = skew_join(nearby, asked.select(*_CUE).distinct(), _CUE, "left_semi")
     points = stage(needed.groupBy(*_CUE, "author").agg(F.sum("points").alias("points")))
-    totals = points.groupBy(*_CUE).agg((F.sum("points") + PRIOR_REVIEWS * (YEARS_APART + 1)).alias("total"))
+    total = F.sum("points") + PRIOR_REVIEWS * (YEARS_APART + 1)
+    totals = points.groupBy(*_CUE).agg(total.alias("total"), F.count("*").alias("headcount"))
     weight = F.map_from_arrays(F.lit(list(CUE_WEIGHTS)), F.lit(list(CUE_WEIGHTS.values())))[F.col("kind")]
     vote = (weight * F.col("points") / F.col("total")).alias("vote")
-    return skew_join(points, totals, _CUE).select(*_CUE, "author", vote)
+    return skew_join(points, totals, _CUE).select(*_CUE, "headcount", "author", vote)
+
+
+def _with_votes(candidates: DataFrame, kind_cues: DataFrame, regulars: DataFrame) -> DataFrame:
+    """Add to distinct candidates the ``votes`` that their ``author`` gets from all cues of their ``review_kind``."""
+    cast = shuffled_join(shuffled_join(candidates, kind_cues, "review_kind"), regulars, [*_CUE, "author"])
+    return cast.groupBy(*candidates.columns).agg(F.sum("vote").alias("votes"))
+
+
+def _best(candidates: DataFrame, key: str, places: int) -> DataFrame:
+    return top_per_group(candidates, [key], [F.round("votes", 12).desc(), "author"], places)
+
+
+def _favourites(kind_cues: DataFrame, regulars: DataFrame, places: int, stage: scratch.Stage) -> DataFrame:
+    """The best authors of each ``review_kind``, exactly, by the threshold algorithm (Fagin, Lotem and Naor, 2001).
+
+    Only the leaders of its cues are weighed. Nobody else can have more than the votes of each cue's last leader
+    together, so a kind is settled once its last place is above that ceiling. The others go on with more leaders.
+    """
+    settled: list[DataFrame] = []
+    depth = places
+    while not settled or not kind_cues.isEmpty():
+        depth *= DEEPENING
+        regulars = stage(shuffled_join(regulars, kind_cues.select(*_CUE).distinct(), _CUE, "left_semi"))
+        leaders = stage(top_per_group(regulars, _CUE, [F.desc("vote"), "author"], depth))
+        candidates = shuffled_join(kind_cues, leaders, _CUE).select("review_kind", "author").distinct()
+        best = stage(_best(_with_votes(candidates, kind_cues, regulars), "review_kind", places))
+        last_leaders = shuffled_join(kind_cues, leaders.where(F.col("place") == depth), _CUE)
+        # The margin covers the rounding, after which a tie would go by name.
+        ceilings = last_leaders.groupBy("review_kind").agg(F.expr("sum(vote) + 2e-12 AS ceiling"))
+        last_places = shuffled_join(best.where(F.col("place") == places), ceilings, "review_kind")
+        unsettled = last_places.where("votes <= ceiling").select("review_kind")
+        kind_cues = stage(shuffled_join(kind_cues, unsettled, "review_kind", "left_semi"))
+        settled.append(shuffled_join(best, kind_cues, "review_kind", "left_anti"))
+    return stack(settled).select("review_kind", "author")
 
 
 def recommend_authors(tables: Tables, places: int = 3) -> DataFrame:
@@ -54,28 +94,25 @@ def recommend_authors(tables: Tables, places: int = 3) -> DataFrame:
     Each cue, such as jazz in 2011, votes for its regulars in proportion to their share of its
     training reviews, nearer years counting more. A cue with few reviews has a weaker vote.
 
-    Reviews of the same genres and year are of one kind and share all votes but their artists'. Those
-    only add, so a review's best authors are among its kind's best and its artists' own.
+    A cue is broad unless it is an artist with few regulars. Reviews with the same broad cues are of one kind and
+    share those votes. The narrow cues only add, so a review's best authors are among its kind's best and the
+    regulars of its narrow cues. No review is therefore paired with all the authors of a much-reviewed artist.
     """
     with scratch.temporary_stage(tables["reviews"].sparkSession) as stage:
         cues = stage(_cues(tables))
-        asked = cues.where("is_held_out")
+        asked = cues.where("is_held_out").drop("is_held_out")
         regulars = stage(_regulars(cues.where("NOT is_held_out"), bylines(tables), asked, stage))
+        is_narrow = F.expr(f"kind = 'artist' AND headcount <= {FEW_REGULARS}")
+        broad = regulars.where(~is_narrow).drop("headcount")
 
-        def votes_of(rows: DataFrame) -> DataFrame:
-            return skew_join(rows, regulars, _CUE).groupBy("review_url", "author").agg(F.sum("vote").alias("votes"))
-
-        general = asked.where("kind != 'artist'")
+        shared = stage(skew_join(asked, broad.select(*_CUE).distinct(), _CUE, "left_semi"))
         digest = F.expr("struct(bit_xor(xxhash64(1, kind, value, year)), bit_xor(xxhash64(2, kind, value, year)))")
-        kinds = stage(general.groupBy("review_url").agg(digest.alias("review_kind")))
-        examples = kinds.groupBy("review_kind").agg(F.min("review_url").alias("review_url"))
-        shared = skew_join(votes_of(skew_join(general, examples, "review_url", "left_semi")), kinds, "review_url")
-        shared = stage(shared.drop("review_url"))
-
-        order = [F.round("votes", 12).desc(), "author"]
-        favourites = skew_join(kinds, top_per_group(shared, ["review_kind"], order, places), "review_kind")
-        own = skew_join(votes_of(asked.where("kind = 'artist'")).withColumnRenamed("votes", "own"), kinds, "review_url")
-        own = skew_join(own, shared, ["review_kind", "author"]).selectExpr("review_url", "author", "votes + own")
-        candidates = favourites.select("review_url", "author", "votes").union(own).groupBy("review_url", "author")
-        best = top_per_group(candidates.agg(F.max("votes").alias("votes")), ["review_url"], order, places)
-        return scratch.stage(best.select("review_url", "place", "author"))
+        kinds = stage(shared.groupBy("review_url").agg(digest.alias("review_kind")))
+        kind_cues = stage(skew_join(shared, kinds, "review_url").drop("review_url").distinct())
+
+        favourites = skew_join(kinds, _favourites(kind_cues, broad, places, stage), "review_kind")
+        own = skew_join(skew_join(asked.where("kind = 'artist'"), kinds, "review_url"), regulars.where(is_narrow), _CUE)
+        offers = own.select(*favourites.columns, "vote").union(favourites.withColumn("vote", F.lit(0.0)))
+        candidates = offers.groupBy(*favourites.columns).agg(F.sum("vote").alias("own"))
+        weighed = _with_votes(candidates, kind_cues, broad).withColumn("votes", F.expr("votes + own"))
+        return scratch.stage(_best(weighed, "review_url", places).select("review_url", "place", "author"))

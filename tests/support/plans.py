@@ -1,5 +1,8 @@
 """Look into the physical plans of queries. Adaptive execution must be off, since it hides the operators."""
 
+from collections import Counter
+from contextlib import contextmanager
+
 
 def operators(rows):
     """Every operator of a plan, with the names of those above it."""
@@ -27,3 +30,16 @@ def shuffles_above(rows, table):
 
 def _folders(scan):
     return scan.relation().location().rootPaths().toString()
+
+
+@contextmanager
+def task_totals(spark):
+    """Yield a counter that gets, when the block ends, the rows its tasks shuffled and the bytes they sent back."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            totals.update(shuffled_rows=stage.shuffleWriteRecords(), result_bytes=stage.resultSize())
