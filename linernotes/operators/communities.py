@@ -2,6 +2,7 @@
 
 Small groups become their distinct pairs, so that a pair counts once however often it has met. Large ones
 are never spelled out: the counts give the modularity, less what ``overlaps`` finds them to count again.
+The pairs are summed as plain edges. No step broadcasts a table, and only a few totals are ever collected.
 
 Each step merges many neighbouring communities at once, and then lets single nodes change sides, which undoes
 the mistakes that merging on little evidence makes early on. While that gains much, a large group proposes only
@@ -10,22 +11,26 @@ the communities that pull hardest in it. The search ends only after a step that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.graph import SMALL_GROUP, named_after_smallest, relabel, small_group_edges
 from linernotes.operators.overlaps import bitmaps, counted_again, regular_seats, repeats_at_home
-from linernotes.operators.partitioning import skew_join, top_per_group
+from linernotes.operators.partitioning import shuffled_join, top_per_group
 from linernotes.sources import scratch
 
 NOMINEES = 3
 """The communities that a group proposes in one step. A proposed move is weighed over all shared groups."""
 
+_WEIGHT_AT_HOME = "if(other = community, weight, 0)"
+
 
 def _line_ups(shared: DataFrame) -> DataFrame:
     """The memberships, with groups of the very same nodes counted as one."""
     digest = F.expr("xxhash64(bit_xor(xxhash64(1, node)), bit_xor(xxhash64(2, node))) AS line_up")
-    named = skew_join(shared, shared.groupBy("group").agg(digest), "group")
+    named = shuffled_join(shared, shared.groupBy("group").agg(digest), "group")
     return named.selectExpr("node", "line_up AS group", "size").distinct()
 
 
@@ -36,18 +41,31 @@ def _ties(shared: DataFrame, stage: scratch.Stage) -> DataFrame:
     if not large.isEmpty():
         # A pair goes through the line-ups of whichever node has fewer.
         seats = large.groupBy("node").count()
-        seated = skew_join(skew_join(edges, seats, "node"), seats.toDF("other", "other_count"), "other")
-        visits = skew_join(seated.where("count <= other_count"), large, "node")
-        tied = skew_join(visits, large.selectExpr("node AS other", "group"), ["other", "group"], "left_semi")
+        seated = shuffled_join(shuffled_join(edges, seats, "node"), seats.toDF("other", "other_count"), "other")
+        visits = shuffled_join(seated.where("count <= other_count"), large, "node")
+        tied = shuffled_join(visits, large.selectExpr("node AS other", "group"), ["other", "group"], "left_semi")
         edges = edges.subtract(tied.selectExpr("least(node, other)", "greatest(node, other)"))
     pairs = edges.where("node < other").selectExpr("explode(array(node, other))", "xxhash64(node, other)", "2")
     return large.union(pairs)
 
 
+def _with_volumes(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return shuffled_join(rows, members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+
+
 def _factions(memberships: DataFrame, members: DataFrame) -> DataFrame:
     """Per ``group`` and ``community``, the ``count`` of nodes in both, with the community's ``volume``."""
-    counts = skew_join(memberships, members, "node").groupBy("group", "size", "community").count()
-    return skew_join(counts, members.groupBy("community").agg(F.sum("degree").alias("volume")), "community")
+    counts = shuffled_join(memberships, members, "node").groupBy("group", "size", "community").count()
+    return _with_volumes(counts, members)
+
+
+def _links(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member and ``other`` community, its own too, the edges that lead there as ``weight``, with both volumes."""
+    placed = _with_volumes(members, members)
+    far_ends = placed.selectExpr("node AS neighbour", "community AS other", "volume AS other_volume")
+    reached = shuffled_join(edges.toDF("node", "neighbour"), far_ends, "neighbour")
+    weights = reached.groupBy("node", "other", "other_volume").agg(F.count("*").alias("weight"))
+    return shuffled_join(weights, placed, "node")
 
 
 def _nominees(factions: DataFrame, total_weight: float, is_thorough: bool) -> DataFrame:
@@ -64,9 +82,10 @@ def _meetings(moves: DataFrame, mover: str, ours: DataFrame, theirs: DataFrame)
     Only the groups of the side with the smaller volume are gone through, so that a hub's are not listed once
     for each of its neighbours.
     """
-    by_ours = skew_join(skew_join(moves.where("volume <= other_volume"), ours, mover), theirs, ["group", "other"])
-    by_theirs = skew_join(skew_join(moves.where("volume > other_volume"), theirs, "other"), ours, ["group", mover])
-    return by_ours.unionByName(by_theirs)
+    by_ours = shuffled_join(moves.where("volume <= other_volume"), ours, mover)
+    by_theirs = shuffled_join(moves.where("volume > other_volume"), theirs, "other")
+    met = shuffled_join(by_ours, theirs, ["group", "other"])
+    return met.unionByName(shuffled_join(by_theirs, ours, ["group", mover]))
 
 
 def _weighed(
@@ -87,17 +106,33 @@ def _weighed(
     return ties.groupBy(*moves.columns).agg(F.sum("weight").alias("weight"))
 
 
+def _weighed_with_links(
+    proposed: DataFrame, links: DataFrame | None, weigh: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The moves that groups propose or links lead to, each with the ``weight`` of its links and what ``weigh`` adds."""
+    if links is None:
+        return weigh(proposed.distinct())
+    direct = links.where("community != other").select(*proposed.columns, "weight")
+    in_groups = weigh(proposed.union(direct.drop("weight")).distinct())
+    return in_groups.union(direct).groupBy(*proposed.columns).agg(F.sum("weight").alias("weight"))
+
+
 def _less_repeats(nodes: DataFrame, column: str, regulars: DataFrame | None) -> DataFrame:
     """Turn a column with each node's ties within its community, summed over its groups, into its distinct ones."""
     if regulars is None:
         return nodes
-    counted = skew_join(nodes, repeats_at_home(regulars), "node", "left")
+    counted = shuffled_join(nodes, repeats_at_home(regulars), "node", "left")
     return counted.withColumn(column, F.expr(f"{column} - coalesce(again, 0)")).drop("again")
 
 
-def _modularity(factions: DataFrame, total_weight: float, regulars: DataFrame | None) -> float:
+def _modularity(
+    factions: DataFrame, total_weight: float, regulars: DataFrame | None, links: DataFrame | None = None
+) -> float:
     again = 0 if regulars is None else repeats_at_home(regulars).agg(F.sum("again")).first()[0]
-    communities = factions.groupBy("community", "volume").agg(F.expr("sum(count * (count - 1D)) AS inside"))
+    ties = factions.selectExpr("community", "volume", "count * (count - 1D) AS weight")
+    if links is not None:
+        ties = ties.union(links.selectExpr("community", "volume", _WEIGHT_AT_HOME))
+    communities = ties.groupBy("community", "volume").agg(F.sum("weight").alias("inside"))
     shares = F.col("inside") / total_weight - (F.col("volume") / total_weight) ** 2
     return round((communities.agg(F.sum(shares)).first()[0] or 0.0) - again / total_weight, 9)
 
@@ -108,15 +143,19 @@ def _merges(
     stage: scratch.Stage = scratch.stage,
     is_thorough: bool = False,
     regulars: DataFrame | None = None,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Per ``community``, the one it merges ``into``.
 
     That is the neighbour with the best gain for their sizes if it is the larger of the two, so that
     two communities that choose each other do not swap names. Otherwise it is the community itself.
     """
-    met = skew_join(factions, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
-    moves = stage(met.select("community", "volume", "other", "other_volume").distinct())
-    ties = _weighed(moves, "community", factions, factions, regulars)
+    met = shuffled_join(factions, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
+    ties = _weighed_with_links(
+        met.select("community", "volume", "other", "other_volume"),
+        links,
+        lambda moves: _weighed(stage(moves), "community", factions, factions, regulars),
+    )
     sizes = F.expr("volume * other_volume")
     gains = ties.withColumn("gain", (F.col("weight") - sizes / total_weight) / F.sqrt(sizes)).where("gain > 0")
     into = """greatest(
@@ -133,17 +172,21 @@ def _resettle(
     stage: scratch.Stage = scratch.stage,
     is_thorough: bool = False,
     regulars: DataFrame | None = None,
+    links: DataFrame | None = None,
 ) -> DataFrame:
     """Move every node to the community, its own or a proposed one, where it fits best."""
-    seated = skew_join(memberships.drop("size"), members, "node")
-    met = skew_join(seated, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
-    moves = stage(met.selectExpr("node", "community", "degree AS volume", "other", "other_volume").distinct())
-    elsewhere = _weighed(moves, "node", memberships.withColumn("count", F.lit(1)), factions, regulars)
-    at_home = (
-        skew_join(seated, factions, ["group", "community"])
-        .groupBy(*members.columns, F.expr("community AS other"), F.expr("volume - degree AS other_volume"))
-        .agg(F.expr("sum(count - 1) AS weight"))
+    seated = shuffled_join(memberships.drop("size"), members, "node")
+    met = shuffled_join(seated, _nominees(factions, total_weight, is_thorough), "group").where("community != other")
+    elsewhere = _weighed_with_links(
+        met.selectExpr("node", "community", "degree AS volume", "other", "other_volume"),
+        None if links is None else links.withColumn("volume", F.col("degree")),
+        lambda moves: _weighed(stage(moves), "node", memberships.withColumn("count", F.lit(1)), factions, regulars),
     )
+    staying = *members.columns, "community AS other", "volume - degree AS other_volume"
+    at_home = shuffled_join(seated, factions, ["group", "community"]).selectExpr(*staying, "count - 1 AS weight")
+    if links is not None:
+        at_home = at_home.union(links.selectExpr(*staying, _WEIGHT_AT_HOME))
+    at_home = at_home.groupBy(*members.columns, "other", "other_volume").agg(F.sum("weight").alias("weight"))
     ties = elsewhere.withColumnRenamed("volume", "degree").unionByName(_less_repeats(at_home, "weight", regulars))
     gain = f"weight - degree * other_volume / {total_weight!r}D"
     choice = F.expr(f"max_by(other, struct({gain}, other = community, xxhash64(other))) AS community")
@@ -159,27 +202,33 @@ def find_communities(shared: DataFrame, min_gain: float = 0.01) -> DataFrame:
     Weights are exact and ties go by hash, so the result does not depend on the partitioning.
     """
     with scratch.temporary_stage(shared.sparkSession) as stage:
-        memberships = stage(_ties(shared, stage))
-        seats = regular_seats(memberships.where(F.col("size") > SMALL_GROUP), stage)
-
-        def tally(grouping: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-            placed = None if seats is None else stage(skew_join(seats, grouping.select("node", "community"), "node"))
-            return stage(_factions(memberships, grouping)), placed
+        ties = stage(_ties(shared, stage))
+        edges = stage(small_group_edges(ties))
+        large, stage_large = ties.where(F.col("size") > SMALL_GROUP), stage
+        if large.isEmpty():
+            # The optimiser drops all work on a table that it knows to be empty, which staging would hide.
+            large, stage_large = large.limit(0), lambda rows: rows
+        seats = regular_seats(large, stage)
+
+        def tally(grouping: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+            placed = None if seats is None else stage(shuffled_join(seats, grouping.drop("degree"), "node"))
+            return stage_large(_factions(large, grouping)), placed, stage(_links(edges, grouping))
 
         together = None if seats is None else seats.withColumn("community", F.lit(0))
         alone = F.expr("sum(size - 1D) AS degree"), F.expr("node AS community")
-        best = members = stage(_less_repeats(memberships.groupBy("node").agg(*alone), "degree", together))
+        best = members = stage(_less_repeats(ties.groupBy("node").agg(*alone), "degree", together))
         total_weight = members.agg(F.sum("degree")).first()[0] or 1.0
         best_modularity, idle_steps = -1.0, 0
         while True:
-            factions, regulars = tally(members)
-            modularity = _modularity(factions, total_weight, regulars)
+            factions, regulars, links = tally(members)
+            modularity = _modularity(factions, total_weight, regulars, links)
             idle_steps = idle_steps + 1 if modularity < best_modularity + min_gain else 0
             if modularity > best_modularity:
                 best, best_modularity = members, modularity
             if idle_steps == 2:
                 return named_after_smallest(best.select("node", "community"))
-            merges = _merges(factions, total_weight, stage, idle_steps > 0, regulars)
+            merges = _merges(factions, total_weight, stage_large, idle_steps > 0, regulars, links)
             merged = stage(relabel(members, "community", merges))
-            factions, regulars = tally(merged)
-            members = stage(_resettle(memberships, merged, factions, total_weight, stage, idle_steps > 0, regulars))
+            factions, regulars, links = tally(merged)
+            moved = _resettle(large, merged, factions, total_weight, stage_large, idle_steps > 0, regulars, links)
+            members = stage(moved)

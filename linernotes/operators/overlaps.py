@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.graph import numbered_cohorts
-from linernotes.operators.partitioning import skew_join
+from linernotes.operators.partitioning import shuffled_join
 from linernotes.sources.scratch import Stage
 
 
@@ -22,13 +22,13 @@ def regular_seats(large: DataFrame, stage: Stage) -> DataFrame | None:
     regulars = large.groupBy("node").count().where("count > 1").select("node")
     if regulars.isEmpty():
         return None
-    seats = stage(skew_join(large, regulars, "node"))
+    seats = stage(shuffled_join(large, regulars, "node"))
     places = numbered_cohorts(seats, stage)
     firsts = places.groupBy("cohort").agg(F.min("before").alias("first"))
-    named = skew_join(places, firsts, "cohort").selectExpr(
+    named = shuffled_join(places, firsts, "cohort").selectExpr(
         "node", "first AS cohort", "before div 64 AS word", "shiftleft(1L, int(before % 64)) AS bit"
     )
-    return stage(skew_join(seats.drop("size"), named, "node"))
+    return stage(shuffled_join(seats.drop("size"), named, "node"))
 
 
 def bitmaps(regulars: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def counted_again(met: DataFrame, keys: Sequence[str]) -> DataFrame:
 def repeats_at_home(regulars: DataFrame) -> DataFrame:
     """Per ``node``, how often its groups tie it ``again`` to another node of its ``community``."""
     keys = ["community", "cohort"]
-    met = skew_join(regulars.select("group", *keys).distinct(), bitmaps(regulars), ["group", "community"])
-    nodes = skew_join(regulars.groupBy("node", *keys).count(), counted_again(met, keys), keys)
+    met = shuffled_join(regulars.select("group", *keys).distinct(), bitmaps(regulars), ["group", "community"])
+    nodes = shuffled_join(regulars.groupBy("node", *keys).count(), counted_again(met, keys), keys)
     # A node's own bit is in each of its groups.
     return nodes.selectExpr("node", "again - (count - 1) AS again")

@@ -13,6 +13,7 @@ from linernotes.operators.overlaps import regular_seats
 from linernotes.sources import scratch
 from linernotes.sources.scratch import stage
 from tests.support import plain_graph
+from tests.support.plans import task_totals
 from tests.support.rows import assert_same_rows, tuples
 
 
@@ -50,6 +51,16 @@ def test_communities_are_the_planted_ones_however_the_rows_are_partitioned(spark
     assert_same_rows(find_communities(shared(spark, cliques + bridges)), expected)
 
 
+def test_the_search_for_communities_does_not_collect_its_nodes(spark):
+    choose = random.Random(1)
+    bands = [[choose.randbytes(4000).hex() for _ in range(3)] for _ in range(400)]
+    table = shared(spark, [(node, str(number)) for number, band in enumerate(bands) for node in band])
+    with task_totals(spark) as totals:
+        found = find_communities(table)
+    assert_same_rows(found, [(node, min(band)) for band in bands for node in band])
+    assert 0 < totals["result_bytes"] < sum(len(node) for band in bands for node in band)
+
+
 @pytest.mark.parametrize(("size", "repeats"), [(64, 0), (65, 30), (5000, 0)])
 def test_groups_that_share_only_their_smallest_node_stay_apart_however_often_one_is_repeated(spark, size, repeats):
     nodes = [(f"{group}-{node:04d}", str(group)) for group in range(10) for node in range(1, size)]
