@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +30,9 @@ Items = list[list[str | None]]
 
 _LOSSLESS = {**JSON_OPTIONS, "maxStringLen": str(2**31 - 1)}
 _KEYED_TEXT = "key string, items string"
+_KEYED_COLUMNS = pd.Index(["key", "items"], dtype=object)
+_LEAST_BLANKS = 8
+_STATE_CHARS_PER_BLANK = 500
 
 
 class Fold(NamedTuple):
@@ -42,6 +46,17 @@ class Fold(NamedTuple):
     advance: Callable[[Items, Items], tuple[Items, Items]]
 
 
+def _outcome(news: list[tuple[str, str]], state: GroupState) -> pd.DataFrame:
+    """The rows that one entry of the store emits, followed by blank ones in proportion to its size.
+
+    A Python worker keeps every state that it has seen until it has a full Arrow batch of output to send along.
+    Without the blank rows, a fold that seldom emits would have it keep the states of a whole partition.
+    """
+    size = len(state.get[0]) if state.exists else 0
+    blanks = [(None, None)] * (_LEAST_BLANKS + size // _STATE_CHARS_PER_BLANK)
+    return pd.DataFrame(np.array(news + blanks, object), columns=_KEYED_COLUMNS, dtype=object)
+
+
 def fold_by_key(stream: DataFrame, keys: Sequence[str], values: Sequence[str], fold: Fold, emitted: str) -> DataFrame:
     """Apply a fold to the ``values`` of each key. The result has the keys and the columns ``emitted``."""
 
@@ -61,8 +76,7 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], values: Sequence[str], f
         after, news = fold.advance(before, arrived)
         if after != before:
             state.update((json.dumps(after),))
-        if news:
-            yield pd.DataFrame({"key": key, "items": [json.dumps(news)]})
+        yield _outcome([(*key, json.dumps(news))] if news else [], state)
 
     texts = [F.make_valid_utf8(F.col(name).cast("string")).alias(f"value_{at}") for at, name in enumerate(values)]
     folded = (
@@ -70,6 +84,7 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], values: Sequence[str], f
         .mapInArrow(combine, _KEYED_TEXT)
         .groupBy("key")
         .applyInPandasWithState(update, _KEYED_TEXT, "items string", "append", GroupStateTimeout.NoTimeout)
+        .where("key IS NOT NULL")
         .select(
             F.from_json("key", stream.select(*keys).schema, _LOSSLESS).alias("key"),
             F.from_json("items", "array<array<string>>", _LOSSLESS).alias("items"),

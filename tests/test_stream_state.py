@@ -1,9 +1,11 @@
 """What the streams remember: enough for any arrival order, little per key, and never read whole by a batch."""
 
+import gc
 import os
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, REVIEWS
 from linernotes.sources.versions import Version
 from linernotes.streaming import batches, crawl, pages, timelines, warehouse
-from linernotes.streaming.state import Fold, newer_per_key
+from linernotes.streaming.state import Fold, fold_by_key, newer_per_key
 from tests.support.pages import release, review_page
 from tests.support.plain_crawl import grouped
 from tests.support.rows import frame, write_rows
@@ -91,6 +93,23 @@ def test_a_batch_of_a_hundred_keys_after_forty_others_reads_under_a_twentieth(sp
     assert state_reads(query)[0] <= 0.05 * 4000
 
 
+def test_a_fold_that_seldom_emits_does_not_pile_up_states_in_its_worker(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "200"})
+    write_rows(tmp_path / "in" / "1.parquet", REVIEW_PAGES, [(f"{n:04d}", START, "") for n in range(2000)])
+
+    def count_frames(before, arrived):
+        is_at_an_end = arrived[0][0] in ("0000", "1999")
+        return arrived, [[str(sum(type(held) is pd.DataFrame for held in gc.get_objects()))]] if is_at_an_end else []
+
+    arriving, frames = batches.read_stream(spark, tmp_path / "in", REVIEW_PAGES), {}
+    counted = fold_by_key(arriving, ["url"], ["url"], Fold(list, count_frames), "frames int")
+    writer = counted.writeStream.foreachBatch(lambda batch, _: frames.update(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+
+    assert frames.keys() == {"0000", "1999"}
+    assert frames["1999"] - frames["0000"] < 500
+
+
 def start_frontier(manifests, out):
     reviews = frame(manifests.sparkSession, REVIEWS, [(f"/{n}/", None, None, None) for n in range(0, 3000, 2)])
     return crawl.start_frontier(manifests, reviews, out)
