@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,6 +21,42 @@ from linernotes.site_profile import DEFAULT_PROFILE, SiteProfile
 # The helper travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
 
+PIECE_BYTES = 1 << 19
+"""How much html a task reads before it hands on what it has found."""
+
+
+def _piece_reader(
+    layout: Reader, thin_by: Sequence[str], thin: Callable[[pa.RecordBatch], pa.RecordBatch] | None
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.Array]]]:
+    """A function that yields batches piece by piece, each with what its pages hold, or null for rows thinned out.
+
+    A batch's html is never copied as a whole, and only one page and one piece's findings are Python objects at a time.
+    """
+    arrow_type = to_arrow_type(layout.type)
+    page_reader = markup.page_reader
+
+    def read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        read = page_reader(layout)
+        for batch in filter(len, batches):
+            kept = range(len(batch))
+            if thin:
+                keys = pa.record_batch([*batch.select(thin_by).columns, pa.array(kept)], names=[*thin_by, "_place"])
+                kept = set(thin(keys)["_place"].to_pylist())
+            found, size = [], 0
+            for place, html in enumerate(batch["html"]):
+                if place in kept:
+                    encoded = html.as_buffer() or b""
+                    size += len(encoded)
+                    # Decoded here, so that one page of invalid UTF-8 cannot fail the job.
+                    found.append(read(str(encoded, "utf-8", "replace")))
+                else:
+                    found.append(None)
+                if size >= PIECE_BYTES or place + 1 == len(batch):
+                    yield batch.slice(place + 1 - len(found), len(found)), pa.array(found, arrow_type)
+                    found, size = [], 0
+
+    return read_pieces
+
 
 def scan_html(
     pages: DataFrame,
@@ -31,21 +67,16 @@ def scan_html(
     """The ``keep`` columns, and one column per reader applied to the page in ``html``.
 
     Each page is tokenised once however many readers there are. ``pages`` may be a stream.
-    ``thin`` takes rows out of each batch that the caller would only discard after paying for them.
+    ``thin`` takes rows out of each batch that the caller would only discard after paying for them. It sees no html.
     """
     keep = list(keep)
     layout = fields(**readers)
-    arrow_type = to_arrow_type(layout.type)
     names = [*keep, *readers]
-    page_reader = markup.page_reader
+    read_pieces = _piece_reader(layout, [name for name in keep if name != "html"], thin)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = page_reader(layout)
-        for batch in map(thin, batches) if thin else batches:
-            # Decoded here, so that one page of invalid UTF-8 cannot fail the job.
-            encoded = batch.column("html").cast(pa.large_binary()).to_pylist()
-            found = pa.array([read(html and html.decode(errors="replace")) for html in encoded], arrow_type)
-            yield pa.RecordBatch.from_arrays([*batch.select(keep).columns, *found.flatten()], names=names)
+        for piece, found in read_pieces(batches):
+            yield pa.record_batch([*piece.select(keep).columns, *found.flatten()], names=names).filter(found.is_valid())
 
     needed = pages.select(*dict.fromkeys([*keep, "html"]))
     schema = StructType([*(needed.schema[name] for name in keep), *layout.type.fields])
@@ -60,17 +91,11 @@ def annotate_html(
     ``thin`` sees just the columns ``thin_by``.
     """
     layout = fields(**readers)
-    arrow_type = to_arrow_type(layout.type)
-    page_reader = markup.page_reader
+    read_pieces = _piece_reader(layout, thin_by, thin)
 
     def scan(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        read = page_reader(layout)
-        for encoded, *others in batches:
-            found = [None] * len(encoded)
-            kept = thin(pa.record_batch([*others, pa.array(range(len(found)))], names=[*thin_by, "place"]))["place"]
-            for place, html in zip(kept.to_pylist(), encoded.take(kept).to_pylist()):
-                found[place] = read(html and html.decode(errors="replace"))
-            yield pa.array(found, arrow_type)
+        for _, found in read_pieces(pa.record_batch(list(columns), names=["html", *thin_by]) for columns in batches):
+            yield found
 
     # Marked so that the optimiser does not evaluate it once for the filter and again for the result.
     found = F.arrow_udf(scan, layout.type).asNondeterministic()(F.col("html").cast("binary"), *thin_by)
