@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from linernotes.functions import markup
-from linernotes.queries import pages
+from linernotes.queries import crawl, pages
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, WAREHOUSE_TABLES
 from tests.support.pages import release, review_page
 from tests.support.rows import assert_same_rows, tuples, write_rows
@@ -55,3 +55,8 @@ def tight_memory(monkeypatch):
 
 def test_finding_unreadable_values(spark, long_pages):
     assert tuples(pages.unreadable_values(spark, long_pages)) == [("score", "9 of 99", 1, "/bad/", "7 of 10")]
+
+
+def test_archiving(spark, long_pages):
+    archived = crawl.resume_archive(spark, long_pages).select("url", "run", "html_chars")
+    assert_same_rows(archived, [(url, 1, len(review_page(body=f"<p>{BODY}</p>"))) for url in URLS])
