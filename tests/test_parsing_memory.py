@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from linernotes.functions import markup
-from linernotes.queries import crawl, pages
+from linernotes.queries import crawl, loading, pages
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, WAREHOUSE_TABLES
 from tests.support.pages import release, review_page
 from tests.support.rows import assert_same_rows, tuples, write_rows
@@ -60,3 +60,8 @@ def test_finding_unreadable_values(spark, long_pages):
 def test_archiving(spark, long_pages):
     archived = crawl.resume_archive(spark, long_pages).select("url", "run", "html_chars")
     assert_same_rows(archived, [(url, 1, len(review_page(body=f"<p>{BODY}</p>"))) for url in URLS])
+
+
+def test_refreshing_the_flat_views(spark, long_pages):
+    flat = loading.refresh_flat_views(spark, long_pages).selectExpr("review_url", "length(body)")
+    assert_same_rows(flat, [(url, len(BODY)) for url in URLS])
