@@ -65,3 +65,7 @@ def test_archiving(spark, long_pages):
 def test_refreshing_the_flat_views(spark, long_pages):
     flat = loading.refresh_flat_views(spark, long_pages).selectExpr("review_url", "length(body)")
     assert_same_rows(flat, [(url, len(BODY)) for url in URLS])
+
+
+def test_testing_a_merge(spark, long_pages):
+    assert [row[3:5] for row in tuples(loading.load_quality_report(spark, long_pages))] == [(0, True)] * 28
