@@ -57,8 +57,14 @@ def _outcome(news: list[tuple[str, str]], state: GroupState) -> pd.DataFrame:
     return pd.DataFrame(np.array(news + blanks, object), columns=_KEYED_COLUMNS, dtype=object)
 
 
-def fold_by_key(stream: DataFrame, keys: Sequence[str], values: Sequence[str], fold: Fold, emitted: str) -> DataFrame:
-    """Apply a fold to the ``values`` of each key. The result has the keys and the columns ``emitted``."""
+def fold_by_key(
+    stream: DataFrame, keys: Sequence[str], values: Sequence[str], fold: Fold, emitted: str, buckets: int | None = None
+) -> DataFrame:
+    """Apply a fold to the ``values`` of each key. The result has the keys and the columns ``emitted``.
+
+    Taking an entry of the store to Python and back costs far more than a small fold. With ``buckets``, the keys
+    share that many entries by hash, which bounds this cost per batch. The number is fixed for a checkpoint's life.
+    """
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -68,21 +74,34 @@ def fold_by_key(stream: DataFrame, keys: Sequence[str], values: Sequence[str], f
             condensed = [json.dumps(fold.condense(items)) for items in groups.values()]
             yield pa.record_batch({"key": list(groups), "items": condensed})
 
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived: Items = []
+    def update(entry: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        arrived: dict[str, Items] = {}
         for chunk in chunks:
-            arrived = fold.condense([*arrived, *(item for items in chunk["items"] for item in json.loads(items))])
-        before = json.loads(state.get[0]) if state.exists else []
-        after, news = fold.advance(before, arrived)
-        if after != before:
-            state.update((json.dumps(after),))
-        yield _outcome([(*key, json.dumps(news))] if news else [], state)
+            groups: dict[str, Items] = {}
+            for key, items in zip(chunk["key"].tolist(), chunk["items"].tolist()):
+                groups.setdefault(key, arrived.get(key, [])).extend(json.loads(items))
+            arrived |= {key: fold.condense(items) for key, items in groups.items()}
+        before: dict[str, Items] = {}
+        if state.exists:
+            stored = json.loads(state.get[0])
+            before = stored if buckets else {entry[0]: stored}
+        changed, news = {}, []
+        for key, items in arrived.items():
+            after, rows = fold.advance(before.get(key, []), items)
+            if after != before.get(key, []):
+                changed[key] = after
+            if rows:
+                news.append((key, json.dumps(rows)))
+        if changed:
+            state.update((json.dumps(before | changed if buckets else changed[entry[0]]),))
+        yield _outcome(news, state)
 
     texts = [F.make_valid_utf8(F.col(name).cast("string")).alias(f"value_{at}") for at, name in enumerate(values)]
+    keyed = stream.select(F.to_json(F.struct(*keys), _LOSSLESS).alias("key"), *texts).mapInArrow(combine, _KEYED_TEXT)
+    if buckets:
+        keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
     folded = (
-        stream.select(F.to_json(F.struct(*keys), _LOSSLESS).alias("key"), *texts)
-        .mapInArrow(combine, _KEYED_TEXT)
-        .groupBy("key")
+        keyed.groupBy("bucket" if buckets else "key")
         .applyInPandasWithState(update, _KEYED_TEXT, "items string", "append", GroupStateTimeout.NoTimeout)
         .where("key IS NOT NULL")
         .select(

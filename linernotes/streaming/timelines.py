@@ -5,6 +5,7 @@ one entry of the state store. A key therefore has an entry per *span*: one for a
 per second. Each remembers only the edges of its *parts*, which are days, seconds and microseconds. Any two
 events that follow each other are edges of neighbouring parts in exactly one span, and that entry reports them.
 So no entry has more than a million parts, and an event touches three entries, whatever the history.
+Most entries are tiny, so they are stored in ``BUCKETS`` by the hash of key and span.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from linernotes.streaming.state import Fold, Items, fold_by_key
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BUCKETS = 1 << 18
+"""The most rows that a stream keeps in the state store. A checkpoint holds only for the number it was begun with."""
+
 # How many characters of a time's text name its span or part: none, the day, the second and the microsecond.
 _PREFIXES = (0, 10, 19, 26)
 
@@ -30,7 +34,7 @@ def _fold_by_span(events: DataFrame, keys: Sequence[str], time: str, value: str,
     """Apply a fold to items of part, time and value."""
     place = f"struct(left(string({time}), {{}}) AS span, left(string({time}), {{}}) AS part)"
     placed = events.selectExpr("*", f"inline(array({', '.join(place.format(*cuts) for cuts in pairwise(_PREFIXES))}))")
-    return fold_by_key(placed, [*keys, "span"], ["part", time, value], fold, emitted)
+    return fold_by_key(placed, [*keys, "span"], ["part", time, value], fold, emitted, BUCKETS)
 
 
 def _parts(items: Items) -> list[Items]:

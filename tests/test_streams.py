@@ -147,6 +147,24 @@ def test_a_late_fetch_cancels_a_reported_change_and_compaction_keeps_it_so(spark
     assert_same_rows(pages.watched_score_changes(spark, out), expected)
 
 
+def test_urls_share_a_bounded_number_of_state_rows_and_keep_their_own_waits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("linernotes.streaming.timelines.BUCKETS", 5, raising=False)
+    urls, out = [f"/{n}/" for n in range(60)], str(tmp_path / "out")
+    fetches = [(url, datetime(2024, 1, day, 0, n), "<p>") for n, url in enumerate(urls) for day in (1, 20)]
+    write_rows(tmp_path / REVIEW_PAGES.name / "all.parquet", REVIEW_PAGES, fetches)
+    for day, listed in [(20, urls), (1, urls[::2])]:
+        manifest = datetime(2024, 1, day), 1, listed
+        write_rows(tmp_path / PAGE_MANIFESTS.name / f"{day}.parquet", PAGE_MANIFESTS, [manifest])
+        arriving = [batches.read_stream(spark, tmp_path / one.name, one) for one in (PAGE_MANIFESTS, REVIEW_PAGES)]
+        query = monitors.start_wait_tracker(*arriving, out)
+        query.awaitTermination()
+
+    days = [(n, 20 if n % 2 else 1) for n in range(60)]
+    waits = [(urls[n], datetime(2024, 1, day), datetime(2024, 1, day, 0, n), 60 * n, False) for n, day in days]
+    assert_same_rows(monitors.fetch_waits(spark, out), waits)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 5
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_all_eight_tables_equal_a_build_in_any_arrival_order(spark, tmp_path, monkeypatch, order):
     monkeypatch.setattr(ledgers, "RUNS_PER_TIER", 2)
