@@ -69,3 +69,7 @@ def test_refreshing_the_flat_views(spark, long_pages):
 
 def test_testing_a_merge(spark, long_pages):
     assert [row[3:5] for row in tuples(loading.load_quality_report(spark, long_pages))] == [(0, True)] * 28
+
+
+def test_scoring_genres(spark, long_pages):
+    assert_same_rows(pages.genre_year_scores(spark, long_pages), [("Rock", 2015, len(URLS), 8.4)])
