@@ -73,3 +73,8 @@ def test_testing_a_merge(spark, long_pages):
 
 def test_scoring_genres(spark, long_pages):
     assert_same_rows(pages.genre_year_scores(spark, long_pages), [("Rock", 2015, len(URLS), 8.4)])
+
+
+def test_writing_the_revision_history(spark, long_pages):
+    history = pages.review_revision_history(spark, long_pages)
+    assert_same_rows(history, [(url, 1, NOON, None, 1, 8.4, 1, len(BODY)) for url in URLS])
