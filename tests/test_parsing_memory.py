@@ -78,3 +78,8 @@ def test_scoring_genres(spark, long_pages):
 def test_writing_the_revision_history(spark, long_pages):
     history = pages.review_revision_history(spark, long_pages)
     assert_same_rows(history, [(url, 1, NOON, None, 1, 8.4, 1, len(BODY)) for url in URLS])
+
+
+def test_appending_to_a_published_catalog(spark, long_pages):
+    reviews = loading.publish_catalog(spark, long_pages).where("table_name = 'reviews'")
+    assert_same_rows(reviews.select("stage", "row_count"), [("published", 0), ("appended", len(URLS))])
