@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,27 @@ cloudpickle.register_pickle_by_value(markup)
 PIECE_BYTES = 1 << 19
 """How much html a task reads before it hands on what it has found."""
 
+ROW_BYTES = 256
+"""How much html counts as one row of an Arrow batch. Spark's default of 10,000 rows then makes about 2.5 MB."""
+
+
+def _spaced(pages: DataFrame) -> DataFrame:
+    """The rows, marked ``_is_page``, each followed by blank rows in proportion to its html.
+
+    Spark would put thousands of pages into one batch, and a Python worker holds more than one batch. Blank rows
+    fill the batches of this step alone, whereas a lower limit in the settings would apply to the whole session.
+    """
+    page = F.struct("*", F.lit(True).alias("_is_page"))
+    blanks = F.expr(f"array_repeat(NULL, int(coalesce(octet_length(html), 0) DIV {ROW_BYTES}))")
+    return pages.select(F.inline(F.concat(F.array(page), blanks)))
+
 
 def _piece_reader(
     layout: Reader, thin_by: Sequence[str], thin: Callable[[pa.RecordBatch], pa.RecordBatch] | None
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, pa.Array]]]:
-    """A function that yields batches piece by piece, each with what its pages hold, or null for rows thinned out.
+    """A function that yields batches of ``_spaced`` rows piece by piece, each with what its pages hold.
 
+    That is null for blank rows and for those thinned out.
     A batch's html is never copied as a whole, and only one page and one piece's findings are Python objects at a time.
     """
     arrow_type = to_arrow_type(layout.type)
@@ -38,14 +54,14 @@ def _piece_reader(
     def read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
         read = page_reader(layout)
         for batch in filter(len, batches):
-            kept = range(len(batch))
-            if thin:
-                keys = pa.record_batch([*batch.select(thin_by).columns, pa.array(kept)], names=[*thin_by, "_place"])
-                kept = set(thin(keys)["_place"].to_pylist())
+            places = pc.indices_nonzero(batch["_is_page"])
+            if thin and len(places):
+                places = thin(batch.select(thin_by).take(places).append_column("_place", places))["_place"]
+            kept, html = set(places.to_pylist()), batch["html"]
             found, size = [], 0
-            for place, html in enumerate(batch["html"]):
+            for place in range(len(batch)):
                 if place in kept:
-                    encoded = html.as_buffer() or b""
+                    encoded = html[place].as_buffer() or b""
                     size += len(encoded)
                     # Decoded here, so that one page of invalid UTF-8 cannot fail the job.
                     found.append(read(str(encoded, "utf-8", "replace")))
@@ -80,7 +96,7 @@ def scan_html(
 
     needed = pages.select(*dict.fromkeys([*keep, "html"]))
     schema = StructType([*(needed.schema[name] for name in keep), *layout.type.fields])
-    return needed.mapInArrow(scan, schema)
+    return _spaced(needed).mapInArrow(scan, schema)
 
 
 def annotate_html(
@@ -92,14 +108,16 @@ def annotate_html(
     """
     layout = fields(**readers)
     read_pieces = _piece_reader(layout, thin_by, thin)
+    others = ["_is_page", *thin_by]
 
     def scan(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for _, found in read_pieces(pa.record_batch(list(columns), names=["html", *thin_by]) for columns in batches):
+        for _, found in read_pieces(pa.record_batch(list(columns), names=["html", *others]) for columns in batches):
             yield found
 
     # Marked so that the optimiser does not evaluate it once for the filter and again for the result.
-    found = F.arrow_udf(scan, layout.type).asNondeterministic()(F.col("html").cast("binary"), *thin_by)
-    return pages.withColumn("_found", found).where("_found IS NOT NULL").select(*pages.columns, "_found.*")
+    found = F.arrow_udf(scan, layout.type).asNondeterministic()(F.col("html").cast("binary"), *others)
+    marked = pages.withColumn("_is_page", F.lit(True))
+    return marked.withColumn("_found", found).where("_found IS NOT NULL").select(*pages.columns, "_found.*")
 
 
 def extract_content(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
