@@ -116,8 +116,7 @@ def annotate_html(
 
     # Marked so that the optimiser does not evaluate it once for the filter and again for the result.
     found = F.arrow_udf(scan, layout.type).asNondeterministic()(F.col("html").cast("binary"), *others)
-    marked = pages.withColumn("_is_page", F.lit(True))
-    return marked.withColumn("_found", found).where("_found IS NOT NULL").select(*pages.columns, "_found.*")
+    return _spaced(pages).withColumn("_found", found).where("_found IS NOT NULL").select(*pages.columns, "_found.*")
 
 
 def extract_content(fetches: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

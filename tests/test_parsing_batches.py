@@ -6,7 +6,8 @@ import pytest
 
 from linernotes.functions.markup import TEXT
 from linernotes.operators import extract
-from linernotes.queries import crawl
+from linernotes.operators.dedupe import batch_thinner
+from linernotes.queries import crawl, loading
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, WAREHOUSE_TABLES
 from tests.support.pages import release, review_page
 from tests.support.rows import assert_same_rows, frame, tuples, write_rows
@@ -60,3 +61,15 @@ def test_scanning_keeps_null_rows_and_pages_longer_than_a_batch(spark, configure
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     scanned = extract.scan_html(frame(spark, REVIEW_PAGES, UNEVEN).coalesce(1), REVIEW_PAGES.columns, text=TEXT)
     assert_same_rows(scanned, [(url, time, html, html or "") for url, time, html in UNEVEN])
+
+
+def test_refreshed_flat_views_show_the_last_fetch(spark, refetched):
+    flat = loading.refresh_flat_views(spark, refetched).selectExpr("review_url", "double(score)", "length(body)")
+    assert_same_rows(flat, [(url, 6.0, len(BODY)) for url in URLS])
+
+
+def test_annotating_keeps_null_rows_and_pages_longer_than_a_batch(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    fetches = frame(spark, REVIEW_PAGES, UNEVEN).coalesce(1)
+    annotated = extract.annotate_html(fetches, ["url"], batch_thinner(["url"]), text=TEXT)
+    assert_same_rows(annotated, [(url, time, html, html or "") for url, time, html in UNEVEN])
