@@ -73,3 +73,7 @@ def test_annotating_keeps_null_rows_and_pages_longer_than_a_batch(spark, configu
     fetches = frame(spark, REVIEW_PAGES, UNEVEN).coalesce(1)
     annotated = extract.annotate_html(fetches, ["url"], batch_thinner(["url"]), text=TEXT)
     assert_same_rows(annotated, [(url, time, html, html or "") for url, time, html in UNEVEN])
+
+
+def test_a_merge_of_distant_fetches_passes_the_data_tests(spark, refetched):
+    assert [row[3:5] for row in tuples(loading.load_quality_report(spark, refetched))] == [(0, True)] * 28
