@@ -7,7 +7,7 @@ import pytest
 from linernotes.functions.markup import TEXT
 from linernotes.operators import extract
 from linernotes.operators.dedupe import batch_thinner
-from linernotes.queries import crawl, loading
+from linernotes.queries import crawl, loading, pages
 from linernotes.schemas import PAGE_MANIFESTS, REVIEW_PAGES, WAREHOUSE_TABLES
 from tests.support.pages import release, review_page
 from tests.support.rows import assert_same_rows, frame, tuples, write_rows
@@ -77,3 +77,7 @@ def test_annotating_keeps_null_rows_and_pages_longer_than_a_batch(spark, configu
 
 def test_a_merge_of_distant_fetches_passes_the_data_tests(spark, refetched):
     assert [row[3:5] for row in tuples(loading.load_quality_report(spark, refetched))] == [(0, True)] * 28
+
+
+def test_genres_are_scored_by_the_last_fetch(spark, refetched):
+    assert_same_rows(pages.genre_year_scores(spark, refetched), [("Rock", 2015, len(URLS), 6.0)])
