@@ -81,3 +81,9 @@ def test_a_merge_of_distant_fetches_passes_the_data_tests(spark, refetched):
 
 def test_genres_are_scored_by_the_last_fetch(spark, refetched):
     assert_same_rows(pages.genre_year_scores(spark, refetched), [("Rock", 2015, len(URLS), 6.0)])
+
+
+def test_the_revision_history_has_both_fetches(spark, refetched):
+    versions = [(1, FIRST, SECOND, 1, 8.0), (2, SECOND, None, 1, 6.0)]
+    expected = [(url, *version, 1, len(BODY)) for url in URLS for version in versions]
+    assert_same_rows(pages.review_revision_history(spark, refetched), expected)
