@@ -87,3 +87,8 @@ def test_the_revision_history_has_both_fetches(spark, refetched):
     versions = [(1, FIRST, SECOND, 1, 8.0), (2, SECOND, None, 1, 6.0)]
     expected = [(url, *version, 1, len(BODY)) for url in URLS for version in versions]
     assert_same_rows(pages.review_revision_history(spark, refetched), expected)
+
+
+def test_a_published_catalog_gains_each_review_once(spark, refetched):
+    reviews = loading.publish_catalog(spark, refetched).where("table_name = 'reviews'")
+    assert_same_rows(reviews.select("stage", "row_count"), [("published", 0), ("appended", len(URLS))])
