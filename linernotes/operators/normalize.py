@@ -83,3 +83,22 @@ def normalize(records: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> dic
         "tombstone_label_map": tombstone_label_map(records),
         "tombstone_release_year_map": tombstone_release_year_map(records),
     }
+
+
+def table_sizes(records: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The ``row_count`` of each ``table_name`` to which ``normalize`` gives any rows.
+
+    One pass adds up the lengths of the records' lists, and another counts the distinct artists.
+    """
+    lists = {
+        "tombstones": "tombstones",
+        "artist_review_map": "artists",
+        "author_review_map": "authors",
+        "genre_review_map": "genres",
+        "tombstone_label_map": "flatten(array_compact(tombstones.labels))",
+        "tombstone_release_year_map": "flatten(array_compact(tombstones.release_years))",
+    }
+    sums = ", ".join(f"'{name}', sum(array_size({values}))" for name, values in lists.items())
+    totals = records.selectExpr(f"map('reviews', count(*), {sums}) AS sizes")
+    artists = artists_table(records, profile).selectExpr("'artists'", "count(*)")
+    return totals.selectExpr("explode(sizes) AS (table_name, row_count)").union(artists).where("row_count > 0")

@@ -14,7 +14,7 @@ from linernotes.errors import KeyConflictError
 from linernotes.functions.keys import owner_url
 from linernotes.operators.dedupe import latest_per_key
 from linernotes.operators.lookups import key_filter
-from linernotes.operators.normalize import normalize
+from linernotes.operators.normalize import normalize, reviews_table, table_sizes
 from linernotes.operators.partitioning import skew_join, without_keys_in
 from linernotes.operators.quality import key_columns
 from linernotes.operators.records import RECORD_COLUMNS, enforce_valid, latest_pages, parse_pages, sound_records
@@ -90,18 +90,27 @@ def rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Ta
 def key_conflicts(offered: Tables, stored: Tables) -> DataFrame:
     """Per url that offers an already stored key, the tables concerned, as ``broken_rules``."""
 
-    def keys(tables: Tables) -> DataFrame:
+    def keys(tables: Tables, column: str) -> DataFrame:
         return stack(
-            tables[table.name].select(F.expr(f"struct({', '.join(key_columns(table))})"), owner_url(table))
+            tables[table.name].select(column, F.expr(f"struct({', '.join(key_columns(table))})"), owner_url(table))
             for table in REVIEW_OWNED_TABLES
-        ).toDF("key", "url")
+            if table.key[0] == column
+        ).toDF(column, "key", "url")
 
+    # Each use of a filter may cost a pass over the offered rows, so tables with the same first column share one.
     filters = {table.key[0]: key_filter(offered[table.name], table.key[0]) for table in (REVIEWS, TOMBSTONES)}
-    near = {table.name: stored[table.name].transform(filters[table.key[0]]) for table in REVIEW_OWNED_TABLES}
-    taken = skew_join(keys(near).select("key"), keys(offered), "key")
+    near = stack(keys(stored, column).transform(narrow).select("key") for column, narrow in filters.items())
+    taken = skew_join(near, stack(keys(offered, column).select("key", "url") for column in filters), "key")
     return taken.groupBy("url").agg(F.expr("sort_array(collect_set('stored_in_' || key.table_name)) AS broken_rules"))
 
 
+def _unsound_or_refused(pages: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """The pages that an append sets aside. The ``broken_rules`` of a refused one are its conflicts."""
+    marked = pages.join(conflicts.withColumnRenamed("broken_rules", "stored_in"), "url", "left")
+    rejected = marked.where("NOT is_sound OR stored_in IS NOT NULL")
+    return rejected.withColumn("broken_rules", F.coalesce("stored_in", "broken_rules"))
+
+
 def append_warehouse(
     fetches: DataFrame,
     folder: str,
@@ -121,21 +130,20 @@ def append_warehouse(
     draft = stored.draft()
     with temporary_stage(spark) as stage:
         pages, count = _staged_pages(fetches, stage, strict, profile)
-        offered = normalize(sound_records(pages), profile)
-        conflicts = stage(key_conflicts(offered, Warehouse(stored)))
+        offered = sound_records(pages)
+        conflicts = stage(key_conflicts(normalize(offered, profile), Warehouse(stored)))
         if strict and (page := conflicts.first()):
             raise KeyConflictError(f"page {page.url} is already {', '.join(page.broken_rules)}")
 
-        accepted = sound_records(pages.join(conflicts, "url", "left_anti"))
-        refused = pages.drop("broken_rules").join(conflicts, "url")
-        sizes = stack(rows.selectExpr(f"'{name}' AS table_name") for name, rows in offered.items())
+        accepted = sound_records(pages.join(conflicts, "url", "left_anti")).select(*RECORD_COLUMNS)
+        # Seven tables share this join. Only ``reviews`` repeats it, which spares staging the bodies again.
+        without_bodies = stage(accepted.withColumn("body", F.expr("string(NULL)")))
+        tables = {**rows_to_add(without_bodies, stored, profile), "reviews": reviews_table(accepted)}
         run_together(
             spark,
-            *table_writes(draft, rows_to_add(accepted, stored, profile), False, count),
-            lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound").unionByName(refused)),
-            lambda: draft.write(
-                OFFERED_KEYS, sizes.groupBy("table_name").agg(F.count("*").alias("offered_keys")), replace=True
-            ),
+            *table_writes(draft, tables, False, count),
+            lambda: draft.write_new(PAGE_QUARANTINE, _unsound_or_refused(pages, conflicts)),
+            lambda: draft.write(OFFERED_KEYS, table_sizes(offered, profile).toDF(*OFFERED_KEYS.columns), replace=True),
         )
     return publish_if_load_is_clean(draft) if tested else Warehouse(publish_warehouse(draft))
 

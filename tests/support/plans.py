@@ -34,7 +34,7 @@ def _folders(scan):
 
 @contextmanager
 def task_totals(spark):
-    """Yield a counter that gets, when the block ends, the rows its tasks shuffled and the bytes they sent back."""
+    """Yield a counter that gets, when the block ends, the rows its tasks read and shuffled and the bytes sent back."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield totals
@@ -43,3 +43,4 @@ def task_totals(spark):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
             totals.update(shuffled_rows=stage.shuffleWriteRecords(), result_bytes=stage.resultSize())
+            totals.update(rows_read=stage.inputRecords())

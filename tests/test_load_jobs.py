@@ -5,17 +5,18 @@ from datetime import datetime
 import pytest
 
 from linernotes.errors import BadInputError, DataQualityError, KeyConflictError, KeyConflictWarning
-from linernotes.operators import normalize, quality, views
+from linernotes.operators import lookups, normalize, quality, views
 from linernotes.operators.stacking import stack
 from linernotes.plans import checks, load, maintenance
 from linernotes.plans.insert import insert_rows
-from linernotes.schemas import ARTISTS, REVIEW_PAGES, REVIEWS, WAREHOUSE_TABLES
+from linernotes.schemas import ARTISTS, PARSED_FETCHES, REVIEW_PAGES, REVIEWS, WAREHOUSE_TABLES
 from linernotes.sources.archive import read_archives, write_archives
 from linernotes.sources.versions import Version
-from linernotes.sources.warehouse import open_warehouse
+from linernotes.sources.warehouse import open_warehouse, write_warehouse
 from tests.support.pages import credit, release, review_page
 from tests.support.plain_crawl import tables_of
 from tests.support.plain_html import Document, read_review
+from tests.support.plans import task_totals
 from tests.support.rows import assert_same_rows, frame, tuples, warehouse_of, write_rows
 
 NOON = datetime(2024, 1, 1, 12)
@@ -107,6 +108,47 @@ def test_appending_refuses_known_reviews_keeps_known_artists_and_can_be_repeated
     assert reasons.keys() == {"/a/", "/c/"} and "stored_in_reviews" in reasons["/a/"]
 
 
+def test_an_append_too_large_to_list_its_keys_shares_its_passes_over_the_pages(spark, stored, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 0)
+    pages = {"a": DOUBLE_ALBUM, **{f"new{number}": RENAMED for number in range(199)}}
+    with task_totals(spark) as totals:
+        appended = load.append_warehouse(fetches(spark, **pages), stored)
+    assert totals["rows_read"] < 32 * len(pages)
+    assert appended["reviews"].where("body IS NOT NULL").count() == len(pages)
+
+
+@pytest.mark.parametrize("listed", [0, lookups.MAX_LISTED_KEYS])
+def test_an_append_refuses_just_the_pages_with_a_stored_key_among_odd_rows(spark, tmp_path, monkeypatch, listed):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", listed)
+    orphans = {
+        "genre_review_map": [("/a/", "Jazz"), ("/a/", "Jazz"), ("/b/", None), ("/b/", "Folk"), (None, "Rock")],
+        "tombstone_label_map": [("/a/-1", "Other"), ("/b/-1", "Other"), (None, None)],
+    }
+    write_warehouse(spark, warehouse_of(spark, **orphans), tmp_path, 0)
+    batch = fetches(spark, a=DOUBLE_ALBUM, b=review_page(), c=None)
+
+    appended = load.append_warehouse(batch.union(batch), tmp_path)
+
+    added = rows_for(b=review_page())
+    assert_holds(spark, tmp_path, {name: [*rows, *orphans.get(name, [])] for name, rows in added.items()})
+    assert_same_rows(
+        appended.version.read(load.PAGE_QUARANTINE).select("url", "broken_rules"),
+        [("/a/", ["stored_in_genre_review_map", "stored_in_tombstone_label_map"]), ("/c/", ["content"])],
+    )
+    offered = [(name, len(rows)) for name, rows in rows_for(a=DOUBLE_ALBUM, b=review_page()).items()]
+    assert_same_rows(appended.version.read(load.OFFERED_KEYS).select(*load.OFFERED_KEYS.columns), offered)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_table_sizes_are_those_of_the_tables_whatever_is_null_or_empty(spark, copies):
+    releases = [("A", None, 1.0, ["x", None], None, None), None, ("B", [1999, None], None, None, None, None)]
+    lists = [([("Olm", None), (None, None), None], ["Ann", None], [], releases), ([], None, None, None)]
+    rows = [(url, NOON, None, None, None, None, *own) for url in ("/a/", None) for own in lists] * copies
+    records = spark.createDataFrame(rows, PARSED_FETCHES.ddl).withColumnRenamed("url", "review_url")
+    sizes = [(name, table.count()) for name, table in normalize.normalize(records).items()]
+    assert_same_rows(normalize.table_sizes(records), [(name, size) for name, size in sizes if size])
+
+
 def test_merging_replaces_dependent_rows_and_neither_repeating_nor_compacting_changes_that(spark, stored):
     expected = {**rows_for(a=RENAMED, b=RENAMED), "artists": [("7-olm", "Olm", "/artists/7-olm/")]}
     for _ in range(2):
