@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,36 +20,47 @@ def distinct_with_views(tables: Tables, stage: scratch.Stage | None = None) -> d
     return {name: rows.distinct() if name in tables else rows for name, rows in with_views(tables, stage).items()}
 
 
-def cell_counts(tables: Tables) -> DataFrame:
-    """Per table: its rows, its null, empty and multi-line cells, and the code points of all its text."""
+def cell_counts(tables: Tables, copies: str = "1", summed: Sequence[str] = ()) -> DataFrame:
+    """Per table: its rows, its null, empty and multi-line cells, and the code points of all its text.
+
+    For grouped rows, ``copies`` names the column that says how many each stands for, and ``summed`` names
+    further counts to add up. Neither kind of column is measured.
+    """
 
     def per_row(name: str, rows: DataFrame) -> DataFrame:
+        cells = rows.drop(copies, *summed)
+
         def over_texts(measure: Callable[[str], str]) -> str:
-            texts = [column for column, kind in rows.dtypes if kind == "string"]
-            return " + ".join(f"coalesce(bigint({measure(column)}), 0)" for column in texts)
-
-        return rows.selectExpr(
-            f"'{name}' AS table_name",
-            "1 AS row_count",
-            " + ".join(f"int({column} IS NULL)" for column in rows.columns) + " AS null_cells",
-            over_texts("{} = ''".format) + " AS empty_cells",
-            over_texts("contains({}, chr(10))".format) + " AS multiline_cells",
-            over_texts("length({})".format) + " AS text_chars",
-        )
+            texts = [column for column, kind in cells.dtypes if kind == "string"]
+            return " + ".join(f"coalesce(bigint({measure(column)}), 0)" for column in texts) or "0"
+
+        counts = {
+            "row_count": "1",
+            "null_cells": " + ".join(f"int({column} IS NULL)" for column in cells.columns),
+            "empty_cells": over_texts("{} = ''".format),
+            "multiline_cells": over_texts("contains({}, chr(10))".format),
+            "text_chars": over_texts("length({})".format),
+        }
+        weighted = (f"{copies} * ({count}) AS {column}" for column, count in counts.items())
+        return rows.selectExpr(f"'{name}' AS table_name", *summed, *weighted)
 
     return totals_per_table(stack(per_row(name, rows) for name, rows in tables.items()), tables)
 
 
-def changed_rows(before: Tables, after: Tables) -> DataFrame:
-    """Per table, ``rows_before`` and ``changed_rows``, those lost plus those gained. Copies count, nulls are equal."""
+def changed_rows(before: Tables, after: Tables, *, with_cells: bool = False) -> DataFrame:
+    """Per table, ``rows_before`` and ``changed_rows``, those lost plus those gained. Copies count, nulls are equal.
+
+    ``with_cells`` adds the ``cell_counts`` of ``after``, which then take no scan of their own.
+    """
 
     def differences(name: str, rows: DataFrame) -> DataFrame:
         both = rows.withColumn("_was", F.lit(1)).unionByName(after[name].withColumn("_was", F.lit(0)))
         counts = F.expr("sum(_was) AS rows_before"), F.expr("abs(2 * sum(_was) - count(*)) AS changed_rows")
-        per_row = both.groupBy(rows.columns).agg(*counts)
-        return per_row.selectExpr(f"'{name}' AS table_name", "rows_before", "changed_rows")
+        return both.groupBy(rows.columns).agg(*counts, F.expr("count(*) - sum(_was) AS rows_after"))
 
-    return totals_per_table(stack(differences(name, rows) for name, rows in before.items()), before)
+    compared = ("rows_before", "changed_rows")
+    totals = cell_counts({name: differences(name, rows) for name, rows in before.items()}, "rows_after", compared)
+    return totals if with_cells else totals.select("table_name", *compared)
 
 
 def describe_warehouse(tables: Tables) -> DataFrame:

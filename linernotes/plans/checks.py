@@ -35,7 +35,10 @@ TEST_RESULTS = Table(
     "test_results",
     {"table_name": "string", "column_name": "string", "test": "string", "failures": "bigint", "passed": "boolean"},
 )
-COMPARISON = Table("comparison", {"table_name": "string", "rows_before": "bigint", "changed_rows": "bigint"})
+CELL_COUNTS = ("row_count", "null_cells", "empty_cells", "multiline_cells", "text_chars")
+COMPARISON = Table(
+    "comparison", {"table_name": "string", **dict.fromkeys(("rows_before", "changed_rows", *CELL_COUNTS), "bigint")}
+)
 
 
 class Verdict(NamedTuple):
@@ -141,8 +144,11 @@ def publish_if_load_is_clean(draft: Draft) -> Warehouse:
 
 
 def publish_if_unchanged(draft: Draft, before: Tables, after: Tables) -> Version:
-    """Publish a rewrite of some tables with the result of comparing all their rows, if none has changed."""
-    draft.write(COMPARISON, changed_rows(before, after), replace=True)
+    """Publish a rewrite of some tables with the result of comparing all their rows, if none has changed.
+
+    That result also says what was read back, so a summary need not read the new tables again.
+    """
+    draft.write(COMPARISON, changed_rows(before, after, with_cells=True), replace=True)
     if changed := draft.read(COMPARISON).where("changed_rows > 0").first():
         raise DataQualityError(f"{changed.changed_rows} rows of {changed.table_name} would be lost or gained")
     return publish_warehouse(draft)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
 from linernotes.operators.partitioning import skew_join
-from linernotes.operators.profiles import cell_counts
 from linernotes.operators.rules import is_valid_score
 from linernotes.operators.stacking import stack, totals_per_table
 from linernotes.plans.checks import COMPARISON, publish_if_clean, publish_if_unchanged
@@ -51,13 +50,12 @@ def compact_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def compaction_summary(compacted: Warehouse) -> DataFrame:
-    """Per table, its rows before and after a compaction, what they hold now, and the runs that are left."""
+    """Per table, its rows before and after a compaction, what they held when read back, and the runs that are left."""
     runs = set().union(*(compacted.version.run_numbers(name) for name in compacted))
     scored = compacted["tombstones"].where(is_valid_score(F.col("score")))
     score_sums = scored.groupBy(F.lit("tombstones").alias("table_name")).agg(F.sum("score").alias("score_sum"))
     return (
         compacted.version.read(COMPARISON)
-        .join(cell_counts(compacted), "table_name")
         .join(score_sums, "table_name", "left")
         .selectExpr(
             "table_name",

@@ -7,13 +7,15 @@ from datetime import datetime
 import pytest
 
 from linernotes.errors import DataQualityError
-from linernotes.operators.profiles import changed_rows
-from linernotes.plans import export
+from linernotes.operators.profiles import cell_counts, changed_rows
+from linernotes.plans import export, maintenance
 from linernotes.queries import equivalent_sql, loading, warehouse
 from linernotes.schemas import REVIEW_PAGES, WAREHOUSE_TABLES
 from linernotes.sources.versions import Version
+from linernotes.sources.warehouse import write_warehouse
 from tests.support.pages import release, review_page, whole_page
 from tests.support.plain_crawl import grouped
+from tests.support.plans import task_totals
 from tests.support.rows import assert_same_rows, tuples, warehouse_of, write_rows
 
 MOMENT = datetime(2024, 3, 10, 2, 30, 0, 120001)
@@ -74,6 +76,31 @@ def test_lost_and_gained_copies_count_as_changes(spark):
     assert_same_rows(changed_rows(before, after), [("t", 3, 2)])
 
 
+def test_a_comparison_measures_just_the_rows_after_it_with_their_copies(spark):
+    before, after = (
+        {"t": spark.createDataFrame(rows, "n int, text string"), "empty": spark.createDataFrame([], "text string")}
+        for rows in ([(1, "lost"), (None, "a\nb")], [(None, "a\nb"), (None, "a\nb"), (2, ""), (None, None)])
+    )
+    measured = changed_rows(before, after, with_cells=True)
+    assert_same_rows(measured, [("t", 2, 4, 4, 4, 1, 2, 6), ("empty", 0, 0, 0, 0, 0, 0, 0)])
+    assert_same_rows(measured.drop("rows_before", "changed_rows"), cell_counts(after))
+
+
+def test_a_compaction_and_its_summary_read_the_new_files_once(spark, tmp_path):
+    genres = [(f"/{number}/", "Dub") for number in range(96)] + [("/a/", None), (None, "")] * 2
+    write_warehouse(spark, warehouse_of(spark, genre_review_map=genres), tmp_path, 0)
+
+    with task_totals(spark) as totals:
+        rows = tuples(maintenance.compaction_summary(maintenance.compact_warehouse(spark, tmp_path)))
+
+    # The old files are read to fold them and to compare them.
+    assert 3 * len(genres) <= totals["rows_read"] < 4 * len(genres)
+    characters = sum(len(cell or "") for row in genres for cell in row)
+    summary = {row[0]: row[1:] for row in rows}
+    assert summary.pop("genre_review_map") == (100, 100, 0, 4, characters, 0, 1)
+    assert list(summary.values()) == [(0, 0, 0, 0, 0, 0, 1)] * 7
+
+
 def test_compaction_after_appends_and_merges(spark, tmp_path):
     for table in WAREHOUSE_TABLES:
         write_rows(tmp_path / f"{table.name}.parquet", table, [("/orphan/", None)] * (table.name == "genre_review_map"))
