export_dataset: take the summary from the stored comparison

Symptom: Every exported CSV file was parsed twice, once to compare it with its source and once more to count its cells.
Evidence: At ten times sf0.1 the summary read 819,655 rows in eleven scans, for counts that the comparison had already stored.
Fix: export_summary selects those counts from the comparison. They are still measured on the rows that were read back.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1072 -> 1209 s, shuffle 5.22 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 6.01 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 247 -> 178 MB; at 6 GB of input CPU 3539 -> 3426 s, shuffle 32.27 -> 30.28 GB, spill 0.00 -> 0.00 GB, read 59.74 -> 36.53 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 277 -> 218 MB; with hot keys, at 1 GB of input CPU 857 -> 1229 s, shuffle 5.19 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 5.99 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 247 -> 178 MB.

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
-from linernotes.operators.profiles import cell_counts, distinct_with_views
+from linernotes.operators.profiles import distinct_with_views
 from linernotes.operators.stacking import stack
-from linernotes.plans.checks import COMPARISON, publish_if_unchanged
+from linernotes.plans.checks import CELL_COUNTS, COMPARISON, publish_if_unchanged
 from linernotes.schemas import Tables
 from linernotes.sources.files import Location
 from linernotes.sources.scratch import temporary_stage
@@ -70,5 +70,4 @@ def export_dataset(tables: Tables, out: str) -> Version:
 
 def export_summary(export: Version) -> DataFrame:
     """Per exported dataset, what is in it as read back, and the rows that differed from their source."""
-    datasets = {name: read_export(export, name) for name in export.runs if name != COMPARISON.name}
-    return cell_counts(datasets).join(export.read(COMPARISON).select("table_name", "changed_rows"), "table_name")
+    return export.read(COMPARISON).select("table_name", *CELL_COUNTS, "changed_rows")

@@ -21,6 +21,20 @@ from tests.support.rows import assert_same_rows, tuples, warehouse_of, write_row
 MOMENT = datetime(2024, 3, 10, 2, 30, 0, 120001)
 AWKWARD = [None, "", " a, b ", '"', '""', '\\"', "\\", "\\N", "a\r\nb\rc\n", "#", "\x00🎸", "\ufeff"]
 VIEWS = ("reviews_flat", "standard_reviews_flat")
+# Made up for the tests: repeated ids, null keys and texts, orphans and an empty table.
+ODD_TABLES = {
+    "reviews": [("/a/", True, MOMENT, "a\nb"), ("/b/", None, None, ""), (None, True, MOMENT, None)] * 2,
+    "artists": [("1", "Olm", None), ("1", "The Olm", ""), ("2", None, None), (None, "Nobody", None)],
+    "tombstones": [
+        ("/a/-0", "/a/", 0, "Light", 8.5, True, None),
+        ("/a/-0", "/b/", 0, None, None, None, None),
+        (None, None, None, "", 1.0, False, False),
+    ],
+    "artist_review_map": [("/a/", "1"), ("/a/", "1"), ("/b/", "2"), ("/b/", None), ("/orphan/", "3")],
+    "genre_review_map": [("/a/", "Dub"), ("/a/", None), (None, "Jazz")],
+    "tombstone_label_map": [("/a/-0", "Other"), (None, None)],
+    "tombstone_release_year_map": [("/a/-0", 1999), ("/a/-0", None)],
+}
 
 
 def test_describe_warehouse(spark, data_dir, duck):
@@ -69,6 +83,18 @@ def test_an_export_that_alters_a_value_is_not_published(spark, tmp_path, monkeyp
     assert Version.latest(spark, tmp_path).number == 0
 
 
+def test_the_summary_of_an_export_tells_what_its_files_hold_without_parsing_them_again(spark, tmp_path):
+    tables = warehouse_of(spark, **ODD_TABLES)
+    published = export.export_dataset(tables, tmp_path)
+
+    summary = export.export_summary(published)
+
+    assert all("/comparison/" in path for path in summary.inputFiles())
+    read_back = cell_counts({name: export.read_export(published, name) for name in (*tables, *VIEWS)})
+    assert summary.dtypes == [*read_back.dtypes, ("changed_rows", "bigint")]
+    assert_same_rows(summary, read_back.selectExpr("*", "0"))
+
+
 def test_lost_and_gained_copies_count_as_changes(spark):
     before, after = (
         {"t": spark.createDataFrame([(n,) for n in rows], "n int")} for rows in ([1, 1, None], [1, None, 2])
