export_dataset: fold the child tables once for both views

Symptom: Each of the two flat views read, joined and grouped the seven child tables for itself.
Evidence: At ten times sf0.1, staging either view read 769,539 rows in nine scans and 13 stages, and these jobs had the export's largest tasks.
Fix: The export stages the per-review lists once, without the bodies, and both views join the reviews to them.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1072 -> 1209 s, shuffle 5.22 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 6.01 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 247 -> 178 MB; at 6 GB of input CPU 3539 -> 3426 s, shuffle 32.27 -> 30.28 GB, spill 0.00 -> 0.00 GB, read 59.74 -> 36.53 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 277 -> 218 MB; with hot keys, at 1 GB of input CPU 857 -> 1229 s, shuffle 5.19 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 5.99 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 247 -> 178 MB.

@@ -55,7 +55,7 @@ def export_dataset(tables: Tables, out: str) -> Version:
     spark = tables["reviews"].sparkSession
     draft = Version.latest(spark, out).draft()
     with temporary_stage(spark) as stage:
-        relations = distinct_with_views(tables)
+        relations = distinct_with_views(tables, stage)
         datasets = dict(zip(relations, run_together(spark, *(partial(stage, rows) for rows in relations.values()))))
         null = _null_spelling(datasets)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from linernotes.errors import DataQualityError
-from linernotes.operators.profiles import cell_counts, changed_rows
+from linernotes.operators.profiles import cell_counts, changed_rows, distinct_with_views
 from linernotes.plans import export, maintenance
 from linernotes.queries import equivalent_sql, loading, warehouse
 from linernotes.schemas import REVIEW_PAGES, WAREHOUSE_TABLES
@@ -95,6 +95,18 @@ def test_the_summary_of_an_export_tells_what_its_files_hold_without_parsing_them
     assert_same_rows(summary, read_back.selectExpr("*", "0"))
 
 
+def test_an_export_folds_the_child_tables_once_for_both_views(spark, tmp_path):
+    genres = ODD_TABLES["genre_review_map"] + [("/a/", "Dub")] * 1000
+    tables = write_warehouse(spark, warehouse_of(spark, **ODD_TABLES | {"genre_review_map": genres}), tmp_path, 0)
+
+    with task_totals(spark) as totals:
+        published = export.export_dataset(tables, tmp_path / "export")
+
+    assert totals["rows_read"] < 3 * len(genres)
+    for name, rows in distinct_with_views(tables).items():
+        assert_same_rows(export.read_export(published, name), rows)
+
+
 def test_lost_and_gained_copies_count_as_changes(spark):
     before, after = (
         {"t": spark.createDataFrame([(n,) for n in rows], "n int")} for rows in ([1, 1, None], [1, None, 2])
