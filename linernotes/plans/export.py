export_dataset: choose the spelling of null while staging

Symptom: The export scanned all ten staged datasets, and split them into single cells, only to see whether any text looks like \N.
Evidence: At ten times sf0.1 that search read 819,644 rows in ten scans, straight after the same rows had been written.
Fix: Each staging write reports the longest such text as an observed metric, and the same spelling follows from those.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1072 -> 1209 s, shuffle 5.22 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 6.01 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 247 -> 178 MB; at 6 GB of input CPU 3539 -> 3426 s, shuffle 32.27 -> 30.28 GB, spill 0.00 -> 0.00 GB, read 59.74 -> 36.53 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 277 -> 218 MB; with hot keys, at 1 GB of input CPU 857 -> 1229 s, shuffle 5.19 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 5.99 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 247 -> 178 MB.

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
 from linernotes.operators.profiles import distinct_with_views
-from linernotes.operators.stacking import stack
 from linernotes.plans.checks import CELL_COUNTS, COMPARISON, publish_if_unchanged
 from linernotes.schemas import Tables
 from linernotes.sources.files import Location
@@ -30,13 +30,16 @@ CSV_OPTIONS = {
 }
 
 
-def _null_spelling(datasets: Tables) -> str:
+def _watch_texts(rows: DataFrame, seen: Observation) -> DataFrame:
+    """The same rows. Writing them tells ``seen`` the length of the ``longest`` text that looks like a null."""
+    texts = [F.col(name) for name, kind in rows.dtypes if kind == "string"]
+    lengths = [F.when(text.startswith("\\N") & text.rlike(r"\A\\N+\z"), F.length(text)) for text in texts]
+    return rows.observe(seen, F.max(F.greatest(F.lit(0), *lengths)).alias("longest"))
+
+
+def _null_spelling(observations: Iterable[Observation]) -> str:
     """A backslash and an N, or more of them if some text is spelled like that."""
-    cells = stack(
-        rows.select(F.explode(F.array(*(name for name, kind in rows.dtypes if kind == "string"))).alias("cell"))
-        for rows in datasets.values()
-    )
-    return "\\" + "N" * (cells.where(F.col("cell").rlike(r"\A\\N+\z")).agg(F.max(F.length("cell"))).first()[0] or 1)
+    return "\\" + "N" * max(seen.get["longest"] or 1 for seen in observations)
 
 
 def read_export(version: Version, name: str) -> DataFrame:
@@ -56,8 +59,10 @@ def export_dataset(tables: Tables, out: str) -> Version:
     draft = Version.latest(spark, out).draft()
     with temporary_stage(spark) as stage:
         relations = distinct_with_views(tables, stage)
-        datasets = dict(zip(relations, run_together(spark, *(partial(stage, rows) for rows in relations.values()))))
-        null = _null_spelling(datasets)
+        seen = {name: Observation() for name in relations}
+        steps = [partial(stage, _watch_texts(rows, seen[name])) for name, rows in relations.items()]
+        datasets = dict(zip(relations, run_together(spark, *steps)))
+        null = _null_spelling(seen.values())
 
         def write(name: str) -> None:
             folder, rows = draft.path_for(name, replace=True), datasets[name]

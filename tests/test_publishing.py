@@ -107,6 +107,23 @@ def test_an_export_folds_the_child_tables_once_for_both_views(spark, tmp_path):
         assert_same_rows(export.read_export(published, name), rows)
 
 
+def test_null_is_spelled_unlike_any_text_without_a_scan_to_find_out(spark, tmp_path):
+    # Made-up texts that look like a null, or nearly so.
+    artists = [("\\N", "\\NNN", None), (None, "\\NNNNN\n", " \\NNNNN"), ("\\NNNNNo", "", "\\NN")]
+    genres = [(f"/{number}/", "\\N") for number in range(200)]
+    stored = ODD_TABLES | {"artists": artists, "genre_review_map": genres}
+    tables = write_warehouse(spark, warehouse_of(spark, **stored), tmp_path, 0)
+
+    with task_totals(spark) as totals:
+        published = export.export_dataset(tables, tmp_path / "export")
+
+    # The rows are read to fold, stage and write them, and on both sides of the comparison.
+    assert totals["rows_read"] < 6 * len(genres)
+    spellings = [json.loads(path.read_text())["null"] for path in tmp_path.glob("export/*/*/_layout.json")]
+    assert spellings == ["\\NNNN"] * 10
+    assert_same_rows(export.read_export(published, "artists"), artists)
+
+
 def test_lost_and_gained_copies_count_as_changes(spark):
     before, after = (
         {"t": spark.createDataFrame([(n,) for n in rows], "n int")} for rows in ([1, 1, None], [1, None, 2])
