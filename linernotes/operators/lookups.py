@@ -40,8 +40,13 @@ COMPLETE_REVIEWS = Table(
 )
 
 
-def key_filter(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A step that keeps at least the rows with a value that the staged rows ``wanted`` have in a column."""
+def key_filter(wanted: DataFrame, column: str, count: int = 0) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps at least the rows with a value that the staged rows ``wanted`` have in a column.
+
+    If there are too many values to list, knowing roughly their ``count`` spares two of three passes over ``wanted``.
+    """
+    if count > MAX_LISTED_KEYS:
+        return partial(sieve, wanted=wanted, on=[column], count=count)
     keys = [key for (key,) in wanted.select(column).distinct().take(MAX_LISTED_KEYS + 1)]
     # Bytes that are no UTF-8 have become U+FFFD on the way here, and would match nothing.
     if len(keys) > MAX_LISTED_KEYS or any("\ufffd" in str(key) for key in keys):

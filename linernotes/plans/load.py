@@ -6,6 +6,8 @@ Appends and merges write only their own rows, and a small one looks its keys up
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,15 +82,19 @@ def build_warehouse(
     return publish_if_clean(draft)
 
 
-def rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile) -> Tables:
-    """The rows of staged records, except for artists that are stored already."""
+def rows_to_add(records: DataFrame, stored: Version, profile: SiteProfile, artists: int = 0) -> Tables:
+    """The rows of staged records with about that many ``artists``, if known, except for artists that are stored."""
     tables = normalize(records, profile)
-    known = current_rows(stored, ARTISTS).transform(key_filter(tables["artist_review_map"], "artist_id"))
+    known = current_rows(stored, ARTISTS).transform(key_filter(tables["artist_review_map"], "artist_id", artists))
     return {**tables, "artists": without_keys_in(tables["artists"], known, ARTISTS.key)}
 
 
-def key_conflicts(offered: Tables, stored: Tables) -> DataFrame:
-    """Per url that offers an already stored key, the tables concerned, as ``broken_rules``."""
+def key_conflicts(offered: Tables, stored: Tables, counts: Mapping[str, int] | None = None) -> DataFrame:
+    """Per url that offers an already stored key, the tables concerned, as ``broken_rules``.
+
+    ``counts`` has the number of rows of each offered table, as far as that is known.
+    """
+    counts = counts or {}
 
     def keys(tables: Tables, column: str) -> DataFrame:
         return stack(
@@ -98,7 +104,8 @@ def key_conflicts(offered: Tables, stored: Tables) -> DataFrame:
         ).toDF(column, "key", "url")
 
     # Each use of a filter may cost a pass over the offered rows, so tables with the same first column share one.
-    filters = {table.key[0]: key_filter(offered[table.name], table.key[0]) for table in (REVIEWS, TOMBSTONES)}
+    parents = {table.key[0]: table.name for table in (REVIEWS, TOMBSTONES)}
+    filters = {column: key_filter(offered[name], column, counts.get(name, 0)) for column, name in parents.items()}
     near = stack(keys(stored, column).transform(narrow).select("key") for column, narrow in filters.items())
     taken = skew_join(near, stack(keys(offered, column).select("key", "url") for column in filters), "key")
     return taken.groupBy("url").agg(F.expr("sort_array(collect_set('stored_in_' || key.table_name)) AS broken_rules"))
@@ -131,19 +138,21 @@ def append_warehouse(
     with temporary_stage(spark) as stage:
         pages, count = _staged_pages(fetches, stage, strict, profile)
         offered = sound_records(pages)
-        conflicts = stage(key_conflicts(normalize(offered, profile), Warehouse(stored)))
+        sizes = stage(table_sizes(offered, profile).toDF(*OFFERED_KEYS.columns))
+        counts = dict(sizes.collect())
+        conflicts = stage(key_conflicts(normalize(offered, profile), Warehouse(stored), counts))
         if strict and (page := conflicts.first()):
             raise KeyConflictError(f"page {page.url} is already {', '.join(page.broken_rules)}")
 
         accepted = sound_records(pages.join(conflicts, "url", "left_anti")).select(*RECORD_COLUMNS)
         # Seven tables share this join. Only ``reviews`` repeats it, which spares staging the bodies again.
         without_bodies = stage(accepted.withColumn("body", F.expr("string(NULL)")))
-        tables = {**rows_to_add(without_bodies, stored, profile), "reviews": reviews_table(accepted)}
+        tables = rows_to_add(without_bodies, stored, profile, counts.get(ARTISTS.name, 0))
         run_together(
             spark,
-            *table_writes(draft, tables, False, count),
+            *table_writes(draft, {**tables, "reviews": reviews_table(accepted)}, False, count),
             lambda: draft.write_new(PAGE_QUARANTINE, _unsound_or_refused(pages, conflicts)),
-            lambda: draft.write(OFFERED_KEYS, table_sizes(offered, profile).toDF(*OFFERED_KEYS.columns), replace=True),
+            lambda: draft.write(OFFERED_KEYS, sizes, replace=True),
         )
     return publish_if_load_is_clean(draft) if tested else Warehouse(publish_warehouse(draft))
 
@@ -165,9 +174,11 @@ def merge_warehouse(
     draft = stored.draft()
     with temporary_stage(spark) as stage:
         pages, count = _staged_pages(fetches, stage, strict, profile)
+        # Every sound page credits an artist, and few credit many, which is close enough to size a filter.
+        tables = rows_to_add(sound_records(pages), stored, profile, artists=count)
         run_together(
             spark,
-            *table_writes(draft, rows_to_add(sound_records(pages), stored, profile), False, count),
+            *table_writes(draft, tables, False, count),
             lambda: draft.supersede(REVIEW_SUBJECT, sound_records(pages).select("review_url")),
             lambda: draft.write_new(PAGE_QUARANTINE, pages.where("NOT is_sound")),
         )

@@ -117,6 +117,31 @@ def test_an_append_too_large_to_list_its_keys_shares_its_passes_over_the_pages(s
     assert appended["reviews"].where("body IS NOT NULL").count() == len(pages)
 
 
+@pytest.mark.parametrize(("job", "passes"), [(load.append_warehouse, 28), (load.merge_warehouse, 16)])
+def test_a_large_load_takes_no_pass_just_to_size_its_key_filters(spark, stored, monkeypatch, job, passes):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 0)
+    pages = {f"new{number}": RENAMED for number in range(200)}
+    with task_totals(spark) as totals:
+        loaded = job(fetches(spark, **pages), stored)
+    assert totals["rows_read"] < passes * len(pages)
+    assert (loaded["reviews"].count(), loaded["artists"].count()) == (len(pages) + 1, 1)
+
+
+@pytest.mark.parametrize("count", [0, 2, 10**9])
+def test_a_key_filter_loses_no_row_however_wrong_its_count(spark, monkeypatch, count):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 1)
+    wanted = [(key, None, None) for key in ("a", "a", "", "é", None)]
+    stored = frame(spark, ARTISTS, [*wanted, ("other", None, None)])
+    near = stored.transform(lookups.key_filter(frame(spark, ARTISTS, wanted), "artist_id", count))
+    assert_same_rows(near.where("artist_id != 'other'"), wanted[:-1])
+
+
+def test_an_append_without_a_sound_page_offers_no_keys(spark, stored):
+    appended = load.append_warehouse(fetches(spark, c=None), stored)
+    assert appended.version.read(load.OFFERED_KEYS).isEmpty()
+    assert_holds(spark, stored, rows_for(a=DOUBLE_ALBUM))
+
+
 @pytest.mark.parametrize("listed", [0, lookups.MAX_LISTED_KEYS])
 def test_an_append_refuses_just_the_pages_with_a_stored_key_among_odd_rows(spark, tmp_path, monkeypatch, listed):
     monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", listed)
