@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linernotes.concurrency import run_together
@@ -36,18 +36,30 @@ OFFERED_KEYS = Table("offered_keys", {"table_name": "string", "offered_keys": "b
 LOADED_COLUMNS = (*PAGE_QUARANTINE.columns, "is_sound", *RECORD_COLUMNS[1:])
 
 
+def _outdated_fetches(pages: DataFrame) -> DataFrame:
+    """The ``row`` of each parsed fetch that is not the latest of its url.
+
+    The join's sides share one scan and one shuffle. Parsing has already cut a hot url down to one fetch per batch.
+    """
+    by_url, order = ["url_hash", "url"], ["review_scrape_ts_utc", "row"]
+    # The hash makes the sort cheaper, and keeps a null url apart from an empty one.
+    keys = pages.selectExpr("xxhash64(url) AS url_hash", "ifnull(url, '') AS url", *order).repartition(*by_url)
+    latest = latest_per_key(keys, by_url, order).toDF(*by_url, "latest_ts", "latest_row")
+    return keys.join(latest, by_url).where("(review_scrape_ts_utc, row) < (latest_ts, latest_row)").select("row")
+
+
 def _staged_pages(fetches: DataFrame, stage: Stage, strict: bool, profile: SiteProfile) -> tuple[DataFrame, int]:
     """Each url's latest page, parsed, and their number. Those are chosen on urls and times alone."""
     parsed = parse_pages(fetches, profile, keep_rejects=True, skip_outdated=True)
-    pages = stage(parsed.select(*LOADED_COLUMNS, F.monotonically_increasing_id().alias("row")))
-    fetched, urls = pages.agg(F.count("*"), F.count_distinct("url")).first()
-    if urls < fetched:
-        keys = pages.select(*REVIEW_PAGES.key, "row")
-        outdated = keys.join(latest_per_key(keys, ["url"], ["review_scrape_ts_utc", "row"]), "row", "left_anti")
-        pages = stage(pages.join(stage(outdated.select("row")), "row", "left_anti"))
+    numbered = parsed.select(*LOADED_COLUMNS, F.monotonically_increasing_id().alias("row"))
+    fetched, dropped = Observation(), Observation()
+    pages = stage(numbered.observe(fetched, F.count("*").alias("rows")))
+    outdated = stage(_outdated_fetches(pages).observe(dropped, F.count("*").alias("rows")))
+    if dropped.get["rows"]:
+        pages = stage(pages.join(outdated, "row", "left_anti"))
     if strict:
         enforce_valid(pages)
-    return pages, urls
+    return pages, fetched.get["rows"] - dropped.get["rows"]
 
 
 def validate_pages(

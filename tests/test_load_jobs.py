@@ -12,7 +12,7 @@ from linernotes.plans.insert import insert_rows
 from linernotes.schemas import ARTISTS, PARSED_FETCHES, REVIEW_PAGES, REVIEWS, WAREHOUSE_TABLES
 from linernotes.sources.archive import read_archives, write_archives
 from linernotes.sources.versions import Version
-from linernotes.sources.warehouse import open_warehouse, write_warehouse
+from linernotes.sources.warehouse import WRITTEN_REVIEWS, open_warehouse, write_warehouse
 from tests.support.pages import credit, release, review_page
 from tests.support.plain_crawl import tables_of
 from tests.support.plain_html import Document, read_review
@@ -127,6 +127,36 @@ def test_a_large_load_takes_no_pass_just_to_size_its_key_filters(spark, stored,
     assert (loaded["reviews"].count(), loaded["artists"].count()) == (len(pages) + 1, 1)
 
 
+def test_a_load_finds_its_outdated_fetches_in_one_pass(spark, stored, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 0)
+    pages = {f"new{number}": RENAMED for number in range(200)}
+    with task_totals(spark) as totals:
+        merged = load.merge_warehouse(fetches(spark, **pages).union(fetches(spark, new0=RENAMED)), stored)
+    assert totals["rows_read"] < 16 * len(pages)
+    assert (merged["reviews"].count(), merged.version.notes[WRITTEN_REVIEWS]) == (len(pages) + 1, len(pages))
+
+
+def test_a_load_keeps_one_latest_fetch_among_copies_null_urls_and_null_times(spark, stored, configure, many_partitions):
+    # With one row to a batch, no fetch is left out while parsing.
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    later = datetime(2024, 1, 2)
+    sound = [("/b/", NOON, DOUBLE_ALBUM), ("/b/", later, RENAMED), ("/b/", None, None), ("/c/", NOON, RENAMED)]
+    unsound = [("/c/", later, None), ("/d/", None, ""), ("", NOON, ""), (None, later, "")]
+
+    appended = load.append_warehouse(frame(spark, REVIEW_PAGES, [*sound, *unsound, (None, NOON, None)] * 2), stored)
+
+    assert_holds(spark, stored, rows_for(a=DOUBLE_ALBUM, b=RENAMED))
+    assert_same_rows(appended.version.read(load.PAGE_QUARANTINE).select(*REVIEW_PAGES.columns), unsound)
+
+
+@pytest.mark.parametrize("wanted", ["false", "url = '/absent/'"])
+def test_a_merge_of_no_fetches_changes_nothing(spark, stored, tmp_path, wanted):
+    path = write_rows(tmp_path / "fetches.parquet", REVIEW_PAGES, [("/a/", NOON, RENAMED)])
+    merged = load.merge_warehouse(spark.read.parquet(path).where(wanted), stored)
+    assert_holds(spark, stored, rows_for(a=DOUBLE_ALBUM))
+    assert merged.version.notes[WRITTEN_REVIEWS] == 0
+
+
 @pytest.mark.parametrize("count", [0, 2, 10**9])
 def test_a_key_filter_loses_no_row_however_wrong_its_count(spark, monkeypatch, count):
     monkeypatch.setattr(lookups, "MAX_LISTED_KEYS", 1)
