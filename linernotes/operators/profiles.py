export_dataset: write the tables as CSV without staging them

Symptom: The export copied the distinct rows of all eight tables to Parquet, only to read them back and write them as CSV.
Evidence: At ten times sf0.1 those copies took 49 MB, and turning them into CSV read 676,114 rows in eight more scans and stages.
Fix: The tables go straight to CSV and only the views are staged. The comparison counts a repeated source row once within its own grouping. Texts that look like a null are noticed while writing; if there is one, the files are written again with the same longer spelling as before.
Effect, together with 7 more commits on this code: at 1 GB of input CPU 1072 -> 1209 s, shuffle 5.22 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 6.01 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 247 -> 178 MB; at 6 GB of input CPU 3539 -> 3426 s, shuffle 32.27 -> 30.28 GB, spill 0.00 -> 0.00 GB, read 59.74 -> 36.53 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 277 -> 218 MB; with hot keys, at 1 GB of input CPU 857 -> 1229 s, shuffle 5.19 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 5.99 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 247 -> 178 MB.

@@ -47,16 +47,18 @@ def cell_counts(tables: Tables, copies: str = "1", summed: Sequence[str] = ()) -
     return totals_per_table(stack(per_row(name, rows) for name, rows in tables.items()), tables)
 
 
-def changed_rows(before: Tables, after: Tables, *, with_cells: bool = False) -> DataFrame:
+def changed_rows(before: Tables, after: Tables, *, with_cells: bool = False, distinct: bool = False) -> DataFrame:
     """Per table, ``rows_before`` and ``changed_rows``, those lost plus those gained. Copies count, nulls are equal.
 
     ``with_cells`` adds the ``cell_counts`` of ``after``, which then take no scan of their own.
+    ``distinct`` compares ``after`` with the distinct rows of ``before``, which then take no shuffle of their own.
     """
 
     def differences(name: str, rows: DataFrame) -> DataFrame:
         both = rows.withColumn("_was", F.lit(1)).unionByName(after[name].withColumn("_was", F.lit(0)))
-        counts = F.expr("sum(_was) AS rows_before"), F.expr("abs(2 * sum(_was) - count(*)) AS changed_rows")
-        return both.groupBy(rows.columns).agg(*counts, F.expr("count(*) - sum(_was) AS rows_after"))
+        were, are = "least(sum(_was), 1)" if distinct else "sum(_was)", "count(*) - sum(_was)"
+        counts = f"{were} AS rows_before", f"abs({are} - {were}) AS changed_rows", f"{are} AS rows_after"
+        return both.groupBy(rows.columns).agg(*map(F.expr, counts))
 
     compared = ("rows_before", "changed_rows")
     totals = cell_counts({name: differences(name, rows) for name, rows in before.items()}, "rows_after", compared)

@@ -143,12 +143,13 @@ def publish_if_load_is_clean(draft: Draft) -> Warehouse:
     return Warehouse(publish_warehouse(draft))
 
 
-def publish_if_unchanged(draft: Draft, before: Tables, after: Tables) -> Version:
+def publish_if_unchanged(draft: Draft, before: Tables, after: Tables, *, distinct: bool = False) -> Version:
     """Publish a rewrite of some tables with the result of comparing all their rows, if none has changed.
 
     That result also says what was read back, so a summary need not read the new tables again.
+    If ``distinct``, the rewrite must hold each row of ``before`` just once.
     """
-    draft.write(COMPARISON, changed_rows(before, after, with_cells=True), replace=True)
+    draft.write(COMPARISON, changed_rows(before, after, with_cells=True, distinct=distinct), replace=True)
     if changed := draft.read(COMPARISON).where("changed_rows > 0").first():
         raise DataQualityError(f"{changed.changed_rows} rows of {changed.table_name} would be lost or gained")
     return publish_warehouse(draft)

@@ -15,9 +15,10 @@ from linernotes.plans.checks import CELL_COUNTS, COMPARISON, publish_if_unchange
 from linernotes.schemas import Tables
 from linernotes.sources.files import Location
 from linernotes.sources.scratch import temporary_stage
-from linernotes.sources.versions import Version
+from linernotes.sources.versions import Draft, Version
 
 LAYOUT_FILE = "_layout.json"
+USUAL_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -42,6 +43,27 @@ def _null_spelling(observations: Iterable[Observation]) -> str:
     return "\\" + "N" * max(seen.get["longest"] or 1 for seen in observations)
 
 
+def _write_datasets(draft: Draft, datasets: Tables) -> None:
+    """Write each dataset and its layout file to a new subfolder.
+
+    Hardly any text looks like a null, so that is looked for while writing, not in a pass before.
+    If one does, the files just written are replaced by ones with a longer spelling.
+    """
+    folders = {name: draft.path_for(name, replace=True) for name in datasets}
+
+    def write(relations: Tables, null: str, mode: str) -> None:
+        writers = {name: rows.write.options(**CSV_OPTIONS, nullValue=null) for name, rows in relations.items()}
+        run_together(draft.spark, *(partial(writer.csv, folders[name], mode) for name, writer in writers.items()))
+
+    seen = {name: Observation() for name in datasets}
+    write({name: _watch_texts(rows, seen[name]) for name, rows in datasets.items()}, USUAL_NULL, "errorifexists")
+    if (null := _null_spelling(seen.values())) != USUAL_NULL:
+        write(datasets, null, "overwrite")
+    for name, rows in datasets.items():
+        layout = json.dumps({"columns": dict(rows.dtypes), "null": null})
+        Location(draft.spark, folders[name]).create(LAYOUT_FILE, layout)
+
+
 def read_export(version: Version, name: str) -> DataFrame:
     """One dataset of an export, typed as its layout file says."""
     (folder,) = version.folders(name)
@@ -58,19 +80,13 @@ def export_dataset(tables: Tables, out: str) -> Version:
     spark = tables["reviews"].sparkSession
     draft = Version.latest(spark, out).draft()
     with temporary_stage(spark) as stage:
-        relations = distinct_with_views(tables, stage)
-        seen = {name: Observation() for name in relations}
-        steps = [partial(stage, _watch_texts(rows, seen[name])) for name, rows in relations.items()]
-        datasets = dict(zip(relations, run_together(spark, *steps)))
-        null = _null_spelling(seen.values())
-
-        def write(name: str) -> None:
-            folder, rows = draft.path_for(name, replace=True), datasets[name]
-            rows.write.options(**CSV_OPTIONS, nullValue=null).csv(folder)
-            Location(spark, folder).create(LAYOUT_FILE, json.dumps({"columns": dict(rows.dtypes), "null": null}))
-
-        run_together(spark, *(partial(write, name) for name in datasets))
-        return publish_if_unchanged(draft, datasets, {name: read_export(draft, name) for name in datasets})
+        datasets = distinct_with_views(tables, stage)
+        # Only the views cost more to compute again, for the comparison, than to stage.
+        steps = {name: partial(stage, rows) for name, rows in datasets.items() if name not in tables}
+        views = dict(zip(steps, run_together(spark, *steps.values())))
+        _write_datasets(draft, {**datasets, **views})
+        read_back = {name: read_export(draft, name) for name in datasets}
+        return publish_if_unchanged(draft, {**tables, **views}, read_back, distinct=True)
 
 
 def export_summary(export: Version) -> DataFrame:

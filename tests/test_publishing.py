@@ -117,13 +117,37 @@ def test_null_is_spelled_unlike_any_text_without_a_scan_to_find_out(spark, tmp_p
     with task_totals(spark) as totals:
         published = export.export_dataset(tables, tmp_path / "export")
 
-    # The rows are read to fold, stage and write them, and on both sides of the comparison.
+    # The rows are read to fold them, to write them with either spelling, and on both sides of the comparison.
     assert totals["rows_read"] < 6 * len(genres)
     spellings = [json.loads(path.read_text())["null"] for path in tmp_path.glob("export/*/*/_layout.json")]
     assert spellings == ["\\NNNN"] * 10
     assert_same_rows(export.read_export(published, "artists"), artists)
 
 
+def test_an_export_writes_the_distinct_rows_of_the_tables_without_staging_them(spark, tmp_path):
+    genres = ODD_TABLES["genre_review_map"] * 2 + [(f"/{number}/", "Dub") for number in range(400)]
+    stored = ODD_TABLES | {"genre_review_map": genres}
+    tables = write_warehouse(spark, warehouse_of(spark, **stored), tmp_path, 0)
+
+    with task_totals(spark) as totals:
+        published = export.export_dataset(tables, tmp_path / "export")
+
+    # The rows are read to fold and write them, and on both sides of the comparison.
+    assert totals["rows_read"] < 5 * len(genres)
+    rows_before = dict(tuples(published.read(export.COMPARISON).select("table_name", "rows_before")))
+    for name in tables:
+        assert_same_rows(export.read_export(published, name), set(stored.get(name, ())))
+        assert rows_before[name] == len(set(stored.get(name, ())))
+
+
+def test_a_comparison_with_distinct_rows_still_counts_the_copies_after_it(spark):
+    before, after = (
+        {"t": spark.createDataFrame([(n,) for n in rows], "n int")}
+        for rows in ([1, 1, None, None, 2, 2, 3, 3], [1, None, 2, 2, 4])
+    )
+    assert_same_rows(changed_rows(before, after, distinct=True), [("t", 4, 3)])
+
+
 def test_lost_and_gained_copies_count_as_changes(spark):
     before, after = (
         {"t": spark.createDataFrame([(n,) for n in rows], "n int")} for rows in ([1, 1, None], [1, None, 2])
