@@ -133,13 +133,20 @@ class Version:
         comparable = F.regexp_replace("file_path", ":/+", ":/").alias("file_path")
         return listed.select(comparable).subtract(rows.select(comparable)) if loose else listed.limit(0)
 
-    def without_superseded(self, rows: DataFrame, subject: str, key: Column) -> DataFrame:
-        """Leave out the rows whose ``key`` a later run has superseded under that subject."""
+    def without_superseded(self, rows: DataFrame, subject: str, key: Column, *, by_hash: bool = False) -> DataFrame:
+        """Leave out the rows whose ``key`` a later run has superseded under that subject.
+
+        ``by_hash`` is for a computed key. Sorting keys that start alike computes them anew in every
+        comparison, unless their hash comes first. It would cost rows in buckets of the key a shuffle.
+        """
         marks = superseded_keys(subject)
         if not self.run_count(marks.name):
             return rows
         later = self.read(marks).withColumnRenamed(RUN, "superseded_by")
-        return rows.join(later, (key == F.col("superseded_key")) & (F.col(RUN) < F.col("superseded_by")), "left_anti")
+        is_marked = key == F.col("superseded_key")
+        if by_hash:
+            is_marked = (F.xxhash64(key) == F.xxhash64("superseded_key")) & is_marked
+        return rows.join(later, is_marked & (F.col(RUN) < F.col("superseded_by")), "left_anti")
 
     def has_loose_files(self, dataset: str) -> bool:
         """Whether files in the root, if there are any, still count for a dataset."""

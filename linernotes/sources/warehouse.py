@@ -44,7 +44,9 @@ def _files(version: Version, table: Table) -> layout.Files:
 
 def in_force(version: Version, table: Table, rows: DataFrame) -> DataFrame:
     """Of some rows of a table, those whose review no later run has replaced."""
-    return rows if table is ARTISTS else version.without_superseded(rows, REVIEW_SUBJECT, owner_url(table))
+    if table is ARTISTS:
+        return rows
+    return version.without_superseded(rows, REVIEW_SUBJECT, owner_url(table), by_hash="review_url" not in table.columns)
 
 
 def _stored_rows(version: Version, table: Table) -> DataFrame:

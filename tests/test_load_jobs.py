@@ -16,7 +16,7 @@ from linernotes.sources.warehouse import WRITTEN_REVIEWS, open_warehouse, write_
 from tests.support.pages import credit, release, review_page
 from tests.support.plain_crawl import tables_of
 from tests.support.plain_html import Document, read_review
-from tests.support.plans import task_totals
+from tests.support.plans import operators, shuffles_above, task_totals
 from tests.support.rows import assert_same_rows, frame, tuples, warehouse_of, write_rows
 
 NOON = datetime(2024, 1, 1, 12)
@@ -216,6 +216,21 @@ def test_merging_replaces_dependent_rows_and_neither_repeating_nor_compacting_ch
     assert compacted.version.read(load.PAGE_QUARANTINE).count() == 1
 
 
+def test_replaced_labels_are_found_by_the_hash_of_their_url_and_odd_ids_stay(spark, tmp_path, configure):
+    replaced = [("/a/-0", "Old"), ("/a/-0", "Old"), ("/a/-12", None)]
+    kept = [(None, "Old"), ("", ""), ("/a/", "Old"), ("/a/-x", "Old"), ("/a/-0-1", "Old"), ("/b/-0", None)] * 2
+    write_warehouse(spark, warehouse_of(spark, tombstone_label_map=replaced + kept), tmp_path, 800_000)
+    merged = load.merge_warehouse(fetches(spark, a=DOUBLE_ALBUM), tmp_path)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    labels = merged["tombstone_label_map"]
+
+    assert_same_rows(labels, kept + rows_for(a=DOUBLE_ALBUM)["tombstone_label_map"])
+    assert shuffles_above(merged["reviews"], "reviews") == [0]
+    sorts = [node.sortOrder().head().child() for node, _ in operators(labels) if node.nodeName() == "Sort"]
+    assert [key.prettyName() for key in sorts] == ["xxhash64"] * 2
+
+
 def test_a_repair_removes_the_children_of_removed_rows_and_says_why(spark, tmp_path):
     rows = rows_for(a=DOUBLE_ALBUM)
     first, second = rows["tombstones"]
