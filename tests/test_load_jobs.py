@@ -132,7 +132,7 @@ def test_a_load_finds_its_outdated_fetches_in_one_pass(spark, stored, monkeypatc
     pages = {f"new{number}": RENAMED for number in range(200)}
     with task_totals(spark) as totals:
         merged = load.merge_warehouse(fetches(spark, **pages).union(fetches(spark, new0=RENAMED)), stored)
-    assert totals["rows_read"] < 16 * len(pages)
+    assert totals["rows_read"] < 14 * len(pages)
     assert (merged["reviews"].count(), merged.version.notes[WRITTEN_REVIEWS]) == (len(pages) + 1, len(pages))
 
 
